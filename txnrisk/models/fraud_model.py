@@ -1,0 +1,146 @@
+"""Fitted models: preprocessing plus linear weights or tree leaves.
+
+A model is plain data. It scores a table or a stream row by row, with no shuffle, and attributes
+its log-odds to the features by exact interventional Shapley values.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.columns import SCORE
+from txnrisk.functions.labels import prediction
+from txnrisk.functions.numbers import double_sql, exact_mean, sigmoid
+from txnrisk.functions.vectors import to_lists, to_matrix
+from txnrisk.models.leaves import Leaf, LeafBoxes
+from txnrisk.models.preparation import Preparation
+from txnrisk.sources.formats import require_columns
+
+BASE_VALUE = "base_value"
+
+# Linear terms are added up this much smaller. Being a power of two it changes no digit, and it
+# keeps two enormous values from overflowing and cancelling to NaN.
+TERM_SCALE = 2.0**-100
+
+
+@dataclass(frozen=True)
+class FraudModel(ABC):
+    preparation: Preparation
+
+    @property
+    def features(self) -> list[str]:
+        return self.preparation.features
+
+    @abstractmethod
+    def log_odds(self) -> Column:
+        """The log-odds of fraud, from the unprepared feature columns."""
+
+    @abstractmethod
+    def attribute(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, each feature's attribution under its name, and ``base_value``.
+
+        The background is all of ``rows``, and the base value is their mean log-odds. Together with
+        a row's attributions it adds up to that row's log-odds.
+        """
+
+    def probability(self) -> Column:
+        return sigmoid(self.log_odds())
+
+    def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Add ``score`` and the hard label ``prediction``. Refuses rows that lack a feature."""
+        scored = require_columns(rows, self.features).withColumn(prefix + SCORE, self.probability())
+        return scored.withColumn(f"{prefix}prediction", prediction(prefix + SCORE))
+
+
+@dataclass(frozen=True)
+class LinearModel(FraudModel):
+    weights: tuple[float, ...]
+    intercept: float
+
+    @property
+    def importances(self) -> tuple[float, ...]:
+        return tuple(abs(weight) for weight in self.weights)
+
+    def log_odds(self) -> Column:
+        terms = [
+            f"{scale.centred_sql} * {double_sql(weight / scale.spread * TERM_SCALE)}"
+            for scale, weight in zip(self.preparation.scales, self.weights)
+            if scale.spread
+        ]
+        return F.expr(" + ".join(terms) or "0D") * (1 / TERM_SCALE) + self.intercept
+
+    def attribute(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        z = self.preparation.standardize(rows)
+        means = [mean or 0.0 for mean in z.agg(*map(exact_mean, self.features)).first()]
+        shares = [
+            ((F.col(name) - mean) * weight).alias(name)
+            for name, mean, weight in zip(self.features, means, self.weights)
+        ]
+        base_value = self.intercept + float(np.dot(self.weights, means))
+        return z.select(*keep, *shares, F.lit(base_value).alias(BASE_VALUE))
+
+
+@dataclass(frozen=True)
+class TreeModel(FraudModel):
+    """``importances`` are the features' shares of the splits' gain, if training recorded them."""
+
+    leaves: tuple[Leaf, ...]
+    importances: tuple[float, ...] | None = None
+
+    @property
+    def tree_count(self) -> int:
+        return len({leaf.tree_no for leaf in self.leaves})
+
+    def log_odds(self) -> Column:
+        # Thousands of comparisons are too many for one generated method, so numpy makes them.
+        boxes = LeafBoxes(self.leaves, self.features)
+
+        @F.arrow_udf("double")
+        def tree_log_odds(z: pa.Array) -> pa.Array:
+            return pa.array(boxes.log_odds(to_matrix(z)))
+
+        return tree_log_odds(self.preparation.z_vector())
+
+    def attribute(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Two scans: one counts the background's patterns per leaf, and one looks each row up.
+
+        So a background of any size costs no more than a single row of it would.
+        """
+        boxes = LeafBoxes(self.leaves, self.features)
+        vectors = require_columns(rows, self.features).select(
+            *keep, self.preparation.z_vector().alias("_z")
+        )
+        background = _pattern_shares(vectors.select("_z"), boxes)
+
+        @F.arrow_udf("array<double>")
+        def tree_attributions(z: pa.Array) -> pa.Array:
+            return to_lists(boxes.attributions(to_matrix(z), background))
+
+        return vectors.withColumn("_shares", tree_attributions("_z")).select(
+            *keep,
+            *[F.col("_shares")[place].alias(name) for place, name in enumerate(self.features)],
+            F.lit(boxes.mean_log_odds(background)).alias(BASE_VALUE),
+        )
+
+
+def _pattern_shares(vectors: DataFrame, boxes: LeafBoxes) -> np.ndarray:
+    """The share of rows with each pattern at each leaf. Its size depends on the model alone."""
+
+    def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(boxes.offsets[-1], dtype=np.int64)
+        for batch in batches:
+            counts += boxes.pattern_counts(to_matrix(batch.column(0)))
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"pattern": seen, "rows": counts[seen]})
+
+    partial = vectors.mapInArrow(count_patterns, "pattern bigint, rows bigint")
+    totals = partial.groupBy("pattern").agg(F.sum("rows").alias("rows")).toArrow()
+    counts = np.zeros(boxes.offsets[-1])
+    counts[totals["pattern"].to_numpy()] = totals["rows"].to_numpy()
+    # Every row has exactly one pattern at each leaf.
+    return counts * len(boxes.values) / max(counts.sum(), 1)

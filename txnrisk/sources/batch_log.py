@@ -1,0 +1,78 @@
+"""Parquet tables that grow one batch at a time and never show half of a batch."""
+
+from collections.abc import Callable, Iterator, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnrisk.session import concurrently
+from txnrisk.sources.files import Location, join
+from txnrisk.sources.formats import replacing_writer
+
+FINISHED = "_FINISHED"
+MERGE_EVERY = 16
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+class BatchLog:
+    """One numbered folder per batch, which counts once its marker file exists.
+
+    A batch that was interrupted is invisible and can simply be written again. A table that has a
+    function in ``merges`` is merged with its past every ``merge_every`` batches, so reading it never
+    takes more folders than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merges: Mapping[str, Merge] | None = None,
+        merge_every: int = MERGE_EVERY,
+    ):
+        self.spark = spark
+        self.folder = str(folder)
+        self._merges = merges or {}
+        self._merge_every = merge_every
+
+    def last_batch(self) -> int | None:
+        """The number of the latest finished batch."""
+        return next((number for number, _ in self._finished_batches()), None)
+
+    def append(self, number: int, tables: Mapping[str, DataFrame]) -> None:
+        """Add a batch, whose number must be higher than that of the last."""
+
+        def write(name: str) -> None:
+            rows = tables[name]
+            if name in self._merges and len(self._parts(name)) >= self._merge_every:
+                rows, name = self._merges[name](self.read(name).unionByName(rows)), f"{name}-merged"
+            path = join(self._batch_folder(number), name)
+            replacing_writer(rows, path).parquet(path)
+
+        concurrently(self.spark, write, tables)
+        Location(self.spark, join(self._batch_folder(number), FINISHED)).write_text("")
+
+    def read(self, name: str) -> DataFrame:
+        """The table's rows from all finished batches; recent ones are not yet merged."""
+        parts = self._parts(name)
+        if not parts:
+            raise FileNotFoundError(f"No finished batch in {self.folder!r}")
+        return self.spark.read.parquet(*parts)
+
+    def _parts(self, name: str) -> list[str]:
+        parts = []
+        for number, names in self._finished_batches():
+            if f"{name}-merged" in names:
+                return [*parts, join(self._batch_folder(number), f"{name}-merged")]
+            parts.append(join(self._batch_folder(number), name))
+        return parts
+
+    def _finished_batches(self) -> Iterator[tuple[int, list[str]]]:
+        """Each finished batch's number and contents, latest first."""
+        folders = [n for n in Location(self.spark, self.folder).names() if n.startswith("batch_")]
+        for number in sorted((int(n.removeprefix("batch_")) for n in folders), reverse=True):
+            names = Location(self.spark, self._batch_folder(number)).names()
+            if FINISHED in names:
+                yield number, names
+
+    def _batch_folder(self, number: int) -> str:
+        return join(self.folder, f"batch_{number}")
