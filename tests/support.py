@@ -1,8 +1,11 @@
 """Comparing results, and running SQL over a data folder."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +33,18 @@ def column(rows: DataFrame, name: str, order_by: str) -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order_by])]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def pairwise_auc(scored: pd.DataFrame) -> float:
+    """The share of fraud-legitimate pairs in which the fraud scores higher, by trying them all."""
+    frauds, legits = (scored.score[scored.is_fraud == label].to_numpy() for label in (1, 0))
+    return float(np.mean(np.sign(np.subtract.outer(frauds, legits)) + 1) / 2)
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -12,14 +12,16 @@ from txnrisk.operators.skew import lookup
 from txnrisk.sources.batch_log import MERGE_EVERY, BatchLog
 from txnrisk.sources.formats import require_columns
 
+# The number of a first batch without rows, which gives the table its columns.
+BELOW_ALL_KEYS = -(2**63)
+
 
 class FeatureTable:
     """Features of all transactions so far, computed one batch at a time.
 
-    A batch is stored together with one summary per card and merchant, from which the next batch
+    A batch is stored together with summaries per card and merchant, from which the next batch
     continues; earlier transactions are never read again. Batches are numbered by their highest
-    key, which is how a second delivery is recognised. ``finish`` turns a batch's feature rows into
-    what is stored, such as decisions, and must keep the key column.
+    key, which is how a second delivery is recognised.
     """
 
     def __init__(
@@ -27,28 +29,29 @@ class FeatureTable:
         spark: SparkSession,
         folder: str,
         columns: TransactionColumns = DEFAULT_COLUMNS,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
     ):
         self.columns = columns
-        self._finish = finish
         self._log = BatchLog(spark, folder, {"summaries": merge_summaries}, merge_every)
 
-    def add(self, batch: DataFrame) -> None:
-        """Store the features of the batch's new rows, whose keys must exceed all stored ones."""
-        key = self.columns.key
+    def add(self, batch: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store the features of the batch's new rows, whose keys must exceed all stored ones.
+
+        ``finish`` turns the feature rows into something else to store, such as decisions. It must
+        keep the key column.
+        """
         stored_up_to = self._log.last_batch()
-        is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
-        sizes = F.count("*"), F.count_if(is_new), F.min(key), F.max(key)
-        rows, new_rows, lowest, highest = require_columns(batch, self._needed).agg(*sizes).first()
-        if new_rows < rows:
-            self._check_already_stored(batch.where(~is_new), lowest)
-        if not new_rows:
+        new_rows, count, highest = self._new_rows(batch, stored_up_to)
+        if not count and stored_up_to is not None:
             return
-        earlier = None if stored_up_to is None else self._log.read("summaries")
-        history = CardHistory(batch.where(is_new), self.columns, earlier=earlier, row_count=new_rows)
-        finished = self._finish(history_features(history, look_ahead=False))
-        self._log.append(highest, {"rows": finished, "summaries": history.summaries()})
+        number = highest if count else BELOW_ALL_KEYS
+        history = CardHistory.of(new_rows, self.columns, row_count=count)
+        summaries = self._log.write(number, "summaries", history.summaries())
+        if stored_up_to is not None:
+            history = history.continuing(self._log.read("summaries"), summaries)
+        featured = history_features(history, look_ahead=False)
+        self._log.write(number, "rows", finish(featured) if finish else featured)
+        self._log.finish(number)
 
     def as_stored(self) -> DataFrame:
         """The rows as they were on arrival: a card's count stops at the row itself."""
@@ -64,15 +67,19 @@ class FeatureTable:
         totals = card_totals(self._log.read("summaries"), card, CARD_COUNT)
         return lookup(rows.drop(CARD_COUNT), totals, [card]).select(*rows.columns)
 
-    @property
-    def _needed(self) -> list[str]:
-        return [name for name in self.columns.required if name != self.columns.label]
-
-    def _check_already_stored(self, old_rows: DataFrame, lowest: int) -> None:
+    def _new_rows(self, batch: DataFrame, stored_up_to: int | None) -> tuple[DataFrame, int, int]:
+        """The rows that are not stored yet, each once, with their number and highest key."""
         key = self.columns.key
-        stored = self.as_stored().where(F.col(key) >= lowest)
-        unknown = old_rows.select(key).join(stored, key, "left_anti").first()
-        if unknown:
-            raise ValueError(
-                f"{key} {unknown[key]} arrived after higher ones, whose features it would change"
-            )
+        require_columns(batch, set(self.columns.required) - {self.columns.label})
+        is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
+        copies = batch.groupBy(key).agg(F.count("*").alias("_copies"))
+        old, new, most_copies, lowest, highest = copies.agg(
+            F.count_if(~is_new), F.count_if(is_new), F.max("_copies"), F.min(key), F.max(key)
+        ).first()
+        if old:
+            stored = self.as_stored().where(F.col(key) >= lowest)
+            late = copies.where(~is_new).join(stored, key, "left_anti").first()
+            if late:
+                raise ValueError(f"{key} {late[key]} arrived after higher ones were stored")
+        rows = batch.where(is_new)
+        return rows.dropDuplicates([key]) if new and most_copies > 1 else rows, new, highest

@@ -1,15 +1,23 @@
 """Loading delivered CSV files of transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import DEFAULT_COLUMNS
 from txnrisk.functions.numbers import null_non_finite
+from txnrisk.operators.file_order import number_rows
 from txnrisk.operators.upsert import upsert
 from txnrisk.sources.feed import check_feed
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import TRANSACTIONS
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files in a folder as feed lines, taking their paths as the order of delivery."""
+    lines = spark.read.text(str(folder)).selectExpr("_metadata.file_name", "value AS line_text")
+    numbered = number_rows(lines, "line_id", in_file="line_no")
+    return numbered.selectExpr("line_id", "file_name", "int(line_no) AS line_no", "line_text")
+
+
 def ingest_feed(lines: DataFrame, output: JobOutput) -> DataFrame:
     """Save and return a delivery's good records; save its bad lines and refused files too."""
     feed = check_feed(lines, TRANSACTIONS.schema, DEFAULT_COLUMNS.key)

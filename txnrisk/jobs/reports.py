@@ -24,13 +24,13 @@ def write_report(
     to the label. Statistics are null for text and identifiers.
     """
     rows = null_non_finite(require_columns(table, [*roles.all, label]).select(*roles.all))
-    texts = profile.text_columns(rows)
+    texts = profile.text_columns(rows.schema)
     numbers = [name for name in (*roles.categories, *roles.numeric) if name not in texts]
 
     def frequencies() -> DataFrame:
         counts = materialize(profile.value_counts(rows))
         tables = {
-            "profile_columns": profile.column_profile(counts, texts),
+            "profile_columns": profile.column_profile(counts, rows.schema),
             "profile_top_values": profile.top_values(counts, roles),
         }
         return output.save_all(tables)["profile_columns"].drop("column_kind")

@@ -9,52 +9,72 @@ continues from the stored summaries of earlier batches.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import DEFAULT_COLUMNS, TransactionColumns
 from txnrisk.functions.numbers import exact_mean, exact_variance, finite
 from txnrisk.functions.times import as_number
-from txnrisk.operators.skew import SLICE, plan_slices
+from txnrisk.operators.skew import SLICE, Slices, plan_slices
+from txnrisk.sources.workspace import materialize
 
 CARD = ["_card"]
 CARD_AND_MERCHANT = ["_card", "_merchant"]
 LAST_PAYMENT = ["_key", "_time", "_latitude", "_longitude"]
 AMOUNT_MOMENTS = ["_amounts", "_mean", "_squares"]
-SUMMARY = [*CARD_AND_MERCHANT, "_payments", *LAST_PAYMENT, *AMOUNT_MOMENTS]
+# The mean of a single transaction is its amount.
+OWN_AMOUNT = "_mean"
 
 # Within a slice, rows sort by their role first, so the card's summary directly precedes the
 # slice's first transaction.
 MERCHANT_SUMMARY, CARD_SUMMARY, TRANSACTION = range(3)
 
 
+@dataclass(frozen=True)
 class CardHistory:
-    """The histories of the cards in ``transactions``, in the order of the key column.
-
-    With ``by_time`` they follow the payment time instead, ties going by key; all rows then need a
-    time. ``earlier`` holds the ``summaries()`` of batches that come before all of these rows.
-    """
-
-    def __init__(
-        self,
+    """The histories of the cards in a table of transactions. Create one with ``of``."""
+
+    columns: TransactionColumns
+    input_columns: list[str]
+    _rows: DataFrame
+    _order: list[str]
+    _slices: Slices
+    _stored_summaries: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls,
         transactions: DataFrame,
         columns: TransactionColumns = DEFAULT_COLUMNS,
         by_time: bool = False,
-        earlier: DataFrame | None = None,
         row_count: int | None = None,
-    ):
-        self.columns = columns
-        self.input_columns = transactions.columns
-        self._order = ["_time", "_key"] if by_time else ["_key"]
-        self._earlier = earlier
+    ) -> "CardHistory":
+        """Histories in the order of the key column.
+
+        With ``by_time`` they follow the payment time, ties going by key; all rows then need a time.
+        """
+        order = ["_time", "_key"] if by_time else ["_key"]
         rows = _as_summaries(transactions, columns)
-        self._slices = plan_slices(rows, CARD, self._order, row_count)
-        self._rows = rows.withColumn(SLICE, self._slices.number)
+        slices = plan_slices(rows, CARD, order, row_count)
+        sliced = rows.withColumn(SLICE, slices.number)
+        return cls(columns, transactions.columns, sliced, order, slices)
 
-    def context(self) -> DataFrame:
-        """The transactions with these working columns, from a single shuffle of the rows.
+    def summaries(self) -> DataFrame:
+        """These transactions per card, merchant and slice, to store for later batches."""
+        return self._summarise(self._rows.where("_card IS NOT NULL"))
 
+    def continuing(self, earlier: DataFrame, own: DataFrame) -> "CardHistory":
+        """The histories as the sequel to ``earlier`` batches, given their ``own`` summaries too."""
+        relevant = earlier.drop(SLICE).join(own.select(*CARD), CARD, "left_semi")
+        return replace(self, _stored_summaries=own.unionByName(relevant, allowMissingColumns=True))
+
+    def context(self, keep: Sequence[str]) -> DataFrame:
+        """One row per transaction with these columns, from a single shuffle of the transactions.
+
+        * ``_row``: the ``keep`` columns as a struct, which sorts and windows copy in one piece.
+        * ``_card``, ``_merchant``, and as ``_mean`` the amount.
         * ``_key``, ``_time``, ``_latitude``, ``_longitude``: of the row itself; with the suffix
           ``_before`` of the card's previous row, and with ``_before_here`` of its previous row at
           this merchant.
@@ -65,13 +85,17 @@ class CardHistory:
 
         Rows without a card or merchant form groups like any other; the features ignore those.
         """
-        rows = self._rows.withColumn("_role", F.lit(TRANSACTION))
-        rows = rows.withColumn("_later_payments", F.lit(0))
-        if self._slices.cuts or self._earlier is not None:
-            rows = rows.unionByName(self._carried_in(), allowMissingColumns=True)
-
-        order = ", ".join(["_role", *self._order])
-        of_card = f"PARTITION BY _card, {SLICE} ORDER BY {order}"
+        rows = self._rows.withColumns(
+            {"_row": F.struct(*keep), "_role": F.lit(TRANSACTION), "_later_payments": F.lit(0)}
+        ).drop(*self.input_columns)
+        summaries = self._stored_summaries
+        if summaries is None and self._slices.cuts:
+            summaries = materialize(self._summarise(self._rows.where(self._slices.is_cut)))
+        if summaries is not None:
+            rows = rows.unionByName(self._carried_in(summaries), allowMissingColumns=True)
+
+        order = f"ORDER BY _role, {', '.join(self._order)}"
+        of_card = f"PARTITION BY _card, {SLICE} {order}"
         own = f"if(_role = {MERCHANT_SUMMARY}, 0, _payments)"
         rows = rows.selectExpr(
             "*",
@@ -81,60 +105,49 @@ class CardHistory:
                 OVER ({of_card} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
                 AS _card_total""",
         ).where(f"_role != {CARD_SUMMARY}")
-        here = _with_merchant_history(rows, f"PARTITION BY _card, {SLICE}, _merchant ORDER BY {order}")
+        here = _accumulate(rows, f"PARTITION BY _card, {SLICE}, _merchant {order}")
         return here.where(f"_role = {TRANSACTION}")
 
-    def summaries(self) -> DataFrame:
-        """One summary per card and merchant of these transactions, to store for later batches."""
-        return self._summarise(self._rows.where("_card IS NOT NULL"), CARD_AND_MERCHANT)
-
-    def _summarise(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Merge single transactions into one summary per group."""
-        return rows.groupBy(*by).agg(
+    def _summarise(self, transactions: DataFrame) -> DataFrame:
+        return transactions.groupBy(*CARD_AND_MERCHANT, SLICE).agg(
             *self._payment_totals(),
             F.count("_mean").alias("_amounts"),
             exact_mean("_mean").alias("_mean"),
             (F.count("_mean") * exact_variance("_mean")).alias("_squares"),
         )
 
-    def _payment_totals(self) -> list:
-        position = f"struct({', '.join(self._order)})" if len(self._order) > 1 else self._order[0]
+    def _payment_totals(self) -> list[Column]:
+        position = f"({', '.join(self._order)})"
         return [
             F.expr("sum(_payments) AS _payments"),
             *[F.expr(f"max_by({name}, {position}) AS {name}") for name in LAST_PAYMENT],
         ]
 
-    def _carried_in(self) -> DataFrame:
-        """For each slice that may continue a history, the summaries of all that came before it."""
-        if self._earlier is None:
-            parts = self._summarise(self._rows.where(self._slices.is_cut), [*CARD_AND_MERCHANT, SLICE])
-        else:
-            parts = self._summarise(self._rows, [*CARD_AND_MERCHANT, SLICE]).unionByName(
-                self._earlier.join(self._rows.select(*CARD).distinct(), CARD, "left_semi"),
-                allowMissingColumns=True,
-            )
+    def _carried_in(self, summaries: DataFrame) -> DataFrame:
+        """For each summarised slice, the summaries of all that came before it.
 
-        # These windows see one row per slice or stored batch, however many payments a card has.
-        order = ", ".join(self._order)
-        at_merchant = _with_merchant_history(parts, f"PARTITION BY _card, _merchant ORDER BY {order}")
-        at_merchant = at_merchant.selectExpr(
+        These windows see one row per slice, however many payments a card has. Summaries of earlier
+        batches have no slice number.
+        """
+        order = f"ORDER BY {', '.join(self._order)}"
+        at_merchant = _accumulate(summaries, f"PARTITION BY _card, _merchant {order}").selectExpr(
             *CARD_AND_MERCHANT,
             SLICE,
             f"{MERCHANT_SUMMARY} AS _role",
             "_visit_number - _payments AS _payments",
             *[f"{name}_before_here AS {name}" for name in LAST_PAYMENT + AMOUNT_MOMENTS],
         )
-        of_card = f"PARTITION BY _card ORDER BY {order}"
+        of_card = f"PARTITION BY _card {order}"
+        so_far = f"sum(_payments) OVER ({of_card})"
         anywhere = (
-            parts.groupBy(*CARD, SLICE)
+            summaries.groupBy(*CARD, SLICE)
             .agg(*self._payment_totals())
             .selectExpr(
                 *CARD,
                 SLICE,
                 f"{CARD_SUMMARY} AS _role",
-                f"sum(_payments) OVER ({of_card}) - _payments AS _payments",
-                f"""sum(_payments) OVER (PARTITION BY _card) - sum(_payments) OVER ({of_card})
-                    AS _later_payments""",
+                f"{so_far} - _payments AS _payments",
+                f"sum(_payments) OVER (PARTITION BY _card) - {so_far} AS _later_payments",
                 *[f"lag({name}) OVER ({of_card}) AS {name}" for name in LAST_PAYMENT],
             )
         )
@@ -144,13 +157,14 @@ class CardHistory:
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Merge the summaries of consecutive batches into one per card and merchant."""
-    merged = _with_merchant_history(summaries, "PARTITION BY _card, _merchant ORDER BY _key")
-    is_last = F.lead("_key").over(Window.partitionBy(*CARD_AND_MERCHANT).orderBy("_key")).isNull()
+    window = "PARTITION BY _card, _merchant ORDER BY _key"
     return (
-        merged.withColumn("_is_last", is_last)
+        _accumulate(summaries, window)
+        .selectExpr("*", f"lead(_key) OVER ({window}) IS NULL AS _is_last")
         .where("_is_last")
         .selectExpr(
             *CARD_AND_MERCHANT,
+            SLICE,
             "_visit_number AS _payments",
             *LAST_PAYMENT,
             *[f"{name}_so_far AS {name}" for name in AMOUNT_MOMENTS],
@@ -181,8 +195,8 @@ def _as_summaries(transactions: DataFrame, columns: TransactionColumns) -> DataF
     )
 
 
-def _with_merchant_history(summaries: DataFrame, window: str) -> DataFrame:
-    """Accumulate summaries along a window, up to and including each row.
+def _accumulate(summaries: DataFrame, window: str) -> DataFrame:
+    """Add up the summaries at one merchant along a window, before and including each row.
 
     Amounts are summed as differences from the first one. That keeps the deviation precise for
     large amounts, and exactly 0 while all amounts are equal.
@@ -192,31 +206,25 @@ def _with_merchant_history(summaries: DataFrame, window: str) -> DataFrame:
     own_sum = "_amounts * (_mean - _first)"
     own_square_sum = "_squares + _amounts * pow(_mean - _first, 2)"
 
-    def moments(suffix: str, count: str, total: str, square_total: str) -> list[str]:
+    def moments(suffix: str, count: str, total: str, squares: str) -> list[str]:
         return [
             f"{count} AS _amounts{suffix}",
             f"_first + try_divide({total}, {count}) AS _mean{suffix}",
-            f"greatest({square_total} - try_divide(pow({total}, 2), {count}), 0) AS _squares{suffix}",
+            f"greatest({squares} - try_divide(pow({total}, 2), {count}), 0) AS _squares{suffix}",
         ]
 
-    return (
-        summaries.selectExpr("*", f"first(_mean, true) {so_far} AS _first")
-        .selectExpr(
-            "*",
-            *[f"lag({name}) OVER ({window}) AS {name}_before_here" for name in LAST_PAYMENT],
-            f"sum(_payments) {so_far} AS _visit_number",
-            f"coalesce(sum(_amounts) {earlier}, 0) AS _count",
-            f"coalesce(sum({own_sum}) {earlier}, 0) AS _sum",
-            f"coalesce(sum({own_square_sum}) {earlier}, 0) AS _square_sum",
-        )
-        .selectExpr(
-            "*",
-            *moments("_before_here", "_count", "_sum", "_square_sum"),
-            *moments(
-                "_so_far",
-                "_count + _amounts",
-                f"_sum + coalesce({own_sum}, 0)",
-                f"_square_sum + coalesce({own_square_sum}, 0)",
-            ),
-        )
+    return summaries.selectExpr("*", f"first(_mean, true) {so_far} AS _first").selectExpr(
+        "*",
+        *[f"lag({name}) OVER ({window}) AS {name}_before_here" for name in LAST_PAYMENT],
+        f"sum(_payments) {so_far} AS _visit_number",
+        f"coalesce(sum(_amounts) {earlier}, 0) AS _count",
+        f"coalesce(sum({own_sum}) {earlier}, 0) AS _sum",
+        f"coalesce(sum({own_square_sum}) {earlier}, 0) AS _square_sum",
+        *moments("_before_here", "_count", "_sum", "_square_sum"),
+        *moments(
+            "_so_far",
+            "_count + _amounts",
+            f"_sum + coalesce({own_sum}, 0)",
+            f"_square_sum + coalesce({own_square_sum}, 0)",
+        ),
     )

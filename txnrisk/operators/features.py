@@ -5,6 +5,7 @@ features are then null, except that the abnormal flag and the distances are 0.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from txnrisk.functions.geodesic import Place, with_distance_km
 from txnrisk.functions.labels import count_frauds, is_labelled
 from txnrisk.functions.numbers import ratio_or_zero, sum_where
 from txnrisk.functions.times import elapsed
-from txnrisk.operators.card_history import CardHistory
+from txnrisk.operators.card_history import OWN_AMOUNT, CardHistory
 
 AMOUNT_LIMIT = "amount_limit"
 COUNT_SO_FAR = "transactions_so_far"
@@ -31,10 +32,11 @@ MIN_SUSPECT_KM = 100
 def history_features(
     history: CardHistory,
     features: Sequence[str] = names.HISTORY_FEATURES,
+    keep: Sequence[str] | None = None,
     confidence: float = DEFAULT_CONFIDENCE,
     look_ahead: bool = True,
 ) -> DataFrame:
-    """The transactions with the wanted ``features`` appended.
+    """The transactions' ``keep`` columns, by default all, followed by the wanted ``features``.
 
     Besides the nine history features, ``amount_limit`` and ``transactions_so_far`` can be asked
     for. ``confidence`` is the number of standard deviations above the earlier mean from which an
@@ -43,7 +45,7 @@ def history_features(
     """
     has_card, has_merchant = _has_card(), _has_card_and_merchant()
     time = F.col("_time")
-    available = {
+    formulas = {
         names.TIME_GAP: F.when(has_card, elapsed(F.col("_time_before"), time)),
         names.TIME_GAP_BY_MERCHANT: F.when(has_merchant, elapsed(F.col("_time_before_here"), time)),
         names.RUNNING_MEAN: F.when(has_merchant, F.col("_mean_so_far")),
@@ -54,17 +56,42 @@ def history_features(
         names.CARD_COUNT: F.when(has_card, F.col("_card_total" if look_ahead else "_card_number")),
         COUNT_SO_FAR: F.when(has_card, F.col("_card_number")),
     }
-    rows = history.context()
-    for name, in_group, previous in (
-        (names.DISTANCE, has_card, _place("_before")),
-        (names.DISTANCE_BY_MERCHANT, has_merchant, _place("_before_here")),
-    ):
-        if name in features:
-            rows = with_distance_km(rows, f"_{name}", previous, _place())
-            has_start = in_group & previous[0].isNotNull() & previous[1].isNotNull()
-            available[name] = F.when(has_start, F.col(f"_{name}")).otherwise(0.0)
-    kept = [name for name in history.input_columns if name not in features]
-    return rows.select(*kept, *[available[name].alias(name) for name in features])
+    journeys = {
+        names.DISTANCE: (has_card, _place("_before")),
+        names.DISTANCE_BY_MERCHANT: (has_merchant, _place("_before_here")),
+    }
+    keep = keep or [name for name in history.input_columns if name not in features]
+    simple = F.struct(*[formulas[name].alias(name) for name in features if name not in journeys])
+    rows = history.context(keep).select(
+        "_row",
+        simple.alias("_features"),
+        *[coordinate for suffix in ("", "_before", "_before_here") for coordinate in _place(suffix)],
+        *[
+            (in_group & latitude.isNotNull() & longitude.isNotNull()).alias(f"_has_{name}")
+            for name, (in_group, (latitude, longitude)) in journeys.items()
+        ],
+    )
+    results = []
+    for name in features:
+        if name in journeys:
+            rows = with_distance_km(rows, name, journeys[name][1], _place())
+            results.append(f"if(_has_{name}, {name}, 0) AS {name}")
+        else:
+            results.append(f"_features.{name}")
+    return rows.selectExpr("_row.*", *results)
+
+
+def running_statistics(
+    transactions: DataFrame, column: str, columns: names.TransactionColumns = names.DEFAULT_COLUMNS
+) -> DataFrame:
+    """Add the running mean and sample deviation of any numeric column per card and merchant."""
+    history = CardHistory.of(transactions, replace(columns, amount=column))
+    known = _has_card_and_merchant()
+    return history.context(transactions.columns).select(
+        "_row.*",
+        F.when(known, F.col("_mean_so_far")).alias(f"running_mean_{column}_by_merchant"),
+        F.when(known, _deviation("_so_far")).alias(f"running_std_{column}_by_merchant"),
+    )
 
 
 def impossible_travel(
@@ -74,25 +101,29 @@ def impossible_travel(
 
     Times must be in seconds. A late row has a negative gap, whose length counts all the same.
     """
-    pairs = history.context().withColumn("gap_seconds", elapsed(F.col("_time_before"), F.col("_time")))
-    pairs = pairs.where(_has_card() & F.col("gap_seconds").isNotNull())
-    measured = with_distance_km(pairs, "distance_km", _place("_before"), _place())
+    key, card, label = history.columns.key, history.columns.card, history.columns.label
+    gap = elapsed(F.col("_time_before"), F.col("_time")).alias("gap_seconds")
+    previous, current = _place("_before"), _place()
+    pairs = (
+        history.context([key, card, label])
+        .where(_has_card() & gap.isNotNull())
+        .select("_row.*", F.col("_key_before").alias(f"previous_{key}"), gap, *previous, *current)
+    )
     distance = F.col("distance_km")
     speed = F.try_divide(distance * SECONDS_PER_HOUR, F.abs("gap_seconds"))
-    return measured.where((distance > min_km) & (speed.isNull() | (speed > max_kmh))).select(
-        history.columns.key,
-        F.col("_key_before").alias(f"previous_{history.columns.key}"),
-        history.columns.card,
-        "gap_seconds",
-        distance,
-        speed.alias("speed_kmh"),
-        history.columns.label,
+    return (
+        with_distance_km(pairs, "distance_km", previous, current)
+        .where((distance > min_km) & (speed.isNull() | (speed > max_kmh)))
+        .withColumn("speed_kmh", speed)
+        .select(key, f"previous_{key}", card, "gap_seconds", "distance_km", "speed_kmh", label)
     )
 
 
-def review_abnormal_rule(history: CardHistory, confidences: Sequence[float] = (1, 2, 3)) -> DataFrame:
+def review_abnormal_rule(
+    history: CardHistory, confidences: Sequence[float] = (1, 2, 3)
+) -> DataFrame:
     """Per confidence, how many labelled payments and how much money the abnormal flag catches."""
-    label = history.columns.label
+    label = f"_row.{history.columns.label}"
     fraud = F.col(label) == 1
 
     def outcome(confidence: float) -> Column:
@@ -104,12 +135,13 @@ def review_abnormal_rule(history: CardHistory, confidences: Sequence[float] = (1
             caught.alias("flagged_frauds"),
             ratio_or_zero(caught, F.count_if(flagged)).alias("fraud_precision"),
             ratio_or_zero(caught, count_frauds(label)).alias("fraud_recall"),
-            sum_where(flagged & fraud, history.columns.amount).alias("fraud_amount"),
-            sum_where(flagged & ~fraud, history.columns.amount).alias("legit_amount"),
+            sum_where(flagged & fraud, OWN_AMOUNT).alias("fraud_amount"),
+            sum_where(flagged & ~fraud, OWN_AMOUNT).alias("legit_amount"),
         )
 
     outcomes = F.array(*[outcome(confidence) for confidence in confidences]).alias("outcomes")
-    return history.context().where(is_labelled(label)).agg(outcomes).select(F.inline("outcomes"))
+    labelled = history.context([history.columns.label]).where(is_labelled(label))
+    return labelled.agg(outcomes).select(F.inline("outcomes"))
 
 
 def _has_card() -> Column:
@@ -134,5 +166,4 @@ def _amount_limit(confidence: float) -> Column:
 
 
 def _is_abnormal(confidence: float) -> Column:
-    # The mean of a single transaction is its amount.
-    return (F.col("_mean") - _amount_limit(confidence) > AMOUNT_TOLERANCE).eqNullSafe(True)
+    return (F.col(OWN_AMOUNT) - _amount_limit(confidence) > AMOUNT_TOLERANCE).eqNullSafe(True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructType
 
 from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import exact_mean, finite, is_constant, null_non_finite
@@ -95,30 +95,37 @@ def value_counts(rows: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(F.count("*").alias("value_count"))
 
 
-def column_profile(counts: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+def column_profile(counts: DataFrame, schema: StructType) -> DataFrame:
     """Each column's completeness, number of distinct values and kind, from its ``value_counts``."""
     present, rows = _is_present(), F.col("value_count")
     present_count = F.sum(F.when(present, rows).otherwise(0))
     distinct = F.count_if(present)
     few_texts = (distinct <= MAX_TEXT_CATEGORIES) | (distinct * MIN_TEXT_REPEATS <= present_count)
+    is_text = F.col(COLUMN).isin(*text_columns(schema))
     kind = (
-        F.when(F.col(COLUMN).isin(*text_columns), F.when(few_texts, "categorical").otherwise("text"))
+        F.when(is_text, F.when(few_texts, "categorical").otherwise("text"))
         .when((distinct == 2) & (F.count_if(_as_double().isin(0, 1)) == 2), "boolean")
         .when(distinct <= MAX_NUMBER_CATEGORIES, "categorical")
         .otherwise("numeric")
     )
-    return counts.groupBy(COLUMN).agg(
-        present_count.alias("present_count"),
-        (F.sum(rows) - present_count).alias("missing_count"),
-        distinct.alias("distinct_count"),
-        kind.alias("column_kind"),
+    every_column = small_table(
+        counts.sparkSession, [(name, 0) for name in schema.names], f"{COLUMN} string, value_count long"
+    )
+    return (
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(COLUMN)
+        .agg(
+            present_count.alias("present_count"),
+            (F.sum(rows) - present_count).alias("missing_count"),
+            distinct.alias("distinct_count"),
+            kind.alias("column_kind"),
+        )
     )
 
 
-def text_columns(rows: DataFrame) -> list[str]:
+def text_columns(schema: StructType) -> list[str]:
     """The columns that ``value_counts`` reports as text."""
-    numbers = (IntegralType, FractionalType)
-    return [field.name for field in rows.schema if not isinstance(field.dataType, numbers)]
+    return [field.name for field in schema if not isinstance(field.dataType, NumericType)]
 
 
 def top_values(counts: DataFrame, roles: ColumnRoles, length: int = TOP_VALUES) -> DataFrame:

@@ -156,7 +156,7 @@ def _likely_ranges(
         for share in sorted(shares) if size else []:
             reach = RANGE_STANDARD_ERRORS * (1 + math.sqrt(size * share * (1 - share)))
             first, last = math.floor(share * size - reach), math.ceil(share * size + reach)
-            low = _just_beyond(values[first], -1) if 0 <= first < size else -math.inf
+            low = _just_beyond(values[first - 1], -1) if first > 0 else -math.inf
             high = _just_beyond(values[last], 1) if last < size else math.inf
             ranges.setdefault(name, []).append((low, high))
             kept += last - first

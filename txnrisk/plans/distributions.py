@@ -71,8 +71,9 @@ def _featured(
 ) -> DataFrame:
     """Only the wanted columns of the feature sets, so that the others are never computed."""
     derived = [name for name in features if name in names.HISTORY_FEATURES]
-    history = CardHistory(split_transactions(spark, data_dir))
-    return history_features(history, derived).select(SPLIT, *keep, *features)
+    raw = [name for name in features if name not in derived]
+    history = CardHistory.of(split_transactions(spark, data_dir))
+    return history_features(history, derived, keep=[SPLIT, *keep, *raw])
 
 
 def _violin_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,18 +53,18 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing in a row depends on later payments, so a model trained on them sees no future.
     """
     timed = TRANSACTIONS.read(spark, data_dir).where(F.col("txn_time").isNotNull())
-    featured = features.history_features(CardHistory(timed, by_time=True), look_ahead=False)
-    return featured.select("txn_id", *names.HISTORY_FEATURES)
+    history = CardHistory.of(timed, by_time=True)
+    return features.history_features(history, keep=["txn_id"], look_ahead=False)
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the card could not have reached from its previous one in time."""
-    return features.impossible_travel(CardHistory(TRANSACTIONS.read(spark, data_dir)))
+    return features.impossible_travel(CardHistory.of(TRANSACTIONS.read(spark, data_dir)))
 
 
 def abnormal_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud the abnormal-amount flag catches at one, two and three deviations."""
-    return features.review_abnormal_rule(CardHistory(TRANSACTIONS.read(spark, data_dir)))
+    return features.review_abnormal_rule(CardHistory.of(TRANSACTIONS.read(spark, data_dir)))
 
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_transaction(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> DataFrame:
-    history = CardHistory(TRANSACTIONS.read(spark, data_dir))
-    return features.history_features(history, wanted).select("txn_id", *wanted)
+    history = CardHistory.of(TRANSACTIONS.read(spark, data_dir))
+    return features.history_features(history, wanted, keep=["txn_id"])

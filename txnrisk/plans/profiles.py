@@ -39,7 +39,7 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's completeness, exact number of distinct values and kind."""
     payments = _payments(spark, data_dir)
-    return profile.column_profile(profile.value_counts(payments), profile.text_columns(payments))
+    return profile.column_profile(profile.value_counts(payments), payments.schema)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

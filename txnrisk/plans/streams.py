@@ -67,4 +67,4 @@ def stream_daily_decisions(
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_stream(spark, table.path(data_dir), table.schema, FILES_PER_BATCH)
+    return read_stream(spark, table.path(data_dir), table.schema, maxFilesPerTrigger=FILES_PER_BATCH)

@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A feature job alone generates more classes than the default 100, and would compile them anew
+    # for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is the main cost of building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.session import concurrently
 from txnrisk.sources.files import Location, join
 from txnrisk.sources.formats import replacing_writer
 
@@ -38,17 +37,18 @@ class BatchLog:
         """The number of the latest finished batch."""
         return next((number for number, _ in self._finished_batches()), None)
 
-    def append(self, number: int, tables: Mapping[str, DataFrame]) -> None:
-        """Add a batch, whose number must be higher than that of the last."""
-
-        def write(name: str) -> None:
-            rows = tables[name]
-            if name in self._merges and len(self._parts(name)) >= self._merge_every:
-                rows, name = self._merges[name](self.read(name).unionByName(rows)), f"{name}-merged"
-            path = join(self._batch_folder(number), name)
-            replacing_writer(rows, path).parquet(path)
-
-        concurrently(self.spark, write, tables)
+    def write(self, number: int, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table of a batch that is not finished yet, and return the written copy."""
+        path = join(self._batch_folder(number), name)
+        replacing_writer(rows, path).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def finish(self, number: int) -> None:
+        """Make the batch's tables visible. Its number must be higher than that of the last."""
+        for name, merge in self._merges.items():
+            parts = [join(self._batch_folder(number), name), *self._parts(name)]
+            if len(parts) > self._merge_every:
+                self.write(number, f"{name}-merged", merge(self.spark.read.parquet(*parts)))
         Location(self.spark, join(self._batch_folder(number), FINISHED)).write_text("")
 
     def read(self, name: str) -> DataFrame:

@@ -54,6 +54,8 @@ def load_table(
         return rows.withColumns({name: rows[name].cast(types[name]) for name in differing})
 
     options = {**CSV_DIALECT, "header": True, "multiLine": multiline, "mode": "FAILFAST"}
+    # Spark's own "Infinity" is always understood; this adds the spelling that pandas writes.
+    options |= {"positiveInf": "inf", "negativeInf": "-inf"}
     found = require_columns(spark.read.csv(str(path), **options), types)
     if set(found.columns) - set(types):
         found = spark.read.csv(str(path), inferSchema=True, **options)
@@ -70,11 +72,17 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     replacing_writer(rows, path, partition_by).format(chosen).options(**options).save(str(path))
 
 
-def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that overwrites ``path``, provided it holds nothing but an earlier Spark save."""
+def replacing_writer(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer that overwrites an earlier Spark save, but no other files and not its own input."""
+    names = set(Location(rows.sparkSession, path).names())
     written_by_spark = ("part-", "_", ".part-", "._", *(f"{name}=" for name in partition_by))
-    if not all(n.startswith(written_by_spark) for n in Location(rows.sparkSession, path).names()):
+    if not all(name.startswith(written_by_spark) for name in names):
         raise FileExistsError(f"{str(path)!r} is not a saved table, so it is left untouched")
+    # Spark gives each file a unique name, so an input file with one of these names lies in here.
+    if names and names & {PurePosixPath(file).name for file in rows.inputFiles()}:
+        raise FileExistsError(f"{str(path)!r} is being read, so it is left untouched")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by)
 

@@ -8,18 +8,21 @@ card be spread over many tasks, and leaves one definition of the features for tr
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txnrisk.columns import DEFAULT_COLUMNS, SCORE, TransactionColumns
-from txnrisk.functions.labels import DEFAULT_CUT
+from txnrisk.functions.labels import DEFAULT_CUT, decision
 from txnrisk.jobs.feature_table import FeatureTable
 from txnrisk.models.fraud_model import FraudModel
-from txnrisk.operators.cuts import decide
 from txnrisk.operators.splits import ordered_batches
 from txnrisk.operators.woe import woe_encoder
+from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.files import join
 from txnrisk.streaming.runner import read_stream, start
 
+INBOX = "inbox"
 BACKFILL_BATCHES = 3
 
 
@@ -45,13 +48,21 @@ def start_decisions(
 ) -> StreamingQuery:
     """Append each arriving transaction's key, score and decision to the table in ``folder``."""
     encoder = woe_encoder(encoding, columns.merchant)
+    table = FeatureTable(transactions.sparkSession, folder, columns)
 
-    def to_decisions(featured: DataFrame) -> DataFrame:
-        scored = model.score(encoder.attach_to(featured))
-        return decide(scored.select(columns.key, SCORE), cut)
+    def store(batch: DataFrame, _: int) -> None:
+        def to_decisions(featured: DataFrame) -> DataFrame:
+            scored = model.score(encoder.attach_to(featured, source=batch))
+            return scored.select(columns.key, SCORE, decision(SCORE, cut).alias("decision"))
 
-    table = FeatureTable(transactions.sparkSession, folder, columns, finish=to_decisions)
-    return start(transactions, "append", lambda batch, _: table.add(batch), folder, interval)
+        table.add(batch, to_decisions)
+
+    return start(transactions, "append", store, folder, interval)
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere under ``folder``'s ``inbox``."""
+    return read_stream(spark, join(folder, INBOX), schema, recursiveFileLookup=True)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +80,16 @@ def backfill(
     """Run a stored table through one of the streams in key order, and return the results.
 
     This gives the cards their histories before the stream goes live on the same ``inbox`` folder.
+    A second call delivers only the rows beyond those already delivered.
     """
-    spark, inbox = transactions.sparkSession, join(folder, "inbox")
-    for batch in ordered_batches(transactions, key, batches):
-        batch.write.mode("append").parquet(inbox)
-        start_query(read_stream(spark, inbox, transactions.schema), folder).awaitTermination()
+    spark, schema = transactions.sparkSession, transactions.schema
+    inbox = BatchLog(spark, join(folder, INBOX))
+    delivered = inbox.last_batch() or 0
+    highest = inbox.read("rows").agg(F.max(key)).first()[0] if delivered else None
+    if highest is not None:
+        transactions = transactions.where(F.col(key) > highest)
+    for number, batch in enumerate(ordered_batches(transactions, key, batches), delivered + 1):
+        inbox.write(number, "rows", batch)
+        inbox.finish(number)
+        start_query(read_inbox(spark, folder, schema), folder).awaitTermination()
     return read_results(spark, folder)

@@ -10,13 +10,9 @@ from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.files import Location, join
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files at ``path``, those there now and those that arrive, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**options)
     if Location(spark, path).is_folder():
         return reader.parquet(str(path))
     # A file stream needs a folder or a pattern, so a single file becomes a pattern of one name.
@@ -50,7 +46,8 @@ def append_once(log: BatchLog, number: int, name: str, rows: DataFrame) -> None:
     """Add a micro-batch to the log unless an earlier attempt already did."""
     last = log.last_batch()
     if last is None or number > last:
-        log.append(number, {name: rows})
+        log.write(number, name, rows)
+        log.finish(number)
     elif number == last:
         # Spark's own state advances only if the repeated batch is computed.
         rows.write.format("noop").mode("overwrite").save()
