@@ -8,7 +8,7 @@ from txnrisk.operators import quantiles
 from txnrisk.sources.formats import small_table
 
 SHARES = [0, 0.05, 0.5, 0.6, 0.999, 1]
-ROW_COUNT = 30_001
+ROW_COUNT = 60_001
 
 
 @pytest.fixture(scope="module")

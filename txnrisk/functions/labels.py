@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import as_column
+from txnrisk.functions.expressions import as_column
 
 DEFAULT_CUT = 0.5
 

@@ -1,24 +1,11 @@
 """Arithmetic that stays defined on dirty data."""
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def constant(value: list | dict, ddl: str) -> Column:
-    """A large constant, handed to Spark in one piece and parsed once while planning."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
-def double_sql(value: float) -> str:
-    """SQL for exactly this double."""
-    return f"double('{float(value)!r}')"
+from txnrisk.functions.expressions import double_sql
 
 
 def finite_sql(name: str) -> str:

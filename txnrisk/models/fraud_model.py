@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import SCORE
+from txnrisk.functions.expressions import double_sql
 from txnrisk.functions.labels import prediction
-from txnrisk.functions.numbers import double_sql, exact_mean, sigmoid
+from txnrisk.functions.numbers import exact_mean, sigmoid
 from txnrisk.functions.vectors import to_lists, to_matrix
 from txnrisk.models.leaves import Leaf, LeafBoxes
 from txnrisk.models.preparation import Preparation

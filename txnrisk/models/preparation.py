@@ -7,8 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import constant, double_sql, exact_mean, exact_variance, finite_sql
-from txnrisk.operators.quantiles import finite_columns, stack_columns
+from txnrisk.functions.expressions import constant, double_sql
+from txnrisk.functions.numbers import exact_mean, exact_variance, finite_sql
+from txnrisk.functions.stacking import stack_numbers
 from txnrisk.sources.formats import require_columns
 
 FILL_STRATEGIES = ("mean", "zero")
@@ -51,7 +52,7 @@ class Preparation:
         """Learn the fill values, and the mean and population deviation after filling, in one scan."""
         if fill not in FILL_STRATEGIES:
             raise ValueError(f"Unknown fill strategy {fill!r}: use one of {FILL_STRATEGIES}")
-        values = stack_columns(require_columns(train, features), finite_columns(features), "name")
+        values = stack_numbers(require_columns(train, features), features, "name")
         moments = values.groupBy("name").agg(
             (F.count("value") / F.count("*")).alias("present"),
             exact_mean("value").alias("mean"),

@@ -70,18 +70,23 @@ def prepare(rows: DataFrame, recipe: Recipe) -> TrainingSet:
     if min(sizes) == 0:
         raise ValueError("Training needs both frauds and legitimate rows")
 
-    preparation = Preparation.fit(labelled, features, recipe.fill)
-    filled, size = preparation.fill(labelled), sum(sizes)
-    if recipe.balancing == "smote":
+    oversamples = recipe.balancing == "smote"
+    if recipe.fill == "zero" and oversamples:
+        preparation = Preparation.zero_filling(features)
+    else:
+        preparation = Preparation.fit(labelled, features, recipe.fill)
+    filled, size = preparation.fill(labelled.select(recipe.key, label, *features)), sum(sizes)
+    identity = [recipe.key]
+    if oversamples:
         extra = synthetic_rows(filled, features, recipe.key, label, seed=recipe.seed, sizes=sizes)
         filled, size = balanced_rows(filled, extra, label), 2 * max(sizes)
+        identity.append("step")
 
-    # Tree learners draw rows by position, so the layout is made to depend on the content alone.
-    # Each row's identity goes into the hash, which spreads even identical feature rows evenly.
-    identity = F.xxhash64(*(name for name in (recipe.key, "step") if name in filled.columns))
-    laid_out = filled.repartition(partitions_for(rows.sparkSession, size), identity)
-    stored = materialize(laid_out.sortWithinPartitions(identity).select(*features, label))
-    if recipe.balancing == "smote":
+    # Tree learners draw rows by position, so the layout is made to depend on the rows alone.
+    place = F.xxhash64(*identity)
+    laid_out = filled.repartition(partitions_for(rows.sparkSession, size), place)
+    stored = materialize(laid_out.sortWithinPartitions(place).select(*features, label))
+    if oversamples:
         preparation = preparation.rescaled_to(stored)
     examples = stored.select(
         array_to_vector(preparation.z_vector()).alias("features"),

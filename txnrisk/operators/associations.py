@@ -9,6 +9,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.expressions import constant
 from txnrisk.functions.numbers import clamp, exact_mean, exact_variance, finite, is_constant
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.workspace import materialize
@@ -106,12 +107,19 @@ def _category(name: str) -> Column:
 def _paired_values(rows: DataFrame, pairs: Pairs, read_a: Reader, read_b: Reader) -> DataFrame:
     """One row per input row and column ``pair`` in which it has both values, ``a`` and ``b``."""
     firsts, seconds = (list(dict.fromkeys(names)) for names in zip(*pairs))
+    places = [
+        {"pair": number, "first": firsts.index(a), "second": seconds.index(b)}
+        for number, (a, b) in enumerate(pairs)
+    ]
     sides = rows.select(
-        *[read_a(name).alias(f"a{place}") for place, name in enumerate(firsts)],
-        *[read_b(name).alias(f"b{place}") for place, name in enumerate(seconds)],
+        F.array(*map(read_a, firsts)).alias("firsts"),
+        F.array(*map(read_b, seconds)).alias("seconds"),
+    )
+    return (
+        sides.select("*", F.inline(constant(places, "array<struct<pair int, first int, second int>>")))
+        .selectExpr("pair", "firsts[first] AS a", "seconds[second] AS b")
+        .where("a IS NOT NULL AND b IS NOT NULL")
     )
-    cells = [f"{n}, a{firsts.index(a)}, b{seconds.index(b)}" for n, (a, b) in enumerate(pairs)]
-    return sides.selectExpr(f"stack({len(pairs)}, {', '.join(cells)}) AS (pair, a, b)").dropna()
 
 
 def _named(measured: DataFrame, pairs: Pairs, first: str, second: str) -> DataFrame:

@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
+from txnrisk.functions.expressions import double_sql
 from txnrisk.functions.labels import is_labelled
-from txnrisk.functions.numbers import double_sql, finite_sql
-from txnrisk.operators.quantiles import (
-    SKETCH_ACCURACY,
-    column_percentiles,
-    finite_columns,
-    stack_columns,
-)
+from txnrisk.functions.numbers import finite_sql
+from txnrisk.functions.stacking import stack_columns, stack_numbers
+from txnrisk.operators.quantiles import SKETCH_ACCURACY, column_percentiles
 from txnrisk.operators.splits import SPLIT, training_part
 from txnrisk.operators.woe import class_counts, with_information_value
 from txnrisk.sources.formats import small_table
@@ -40,7 +37,7 @@ def approximate_edges(rows: DataFrame, features: Sequence[str], bins: int = DEFA
     """Edges from one scan: exact at both ends and sketched in between. Equal ones stay."""
     inner = [step / bins for step in range(1, bins)]
     sketched = (
-        stack_columns(rows, finite_columns(features), "feature_name")
+        stack_numbers(rows, features, "feature_name")
         .dropna()
         .groupBy("feature_name")
         .agg(F.min("value"), F.percentile_approx("value", inner, SKETCH_ACCURACY), F.max("value"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
 from txnrisk.functions.labels import is_labelled
-from txnrisk.functions.numbers import clamp, exact_mean, is_constant
-from txnrisk.operators.quantiles import finite_columns, group_percentiles, stack_columns
+from txnrisk.functions.numbers import clamp, is_constant
+from txnrisk.functions.stacking import stack_numbers
+from txnrisk.operators.quantiles import group_percentiles
 from txnrisk.operators.skew import LookupTable, lookup
 from txnrisk.sources.workspace import materialize
 
@@ -36,7 +37,7 @@ def class_values(
 ) -> DataFrame:
     """One row per finite ``value`` of each feature, for the labelled rows that have a category."""
     usable = rows.where(is_labelled(label))
-    values = stack_columns(usable, finite_columns(features), "feature_name", [category, label])
+    values = stack_numbers(usable, features, "feature_name", [category, label])
     return values.select("feature_name", category, label, "value").dropna()
 
 
@@ -64,13 +65,13 @@ def density_curves(
     values = materialize(values.select(*by, "value"))
     grids = LookupTable(_grids(values, by, points), by)
     value = F.col("value")
-    cell = F.floor((value - F.col("start")) / F.col("bandwidth") * CELLS_PER_BANDWIDTH)
-    weighted = (
-        grids.attach_to(values)
-        .where(F.col("bandwidth").isNotNull())
-        .groupBy(*by, "bandwidth", "start", "step", (cell if approximate else value).alias("pool"))
-        .agg(F.count("*").alias("count"), exact_mean(value).alias("value"))
-    )
+    if approximate:
+        cell = F.floor((value - F.col("start")) / F.col("bandwidth") * CELLS_PER_BANDWIDTH)
+        pools = grids.attach_to(values).groupBy(*by, cell.alias("cell"))
+        counts = pools.agg(F.avg(value).alias("value"), F.count("*").alias("count"))
+    else:
+        counts = values.groupBy(*by, value).count()
+    weighted = grids.attach_to(counts, source=values).where(F.col("bandwidth").isNotNull())
 
     def nearest_point(bandwidths: int) -> Column:
         place = value + F.col("bandwidth") * bandwidths
@@ -87,7 +88,7 @@ def density_curves(
     density = F.col("mass") / (F.col("size") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
         grids.table.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .join(masses.hint("shuffle_hash"), [*by, "point_no"], "left")
+        .join(masses.hint("merge"), [*by, "point_no"], "left")
         .select(
             *by,
             "point_no",

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, SCORE
+from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import DEFAULT_CUT, count_frauds, count_legits, is_labelled
-from txnrisk.functions.numbers import constant, finite, ratio_or_zero
+from txnrisk.functions.numbers import finite, ratio_or_zero
 from txnrisk.operators.cuts import FINE_BINS, cut_ranges, every_cut
 from txnrisk.operators.quantiles import SKETCH_ACCURACY
 from txnrisk.operators.skew import Slices, lookup, plan_slices, running_totals

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.boxes import NO_POINT, Boxes, nearest
-from txnrisk.functions.numbers import constant
+from txnrisk.functions.expressions import constant
 from txnrisk.functions.vectors import to_lists, to_matrix
 from txnrisk.sources.workspace import materialize
 

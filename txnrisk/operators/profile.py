@@ -9,12 +9,8 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructT
 
 from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import exact_mean, finite, is_constant, null_non_finite
-from txnrisk.operators.quantiles import (
-    SKETCH_ACCURACY,
-    column_percentiles,
-    finite_columns,
-    stack_columns,
-)
+from txnrisk.functions.stacking import stack_numbers
+from txnrisk.operators.quantiles import SKETCH_ACCURACY, column_percentiles
 from txnrisk.sources.formats import small_table
 
 COLUMN = "column_name"
@@ -177,7 +173,7 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     skewness = F.try_divide(F.skewness("value") * F.sqrt(n * (n - 1)), n - 2)
     kurtosis = F.try_divide(((n + 1) * F.kurtosis("value") + 6) * (n - 1), (n - 2) * (n - 3))
     moments = (
-        stack_columns(rows, finite_columns(columns), COLUMN)
+        stack_numbers(rows, columns, COLUMN)
         .groupBy(COLUMN)
         .agg(
             F.count("value").alias("value_count"),
@@ -211,7 +207,7 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms with their empty bins. A constant column has a single bin."""
-    values = stack_columns(rows, finite_columns(columns), COLUMN).dropna()
+    values = stack_numbers(rows, columns, COLUMN).dropna()
     extremes = values.groupBy(COLUMN).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("total")
     )
@@ -239,9 +235,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BI
 
 def class_means(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """Each column's mean over the frauds and over the legitimate rows."""
-    values = finite_columns(columns)
     return (
-        stack_columns(rows.withColumn("_label", F.col(label)), values, COLUMN, ["_label"])
+        stack_numbers(rows.withColumn("_label", F.col(label)), columns, COLUMN, ["_label"])
         .groupBy(COLUMN)
         .agg(
             F.expr("avg(value) FILTER (WHERE _label = 1) AS fraud_mean"),
@@ -274,10 +269,10 @@ def approximate_percentiles(
     sketches = [
         F.struct(
             F.lit(name).alias(COLUMN),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("estimates"),
+            F.count(finite(name)).alias("value_count"),
+            F.percentile_approx(finite(name), shares, SKETCH_ACCURACY).alias("estimates"),
         )
-        for name, value in finite_columns(columns).items()
+        for name in columns
     ]
     return (
         rows.agg(F.array(*sketches).alias("sketches"))

@@ -5,43 +5,32 @@ are counted, the counts are summed up slice by slice, and only the wanted ranks
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import double_sql, finite
+from txnrisk.functions.expressions import constant
+from txnrisk.functions.numbers import finite
 from txnrisk.operators.skew import Slices, min_slice_rows, running_totals
 from txnrisk.sources.workspace import materialize
 
-# Columns of more rows than this are first narrowed down with the help of a sample. The sample has
-# at most MAX_SAMPLE_VALUES values, and each range reaches so many standard errors to either side.
-MIN_ROWS_TO_NARROW = 10_000
-MAX_SAMPLE_VALUES = 4_000_000
-RANGE_STANDARD_ERRORS = 5
-
 # Approximate percentiles are off by at most one rank in this many.
 SKETCH_ACCURACY = 5_000
 
-Range = tuple[float, float]
-
-
-def stack_columns(
-    rows: DataFrame, columns: Mapping[str, Column], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per input row and column: the ``keep`` columns, the column's ``name``, ``value``."""
-    wide = rows.select(*keep, *[column.alias(key) for key, column in columns.items()])
-    return wide.unpivot(list(keep), list(columns), name, "value")
-
+# Large columns are first narrowed down by a sample of bounded size, which is summarised in
+# SAMPLE_STEPS equal steps. Each range reaches so many standard errors to either side of its rank.
+MAX_SAMPLE_ROWS = 4_000_000
+SAMPLE_STEPS = 2_000
+RANGE_STANDARD_ERRORS = 5
 
-def finite_columns(names: Sequence[str]) -> dict[str, Column]:
-    return {name: finite(name) for name in names}
+Range = tuple[float, float]
+EVERYTHING = (-math.inf, math.inf)
 
 
 def group_percentiles(
-    counts: DataFrame, by: Sequence[str], shares: Mapping[str, float], slices: Slices | None = None
+    counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """Percentiles of any number of groups, from the ``count`` of each distinct ``value``.
 
@@ -49,13 +38,12 @@ def group_percentiles(
     sorted position ``share * (value_count - 1)``.
     """
     fractions = [_fraction(share) for share in shares.values()]
-    picked = _values_around(counts, by, fractions, slices)
     percentiles = []
     for index, (name, share) in enumerate(zip(shares, fractions)):
         below, above = F.col("below")[index], F.col("above")[index]
         rest = (F.col("value_count") - 1) * share.numerator % share.denominator
         percentiles.append((below + (above - below) * (rest / share.denominator)).alias(name))
-    return picked.select(*by, "value_count", *percentiles)
+    return _values_around(counts, by, fractions).select(*by, "value_count", *percentiles)
 
 
 def column_percentiles(
@@ -63,8 +51,9 @@ def column_percentiles(
 ) -> dict[str, list[float]]:
     """Interpolated percentiles of each column's finite values; columns without any are absent."""
     fractions = [_fraction(share) for share in shares]
+    columns = {name: finite(name) for name in names}
     percentiles = {}
-    for name, found in _column_values_around(rows, finite_columns(names), fractions).items():
+    for name, found in _column_values_around(rows, columns, fractions).items():
         weights = [float(share * (found.value_count - 1) % 1) for share in fractions]
         percentiles[name] = [
             below + (above - below) * weight if weight else below
@@ -99,18 +88,24 @@ def _fraction(share: float) -> Fraction:
 
 
 def _values_around(
-    counts: DataFrame, by: Sequence[str], shares: Sequence[Fraction], slices: Slices | None
+    counts: DataFrame, by: Sequence[str], shares: Sequence[Fraction], slices: Slices | None = None
 ) -> DataFrame:
     """Per group and share, the values at rank ``floor(share * (n - 1))`` and at the next rank."""
-    ranked = running_totals(counts, by, ["value"], ["count"], slices)
 
     def values_at(offset: int) -> Column:
-        ranks = [f"(count_total - 1) * {s.numerator} div {s.denominator} + {offset}" for s in shares]
-        reached = [f"count_so_far > least({rank}, count_total - 1)" for rank in ranks]
-        return F.array(*[F.expr(f"min(if({test}, value, NULL))") for test in reached])
-
-    return ranked.groupBy(*by).agg(
-        F.sum("count").alias("value_count"), values_at(0).alias("below"), values_at(1).alias("above")
+        last = "(count_total - 1)"
+        ranks = [f"{last} * {s.numerator} div {s.denominator} + {offset}" for s in shares]
+        values = [f"min(if(count_so_far > least({rank}, {last}), value, NULL))" for rank in ranks]
+        return F.expr(f"array({', '.join(values)})")
+
+    return (
+        running_totals(counts, by, ["value"], ["count"], slices)
+        .groupBy(*by)
+        .agg(
+            F.sum("count").alias("value_count"),
+            values_at(0).alias("below"),
+            values_at(1).alias("above"),
+        )
     )
 
 
@@ -124,77 +119,76 @@ def _column_values_around(
     That keeps the values in order, so a result inside a range is exact. A result on an end means
     that the sample misled, and then the column is ranked in full.
     """
-    wide = rows.select(*[column.alias(name) for name, column in columns.items()])
-    row_count = wide.count()
-    ranges, kept_share = _likely_ranges(wide, row_count, shares)
-    found = _rank_columns(wide, ranges, shares, math.ceil(row_count * kept_share))
-    missed = [
-        name
-        for name, spans in ranges.items()
-        if not all(
-            any(low < value < high for low, high in spans)
-            for value in found[name].below + found[name].above
-        )
-    ]
-    if missed:
-        found |= _rank_columns(wide.select(*missed), {}, shares, row_count)
-    return found
+    row_count = rows.count()
+
+    def stacked(rows: DataFrame) -> DataFrame:
+        values = F.posexplode(F.array(*columns.values())).alias("place", "value")
+        return rows.select(values).where("value IS NOT NULL")
+
+    def ranked(values: DataFrame, share_left: float) -> dict[int, Row]:
+        counts, slices = values.groupBy("place", "value").count(), Slices.none()
+        if row_count * share_left > min_slice_rows(rows.sparkSession):
+            counts, slices = materialize(counts), None
+        return {r.place: r for r in _values_around(counts, ["place"], shares, slices).collect()}
+
+    values = stacked(rows)
+    if row_count <= min_slice_rows(rows.sparkSession):
+        found = ranked(values, 1)
+    else:
+        sample_rows = min(8 * row_count ** (2 / 3), MAX_SAMPLE_ROWS, row_count)
+        ranges, inside = _likely_ranges(stacked(rows.sample(sample_rows / row_count, 0)), shares)
+        ranges = [ranges.get(place, [EVERYTHING] * len(shares)) for place in range(len(columns))]
+        found = ranked(_moved_into(values, ranges), inside / sample_rows)
+        missed = {
+            place
+            for place, row in found.items()
+            for value in row.below + row.above
+            if not any(low < value < high for low, high in ranges[place])
+        }
+        if missed:
+            found |= ranked(values.where(F.col("place").isin(missed)), 1)
+    return {name: found[place] for place, name in enumerate(columns) if place in found}
 
 
 def _likely_ranges(
-    wide: DataFrame, row_count: int, shares: Sequence[Fraction]
-) -> tuple[dict[str, list[Range]], float]:
-    """Each column's open ranges in ascending order, and the largest share of rows inside them."""
-    if row_count <= MIN_ROWS_TO_NARROW:
-        return {}, 1.0
-    sample_rows = min(8 * row_count ** (2 / 3), MAX_SAMPLE_VALUES / len(wide.columns), row_count)
-    sample = wide.sample(sample_rows / row_count, 0).toArrow()
-    ranges, most_kept = {}, 0
-    for name in wide.columns:
-        values = np.sort(sample[name].drop_null().to_numpy()).astype(float)
-        size, kept = len(values), 0
-        for share in sorted(shares) if size else []:
-            reach = RANGE_STANDARD_ERRORS * (1 + math.sqrt(size * share * (1 - share)))
-            first, last = math.floor(share * size - reach), math.ceil(share * size + reach)
-            low = _just_beyond(values[first - 1], -1) if first > 0 else -math.inf
-            high = _just_beyond(values[last], 1) if last < size else math.inf
-            ranges.setdefault(name, []).append((low, high))
-            kept += last - first
-        most_kept = max(most_kept, kept)
-    return ranges, min(1.0, most_kept / sample_rows)
+    sample: DataFrame, shares: Sequence[Fraction]
+) -> tuple[dict[int, list[Range]], float]:
+    """Each column's open ranges, lowest first, and the most sampled values of a column in them."""
+    steps = constant([step / SAMPLE_STEPS for step in range(SAMPLE_STEPS + 1)], "array<double>")
+    sketch = F.percentile_approx(F.col("value").cast("double"), steps, SKETCH_ACCURACY)
+    ranges, most_inside = {}, 0.0
+    for place, size, marks in sample.groupBy("place").agg(F.count("*"), sketch).collect():
+        ranges[place], inside = [], 0.0
+        for share in sorted(shares):
+            reach = RANGE_STANDARD_ERRORS * (1 / size + math.sqrt(share * (1 - share) / size))
+            first = math.floor((share - reach) * SAMPLE_STEPS)
+            last = math.ceil((share + reach) * SAMPLE_STEPS)
+            low = _just_beyond(marks[first], -1) if first > 0 else -math.inf
+            high = _just_beyond(marks[last], 1) if last < SAMPLE_STEPS else math.inf
+            ranges[place].append((low, high))
+            inside += size * (last - first) / SAMPLE_STEPS
+        most_inside = max(most_inside, inside)
+    return ranges, most_inside
 
 
 def _just_beyond(value: float, direction: int) -> float:
     """A number next to ``value``, clear of any large whole number that rounds to it."""
-    return float(value) + direction * 2 * math.ulp(value)
+    return value + direction * 2 * math.ulp(value)
 
 
-def _rank_columns(
-    wide: DataFrame, ranges: Mapping[str, list[Range]], shares: Sequence[Fraction], most_values: int
-) -> dict[str, Row]:
-    """Rank the columns, none of which has more than about ``most_values`` left in its ranges."""
-    moved = {name: _moved_into(name, kind, ranges.get(name)) for name, kind in wide.dtypes}
-    counts = stack_columns(wide, moved, "name").dropna().groupBy("name", "value").count()
-    if most_values > min_slice_rows(wide.sparkSession):
-        counts, slices = materialize(counts), None
-    else:
-        slices = Slices.none()
-    return {row["name"]: row for row in _values_around(counts, ["name"], shares, slices).collect()}
-
-
-def _moved_into(name: str, kind: str, ranges: Sequence[Range] | None) -> Column:
-    """The column, with each value outside the ranges moved to the end of a neighbouring range."""
-    if not ranges:
-        return F.col(name)
-
-    def end(limit: float, outwards: Callable[[float], int]) -> str:
-        is_whole = kind != "double" and math.isfinite(limit)
-        return f"try_cast('{outwards(limit) if is_whole else limit!r}' AS {kind})"
-
-    value = f"`{name}`"
-    cases = [
-        f"WHEN {value} < {double_sql(high)} THEN greatest({value}, {end(low, math.floor)})"
-        for low, high in ranges
-    ]
-    beyond = f"WHEN {value} IS NOT NULL THEN {end(ranges[-1][1], math.ceil)}"
-    return F.expr(f"CASE {' '.join(cases)} {beyond} END")
+def _moved_into(values: DataFrame, ranges: Sequence[Sequence[Range]]) -> DataFrame:
+    """Move each value outside its column's ranges to the end of a neighbouring range."""
+    is_whole = dict(values.dtypes)["value"] != "double"
+
+    def own(ends: Sequence[float], outwards) -> Column:
+        if is_whole:
+            ends = [outwards(min(max(end, -(2**63)), 2**63 - 1)) for end in ends]
+        return constant(list(ends), f"array<{'bigint' if is_whole else 'double'}>")[F.col("place")]
+
+    value = F.col("value")
+    moved = own([spans[-1][1] for spans in ranges], math.ceil)
+    for spans in reversed(list(zip(*ranges))):
+        lows, highs = zip(*spans)
+        inside = F.greatest(value, own(lows, math.floor))
+        moved = F.when(value < own(highs, math.ceil), inside).otherwise(moved)
+    return values.withColumn("value", moved)

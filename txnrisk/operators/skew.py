@@ -11,10 +11,10 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import constant
+from txnrisk.functions.expressions import constant, evaluated_once
 from txnrisk.functions.times import as_number
 from txnrisk.sources.workspace import materialize
 
@@ -150,15 +150,15 @@ def running_totals(
 
 
 class LookupTable:
-    """A table with one row per key and flat columns, stored once and measured on the way."""
+    """A table with one row per key and flat columns, which is stored once and measured."""
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        self.table = materialize(table)
         texts = [F.zeroifnull(F.octet_length(name)) for name, k in table.dtypes if k == "string"]
         row_bytes = sum(texts, F.lit(16 * len(table.columns)).cast("long"))
-        size = Observation()
-        self.on = list(on)
-        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-        self.fits_broadcast = fits_broadcast(table.sparkSession, size.get["bytes"] or 0)
+        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        self.fits_broadcast = fits_broadcast(table.sparkSession, size)
 
     def attach_to(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Left-join the table to ``rows``; a null key matches nothing.
@@ -198,7 +198,10 @@ def _count_at_or_below(ascending: list[tuple[float, ...]], key: Column) -> Colum
     keys = constant(ascending, "array<array<double>>")
     strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(keys, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+    def search(key: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return passed + F.when(F.get(keys, passed + stride - 1) <= key, stride).otherwise(0)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return evaluated_once(key, search)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import SCORE
+from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.labels import DEFAULT_CUT, decision
 from txnrisk.models.fraud_model import FraudModel
 from txnrisk.sources.batch_log import BatchLog
@@ -37,8 +38,7 @@ def parse_payload(payload: Column, features: Sequence[str]) -> Column:
         is_alone = (F.size(objects) == 2) & (F.get(objects, 1)[features[0]] == checksum)
         return F.when(parsed["unparsed"].isNull() & is_alone, F.get(objects, 0))
 
-    # Going through a one-element array parses the text once, however often the result is used.
-    return F.transform(F.array(parsed), sole_object)[0]
+    return evaluated_once(parsed, sole_object)
 
 
 def score_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
