@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. All cards, merchants and payments are made up for the tests."""
+"""Small tables full of awkward values. All cards, merchants and payments are made up."""
 
 import json
 import math
@@ -13,7 +13,8 @@ from txnrisk.columns import MODEL_FEATURES
 from txnrisk.sources import tables
 
 MISSING = [None, math.nan, math.inf, -math.inf]
-MERCHANTS = ["shop"] * 6 + ["Shop", "shop ", "", None, "NULL", "café", "café", 'a,"b"\\\n']
+MERCHANTS = ["shop"] * 6 + ["Shop", "shop ", "", None, "NULL"]
+MERCHANTS += ["café", "café", 'a,"b"\\\n']
 LABELS = [0] * 8 + [1, 1, 1, None, 2, -1]
 
 
@@ -24,7 +25,8 @@ def transactions(count: int, seed: int = 1) -> list[tuple]:
     for position in range(count):
         card = draw.choice([7] * 6 + [None, None, 2**62, 2**62 + 1, draw.randrange(40), -1])
         time = draw.choice([position * 60] * 6 + [position * 60 - 5_000, 600, 600, None])
-        amount = draw.choice([round(draw.expovariate(0.02), 2)] * 9 + [2.99] * 4 + [0.0, -0.0, -5.0])
+        price = round(draw.expovariate(0.02), 2)
+        amount = draw.choice([price] * 9 + [2.99] * 4 + [0.0, -0.0, -5.0])
         latitude = draw.choice([draw.uniform(-60, 60)] * 8 + [0.0, 48.5, 48.5, 90.0, 90.5, None])
         longitude = draw.choice([draw.uniform(60, 180)] * 8 + [-179.9, 180.0, 181.0, math.nan])
         rows.append(
@@ -90,7 +92,8 @@ def requests(count: int) -> list[tuple]:
 
 
 def feed(count: int) -> list[tuple]:
-    texts = ["header", "-10,1,2,shop,1.5,,,1,,,0", '-10,,,"a,""b""",,,,,,,1', "5000,,,,,,,,,,", "x", ""]
+    good = ["-10,1,2,shop,1.5,,,1,,,0", '-10,,,"a,""b""",,,,,,,1', "5000,,,,,,,,,,"]
+    texts = ["header", *good, "cut off", ""]
     names = ["a.csv", "b.CSV", "c.csv.tmp"]
     lines = [(name, number, text) for name in names for number, text in enumerate(texts, 1)]
     return [(line_id, *line) for line_id, line in enumerate(lines[:count])]

@@ -31,8 +31,9 @@ def assert_curves_close(approximate, exact, by):
 
 
 def assert_metrics_close(approximate, exact):
-    found, exact = (rows.toPandas().set_index("model_name").sort_index() for rows in (approximate, exact))
-    for name, error in {"row_count": 0, "fraud_count": 0, "auc": 0.002, "aucpr": 0.01, "ks": 0.01}.items():
+    found, exact = (rows.orderBy("model_name").toPandas() for rows in (approximate, exact))
+    allowed = {"row_count": 0, "fraud_count": 0, "auc": 0.002, "aucpr": 0.01, "ks": 0.01}
+    for name, error in allowed.items():
         pd.testing.assert_series_equal(found[name], exact[name], rtol=0, atol=error)
 
 
@@ -75,8 +76,8 @@ def test_density_curves(spark, odd_dir):
 def test_density_curves_whose_grid_is_much_coarser_than_the_bandwidth(spark):
     outliers = "CASE id WHEN 0 THEN -500 WHEN 1 THEN 777 ELSE sin(id) END AS value"
     values = spark.range(100_000).selectExpr("'a' AS name", outliers)
-    exact, found = (density_curves(values, ["name"], approximate=a).toPandas() for a in (False, True))
-    assert_curves_close(found, exact, ["name"])
+    found = density_curves(values, ["name"], approximate=True).toPandas()
+    assert_curves_close(found, density_curves(values, ["name"]).toPandas(), ["name"])
 
 
 def test_ranking_metrics(spark, data_dir):
@@ -88,7 +89,8 @@ def test_ranking_metrics_of_scores_that_bunch_up_or_tie(spark):
     scores = spark.range(200_000).selectExpr(
         "id % 2 AS model_name",
         "int(id % 7 = 0) AS is_fraud",
-        "if(id % 2 = 0, 0.5 + 1e-9 * (sin(id) + is_fraud), greatest(sin(id) + is_fraud, 0.9)) AS score",
+        "sin(id) + is_fraud AS risk",
+        "if(model_name = 0, 0.5 + 1e-9 * risk, greatest(risk, 0.9)) AS score",
     )
     quality = Evaluation(scores, ["model_name"])
     assert_metrics_close(quality.approximate_ranking_metrics(), quality.ranking_metrics())

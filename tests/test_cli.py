@@ -31,7 +31,8 @@ def test_a_csv_file_with_its_own_names_and_no_key_becomes_a_served_model(spark,
     test_set = read_output(spark, study, "scored_test_set").toPandas().sort_values("txn_id")
     assert list(test_set.Class.fillna(9)) == list(payments.is_fraud.fillna(9).tail(60))
 
-    scored = run(spark, "score", study / "scored_test_set.parquet", tmp_path / "s", "--model", model)
+    population = study / "scored_test_set.parquet"
+    scored = run(spark, "score", population, tmp_path / "scored", "--model", model)
     assert sorted(scored.toPandas().score) == sorted(test_set.score)
 
     requests = SCORE_REQUESTS.path(odd_dir)

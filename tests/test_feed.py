@@ -9,6 +9,7 @@ from txnrisk.operators.upsert import ACTION, upsert
 from txnrisk.sources.feed import check_feed
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.outputs import JobOutput, read_output
+from txnrisk.sources.tables import FEED_LINES
 
 # Lines made up for the test, each broken in its own way.
 BAD_LINES = {
@@ -34,7 +35,7 @@ BAD_LINES = {
 
 def checked(spark, texts):
     records = [(n, "a.Csv", n + 2, text) for n, text in enumerate(texts)]
-    lines = small_table(spark, records, "line_id long, file_name string, line_no int, line_text string")
+    lines = small_table(spark, records, FEED_LINES.schema.toDDL())
     return check_feed(lines, StructType.fromDDL("id long, name string, x double, flag int"), "id")
 
 
@@ -46,7 +47,10 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
     names = ["".join(letters) for size in range(5) for letters in product('a ,"\\', repeat=size)]
-    records = [(-n, name or None, [None, 1e-7, -2.5][n % 3], [None, 1][n % 2]) for n, name in enumerate(names)]
+    records = [
+        (-n, name or None, [None, 1e-7, -2.5][n % 3], [None, 1][n % 2])
+        for n, name in enumerate(names)
+    ]
     text = io.StringIO()
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         csv.writer(text, quoting=quoting).writerows(records)
@@ -74,5 +78,6 @@ def test_the_last_change_replaces_a_row_whole_and_applying_it_again_changes_noth
     changes = small_table(spark, changes, "version long, id long, note string")
     once = upsert(stored, changes, "id", "version")
     twice = upsert(once.drop(ACTION), changes, "id", "version")
-    assert sorted(once.collect()) == [(1, "old", "kept"), (2, None, "updated"), (3, "new", "inserted")]
+    expected = [(1, "old", "kept"), (2, None, "updated"), (3, "new", "inserted")]
+    assert sorted(once.collect()) == expected
     assert sorted(twice.drop(ACTION).collect()) == [(1, "old"), (2, None), (3, "new")]

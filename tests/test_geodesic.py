@@ -61,9 +61,8 @@ def test_distance_is_the_length_walked_along_a_geodesic(spark):
     draw = np.random.default_rng(1)
     # Up to half the circumference of the inscribed sphere, every geodesic is a shortest path.
     longest = math.pi * POLE_RADIUS_KM
-    lengths = np.concatenate(
-        [10 ** draw.uniform(-3, 3, 300), draw.uniform(0, longest, 900), longest - 3 ** draw.uniform(0, 7, 600)]
-    )
+    short, nearly_opposite = 10 ** draw.uniform(-3, 3, 300), longest - 3 ** draw.uniform(0, 7, 600)
+    lengths = np.concatenate([short, draw.uniform(0, longest, 900), nearly_opposite])
     starts = draw.uniform(-90, 90, len(lengths)) * draw.choice([1, 1, 1, 1e-3, 0], len(lengths))
     azimuths = 90 + draw.uniform(-180, 180, len(lengths)) * draw.choice([1, 1, 1e-3], len(lengths))
     journeys = zip(starts, 0 * starts, *walk(starts, azimuths, lengths))

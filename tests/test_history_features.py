@@ -73,7 +73,8 @@ def test_sliced_cards_give_the_features_of_whole_cards(spark, odd_dir, as_if_hug
 @pytest.mark.parametrize("by_time", [False, True])
 def test_a_card_with_all_rows_is_spread_over_small_slices(spark, as_if_huge, by_time):
     history = CardHistory.of(one_card(spark, range(200)), by_time=by_time)
-    assert max(row["count"] for row in history.context(["txn_id"]).groupBy(SLICE).count().collect()) <= 16
+    sizes = history.context(["txn_id"]).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 16
 
 
 def test_equal_amounts_have_no_deviation_and_large_ones_keep_theirs(spark, at_any_size):

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support import pairwise_auc
 from txnrisk.columns import MODEL_FEATURES
-from txnrisk.models.classifiers import BoostedTrees, classifier, leaves_of
+from txnrisk.models.classifiers import BoostedTrees, classifier, fit_model, leaves_of
 from txnrisk.models.fraud_model import LinearModel, TreeModel
 from txnrisk.models.leaves import Leaf, LeafBoxes, Split
 from txnrisk.models.preparation import Preparation
 from txnrisk.models.store import load_model, save_model
-from txnrisk.models.training import Recipe, prepare
+from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.plans import training
 from txnrisk.sources.formats import small_table
 
@@ -76,7 +76,7 @@ def test_one_scan_gives_the_scale_of_the_filled_values(odd_population, fill):
 
 
 def test_a_training_set_is_balanced_first_and_scaled_afterwards(odd_population):
-    train = prepare(odd_population, Recipe("row_id"))
+    train = TrainingSet(odd_population, Recipe("row_id"))
     examples = train.examples.collect()
     varying = np.array([row.features for row in examples])[:, :-2]
     assert len(examples) == train.size == 2 * sum(row.label for row in examples)
@@ -84,7 +84,7 @@ def test_a_training_set_is_balanced_first_and_scaled_afterwards(odd_population):
     assert varying.std(axis=0) == pytest.approx(1)
 
 
-def test_logistic_regression_finds_the_optimum_that_newtons_method_finds(spark, odd_dir, odd_population):
+def test_logistic_regression_agrees_with_newtons_method(spark, odd_dir, odd_population):
     rows = odd_population.where("is_fraud IN (0, 1)").toPandas()
     x = np.column_stack([standardized(rows, "mean"), np.ones(len(rows))])
     penalty, weights = np.diag([1.0] * len(FEATURES) + [0.0]), np.zeros(x.shape[1])
@@ -93,11 +93,12 @@ def test_logistic_regression_finds_the_optimum_that_newtons_method_finds(spark,
         gradient = x.T @ (p - rows.is_fraud) + penalty @ weights
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
     expected = dict(zip([*FEATURES, "intercept"], weights))
-    assert dict(training.train_logistic(spark, odd_dir).collect()) == pytest.approx(expected, abs=1e-5)
+    found = dict(training.train_logistic(spark, odd_dir).collect())
+    assert found == pytest.approx(expected, abs=1e-5)
 
 
 def test_exported_leaves_score_like_the_spark_ml_ensemble(odd_population):
-    examples = prepare(odd_population, Recipe("row_id", balancing="none")).examples
+    examples = TrainingSet(odd_population, Recipe("row_id", balancing="none")).examples
     ensemble = GBTClassifier(maxIter=3, maxDepth=4).fit(examples)
     scored = ensemble.transform(examples).collect()
     boxes = LeafBoxes(leaves_of(ensemble, FEATURES), FEATURES)
@@ -109,7 +110,7 @@ def test_trees_do_not_depend_on_the_stored_row_order(odd_population):
     settings = BoostedTrees(rounds=2, max_depth=2, learning_rate=0.3, row_share=0.5)
     recipe = Recipe("row_id", fill="zero")
     orders = (odd_population, odd_population.repartition(5))
-    first, second = (settings.fit(prepare(rows, recipe)) for rows in orders)
+    first, second = (fit_model(settings, rows, recipe) for rows in orders)
     assert first == second
 
 
@@ -171,7 +172,7 @@ def test_a_reloaded_model_scores_every_row_as_before(spark, odd_dir, odd_populat
 
 def test_impossible_training_is_refused(odd_population):
     with pytest.raises(ValueError, match="both frauds and legitimate"):
-        prepare(odd_population.where("is_fraud != 1"), Recipe("row_id", balancing="none"))
+        TrainingSet(odd_population.where("is_fraud != 1"), Recipe("row_id", balancing="none"))
     with pytest.raises(ValueError, match="Unknown classifier"):
         classifier("forest")
     with pytest.raises(ValueError, match="Unknown balancing method"):

@@ -15,7 +15,7 @@ def classes(spark, frauds, legits):
     return rows.selectExpr("id", "sin(id) AS x", f"int(id < {frauds}) AS is_fraud")
 
 
-def test_synthetic_rows_balance_the_classes_and_lie_between_true_neighbours(spark, odd_dir, tmp_path):
+def test_synthetic_rows_balance_the_classes_and_lie_between_neighbours(spark, odd_dir, tmp_path):
     synthetic = smote(spark, odd_dir, tmp_path).toPandas()
     balanced = read_output(spark, tmp_path, "balanced_set").toPandas()
     assert balanced.is_fraud.mean() == 0.5 and set(synthetic.is_fraud) == {1}
@@ -26,8 +26,9 @@ def test_synthetic_rows_balance_the_classes_and_lie_between_true_neighbours(spar
 
     features = list(MODEL_FEATURES)
     real = balanced.dropna(subset="row_id").set_index("row_id")[features]
-    base, other = real.loc[synthetic.base_id].to_numpy(), real.loc[synthetic.neighbour_id].to_numpy()
-    assert np.array_equal(synthetic[features], base + synthetic[["step"]].to_numpy() * (other - base))
+    base, other = (real.loc[synthetic[end]].to_numpy() for end in ("base_id", "neighbour_id"))
+    step = synthetic[["step"]].to_numpy()
+    assert np.array_equal(synthetic[features], base + step * (other - base))
 
 
 def test_bases_neighbours_and_steps_are_drawn_evenly(spark):

@@ -25,8 +25,10 @@ def table(spark):
 
 
 def expected_percentiles(table):
-    values = {name: data[np.isfinite(data)] for name, data in table.drop("empty").toPandas().items()}
-    return {name: pytest.approx(np.quantile(data, SHARES), rel=1e-12) for name, data in values.items()}
+    return {
+        name: pytest.approx(np.quantile(values[np.isfinite(values)], SHARES), rel=1e-12)
+        for name, values in table.drop("empty").toPandas().items()
+    }
 
 
 def test_column_percentiles_are_exact(table, at_any_size):
@@ -46,7 +48,8 @@ def test_split_points_keep_every_digit_of_whole_numbers(spark, first):
 
 
 def test_group_percentiles_weigh_values_by_their_counts(spark, at_any_size):
-    groups = {"one": {5.0: 1}, "tied": {1.0: 7, 2.0: 2}, "big": {n * 1.5: n % 4 + 1 for n in range(99)}}
+    big = {n * 1.5: n % 4 + 1 for n in range(99)}
+    groups = {"one": {5.0: 1}, "tied": {1.0: 7, 2.0: 2}, "big": big}
     records = [(name, *item) for name, counts in groups.items() for item in counts.items()]
     counts = small_table(spark, records, "name string, value double, count long")
     found = quantiles.group_percentiles(counts, ["name"], {"q1": 0.25, "top": 0.8}).collect()

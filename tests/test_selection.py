@@ -25,7 +25,7 @@ def per_fold(scores, metric):
     return scores.groupby("fold_no").apply(metric, include_groups=False)
 
 
-def test_cross_validation_scores_each_labelled_row_once_and_saves_its_metrics(spark, sample_dir, tmp_path):
+def test_cross_validation_scores_each_row_once_and_saves_its_metrics(spark, sample_dir, tmp_path):
     scores = training.cross_validate(spark, sample_dir, tmp_path).toPandas()
     labelled = spark.read.parquet(f"{sample_dir}/model_inputs.parquet").where("is_fraud IN (0, 1)")
     assert scores.row_id.is_unique and len(scores) == labelled.count()
@@ -52,18 +52,21 @@ def test_a_folds_rows_do_not_shape_the_model_that_scores_them(odd_population):
 
 
 def test_the_leaderboard_follows_from_the_saved_scores(spark, sample_dir, tmp_path):
-    board = training.model_leaderboard(spark, sample_dir, tmp_path).toPandas().set_index("model_name")
+    board = training.model_leaderboard(spark, sample_dir, tmp_path).toPandas()
+    board = board.set_index("model_name")
     scores = read_output(spark, tmp_path, "leaderboard_scores").toPandas()
     assert set(board.index) == set(CLASSIFIERS) and (board.auc > 0.78).all()
     assert board.sort_values("model_rank").accuracy.is_monotonic_decreasing
     assert (scores.groupby("row_id").fold_no.nunique() == 1).all()
     for name, own in scores.groupby("model_name"):
         expected = [per_fold(own, metric).mean() for metric in (accuracy, pairwise_auc, precision)]
-        assert list(board.loc[name, ["accuracy", "auc", "fraud_precision"]]) == pytest.approx(expected)
+        found = board.loc[name, ["accuracy", "auc", "fraud_precision"]]
+        assert list(found) == pytest.approx(expected)
 
 
 def test_tuning_chooses_the_most_precise_of_eleven_different_trials(spark, odd_dir, tmp_path):
-    trials = training.tune_model(spark, odd_dir, tmp_path).toPandas().set_index("trial_no").sort_index()
+    trials = training.tune_model(spark, odd_dir, tmp_path).toPandas()
+    trials = trials.set_index("trial_no").sort_index()
     scores = read_output(spark, tmp_path, "tuning_scores").toPandas()
     precisions = [per_fold(own, precision).mean() for _, own in scores.groupby("trial_no")]
     assert list(trials.index) == list(range(11)) and trials.settings.is_unique
@@ -78,4 +81,5 @@ def test_the_untuned_classifier_stays_when_no_trial_is_better(spark):
     assert trials == random_trials(CLASSIFIERS["gbt_fast"], 2, seed=123)
     records = [(trial, 0, label, 0.9) for trial in trials for label in (0, 1)]
     scores = small_table(spark, records, "trial_no int, fold_no int, is_fraud int, score double")
-    assert [row.trial_no for row in trial_results(scores, trials).where("is_chosen").collect()] == [0]
+    chosen = trial_results(scores, trials).where("is_chosen")
+    assert [row.trial_no for row in chosen.collect()] == [0]

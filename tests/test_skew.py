@@ -24,7 +24,8 @@ def test_running_totals_match_a_loop(spark, at_any_size):
 
 def test_only_oversized_groups_are_cut_and_their_slices_are_even(spark):
     # The hot group's order values bunch up, so equal ranges would not give equal slices.
-    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key", "pow(id, 8) AS place")
+    columns = ["if(id % 3 = 0, -1, id % 100) AS key", "pow(id, 8) AS place"]
+    rows = spark.range(900_000).selectExpr(*columns)
     slices = plan_slices(rows, ["key"], ["place"])
     sizes = rows.groupBy("key", slices.number.alias("slice")).count()
     assert len(slices.cuts) == 1

@@ -10,11 +10,11 @@ from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.formats import load_table, save_table, small_table
 from txnrisk.sources.outputs import JobOutput, finished_outputs, read_output
 from txnrisk.sources.tables import TRANSACTIONS
-from txnrisk.sources.workspace import CHECKPOINT_DIR, materialize, shared_folder
+from txnrisk.sources.workspace import CHECKPOINT_DIR, ScratchTable, shared_folder
 
 # Made-up names with everything that tends to break a text format.
-TEXTS = [" a ", " ", "\t", "a,b", '"', '""', 'a""b', '"a"', "\\", 'a\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
-TEXTS += ["NULL", "\\N", "#a", "﻿a", "霜🛒", "x" * 5_000, None]
+TEXTS = [" a ", " ", "\t", "a,b", '"', '""', 'a""b', '"a"', "\\", 'a\\"', "a\nb", "a\r\nb", "a\rb"]
+TEXTS += ["\n", "NULL", "\\N", "#a", "\ufeffa", "a\0b", "霜🛒", "x" * 5_000, None]
 
 
 @pytest.mark.parametrize("name", ["table.CSV", "table.Parquet"])
@@ -92,9 +92,13 @@ def test_rows_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     assert rows == [(n, n - 300 * (n > 300), str(n)) for n in range(1, 1_001)]
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
-    folder = Path(spark.conf.get(CHECKPOINT_DIR)).as_uri()
-    assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
+def test_a_scratch_table_lives_in_the_shared_folder_and_takes_nothing_else_with_it(spark):
+    folder = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(folder.iterdir())
+    table = ScratchTable(spark.range(3))
+    assert all(file.startswith(folder.as_uri()) for file in table.rows.inputFiles())
+    table.drop()
+    assert set(folder.iterdir()) == before
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -89,7 +89,8 @@ def test_each_request_is_answered_once(spark, odd_dir, tmp_path, monkeypatch, af
 
 @pytest.mark.parametrize("after_saving", [False, True])
 def test_daily_totals_count_each_batch_once(spark, odd_dir, tmp_path, monkeypatch, after_saving):
-    scores, folder = in_three_batches(spark, MODEL_SCORES, odd_dir, tmp_path / "in"), tmp_path / "out"
+    scores = in_three_batches(spark, MODEL_SCORES, odd_dir, tmp_path / "in")
+    folder = tmp_path / "out"
     stopping_once(monkeypatch, BatchLog, "finish", after_saving)
     run_with_a_restart(lambda: monitors.start_daily_decisions(scores, folder))
     expected = run_sql(streams_sql.DAILY_DECISIONS, odd_dir)

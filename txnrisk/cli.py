@@ -15,7 +15,8 @@ from txnrisk.jobs.study import StudySettings, load_transactions, run_study
 from txnrisk.models.classifiers import CLASSIFIERS
 from txnrisk.models.store import load_model
 from txnrisk.models.training import BALANCING_METHODS
-from txnrisk.operators.cuts import chosen_cuts, decide
+from txnrisk.operators.cuts import chosen_cuts
+from txnrisk.operators.decisions import decide
 from txnrisk.session import get_session
 from txnrisk.sources.formats import load_table, save_table
 from txnrisk.sources.outputs import JobOutput
@@ -86,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
         for column in fields(TransactionColumns):
             usual = getattr(DEFAULT_COLUMNS, column.name)
             options.add_argument(f"--{column.name}", default=usual, help=f"column, usually {usual}")
-        options.add_argument("--file-order", action="store_true", help="make the key from row order")
+        options.add_argument("--file-order", action="store_true", help="key the rows by position")
         options.add_argument("--dropped", nargs="*", help="columns that are not features")
         options.add_argument("--test-share", type=float)
     of[study].add_argument("--balancing", choices=BALANCING_METHODS)
@@ -117,7 +118,8 @@ def _study_settings(args: argparse.Namespace) -> StudySettings:
         values = {field.name: getattr(args, field.name, None) for field in fields(settings)}
         return {name: value for name, value in values.items() if value is not None}
 
-    return StudySettings(columns=TransactionColumns(**given(TransactionColumns)), **given(StudySettings))
+    columns = TransactionColumns(**given(TransactionColumns))
+    return StudySettings(columns=columns, **given(StudySettings))
 
 
 def _ready_made_job(name: str):

@@ -46,7 +46,8 @@ class Boxes:
             else:
                 axis, cut, lower, upper = node
                 above = points[near, axis] - cut
-                pending += [(lower, near[above <= radii[near]]), (upper, near[-above < radii[near]])]
+                pending.append((lower, near[above <= radii[near]]))
+                pending.append((upper, near[-above < radii[near]]))
 
     def _divide(self, points, inside, low, high, size):
         held = points[inside]

@@ -78,7 +78,8 @@ def _reduced_latitudes() -> list[str]:
 
 def _rough_lag(sin_az: str, arc: str) -> str:
     """How far longitude on the ellipsoid falls behind longitude on the sphere along a path."""
-    return f"{FLATTENING!r}D * (1 - {FLATTENING / 4!r}D * (1 - pow({sin_az}, 2))) * {sin_az} * {arc}"
+    rate = f"{FLATTENING!r}D * (1 - {FLATTENING / 4!r}D * (1 - pow({sin_az}, 2)))"
+    return f"{rate} * {sin_az} * {arc}"
 
 
 def _path_spanning(omega: str, step: int) -> list[str]:

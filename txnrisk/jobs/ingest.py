@@ -28,7 +28,7 @@ def ingest_feed(lines: DataFrame, output: JobOutput) -> DataFrame:
 
 
 def merge_feed(stored: DataFrame, lines: DataFrame, output: JobOutput) -> DataFrame:
-    """Save and return the stored transactions with a delivery applied; its last line per key wins."""
+    """Save and return the transactions with a delivery applied, in which later lines win."""
     records = ingest_feed(lines, output)
     merged = upsert(null_non_finite(stored), records, DEFAULT_COLUMNS.key, version="line_id")
     return output.save("transactions", merged)

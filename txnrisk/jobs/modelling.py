@@ -4,17 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.models import selection
-from txnrisk.models.classifiers import Classifier
+from txnrisk.models.classifiers import Classifier, fit_model
 from txnrisk.models.explain import feature_importances
 from txnrisk.models.fraud_model import FraudModel
 from txnrisk.models.selection import FOLDS, MODEL, TRIAL, TRIALS, CrossValidation, score_with_each
 from txnrisk.models.store import load_model, save_model
-from txnrisk.models.training import Recipe, prepare
+from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation, rank_models
-from txnrisk.operators.splits import SUBSET, stratified_holdout
+from txnrisk.operators.splits import SUBSET, fitting_part, holdout_part, stratified_holdout
 from txnrisk.session import concurrently, together
 from txnrisk.sources.outputs import JobOutput
 
@@ -34,12 +33,17 @@ def write_model(model: FraudModel, name: str, output: JobOutput) -> FraudModel:
 
 
 def write_cross_validation(
-    validation: CrossValidation, name: str, classifier: Classifier, output: JobOutput
+    rows: DataFrame,
+    recipe: Recipe,
+    candidates: Mapping[str, Classifier],
+    output: JobOutput,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Save the metrics per fold with their mean and deviation; return the out-of-fold scores."""
-    scores = output.save("out_of_fold_scores", validation.scores({name: classifier}))
-    metrics = selection.fold_metrics(scores, [MODEL], validation.recipe.label)
-    output.save("fold_summary", selection.fold_summary(output.save("fold_metrics", metrics), [MODEL]))
+    with CrossValidation(rows, recipe, folds) as validation:
+        scores = output.save("out_of_fold_scores", validation.scores(candidates))
+    metrics = output.save("fold_metrics", selection.fold_metrics(scores, [MODEL], recipe.label))
+    output.save("fold_summary", selection.fold_summary(metrics, [MODEL]))
     return scores
 
 
@@ -63,7 +67,9 @@ def write_tuning(
     return tried[results.where("is_chosen").first()[TRIAL]], results
 
 
-def write_quality_report(scores: DataFrame, label: str, prefix: str, output: JobOutput) -> DataFrame:
+def write_quality_report(
+    scores: DataFrame, label: str, prefix: str, output: JobOutput
+) -> DataFrame:
     """Save each model's curves, confusion matrix and class report; return its saved metrics."""
     quality = Evaluation(scores, [MODEL], label=label)
     tables = {
@@ -91,21 +97,21 @@ def train_and_report(
     its score from the model that saw only the 70%.
     """
     divided = stratified_holdout(train, recipe.key, recipe.label, seed=recipe.seed)
-    fit_rows = divided.where(F.col(SUBSET) == "fit")
+    fit_rows = fitting_part(divided)
 
     def report() -> DataFrame:
-        models = {name: classifier.fit(prepare(fit_rows, recipe))}
+        models = {name: fit_model(classifier, fit_rows, recipe)}
+        output.save("top_features", feature_importances(output.spark, models).where("in_top_ten"))
         scores = score_with_each(models, divided, [recipe.key, recipe.label, SUBSET])
-        top_features = feature_importances(output.spark, models).where("in_top_ten")
-        scores = output.save_all({"scores": scores, "top_features": top_features})["scores"]
-        write_quality_report(scores.where(F.col(SUBSET) == "holdout"), recipe.label, "holdout", output)
+        scores = output.save("scores", scores)
+        write_quality_report(holdout_part(scores), recipe.label, "holdout", output)
         return scores
 
     scores, _, _ = together(
         output.spark,
         report,
-        lambda: write_cross_validation(CrossValidation(fit_rows, recipe, folds), name, classifier, output),
-        lambda: write_model(classifier.fit(prepare(divided, recipe)), name, output),
+        lambda: write_cross_validation(fit_rows, recipe, {name: classifier}, output, folds),
+        lambda: write_model(fit_model(classifier, train, recipe), name, output),
     )
     return scores
 
@@ -118,12 +124,12 @@ def compare_models(
     output: JobOutput,
 ) -> DataFrame:
     """Train and save every candidate, and rank the reloaded copies on the test rows."""
-    training_set = prepare(train, recipe)
-    reloaded = concurrently(
-        output.spark,
-        lambda name: write_model(candidates[name].fit(training_set), name, output),
-        candidates,
-    )
+    with TrainingSet(train, recipe) as training_set:
+        reloaded = concurrently(
+            output.spark,
+            lambda name: write_model(candidates[name].fit(training_set), name, output),
+            candidates,
+        )
     scores = score_with_each(dict(zip(candidates, reloaded)), test, [recipe.key, recipe.label])
     quality = Evaluation(output.save("test_scores", scores), [MODEL], label=recipe.label)
     ranked = rank_models(quality.ranking_metrics(), MODEL, tie_order=list(candidates))
@@ -140,23 +146,30 @@ def select_tune_finalize(
 ) -> ChosenModel:
     """Pick the most accurate candidate, tune it for precision, refit it on all rows and save it.
 
-    Picking and tuning use cross-validation on 70% of the rows; the other 30% judge the outcome.
+    Picking and tuning use cross-validation on 70% of the rows; the other 30% test the outcome.
     """
     divided = stratified_holdout(train, recipe.key, recipe.label, seed=recipe.seed)
-    fit_rows = divided.where(F.col(SUBSET) == "fit")
-    validation, fit_set, whole_set = together(
+
+    def choose() -> tuple[str, Classifier]:
+        with CrossValidation(fitting_part(divided), recipe, folds) as validation:
+            ranking = write_leaderboard(validation, candidates, output)
+            leader = ranking.where("model_rank = 1").first()[MODEL]
+            return leader, write_tuning(validation, candidates[leader], output, trials)[0]
+
+    (name, tuned), fit_set, whole_set = together(
         output.spark,
-        lambda: CrossValidation(fit_rows, recipe, folds),
-        lambda: prepare(fit_rows, recipe),
-        lambda: prepare(divided, recipe),
+        choose,
+        lambda: TrainingSet(fitting_part(divided), recipe),
+        lambda: TrainingSet(train, recipe),
     )
-    name = write_leaderboard(validation, candidates, output).where("model_rank = 1").first()[MODEL]
-    tuned, _ = write_tuning(validation, candidates[name], output, trials)
 
-    def judge() -> None:
-        holdout = divided.where(F.col(SUBSET) == "holdout")
-        scores = score_with_each({name: tuned.fit(fit_set)}, holdout, [recipe.key, recipe.label])
-        write_quality_report(output.save("holdout_scores", scores), recipe.label, "holdout", output)
+    def report() -> None:
+        models, kept = {name: tuned.fit(fit_set)}, [recipe.key, recipe.label]
+        scores = output.save("holdout_scores", score_with_each(models, holdout_part(divided), kept))
+        write_quality_report(scores, recipe.label, "holdout", output)
 
-    final, _ = together(output.spark, lambda: write_model(tuned.fit(whole_set), FINAL_MODEL, output), judge)
+    with fit_set, whole_set:
+        _, final = together(
+            output.spark, report, lambda: write_model(tuned.fit(whole_set), FINAL_MODEL, output)
+        )
     return ChosenModel(name, final)

@@ -1,4 +1,4 @@
-"""The candidate classifiers: their settings, their search spaces, and fitting them with Spark ML."""
+"""The candidate classifiers: their settings and search spaces, and fitting them with Spark ML."""
 
 import json
 import random
@@ -7,10 +7,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.sql import DataFrame
 
 from txnrisk.models.fraud_model import LinearModel, TreeModel
 from txnrisk.models.leaves import Leaf, Split
-from txnrisk.models.training import TrainingSet
+from txnrisk.models.training import Recipe, TrainingSet
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class Logistic:
         fitted = LogisticRegression(
             regParam=self.penalty / train.size, standardization=False, tol=1e-7, maxIter=1_000
         ).fit(train.examples)
-        return LinearModel(train.preparation, tuple(map(float, fitted.coefficients)), fitted.intercept)
+        weights = tuple(map(float, fitted.coefficients))
+        return LinearModel(train.preparation, weights, fitted.intercept)
 
     def random_variant(self, draw: random.Random) -> "Logistic":
         return Logistic(penalty=_log_uniform(draw, 0.1, 1_000))
@@ -32,7 +34,7 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. Each tree sees a share of the rows, each split one of the features."""
+    """Gradient boosting; a tree sees a share of the rows, and a split a share of the features."""
 
     rounds: int
     max_depth: int
@@ -90,6 +92,12 @@ def all_classifiers(rounds: int | None = None) -> dict[str, Classifier]:
     return {kind: classifier(kind, rounds) for kind in CLASSIFIERS}
 
 
+def fit_model(settings: Classifier, rows: DataFrame, recipe: Recipe) -> LinearModel | TreeModel:
+    """Prepare the labelled rows and fit one classifier on them."""
+    with TrainingSet(rows, recipe) as train:
+        return settings.fit(train)
+
+
 def settings_json(settings: Classifier) -> str:
     return json.dumps(asdict(settings))
 

@@ -20,7 +20,7 @@ class FeatureScale:
     """A missing value becomes ``fill_value``, and then ``z = (value - centre) / spread``.
 
     Null, NaN and the infinities are missing. A spread of 0 marks a feature that was constant in
-    training; its z is always 0.
+    training, or too large to square; its z is always 0.
     """
 
     name: str
@@ -49,7 +49,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], fill: str = "mean") -> "Preparation":
-        """Learn the fill values, and the mean and population deviation after filling, in one scan."""
+        """In one scan, learn the fill values and the filled mean and population deviation."""
         if fill not in FILL_STRATEGIES:
             raise ValueError(f"Unknown fill strategy {fill!r}: use one of {FILL_STRATEGIES}")
         values = stack_numbers(require_columns(train, features), features, "name")
@@ -59,10 +59,11 @@ class Preparation:
             exact_variance("value").alias("variance"),
         )
         scales = {name: FeatureScale(name) for name in features}
-        for name, present, mean, variance in moments.dropna().collect():
+        for name, present, mean, variance in moments.where("present > 0").collect():
             fill_value = mean if fill == "mean" else 0.0
             gap, missing = fill_value - mean, 1 - present
             spread = math.sqrt(present * (variance + missing * gap * gap))
+            spread = spread if math.isfinite(spread) else 0.0
             scales[name] = FeatureScale(name, fill_value, mean + missing * gap, spread)
         return cls(tuple(scales.values()))
 
@@ -71,6 +72,11 @@ class Preparation:
         """Fills with 0 and leaves the scale alone, for which nothing needs to be learned."""
         return cls(tuple(FeatureScale(name, spread=1.0) for name in features))
 
+    @classmethod
+    def filling(cls, train: DataFrame, features: Sequence[str], fill: str) -> "Preparation":
+        """For when only the fill values matter, which for zeros saves the scan."""
+        return cls.zero_filling(features) if fill == "zero" else cls.fit(train, features, fill)
+
     @property
     def features(self) -> list[str]:
         return [scale.name for scale in self.scales]
@@ -94,8 +100,11 @@ class Preparation:
         return checked.withColumns({scale.name: F.expr(scale.z_sql) for scale in self.scales})
 
     def itemize(self, rows: DataFrame, key: str) -> DataFrame:
-        """What the classifier sees: one row per key and feature, and whether it had to be filled."""
-        items = [f"struct({s.z_sql} AS z, {finite_sql(s.name)} IS NULL AS gap)" for s in self.scales]
+        """What the classifier sees: one row per key and feature, and whether it was filled."""
+        items = [
+            f"struct({scale.z_sql} AS z, {finite_sql(scale.name)} IS NULL AS gap)"
+            for scale in self.scales
+        ]
         return (
             require_columns(rows, self.features)
             .select(key, F.expr(f"posexplode(array({', '.join(items)})) AS (place, item)"))

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from itertools import product
 
@@ -9,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, SCORE
+from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import prediction
 from txnrisk.models.classifiers import Classifier, settings_json
 from txnrisk.models.fraud_model import FraudModel
-from txnrisk.models.training import Recipe, prepare
+from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
 from txnrisk.operators.splits import FOLD, stratified_folds
 from txnrisk.session import concurrently
@@ -25,29 +27,29 @@ FOLDS = 10
 TRIALS = 10
 FOLD_METRICS = ("accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc")
 
+# A candidate goes by its kind or by its trial number.
+Name = str | int
 
-class CrossValidation:
+
+class CrossValidation(ExitStack):
     """Stratified folds, each with a training set prepared from the other folds alone.
 
-    The training sets are built once and shared by all candidates. Synthetic rows exist only in
-    them, so validation always happens on real rows.
+    The training sets are built once, shared by all candidates, and freed on leaving a ``with``
+    block. Synthetic rows exist only in them, so validation always happens on real rows.
     """
 
     def __init__(self, rows: DataFrame, recipe: Recipe, folds: int = FOLDS):
+        super().__init__()
         self.recipe = recipe
-        self.folds = folds
+        self._folds = range(folds)
         self._models: dict[tuple[Classifier, int], FraudModel] = {}
         self._rows = stratified_folds(rows, recipe.key, folds, recipe.label, recipe.seed)
-        self._training_sets = concurrently(
-            rows.sparkSession,
-            lambda fold: prepare(self._rows.where(F.col(FOLD) != fold), recipe),
-            range(folds),
-        )
+        self._training_sets = concurrently(rows.sparkSession, self._prepare, self._folds)
 
-    def scores(self, candidates: Mapping[str | int, Classifier], column: str = MODEL) -> DataFrame:
-        """Per candidate, named in ``column``, each row's score from the model that didn't see it."""
-        fits = product(candidates.values(), range(self.folds))
-        concurrently(self._rows.sparkSession, self._fit, [f for f in fits if f not in self._models])
+    def scores(self, candidates: Mapping[Name, Classifier], column: str = MODEL) -> DataFrame:
+        """Per candidate, named in ``column``, each row's score from a model that did not see it."""
+        fits = [fit for fit in product(candidates.values(), self._folds) if fit not in self._models]
+        self._models.update(zip(fits, concurrently(self._rows.sparkSession, self._fit, fits)))
         scored_folds = (
             score_with_each(
                 {name: self._models[settings, fold] for name, settings in candidates.items()},
@@ -55,17 +57,20 @@ class CrossValidation:
                 [self.recipe.key, self.recipe.label, FOLD],
                 column,
             )
-            for fold in range(self.folds)
+            for fold in self._folds
         )
         return reduce(DataFrame.union, scored_folds)
 
-    def _fit(self, fit: tuple[Classifier, int]) -> None:
+    def _prepare(self, fold: int) -> TrainingSet:
+        return self.enter_context(TrainingSet(self._rows.where(F.col(FOLD) != fold), self.recipe))
+
+    def _fit(self, fit: tuple[Classifier, int]) -> FraudModel:
         settings, fold = fit
-        self._models[fit] = settings.fit(self._training_sets[fold])
+        return settings.fit(self._training_sets[fold])
 
 
 def score_with_each(
-    models: Mapping[str | int, FraudModel], rows: DataFrame, keep: Sequence[str], column: str = MODEL
+    models: Mapping[Name, FraudModel], rows: DataFrame, keep: Sequence[str], column: str = MODEL
 ) -> DataFrame:
     """One row per model and input row, from a single scan."""
     require_columns(rows, {name for model in models.values() for name in model.features})
@@ -93,7 +98,8 @@ def fold_summary(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def leaderboard(scores: DataFrame, tie_order: Sequence[str], label: str = LABEL) -> DataFrame:
     """The candidates' mean metrics over the folds, ranked by accuracy."""
-    means = fold_metrics(scores, [MODEL], label).groupBy(MODEL).agg(
+    metrics = fold_metrics(scores, [MODEL], label)
+    one_row_per_candidate = metrics.groupBy(MODEL).agg(
         F.count("*").cast("int").alias("fold_count"),
         _fold_mean("accuracy").alias("accuracy"),
         _fold_mean("auc").alias("auc"),
@@ -101,9 +107,9 @@ def leaderboard(scores: DataFrame, tie_order: Sequence[str], label: str = LABEL)
         _fold_mean("precision").alias("fraud_precision"),
         _fold_mean("f1").alias("f1"),
     )
-    # The window holds one row per candidate.
-    best_first = Window.orderBy(F.desc("accuracy"), F.array_position(F.lit(list(tie_order)), F.col(MODEL)))
-    return means.withColumn("model_rank", F.row_number().over(best_first))
+    tie = F.array_position(F.lit(list(tie_order)), F.col(MODEL))
+    rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), tie))
+    return one_row_per_candidate.withColumn("model_rank", rank)
 
 
 def random_trials(untuned: Classifier, trials: int, seed: int) -> dict[int, Classifier]:
@@ -114,18 +120,26 @@ def random_trials(untuned: Classifier, trials: int, seed: int) -> dict[int, Clas
 
 
 def trial_results(
-    scores: DataFrame, trials: Mapping[int, Classifier], label: str = LABEL, metric: str = "precision"
+    scores: DataFrame,
+    trials: Mapping[int, Classifier],
+    label: str = LABEL,
+    metric: str = "precision",
 ) -> DataFrame:
     """Each trial's settings and mean metric. The earliest of the best trials ``is_chosen``."""
-    settings = F.create_map(*[F.lit(x) for n, t in trials.items() for x in (n, settings_json(t))])
+    texts = {number: settings_json(trial) for number, trial in trials.items()}
+    settings = constant(texts, "map<string, string>")[F.col(TRIAL).cast("string")]
     mean = f"mean_{metric}"
-    means = fold_metrics(scores, [TRIAL], label).groupBy(TRIAL).agg(_fold_mean(metric).alias(mean))
-    # The window holds one row per trial.
-    is_chosen = F.row_number().over(Window.orderBy(F.desc(mean), TRIAL)) == 1
-    return means.select(TRIAL, settings[F.col(TRIAL)].alias("settings"), mean, is_chosen.alias("is_chosen"))
+    one_row_per_trial = (
+        fold_metrics(scores, [TRIAL], label)
+        .groupBy(TRIAL)
+        .agg(settings.alias("settings"), _fold_mean(metric).alias(mean))
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc(mean), TRIAL))
+    return one_row_per_trial.withColumn("is_chosen", rank == 1)
 
 
 def _fold_mean(metric: str) -> Column:
     """The mean of one value per fold, added in sorted order so that equal results tie exactly."""
-    total = F.aggregate(F.sort_array(F.collect_list(metric)), F.lit(0.0), lambda so_far, x: so_far + x)
+    values = F.sort_array(F.collect_list(metric))
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
     return F.try_divide(total, F.count(metric))

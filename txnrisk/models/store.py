@@ -45,13 +45,13 @@ def save_model(spark: SparkSession, model: FraudModel, folder: str) -> None:
         (scale.name, number, scale.fill_value, scale.centre, scale.spread, weight, intercept, share)
         for number, (scale, weight, share) in enumerate(learned, 1)
     ]
-    save_table(small_table(spark, features, FEATURE_SCHEMA).coalesce(1), join(folder, FEATURE_TABLE))
+    _save_rows(spark, features, join(folder, FEATURE_TABLE), FEATURE_SCHEMA)
     if not is_linear:
         leaves = [
             (number, leaf.tree_no, leaf.value, [test._asdict() for test in leaf.tests])
             for number, leaf in enumerate(model.leaves, 1)
         ]
-        save_table(small_table(spark, leaves, LEAF_SCHEMA).coalesce(1), join(folder, LEAF_TABLE))
+        _save_rows(spark, leaves, join(folder, LEAF_TABLE), LEAF_SCHEMA)
 
     kind = "linear" if is_linear else "trees"
     description.write_text(json.dumps({"kind": kind, "features": model.features}, indent=2))
@@ -96,6 +96,10 @@ def _preparation(features: list[Row]) -> Preparation:
     return Preparation(tuple(scales))
 
 
+def _save_rows(spark: SparkSession, records: list[tuple], path: str, schema: str) -> None:
+    save_table(small_table(spark, records, schema).coalesce(1), path)
+
+
 def _model_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
     rows = spark.read.schema(schema).parquet(path).take(MAX_MODEL_ROWS + 1)
     if len(rows) > MAX_MODEL_ROWS:

@@ -1,6 +1,7 @@
 """From labelled rows to a training set: fill, oversample, standardise."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from txnrisk.models.preparation import Preparation
 from txnrisk.operators.oversampling import balanced_rows, class_sizes, synthetic_rows
 from txnrisk.session import partitions_for
 from txnrisk.sources.formats import require_columns
-from txnrisk.sources.workspace import materialize
+from txnrisk.sources.workspace import ScratchTable
 
 BALANCING_METHODS = ("smote", "none")
 
@@ -38,14 +39,49 @@ class Recipe:
         check_balancing(self.balancing)
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Prepared rows, as Spark ML's ``features`` and ``label``, which many fits can share."""
+class TrainingSet(AbstractContextManager):
+    """The labelled ``rows`` prepared by a recipe, which many fits can share.
+
+    ``examples`` has Spark ML's ``features`` and ``label``. Leaving a ``with`` block frees the
+    stored rows.
+    """
 
-    preparation: Preparation
-    examples: DataFrame
-    size: int
-    seed: int
+    def __init__(self, rows: DataFrame, recipe: Recipe):
+        key, label, features = recipe.key, recipe.label, recipe.features
+        needed = [key, label, *features]
+        labelled = require_columns(rows, needed).where(is_labelled(label)).select(*needed)
+        sizes = class_sizes(labelled, label)
+        if min(sizes) == 0:
+            raise ValueError("Training needs both frauds and legitimate rows")
+        self.seed = recipe.seed
+
+        if recipe.balancing == "smote":
+            filling = Preparation.filling(labelled, features, recipe.fill)
+            filled = filling.fill(labelled)
+            extra = synthetic_rows(
+                filled, features, key, label, seed=recipe.seed, sizes=sizes, prefix="_"
+            )
+            self.size = 2 * max(sizes)
+            self._stored = self._store(balanced_rows(filled, extra, label), [key, "_step"], needed)
+            self.preparation = filling.rescaled_to(self._stored.rows)
+        else:
+            self.size = sum(sizes)
+            self._stored = self._store(labelled, [key], needed)
+            self.preparation = Preparation.fit(self._stored.rows, features, recipe.fill)
+
+        self.examples = self._stored.rows.select(
+            array_to_vector(self.preparation.z_vector()).alias("features"),
+            F.col(label).cast("double").alias("label"),
+        )
+
+    def __exit__(self, *error) -> None:
+        self._stored.drop()
+
+    def _store(self, rows: DataFrame, identity: Sequence[str], kept: Sequence[str]) -> ScratchTable:
+        """Tree learners draw rows by position, so a row's place follows from its identity alone."""
+        place = F.xxhash64(*identity)
+        laid_out = rows.repartition(partitions_for(rows.sparkSession, self.size), place)
+        return ScratchTable(laid_out.sortWithinPartitions(place).select(*kept))
 
 
 def check_balancing(method: str) -> None:
@@ -60,36 +96,3 @@ def feature_columns(rows: DataFrame, dropped: Sequence[str]) -> tuple[str, ...]:
     if unusable:
         raise ValueError(f"Drop or encode the columns that are not numbers: {', '.join(unusable)}")
     return tuple(field.name for field in fields)
-
-
-def prepare(rows: DataFrame, recipe: Recipe) -> TrainingSet:
-    """Fit the preparation on the labelled ``rows`` and store them ready for training."""
-    label, features = recipe.label, recipe.features
-    labelled = require_columns(rows, [recipe.key, label, *features]).where(is_labelled(label))
-    sizes = class_sizes(labelled, label)
-    if min(sizes) == 0:
-        raise ValueError("Training needs both frauds and legitimate rows")
-
-    oversamples = recipe.balancing == "smote"
-    if recipe.fill == "zero" and oversamples:
-        preparation = Preparation.zero_filling(features)
-    else:
-        preparation = Preparation.fit(labelled, features, recipe.fill)
-    filled, size = preparation.fill(labelled.select(recipe.key, label, *features)), sum(sizes)
-    identity = [recipe.key]
-    if oversamples:
-        extra = synthetic_rows(filled, features, recipe.key, label, seed=recipe.seed, sizes=sizes)
-        filled, size = balanced_rows(filled, extra, label), 2 * max(sizes)
-        identity.append("step")
-
-    # Tree learners draw rows by position, so the layout is made to depend on the rows alone.
-    place = F.xxhash64(*identity)
-    laid_out = filled.repartition(partitions_for(rows.sparkSession, size), place)
-    stored = materialize(laid_out.sortWithinPartitions(place).select(*features, label))
-    if oversamples:
-        preparation = preparation.rescaled_to(stored)
-    examples = stored.select(
-        array_to_vector(preparation.z_vector()).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    return TrainingSet(preparation, examples, size, recipe.seed)

@@ -115,8 +115,9 @@ def _paired_values(rows: DataFrame, pairs: Pairs, read_a: Reader, read_b: Reader
         F.array(*map(read_a, firsts)).alias("firsts"),
         F.array(*map(read_b, seconds)).alias("seconds"),
     )
+    every_pair = constant(places, "array<struct<pair int, first int, second int>>")
     return (
-        sides.select("*", F.inline(constant(places, "array<struct<pair int, first int, second int>>")))
+        sides.select("*", F.inline(every_pair))
         .selectExpr("pair", "firsts[first] AS a", "seconds[second] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")
     )

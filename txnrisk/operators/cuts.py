@@ -8,11 +8,11 @@ grow with the number of cuts, and no window here sees more than ``bins + 1`` row
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, SCORE
-from txnrisk.functions.labels import DEFAULT_CUT, count_frauds, decision, is_labelled
+from txnrisk.functions.labels import is_labelled
 from txnrisk.functions.numbers import clamp, finite, ratio_or_zero, sum_where
 
 DEFAULT_BINS = 20
@@ -33,11 +33,7 @@ MEASURES = (
     "amount_lossed",
     "amount_saved",
 )
-
-
-def decide(scored: DataFrame, cut: float = DEFAULT_CUT, score: str = SCORE) -> DataFrame:
-    """Add ``decision``, 'accept' or 'reject'. It and the score are null unless that is finite."""
-    return scored.withColumn(score, finite(score)).withColumn("decision", decision(score, cut))
+OUTCOME = ("acceptance_rate", "chargeback_rate", "amount_lossed", "amount_saved")
 
 
 def cut_ranges(
@@ -62,13 +58,8 @@ def cut_ranges(
         F.count_if(has_score & fraud).alias("frauds"),
         sum_where(has_score & fraud, amount).alias("money"),
     )
-    # Cuts below a group's lowest score accept nothing; an empty bucket 0 stands for them.
     rising = Window.partitionBy(*by).orderBy("bucket")
-    needs_start = F.lag("bucket").over(rising).isNull() & (F.col("bucket") > 0)
-    weights = F.when(needs_start, F.lit([0, 1])).otherwise(F.lit([1]))
-    buckets = buckets.withColumn("weights", weights).withColumn("weight", F.explode("weights"))
-    counted = ["bucket", "rows", "scored", "labelled", "frauds", "money"]
-    buckets = buckets.select(*by, *[(F.col(name) * F.col("weight")).alias(name) for name in counted])
+    buckets = _starting_at_zero(buckets, by, rising)
 
     def accepted(name: str) -> Column:
         return F.sum(name).over(rising.rowsBetween(Window.unboundedPreceding, 0))
@@ -160,8 +151,8 @@ def cut_within_limit(
     ranges: DataFrame, by: Sequence[str], fraud_limit: float = FRAUD_LIMIT
 ) -> DataFrame:
     """Each group's highest cut within the limit; the measures are null if it has none."""
-    outcome = ["cut_no", "cut", "acceptance_rate", "chargeback_rate", "amount_lossed", "amount_saved"]
-    highest = F.max(F.when(F.col("chargeback_rate") <= fraud_limit, F.struct(*outcome)))
+    outcome = F.struct("cut_no", "cut", *OUTCOME)
+    highest = F.max(F.when(F.col("chargeback_rate") <= fraud_limit, outcome))
     chosen = ranges.groupBy(*by).agg(F.max("row_count").alias("row_count"), highest.alias("chosen"))
     return chosen.select(*by, "row_count", "chosen.*")
 
@@ -177,14 +168,7 @@ def backtest_cuts(
     month_before = Window.partitionBy(*by).orderBy(month_number).rangeBetween(-1, -1)
     held = F.col("chargeback_rate") <= fraud_limit
     planned = ranges.withColumn("planned", F.max(F.when(held, F.col("cut_no"))).over(month_before))
-    outcome = F.struct(
-        F.col("planned").alias("cut_no"),
-        "acceptance_rate",
-        "chargeback_rate",
-        "amount_lossed",
-        "amount_saved",
-        held.alias("limit_held"),
-    )
+    outcome = F.struct(F.col("planned").alias("cut_no"), *OUTCOME, held.alias("limit_held"))
     applies = F.col("planned").between(F.col("first_cut_no"), F.col("cut_no"))
     return (
         planned.groupBy(*by, month, "row_count")
@@ -193,75 +177,13 @@ def backtest_cuts(
     )
 
 
-def decision_totals(
-    scored: DataFrame,
-    by: Sequence[str],
-    cut: float = DEFAULT_CUT,
-    fraud_limit: float = FRAUD_LIMIT,
-    score: str = SCORE,
-    label: str = LABEL,
-    amount: str = "amount",
-) -> DataFrame:
-    """Acceptance, chargebacks and money per group at one cut, for a table or a stream."""
-    accepted, rejected = finite(score) <= cut, finite(score) > cut
-    fraud = F.col(label) == 1
-    chargebacks = F.try_divide(F.count_if(accepted & fraud), F.count_if(accepted & is_labelled(label)))
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(accepted).alias("accepted_count"),
-        F.count_if(rejected).alias("rejected_count"),
-        chargebacks.alias("chargeback_rate"),
-        sum_where(accepted & fraud, amount).alias("amount_lossed"),
-        sum_where(rejected & fraud, amount).alias("amount_saved"),
-        (chargebacks > fraud_limit).eqNullSafe(True).alias("over_limit"),
-    )
-
-
-def swap_sets(
-    scored: DataFrame,
-    payment: str,
-    model: str,
-    cut: float = DEFAULT_CUT,
-    score: str = SCORE,
-    label: str = LABEL,
-    amount: str = "amount",
-) -> DataFrame:
-    """For every two models, the payments and frauds by the decisions that both made on them.
-
-    A model that scored a payment more than once decides by its highest score. Payments are first
-    counted per pattern of decisions, so models are paired once per pattern and not per payment.
-    """
-    verdicts = (
-        scored.where(finite(score).isNotNull())
-        .groupBy(payment, model)
-        .agg(
-            decision(F.max(score), cut).alias("decision"),
-            (count_frauds(label) > 0).alias("fraud"),
-            F.max(finite(amount)).alias("paid"),
-        )
-    )
-    verdict = F.struct(F.col(model).alias("model"), "decision")
-    patterns = (
-        verdicts.groupBy(payment)
-        .agg(
-            F.sort_array(F.collect_list(verdict)).alias("pattern"),
-            F.max("fraud").alias("fraud"),
-            F.max("paid").alias("paid"),
-        )
-        .groupBy("pattern")
-        .agg(
-            F.count("*").alias("payment_count"),
-            F.count_if("fraud").alias("fraud_count"),
-            sum_where(F.col("fraud"), "paid").alias("fraud_amount"),
-        )
-    )
-    totals = ["payment_count", "fraud_count", "fraud_amount"]
-    return (
-        patterns.selectExpr("*", "posexplode(pattern) AS (place, a)")
-        .selectExpr("*", "explode(slice(pattern, place + 2, size(pattern))) AS b")
-        .groupBy(*[F.col(f"{s}.{part}").alias(f"{part}_{s}") for part in ("model", "decision") for s in "ab"])
-        .agg(*[F.sum(name).alias(name) for name in totals])
-    )
+def _starting_at_zero(buckets: DataFrame, by: Sequence[str], rising: WindowSpec) -> DataFrame:
+    """Give each group that lacks one an empty bucket 0, for the cuts that accept nothing."""
+    fields = [name for name in buckets.columns if name not in by]
+    own, empty = F.struct(*fields), F.struct(*[F.lit(0).alias(name) for name in fields])
+    starts_late = F.lag("bucket").over(rising).isNull() & (F.col("bucket") > 0)
+    rows = F.when(starts_late, F.array(empty, own)).otherwise(F.array(own))
+    return buckets.select(*by, rows.alias("_buckets")).select(*by, F.inline_outer("_buckets"))
 
 
 def _cut(cut_no: Column, bins: int) -> Column:

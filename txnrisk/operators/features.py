@@ -65,7 +65,9 @@ def history_features(
     rows = history.context(keep).select(
         "_row",
         simple.alias("_features"),
-        *[coordinate for suffix in ("", "_before", "_before_here") for coordinate in _place(suffix)],
+        *_place(),
+        *_place("_before"),
+        *_place("_before_here"),
         *[
             (in_group & latitude.isNotNull() & longitude.isNotNull()).alias(f"_has_{name}")
             for name, (in_group, (latitude, longitude)) in journeys.items()
@@ -157,7 +159,8 @@ def _place(suffix: str = "") -> Place:
 
 
 def _deviation(suffix: str) -> Column:
-    return F.expr(f"if(_amounts{suffix} > 1, sqrt(_squares{suffix} / (_amounts{suffix} - 1)), NULL)")
+    count, squares = F.col(f"_amounts{suffix}"), F.col(f"_squares{suffix}")
+    return F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1)))
 
 
 def _amount_limit(confidence: float) -> Column:

@@ -51,7 +51,7 @@ class Evaluation:
         self.label = label
         self.cut = cut
         usable = scored.where(is_labelled(label) & finite(score).isNotNull())
-        self._rows = usable.select(*by, F.col(label).cast("int"), F.col(score).cast("double").alias(SCORE))
+        self._rows = usable.select(*by, F.col(label).cast("int"), finite(score).alias(SCORE))
 
     @cached_property
     def ladder(self) -> DataFrame:
@@ -97,8 +97,9 @@ class Evaluation:
             ladder = self.ladder
         else:
             edges = {edge for row in sketches for edge in row.edges or []} | {0.0}
-            splits = edges | {math.nextafter(edge, math.inf) for edge in edges} | {-math.inf, math.inf}
-            pools = Bucketizer(splits=sorted(splits), inputCol=SCORE, outputCol="_pool")
+            just_above = {math.nextafter(edge, math.inf) for edge in edges}
+            splits = sorted({-math.inf, *edges, *just_above, math.inf})
+            pools = Bucketizer(splits=splits, inputCol=SCORE, outputCol="_pool")
             falling = pools.transform(self._rows).withColumn("_depth", -F.col("_pool"))
             ladder = self._climb(falling, Slices.none())
         sizes = {"row_count": F.expr("sum(frauds + legits)"), "fraud_count": F.sum("frauds")}
@@ -136,7 +137,9 @@ class Evaluation:
         )
         curve = materialize(curve)
         widest = curve.groupBy(*self.by).agg(F.max("ks_gap").alias("ks"))
-        return lookup(curve, widest, self.by) if self.by else curve.withColumn("ks", widest.scalar())
+        if not self.by:
+            return curve.withColumn("ks", widest.scalar())
+        return lookup(curve, widest, self.by)
 
     def decision_metrics(self) -> DataFrame:
         """Sizes, accuracy, precision, recall, F1, Cohen's kappa and Matthews correlation."""
@@ -186,10 +189,10 @@ class Evaluation:
         )
 
     def calibration(self, bins: int = CALIBRATION_BINS) -> DataFrame:
-        """Mean score against observed fraud rate in equal bins of [0, 1], each with its top edge."""
+        """Mean score against fraud rate in equal bins of [0, 1], each including its top edge."""
         score = F.col(SCORE)
         nearest = F.rint(score * bins).cast("int")
-        bin_no = F.greatest(F.when(score > nearest / bins, nearest).otherwise(nearest - 1), F.lit(0))
+        bin_no = F.when((score > nearest / bins) | (nearest == 0), nearest).otherwise(nearest - 1)
         return (
             self._rows.where(score.between(0, 1))
             .groupBy(*self.by, bin_no.alias("bin_no"))

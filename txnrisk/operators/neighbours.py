@@ -101,7 +101,9 @@ def _search_cells(points: DataFrame, wanted: int, cell_points: int) -> DataFrame
         .cogroup(hosts.groupBy("cell", "share"))
         .applyInArrow(search_at_home, _VISITS)
     )
-    visitors = at_home.selectExpr("id", "vector", "array_max(distances) radius", "explode(cells) cell")
+    visitors = at_home.selectExpr(
+        "id", "vector", "array_max(distances) AS radius", "explode(cells) AS cell"
+    )
     abroad = (
         visitors.groupBy("cell")
         .cogroup(residents.groupBy("cell"))
@@ -118,4 +120,5 @@ def _candidates(askers: pa.Table, residents: pa.Table, wanted: int, radii: np.nd
         distances, found = nearest(vectors, ids, to_matrix(askers["vector"]), wanted, radii)
     else:
         distances, found = np.empty((len(askers), 0)), np.empty((len(askers), 0), dtype=np.int64)
-    return pa.table({"id": askers["id"], "distances": to_lists(distances), "found": to_lists(found)})
+    columns = {"id": askers["id"], "distances": to_lists(distances), "found": to_lists(found)}
+    return pa.table(columns)

@@ -27,11 +27,13 @@ def synthetic_rows(
     neighbours: int = NEIGHBOURS,
     seed: int = DEFAULT_SEED,
     sizes: tuple[int, int] | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """As many new rows of the smaller class as it lacks. Features must have no missing values.
 
     Each row lies ``step`` of the way from a random minority row, ``base_id``, to one of its exact
-    nearest neighbours, ``neighbour_id``. Pass the ``class_sizes`` if they are already known.
+    nearest neighbours, ``neighbour_id``; these three names can be given a ``prefix``. Pass the
+    ``class_sizes`` if they are already known.
     """
     spark = rows.sparkSession
     sizes = sizes or class_sizes(rows, label)
@@ -61,9 +63,9 @@ def synthetic_rows(
         random_fraction("id", seed, "step").alias("step"),
     )
     return draws.join(lines.hint(strategy), "line_no").selectExpr(
-        "base_key AS base_id",
-        "neighbour_key AS neighbour_id",
-        "step",
+        f"base_key AS {prefix}base_id",
+        f"neighbour_key AS {prefix}neighbour_id",
+        f"step AS {prefix}step",
         *[
             f"base[{place}] + step * (neighbour[{place}] - base[{place}]) AS `{name}`"
             for place, name in enumerate(features)

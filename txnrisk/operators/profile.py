@@ -104,9 +104,8 @@ def column_profile(counts: DataFrame, schema: StructType) -> DataFrame:
         .when(distinct <= MAX_NUMBER_CATEGORIES, "categorical")
         .otherwise("numeric")
     )
-    every_column = small_table(
-        counts.sparkSession, [(name, 0) for name in schema.names], f"{COLUMN} string, value_count long"
-    )
+    blanks = [(name, 0) for name in schema.names]
+    every_column = small_table(counts.sparkSession, blanks, f"{COLUMN} string, value_count long")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy(COLUMN)

@@ -64,6 +64,14 @@ def stratified_holdout(
     return rows.where(is_labelled(label)).withColumn(SUBSET, subset)
 
 
+def fitting_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SUBSET) == "fit").drop(SUBSET)
+
+
+def holdout_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SUBSET) == "holdout").drop(SUBSET)
+
+
 def stratified_folds(
     rows: DataFrame, key: str, folds: int, label: str = LABEL, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -27,6 +27,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: str) -> Dat
     latest = materialize(latest_per_key(changes, [key], version).select(*stored.columns))
     changed_keys = latest.select(key)
     kept = stored.join(changed_keys, key, "left_anti").withColumn(ACTION, F.lit("kept"))
-    replaced = stored.join(changed_keys, key, "left_semi").select(key, F.lit("updated").alias(ACTION))
+    matched = stored.join(changed_keys, key, "left_semi")
+    replaced = matched.select(key, F.lit("updated").alias(ACTION))
     applied = latest.join(replaced, key, "left").fillna({ACTION: "inserted"})
     return kept.unionByName(applied).select(*stored.columns, ACTION)

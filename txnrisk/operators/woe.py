@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MERCHANT_WOE
@@ -13,6 +13,8 @@ from txnrisk.sources.formats import replacing_writer
 # Added to both counts of every category, which keeps the weights finite.
 SMOOTHING = 0.5
 
+_COUNTS = ("legit_count", "fraud_count")
+
 
 def class_counts(rows: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
     """``fraud_count`` and ``legit_count`` per non-null category, of a table or a stream."""
@@ -40,10 +42,11 @@ def with_information_value(
     """Add ``woe`` and each feature's ``information_value`` to the class counts of its few bins."""
     bins = Window.partitionBy(feature)
     legit_share, fraud_share = _class_shares(smoothing)
+    woe = F.log(legit_share / fraud_share)
     return (
         counts.withColumn("_totals", F.struct(*_smoothed_totals(smoothing, bins)))
-        .withColumn("woe", F.log(legit_share / fraud_share))
-        .withColumn("information_value", F.sum((legit_share - fraud_share) * F.col("woe")).over(bins))
+        .withColumn("woe", woe)
+        .withColumn("information_value", F.sum((legit_share - fraud_share) * woe).over(bins))
         .drop("_totals")
     )
 
@@ -71,12 +74,10 @@ def load_woe(spark: SparkSession, path: str, category: str, kind: str = "string"
     return spark.read.json(str(path), schema, mode="FAILFAST")
 
 
-def _smoothed_totals(smoothing: float, window: Window | None = None) -> list[Column]:
-    totals = {name: F.sum(F.col(name) + smoothing) for name in ("legit_count", "fraud_count")}
+def _smoothed_totals(smoothing: float, window: WindowSpec | None = None) -> list[Column]:
+    totals = {name: F.sum(F.col(name) + smoothing) for name in _COUNTS}
     return [(total.over(window) if window else total).alias(name) for name, total in totals.items()]
 
 
 def _class_shares(smoothing: float) -> list[Column]:
-    return [
-        (F.col(name) + smoothing) / F.col("_totals")[name] for name in ("legit_count", "fraud_count")
-    ]
+    return [(F.col(name) + smoothing) / F.col("_totals")[name] for name in _COUNTS]

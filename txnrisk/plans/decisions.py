@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.functions.times import utc_month
 from txnrisk.operators import cuts
+from txnrisk.operators.decisions import decide, swap_sets
 from txnrisk.sources.tables import MODEL_SCORES
 
 PER_MODEL = ["model_name"]
 
 
-def accept_reject(spark: SparkSession, data_dir: str, cut: float = 0.5) -> DataFrame:
+def accept_reject(spark: SparkSession, data_dir: str, cut: float = DEFAULT_CUT) -> DataFrame:
     """The decision on every scored payment."""
     scores = MODEL_SCORES.read(spark, data_dir).select("payment_id", "model_name", "score")
-    return cuts.decide(scores, cut)
+    return decide(scores, cut)
 
 
 def cut_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +75,4 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_swap_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payments and how much fraud would change sides if one model replaced another."""
-    return cuts.swap_sets(MODEL_SCORES.read(spark, data_dir), "payment_id", "model_name")
+    return swap_sets(MODEL_SCORES.read(spark, data_dir), "payment_id", "model_name")

@@ -34,7 +34,8 @@ def marked(cuts: str, by: str) -> str:
     return f"""
 SELECT *,
        accepted_fraud_rate >= 0.012 AND row_number() OVER (
-           PARTITION BY {by} ORDER BY accepted_fraud_rate DESC, cut_no DESC) = 1 AS is_max_fraud_rate,
+           PARTITION BY {by}
+           ORDER BY accepted_fraud_rate DESC, cut_no DESC) = 1 AS is_max_fraud_rate,
        coalesce(chargeback_rate <= 0.012, false) AND row_number() OVER (
            PARTITION BY {by}, chargeback_rate <= 0.012
            ORDER BY acceptance_rate DESC, cut_no DESC) = 1 AS is_within_limit

@@ -10,7 +10,8 @@ from txnrisk.plans.features_sql import FEATURE_SETS, TRAINING_SET, finite
 def stacked(table: str, features: Sequence[str]) -> str:
     """Each row of ``table`` once per feature, with ``feature_name`` and its finite value ``x``."""
     values = ", ".join(map(finite, features))
-    return f"SELECT *, unnest({list(features)}) AS feature_name, unnest([{values}]) AS x FROM ({table})"
+    added = f"unnest({list(features)}) AS feature_name, unnest([{values}]) AS x"
+    return f"SELECT *, {added} FROM ({table})"
 
 
 def _binned(table: str, features: Sequence[str], sets_edges: str = "true") -> str:
@@ -18,11 +19,13 @@ def _binned(table: str, features: Sequence[str], sets_edges: str = "true") -> st
     return f"""
 WITH stacked AS MATERIALIZED ({stacked(table, features)}), sorted AS (
     SELECT feature_name, x, coalesce(lead(x) OVER rising, x) AS next_x,
-           row_number() OVER rising - 1 AS place, count(*) OVER (PARTITION BY feature_name) - 1 AS last
+           row_number() OVER rising - 1 AS place,
+           count(*) OVER (PARTITION BY feature_name) - 1 AS last
     FROM stacked WHERE x IS NOT NULL AND {sets_edges}
     WINDOW rising AS (PARTITION BY feature_name ORDER BY x)
 ), edges AS (
-    SELECT feature_name, list_sort(list(DISTINCT x + (next_x - x) * (fifth * last % 5 / 5))) AS edges
+    SELECT feature_name,
+           list_sort(list(DISTINCT x + (next_x - x) * (fifth * last % 5 / 5))) AS edges
     FROM (SELECT *, unnest(range(6)) AS fifth FROM sorted)
     WHERE place = fifth * last // 5 GROUP BY feature_name
 ), binned AS (

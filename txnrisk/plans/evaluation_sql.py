@@ -2,7 +2,7 @@
 
 from txnrisk.plans.decisions_sql import CLEAN_SCORES
 
-JUDGED_SCORES = f"""
+LABELLED_SCORES = f"""
 SELECT *, (score > 0.5)::INT AS predicted FROM ({CLEAN_SCORES})
 WHERE score IS NOT NULL AND is_fraud IN (0, 1)
 """
@@ -19,7 +19,7 @@ SELECT {by}, count(*) AS row_count, count(*) FILTER (is_fraud = 1) AS fraud_coun
        coalesce(avg(predicted) FILTER (is_fraud = 1), 0) AS fraud_recall
 FROM (SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank,
              avg(is_fraud) OVER (PARTITION BY {by} ORDER BY score DESC) AS fraud_share_above
-      FROM ({JUDGED_SCORES}) WINDOW rising AS (PARTITION BY {by} ORDER BY score))
+      FROM ({LABELLED_SCORES}) WINDOW rising AS (PARTITION BY {by} ORDER BY score))
 GROUP BY {by}
 """
 
@@ -29,15 +29,15 @@ SELECT DISTINCT model_name, score AS threshold,
        (sum(is_fraud) OVER above)::BIGINT AS tp, (sum(1 - is_fraud) OVER above)::BIGINT AS fp,
        tp / nullif(sum(is_fraud) OVER model, 0) AS tpr,
        fp / nullif(sum(1 - is_fraud) OVER model, 0) AS fpr, count(*) OVER model AS n
-FROM ({JUDGED_SCORES})
+FROM ({LABELLED_SCORES})
 WINDOW model AS (PARTITION BY model_name), above AS (PARTITION BY model_name ORDER BY score DESC)
 """
 
 WEEKLY_MODEL_METRICS = _quality("model_name, week_start")
 
 RANKED_METRICS = f"""
-SELECT *, (row_number() OVER (PARTITION BY metric ORDER BY metric_value DESC NULLS LAST, model_name))
-          ::INT AS metric_rank
+SELECT *, (row_number() OVER (PARTITION BY metric
+                             ORDER BY metric_value DESC NULLS LAST, model_name))::INT AS metric_rank
 FROM (SELECT unnest(['auc', 'aucpr', 'precision', 'recall']) AS metric, model_name,
              unnest([auc, aucpr, fraud_precision, fraud_recall]) AS metric_value
       FROM ({_quality("model_name")}))
@@ -47,7 +47,7 @@ CONFUSION_MATRIX = f"""
 SELECT model_name, truth AS is_fraud, prediction,
        count(*) FILTER (is_fraud = truth AND predicted = prediction) AS row_count
 FROM (SELECT *, unnest([0, 0, 1, 1]) AS truth, unnest([0, 1, 0, 1]) AS prediction
-      FROM ({JUDGED_SCORES}))
+      FROM ({LABELLED_SCORES}))
 GROUP BY model_name, truth, prediction
 """
 
@@ -57,17 +57,18 @@ SELECT model_name, class AS is_fraud, count(*) FILTER (truly) AS support,
        coalesce(avg(said::INT) FILTER (truly), 0) AS class_recall,
        if(class_recall = 0, 0, 2 / (1 / class_precision + 1 / class_recall)) AS f1
 FROM (SELECT *, is_fraud = class AS truly, predicted = class AS said
-      FROM (SELECT *, unnest([0, 1]) AS class FROM ({JUDGED_SCORES})))
+      FROM (SELECT *, unnest([0, 1]) AS class FROM ({LABELLED_SCORES})))
 GROUP BY model_name, class
 """
 
 SUMMARY_METRICS = f"""
-SELECT model_name, row_count, accuracy, f1, (accuracy - chance) / nullif(1 - chance, 0) AS kappa, mcc
+SELECT model_name, row_count, accuracy, f1,
+       (accuracy - chance) / nullif(1 - chance, 0) AS kappa, mcc
 FROM (SELECT model_name, count(*) AS row_count, avg((is_fraud = predicted)::INT) AS accuracy,
              2 * sum(is_fraud * predicted) / greatest(sum(is_fraud + predicted), 1) AS f1,
              avg(is_fraud) * avg(predicted) + avg(1 - is_fraud) * avg(1 - predicted) AS chance,
              coalesce(nullif(corr(is_fraud, predicted), 'NaN'::DOUBLE), 0) AS mcc
-      FROM ({JUDGED_SCORES}) GROUP BY model_name)
+      FROM ({LABELLED_SCORES}) GROUP BY model_name)
 """
 
 ROC_CURVE = f"""
@@ -96,12 +97,12 @@ SELECT model_name, number::INT AS cut_no, number * 1e-2 AS cut,
        coalesce(avg(flagged::INT) FILTER (is_fraud = 1), 0) AS fraud_recall,
        if(fraud_recall = 0, 0, 2 / (1 / fraud_precision + 1 / fraud_recall)) AS f1
 FROM (SELECT *, score > number * 1e-2 AS flagged
-      FROM (SELECT *, unnest(range(100)) AS number FROM ({JUDGED_SCORES})))
+      FROM (SELECT *, unnest(range(100)) AS number FROM ({LABELLED_SCORES})))
 GROUP BY model_name, number
 """
 
 CALIBRATION = f"""
 SELECT model_name, len([e FOR e IN range(1, 10) IF e / 10 < score])::INT AS bin_no,
        count(*) AS row_count, avg(score) AS mean_score, avg(is_fraud) AS fraud_rate
-FROM ({JUDGED_SCORES}) WHERE score BETWEEN 0 AND 1 GROUP BY ALL
+FROM ({LABELLED_SCORES}) WHERE score BETWEEN 0 AND 1 GROUP BY ALL
 """

@@ -96,7 +96,10 @@ def build_feature_sets(
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REFRESH_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = REFRESH_BATCHES,
 ) -> DataFrame:
     """Bring a stored feature table up to date in batches, skipping the rows it already has."""
     table = FeatureTable(spark, output_dir or new_folder(spark, "feature_table"))

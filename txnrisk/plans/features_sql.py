@@ -16,8 +16,8 @@ FROM card_transactions
 """
 
 SPLIT_TRANSACTIONS = f"""
-SELECT *, if(row_number() OVER (ORDER BY txn_id DESC) <= ceil(count(*) OVER () / 5), 'test', 'train')
-          AS split_name
+SELECT *, if(row_number() OVER (ORDER BY txn_id DESC) <= ceil(count(*) OVER () / 5),
+             'test', 'train') AS split_name
 FROM ({CLEAN_TRANSACTIONS})
 """
 
@@ -95,7 +95,8 @@ SELECT *, if(has_card, card_gap, NULL)::DOUBLE AS time_between_transactions,
        if(has_both, visit, NULL) AS times_using_same_merchant,
        if(has_card, total, NULL) AS num_transactions_by_cc,
        if(has_card, so_far, NULL) AS transactions_so_far,
-       if(has_card AND card_lat + card_lon IS NOT NULL, card_km, 0) AS distance_between_transactions,
+       if(has_card AND card_lat + card_lon IS NOT NULL, card_km, 0)
+           AS distance_between_transactions,
        if(has_both AND shop_lat + shop_lon IS NOT NULL, shop_km, 0)
            AS distance_between_transactions_by_merchant
 FROM windowed LEFT JOIN distances USING (txn_id)

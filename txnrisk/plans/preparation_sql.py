@@ -42,7 +42,8 @@ WITH frauds AS (
     FROM frauds AS a JOIN frauds AS b ON a.row_id <> b.row_id
 )
 SELECT row_id,
-       (row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id))::INT AS neighbour_rank,
+       (row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id))::INT
+           AS neighbour_rank,
        neighbour_id, distance
 FROM pairs QUALIFY neighbour_rank <= 5
 """

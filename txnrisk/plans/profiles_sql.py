@@ -28,7 +28,8 @@ FROM ({SPLIT_TRANSACTIONS}) GROUP BY split_name, class_name
 
 PROFILE_TABLE = f"""
 SELECT (SELECT count(*) FROM card_transactions) AS row_count, 10 AS column_count,
-       count(*) AS distinct_rows, (SELECT count(*) FROM card_transactions) - count(*) AS duplicate_rows
+       count(*) AS distinct_rows,
+       (SELECT count(*) FROM card_transactions) - count(*) AS duplicate_rows
 FROM (SELECT DISTINCT * EXCLUDE (txn_id) FROM ({CLEAN_TRANSACTIONS}))
 """
 
@@ -37,7 +38,8 @@ PROFILE_COLUMNS = _for_each(
 SELECT '{0}' AS column_name, count({0}) AS present_count, count(*) - count({0}) AS missing_count,
        count(DISTINCT {0}) AS distinct_count,
        CASE WHEN '{0}' = 'merchant'
-            THEN if(distinct_count <= 100 OR distinct_count * 3 <= present_count, 'categorical', 'text')
+            THEN if(distinct_count <= 100 OR distinct_count * 3 <= present_count,
+                    'categorical', 'text')
             WHEN distinct_count = 2 AND bool_and(TRY_CAST({0} AS DOUBLE) IN (0, 1)) THEN 'boolean'
             ELSE if(distinct_count <= 10, 'categorical', 'numeric') END AS column_kind
 FROM payments
@@ -66,7 +68,8 @@ WITH placed AS (
            if(lo = hi, 0, least(floor(10 * (x - lo) / (hi - lo)), 9)) AS bin_no
     FROM (SELECT {0}::DOUBLE AS x FROM payments WHERE {0} IS NOT NULL)
 ), bins AS (
-    SELECT lo, hi, unnest(range(if(lo = hi, 1, 10))) AS bin_no FROM (SELECT DISTINCT lo, hi FROM placed)
+    SELECT lo, hi, unnest(range(if(lo = hi, 1, 10))) AS bin_no
+    FROM (SELECT DISTINCT lo, hi FROM placed)
 )
 SELECT '{0}' AS column_name, bin_no::INT AS bin_no, lo + bin_no * (hi - lo) / 10 AS lower_edge,
        if(bin_no = 9, hi, lo + (bin_no + 1) * (hi - lo) / 10) AS upper_edge,
@@ -78,7 +81,8 @@ FROM bins LEFT JOIN placed USING (lo, hi, bin_no) GROUP BY lo, hi, bins.bin_no
 
 PROFILE_TOP_VALUES = _for_each(
     """
-SELECT '{0}' AS column_name, '{1}' AS list_name, (row_number() OVER (ORDER BY {2}))::INT AS list_rank,
+SELECT '{0}' AS column_name, '{1}' AS list_name,
+       (row_number() OVER (ORDER BY {2}))::INT AS list_rank,
        if('{0}' IN ('merchant', 'credit_card_number'), x::VARCHAR, NULL) AS text_value,
        if(text_value IS NULL, TRY_CAST(x AS DOUBLE), NULL) AS number_value,
        n AS value_count, n / sum(n) OVER () AS value_share
@@ -102,8 +106,8 @@ FROM payments WHERE {0} IS NOT NULL AND {1} IS NOT NULL
 UNCERTAINTY_COEFFICIENTS = _for_each(
     """
 SELECT '{0}' AS target_column, '{1}' AS given_column, count(*) AS pair_count,
-       if(min(targets) = count(*), 1, avg(ln(joint * n / (targets * givens))) / avg(ln(n / targets)))
-           AS uncertainty
+       if(min(targets) = count(*), 1,
+          avg(ln(joint * n / (targets * givens))) / avg(ln(n / targets))) AS uncertainty
 FROM (SELECT count(*) OVER () AS n, count(*) OVER (PARTITION BY {0}, {1}) AS joint,
              count(*) OVER (PARTITION BY {0}) AS targets, count(*) OVER (PARTITION BY {1}) AS givens
       FROM payments WHERE {0} IS NOT NULL AND {1} IS NOT NULL)

@@ -80,8 +80,8 @@ LEFT JOIN (SELECT row_id, feature_name, sum(share) AS total
 # The sums above leave rounding noise where an attribution is exactly 0, which must not break ties.
 ATTRIBUTION_SUMMARY = f"""
 SELECT model_kind, feature_name,
-       (row_number() OVER (
-           PARTITION BY model_kind ORDER BY round(avg(abs(attribution)), 12) DESC, feature_name))::INT
+       (row_number() OVER (PARTITION BY model_kind
+                           ORDER BY round(avg(abs(attribution)), 12) DESC, feature_name))::INT
            AS feature_rank,
        avg(abs(attribution)) AS mean_abs_attribution, min(attribution) AS min_attribution,
        quantile_cont(attribution, 0.05) AS p05, quantile_cont(attribution, 0.5) AS p50,

@@ -8,7 +8,8 @@ _ELEVEN_FIELDS = ",".join(['("(?:[^"]|"")*"|[^",][^,]*|)'] * len(_TYPES))
 
 
 def _unquoted(name: str) -> str:
-    return f"""nullif(if({name} LIKE '"%', replace({name}[2:-2], '""', '"'), {name}), '') AS {name}"""
+    inside_quotes = f"""replace({name}[2:-2], '""', '"')"""
+    return f"""nullif(if({name} LIKE '"%', {inside_quotes}, {name}), '') AS {name}"""
 
 
 def _fits(name: str, kind: str) -> str:
@@ -24,7 +25,8 @@ WITH fields AS (
 ), texts AS (
     SELECT line_id, {", ".join(map(_unquoted, _TYPES))} FROM fields
 )
-SELECT line_id, {", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for name, kind in _TYPES.items())}
+SELECT line_id,
+       {", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for name, kind in _TYPES.items())}
 FROM texts
 WHERE txn_id IS NOT NULL
   AND {" AND ".join(_fits(name, kind) for name, kind in _TYPES.items() if kind != "string")}
@@ -35,7 +37,8 @@ WITH latest AS (
     SELECT * EXCLUDE (line_id) FROM ({FEED_RECORDS})
     QUALIFY line_id = max(line_id) OVER (PARTITION BY txn_id)
 )
-SELECT *, if(txn_id IN (SELECT txn_id FROM card_transactions), 'updated', 'inserted') AS merge_action
+SELECT *,
+       if(txn_id IN (SELECT txn_id FROM card_transactions), 'updated', 'inserted') AS merge_action
 FROM latest
 UNION ALL
 SELECT *, 'kept' FROM ({CLEAN_TRANSACTIONS}) WHERE txn_id NOT IN (SELECT txn_id FROM latest)

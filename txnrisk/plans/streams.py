@@ -16,7 +16,7 @@ from txnrisk.sources.workspace import new_folder
 from txnrisk.streaming import card_features, monitors, scoring
 from txnrisk.streaming.runner import read_stream
 
-FILES_PER_BATCH = 1_000
+BATCH_FILES = 1_000
 
 
 def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +62,10 @@ def stream_daily_decisions(
 ) -> DataFrame:
     """Each model's acceptance, chargebacks and money per UTC day."""
     folder = output_dir or new_folder(spark, "daily_decisions")
-    monitors.start_daily_decisions(_stream(spark, data_dir, MODEL_SCORES), folder).awaitTermination()
+    scores = _stream(spark, data_dir, MODEL_SCORES)
+    monitors.start_daily_decisions(scores, folder).awaitTermination()
     return monitors.read_daily_decisions(spark, folder)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_stream(spark, table.path(data_dir), table.schema, maxFilesPerTrigger=FILES_PER_BATCH)
+    return read_stream(spark, table.path(data_dir), table.schema, maxFilesPerTrigger=BATCH_FILES)

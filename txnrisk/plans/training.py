@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, SCORE
-from txnrisk.jobs import modelling
+from txnrisk.jobs.modelling import (
+    FINAL_MODEL,
+    write_cross_validation,
+    write_leaderboard,
+    write_model,
+    write_tuning,
+)
 from txnrisk.models import explain
-from txnrisk.models.classifiers import all_classifiers, classifier
+from txnrisk.models.classifiers import all_classifiers, classifier, fit_model
 from txnrisk.models.fraud_model import LinearModel, TreeModel
 from txnrisk.models.selection import FOLDS, MODEL, CrossValidation
-from txnrisk.models.training import Recipe, prepare
+from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.splits import ordered_split, testing_part, training_part
 from txnrisk.session import together
 from txnrisk.sources.outputs import JobOutput
@@ -76,15 +82,11 @@ def cross_validate(
     """Each labelled row's fold and out-of-fold score; saves the metrics and a model of all rows."""
     population, settings = MODEL_INPUTS.read(spark, data_dir), classifier(kind, rounds)
     with JobOutput(spark, "cross_validation", output_dir) as output:
-
-        def validate() -> DataFrame:
-            validation = CrossValidation(population, BALANCED, folds)
-            return modelling.write_cross_validation(validation, kind, settings, output)
-
-        def refit() -> None:
-            modelling.write_model(settings.fit(prepare(population, BALANCED)), kind, output)
-
-        scores, _ = together(spark, validate, refit)
+        scores, _ = together(
+            spark,
+            lambda: write_cross_validation(population, BALANCED, {kind: settings}, output, folds),
+            lambda: write_model(fit_model(settings, population, BALANCED), kind, output),
+        )
     return scores.drop(MODEL)
 
 
@@ -96,9 +98,12 @@ def model_leaderboard(
     rounds: int | None = QUICK_ROUNDS,
 ) -> DataFrame:
     """The four classifiers cross-validated on the same folds and ranked by accuracy."""
-    validation = CrossValidation(MODEL_INPUTS.read(spark, data_dir), BALANCED_ZERO_FILLED, folds)
-    with JobOutput(spark, "leaderboard", output_dir) as output:
-        return modelling.write_leaderboard(validation, all_classifiers(rounds), output)
+    population = MODEL_INPUTS.read(spark, data_dir)
+    with (
+        JobOutput(spark, "leaderboard", output_dir) as output,
+        CrossValidation(population, BALANCED_ZERO_FILLED, folds) as validation,
+    ):
+        return write_leaderboard(validation, all_classifiers(rounds), output)
 
 
 def tune_model(
@@ -114,20 +119,20 @@ def tune_model(
     validation, whole_set = together(
         spark,
         lambda: CrossValidation(population, BALANCED_ZERO_FILLED, folds),
-        lambda: prepare(population, BALANCED_ZERO_FILLED),
+        lambda: TrainingSet(population, BALANCED_ZERO_FILLED),
     )
-    with JobOutput(spark, "tuning", output_dir) as output:
-        tuned, trials = modelling.write_tuning(validation, untuned, output)
-        modelling.write_model(tuned.fit(whole_set), "tuned_model", output)
+    with validation, whole_set, JobOutput(spark, "tuning", output_dir) as output:
+        tuned, trials = write_tuning(validation, untuned, output)
+        write_model(tuned.fit(whole_set), "tuned_model", output)
     return trials
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on all labelled rows and save; score every row with the fitted and the reloaded model."""
     population = MODEL_INPUTS.read(spark, data_dir)
-    fitted = classifier("logistic").fit(prepare(population, BALANCED))
+    fitted = fit_model(classifier("logistic"), population, BALANCED)
     with JobOutput(spark, "final_model", output_dir) as output:
-        reloaded = modelling.write_model(fitted, modelling.FINAL_MODEL, output)
+        reloaded = write_model(fitted, FINAL_MODEL, output)
     return population.select(
         "row_id",
         LABEL,
@@ -138,7 +143,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _fit_logistic(spark: SparkSession, data_dir: str) -> LinearModel:
-    return classifier("logistic").fit(prepare(MODEL_INPUTS.read(spark, data_dir), UNBALANCED))
+    return fit_model(classifier("logistic"), MODEL_INPUTS.read(spark, data_dir), UNBALANCED)
 
 
 def _fit_trees(
@@ -146,7 +151,7 @@ def _fit_trees(
 ) -> tuple[TreeModel, DataFrame]:
     """A model of the first four fifths of the rows, and the fifth that it has not seen."""
     split = ordered_split(MODEL_INPUTS.read(spark, data_dir), "row_id")
-    model = classifier(kind, rounds).fit(prepare(training_part(split), UNBALANCED))
+    model = fit_model(classifier(kind, rounds), training_part(split), UNBALANCED)
     return model, testing_part(split)
 
 

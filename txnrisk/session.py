@@ -12,13 +12,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Streaming state here never expires, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A feature job alone generates more classes than the default 100, and would compile them anew
     # for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

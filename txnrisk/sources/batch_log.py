@@ -17,8 +17,8 @@ class BatchLog:
     """One numbered folder per batch, which counts once its marker file exists.
 
     A batch that was interrupted is invisible and can simply be written again. A table that has a
-    function in ``merges`` is merged with its past every ``merge_every`` batches, so reading it never
-    takes more folders than that.
+    function in ``merges`` is merged with its past every ``merge_every`` batches, so reading it
+    never takes more folders than that.
     """
 
     def __init__(

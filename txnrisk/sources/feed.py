@@ -54,10 +54,11 @@ def check_feed(lines: DataFrame, schema: StructType, key: str) -> CheckedFeed:
         .when(record[key].isNull(), f"no {key}")
     )
     checked = fields.withColumn("problem", problem)
+    refused = lines.where(~is_csv)
     return CheckedFeed(
-        records=checked.where("problem IS NULL").select("line_id", *[f"record.{n}" for n in schema.names]),
+        records=checked.where("problem IS NULL").select("line_id", "record.*").drop("_unparsed"),
         bad_lines=checked.where("problem IS NOT NULL").select(*lines.columns, "problem"),
-        refused_files=lines.where(~is_csv).groupBy("file_name").agg(F.count("*").alias("line_count")),
+        refused_files=refused.groupBy("file_name").agg(F.count("*").alias("line_count")),
     )
 
 

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,9 +43,15 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A folder that is created here, and removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

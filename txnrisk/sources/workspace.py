@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.sources.files import Location, join
+from txnrisk.sources.files import TemporaryFolder, join
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,14 +31,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+class ScratchTable:
+    """``rows`` computed once into Parquet in the shared folder, for as long as they are needed.
 
     Unlike a cache, the table survives the loss of executors, and later steps read only the
     columns they need from it.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    Location(spark, folder).create_temporary_folder()
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        rows.write.mode("append").parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def drop(self) -> None:
+        self._folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A stored copy of ``rows`` that lasts until the application ends."""
+    return ScratchTable(rows).rows

@@ -32,7 +32,7 @@ def start_card_features(
     columns: TransactionColumns = DEFAULT_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving transaction with its nine history features to the table in ``folder``."""
+    """Append each arriving transaction with its history features to the table in ``folder``."""
     table = FeatureTable(transactions.sparkSession, folder, columns)
     return start(transactions, "append", lambda batch, _: table.add(batch), folder, interval)
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.columns import DEFAULT_COLUMNS, TransactionColumns
 from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.functions.times import utc_day
-from txnrisk.operators.cuts import FRAUD_LIMIT, decision_totals
+from txnrisk.operators.cuts import FRAUD_LIMIT
+from txnrisk.operators.decisions import decision_totals
 from txnrisk.operators.upsert import latest_per_key
 from txnrisk.operators.woe import class_counts, load_woe, save_woe, with_woe
 from txnrisk.sources.batch_log import BatchLog
@@ -62,7 +63,8 @@ def start_daily_decisions(
     def store(changed: DataFrame, number: int) -> None:
         append_once(log, number, "days", changed.withColumn("batch_no", F.lit(number).cast("long")))
 
-    return start(decision_totals(days, MODEL_AND_DAY, cut, fraud_limit), "update", store, folder, interval)
+    totals = decision_totals(days, MODEL_AND_DAY, cut, fraud_limit)
+    return start(totals, "update", store, folder, interval)
 
 
 def read_daily_decisions(spark: SparkSession, folder: str) -> DataFrame:

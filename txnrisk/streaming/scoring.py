@@ -76,9 +76,11 @@ def start_scoring(
         decision(SCORE, cut).alias("decision"),
     )
     log = BatchLog(requests.sparkSession, folder)
-    return start(
-        answers, "update", lambda batch, number: append_once(log, number, "answers", batch), folder, interval
-    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        append_once(log, number, "answers", batch)
+
+    return start(answers, "update", store, folder, interval)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
