@@ -40,6 +40,15 @@ def test_a_csv_file_with_its_own_names_and_no_key_becomes_a_served_model(spark,
     assert answers.count() == len(pq.read_table(requests)["request_id"].unique())
 
 
+def test_a_report_infers_the_roles_of_any_tables_columns(spark, tmp_path):
+    path = tmp_path / "table.parquet"
+    spark.range(50).selectExpr("id * 2 AS size", "int(id > 39) AS bad").write.parquet(str(path))
+    overview = run(spark, "report", path, tmp_path / "report", "--label", "bad")
+    assert overview.where("column_name = 'size'").first().fraud_mean == 89
+    histogram = read_output(spark, tmp_path / "report", "profile_histogram")
+    assert histogram.select("column_name", "value_count").collect() == [("size", 5)] * 10
+
+
 def test_a_ready_made_job_runs_by_name_and_saves_its_result(spark, odd_dir, tmp_path):
     result = run(spark, "run", "decisions.top_cuts", odd_dir, "--save", tmp_path / "cuts.csv")
     assert {row.cut_no for row in result.collect()} == {95, 96, 97, 98, 99}

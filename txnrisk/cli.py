@@ -4,6 +4,7 @@ import argparse
 import importlib
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,20 @@ from txnrisk.columns import DEFAULT_COLUMNS, TransactionColumns
 from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.jobs.feature_sets import write_feature_sets
 from txnrisk.jobs.ingest import ingest_feed, merge_feed, read_delivery
+from txnrisk.jobs.reports import write_report
 from txnrisk.jobs.study import StudySettings, load_transactions, run_study
 from txnrisk.models.classifiers import CLASSIFIERS
 from txnrisk.models.store import load_model
 from txnrisk.models.training import BALANCING_METHODS
 from txnrisk.operators.cuts import chosen_cuts
 from txnrisk.operators.decisions import decide
+from txnrisk.operators.profile import ColumnRoles
+from txnrisk.operators.woe import load_woe
 from txnrisk.session import get_session
 from txnrisk.sources.formats import load_table, save_table
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import SCORE_REQUESTS, TRANSACTIONS
+from txnrisk.streaming.card_features import backfill, read_inbox, start_decisions
 from txnrisk.streaming.runner import read_stream
 from txnrisk.streaming.scoring import read_answers, start_scoring
 
@@ -39,6 +44,14 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return write_feature_sets(transactions, output, settings.columns, settings.test_share)
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the exploratory report on any labelled table, and show its overview."""
+    table = load_table(spark, args.input_path).drop(*args.dropped)
+    roles = ColumnRoles.infer(table, args.identifiers)
+    with JobOutput(spark, "report", args.output_dir) as output:
+        return write_report(table, roles, output, args.label)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of delivered CSV files, and optionally apply it to a stored table."""
     lines = read_delivery(spark, args.input_path)
@@ -62,6 +75,22 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_answers(spark, args.output_dir)
 
 
+def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Decide on a stored table of raw transactions, then on those that arrive in its inbox."""
+    stored = load_table(spark, args.input_path, TRANSACTIONS.schema)
+    start = partial(
+        start_decisions,
+        encoding=load_woe(spark, args.encoding, DEFAULT_COLUMNS.merchant),
+        model=load_model(spark, args.model),
+        cut=args.cut,
+    )
+    decisions = backfill(stored, args.output_dir, start)
+    if args.interval:
+        arriving = read_inbox(spark, args.output_dir, stored.schema)
+        start(arriving, args.output_dir, interval=args.interval).awaitTermination()
+    return decisions
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any ready-made job on a data folder, such as decisions.cut_table."""
     result = args.job(spark, args.data_dir)
@@ -74,37 +103,43 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description="Card-transaction risk on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    of = {}
-    for command in (study, features, ingest, score, serve, run):
+
+    def add(command, paths=("input_path", "output_dir")) -> argparse.ArgumentParser:
         about = command.__doc__
-        of[command] = commands.add_parser(command.__name__, help=about, description=about)
-        of[command].set_defaults(command=command)
-        if command is not run:
-            of[command].add_argument("input_path")
-            of[command].add_argument("output_dir")
-
-    for options in (of[study], of[features]):
-        for column in fields(TransactionColumns):
-            usual = getattr(DEFAULT_COLUMNS, column.name)
-            options.add_argument(f"--{column.name}", default=usual, help=f"column, usually {usual}")
-        options.add_argument("--file-order", action="store_true", help="key the rows by position")
-        options.add_argument("--dropped", nargs="*", help="columns that are not features")
-        options.add_argument("--test-share", type=float)
-    of[study].add_argument("--balancing", choices=BALANCING_METHODS)
-    of[study].add_argument("--classifiers", nargs="+", choices=CLASSIFIERS)
-    of[study].add_argument("--fraud-limit", type=float)
-    for count in ("folds", "trials", "rounds", "cuts", "seed"):
-        of[study].add_argument(f"--{count}", type=int)
-
-    of[ingest].add_argument("--stored", help="transaction table to apply the delivery to")
-    for options in (of[score], of[serve]):
-        options.add_argument("--model", required=True, help="folder of a saved model")
-        options.add_argument("--cut", type=float, default=DEFAULT_CUT)
-    of[serve].add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
-
-    of[run].add_argument("job", type=_ready_made_job)
-    of[run].add_argument("data_dir")
-    of[run].add_argument("--save", help="path ending in .csv or .parquet for the result")
+        options = commands.add_parser(command.__name__, help=about, description=about)
+        options.set_defaults(command=command)
+        for path in paths:
+            options.add_argument(path)
+        return options
+
+    options = _with_feature_options(add(study))
+    options.add_argument("--balancing", choices=BALANCING_METHODS)
+    options.add_argument("--classifiers", nargs="+", choices=CLASSIFIERS)
+    options.add_argument("--folds", type=int, help="of the cross-validation")
+    options.add_argument("--trials", type=int, help="random settings to try when tuning")
+    options.add_argument("--rounds", type=int, help="trees per boosted model")
+    options.add_argument("--cuts", type=int, help="rows of the cut table")
+    options.add_argument("--fraud-limit", type=float, help="highest acceptable chargeback rate")
+    options.add_argument("--seed", type=int)
+
+    _with_feature_options(add(features))
+
+    options = add(report)
+    options.add_argument("--label", default=DEFAULT_COLUMNS.label)
+    options.add_argument("--identifiers", nargs="*", default=[], help="numbers that are only names")
+    options.add_argument("--dropped", nargs="*", default=[], help="columns to leave out")
+
+    add(ingest).add_argument("--stored", help="transaction table to apply the delivery to")
+
+    _with_model_options(add(score))
+    _with_model_options(add(serve), streaming=True)
+    options = _with_model_options(add(live), streaming=True)
+    options.add_argument("--encoding", required=True, help="folder of a saved merchant encoding")
+
+    options = add(run, paths=())
+    options.add_argument("job", type=_ready_made_job)
+    options.add_argument("data_dir")
+    options.add_argument("--save", help="path ending in .csv or .parquet for the result")
     return parser
 
 
@@ -113,6 +148,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(get_session(), args).show()
 
 
+def _with_feature_options(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    for column in fields(TransactionColumns):
+        options.add_argument(f"--{column.name}", help=f"column, usually {column.default}")
+    options.add_argument("--file-order", action="store_true", help="key the rows by position")
+    options.add_argument("--dropped", nargs="*", help="columns that are not features")
+    options.add_argument("--test-share", type=float)
+    options.add_argument(
+        "--no-look-ahead",
+        dest="look_ahead",
+        action="store_false",
+        help="count a card's payments only up to each row, as the live stream does",
+    )
+    return options
+
+
+def _with_model_options(
+    options: argparse.ArgumentParser, streaming: bool = False
+) -> argparse.ArgumentParser:
+    options.add_argument("--model", required=True, help="folder of a saved model")
+    options.add_argument("--cut", type=float, default=DEFAULT_CUT, help="highest accepted score")
+    if streaming:
+        options.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    return options
+
+
 def _study_settings(args: argparse.Namespace) -> StudySettings:
     def given(settings: type) -> dict:
         values = {field.name: getattr(args, field.name, None) for field in fields(settings)}

@@ -23,7 +23,9 @@ def write_report(
     The overview has a row per column with its completeness, its main statistics and its relation
     to the label. Statistics are null for text and identifiers.
     """
-    rows = null_non_finite(require_columns(table, [*roles.all, label]).select(*roles.all))
+    if label not in roles.categories or not roles.numeric:
+        raise ValueError(f"A report needs the category {label!r} and at least one numeric column")
+    rows = null_non_finite(require_columns(table, roles.all).select(*roles.all))
     texts = profile.text_columns(rows.schema)
     numbers = [name for name in (*roles.categories, *roles.numeric) if name not in texts]
 
@@ -56,17 +58,17 @@ def write_report(
         )
 
     def other_tables() -> None:
+        tables = {
+            "profile_table": profile.table_profile(rows),
+            "profile_histogram": profile.histograms(rows, roles.numeric),
+            "assoc_correlation_ratio": associations.correlation_ratios(
+                rows, roles.categories, roles.numeric
+            ),
+        }
         classes = [*roles.identifiers, *roles.categories]
-        output.save_all(
-            {
-                "profile_table": profile.table_profile(rows),
-                "profile_histogram": profile.histograms(rows, roles.numeric),
-                "assoc_uncertainty": associations.uncertainty_coefficients(rows, classes),
-                "assoc_correlation_ratio": associations.correlation_ratios(
-                    rows, roles.categories, roles.numeric
-                ),
-            }
-        )
+        if len(classes) > 1:
+            tables["assoc_uncertainty"] = associations.uncertainty_coefficients(rows, classes)
+        output.save_all(tables)
 
     overview, *details, _ = together(
         output.spark, frequencies, statistics, class_means, label_correlations, other_tables

@@ -21,9 +21,9 @@ COMPARISON_METRICS = ("auc", "aucpr", "precision", "recall")
 CALIBRATION_BINS = 10
 
 # The approximate metrics cut each group's frauds into this many equal steps. The edges of all
-# groups are gathered, so the number of groups is limited; the exact metrics have no such limit.
+# groups are gathered in one list, so with more groups than this the exact metrics are used.
 APPROXIMATE_STEPS = 1_000
-MAX_APPROXIMATE_GROUPS = 1_000
+MAX_APPROXIMATE_GROUPS = 100
 
 # Quantities on one rung of the ladder.
 _FLAGGED = "(frauds_so_far + legits_so_far)"

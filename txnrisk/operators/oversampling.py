@@ -41,10 +41,8 @@ def synthetic_rows(
     if size <= neighbours:
         raise ValueError(f"Oversampling needs over {neighbours} rows of each class, but got {size}")
 
-    members = rows.where(F.col(label) == minority).select(
-        F.col(key).alias("key"), F.array(*features).cast("array<double>").alias("vector")
-    )
-    points = materialize(_numbered(members, size))
+    members = rows.where(F.col(label) == minority)
+    points = materialize(_numbered_points(members, features, key, label, size))
     # The lines hold two vectors each and their number is known, and so is their size.
     is_small = fits_broadcast(spark, size * neighbours * 16 * (len(features) + 4))
     strategy = "broadcast" if is_small else "merge"
@@ -79,8 +77,16 @@ def balanced_rows(rows: DataFrame, synthetic: DataFrame, label: str = LABEL) ->
     return rows.where(is_labelled(label)).unionByName(synthetic, allowMissingColumns=True)
 
 
-def _numbered(members: DataFrame, size: int) -> DataFrame:
-    """Give the rows an ``id`` from 0 in key order, by which they can be drawn."""
-    slices = plan_slices(members, [], ["key"], size)
-    counted = running_totals(members.withColumn("rows", F.lit(1)), [], ["key"], ["rows"], slices)
+def _numbered_points(
+    members: DataFrame, features: Sequence[str], key: str, label: str, size: int
+) -> DataFrame:
+    """One class's rows as vectors, with an ``id`` from 0 in key order by which to draw them."""
+    points = members.select(
+        F.col(label).alias("label"),
+        F.col(key).alias("key"),
+        F.array(*features).cast("array<double>").alias("vector"),
+        F.lit(1).alias("rows"),
+    )
+    slices = plan_slices(points, ["label"], ["key"], size)
+    counted = running_totals(points, ["label"], ["key"], ["rows"], slices)
     return counted.selectExpr("rows_so_far - 1 AS id", "key", "vector")

@@ -41,6 +41,18 @@ class ColumnRoles:
     categories: tuple[str, ...]
     identifiers: tuple[str, ...] = ()
 
+    @classmethod
+    def infer(cls, rows: DataFrame, identifiers: Sequence[str] = ()) -> "ColumnRoles":
+        """Take text, and numbers with only a few distinct values, as categories."""
+        others, texts = rows.drop(*identifiers), text_columns(rows.schema)
+        numeric = tuple(
+            name
+            for name, _, distinct in approximate_distinct_counts(others).collect()
+            if name not in texts and distinct > MAX_NUMBER_CATEGORIES
+        )
+        categories = tuple(name for name in others.columns if name not in numeric)
+        return cls(numeric, categories, tuple(identifiers))
+
     @property
     def all(self) -> tuple[str, ...]:
         return (*self.identifiers, *self.categories, *self.numeric)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.columns import SCORE
 from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.labels import DEFAULT_CUT, decision
+from txnrisk.functions.numbers import is_constant
 from txnrisk.models.fraud_model import FraudModel
 from txnrisk.sources.batch_log import BatchLog
 from txnrisk.streaming.runner import append_once, start
@@ -58,18 +59,17 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer every ``request_id`` exactly once, however late or often it is delivered.
 
-    The state remembers in which batch each request was first seen, and never expires; give a
-    long-running service the RocksDB state store. An aggregate does this instead of
-    ``dropDuplicates`` because it merges a storm of redeliveries before they are shuffled.
+    The state remembers the times of the first and last batch that held each request, and never
+    expires. Unlike ``dropDuplicates``, this aggregate merges a storm of redeliveries before they
+    are shuffled.
     """
-    batch_time = F.current_timestamp()
     seen = (
         score_requests(requests, model)
-        .withColumn("seen", batch_time)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("request_id")
-        .agg(F.max(SCORE).alias(SCORE), F.min("seen").alias("first_seen"))
+        .agg(F.max(SCORE).alias(SCORE), is_constant("batch_time").alias("is_new"))
     )
-    answers = seen.where(F.col("first_seen") == batch_time).select(
+    answers = seen.where("is_new").select(
         "request_id",
         F.when(F.col(SCORE).isNull(), "invalid").otherwise("scored").alias("status"),
         SCORE,
