@@ -22,6 +22,12 @@ def test_running_totals_match_a_loop(spark, at_any_size):
     assert Counter(map(tuple, summed.collect())) == Counter(expected)
 
 
+def test_slices_follow_orders_that_doubles_cannot_tell_apart(spark, as_if_huge):
+    columns = [f"{2**62} + id div 2 AS nanos", "decimal(id % 2 - id div 2) AS tie", "1 AS n", "id"]
+    summed = running_totals(spark.range(100).selectExpr(*columns), [], ["nanos", "tie"], ["n"])
+    assert sorted(summed.select("id", "n_so_far").collect()) == [(n, n + 1) for n in range(100)]
+
+
 def test_only_oversized_groups_are_cut_and_their_slices_are_even(spark):
     # The hot group's order values bunch up, so equal ranges would not give equal slices.
     columns = ["if(id % 3 = 0, -1, id % 100) AS key", "pow(id, 8) AS place"]

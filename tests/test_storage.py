@@ -101,7 +101,7 @@ def test_a_scratch_table_lives_in_the_shared_folder_and_takes_nothing_else_with_
     assert set(folder.iterdir()) == before
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -13,7 +13,7 @@ def as_column(value: Column | str) -> Column:
 
 def constant(value: list | dict, ddl: str) -> Column:
     """A large constant, handed to Spark in one piece and parsed once while planning."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
+    return F.from_json(F.lit(json.dumps(value, default=str)), ddl)
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -14,7 +14,7 @@ from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation, rank_models
 from txnrisk.operators.splits import SUBSET, fitting_part, holdout_part, stratified_holdout
-from txnrisk.session import concurrently, together
+from txnrisk.session import actions_at_once, concurrently, together
 from txnrisk.sources.outputs import JobOutput
 
 FINAL_MODEL = "final_model"
@@ -129,6 +129,7 @@ def compare_models(
             output.spark,
             lambda name: write_model(candidates[name].fit(training_set), name, output),
             candidates,
+            actions_at_once(output.spark, training_set.size),
         )
     scores = score_with_each(dict(zip(candidates, reloaded)), test, [recipe.key, recipe.label])
     quality = Evaluation(output.save("test_scores", scores), [MODEL], label=recipe.label)

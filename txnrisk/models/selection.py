@@ -17,7 +17,7 @@ from txnrisk.models.fraud_model import FraudModel
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
 from txnrisk.operators.splits import FOLD, stratified_folds
-from txnrisk.session import concurrently
+from txnrisk.session import actions_at_once, concurrently
 from txnrisk.sources.formats import require_columns
 
 MODEL = "model_name"
@@ -49,7 +49,9 @@ class CrossValidation(ExitStack):
     def scores(self, candidates: Mapping[Name, Classifier], column: str = MODEL) -> DataFrame:
         """Per candidate, named in ``column``, each row's score from a model that did not see it."""
         fits = [fit for fit in product(candidates.values(), self._folds) if fit not in self._models]
-        self._models.update(zip(fits, concurrently(self._rows.sparkSession, self._fit, fits)))
+        spark = self._rows.sparkSession
+        at_once = actions_at_once(spark, self._training_sets[0].size)
+        self._models.update(zip(fits, concurrently(spark, self._fit, fits, at_once)))
         scored_folds = (
             score_with_each(
                 {name: self._models[settings, fold] for name, settings in candidates.items()},

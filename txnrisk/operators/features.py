@@ -61,6 +61,7 @@ def history_features(
         names.DISTANCE_BY_MERCHANT: (has_merchant, _place("_before_here")),
     }
     keep = keep or [name for name in history.input_columns if name not in features]
+    # The finished features pass through the many steps of the distances as a single column.
     simple = F.struct(*[formulas[name].alias(name) for name in features if name not in journeys])
     rows = history.context(keep).select(
         "_row",

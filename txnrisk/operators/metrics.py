@@ -50,6 +50,7 @@ class Evaluation:
         self.by = list(by)
         self.label = label
         self.cut = cut
+        self._scored = scored
         usable = scored.where(is_labelled(label) & finite(score).isNotNull())
         self._rows = usable.select(*by, F.col(label).cast("int"), finite(score).alias(SCORE))
 
@@ -61,7 +62,9 @@ class Evaluation:
         least that score, and with ``_total`` any score.
         """
         falling = self._rows.withColumn("_depth", -F.col(SCORE))
-        return self._climb(falling, plan_slices(falling, self.by, ["_depth"]))
+        # An upper bound will do, and an unfiltered table is counted without reading a column.
+        slices = plan_slices(falling, self.by, ["_depth"], row_count=self._scored.count())
+        return self._climb(falling, slices)
 
     def ranking_metrics(self) -> DataFrame:
         """ROC AUC, average precision (``aucpr``) and ``ks``, and all the ``decision_metrics``."""

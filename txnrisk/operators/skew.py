@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import constant, evaluated_once
@@ -36,31 +36,38 @@ SAMPLES_PER_SLICE = 64
 class Slices:
     """Where the oversized groups of a table are cut.
 
-    ``cuts`` maps the hash of each such group to the order values at which its slices begin.
+    A row's ``key`` is a struct of its ``group``, as a hash, and its order values. ``cuts`` maps
+    each oversized group to the keys at which its slices begin. Two groups with one hash are merely
+    cut at the same places.
     """
 
-    group: Column
-    position: Sequence[Column]
-    cuts: dict[int, list[tuple[float, ...]]]
+    key: Column
+    key_type: str
+    cuts: dict[int, list[Row]]
 
     @classmethod
     def none(cls) -> "Slices":
         """For a table whose groups are known to be small."""
-        return cls(F.lit(0), [], {})
+        return cls(F.struct(F.lit(0).alias("group")), "struct<group: int>", {})
 
     @property
     def is_cut(self) -> Column:
         """Whether the row's group is one of the oversized ones."""
-        return self.group.isin(list(self.cuts))
+        return self.key["group"].isin(list(self.cuts))
 
     @property
     def number(self) -> Column:
         """The row's slice. It never falls along a group's order, and is 0 in uncut groups."""
         if not self.cuts:
             return F.lit(0)
-        starts = sorted({(group, *start) for group, cuts in self.cuts.items() for start in cuts})
-        key = F.array(self.group.cast("double"), *self.position)
-        return F.when(self.is_cut, _count_at_or_below(starts, key)).otherwise(0)
+        starts = sorted({start for cuts in self.cuts.values() for start in cuts})
+        ascending = constant([start.asDict() for start in starts], f"array<{self.key_type}>")
+        passed = _count_at_or_below(ascending, len(starts), self.key)
+        return F.when(self.is_cut, passed).otherwise(0)
+
+    @property
+    def most_per_group(self) -> int:
+        return 1 + max(map(len, self.cuts.values()), default=0)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -84,20 +91,16 @@ def plan_slices(
     if row_count <= slice_rows:
         return Slices.none()
 
-    # 52 bits fit a double. Two groups with one hash are merely cut at the same places.
-    group = F.shiftright(F.xxhash64(F.lit(0), *by), 12)
-    position = [as_number(F.col(name), rows.schema[name].dataType).cast("double") for name in order]
+    position = [as_number(F.col(name), rows.schema[name].dataType).alias(name) for name in order]
+    key = F.struct(F.xxhash64(F.lit(0), *by).alias("group"), *position)
+    keys = rows.select(key.alias("key")).select("key.*")
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sampled = defaultdict(list)
-    for key, *place in rows.select(group, *position).sample(stride / slice_rows, 0).collect():
-        if None not in place:
-            sampled[key].append(tuple(place))
-    cuts = {
-        key: sorted(places)[stride::stride]
-        for key, places in sampled.items()
-        if len(places) > stride
-    }
-    return Slices(group, position, cuts)
+    for row in keys.sample(stride / slice_rows, 0).dropna().collect():
+        sampled[row.group].append(row)
+    cuts = {group: sorted(own)[stride::stride] for group, own in sampled.items()}
+    oversized = {group: starts for group, starts in cuts.items() if starts}
+    return Slices(key, keys.schema.simpleString(), oversized)
 
 
 def running_totals(
@@ -164,8 +167,8 @@ class LookupTable:
         """Left-join the table to ``rows``; a null key matches nothing.
 
         A small table is broadcast. A larger one is shuffled, with the rows of each frequent key
-        spread over as many copies of its entry as they would fill slices. Those keys are looked
-        for in ``source``, if given: a table with the same keys that is cheaper to read.
+        spread over many copies of its entry. Those keys are looked for in ``source``, if given: a
+        table with the same keys that is cheaper to read.
         """
         columns = [*rows.columns, *(name for name in self.table.columns if name not in self.on)]
         if self.fits_broadcast:
@@ -176,7 +179,7 @@ class LookupTable:
         table = self.table.withColumns(
             {name: F.col(name).cast(rows.schema[name].dataType) for name in self.on}
         )
-        copies = _slice_count(slices)
+        copies = F.when(slices.is_cut, slices.most_per_group).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), copies))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(repeated.hint("merge"), [*self.on, "_salt"], "left").select(*columns)
@@ -187,20 +190,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     return LookupTable(table, on).attach_to(rows)
 
 
-def _slice_count(slices: Slices) -> Column:
-    counts = {group: len(cuts) + 1 for group, cuts in slices.cuts.items()}
-    of_group = F.element_at(constant(counts, "map<string, bigint>"), slices.group.cast("string"))
-    return F.when(slices.is_cut, of_group).otherwise(1)
-
-
-def _count_at_or_below(ascending: list[tuple[float, ...]], key: Column) -> Column:
-    """Binary search: how many of the ``ascending`` keys are at most ``key``."""
-    keys = constant(ascending, "array<array<double>>")
-    strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
+def _count_at_or_below(ascending: Column, size: int, key: Column) -> Column:
+    """Binary search: how many of the ``size`` elements of a sorted array are at most ``key``."""
+    strides = F.lit([2**power for power in reversed(range(size.bit_length()))])
 
     def search(key: Column) -> Column:
         def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(keys, passed + stride - 1) <= key, stride).otherwise(0)
+            probed = F.get(ascending, passed + stride - 1)
+            return passed + F.when(probed <= key, stride).otherwise(0)
 
         return F.aggregate(strides, F.lit(0), advance)
 

@@ -45,16 +45,29 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return max(1, busy, math.ceil(row_count / MAX_PARTITION_ROWS))
 
 
+def actions_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many jobs over that many rows fill the cores. More would only compete for memory."""
+    needed = 3 * spark.sparkContext.defaultParallelism // partitions_for(spark, row_count)
+    return max(2, min(needed, MAX_CONCURRENT_ACTIONS))
+
+
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Apply ``action`` to every item in threads, so that their Spark jobs share the cluster.
 
-    Results keep the order of ``items``. The threads inherit the caller's job group and tags.
+    Results keep the order of ``items``. The threads inherit the caller's job group and tags, and
+    after a failure the items not yet started are abandoned.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
