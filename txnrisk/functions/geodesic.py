@@ -47,7 +47,8 @@ def with_distance_km(rows: DataFrame, name: str, start: Place, end: Place) -> Da
     # Named steps are computed once each; as one expression they would repeat exponentially often.
     solved = mirrored.selectExpr(
         "*",
-        *_reduced_latitudes(),
+        *_reduced_latitude(1),
+        *_reduced_latitude(2),
         *_path_spanning("_lon", step=1),
         *_path_spanning(f"_lon + {_rough_lag('_sin_az1', '_arc1')}", step=2),
         *_path_spanning(f"_lon + {_rough_lag('_sin_az2', '_arc2')}", step=3),
@@ -64,16 +65,10 @@ def with_distance_km(rows: DataFrame, name: str, start: Place, end: Place) -> Da
     return solved.select(*rows.columns, distance.alias(name))
 
 
-def _reduced_latitudes() -> list[str]:
-    return [
-        formula
-        for place in (1, 2)
-        for formula in (
-            f"{1 - FLATTENING!r}D * tan(radians(_lat{place})) AS _tan{place}",
-            f"1 / sqrt(1 + _tan{place} * _tan{place}) AS _cos{place}",
-            f"_tan{place} * _cos{place} AS _sin{place}",
-        )
-    ]
+def _reduced_latitude(place: int) -> list[str]:
+    tangent = f"({1 - FLATTENING!r}D * tan(radians(_lat{place})))"
+    secant = f"sqrt(1 + pow({tangent}, 2))"
+    return [f"{tangent} / {secant} AS _sin{place}", f"1 / {secant} AS _cos{place}"]
 
 
 def _rough_lag(sin_az: str, arc: str) -> str:
@@ -84,13 +79,14 @@ def _rough_lag(sin_az: str, arc: str) -> str:
 
 def _path_spanning(omega: str, step: int) -> list[str]:
     """The great circle between the two latitudes that spans the longitude ``omega``."""
+    east, along = f"_east{step}", f"_along{step}"
+    sin_arc = f"sqrt(pow({east}, 2) + pow(_cos1 * _sin2 - _sin1 * {along}, 2))"
     return [
         f"{omega} AS _omega{step}",
-        f"_cos2 * sin(_omega{step}) AS _east{step}",
-        f"_cos2 * cos(_omega{step}) AS _along{step}",
-        f"sqrt(pow(_east{step}, 2) + pow(_cos1 * _sin2 - _sin1 * _along{step}, 2)) AS _side{step}",
-        f"atan2(_side{step}, _sin1 * _sin2 + _cos1 * _along{step}) AS _arc{step}",
-        f"_cos1 * _east{step} / greatest(_side{step}, 1e-300) AS _sin_az{step}",
+        f"_cos2 * sin({omega}) AS {east}",
+        f"_cos2 * cos({omega}) AS {along}",
+        f"atan2({sin_arc}, _sin1 * _sin2 + _cos1 * {along}) AS _arc{step}",
+        f"_cos1 * {east} / greatest({sin_arc}, 1e-300) AS _sin_az{step}",
     ]
 
 

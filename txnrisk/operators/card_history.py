@@ -152,7 +152,7 @@ class CardHistory:
             )
         )
         carried = at_merchant.unionByName(anywhere, allowMissingColumns=True)
-        return carried.where(f"{SLICE} IS NOT NULL")
+        return carried.where(f"{SLICE} IS NOT NULL AND (_payments > 0 OR _later_payments > 0)")
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:

@@ -22,11 +22,16 @@ TEST_SHARE = 0.2
 HOLDOUT_SHARE = 0.3
 
 
-def ordered_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE) -> DataFrame:
-    """Add ``split_name``: 'test' for the ``ceil(test_share * n)`` highest keys, else 'train'."""
+def split_name(rows: DataFrame, key: str, test_share: float = TEST_SHARE) -> Column:
+    """'test' for the ``ceil(test_share * n)`` highest keys of the n rows, else 'train'."""
     _check_share(test_share)
     first_test = split_points(rows, {key: F.col(key)}, [1 - test_share]).get(key, [None])[0]
-    return rows.withColumn(SPLIT, F.when(F.col(key) < first_test, "train").otherwise("test"))
+    return F.when(F.col(key) < first_test, "train").otherwise("test")
+
+
+def ordered_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """The rows with their ``split_name``."""
+    return rows.withColumn(SPLIT, split_name(rows, key, test_share))
 
 
 def training_part(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from txnrisk import columns as names
 from txnrisk.operators import binning, distributions
 from txnrisk.operators.card_history import CardHistory
 from txnrisk.operators.features import history_features
-from txnrisk.operators.splits import SPLIT, training_part
-from txnrisk.plans.features import split_transactions
+from txnrisk.operators.splits import SPLIT, split_name, training_part
+from txnrisk.session import together
 from txnrisk.sources.tables import MODEL_INPUTS, TRANSACTIONS
 from txnrisk.sources.workspace import materialize
 
@@ -72,8 +72,13 @@ def _featured(
     """Only the wanted columns of the feature sets, so that the others are never computed."""
     derived = [name for name in features if name in names.HISTORY_FEATURES]
     raw = [name for name in features if name not in derived]
-    history = CardHistory.of(split_transactions(spark, data_dir))
-    return history_features(history, derived, keep=[SPLIT, *keep, *raw])
+    rows = TRANSACTIONS.read(spark, data_dir)
+    part, featured = together(
+        spark,
+        lambda: split_name(rows, "txn_id"),
+        lambda: history_features(CardHistory.of(rows), derived, keep=["txn_id", *keep, *raw]),
+    )
+    return featured.withColumn(SPLIT, part).drop("txn_id")
 
 
 def _violin_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ MAX_PARTITION_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Otherwise Spark formats the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Streaming state here never expires, so it is kept on disk rather than on the heap.
