@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructT
 
 from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import exact_mean, finite, is_constant, null_non_finite
-from txnrisk.functions.stacking import stack_numbers
+from txnrisk.functions.stacking import stack_columns, stack_numbers
 from txnrisk.operators.quantiles import SKETCH_ACCURACY, column_percentiles
 from txnrisk.sources.formats import small_table
 
 COLUMN = "column_name"
+VALUE = ("whole", "number", "text")
 
 PERCENTILES = {"p05": 5, "p25": 25, "p50": 50, "p75": 75, "p95": 95}
 HISTOGRAM_BINS = 10
@@ -98,7 +100,7 @@ def value_counts(rows: DataFrame) -> DataFrame:
         else:
             text = F.col(field.name)
         cells += [F.lit(field.name), whole.cast("long"), number.cast("double"), text.cast("string")]
-    keys = [COLUMN, "whole", "number", "text"]
+    keys = [COLUMN, *VALUE]
     stacked = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias(*keys))
     return stacked.groupBy(*keys).agg(F.count("*").alias("value_count"))
 
@@ -138,29 +140,37 @@ def text_columns(schema: StructType) -> list[str]:
 def top_values(counts: DataFrame, roles: ColumnRoles, length: int = TOP_VALUES) -> DataFrame:
     """The most frequent values of every column, and the extreme ones of the numeric columns.
 
-    Spark applies the rank filter before the shuffle too, so each task sends only its own leaders.
+    Cheap bounds rule out nearly all values before they are ranked. Spark applies the rank filter
+    before the shuffle too, so each task sends only its own leaders.
     """
     present = counts.where(_is_present())
-    lists = F.when(F.col(COLUMN).isin(*roles.numeric), F.lit(["frequent", "smallest", "largest"]))
+    is_numeric, value = F.col(COLUMN).isin(*roles.numeric), _as_double()
+    may_be_small = ~(value > F.col("low")).eqNullSafe(True)
+    may_be_large = ~(value < F.col("high")).eqNullSafe(True)
+    # A value that occurs once can be among the most frequent only by being one of the smallest.
+    may_be_frequent = (F.col("value_count") >= F.greatest("often", F.lit(2))) | may_be_small
+    lists = F.array(
+        F.when(may_be_frequent, "frequent"),
+        F.when(is_numeric & may_be_small, "smallest"),
+        F.when(is_numeric & may_be_large, "largest"),
+    )
     is_largest = F.col("list_name") == "largest"
-    order = [
+    best_first = Window.partitionBy(COLUMN, "list_name").orderBy(
         F.when(F.col("list_name") == "frequent", F.col("value_count")).desc(),
         F.when(is_largest, F.col("whole")).desc(),
         F.when(is_largest, F.col("number")).desc(),
-        "whole",
-        "number",
-        "text",
-    ]
-    rank = F.row_number().over(Window.partitionBy(COLUMN, "list_name").orderBy(*order))
+        *VALUE,
+    )
     leaders = (
-        present.withColumn("list_name", F.explode(lists.otherwise(F.lit(["frequent"]))))
-        .withColumn("list_rank", rank)
+        present.join(_one_row_per_column(_entry_bounds(present, length)), COLUMN)
+        .withColumn("list_name", F.explode(lists))
+        .where(F.col("list_name").isNotNull())
+        .withColumn("list_rank", F.row_number().over(best_first))
         .where(F.col("list_rank") <= length)
     )
-    totals = present.groupBy(COLUMN).agg(F.sum("value_count").alias("total"))
     is_identifier = F.col(COLUMN).isin(*roles.identifiers)
     digits = F.coalesce(F.col("whole").cast("string"), F.col("number").cast("string"))
-    return leaders.join(_one_row_per_column(totals), COLUMN).select(
+    return leaders.select(
         COLUMN,
         "list_name",
         "list_rank",
@@ -219,28 +229,24 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms with their empty bins. A constant column has a single bin."""
     values = stack_numbers(rows, columns, COLUMN).dropna()
-    extremes = values.groupBy(COLUMN).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("total")
-    )
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    last = F.when(low < high, bins - 1).otherwise(0)
-    place = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, high - low)), last)
-    filled = (
-        values.join(_one_row_per_column(extremes), COLUMN)
-        .groupBy(*extremes.columns, place.cast("int").alias("bin_no"))
-        .count()
-        .groupBy(*extremes.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct(bin_no, "count"))).alias("count_by_bin"))
-    )
-    value_count = F.zeroifnull(F.try_element_at("count_by_bin", bin_no))
-    upper_edge = F.when(bin_no < last, low + (bin_no + 1) * (high - low) / bins).otherwise(high)
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last))).select(
-        COLUMN,
-        bin_no,
-        (low + bin_no * (high - low) / bins).alias("lower_edge"),
-        upper_edge.alias("upper_edge"),
-        value_count.alias("value_count"),
-        (value_count / F.col("total")).alias("value_share"),
+    extremes = values.groupBy(COLUMN).agg(F.min("value"), F.max("value"), F.count("*")).collect()
+    layout, bin_numbers = [], dict.fromkeys(columns, F.lit(None).cast("int"))
+    for name, low, high, total in extremes:
+        starts = [low + n * (high - low) / bins for n in range(bins if low < high else 1)]
+        edges = enumerate(pairwise([*starts, high]))
+        layout += [(name, number, lower, upper, total) for number, (lower, upper) in edges]
+        place = F.floor((finite(name) - low) * bins / ((high - low) or 1)).cast("int")
+        bin_numbers[name] = F.when(place >= bins, bins - 1).otherwise(place)
+
+    binned = stack_columns(rows, bin_numbers, COLUMN).withColumnRenamed("value", "bin_no")
+    one_row_per_bin = F.broadcast(binned.groupBy(COLUMN, "bin_no").count())
+    schema = f"{COLUMN} string, bin_no int, lower_edge double, upper_edge double, total long"
+    return (
+        small_table(rows.sparkSession, layout, schema)
+        .join(one_row_per_bin, [COLUMN, "bin_no"], "left")
+        .withColumn("value_count", F.zeroifnull("count"))
+        .withColumn("value_share", F.col("value_count") / F.col("total"))
+        .drop("count", "total")
     )
 
 
@@ -293,7 +299,28 @@ def approximate_percentiles(
     )
 
 
+def _entry_bounds(present: DataFrame, length: int) -> DataFrame:
+    """Each column's ``total``, and how ``low``, ``high`` or ``often`` a listed value must be.
+
+    The values are dealt into as many piles as a list is long. Every pile has a best value, so no
+    value worse than the worst of those is listed. With an empty pile the bounds are null.
+    """
+    pile = F.pmod(F.xxhash64(*VALUE), F.lit(length))
+    piles = present.groupBy(COLUMN, pile).agg(
+        F.sum("value_count").alias("total"),
+        F.min(_as_double()).alias("low"),
+        F.max(_as_double()).alias("high"),
+        F.max("value_count").alias("often"),
+    )
+    worst = {"low": F.max("low"), "high": F.min("high"), "often": F.min("often")}
+    return piles.groupBy(COLUMN).agg(
+        F.sum("total").alias("total"),
+        *[F.when(F.count("*") == length, bound).alias(name) for name, bound in worst.items()],
+    )
+
+
 def _one_row_per_column(table: DataFrame) -> DataFrame:
+    """Mark a table whose size depends only on the number of profiled columns."""
     return F.broadcast(table)
 
 
