@@ -4,6 +4,7 @@ from dataclasses import astuple, dataclass
 
 LABEL = "is_fraud"
 SCORE = "score"
+PREDICTION = "prediction"
 
 TIME_GAP = "time_between_transactions"
 TIME_GAP_BY_MERCHANT = "time_between_transactions_by_merchant"
@@ -28,7 +29,8 @@ HISTORY_FEATURES = (
     DISTANCE,
     DISTANCE_BY_MERCHANT,
 )
-MODEL_FEATURES = (*PASS_THROUGH_FEATURES, *HISTORY_FEATURES, MERCHANT_WOE)
+DERIVED_FEATURES = (*HISTORY_FEATURES, MERCHANT_WOE)
+MODEL_FEATURES = (*PASS_THROUGH_FEATURES, *DERIVED_FEATURES)
 
 
 @dataclass(frozen=True)

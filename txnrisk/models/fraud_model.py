@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.columns import SCORE
+from txnrisk.columns import PREDICTION, SCORE
 from txnrisk.functions.expressions import double_sql
 from txnrisk.functions.labels import prediction
 from txnrisk.functions.numbers import exact_mean, sigmoid
@@ -55,7 +55,7 @@ class FraudModel(ABC):
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add ``score`` and the hard label ``prediction``. Refuses rows that lack a feature."""
         scored = require_columns(rows, self.features).withColumn(prefix + SCORE, self.probability())
-        return scored.withColumn(f"{prefix}prediction", prediction(prefix + SCORE))
+        return scored.withColumn(prefix + PREDICTION, prediction(prefix + SCORE))
 
 
 @dataclass(frozen=True)

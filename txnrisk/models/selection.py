@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, SCORE
+from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import prediction
 from txnrisk.models.classifiers import Classifier, settings_json
@@ -80,7 +80,7 @@ def score_with_each(
     scored = rows.select(*keep, scores.alias("_scores"))
     scored = scored.select(*keep, F.posexplode_outer("_scores").alias("_place", SCORE))
     name = F.lit(list(models))[F.col("_place")]
-    return scored.select(name.alias(column), *keep, SCORE, prediction(SCORE).alias("prediction"))
+    return scored.select(name.alias(column), *keep, SCORE, prediction(SCORE).alias(PREDICTION))
 
 
 def fold_metrics(scores: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:

@@ -7,7 +7,7 @@ boosting rounds, and ``folds=10`` for the usual cross-validation.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, SCORE
+from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.jobs.modelling import (
     FINAL_MODEL,
     write_cross_validation,
@@ -158,4 +158,4 @@ def _fit_trees(
 def _unseen_scores(spark: SparkSession, data_dir: str, kind: str, rounds: int | None) -> DataFrame:
     model, test = _fit_trees(spark, data_dir, kind, rounds)
     tree_count = F.lit(model.tree_count).alias("tree_count")
-    return model.score(test).select("row_id", LABEL, SCORE, "prediction", tree_count)
+    return model.score(test).select("row_id", LABEL, SCORE, PREDICTION, tree_count)
