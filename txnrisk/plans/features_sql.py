@@ -161,7 +161,7 @@ SELECT confidence, count(*) FILTER (flagged) AS flagged_count,
        coalesce(sum(amount) FILTER (flagged AND is_fraud = 0), 0) AS legit_amount
 FROM (SELECT *, is_fraud IN (0, 1) AND has_both
                 AND amount - (mean_before + confidence * std_before) > 1e-6 AS flagged
-      FROM (SELECT *, unnest([1, 2, 3]) AS confidence FROM ({HISTORIES})))
+      FROM (SELECT unnest([1, 2, 3]) AS confidence) LEFT JOIN ({HISTORIES}) ON true)
 GROUP BY confidence
 """
 
