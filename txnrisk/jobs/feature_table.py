@@ -1,6 +1,6 @@
 """A stored table of history features that grows as batches of transactions arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,16 @@ class FeatureTable:
         self.columns = columns
         self._log = BatchLog(spark, folder, {"summaries": merge_summaries}, merge_every)
 
-    def add(self, batch: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def add(
+        self,
+        batch: DataFrame,
+        keep: Sequence[str] = (),
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Store the features of the batch's new rows, whose keys must exceed all stored ones.
 
-        ``finish`` turns the feature rows into something else to store, such as decisions. It must
-        keep the key column.
+        A feature row has the key, the card and any other columns to ``keep``. ``finish`` turns
+        those rows into something else to store, such as decisions, and must leave the key.
         """
         stored_up_to = self._log.last_batch()
         new_rows, count, highest = self._new_rows(batch, stored_up_to)
@@ -49,7 +54,8 @@ class FeatureTable:
         summaries = self._log.write(number, "summaries", history.summaries())
         if stored_up_to is not None:
             history = history.continuing(self._log.read("summaries"), summaries)
-        featured = history_features(history, look_ahead=False)
+        kept = [self.columns.key, self.columns.card, *keep]
+        featured = history_features(history, keep=list(dict.fromkeys(kept)), look_ahead=False)
         self._log.write(number, "rows", finish(featured) if finish else featured)
         self._log.finish(number)
 

@@ -32,7 +32,7 @@ def start_card_features(
     columns: TransactionColumns = DEFAULT_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving transaction with its history features to the table in ``folder``."""
+    """Append each arriving transaction's key, card and features to the table in ``folder``."""
     table = FeatureTable(transactions.sparkSession, folder, columns)
     return start(transactions, "append", lambda batch, _: table.add(batch), folder, interval)
 
@@ -49,13 +49,14 @@ def start_decisions(
     """Append each arriving transaction's key, score and decision to the table in ``folder``."""
     encoder = woe_encoder(encoding, columns.merchant)
     table = FeatureTable(transactions.sparkSession, folder, columns)
+    raw_features = [name for name in model.features if name in transactions.columns]
 
     def store(batch: DataFrame, _: int) -> None:
         def to_decisions(featured: DataFrame) -> DataFrame:
             scored = model.score(encoder.attach_to(featured, source=batch))
             return scored.select(columns.key, SCORE, decision(SCORE, cut).alias("decision"))
 
-        table.add(batch, to_decisions)
+        table.add(batch, [columns.merchant, *raw_features], to_decisions)
 
     return start(transactions, "append", store, folder, interval)
 

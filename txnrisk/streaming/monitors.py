@@ -16,10 +16,11 @@ from txnrisk.operators.decisions import decision_totals
 from txnrisk.operators.upsert import latest_per_key
 from txnrisk.operators.woe import class_counts, load_woe, save_woe, with_woe
 from txnrisk.sources.batch_log import BatchLog
-from txnrisk.sources.files import join
+from txnrisk.sources.files import Location, join
 from txnrisk.streaming.runner import append_once, start
 
-ENCODING = "merchant_woe.json"
+ENCODINGS = ("merchant_woe_a.json", "merchant_woe_b.json")
+CURRENT_ENCODING = "_CURRENT"
 MODEL_AND_DAY = ["model_name", "score_day"]
 
 
@@ -29,15 +30,23 @@ def start_woe(
     columns: TransactionColumns = DEFAULT_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the saved encoding current. New totals move every weight, so it is rewritten whole."""
+    """Keep the saved encoding current.
+
+    New totals move every weight, so each batch saves the whole encoding. It goes to the one of two
+    folders that readers are not using, and only then are they pointed to it.
+    """
+    pointer = Location(transactions.sparkSession, join(folder, CURRENT_ENCODING))
 
     def store(counts: DataFrame, _: int) -> None:
+        in_use = pointer.read_text() if pointer.exists() else None
+        spare = next(name for name in ENCODINGS if name != in_use)
         # The counts are read twice, and reading them again would update the state again.
         counts.persist().count()
         try:
-            save_woe(with_woe(counts), join(folder, ENCODING))
+            save_woe(with_woe(counts), join(folder, spare))
         finally:
             counts.unpersist()
+        pointer.write_text(spare)
 
     counts = class_counts(transactions, [columns.merchant], columns.label)
     return start(counts, "complete", store, folder, interval)
@@ -46,7 +55,9 @@ def start_woe(
 def read_woe(
     spark: SparkSession, folder: str, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
-    return load_woe(spark, join(folder, ENCODING), columns.merchant)
+    """The latest complete encoding. It stays in place until two more batches have come."""
+    current = Location(spark, join(folder, CURRENT_ENCODING)).read_text()
+    return load_woe(spark, join(folder, current), columns.merchant)
 
 
 def start_daily_decisions(
