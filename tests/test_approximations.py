@@ -85,6 +85,12 @@ def test_ranking_metrics(spark, data_dir):
     assert_metrics_close(evaluation.ranking_metrics_approx(spark, data_dir), exact)
 
 
+def test_with_too_many_groups_to_sketch_none_is_left_out(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("txnrisk.operators.metrics.MAX_APPROXIMATE_GROUPS", 1)
+    quality = Evaluation(MODEL_SCORES.read(spark, odd_dir), ["model_name"])
+    assert_metrics_close(quality.approximate_ranking_metrics(), quality.ranking_metrics())
+
+
 def test_ranking_metrics_of_scores_that_bunch_up_or_tie(spark):
     scores = spark.range(200_000).selectExpr(
         "id % 2 AS model_name",

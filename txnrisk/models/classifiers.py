@@ -39,7 +39,8 @@ class BoostedTrees:
     rounds: int
     max_depth: int
     learning_rate: float
-    min_leaf_rows: int = 1
+    # Spark ML does not penalise leaf values, so a minimum size is what keeps leaves from noise.
+    min_leaf_rows: int = 10
     row_share: float = 1.0
     feature_share: float = 1.0
     max_bins: int = 32
