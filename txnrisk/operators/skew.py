@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import constant, evaluated_once
 from txnrisk.functions.times import as_number
-from txnrisk.sources.workspace import materialize
+from txnrisk.sources.workspace import ScratchTable
 
 SLICE = "_slice"
 
@@ -153,16 +153,26 @@ def running_totals(
 
 
 class LookupTable:
-    """A table with one row per key and flat columns, which is stored once and measured."""
+    """A table with one row per key and flat columns, which is stored once and measured.
+
+    Leaving a ``with`` block drops the stored table.
+    """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.table = materialize(table)
+        self._stored = ScratchTable(table)
+        self.table = self._stored.rows
         texts = [F.zeroifnull(F.octet_length(name)) for name, k in table.dtypes if k == "string"]
         row_bytes = sum(texts, F.lit(16 * len(table.columns)).cast("long"))
         size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
         self.fits_broadcast = fits_broadcast(table.sparkSession, size)
 
+    def __enter__(self) -> "LookupTable":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._stored.drop()
+
     def attach_to(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Left-join the table to ``rows``; a null key matches nothing.
 

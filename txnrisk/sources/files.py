@@ -17,6 +17,10 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -35,14 +35,32 @@ class ScratchTable:
     """``rows`` computed once into Parquet in the shared folder, for as long as they are needed.
 
     Unlike a cache, the table survives the loss of executors, and later steps read only the
-    columns they need from it.
+    columns they need from it. Joining or grouping it by the ``bucket_by`` column takes no shuffle.
+    A ``with`` block gives the stored rows and drops them at its end.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, bucket_by: str | None = None, **options: str):
         spark = rows.sparkSession
         self._folder = TemporaryFolder(spark, shared_folder(spark))
-        rows.write.mode("append").parquet(self._folder.path)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        writer = rows.write.mode("append").format("parquet").options(**options)
+        if bucket_by is None:
+            writer.save(self._folder.path)
+            self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+            return
+
+        # Only the catalogue can tell a reader about buckets. Once it has, the entry can go.
+        name = f"scratch_{uuid.uuid4().hex}"
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        buckets = min(int(spark.conf.get(limit)) for limit in limits)
+        writer.bucketBy(buckets, bucket_by).saveAsTable(name, path=self._folder.uri)
+        self.rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.drop()
 
     def drop(self) -> None:
         self._folder.remove()
