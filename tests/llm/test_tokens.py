@@ -16,9 +16,10 @@ from tests.llm.corpus import by_id, documents, mixed_texts, table
 from tests.support import physical_plan
 from txnrisk.llm.bpe import decode_documents, encode_documents, id_array
 from txnrisk.llm.huffman import HuffmanCode, code_lengths
-from txnrisk.llm.token_counts import LengthTable, count_tokens
+from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
 from txnrisk.llm.tokenizer import BYTE_BPE, WORD_BPE, WordTokenizer, ids_by_position, tokenizer_file
+from txnrisk.llm.word_table import WordTable
 
 FRAGMENTS = [*"aZ1!'s \n\t\x1c\u00a0\u2003\u0085é\u0301日€Σ", "  ", "'ll", "<|endoftext|>", "<|"]
 SHORT_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
@@ -55,6 +56,14 @@ def test_words_encode_as_their_whole_texts_do(wordwise, library, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == whole_text_ids(library, texts)
 
 
+def test_a_cache_that_overflows_changes_no_ids(path, monkeypatch):
+    monkeypatch.setattr("txnrisk.llm.tokenizer.CACHED_WORDS", 25)
+    tokenizer = WordTokenizer(path)
+    for last in (10, 20, 60, 15, 30, 30):
+        words = pa.array([f"w{n}".encode() * (n % 12 + 1) for n in range(last)], pa.large_binary())
+        assert tokenizer.encode_cached(words) == tokenizer.encode(words)
+
+
 def test_a_tokenizer_whose_words_depend_on_their_place_is_refused(tmp_path):
     config = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text())
     config["pre_tokenizer"]["add_prefix_space"] = True
@@ -106,11 +115,12 @@ def test_token_counts_of_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(BYTE_BPE)).collect() == []
 
 
-def test_the_length_table_tells_all_words_apart():
-    held = [str(number).encode() for number in range(1_000)] + [b"a", b"a\0", b"x" * 15]
-    lengths = LengthTable(pa.array(held), np.arange(len(held)) % 100)
+def test_the_word_table_tells_all_words_apart():
+    held = [str(number).encode() for number in range(1_000)] + [b"a", b"a\0", b"x" * 23]
+    lengths = WordTable(len(held))
+    lengths.add(pa.array(held), np.arange(len(held)) % 100)
     assert lengths.look_up(pa.array(held)).tolist() == [n % 100 for n in range(len(held))]
-    assert set(lengths.look_up(pa.array([b"1000", b"a\0\0", b"x" * 16, b"\0"]))) == {-1}
+    assert set(lengths.look_up(pa.array([b"1000", b"a\0\0", b"x" * 24, b"\0"]))) == {-1}
 
 
 @settings(deadline=None, database=None)

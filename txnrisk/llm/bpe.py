@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from txnrisk.functions.shared import Shared
 from txnrisk.llm.arrays import binaries, offsets_of, pack, raw_bytes, string_hashes, unpack_all
 from txnrisk.llm.texts import rebatched
-from txnrisk.llm.tokenizer import TOKEN_ID, WordTokenizer, ids_by_position
+from txnrisk.llm.tokenizer import BYTE_SPELLING, TOKEN_ID, WordTokenizer, ids_by_position
 from txnrisk.llm.word_chunks import (
     Chunk,
     Message,
@@ -120,10 +120,7 @@ def _piece_table(tokenizer: WordTokenizer) -> pa.RecordBatch:
     if tokenizer.decoder is None:
         pieces = [piece.encode() for piece in vocabulary]
     elif tokenizer.decoder == "ByteLevel":
-        # A visible byte is spelled as itself, and the others as the characters from U+0100 on.
-        hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-        byte_of = {chr(byte): byte for byte in range(256) if byte not in hidden}
-        byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
+        byte_of = {character: byte for byte, character in enumerate(BYTE_SPELLING)}
         pieces = [
             bytes(map(byte_of.get, piece)) if set(piece) <= byte_of.keys() else piece.encode()
             for piece in vocabulary

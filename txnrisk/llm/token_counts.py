@@ -8,17 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.shared import Shared
-from txnrisk.llm.arrays import chained_hash, raw_bytes, row_sums
+from txnrisk.llm.arrays import raw_bytes, row_sums
 from txnrisk.llm.texts import rebatched, with_text_measures
 from txnrisk.llm.tokenizer import TOKEN_ID, WordTokenizer
+from txnrisk.llm.word_table import WordTable, fits_key
 
-TABLE_WORDS = 2**17
-KEY_BYTES = 16
+TABLE_WORDS = 130_000
 
 # The table is fitted on this much text from each of this many places in the corpus.
 SAMPLE_BYTES = 8 * 2**20
@@ -35,7 +34,9 @@ def count_tokens(
     spark, tokenizer = documents.sparkSession, WordTokenizer(tokenizer_path)
     worker_tokenizer = Shared(spark, tokenizer)
     frequent = _frequent_words(documents, text, worker_tokenizer, table_words)
-    table = Shared(spark, LengthTable(frequent, _id_counts(tokenizer.encode(frequent))))
+    frequent_lengths = WordTable(len(frequent))
+    frequent_lengths.add(frequent, _id_counts(tokenizer.encode(frequent)))
+    table = Shared(spark, frequent_lengths)
 
     def count(texts: pa.Array) -> dict:
         words, offsets = worker_tokenizer.value.split(texts)
@@ -52,48 +53,6 @@ def count_tokens(
     return with_text_measures(documents, count, "n_bytes bigint, n_tokens bigint", text)
 
 
-class LengthTable:
-    """Token counts of short words, in an open-addressing table of 17 bytes per slot.
-
-    The key is the word itself, padded and followed by its size, so words are never confused.
-    """
-
-    def __init__(self, words: pa.Array, lengths: np.ndarray):
-        self._keys = np.zeros((2 << len(words).bit_length(), 2), np.uint64)
-        self._lengths = np.full(len(self._keys), -1, np.int8)
-        waiting, keys, slots = self._locate(words)
-        while len(waiting):
-            _, claims = np.unique(slots, return_index=True)
-            claims = claims[self._lengths[slots[claims]] < 0]
-            self._keys[slots[claims]] = keys[claims]
-            self._lengths[slots[claims]] = lengths[waiting[claims]]
-            waiting, keys, slots = (np.delete(part, claims, 0) for part in (waiting, keys, slots))
-            slots = (slots + 1) % len(self._keys)
-
-    def look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's number of tokens, or -1 if the table lacks it."""
-        lengths = np.full(len(words), -1, np.int64)
-        waiting, keys, slots = self._locate(words)
-        while len(waiting):
-            found = (self._keys[slots] == keys).all(axis=1)
-            lengths[waiting[found]] = self._lengths[slots[found]]
-            taken = ~found & (self._lengths[slots] >= 0)
-            waiting, keys, slots = waiting[taken], keys[taken], (slots[taken] + 1) % len(self._keys)
-        return lengths
-
-    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words short enough for a key, their keys, and the slots where their probes start."""
-        data, offsets = raw_bytes(words)
-        sizes = np.diff(offsets)
-        short = np.flatnonzero(sizes < KEY_BYTES)
-        keys = sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[offsets[short]]
-        keys *= np.arange(KEY_BYTES) < sizes[short, None]
-        keys[:, -1] = sizes[short]
-        keys = keys.view(np.uint64)
-        hashes = chained_hash(chained_hash(keys[:, 0], keys[:, 1]), np.uint64(0))
-        return short, keys, (hashes % np.uint64(len(self._keys))).astype(np.int64)
-
-
 def _frequent_words(
     documents: DataFrame, text: str, tokenizer: Shared[WordTokenizer], limit: int
 ) -> pa.Array:
@@ -106,7 +65,7 @@ def _frequent_words(
         first = next(rebatched(batches, "text", SAMPLE_BYTES), None)
         if first is not None:
             words, n = tokenizer.value.split(first["text"])[0].value_counts().flatten()
-            useful = (n.to_numpy() > 1) & (np.diff(raw_bytes(words)[1]) < KEY_BYTES)
+            useful = (n.to_numpy() > 1) & fits_key(words)
             counts = pa.table({"word": words.cast(pa.binary()), "n": n})
             yield from leaders(counts.filter(useful)).to_batches()
 

@@ -4,10 +4,12 @@ BPE never merges across the borders of its pre-tokens. So a text can be cut at a
 and equal words need to be encoded only once. The encoding itself is left to ``tokenizers``.
 """
 
+import codecs
 import json
 import os
 import re
 import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 
 from txnrisk.llm.arrays import binaries, offsets_of, raw_bytes
 from txnrisk.llm.texts import byte_runs
+from txnrisk.llm.word_table import WordTable, fits_key
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -25,8 +28,15 @@ WORD_BPE = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
 WORDS_PER_CALL = 1_024
-CACHED_WORDS = 600_000
-LONGEST_CACHED_WORD = 64
+CACHED_WORDS = 1_000_000
+
+# In a byte-level vocabulary a visible byte is spelled as itself, and the others from U+0100 on.
+HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+BYTE_SPELLING = "".join(
+    chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256)
+)
+# Latin letters with at most a space before them, which surely are one byte-level pre-token.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Normalisers that treat each word on its own, and the pattern of tokenizers that drop white space.
 WORDWISE_NORMALIZERS = (
@@ -63,7 +73,7 @@ class WordTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._borders = _byte_level_borders()
-        self._cache: dict[str, bytes] = {}
+        self._cache: tuple[WordTable, pa.Array] | None = None
 
     @property
     def vocabulary(self) -> dict[str, int]:
@@ -91,6 +101,31 @@ class WordTokenizer:
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The token ids of each word."""
+        if not self.keeps_spaces:
+            return self._through_all_steps(words)
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), PLAIN_WORD)
+        is_other = ~is_plain.to_numpy(zero_copy_only=False)
+        plain, other = words.filter(is_plain), words.filter(is_other)
+        ids = pa.concat_arrays([self._through_merges(plain), self._through_all_steps(other)])
+        return ids.take(pc.inverse_permutation(np.argsort(is_other, kind="stable")))
+
+    def encode_cached(self, words: pa.Array) -> pa.Array:
+        """As ``encode`` for distinct words, remembering short ones. A full cache starts anew."""
+        if self._cache is None or len(self._cache[1]) == CACHED_WORDS:
+            self._cache = WordTable(CACHED_WORDS), pa.array([], pa.large_binary())
+        table, known = self._cache
+        places = table.look_up(words)
+        missing = np.flatnonzero(places < 0)
+        missing = missing[np.argsort(~fits_key(words)[missing], kind="stable")]
+        places[missing] = len(known) + np.arange(len(missing))
+        ids = pa.concat_arrays([known, self.encode(words.take(missing))])
+
+        remembered = missing[fits_key(words)[missing]][: CACHED_WORDS - len(known)]
+        table.add(words.take(remembered), places[remembered])
+        self._cache = table, ids[: len(known) + len(remembered)]
+        return ids.take(places)
+
+    def _through_all_steps(self, words: pa.Array) -> pa.Array:
         ids, lengths = [np.zeros(0, TOKEN_ID)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), WORDS_PER_CALL):
             some = _strings(words[start : start + WORDS_PER_CALL])
@@ -99,20 +134,15 @@ class WordTokenizer:
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         return binaries(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    def encode_cached(self, words: pa.Array) -> pa.Array:
-        """As ``encode``, remembering a bounded number of short words."""
-        keys = _strings(words)
-        ids = list(map(self._cache.get, keys))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        # Frequent words turn up early, so the latest entries are the ones to give way.
-        for _ in range(min(len(self._cache), len(self._cache) + len(missing) - CACHED_WORDS)):
-            self._cache.popitem()
-        encoded = self.encode(words.take(pa.array(missing, pa.int64())))
-        for place, found in zip(missing, encoded.to_numpy(zero_copy_only=False)):
-            ids[place] = found
-            if len(keys[place]) <= LONGEST_CACHED_WORD:
-                self._cache[keys[place]] = found
-        return pa.array(ids, pa.large_binary())
+    def _through_merges(self, pre_tokens: pa.Array) -> pa.Array:
+        """Finished pre-tokens need only the library's BPE model, which takes a third of the time."""
+        data, offsets = raw_bytes(pre_tokens)
+        spelled, _ = codecs.charmap_decode(data.tobytes(), "strict", BYTE_SPELLING)
+        merge, ids, ends = self._library.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in merge(spelled[start:end])]
+            ends.append(len(ids))
+        return binaries(np.array(ids, TOKEN_ID), np.array(ends))
 
     def _special_spans(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         spans = []
@@ -144,7 +174,8 @@ def _keeps_spaces(config: dict) -> bool:
 
     normalizers = steps("normalizer", "normalizers")
     plain = not config["model"].get("dropout") and not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+        any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        or re.search(rf"\s|{PLAIN_WORD}", token["content"])
         for token in config["added_tokens"]
     )
     match steps("pre_tokenizer", "pretokenizers"):
