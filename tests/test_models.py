@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import pairwise_auc
 from txnrisk.columns import MODEL_FEATURES
 from txnrisk.models.classifiers import BoostedTrees, classifier, fit_model, leaves_of
-from txnrisk.models.fraud_model import LinearModel, TreeModel
+from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.leaves import Leaf, LeafBoxes, Split
 from txnrisk.models.preparation import Preparation
 from txnrisk.models.store import load_model, save_model

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from txnrisk.models import selection
 from txnrisk.models.classifiers import Classifier, fit_model
 from txnrisk.models.explain import feature_importances
-from txnrisk.models.fraud_model import FraudModel
+from txnrisk.models.fitted import FittedModel
 from txnrisk.models.selection import FOLDS, MODEL, TRIAL, TRIALS, CrossValidation, score_with_each
 from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
@@ -23,10 +23,10 @@ FINAL_MODEL = "final_model"
 @dataclass(frozen=True)
 class ChosenModel:
     name: str
-    model: FraudModel
+    model: FittedModel
 
 
-def write_model(model: FraudModel, name: str, output: JobOutput) -> FraudModel:
+def write_model(model: FittedModel, name: str, output: JobOutput) -> FittedModel:
     """Save a model under ``name`` and return the copy loaded from there."""
     save_model(output.spark, model, output.path(name))
     return load_model(output.spark, output.path(name))

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
-from txnrisk.models.fraud_model import LinearModel, TreeModel
+from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.leaves import Leaf, Split
 from txnrisk.models.training import Recipe, TrainingSet
 

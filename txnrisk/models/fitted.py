@@ -30,7 +30,7 @@ TERM_SCALE = 2.0**-100
 
 
 @dataclass(frozen=True)
-class FraudModel(ABC):
+class FittedModel(ABC):
     preparation: Preparation
 
     @property
@@ -59,7 +59,7 @@ class FraudModel(ABC):
 
 
 @dataclass(frozen=True)
-class LinearModel(FraudModel):
+class LinearModel(FittedModel):
     weights: tuple[float, ...]
     intercept: float
 
@@ -87,7 +87,7 @@ class LinearModel(FraudModel):
 
 
 @dataclass(frozen=True)
-class TreeModel(FraudModel):
+class TreeModel(FittedModel):
     """``importances`` are the features' shares of the splits' gain, if training recorded them."""
 
     leaves: tuple[Leaf, ...]

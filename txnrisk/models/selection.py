@@ -13,7 +13,7 @@ from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import prediction
 from txnrisk.models.classifiers import Classifier, settings_json
-from txnrisk.models.fraud_model import FraudModel
+from txnrisk.models.fitted import FittedModel
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
 from txnrisk.operators.splits import FOLD, stratified_folds
@@ -42,7 +42,7 @@ class CrossValidation(ExitStack):
         super().__init__()
         self.recipe = recipe
         self._folds = range(folds)
-        self._models: dict[tuple[Classifier, int], FraudModel] = {}
+        self._models: dict[tuple[Classifier, int], FittedModel] = {}
         self._rows = stratified_folds(rows, recipe.key, folds, recipe.label, recipe.seed)
         self._training_sets = concurrently(rows.sparkSession, self._prepare, self._folds)
 
@@ -66,13 +66,13 @@ class CrossValidation(ExitStack):
     def _prepare(self, fold: int) -> TrainingSet:
         return self.enter_context(TrainingSet(self._rows.where(F.col(FOLD) != fold), self.recipe))
 
-    def _fit(self, fit: tuple[Classifier, int]) -> FraudModel:
+    def _fit(self, fit: tuple[Classifier, int]) -> FittedModel:
         settings, fold = fit
         return settings.fit(self._training_sets[fold])
 
 
 def score_with_each(
-    models: Mapping[Name, FraudModel], rows: DataFrame, keep: Sequence[str], column: str = MODEL
+    models: Mapping[Name, FittedModel], rows: DataFrame, keep: Sequence[str], column: str = MODEL
 ) -> DataFrame:
     """One row per model and input row, from a single scan."""
     require_columns(rows, {name for model in models.values() for name in model.features})

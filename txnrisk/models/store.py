@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import Row, SparkSession
 
-from txnrisk.models.fraud_model import FraudModel, LinearModel, TreeModel
+from txnrisk.models.fitted import FittedModel, LinearModel, TreeModel
 from txnrisk.models.leaves import Leaf, Split
 from txnrisk.models.preparation import FeatureScale, Preparation
 from txnrisk.sources.files import Location, join
@@ -32,7 +32,7 @@ LEAF_SCHEMA = """
 MAX_MODEL_ROWS = 1_000_000
 
 
-def save_model(spark: SparkSession, model: FraudModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: FittedModel, folder: str) -> None:
     """Save preprocessing, classifier and feature names, in place of an earlier save."""
     is_linear = isinstance(model, LinearModel)
     description = Location(spark, join(folder, DESCRIPTION))
@@ -57,7 +57,7 @@ def save_model(spark: SparkSession, model: FraudModel, folder: str) -> None:
     description.write_text(json.dumps({"kind": kind, "features": model.features}, indent=2))
 
 
-def load_model(spark: SparkSession, folder: str) -> FraudModel:
+def load_model(spark: SparkSession, folder: str) -> FittedModel:
     """Load whatever kind of model ``save_model`` put into the folder."""
     description = Location(spark, join(folder, DESCRIPTION))
     kind = json.loads(description.read_text() or "{}").get("kind") if description.exists() else None

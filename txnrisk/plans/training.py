@@ -17,7 +17,7 @@ from txnrisk.jobs.modelling import (
 )
 from txnrisk.models import explain
 from txnrisk.models.classifiers import all_classifiers, classifier, fit_model
-from txnrisk.models.fraud_model import LinearModel, TreeModel
+from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.selection import FOLDS, MODEL, CrossValidation
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.splits import ordered_split, testing_part, training_part

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from txnrisk.columns import DEFAULT_COLUMNS, SCORE, TransactionColumns
 from txnrisk.functions.labels import DEFAULT_CUT, decision
 from txnrisk.jobs.feature_table import FeatureTable
-from txnrisk.models.fraud_model import FraudModel
+from txnrisk.models.fitted import FittedModel
 from txnrisk.operators.splits import ordered_batches
 from txnrisk.operators.woe import woe_encoder
 from txnrisk.sources.batch_log import BatchLog
@@ -41,7 +41,7 @@ def start_decisions(
     transactions: DataFrame,
     folder: str,
     encoding: DataFrame,
-    model: FraudModel,
+    model: FittedModel,
     cut: float = DEFAULT_CUT,
     columns: TransactionColumns = DEFAULT_COLUMNS,
     interval: str | None = None,

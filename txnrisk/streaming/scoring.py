@@ -10,7 +10,7 @@ from txnrisk.columns import SCORE
 from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.labels import DEFAULT_CUT, decision
 from txnrisk.functions.numbers import is_constant
-from txnrisk.models.fraud_model import FraudModel
+from txnrisk.models.fitted import FittedModel
 from txnrisk.sources.batch_log import BatchLog
 from txnrisk.streaming.runner import append_once, start
 
@@ -42,7 +42,7 @@ def parse_payload(payload: Column, features: Sequence[str]) -> Column:
     return evaluated_once(parsed, sole_object)
 
 
-def score_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
+def score_requests(requests: DataFrame, model: FittedModel) -> DataFrame:
     """Each request's ``score``, which is null for an invalid payload."""
     features = F.explode(F.array(parse_payload(F.col("payload"), model.features)))
     parsed = requests.select("request_id", features.alias("_features")).select("*", "_features.*")
@@ -53,7 +53,7 @@ def score_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
 def start_scoring(
     requests: DataFrame,
     folder: str,
-    model: FraudModel,
+    model: FittedModel,
     cut: float = DEFAULT_CUT,
     interval: str | None = None,
 ) -> StreamingQuery:
