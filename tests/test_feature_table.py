@@ -1,9 +1,14 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from txnrisk.columns import HISTORY_FEATURES
 from txnrisk.jobs.feature_table import FeatureTable
 from txnrisk.plans.features_sql import HISTORY_FEATURE_TABLE
+from txnrisk.sources.bucket_log import BucketLog
 
 
 def stop(_):
@@ -14,20 +19,20 @@ def test_batches_add_up_despite_stops_and_second_deliveries(
     spark, odd_dir, odd_transactions, as_if_huge, tmp_path
 ):
     def table():
-        return FeatureTable(spark, tmp_path, merge_every=1)
+        return FeatureTable(spark, tmp_path, look_ahead=True, merge_every=1)
 
     first = odd_transactions.where("txn_id < 300")
     second = odd_transactions.where("txn_id BETWEEN 300 AND 700")
     table().add(first)
     with pytest.raises(InterruptedError):
         table().add(odd_transactions.where("txn_id BETWEEN 300 AND 900"), finish=stop)
-    assert table().as_stored().count() == first.count()
+    assert table().read().count() == first.count()
 
     table().add(second.union(second))
     table().add(first)
     table().add(odd_transactions.where("txn_id > 500"))
 
-    stored = table().with_current_totals().select("txn_id", *HISTORY_FEATURES)
+    stored = table().read().select("txn_id", *HISTORY_FEATURES)
     assert_same_rows(stored, run_sql(HISTORY_FEATURE_TABLE, odd_dir))
 
 
@@ -38,7 +43,34 @@ def test_a_row_that_would_rewrite_history_is_refused(spark, odd_transactions, tm
         table.add(odd_transactions)
 
 
-def test_an_empty_first_batch_gives_an_empty_table(spark, odd_transactions, tmp_path):
-    table = FeatureTable(spark, tmp_path)
+def test_a_batch_of_one_card_touches_one_bucket_and_updates_its_stored_totals(
+    spark, odd_transactions, tmp_path, monkeypatch
+):
+    table, read_buckets, opened = FeatureTable(spark, tmp_path, look_ahead=True), BucketLog.read_buckets, []
+    table.add(odd_transactions)
+
+    def recording(*arguments):
+        rows = read_buckets(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    card = odd_transactions.dropna().first().credit_card_number
+    again = odd_transactions.where(F.col("credit_card_number") == card)
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketLog, "read_buckets", recording)
+        table.add(again.withColumn("txn_id", F.col("txn_id") + 10**6))
+    written = tmp_path.glob("batch_100????/*/*/*.parquet")
+    assert opened and len({Path(file).parent.name for file in [*opened, *written]}) == 1
+
+    files = [file.removeprefix("file://") for file in table.read().inputFiles()]
+    stored = pq.read_table(files).to_pandas(integer_object_nulls=True).dropna(subset="credit_card_number")
+    totals = stored.groupby("credit_card_number").txn_id.transform("size")
+    assert list(stored.num_transactions_by_cc) == list(totals)
+    assert (stored.credit_card_number == card).sum() == 2 * again.count()
+
+
+@pytest.mark.parametrize("look_ahead", [False, True])
+def test_an_empty_first_batch_gives_an_empty_table(spark, odd_transactions, tmp_path, look_ahead):
+    table = FeatureTable(spark, tmp_path, look_ahead=look_ahead)
     table.add(odd_transactions.limit(0))
-    assert table.with_current_totals().select(*HISTORY_FEATURES).isEmpty()
+    assert table.read().select(*HISTORY_FEATURES).isEmpty()

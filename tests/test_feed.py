@@ -4,12 +4,12 @@ from itertools import product
 
 from pyspark.sql.types import StructType
 
-from txnrisk.jobs.ingest import ingest_feed, read_delivery
+from txnrisk.jobs.ingest import ingest_feed, merge_feed, read_delivery
 from txnrisk.operators.upsert import ACTION, upsert
 from txnrisk.sources.feed import check_feed
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.outputs import JobOutput, read_output
-from txnrisk.sources.tables import FEED_LINES
+from txnrisk.sources.tables import FEED_LINES, TRANSACTIONS
 
 # Lines made up for the test, each broken in its own way.
 BAD_LINES = {
@@ -58,6 +58,17 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
     assert [row[1:] for row in sorted(parsed)] == records * 2
 
 
+def test_a_correction_keeps_rare_characters_of_its_merchant(spark, tmp_path):
+    names = ["a\0b", "\0", "\uffff", "a\uffff", 'x"\0', "\ufeffa\r"]
+    fields = [*names, '"\0,""\uffff"']
+    records = [(n, "a.csv", n + 2, f"{n},,,{field},1.5,,,,,,1") for n, field in enumerate(fields)]
+    lines = small_table(spark, records, FEED_LINES.schema.toDDL())
+    stored = small_table(spark, [(0, *[None] * 10)], TRANSACTIONS.schema.toDDL())
+    with JobOutput(spark, "merge", tmp_path) as output:
+        merged = merge_feed(stored, lines, output).select("txn_id", "merchant", "amount").collect()
+    assert sorted(merged) == [(n, name, 1.5) for n, name in enumerate([*names, '\0,"\uffff'])]
+
+
 def test_a_delivered_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_path):
     delivery, folder = tmp_path / "delivery", tmp_path / "out"
     delivery.mkdir()

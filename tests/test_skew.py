@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
 from txnrisk.operators.skew import DEFAULT_MIN_SLICE_ROWS, lookup, plan_slices, running_totals
+from txnrisk.session import concurrently
+from txnrisk.sources.files import Location
 from txnrisk.sources.formats import small_table
+from txnrisk.sources.workspace import materialize, scratch_scope
 
 # Half of the rows have one key, and a quarter have none.
 ROWS = [(["hot", None, "hot", f"k{n % 40}"][n % 4], n * 7 % 400, n % 5) for n in range(400)]
@@ -48,3 +51,22 @@ def test_a_lookup_over_the_size_limit_is_salted_instead_of_broadcast(spark, as_i
     rows = small_table(spark, ROWS, SCHEMA)
     plan = physical_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
     assert "Broadcast" not in plan and "_salt" in plan
+
+
+def test_equal_rows_of_a_hot_key_are_joined_in_many_tasks(spark, as_if_huge):
+    rows = spark.range(0, 4_000, 1, 20).selectExpr("least(id, 0) AS key")
+    table = small_table(spark, [(0, 1)], "key long, found int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).sum("found").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(size for _, size in sizes) == 4_000 and max(size for _, size in sizes) <= 2_000
+
+
+def test_a_scope_drops_the_intermediate_tables_of_all_its_threads(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        tables = concurrently(spark, materialize, [spark.range(2), spark.range(3)])
+        files = [file for table in tables for file in table.inputFiles()]
+    assert not any(Location(spark, file).exists() for file in files) and kept.count() == 1

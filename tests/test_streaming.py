@@ -1,4 +1,5 @@
 import math
+import shutil
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from txnrisk.models.store import load_linear_model
+from txnrisk.operators.woe import load_woe
 from txnrisk.plans import streams, streams_sql
 from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.tables import MODEL_SCORES, SCORE_REQUESTS, TRANSACTIONS
 from txnrisk.streaming import monitors, scoring
-from txnrisk.streaming.runner import read_stream
+from txnrisk.streaming.runner import STATE_STORE, read_stream
 
 # Payloads made up for the test, with the values of a and b that they must give; None is invalid.
 PAYLOADS = {
@@ -117,3 +119,19 @@ def test_decisions_resume_with_the_card_histories_intact(spark, odd_dir, tmp_pat
         streams.stream_raw_decisions(spark, odd_dir, tmp_path)
     decisions = streams.stream_raw_decisions(spark, odd_dir, tmp_path)
     assert_same_rows(decisions, run_sql(streams_sql.DECISIONS_ON_ARRIVAL, odd_dir))
+
+
+def test_a_resumed_stream_keeps_its_encoding_after_the_input_grew(spark, odd_dir, tmp_path):
+    data, folder = shutil.copytree(odd_dir, tmp_path / "data"), tmp_path / "out"
+    rows, encodings = pq.read_table(TRANSACTIONS.path(data)).sort_by("txn_id"), []
+    for size in (len(rows) // 2, len(rows)):
+        pq.write_table(rows[:size], TRANSACTIONS.path(data))
+        assert streams.stream_raw_decisions(spark, data, folder).count() == size
+        encodings.append(load_woe(spark, folder / "encoding/merchant_woe.json", "merchant").toArrow())
+    assert_same_rows(*encodings, tolerance=0)
+
+
+def test_stream_state_is_on_disk_in_any_session(spark, odd_dir, tmp_path):
+    streams.stream_score(spark, odd_dir, tmp_path)
+    assert "RocksDB" in (tmp_path / "_checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None

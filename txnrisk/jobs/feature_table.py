@@ -1,27 +1,45 @@
 """A stored table of history features that grows as batches of transactions arrive."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import CARD_COUNT, DEFAULT_COLUMNS, TransactionColumns
-from txnrisk.operators.card_history import CardHistory, card_totals, merge_summaries
+from txnrisk.operators.card_history import CARD, CardHistory, card_totals, merge_summaries
 from txnrisk.operators.features import history_features
 from txnrisk.operators.skew import lookup
-from txnrisk.sources.batch_log import MERGE_EVERY, BatchLog
+from txnrisk.sources.batch_log import MERGE_EVERY
+from txnrisk.sources.bucket_log import NULL_BUCKET, BucketLog
 from txnrisk.sources.formats import require_columns
+from txnrisk.sources.workspace import scratch_scope
+
+# The session setting for the number of card buckets of a new table, and its default.
+CARD_BUCKETS = "spark.txnrisk.cardBuckets"
+DEFAULT_CARD_BUCKETS = 16
 
 # The number of a first batch without rows, which gives the table its columns.
 BELOW_ALL_KEYS = -(2**63)
 
 
+class _NewRows(NamedTuple):
+    rows: DataFrame
+    size: int
+    highest_key: int
+    buckets: set[int]
+
+
 class FeatureTable:
     """Features of all transactions so far, computed one batch at a time.
 
     A batch is stored together with summaries per card and merchant, from which the next batch
-    continues; earlier transactions are never read again. Batches are numbered by their highest
-    key, which is how a second delivery is recognised.
+    continues. The summaries lie in buckets of cards, and a batch touches only those of its own
+    cards. Batches are numbered by their highest key, which is how a second delivery is recognised.
+
+    With ``look_ahead`` a card's count is its total so far. The rows then lie in card buckets too,
+    and a batch rewrites those of its cards. Without it the count stops at the row itself, and a
+    stored row never changes.
     """
 
     def __init__(
@@ -29,11 +47,13 @@ class FeatureTable:
         spark: SparkSession,
         folder: str,
         columns: TransactionColumns = DEFAULT_COLUMNS,
+        look_ahead: bool = False,
         merge_every: int = MERGE_EVERY,
     ):
-        self.columns = columns
-        self._log = BatchLog(spark, folder, {"summaries": merge_summaries}, merge_every)
+        self.spark, self.folder, self.columns = spark, folder, columns
+        self._look_ahead, self._merge_every = look_ahead, merge_every
 
+    @scratch_scope()
     def add(
         self,
         batch: DataFrame,
@@ -43,49 +63,75 @@ class FeatureTable:
         """Store the features of the batch's new rows, whose keys must exceed all stored ones.
 
         A feature row has the key, the card and any other columns to ``keep``. ``finish`` turns
-        those rows into something else to store, such as decisions, and must leave the key.
+        those rows into something else to store, such as decisions. It must leave the key, and with
+        ``look_ahead`` the card and its count.
         """
-        stored_up_to = self._log.last_batch()
-        new_rows, count, highest = self._new_rows(batch, stored_up_to)
-        if not count and stored_up_to is not None:
+        log = self._open()
+        is_first = log.last_batch() is None
+        new = self._new_rows(batch, log)
+        if not new.size and not is_first:
             return
-        number = highest if count else BELOW_ALL_KEYS
-        history = CardHistory.of(new_rows, self.columns, row_count=count)
-        summaries = self._log.write(number, "summaries", history.summaries())
-        if stored_up_to is not None:
-            history = history.continuing(self._log.read("summaries"), summaries)
-        kept = [self.columns.key, self.columns.card, *keep]
-        featured = history_features(history, keep=list(dict.fromkeys(kept)), look_ahead=False)
-        self._log.write(number, "rows", finish(featured) if finish else featured)
-        self._log.finish(number)
-
-    def as_stored(self) -> DataFrame:
-        """The rows as they were on arrival: a card's count stops at the row itself."""
-        return self._log.read("rows")
-
-    def with_current_totals(self) -> DataFrame:
-        """The rows with each card's count brought up to its total so far.
-
-        Totals are kept per card and joined here, so a batch updates all earlier rows of its cards
-        without rewriting any of them.
-        """
-        rows, card = self.as_stored(), self.columns.card
-        totals = card_totals(self._log.read("summaries"), card, CARD_COUNT)
-        return lookup(rows.drop(CARD_COUNT), totals, [card]).select(*rows.columns)
+        number = new.highest_key if new.size else BELOW_ALL_KEYS
+
+        history = CardHistory.of(new.rows, self.columns, row_count=new.size)
+        earlier = None if is_first else log.read_buckets("summaries", new.buckets)
+        own = log.append(number, "summaries", history.summaries(), *CARD)
+        history = history if is_first else history.continuing(earlier, own)
+        kept = list(dict.fromkeys([self.columns.key, self.columns.card, *keep]))
+        rows = history_features(history, keep=kept, look_ahead=self._look_ahead)
+        rows = finish(rows) if finish else rows
+
+        if not self._look_ahead:
+            log.write(number, "rows", rows)
+        else:
+            if not is_first:
+                rows = rows.unionByName(self._recounted(log.read_buckets("rows", new.buckets), own))
+            log.replace(number, "rows", rows, self.columns.card, new.buckets)
+
+        scattered = [b for b, parts in log.part_counts("summaries").items() if parts > self._merge_every]
+        if scattered:
+            merged = merge_summaries(log.read_buckets("summaries", scattered))
+            log.replace(number, "summaries", merged, *CARD, scattered)
+        log.finish(number)
+
+    def read(self) -> DataFrame:
+        """The stored rows of all finished batches, with nothing joined to them."""
+        log = self._open()
+        return log.read_buckets("rows") if self._look_ahead else log.read("rows")
+
+    def _open(self) -> BucketLog:
+        buckets = int(self.spark.conf.get(CARD_BUCKETS, str(DEFAULT_CARD_BUCKETS)))
+        return BucketLog(self.spark, self.folder, buckets)
+
+    def _recounted(self, stored: DataFrame, new_summaries: DataFrame) -> DataFrame:
+        """Stored rows with their cards' counts raised by the payments of a new batch."""
+        card = self.columns.card
+        raised = lookup(stored, card_totals(new_summaries, card, "_added"), [card])
+        total = F.col(CARD_COUNT) + F.zeroifnull("_added")
+        return raised.withColumn(CARD_COUNT, total).drop("_added")
 
-    def _new_rows(self, batch: DataFrame, stored_up_to: int | None) -> tuple[DataFrame, int, int]:
-        """The rows that are not stored yet, each once, with their number and highest key."""
-        key = self.columns.key
+    def _new_rows(self, batch: DataFrame, log: BucketLog) -> _NewRows:
+        """The rows that are not stored yet, each once, and the buckets of their cards."""
+        key, stored_up_to = self.columns.key, log.last_batch()
         require_columns(batch, set(self.columns.required) - {self.columns.label})
         is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
-        copies = batch.groupBy(key).agg(F.count("*").alias("_copies"))
-        old, new, most_copies, lowest, highest = copies.agg(
-            F.count_if(~is_new), F.count_if(is_new), F.max("_copies"), F.min(key), F.max(key)
+        bucket = log.bucket_of(self.columns.card)
+        copies = batch.groupBy(key).agg(F.count("*").alias("_copies"), F.min(bucket).alias("_bucket"))
+        old, new, most_copies, lowest, highest, buckets = copies.agg(
+            F.count_if(~is_new),
+            F.count_if(is_new),
+            F.max("_copies"),
+            F.min(key),
+            F.max(key),
+            F.collect_set(F.when(is_new, F.col("_bucket"))),
         ).first()
         if old:
-            stored = self.as_stored().where(F.col(key) >= lowest)
+            stored = self.read().where(F.col(key) >= lowest)
             late = copies.where(~is_new).join(stored, key, "left_anti").first()
             if late:
                 raise ValueError(f"{key} {late[key]} arrived after higher ones were stored")
         rows = batch.where(is_new)
-        return rows.dropDuplicates([key]) if new and most_copies > 1 else rows, new, highest
+        if new and most_copies > 1:
+            first = F.min_by(F.struct("*"), F.struct(bucket, F.xxhash64("*"))).alias("_first")
+            rows = rows.groupBy(key).agg(first).select("_first.*")
+        return _NewRows(rows, new, highest, set(buckets) - {NULL_BUCKET})

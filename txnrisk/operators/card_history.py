@@ -67,7 +67,7 @@ class CardHistory:
 
     def continuing(self, earlier: DataFrame, own: DataFrame) -> "CardHistory":
         """The histories as the sequel to ``earlier`` batches, given their ``own`` summaries too."""
-        relevant = earlier.drop(SLICE).join(own.select(*CARD), CARD, "left_semi")
+        relevant = earlier.drop(SLICE).join(own.select(*CARD).distinct(), CARD, "left_semi")
         return replace(self, _stored_summaries=own.unionByName(relevant, allowMissingColumns=True))
 
     def context(self, keep: Sequence[str]) -> DataFrame:

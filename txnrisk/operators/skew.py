@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from txnrisk.functions.expressions import constant, evaluated_once
 from txnrisk.functions.times import as_number
@@ -31,6 +32,8 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 64
 
+_HASHED_TYPES = (NumericType, StringType)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -153,17 +156,18 @@ def running_totals(
 
 
 class LookupTable:
-    """A table with one row per key and flat columns, which is stored once and measured.
+    """A table with one row per key, of flat columns or arrays of doubles, stored and measured.
 
     Leaving a ``with`` block drops the stored table.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self._stored = ScratchTable(table)
+        self._stored = ScratchTable(table).scoped()
         self.table = self._stored.rows
-        texts = [F.zeroifnull(F.octet_length(name)) for name, k in table.dtypes if k == "string"]
-        row_bytes = sum(texts, F.lit(16 * len(table.columns)).cast("long"))
+        sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+        sizes += [8 * F.array_size(name) for name, kind in table.dtypes if kind == "array<double>"]
+        row_bytes = sum(map(F.zeroifnull, sizes), F.lit(16 * len(table.columns)).cast("long"))
         size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
         self.fits_broadcast = fits_broadcast(table.sparkSession, size)
 
@@ -190,7 +194,9 @@ class LookupTable:
             {name: F.col(name).cast(rows.schema[name].dataType) for name in self.on}
         )
         copies = F.when(slices.is_cut, slices.most_per_group).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), copies))
+        # The partition number parts even equal rows, and unlike a random draw a retry repeats it.
+        flat = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *flat), copies))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(repeated.hint("merge"), [*self.on, "_salt"], "left").select(*columns)
 

@@ -102,10 +102,10 @@ def refresh_feature_table(
     batches: int = REFRESH_BATCHES,
 ) -> DataFrame:
     """Bring a stored feature table up to date in batches, skipping the rows it already has."""
-    table = FeatureTable(spark, output_dir or new_folder(spark, "feature_table"))
+    table = FeatureTable(spark, output_dir or new_folder(spark, "feature_table"), look_ahead=True)
     for batch in splits.ordered_batches(TRANSACTIONS.read(spark, data_dir), "txn_id", batches):
         table.add(batch)
-    return table.with_current_totals().select("txn_id", *names.HISTORY_FEATURES)
+    return table.read().select("txn_id", *names.HISTORY_FEATURES)
 
 
 def split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

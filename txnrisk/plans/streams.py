@@ -7,10 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.columns import HISTORY_FEATURES
+from txnrisk.columns import DEFAULT_COLUMNS, HISTORY_FEATURES
+from txnrisk.jobs.feature_sets import ENCODING
 from txnrisk.models.store import load_linear_model
+from txnrisk.operators.woe import load_woe
 from txnrisk.plans.features import woe_fit
 from txnrisk.sources.files import join
+from txnrisk.sources.outputs import is_finished
 from txnrisk.sources.tables import MODEL_SCORES, SCORE_REQUESTS, TRANSACTIONS, Table
 from txnrisk.sources.workspace import new_folder
 from txnrisk.streaming import card_features, monitors, scoring
@@ -44,7 +47,7 @@ def stream_raw_decisions(
     folder = output_dir or new_folder(spark, "live_decisions")
     start = partial(
         card_features.start_decisions,
-        encoding=woe_fit(spark, data_dir, join(folder, "encoding")),
+        encoding=_encoding_fitted_once(spark, data_dir, join(folder, "encoding")),
         model=load_linear_model(spark, data_dir),
     )
     return card_features.backfill(TRANSACTIONS.read(spark, data_dir), folder, start)
@@ -67,5 +70,12 @@ def stream_daily_decisions(
     return monitors.read_daily_decisions(spark, folder)
 
 
+def _encoding_fitted_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The saved encoding, so that a resumed stream decides as it began. The first start fits it."""
+    if not is_finished(spark, folder):
+        return woe_fit(spark, data_dir, folder)
+    return load_woe(spark, join(folder, ENCODING), DEFAULT_COLUMNS.merchant)
+
+
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_stream(spark, table.path(data_dir), table.schema, maxFilesPerTrigger=BATCH_FILES)

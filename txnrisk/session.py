@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,10 +22,6 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Streaming state here never expires, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A feature job alone generates more classes than the default 100, and would compile them anew
     # for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -61,12 +58,15 @@ def concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item in threads, so that their Spark jobs share the cluster.
 
-    Results keep the order of ``items``. The threads inherit the caller's job group and tags, and
-    after a failure the items not yet started are abandoned.
+    Results keep the order of ``items``. The threads inherit the caller's job group, tags and
+    scratch scope, and after a failure the items not yet started are abandoned.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,0 +1,77 @@
+"""Tables that are divided by a hash, so that a batch reads and writes only the buckets it concerns."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.sources.batch_log import BatchLog
+from txnrisk.sources.files import Location, join
+from txnrisk.sources.formats import replacing_writer, small_table
+
+BUCKET = "bucket"
+NULL_BUCKET = -1
+INDEX = "_buckets.json"
+
+
+class BucketLog(BatchLog):
+    """A view of the last finished batch, on top of which one more batch can be written.
+
+    Each batch records which folders make up every bucket once it is finished. The number of
+    ``buckets`` is fixed by the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        super().__init__(spark, folder)
+        self._index = {"buckets": buckets, "schemas": {}, "parts": {}}
+        if (last := self.last_batch()) is not None:
+            self._index = json.loads(self._index_file(last).read_text())
+
+    def bucket_of(self, column: str) -> Column:
+        spread = F.pmod(F.xxhash64(column), F.lit(self._index["buckets"]))
+        return F.when(F.col(column).isNull(), NULL_BUCKET).otherwise(spread)
+
+    def part_counts(self, name: str) -> dict[int, int]:
+        """Of how many folders each bucket of a table consists."""
+        return {int(bucket): len(own) for bucket, own in self._index["parts"][name].items()}
+
+    def read_buckets(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The given buckets of a table, or all, including what the open batch has written."""
+        if name not in self._index["parts"]:
+            raise FileNotFoundError(f"No finished batch in {self.folder!r} has {name!r}")
+        parts = self._index["parts"][name]
+        wanted = parts if buckets is None else map(str, buckets)
+        return self._read_parts(name, [part for bucket in wanted for part in parts.get(bucket, [])])
+
+    def append(self, number: int, name: str, rows: DataFrame, by: str) -> DataFrame:
+        """Add rows to the buckets of their ``by`` column, and return the written copy."""
+        return self._write_parts(join(f"batch_{number}", name), name, rows, by)
+
+    def replace(self, number: int, name: str, rows: DataFrame, by: str, buckets: Iterable[int]):
+        """As ``append``, with the rows taking the place of all that the given buckets held."""
+        self._index["parts"].setdefault(name, {}).update({str(bucket): [] for bucket in buckets})
+        return self._write_parts(join(f"batch_{number}", f"{name}-whole"), name, rows, by)
+
+    def finish(self, number: int) -> None:
+        self._index_file(number).write_text(json.dumps(self._index))
+        super().finish(number)
+
+    def _write_parts(self, folder: str, name: str, rows: DataFrame, by: str) -> DataFrame:
+        path = join(self.folder, folder)
+        dealt = rows.withColumn(BUCKET, self.bucket_of(by)).hint("rebalance", BUCKET)
+        replacing_writer(dealt, path, [BUCKET]).parquet(path)
+        written = [part for part in Location(self.spark, path).names() if part.startswith(BUCKET)]
+        self._index["schemas"][name] = rows.schema.toNullable().toDDL()
+        parts = self._index["parts"].setdefault(name, {})
+        for part in written:
+            parts.setdefault(part.removeprefix(f"{BUCKET}="), []).append(join(folder, part))
+        return self._read_parts(name, [join(folder, part) for part in written])
+
+    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        schema, paths = self._index["schemas"][name], [join(self.folder, part) for part in parts]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _index_file(self, number: int) -> Location:
+        return Location(self.spark, join(self._batch_folder(number), INDEX))

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
@@ -12,7 +12,9 @@ from txnrisk.sources.formats import CSV_DIALECT
 _WHOLE_NUMBER = r"-?[0-9]++"
 _DECIMAL_NUMBER = rf"{_WHOLE_NUMBER}(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 # A quote opens a quoted field only at the field's start.
-_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
+_TEXT_FIELD = r'("(?:[^"]++|"")*+"|[^",][^,]*+|)'
+# Spark's CSV parser takes these two characters for the end of its input.
+_END_MARKS = r"[\x00\uFFFF]"
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,13 @@ def check_feed(lines: DataFrame, schema: StructType, key: str) -> CheckedFeed:
 
     A line is good if it has exactly the schema's fields, each empty or of its type, and a ``key``.
     Spark's CSV parser forgives more than that, such as an open quote or the number ``1d``, so a
-    pattern checks the line's form first.
+    pattern checks the line's form first. The pattern also gives the text fields, verbatim.
     """
     is_csv = F.lower("file_name").endswith(".csv")
-    pattern = ",".join(_field_pattern(field.dataType) for field in schema)
-    well_formed = F.col("line_text").rlike(rf"\A{pattern}\z")
+    pattern = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
+    well_formed = F.col("line_text").rlike(pattern)
     parsed = F.from_csv(
-        "line_text",
+        F.regexp_replace("line_text", _END_MARKS, "_"),
         f"{schema.toDDL()}, _unparsed string",
         {**CSV_DIALECT, "columnNameOfCorruptRecord": "_unparsed"},
     )
@@ -54,14 +56,23 @@ def check_feed(lines: DataFrame, schema: StructType, key: str) -> CheckedFeed:
         .when(record[key].isNull(), f"no {key}")
     )
     checked = fields.withColumn("problem", problem)
+    names = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    raw = {name: F.regexp_extract("line_text", pattern, n) for n, name in enumerate(names, 1)}
+    good = checked.where("problem IS NULL").select("line_id", "line_text", "record.*")
+    records = good.withColumns(raw).withColumns({name: _unquoted(F.col(name)) for name in names})
     refused = lines.where(~is_csv)
     return CheckedFeed(
-        records=checked.where("problem IS NULL").select("line_id", "record.*").drop("_unparsed"),
+        records=records.select("line_id", *schema.names),
         bad_lines=checked.where("problem IS NOT NULL").select(*lines.columns, "problem"),
         refused_files=refused.groupBy("file_name").agg(F.count("*").alias("line_count")),
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+
+
 def _field_pattern(kind: DataType) -> str:
     if isinstance(kind, StringType):
         return _TEXT_FIELD

@@ -56,11 +56,13 @@ class JobOutput:
         Location(self.spark, join(self.folder, MANIFEST)).write_text(json.dumps(manifest, indent=2))
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return _manifest(spark, folder).get("complete", False)
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The outputs of the last run in ``folder``. Refuses a run that did not finish."""
-    location = Location(spark, join(folder, MANIFEST))
-    text = location.read_text() if location.exists() else ""
-    manifest = json.loads(text or "{}")
+    manifest = _manifest(spark, folder)
     if not manifest.get("complete"):
         raise FileNotFoundError(f"No finished run in {str(folder)!r}")
     return manifest["outputs"]
@@ -71,3 +73,8 @@ def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if f"{name}.parquet" not in finished_outputs(spark, folder):
         raise FileNotFoundError(f"The last run in {str(folder)!r} wrote no table {name!r}")
     return load_table(spark, join(folder, f"{name}.parquet"))
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    location = Location(spark, join(folder, MANIFEST))
+    return json.loads(location.read_text() or "{}") if location.exists() else {}

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from txnrisk.sources.files import TemporaryFolder, join
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -62,10 +67,24 @@ class ScratchTable:
     def __exit__(self, *error) -> None:
         self.drop()
 
+    def scoped(self) -> "ScratchTable":
+        """Have the table dropped when the enclosing ``scratch_scope`` ends, if there is one."""
+        if scope := _scope.get():
+            scope.callback(self.drop)
+        return self
+
     def drop(self) -> None:
         self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A stored copy of ``rows`` that lasts until the application ends."""
-    return ScratchTable(rows).rows
+    """A stored copy of ``rows``, until the enclosing ``scratch_scope`` or the application ends."""
+    return ScratchTable(rows).scoped().rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the intermediate tables of a block or function at its end. It must store its result."""
+    with ExitStack() as tables:
+        tables.callback(_scope.reset, _scope.set(tables))
+        yield

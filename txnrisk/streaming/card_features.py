@@ -68,7 +68,7 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """All that either of the two streams has stored in ``folder`` so far."""
-    return FeatureTable(spark, folder).as_stored()
+    return FeatureTable(spark, folder).read()
 
 
 def backfill(

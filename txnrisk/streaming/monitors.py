@@ -16,11 +16,10 @@ from txnrisk.operators.decisions import decision_totals
 from txnrisk.operators.upsert import latest_per_key
 from txnrisk.operators.woe import class_counts, load_woe, save_woe, with_woe
 from txnrisk.sources.batch_log import BatchLog
-from txnrisk.sources.files import Location, join
-from txnrisk.streaming.runner import append_once, start
+from txnrisk.sources.files import join
+from txnrisk.streaming.runner import append_once, start, store_once
 
 ENCODINGS = ("merchant_woe_a.json", "merchant_woe_b.json")
-CURRENT_ENCODING = "_CURRENT"
 MODEL_AND_DAY = ["model_name", "score_day"]
 
 
@@ -32,21 +31,18 @@ def start_woe(
 ) -> StreamingQuery:
     """Keep the saved encoding current.
 
-    New totals move every weight, so each batch saves the whole encoding. It goes to the one of two
-    folders that readers are not using, and only then are they pointed to it.
+    New totals move every weight, so each batch saves the whole encoding. Batches take turns between two
+    folders, and readers use that of the last finished batch.
     """
-    pointer = Location(transactions.sparkSession, join(folder, CURRENT_ENCODING))
-
-    def store(counts: DataFrame, _: int) -> None:
-        in_use = pointer.read_text() if pointer.exists() else None
-        spare = next(name for name in ENCODINGS if name != in_use)
-        # The counts are read twice, and reading them again would update the state again.
-        counts.persist().count()
-        try:
-            save_woe(with_woe(counts), join(folder, spare))
-        finally:
-            counts.unpersist()
-        pointer.write_text(spare)
+    log = BatchLog(transactions.sparkSession, folder)
+
+    def store(counts: DataFrame, number: int) -> None:
+        def write() -> None:
+            # The counts are read twice, and computing them again would update the state again.
+            with ScratchTable(counts) as stored:
+                save_woe(with_woe(stored), join(folder, ENCODINGS[number % 2]))
+
+        store_once(log, number, counts, write)
 
     counts = class_counts(transactions, [columns.merchant], columns.label)
     return start(counts, "complete", store, folder, interval)
@@ -56,8 +52,10 @@ def read_woe(
     spark: SparkSession, folder: str, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """The latest complete encoding. It stays in place until two more batches have come."""
-    current = Location(spark, join(folder, CURRENT_ENCODING)).read_text()
-    return load_woe(spark, join(folder, current), columns.merchant)
+    last = BatchLog(spark, folder).last_batch()
+    if last is None:
+        raise FileNotFoundError(f"No finished batch in {str(folder)!r}")
+    return load_woe(spark, join(folder, ENCODINGS[last % 2]), columns.merchant)
 
 
 def start_daily_decisions(

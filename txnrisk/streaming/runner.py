@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.files import Location, join
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files at ``path``, those there now and those that arrive, oldest first."""
@@ -31,25 +34,38 @@ def start(
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends when it has
     caught up. After a failure Spark repeats the last batch, which ``store_batch`` must tolerate.
+    State here never expires, so it is kept on disk unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(store_batch)
         .option("checkpointLocation", join(folder, "_checkpoint"))
         .trigger(**trigger)
-        .start()
     )
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, None):
+        return writer.start()
+    # A query copies the settings as it starts, so the caller's session can be left as it was.
+    settings.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(STATE_STORE)
 
 
-def append_once(log: BatchLog, number: int, name: str, rows: DataFrame) -> None:
-    """Add a micro-batch to the log unless an earlier attempt already did."""
+def store_once(log: BatchLog, number: int, rows: DataFrame, write: Callable[[], object]) -> None:
+    """Write a micro-batch and mark it as finished, unless an earlier attempt already did."""
     last = log.last_batch()
     if last is None or number > last:
-        log.write(number, name, rows)
+        write()
         log.finish(number)
     elif number == last:
         # Spark's own state advances only if the repeated batch is computed.
         rows.write.format("noop").mode("overwrite").save()
     else:
         raise RuntimeError(f"The checkpoint in {log.folder!r} is older than the results beside it")
+
+
+def append_once(log: BatchLog, number: int, name: str, rows: DataFrame) -> None:
+    store_once(log, number, rows, lambda: log.write(number, name, rows))
