@@ -42,6 +42,8 @@ DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-", "entry-header", "pos
 
 # A block outside a marked article is a menu if this share of it is link text.
 MAX_LINK_SHARE = 0.7
+# An article without a title and with less than this share of the prose is only a teaser.
+MIN_ARTICLE_SHARE = 0.2
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"""
@@ -135,10 +137,12 @@ class _Page:
             ruled_out[start:end], reached = [True] * (end - start), end
 
         main, zone = self._main_element([size * (not out) for size, out in zip(prose, ruled_out)])
-        return [
-            zone if main.start <= run < main.end and not out else FURNITURE
-            for run, out in enumerate(ruled_out)
-        ]
+        zones = [FURNITURE] * len(prose)
+        # The title may stand before the element that holds the text.
+        titles = [e for e in self.elements if e.tag == "h1" and e.start < main.end]
+        for element, own_zone in (*((title, UNMARKED) for title in titles[-1:]), (main, zone)):
+            zones[element.start : element.end] = [own_zone] * (element.end - element.start)
+        return [FURNITURE if out else own_zone for own_zone, out in zip(zones, ruled_out)]
 
     def _main_element(self, prose: list[int]) -> tuple[_Element, int]:
         """The marked article, or else the smallest element with a title and most of the prose."""
@@ -155,13 +159,13 @@ class _Page:
         for role, zone in (("article", ARTICLE), ("main", UNMARKED)):
             marked = [element for element in self.elements if element.role == role]
             best = max(marked, key=lambda element: (is_titled(element), size(element)), default=None)
-            if best and (is_titled(best) or 2 * size(best) >= before[-1] or not titles):
+            if best and (is_titled(best) or size(best) >= MIN_ARTICLE_SHARE * before[-1]):
                 return best, zone
         large = (e for e in reversed(self.elements) if 2 * size(e) > before[-1] and e.tag != "h1")
         return next(filter(is_titled, large), _Element("", None, 0, 0, len(prose))), UNMARKED
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS and tag != "br":
             while (ended := self._open_blocks[-1].tag) in ("p", *ENDED_BY.get(tag, "").split()):
                 self._end(ended)
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and SELF_CLOSED.search(attributes):
