@@ -13,7 +13,7 @@ from txnrisk.llm.queries import token_digests
 from txnrisk.llm.simhash import drop_near_duplicates
 from txnrisk.llm.tables import BENCHMARK, DOCUMENTS
 from txnrisk.llm.tokenizer import WORD_BPE, tokenizer_file
-from txnrisk.sources.workspace import ScratchTable
+from txnrisk.sources.workspace import ScratchTable, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with a Parquet table between each two."""
     docs, stored = DOCUMENTS.read(spark, sf_dir), None
     for _, stage in STAGES:
-        consumed, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            consumed, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
         docs = stored.rows
         if consumed:
             consumed.drop()

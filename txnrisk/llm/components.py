@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "node", F.coalesce("grandparent", "parent").alias("parent")
             )
             current = ScratchTable(_one_parent_each(raised))
-    return current.rows
+    return current.scoped().rows
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

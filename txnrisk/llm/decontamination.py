@@ -75,7 +75,7 @@ def find_leaks(
     earlier = [F.lit(0), F.array().cast("array<string>"), F.array().cast(SPANS)]
     for part in range(parts):
         if part:
-            outdated, stored = stored, ScratchTable(found)
+            outdated, stored = stored, ScratchTable(found).scoped()
             found, earlier = stored.rows, ["longest_match", "item_ids", "spans"]
             if outdated:
                 outdated.drop()

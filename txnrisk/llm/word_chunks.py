@@ -77,7 +77,8 @@ def store_chunks(documents: DataFrame, split: Splitter, chunk_bytes: int) -> Dat
 
     chunks = documents.mapInArrow(to_chunks, schema)
     numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
-    return ScratchTable(numbered, bucket_by="chunk", compression="zstd", **LARGE_ROWS).rows
+    stored = ScratchTable(numbered, bucket_by="chunk", compression="zstd", **LARGE_ROWS)
+    return stored.scoped().rows
 
 
 def join_through_buckets(
