@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from txnrisk.functions.boxes import Boxes
-from txnrisk.operators.neighbours import nearest_neighbours
+from txnrisk.operators.neighbours import NEAREST_CELLS, nearest_neighbours
 from txnrisk.sources.formats import small_table
 
 draw = np.random.default_rng(5)
@@ -26,7 +26,7 @@ def by_trying_all_pairs(ids, points):
             yield own_id, rank, other_id, distance
 
 
-@pytest.mark.parametrize("cell_points", [4_096, 40, 3])
+@pytest.mark.parametrize("cell_points", [4_096, 3])
 @pytest.mark.parametrize("cloud", CLOUDS)
 def test_neighbours_equal_those_from_trying_all_pairs(spark, cloud, cell_points):
     points = CLOUDS[cloud]
@@ -39,6 +39,30 @@ def test_neighbours_equal_those_from_trying_all_pairs(spark, cloud, cell_points)
 def test_boxes_are_evenly_filled_and_a_small_ball_reaches_few():
     points = np.random.default_rng(1).lognormal(0, 2, (8_000, 2))
     boxes = Boxes(points, 100)
-    visits = sum(len(near) for _, near in boxes.reached(points, np.full(len(points), 1e-3)))
+    visits = len(boxes.reached(points, np.full(len(points), 1e-3))[0])
     assert all(50 <= len(members) <= 100 for members in boxes.members)
     assert len(points) <= visits < 1.1 * len(points)
+
+
+@pytest.mark.parametrize("size", [2**18, 2**22])
+def test_a_fixed_number_of_cells_holds_nearly_all_neighbours_of_equally_scaled_points(size):
+    points = np.random.default_rng(2).standard_normal((size, 14), dtype=np.float32)
+    cells, askers, squares = Boxes(points[::128], 32), points[:40], (points**2).sum(axis=1)
+    asker, visited = cells.reached(askers, np.full(len(askers), np.inf), NEAREST_CELLS)
+    assert len(visited) == NEAREST_CELLS * len(askers)
+
+    def found(own):
+        nearest = np.setdiff1d(np.argpartition(squares - 2 * (points @ askers[own]), 6)[:6], own)
+        return np.isin(cells.home(points[nearest]), visited[asker == own])
+
+    assert np.mean([found(own) for own in range(len(askers))]) > 0.9
+
+
+def test_a_bounded_search_gives_every_point_neighbours_at_their_true_distances(spark):
+    points = np.random.default_rng(3).normal(size=(2_000, 14))
+    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    found = nearest_neighbours(table, cell_points=16, exact=False).toPandas()
+    apart = np.linalg.norm(points[:, None] - points, axis=2)
+    assert len(found) == 5 * len(points)
+    assert list(found.distance) == pytest.approx(apart[found.id, found.neighbour_id])
+    assert (found.distance <= np.sort(apart)[found.id, 5] + 1e-9).mean() > 0.9

@@ -4,13 +4,11 @@ The neighbour search uses boxes twice: as the keys by which Spark shuffles the p
 a task, to compare a point only with those around it.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 NO_POINT = np.iinfo(np.int64).max
 BLOCK_POINTS = 96
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 512
 
 
 class Boxes:
@@ -21,48 +19,59 @@ class Boxes:
 
     def __init__(self, points: np.ndarray, size: int):
         self.members: list[np.ndarray] = []
-        self._corners: list[tuple[np.ndarray, np.ndarray]] = []
+        # Per division: its axis and halves, and its cut and ends along that axis. Box n goes by ~n.
+        links, walls = [], []
+
+        def divide(inside: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+            held = points[inside]
+            if len(held) <= size or (held == held[0]).all():
+                self.members.append(inside)
+                return ~(len(self.members) - 1)
+            medians = np.quantile(held, 0.5, axis=0, method="lower")
+            axis = np.abs(held - medians).sum(axis=0).argmax()
+            values, is_axis = held[:, axis], np.arange(len(low)) == axis
+            cut = min(medians[axis], values[values < values.max()].max())
+            lower = divide(inside[values <= cut], low, np.where(is_axis, cut, high))
+            upper = divide(inside[values > cut], np.where(is_axis, cut, low), high)
+            links.append((axis, lower, upper))
+            walls.append((cut, low[axis], high[axis]))
+            return len(links) - 1
+
         far = np.full(points.shape[1], np.inf)
-        self._root = self._divide(points, np.arange(len(points)), -far, far, size)
+        self._root = divide(np.arange(len(points)), -far, far)
+        self._links, self._walls = np.array(links), np.array(walls)
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The number of the box that holds each point."""
-        numbers = np.empty(len(points), dtype=np.int32)
-        for box, inside in self.reached(points, np.zeros(len(points))):
-            numbers[inside] = box
-        return numbers
-
-    def reached(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each box with the indices of the points that lie within their radius of it."""
-        radii = radii * (1 + 1e-9)
-        pending = [(self._root, np.arange(len(points)))]
-        while pending:
-            node, near = pending.pop()
-            if not len(near):
-                continue
-            if isinstance(node, int):
-                gaps = points[near] - np.clip(points[near], *self._corners[node])
-                yield node, near[np.linalg.norm(gaps, axis=1) <= radii[near]]
-            else:
-                axis, cut, lower, upper = node
-                above = points[near, axis] - cut
-                pending.append((lower, near[above <= radii[near]]))
-                pending.append((upper, near[-above < radii[near]]))
-
-    def _divide(self, points, inside, low, high, size):
-        held = points[inside]
-        if len(held) <= size or (held == held[0]).all():
-            self.members.append(inside)
-            self._corners.append((low, high))
-            return len(self.members) - 1
-        medians = np.quantile(held, 0.5, axis=0, method="lower")
-        axis = np.abs(held - medians).sum(axis=0).argmax()
-        values = held[:, axis]
-        cut = min(medians[axis], values[values < values.max()].max())
-        is_axis = np.arange(len(low)) == axis
-        lower = self._divide(points, inside[values <= cut], low, np.where(is_axis, cut, high), size)
-        upper = self._divide(points, inside[values > cut], np.where(is_axis, cut, low), high, size)
-        return axis, cut, lower, upper
+        return self.reached(points, np.zeros(len(points)), 1)[1]
+
+    def reached(
+        self, points: np.ndarray, radii: np.ndarray, limit: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a box within its radius, sorted by point and nearest box first.
+
+        With a ``limit``, only that many are followed for each point on the way down. They end in
+        exactly its nearest boxes, since one half of a division is always as near as the whole.
+        """
+        reach = (radii * (1 + 1e-9)) ** 2
+        point, node = np.arange(len(points)), np.full(len(points), self._root)
+        square = np.zeros(len(points))
+        while len(at := np.flatnonzero(node >= 0)):
+            (axis, lower, upper), (cut, low, high) = self._links[node[at]].T, self._walls[node[at]].T
+            value = points[point[at], axis]
+            gap = value - np.clip(value, low, high)
+            # The far half is strictly farther, also for a point on the cut or beyond all squares.
+            beyond = square[at] + np.fmax((value - cut) ** 2 - gap**2, np.finfo(float).tiny)
+            both = beyond <= reach[point[at]]
+            node[at] = np.where(value <= cut, lower, upper)
+            node = np.append(node, np.where(value <= cut, upper, lower)[both])
+            point, square = np.append(point, point[at][both]), np.append(square, beyond[both])
+            if limit and both.any() or node.max() < 0:
+                order = np.lexsort((square, point))
+                rank = np.arange(len(order)) - np.searchsorted(point[order], point[order])
+                order = order[rank < (limit or len(order))]
+                point, node, square = point[order], node[order], square[order]
+        return point, ~node
 
 
 def nearest(
@@ -84,6 +93,8 @@ def nearest(
             asking = askers[start : start + BLOCK_QUERIES]
             axes = zip(queries[asking].T, points[members].T)
             apart = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in axes))
+            gains = apart.min(axis=1) <= np.minimum(radii[asking], distances[asking, -1])
+            asking, apart = asking[gains], apart[gains]
             closest = np.argsort(apart, axis=1, kind="stable")[:, :count]
             all_distances = np.hstack([distances[asking], np.take_along_axis(apart, closest, 1)])
             all_ids = np.hstack([found[asking], ids[members][closest]])
@@ -91,10 +102,14 @@ def nearest(
             distances[asking] = np.take_along_axis(all_distances, best, 1)
             found[asking] = np.take_along_axis(all_ids, best, 1)
 
-    home = np.empty(len(queries), dtype=int)
-    for block, inside in blocks.reached(queries, np.zeros(len(queries))):
-        home[inside] = block
-        compare(block, inside)
-    for block, near in blocks.reached(queries, np.minimum(radii, distances[:, -1])):
-        compare(block, near[home[near] != block])
+    def compare_all(askers: np.ndarray, wanted_blocks: np.ndarray) -> None:
+        order = np.argsort(wanted_blocks, kind="stable")
+        numbers, starts = np.unique(wanted_blocks[order], return_index=True)
+        for block, own in zip(numbers, np.split(askers[order], starts[1:])):
+            compare(block, own)
+
+    home = blocks.home(queries)
+    compare_all(np.arange(len(queries)), home)
+    askers, reached = blocks.reached(queries, np.minimum(radii, distances[:, -1]))
+    compare_all(askers[reached != home[askers]], reached[reached != home[askers]])
     return distances, found

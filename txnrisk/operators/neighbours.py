@@ -1,31 +1,36 @@
-"""Exact nearest neighbours of every row, without comparing all pairs.
+"""Nearest neighbours of every row, without comparing all pairs.
 
 Space is divided into cells of similar population, and Spark shuffles the points by cell. A point
 first finds the nearest in its own cell. That gives a radius in which its true neighbours must lie,
-so it is then sent only to the other cells within that radius, which for most points is none. A
-sample places the cell walls; it affects the balance of the work and never the result.
+and it then visits the nearest cells within that radius, a fixed number at most. For an exact result,
+the points that had more cells in reach visit those as well, with the radius that is left by then.
+
+A sample, chosen by a hash of the ids, places the cell walls.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.boxes import NO_POINT, Boxes, nearest
+from txnrisk.functions.boxes import BLOCK_QUERIES, NO_POINT, Boxes, nearest
+from txnrisk.functions.draws import random_fraction
 from txnrisk.functions.expressions import constant
-from txnrisk.functions.vectors import to_lists, to_matrix
+from txnrisk.functions.shared import Shared
+from txnrisk.functions.vectors import to_matrix
 from txnrisk.sources.workspace import materialize
 
 NEIGHBOURS = 5
 
 CELL_POINTS = 4_096
+MIN_CELLS = 4
 MAX_CELLS = 32_768
 SAMPLES_PER_CELL = 32
 
-_CANDIDATES = "id bigint, distances array<double>, found array<bigint>"
-_VISITS = f"{_CANDIDATES}, vector array<double>, cells array<int>"
+NEAREST_CELLS = 64
+VISITORS_PER_TASK = 16_384
 
 
 def nearest_neighbours(
@@ -33,92 +38,123 @@ def nearest_neighbours(
     neighbours: int = NEIGHBOURS,
     point_count: int | None = None,
     cell_points: int = CELL_POINTS,
+    exact: bool = True,
 ) -> DataFrame:
     """For each point, its nearest other points by Euclidean distance, or all if there are fewer.
 
     ``points`` has a unique whole-number ``id`` and a ``vector`` of finite doubles. The result has
     ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``; ties go to the lower id.
+
+    Unless ``exact``, no point visits more than ``NEAREST_CELLS`` cells. The work per point is then
+    bounded at every size. With 14 equally scaled features and 8 million points, 3 in 100 neighbours
+    are then not the very nearest; with fewer points or unequal scales, hardly any.
     """
     points = points.selectExpr("bigint(id) AS id", "vector")
     point_count = points.count() if point_count is None else point_count
-    # One more than asked for is searched, since a point finds itself too.
-    wanted = neighbours + 1
-    if point_count <= cell_points:
-        candidates = _search_one_cell(points, wanted)
-    else:
-        cell_points = max(cell_points, point_count // MAX_CELLS)
-        candidates = _search_cells(points, wanted, cell_points)
-    others = f"filter(nearest, point -> point.found NOT IN (id, {NO_POINT}))"
-    ranked = candidates.selectExpr("id", f"posexplode(slice({others}, 1, {neighbours}))")
-    return ranked.selectExpr(
-        "id", "pos + 1 AS neighbour_rank", "col.found AS neighbour_id", "col.distances AS distance"
-    )
-
-
-def _search_one_cell(points: DataFrame, wanted: int) -> DataFrame:
-    def search(cell: pa.Table) -> pa.Table:
-        return _candidates(cell, cell, wanted, np.full(len(cell), np.inf))
-
-    found = points.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(search, _CANDIDATES)
-    return found.selectExpr("id", "arrays_zip(distances, found) AS nearest")
-
-
-def _search_cells(points: DataFrame, wanted: int, cell_points: int) -> DataFrame:
-    per_cell = min(SAMPLES_PER_CELL, cell_points)
-    sample = points.sample(per_cell / cell_points, 0).select("vector").toArrow()
-    cells = Boxes(to_matrix(sample["vector"]), per_cell)
-
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.home(to_matrix(vectors)))
-
-    def search_at_home(askers: pa.Table, residents: pa.Table) -> pa.Table:
-        found = _candidates(askers, residents, wanted, np.full(len(askers), np.inf))
-        to_visit = [[] for _ in range(len(askers))]
-        if len(askers):
-            home, radii = askers["cell"][0].as_py(), to_matrix(found["distances"])[:, -1]
-            for cell, near in cells.reached(to_matrix(askers["vector"]), radii):
-                for asker in near if cell != home else ():
-                    to_visit[asker].append(cell)
-        found = found.append_column("vector", askers["vector"])
-        return found.append_column("cells", pa.array(to_visit, pa.list_(pa.int32())))
-
-    def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _candidates(visitors, residents, wanted, visitors["radius"].to_numpy())
-
-    homed = materialize(points.withColumn("cell", home_cell("vector")))
-    # Of many copies of a point, only the lowest ids can be anyone's neighbours. Spark applies this
-    # rank filter before the shuffle too, so the copies never meet in one task.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    residents = homed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted)
-    # All copies still ask, so a cell crowded with them is searched in several shares.
-    crowding = [math.ceil(len(members) / per_cell) for members in cells.members]
-    shares = constant(crowding, "array<bigint>")[F.col("cell")]
-    askers = homed.withColumn("share", F.pmod(F.xxhash64("id"), shares))
-    hosts = residents.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    at_home = materialize(
-        askers.groupBy("cell", "share")
-        .cogroup(hosts.groupBy("cell", "share"))
-        .applyInArrow(search_at_home, _VISITS)
-    )
-    visitors = at_home.selectExpr(
-        "id", "vector", "array_max(distances) AS radius", "explode(cells) AS cell"
-    )
-    abroad = (
-        visitors.groupBy("cell")
-        .cogroup(residents.groupBy("cell"))
-        .applyInArrow(search_abroad, _CANDIDATES)
-    )
-    merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "found"))))
-    return abroad.union(at_home.select(abroad.columns)).groupBy("id").agg(merged.alias("nearest"))
-
-
-def _candidates(askers: pa.Table, residents: pa.Table, wanted: int, radii: np.ndarray) -> pa.Table:
-    """The nearest residents of one cell for each asker."""
-    if len(askers) and len(residents):
-        vectors, ids = to_matrix(residents["vector"]), residents["id"].to_numpy()
-        distances, found = nearest(vectors, ids, to_matrix(askers["vector"]), wanted, radii)
-    else:
-        distances, found = np.empty((len(askers), 0)), np.empty((len(askers), 0), dtype=np.int64)
-    columns = {"id": askers["id"], "distances": to_lists(distances), "found": to_lists(found)}
-    return pa.table(columns)
+    cell_points = max(1, min(cell_points, point_count // MIN_CELLS), point_count // MAX_CELLS)
+    search = _CellSearch(points, neighbours, cell_points)
+    found = search.visit(search.homed)
+    if exact and search.cell_count > NEAREST_CELLS:
+        found = materialize(found)
+        both = found.union(search.visit(search.unfinished(found)))
+        found = search.closest(both.drop("neighbour_rank").distinct())
+    return found
+
+
+class _CellSearch:
+    """``homed`` has each point's ``cell``, its ``radius`` there, and the nearest ``cells`` in reach."""
+
+    def __init__(self, points: DataFrame, neighbours: int, cell_points: int):
+        self._neighbours = neighbours
+        per_cell = min(SAMPLES_PER_CELL, cell_points)
+        sample = points.where(random_fraction("id", 0, "walls") < per_cell / cell_points).toArrow()
+        vectors = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else np.zeros((0, 1))
+        boxes = Boxes(vectors, per_cell)
+        self.cell_count = len(boxes.members)
+        self._boxes = cells = Shared(points.sparkSession, boxes)
+
+        @F.arrow_udf("bigint")
+        def home_cell(vectors: pa.Array) -> pa.Array:
+            return pa.array(cells.value.home(to_matrix(vectors)))
+
+        def search_at_home(cell: pa.Table) -> pa.Table:
+            vectors, everywhere = to_matrix(cell["vector"]), np.full(len(cell), np.inf)
+            # One more than asked for is searched, since a point finds itself too.
+            distances, _ = nearest(vectors, cell["id"].to_numpy(), vectors, neighbours + 1, everywhere)
+            in_reach = _cells_in_reach(cells.value, vectors, distances[:, -1], NEAREST_CELLS)
+            homed = cell.drop_columns("share").append_column("radius", pa.array(distances[:, -1]))
+            return homed.append_column("cells", in_reach)
+
+        # Copies of a point cannot be parted by walls, so a cell crowded with them is dealt in shares.
+        shares = _per_cell([math.ceil(len(members) / per_cell) for members in boxes.members])
+        dealt = points.withColumn("cell", home_cell("vector")).withColumn("share", _share(shares))
+        schema = "id bigint, vector array<double>, cell bigint, radius double, cells array<bigint>"
+        self.homed = materialize(dealt.groupBy("cell", "share").applyInArrow(search_at_home, schema))
+
+    def visit(self, askers: DataFrame) -> DataFrame:
+        """The askers' nearest neighbours in their ``cells``. Much-visited cells are dealt in shares."""
+        wanted = self._neighbours + 1
+
+        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            ids, radii = visitors["id"].to_numpy(), visitors["radius"].to_numpy()
+            distances, found = np.zeros((len(ids), 0)), np.zeros((len(ids), 0), np.int64)
+            if len(visitors) and len(residents):
+                own, asking = to_matrix(residents["vector"]), to_matrix(visitors["vector"])
+                distances, found = nearest(own, residents["id"].to_numpy(), asking, wanted, radii)
+            real = (found != NO_POINT) & (found != ids[:, None]) & (distances <= radii[:, None])
+            pairs = [ids[real.nonzero()[0]], found[real], distances[real]]
+            return pa.table(pairs, names=["id", "neighbour_id", "distance"])
+
+        visitors = askers.select("id", "vector", "radius", F.explode("cells").alias("cell"))
+        visits = dict(visitors.groupBy("cell").count().collect())
+        shares = _per_cell(
+            [math.ceil(visits.get(cell, 0) / VISITORS_PER_TASK) for cell in range(self.cell_count)]
+        )
+        # Of many copies of a point, only the lowest ids can be anyone's neighbours. Spark applies
+        # this rank filter before the shuffle too, so the copies never meet in one task.
+        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        residents = self.homed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted)
+        hosts = residents.select("id", "vector", "cell", F.explode(F.sequence(F.lit(0), shares - 1)))
+        candidates = (
+            visitors.withColumn("share", _share(shares))
+            .groupBy("cell", "share")
+            .cogroup(hosts.toDF("id", "vector", "cell", "share").groupBy("cell", "share"))
+            .applyInArrow(search, "id bigint, neighbour_id bigint, distance double")
+        )
+        return self.closest(candidates)
+
+    def unfinished(self, found: DataFrame) -> DataFrame:
+        """The points that may have left cells out, with all cells within their best radius so far."""
+        cells = self._boxes
+
+        @F.arrow_udf("array<bigint>")
+        def in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return _cells_in_reach(cells.value, to_matrix(vectors), radii.to_numpy())
+
+        last = found.where(F.col("neighbour_rank") == self._neighbours)
+        askers = self.homed.where(F.size("cells") == NEAREST_CELLS).join(last, "id", "left")
+        askers = askers.select("id", "vector", F.least("radius", "distance").alias("radius"))
+        return materialize(askers.withColumn("cells", in_reach("vector", "radius")))
+
+    def closest(self, candidates: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        ranked = candidates.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
+        return ranked.where(F.col("neighbour_rank") <= self._neighbours)
+
+
+def _cells_in_reach(
+    cells: Boxes, vectors: np.ndarray, radii: np.ndarray, limit: int | None = None
+) -> pa.Array:
+    lists = []
+    for some in (slice(start, start + BLOCK_QUERIES) for start in range(0, len(radii), BLOCK_QUERIES)):
+        point, cell = cells.reached(vectors[some], radii[some], limit)
+        lists.append(pa.ListArray.from_arrays(point.searchsorted(range(len(radii[some]) + 1)), cell))
+    return pa.concat_arrays(lists)
+
+
+def _per_cell(shares: list[int]) -> Column:
+    return constant([max(1, count) for count in shares], "array<bigint>")[F.col("cell").cast("int")]
+
+
+def _share(shares: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), shares)

@@ -31,9 +31,10 @@ def synthetic_rows(
 ) -> DataFrame:
     """As many new rows of the smaller class as it lacks. Features must have no missing values.
 
-    Each row lies ``step`` of the way from a random minority row, ``base_id``, to one of its exact
-    nearest neighbours, ``neighbour_id``; these three names can be given a ``prefix``. Pass the
-    ``class_sizes`` if they are already known.
+    Each row lies ``step`` of the way from a random minority row, ``base_id``, to one of its
+    nearest neighbours, ``neighbour_id``; these three names can be given a ``prefix``. The search
+    spends a bounded effort on each row, so in a large table a few neighbours are not the very
+    nearest. Pass the ``class_sizes`` if they are already known.
     """
     spark = rows.sparkSession
     sizes = sizes or class_sizes(rows, label)
@@ -51,7 +52,7 @@ def synthetic_rows(
         return points.selectExpr(f"id {number}", f"key {name}_key", f"vector {name}").hint(strategy)
 
     lines = (
-        nearest_neighbours(points, neighbours, size)
+        nearest_neighbours(points, neighbours, size, exact=False)
         .join(end("base", "id"), "id")
         .join(end("neighbour", "neighbour_id"), "neighbour_id")
         .withColumn("line_no", F.col("id") * neighbours + F.col("neighbour_rank") - 1)
