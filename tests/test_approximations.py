@@ -85,10 +85,17 @@ def test_ranking_metrics(spark, data_dir):
     assert_metrics_close(evaluation.ranking_metrics_approx(spark, data_dir), exact)
 
 
-def test_with_too_many_groups_to_sketch_none_is_left_out(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("txnrisk.operators.metrics.MAX_APPROXIMATE_GROUPS", 1)
-    quality = Evaluation(MODEL_SCORES.read(spark, odd_dir), ["model_name"])
-    assert_metrics_close(quality.approximate_ranking_metrics(), quality.ranking_metrics())
+def test_a_models_estimate_is_the_same_alone_and_among_hundreds(spark, at_any_size):
+    scores = spark.range(60_000).selectExpr(
+        "nullif(id % 150, 1) AS model_name", "int(id % 7 < 3) AS is_fraud", "sin(id) + is_fraud AS score"
+    )
+
+    def estimates(rows):
+        return Evaluation(rows, ["model_name"]).approximate_ranking_metrics(steps=20).collect()
+
+    together, alone = estimates(scores), estimates(scores.where("model_name IS NULL"))
+    assert len(together) == 150 and {row.row_count for row in together} == {400}
+    assert [row[1:] for row in together if row.model_name is None] == [pytest.approx(alone[0][1:])]
 
 
 def test_ranking_metrics_of_scores_that_bunch_up_or_tie(spark):

@@ -1,10 +1,8 @@
 """Quality of fraud scores: ranking metrics, curves, confusion counts and calibration."""
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +18,8 @@ from txnrisk.sources.workspace import materialize
 COMPARISON_METRICS = ("auc", "aucpr", "precision", "recall")
 CALIBRATION_BINS = 10
 
-# The approximate metrics cut each group's frauds into this many equal steps. The edges of all
-# groups are gathered in one list, so with more groups than this the exact metrics are used.
+# The approximate metrics cut each group's frauds into this many equal steps.
 APPROXIMATE_STEPS = 1_000
-MAX_APPROXIMATE_GROUPS = 100
 
 # Quantities on one rung of the ladder.
 _FLAGGED = "(frauds_so_far + legits_so_far)"
@@ -66,6 +62,11 @@ class Evaluation:
         slices = plan_slices(falling, self.by, ["_depth"], row_count=self._scored.count())
         return self._climb(falling, slices)
 
+    def with_stored_ladder(self) -> "Evaluation":
+        """Compute the ladder now, for when several curves and metrics will be asked for."""
+        self.ladder = materialize(self.ladder)
+        return self
+
     def ranking_metrics(self) -> DataFrame:
         """ROC AUC, average precision (``aucpr``) and ``ks``, and all the ``decision_metrics``."""
         flagged = F.col("threshold") > self.cut
@@ -85,26 +86,24 @@ class Evaluation:
     def approximate_ranking_metrics(self, steps: int = APPROXIMATE_STEPS) -> DataFrame:
         """``auc``, ``aucpr`` and ``ks`` from two scans that shuffle next to nothing.
 
-        Scores are pooled between the percentiles of the frauds' scores, and a score on such an
-        edge keeps a pool of its own. A pool of different scores thus holds about ``1 / steps`` of
+        Scores are pooled between the percentiles of their own group's frauds, and a score on such
+        an edge keeps a pool of its own. A pool of different scores thus holds about ``1 / steps`` of
         a group's frauds, and ``auc`` and ``ks`` are off by no more than that.
         """
         shares = constant([step / steps for step in range(steps + 1)], "array<double>")
+        rows = self._rows.withColumn("_group", F.xxhash64(*self.by, *map(F.isnull, self.by), F.lit(0)))
         sketches = (
-            self._rows.where(F.col(self.label) == 1)
-            .groupBy(*self.by)
-            .agg(F.percentile_approx(SCORE, shares, SKETCH_ACCURACY).alias("edges"))
-            .take(MAX_APPROXIMATE_GROUPS + 1)
+            rows.where(F.col(self.label) == 1)
+            .groupBy("_group")
+            .agg(F.percentile_approx(SCORE, shares, SKETCH_ACCURACY).alias("_edges"))
         )
-        if len(sketches) > MAX_APPROXIMATE_GROUPS:
-            ladder = self.ladder
-        else:
-            edges = {edge for row in sketches for edge in row.edges or []} | {0.0}
-            just_above = {math.nextafter(edge, math.inf) for edge in edges}
-            splits = sorted({-math.inf, *edges, *just_above, math.inf})
-            pools = Bucketizer(splits=splits, inputCol=SCORE, outputCol="_pool")
-            falling = pools.transform(self._rows).withColumn("_depth", -F.col("_pool"))
-            ladder = self._climb(falling, Slices.none())
+        rows = lookup(rows, sketches, ["_group"]).withColumn("_below", F.lit(0))
+        # A binary search, written out step by step so that it stays in generated code.
+        for stride in (2**power for power in reversed(range((steps + 1).bit_length()))):
+            passed = f"if(get(_edges, _below + {stride - 1}) < {SCORE}, {stride}, 0)"
+            rows = rows.withColumn("_below", F.expr(f"_below + {passed}"))
+        pool = F.expr(f"2 * _below + int(get(_edges, _below) <=> {SCORE})")
+        ladder = self._climb(rows.withColumn("_depth", -pool), Slices.none())
         sizes = {"row_count": F.expr("sum(frauds + legits)"), "fraud_count": F.sum("frauds")}
         return ladder.groupBy(*self.by).agg(*_aliased(sizes | _ranking_aggregates()))
 
