@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnrisk.columns import MODEL_FEATURES
+
 Result = DataFrame | pa.Table
 
 
@@ -45,6 +47,30 @@ def pairwise_auc(scored: pd.DataFrame) -> float:
     return float(np.mean(np.sign(np.subtract.outer(frauds, legits)) + 1) / 2)
 
 
+def standardized(rows: pd.DataFrame, fill: str = "mean", fitted_on=None) -> np.ndarray:
+    """The model features as z values, filled and scaled by the rows themselves or by others."""
+
+    def values(table: pd.DataFrame) -> pd.DataFrame:
+        return table[list(MODEL_FEATURES)].astype(float).replace([np.inf, -np.inf], np.nan)
+
+    train = values(rows if fitted_on is None else fitted_on)
+    filling = train.mean().fillna(0) if fill == "mean" else 0
+    centre, deviation = train.fillna(filling).mean(), train.fillna(filling).std(ddof=0)
+    z = (values(rows).fillna(filling) - centre) / deviation.where(deviation > 1e-12)
+    return z.fillna(0).to_numpy()
+
+
+def newton_weights(z: np.ndarray, labels: pd.Series) -> np.ndarray:
+    """The weights of a logistic regression with penalty 1, followed by its intercept."""
+    x = np.column_stack([z, np.ones(len(z))])
+    penalty, weights = np.diag([1.0] * z.shape[1] + [0.0]), np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (p - labels.to_numpy(float)) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
+    return weights
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

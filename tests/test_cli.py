@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_tables
+from tests.support import assert_same_rows
 from txnrisk.cli import build_parser
 from txnrisk.models.store import load_model
 from txnrisk.sources.outputs import read_output
@@ -35,11 +36,23 @@ def test_a_csv_file_with_its_own_names_and_no_key_becomes_a_served_model(spark,
     scored = run(spark, "score", population, tmp_path / "scored", "--model", model)
     assert sorted(scored.toPandas().score) == sorted(test_set.score)
 
+    bands = run(spark, "explain", population, tmp_path / "why", "--model", model).toPandas()
+    assert set(bands.groupby("feature_name").row_count.sum()) == {60}
+    options = ["--model", model, "--label", "Class", "--amount", "Amount"]
+    chosen = run(spark, "cuts", population, tmp_path / "cuts", *options)
+    assert_same_rows(chosen, read_output(spark, study, "chosen_cuts"))
+
     requests = SCORE_REQUESTS.path(odd_dir)
     answers = run(spark, "serve", requests, tmp_path / "answers", "--model", model)
     assert answers.count() == len(pq.read_table(requests)["request_id"].unique())
 
 
+def test_features_without_look_ahead_count_only_earlier_payments(spark, odd_dir, tmp_path):
+    sets = run(spark, "features", TRANSACTIONS.path(odd_dir), tmp_path, "--no-look-ahead")
+    rows = sets.dropna(subset="credit_card_number").toPandas().sort_values("txn_id")
+    assert list(rows.num_transactions_by_cc) == list(rows.groupby("credit_card_number").cumcount() + 1)
+
+
 def test_a_report_infers_the_roles_of_any_tables_columns(spark, tmp_path):
     path = tmp_path / "table.parquet"
     spark.range(50).selectExpr("id * 2 AS size", "int(id > 39) AS bad").write.parquet(str(path))

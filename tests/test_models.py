@@ -1,16 +1,18 @@
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from tests.support import pairwise_auc
+from tests.support import newton_weights, pairwise_auc, standardized
 from txnrisk.columns import MODEL_FEATURES
 from txnrisk.models.classifiers import BoostedTrees, classifier, fit_model, leaves_of
 from txnrisk.models.fitted import LinearModel, TreeModel
-from txnrisk.models.leaves import Leaf, LeafBoxes, Split
+from txnrisk.models.leaves import Leaf, Split, TreePaths
 from txnrisk.models.preparation import Preparation
 from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
@@ -61,13 +63,6 @@ def abcd(spark, rows):
     return small_table(spark, records, "id long, a double, b double, c double, d double")
 
 
-def standardized(rows, fill):
-    values = rows[FEATURES].astype(float).replace([np.inf, -np.inf], np.nan)
-    filled = values.fillna(values.mean() if fill == "mean" else 0).fillna(0)
-    deviation = filled.std(ddof=0)
-    return ((filled - filled.mean()) / deviation.where(deviation > 1e-12)).fillna(0).to_numpy()
-
-
 @pytest.mark.parametrize("fill", ["mean", "zero"])
 def test_one_scan_gives_the_scale_of_the_filled_values(odd_population, fill):
     scaled = Preparation.fit(odd_population, FEATURES, fill).standardize(odd_population)
@@ -86,12 +81,7 @@ def test_a_training_set_is_balanced_first_and_scaled_afterwards(odd_population):
 
 def test_logistic_regression_agrees_with_newtons_method(spark, odd_dir, odd_population):
     rows = odd_population.where("is_fraud IN (0, 1)").toPandas()
-    x = np.column_stack([standardized(rows, "mean"), np.ones(len(rows))])
-    penalty, weights = np.diag([1.0] * len(FEATURES) + [0.0]), np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ weights))
-        gradient = x.T @ (p - rows.is_fraud) + penalty @ weights
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
+    weights = newton_weights(standardized(rows), rows.is_fraud)
     expected = dict(zip([*FEATURES, "intercept"], weights))
     found = dict(training.train_logistic(spark, odd_dir).collect())
     assert found == pytest.approx(expected, abs=1e-5)
@@ -101,27 +91,74 @@ def test_exported_leaves_score_like_the_spark_ml_ensemble(odd_population):
     examples = TrainingSet(odd_population, Recipe("row_id", balancing="none")).examples
     ensemble = GBTClassifier(maxIter=3, maxDepth=4).fit(examples)
     scored = ensemble.transform(examples).collect()
-    boxes = LeafBoxes(leaves_of(ensemble, FEATURES), FEATURES)
-    margins = boxes.log_odds(np.array([row.features for row in scored]))
+    trees = TreePaths(leaves_of(ensemble, FEATURES), FEATURES)
+    margins = trees.log_odds(np.array([row.features for row in scored]))
     assert 1 / (1 + np.exp(-margins)) == pytest.approx([row.probability[1] for row in scored])
 
 
-def test_trees_do_not_depend_on_the_stored_row_order(odd_population):
+def test_trees_depend_on_neither_the_stored_order_nor_the_cluster(odd_population, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.training.MIN_PARTITION_ROWS", 150)
+    monkeypatch.setattr("txnrisk.session.MIN_PARTITION_ROWS", 50)
     settings = BoostedTrees(rounds=2, max_depth=2, learning_rate=0.3, row_share=0.5)
-    recipe = Recipe("row_id", fill="zero")
-    orders = (odd_population, odd_population.repartition(5))
-    first, second = (fit_model(settings, rows, recipe) for rows in orders)
-    assert first == second
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = fit_model(settings, odd_population.repartition(cores), Recipe("row_id", fill="zero"))
+        return dict(model.score(odd_population).select("row_id", "score").collect())
+
+    assert scores_on(1) == pytest.approx(scores_on(5), abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "kind, expected",
+    {
+        "gbt_fast": (100, 6, 0.3, 10, 1.0),
+        "gbt_compact": (100, 5, 0.1, 20, 1.0),
+        "gbt_subsampled": (1_000, 6, 0.05, 10, 0.8),
+    }.items(),
+)
+def test_each_job_hands_its_full_preset_to_spark_ml(spark, odd_dir, monkeypatch, kind, expected):
+    def stop_with_settings(learner, _):
+        names = ("maxIter", "maxDepth", "stepSize", "minInstancesPerNode", "subsamplingRate")
+        raise LookupError(*map(learner.getOrDefault, names))
+
+    monkeypatch.setattr(GBTClassifier, "fit", stop_with_settings)
+    with pytest.raises(LookupError) as stopped:
+        getattr(training, f"train_{kind}")(spark, odd_dir)
+    assert stopped.value.args == expected
+
+
+def test_a_thousand_deep_trees_cost_one_path_each():
+    draw = np.random.default_rng(0)
+    z, names = draw.normal(size=(10_000, 4)), "abcdab"
+    paths = list(itertools.product([False, True], repeat=6))
+    tree = [tuple(map(Split, names, np.arange(6) / 9, sides)) for sides in paths]
+    trees = TreePaths((Leaf(n, v, tests) for n in range(1_000) for v, tests in enumerate(tree)), "abcd")
+    started = time.process_time()
+    found = trees.log_odds(z)
+    assert time.process_time() - started < 3
+    reached = (z[:, [0, 1, 2, 3, 0, 1]] > np.arange(6) / 9) @ 2 ** np.arange(5, -1, -1)
+    assert np.array_equal(found, 1_000 * reached)
+
+
+def test_a_leaf_that_tests_many_features_is_explained(spark):
+    names = [f"x{place}" for place in range(20)]
+    deep = Leaf(1, 3.0, tuple(Split(name, 0, True) for name in names))
+    rows = spark.range(2).selectExpr("id", *[f"id AS {name}" for name in names])
+    explained = TreeModel(Preparation.zero_filling(names), (deep,)).attribute(rows, ["id"])
+    # By symmetry, the features share the distance from the mean of 1.5 equally.
+    expected = [[0, *[-1.5 / 20] * 20, 1.5], [1, *[1.5 / 20] * 20, 1.5]]
+    assert np.array(sorted(explained.collect())) == pytest.approx(np.array(expected))
 
 
 @pytest.mark.parametrize(
     "job", [training.train_gbt_fast, training.train_gbt_compact, training.train_gbt_subsampled]
 )
 def test_boosted_trees_rank_unseen_rows_well(spark, sample_dir, job):
-    scored = job(spark, sample_dir).toPandas()
+    scored = job(spark, sample_dir, rounds=10).toPandas()
     assert pairwise_auc(scored) > 0.8
     assert scored.score.between(0, 1).all() and (scored.prediction == (scored.score > 0.5)).all()
-    assert set(scored.tree_count) == {training.QUICK_ROUNDS}
+    assert set(scored.tree_count) == {10}
 
 
 def test_importances_are_ranked_and_ignore_constant_features(spark, odd_dir):

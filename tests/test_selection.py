@@ -52,7 +52,7 @@ def test_a_folds_rows_do_not_shape_the_model_that_scores_them(odd_population):
 
 
 def test_the_leaderboard_follows_from_the_saved_scores(spark, sample_dir, tmp_path):
-    board = training.model_leaderboard(spark, sample_dir, tmp_path).toPandas()
+    board = training.model_leaderboard(spark, sample_dir, tmp_path, folds=3, rounds=10).toPandas()
     board = board.set_index("model_name")
     scores = read_output(spark, tmp_path, "leaderboard_scores").toPandas()
     assert set(board.index) == set(CLASSIFIERS) and (board.auc > 0.78).all()
@@ -65,7 +65,7 @@ def test_the_leaderboard_follows_from_the_saved_scores(spark, sample_dir, tmp_pa
 
 
 def test_tuning_chooses_the_most_precise_of_eleven_different_trials(spark, odd_dir, tmp_path):
-    trials = training.tune_model(spark, odd_dir, tmp_path).toPandas()
+    trials = training.tune_model(spark, odd_dir, tmp_path, folds=3).toPandas()
     trials = trials.set_index("trial_no").sort_index()
     scores = read_output(spark, tmp_path, "tuning_scores").toPandas()
     precisions = [per_fold(own, precision).mean() for _, own in scores.groupby("trial_no")]

@@ -13,11 +13,12 @@ from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.jobs.feature_sets import write_feature_sets
 from txnrisk.jobs.ingest import ingest_feed, merge_feed, read_delivery
 from txnrisk.jobs.reports import write_report
+from txnrisk.jobs.scoring import write_cut_report, write_explanation
 from txnrisk.jobs.study import StudySettings, load_transactions, run_study
 from txnrisk.models.classifiers import CLASSIFIERS
 from txnrisk.models.store import load_model
 from txnrisk.models.training import BALANCING_METHODS
-from txnrisk.operators.cuts import chosen_cuts
+from txnrisk.operators.cuts import FINE_BINS, FRAUD_LIMIT, chosen_cuts
 from txnrisk.operators.decisions import decide
 from txnrisk.operators.profile import ColumnRoles
 from txnrisk.operators.woe import load_woe
@@ -41,7 +42,9 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = _study_settings(args)
     transactions = load_transactions(spark, settings)
     with JobOutput(spark, "feature_sets", settings.output_dir) as output:
-        return write_feature_sets(transactions, output, settings.columns, settings.test_share)
+        return write_feature_sets(
+            transactions, output, settings.columns, settings.test_share, settings.look_ahead
+        )
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,6 +70,21 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return output.save("scored_population", decide(scored, args.cut))
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Explain a saved model on a population, and show which feature values raise the risk."""
+    model, population = load_model(spark, args.model), load_table(spark, args.input_path)
+    with JobOutput(spark, "model_explanation", args.output_dir) as output:
+        return write_explanation(model, population, args.key, output).bands
+
+
+def cuts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save a saved model's cut table on a labelled population, and show the chosen cuts."""
+    scored = load_model(spark, args.model).score(load_table(spark, args.input_path))
+    with JobOutput(spark, "cut_choice", args.output_dir) as output:
+        limits = {"bins": args.cuts, "fraud_limit": args.fraud_limit}
+        return chosen_cuts(write_cut_report(scored, output, args.label, args.amount, **limits))
+
+
 def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer the scoring requests that arrive in a folder."""
     requests = read_stream(spark, args.input_path, SCORE_REQUESTS.schema)
@@ -131,6 +149,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(ingest).add_argument("--stored", help="transaction table to apply the delivery to")
 
+    options = _with_model(add(explain))
+    options.add_argument("--key", default=DEFAULT_COLUMNS.key, help="column that names each row")
+
+    options = _with_model(add(cuts))
+    options.add_argument("--label", default=DEFAULT_COLUMNS.label)
+    options.add_argument("--amount", default=DEFAULT_COLUMNS.amount)
+    options.add_argument("--cuts", type=int, default=FINE_BINS, help="rows of the cut table")
+    options.add_argument("--fraud-limit", type=float, default=FRAUD_LIMIT)
+
     _with_model_options(add(score))
     _with_model_options(add(serve), streaming=True)
     options = _with_model_options(add(live), streaming=True)
@@ -163,10 +190,15 @@ def _with_feature_options(options: argparse.ArgumentParser) -> argparse.Argument
     return options
 
 
+def _with_model(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--model", required=True, help="folder of a saved model")
+    return options
+
+
 def _with_model_options(
     options: argparse.ArgumentParser, streaming: bool = False
 ) -> argparse.ArgumentParser:
-    options.add_argument("--model", required=True, help="folder of a saved model")
+    _with_model(options)
     options.add_argument("--cut", type=float, default=DEFAULT_CUT, help="highest accepted score")
     if streaming:
         options.add_argument("--interval", help="keep running, with a batch every '1 minute', say")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from txnrisk.models import selection
 from txnrisk.models.classifiers import Classifier, fit_model
 from txnrisk.models.explain import feature_importances
-from txnrisk.models.fitted import FittedModel
+from txnrisk.models.fitted import FittedModel, Scorer
 from txnrisk.models.selection import FOLDS, MODEL, TRIAL, TRIALS, CrossValidation, score_with_each
 from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
@@ -16,6 +16,7 @@ from txnrisk.operators.metrics import Evaluation, rank_models
 from txnrisk.operators.splits import SUBSET, fitting_part, holdout_part, stratified_holdout
 from txnrisk.session import actions_at_once, concurrently, together
 from txnrisk.sources.outputs import JobOutput
+from txnrisk.sources.workspace import scratch_scope
 
 FINAL_MODEL = "final_model"
 
@@ -67,11 +68,12 @@ def write_tuning(
     return tried[results.where("is_chosen").first()[TRIAL]], results
 
 
+@scratch_scope()
 def write_quality_report(
     scores: DataFrame, label: str, prefix: str, output: JobOutput
 ) -> DataFrame:
     """Save each model's curves, confusion matrix and class report; return its saved metrics."""
-    quality = Evaluation(scores, [MODEL], label=label)
+    quality = Evaluation(scores, [MODEL], label=label).with_stored_ladder()
     tables = {
         "metrics": quality.ranking_metrics(),
         "confusion_matrix": quality.confusion_matrix(),
@@ -131,10 +133,16 @@ def compare_models(
             candidates,
             actions_at_once(output.spark, training_set.size),
         )
-    scores = score_with_each(dict(zip(candidates, reloaded)), test, [recipe.key, recipe.label])
-    quality = Evaluation(output.save("test_scores", scores), [MODEL], label=recipe.label)
-    ranked = rank_models(quality.ranking_metrics(), MODEL, tie_order=list(candidates))
-    return output.save("model_comparison", ranked)
+    return write_comparison(dict(zip(candidates, reloaded)), test, recipe.key, recipe.label, output)[1]
+
+
+def write_comparison(
+    models: Mapping[str, Scorer], test: DataFrame, key: str, label: str, output: JobOutput
+) -> tuple[DataFrame, DataFrame]:
+    """Save and return the test scores of any fitted models, and their ranking by four metrics."""
+    scores = output.save("test_scores", score_with_each(models, test, [key, label]))
+    quality = Evaluation(scores, [MODEL], label=label).ranking_metrics()
+    return scores, output.save("model_comparison", rank_models(quality, MODEL, tie_order=list(models)))
 
 
 def select_tune_finalize(

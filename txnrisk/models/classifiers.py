@@ -3,7 +3,7 @@
 import json
 import random
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
@@ -55,8 +55,8 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.max_bins,
             seed=train.seed,
-        ).fit(train.examples)
-        leaves = tuple(leaves_of(fitted, train.preparation.features))
+        ).fit(train.examples_in_fixed_order)
+        leaves = leaves_of(fitted, train.preparation.features)
         importances = tuple(map(float, fitted.featureImportances.toArray()))
         return TreeModel(train.preparation, leaves, importances)
 
@@ -103,10 +103,10 @@ def settings_json(settings: Classifier) -> str:
     return json.dumps(asdict(settings))
 
 
-def leaves_of(model: GBTClassificationModel, features: Sequence[str]) -> Iterator[Leaf]:
+def leaves_of(model: GBTClassificationModel, features: Sequence[str]) -> tuple[Leaf, ...]:
     """The leaves of a Spark ML ensemble, which PySpark exposes only as an indented outline."""
-    tree_no, weight, path = 0, 0.0, []
-    for line in model.toDebugString.splitlines():
+    tree_no, weight, path, leaves = 0, 0.0, [], []
+    for line in model.toDebugString.splitlines()[1:]:
         indent = len(line) - len(line.lstrip())
         path = [(depth, test) for depth, test in path if depth < indent]
         if tree := re.search(r"Tree \d+ \(weight (\S+)\)", line):
@@ -116,7 +116,13 @@ def leaves_of(model: GBTClassificationModel, features: Sequence[str]) -> Iterato
             path.append((indent, test))
         elif leaf := re.search(r"Predict: (\S+)", line):
             # The weighted trees add up to half the log-odds.
-            yield Leaf(tree_no, 2 * weight * float(leaf[1]), tuple(test for _, test in path))
+            tests = tuple(test for _, test in path)
+            leaves.append(Leaf(tree_no, 2 * weight * float(leaf[1]), tests))
+        else:
+            raise ValueError(f"Cannot read this line of Spark's outline of the trees: {line!r}")
+    if 2 * len(leaves) - tree_no != model.totalNumNodes:
+        raise ValueError("Spark's outline of the trees does not show all their nodes")
+    return tuple(leaves)
 
 
 def _log_uniform(draw: random.Random, low: float, high: float) -> float:

@@ -7,18 +7,20 @@ its log-odds to the features by exact interventional Shapley values.
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import PREDICTION, SCORE
 from txnrisk.functions.expressions import double_sql
 from txnrisk.functions.labels import prediction
 from txnrisk.functions.numbers import exact_mean, sigmoid
+from txnrisk.functions.shared import Shared
 from txnrisk.functions.vectors import to_lists, to_matrix
-from txnrisk.models.leaves import Leaf, LeafBoxes
+from txnrisk.models.leaves import Leaf, LeafBoxes, ShapleyTables, TreePaths
 from txnrisk.models.preparation import Preparation
 from txnrisk.sources.formats import require_columns
 
@@ -28,6 +30,16 @@ BASE_VALUE = "base_value"
 # keeps two enormous values from overflowing and cancelling to NaN.
 TERM_SCALE = 2.0**-100
 
+# The Shapley tables go to every task. This is about 2,500 trees of depth 6, and more are refused.
+MAX_LEAF_PATTERNS = 10_000_000
+
+
+class Scorer(Protocol):
+    """Anything fitted that can be compared with the models here, such as a ``SparkClassifier``."""
+
+    def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """The rows with their fraud probability in the column ``<prefix>score``."""
+
 
 @dataclass(frozen=True)
 class FittedModel(ABC):
@@ -99,11 +111,11 @@ class TreeModel(FittedModel):
 
     def log_odds(self) -> Column:
         # Thousands of comparisons are too many for one generated method, so numpy makes them.
-        boxes = LeafBoxes(self.leaves, self.features)
+        trees = Shared(SparkSession.active(), TreePaths(self.leaves, self.features))
 
         @F.arrow_udf("double")
         def tree_log_odds(z: pa.Array) -> pa.Array:
-            return pa.array(boxes.log_odds(to_matrix(z)))
+            return pa.array(trees.value.log_odds(to_matrix(z)))
 
         return tree_log_odds(self.preparation.z_vector())
 
@@ -112,36 +124,40 @@ class TreeModel(FittedModel):
 
         So a background of any size costs no more than a single row of it would.
         """
-        boxes = LeafBoxes(self.leaves, self.features)
         vectors = require_columns(rows, self.features).select(
             *keep, self.preparation.z_vector().alias("_z")
         )
-        background = _pattern_shares(vectors.select("_z"), boxes)
+        tables = _shapley_tables(vectors.select("_z"), LeafBoxes(self.leaves, self.features))
+        shared = Shared(rows.sparkSession, tables)
 
         @F.arrow_udf("array<double>")
         def tree_attributions(z: pa.Array) -> pa.Array:
-            return to_lists(boxes.attributions(to_matrix(z), background))
+            return to_lists(shared.value.attributions(to_matrix(z)))
 
         return vectors.withColumn("_shares", tree_attributions("_z")).select(
             *keep,
             *[F.col("_shares")[place].alias(name) for place, name in enumerate(self.features)],
-            F.lit(boxes.mean_log_odds(background)).alias(BASE_VALUE),
+            F.lit(tables.base_value).alias(BASE_VALUE),
         )
 
 
-def _pattern_shares(vectors: DataFrame, boxes: LeafBoxes) -> np.ndarray:
-    """The share of rows with each pattern at each leaf. Its size depends on the model alone."""
+def _shapley_tables(background: DataFrame, boxes: LeafBoxes) -> ShapleyTables:
+    """Count the rows with each pattern at each leaf. The model bounds the number of patterns."""
+    shared = Shared(background.sparkSession, boxes)
 
     def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(boxes.offsets[-1], dtype=np.int64)
         for batch in batches:
-            counts += boxes.pattern_counts(to_matrix(batch.column(0)))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"pattern": seen, "rows": counts[seen]})
-
-    partial = vectors.mapInArrow(count_patterns, "pattern bigint, rows bigint")
-    totals = partial.groupBy("pattern").agg(F.sum("rows").alias("rows")).toArrow()
-    counts = np.zeros(boxes.offsets[-1])
-    counts[totals["pattern"].to_numpy()] = totals["rows"].to_numpy()
-    # Every row has exactly one pattern at each leaf.
-    return counts * len(boxes.values) / max(counts.sum(), 1)
+            found = shared.value.patterns(to_matrix(batch.column(0)))
+            counts = [
+                np.array([np.full_like(patterns, leaf), patterns, np.bincount(own)])
+                for leaf, (patterns, own) in enumerate(found)
+            ]
+            if counts:
+                yield pa.record_batch(list(np.hstack(counts)), names=["leaf", "pattern", "rows"])
+
+    partial = background.mapInArrow(count_patterns, "leaf bigint, pattern bigint, rows bigint")
+    totals = partial.groupBy("leaf", "pattern").sum("rows").limit(MAX_LEAF_PATTERNS + 1).toArrow()
+    if len(totals) > MAX_LEAF_PATTERNS:
+        raise ValueError("The model is too large to explain exactly against a whole population")
+    totals = totals.sort_by([("leaf", "ascending"), ("pattern", "ascending")])
+    return ShapleyTables(boxes, *(column.to_numpy() for column in totals.columns))

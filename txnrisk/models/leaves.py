@@ -1,17 +1,13 @@
-"""The leaves of a tree ensemble, evaluated on one Arrow batch of z values at a time.
-
-A leaf is a box: one interval for each feature that its path tests. All that matters about a row is
-its *pattern* at the leaf, the bit set of the intervals that it meets.
-"""
+"""The leaves of a tree ensemble, evaluated on one Arrow batch of z values at a time."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-# Exact attributions take a table with 4**n entries for a leaf that tests n features.
-MAX_EXPLAINED_FEATURES_PER_LEAF = 10
+PATTERN_PAIRS_AT_ONCE = 2**20
 
 
 class Split(NamedTuple):
@@ -30,10 +26,64 @@ class Leaf(NamedTuple):
     tests: tuple[Split, ...]
 
 
+class TreePaths:
+    """The leaves put together as trees again, so that a row follows one path in each.
+
+    A node's two children lie side by side. A node without children leads to itself.
+    """
+
+    def __init__(self, leaves: Iterable[Leaf], features: Sequence[str]):
+        tests, children, values, roots, self._depths = [], [], [], {}, {}
+
+        def new_node() -> int:
+            tests.append((0, math.inf))
+            children.append(len(children))
+            values.append(0.0)
+            return len(children) - 1
+
+        def attach(leaf: Leaf, root: int) -> bool:
+            node = root
+            for name, threshold, above in leaf.tests:
+                test = (features.index(name), threshold)
+                if children[node] == node and not values[node]:
+                    tests[node], children[node], _ = test, new_node(), new_node()
+                elif children[node] == node or tests[node] != test:
+                    return False
+                node = children[node] + above
+            if children[node] == node:
+                values[node] += leaf.value
+                self._depths[root] = max(self._depths.get(root, 0), len(leaf.tests))
+            return children[node] == node
+
+        # A leaf whose path contradicts those of its tree so far starts a tree of its own.
+        for leaf in leaves:
+            if leaf.tree_no not in roots or not attach(leaf, roots[leaf.tree_no]):
+                roots[leaf.tree_no] = new_node()
+                attach(leaf, roots[leaf.tree_no])
+        self._features = np.array([feature for feature, _ in tests], np.intp)
+        self._thresholds = np.array([threshold for _, threshold in tests])
+        self._children, self._values = np.array(children, np.intp), np.array(values)
+
+    def log_odds(self, z: np.ndarray) -> np.ndarray:
+        total, cells, row_starts = np.zeros(len(z)), z.ravel(), np.arange(0, z.size, z.shape[1])
+        for node, depth in self._depths.items():
+            for _ in range(depth):
+                tested = cells.take(row_starts + self._features.take(node))
+                node = self._children.take(node) + (tested > self._thresholds.take(node))
+            total += self._values.take(node)
+        return total
+
+
 class LeafBoxes:
+    """Each leaf as a box: one interval for each feature that its path tests.
+
+    For Shapley values, all that matters about a row is its *pattern* at the leaf, the bit set of
+    the intervals that it meets.
+    """
+
     def __init__(self, leaves: Iterable[Leaf], features: Sequence[str]):
         self.values: list[float] = []
-        self.boxes: list[dict[int, list[float]]] = []
+        self.boxes: list[dict[int, tuple[float, float]]] = []
         for leaf in leaves:
             box = {}
             for name, threshold, above in leaf.tests:
@@ -42,62 +92,63 @@ class LeafBoxes:
                 box[features.index(name)] = ends
             self.values.append(leaf.value)
             self.boxes.append(box)
-        # The patterns of all leaves are numbered consecutively; this is where each leaf's begin.
-        self.offsets = np.cumsum([0, *(2 ** len(box) for box in self.boxes)])
 
-    def log_odds(self, z: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(z))
-        for value, box, patterns in zip(self.values, self.boxes, self._patterns(z)):
-            total += value * (patterns == 2 ** len(box) - 1)
-        return total
-
-    def pattern_counts(self, z: np.ndarray) -> np.ndarray:
-        """How many rows have each pattern at each leaf."""
-        counts = np.zeros(self.offsets[-1], dtype=np.int64)
-        for start, end, patterns in zip(self.offsets, self.offsets[1:], self._patterns(z)):
-            counts[start:end] = np.bincount(patterns, minlength=end - start)
-        return counts
-
-    def mean_log_odds(self, pattern_shares: np.ndarray) -> float:
-        return float(np.dot(self.values, pattern_shares[self.offsets[1:] - 1]))
-
-    def attributions(self, z: np.ndarray, pattern_shares: np.ndarray) -> np.ndarray:
-        """Shapley values of the rows against a background with the given shares of patterns."""
-        games = {size: _shapley_values(size) for size in {len(box) for box in self.boxes}}
-        total = np.zeros(z.shape[::-1])
-        leaves = zip(self.values, self.boxes, self.offsets, self._patterns(z))
-        for value, box, start, patterns in leaves:
-            by_pattern = value * (games[len(box)] @ pattern_shares[start : start + 2 ** len(box)])
-            rows = patterns.astype(np.intp)
-            for feature, shares in zip(box, by_pattern):
-                total[feature] += shares.take(rows)
-        return total.T
-
-    def _patterns(self, z: np.ndarray) -> Iterator[np.ndarray]:
+    def patterns(self, z: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per leaf, the patterns that occur among the rows, and which of them each row has."""
         columns = np.ascontiguousarray(z.T)
         for box in self.boxes:
-            patterns = np.zeros(len(z), dtype=np.min_scalar_type(2 ** len(box)))
+            patterns = np.zeros(len(z), dtype=np.min_scalar_type(2 ** len(box) - 1))
             for bit, (feature, (low, high)) in enumerate(box.items()):
                 meets = columns[feature] <= high
                 if low > -math.inf:
                     meets &= columns[feature] > low
                 patterns += meets * patterns.dtype.type(2**bit)
-            yield patterns
+            coded = pa.array(patterns).dictionary_encode()
+            yield coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy()
+
+
+class ShapleyTables:
+    """Per leaf and occurring pattern, the features' Shapley values against a whole background.
+
+    The background is given by the number of its ``rows`` with each ``pattern`` at each ``leaf``,
+    sorted by leaf and pattern.
+    """
+
+    def __init__(self, boxes: LeafBoxes, leaf: np.ndarray, pattern: np.ndarray, rows: np.ndarray):
+        self._boxes, self._tables, self.base_value = boxes, [], 0.0
+        starts = np.searchsorted(leaf, np.arange(len(boxes.boxes) + 1))
+        for value, box, start, end in zip(boxes.values, boxes.boxes, starts, starts[1:]):
+            patterns, shares = pattern[start:end], rows[start:end] / max(1, rows[start:end].sum())
+            self._tables.append((patterns, value * _shapley_values(patterns, shares, len(box))))
+            self.base_value += value * float(shares[patterns == 2 ** len(box) - 1].sum())
+
+    def attributions(self, z: np.ndarray) -> np.ndarray:
+        """Shapley values of rows that belong to the background."""
+        total = np.zeros(z.shape[::-1])
+        leaves = zip(self._boxes.boxes, self._tables, self._boxes.patterns(z))
+        for box, (known, table), (occurring, own) in leaves:
+            own = own.astype(np.intp)
+            for feature, shares in zip(box, table[known.searchsorted(occurring)].T):
+                total[feature] += shares.take(own)
+        return total.T
 
 
-def _shapley_values(size: int) -> np.ndarray:
-    """For a leaf of value 1: each feature's share by [feature, row pattern, background pattern].
+def _shapley_values(patterns: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
+    """For a leaf of value 1 that tests ``size`` features: their Shapley values for each pattern.
 
-    A mix of the two rows reaches the leaf if it takes the ``a`` features that only the row meets
-    from the row, and the ``b`` that only the background meets from the background. So one of the
-    ``a`` gains when it joins last of them and before all ``b``, and one of the ``b`` loses when it
-    joins first of them and after all ``a`` (Lundberg et al., 2020).
+    A mix of a row and a background row reaches the leaf if it takes the ``a`` features that only the
+    row meets from the row, and the ``b`` that only the background meets from the background. So one
+    of the ``a`` gains when it joins last of them and before all ``b``, and one of the ``b`` loses
+    when it joins first of them and after all ``a`` (Lundberg et al., 2020).
     """
-    if size > MAX_EXPLAINED_FEATURES_PER_LEAF:
-        raise ValueError(f"Cannot explain a leaf that tests {size} different features")
-    bits = (np.arange(2**size) >> np.arange(size)[:, None] & 1).astype(bool)
-    row, background = bits[:, :, None], bits[:, None, :]
-    only_row, only_background = row & ~background, background & ~row
-    a, b = only_row.sum(axis=0), only_background.sum(axis=0)
-    chance = (row | background).all(axis=0) / np.vectorize(math.comb)(a + b, a)
-    return chance * (only_row / np.maximum(a, 1) - only_background / np.maximum(b, 1))
+    unmet = 1 - (patterns[:, None] >> np.arange(size) & 1)
+    factorials = np.cumprod([1.0, *range(1, 2 * size + 1)])
+    # If the leaf can be reached at all, each of the two meets whatever the other does not.
+    a, values = unmet.sum(axis=1), np.zeros(unmet.shape)
+    step = max(1, PATTERN_PAIRS_AT_ONCE // max(1, len(patterns)))
+    for own in (slice(start, start + step) for start in range(0, len(patterns), step)):
+        b, reachable = a[own, None], patterns[own, None] | patterns == 2**size - 1
+        chance = reachable * shares * factorials[a] * factorials[b] / factorials[a + b]
+        losses = chance.sum(axis=1, keepdims=True) / np.maximum(b, 1)
+        values[own] = chance / np.maximum(a, 1) @ unmet - losses * unmet[own]
+    return values

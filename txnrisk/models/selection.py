@@ -13,12 +13,11 @@ from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import prediction
 from txnrisk.models.classifiers import Classifier, settings_json
-from txnrisk.models.fitted import FittedModel
+from txnrisk.models.fitted import FittedModel, Scorer
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
 from txnrisk.operators.splits import FOLD, stratified_folds
 from txnrisk.session import actions_at_once, concurrently
-from txnrisk.sources.formats import require_columns
 
 MODEL = "model_name"
 TRIAL = "trial_no"
@@ -72,11 +71,12 @@ class CrossValidation(ExitStack):
 
 
 def score_with_each(
-    models: Mapping[Name, FittedModel], rows: DataFrame, keep: Sequence[str], column: str = MODEL
+    models: Mapping[Name, Scorer], rows: DataFrame, keep: Sequence[str], column: str = MODEL
 ) -> DataFrame:
     """One row per model and input row, from a single scan."""
-    require_columns(rows, {name for model in models.values() for name in model.features})
-    scores = F.array(*[model.probability() for model in models.values()])
+    for place, model in enumerate(models.values()):
+        rows = model.score(rows, prefix=f"_{place}_")
+    scores = F.array(*[f"_{place}_{SCORE}" for place in range(len(models))])
     scored = rows.select(*keep, scores.alias("_scores"))
     scored = scored.select(*keep, F.posexplode_outer("_scores").alias("_place", SCORE))
     name = F.lit(list(models))[F.col("_place")]

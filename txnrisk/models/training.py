@@ -1,11 +1,13 @@
 """From labelled rows to a training set: fill, oversample, standardise."""
 
+import copy
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -14,12 +16,15 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import is_labelled
 from txnrisk.models.preparation import Preparation
 from txnrisk.operators.oversampling import balanced_rows, class_sizes, synthetic_rows
-from txnrisk.session import partitions_for
+from txnrisk.session import MAX_PARTITION_ROWS, MIN_PARTITION_ROWS
 from txnrisk.sources.formats import require_columns
-from txnrisk.sources.workspace import ScratchTable
+from txnrisk.sources.workspace import ScratchTable, scratch_scope
 
 BALANCING_METHODS = ("smote", "none")
 
+# Tree learners get up to this many partitions before the partitions grow.
+SMALL_PARTITIONS = 64
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -42,10 +47,10 @@ class Recipe:
 class TrainingSet(AbstractContextManager):
     """The labelled ``rows`` prepared by a recipe, which many fits can share.
 
-    ``examples`` has Spark ML's ``features`` and ``label``. Leaving a ``with`` block frees the
-    stored rows.
+    Leaving a ``with`` block frees the stored rows.
     """
 
+    @scratch_scope()
     def __init__(self, rows: DataFrame, recipe: Recipe):
         key, label, features = recipe.key, recipe.label, recipe.features
         needed = [key, label, *features]
@@ -53,7 +58,7 @@ class TrainingSet(AbstractContextManager):
         sizes = class_sizes(labelled, label)
         if min(sizes) == 0:
             raise ValueError("Training needs both frauds and legitimate rows")
-        self.seed = recipe.seed
+        self.seed, self._label = recipe.seed, label
 
         if recipe.balancing == "smote":
             filling = Preparation.filling(labelled, features, recipe.fill)
@@ -69,19 +74,39 @@ class TrainingSet(AbstractContextManager):
             self._stored = self._store(labelled, [key], needed)
             self.preparation = Preparation.fit(self._stored.rows, features, recipe.fill)
 
-        self.examples = self._stored.rows.select(
-            array_to_vector(self.preparation.z_vector()).alias("features"),
-            F.col(label).cast("double").alias("label"),
-        )
-
     def __exit__(self, *error) -> None:
         self._stored.drop()
 
+    @property
+    def examples(self) -> DataFrame:
+        """Spark ML's ``features`` and ``label``."""
+        return self._stored.rows.select(*self._example())
+
+    @property
+    def examples_in_fixed_order(self) -> DataFrame:
+        """For tree learners, which draw rows by position.
+
+        A row's partition and place follow from the data alone, and not from the stored order or the
+        size of the cluster.
+        """
+        small = min(self.size // MIN_PARTITION_ROWS, SMALL_PARTITIONS)
+        partitions = max(small, math.ceil(self.size / MAX_PARTITION_ROWS))
+        laid_out = self._stored.rows.repartition(partitions, "_place")
+        return laid_out.sortWithinPartitions("_place").select(*self._example())
+
+    def with_features(self, features: Sequence[str]) -> "TrainingSet":
+        """The same stored rows with only some of their features."""
+        narrowed = copy.copy(self)
+        scales = (scale for scale in self.preparation.scales if scale.name in features)
+        narrowed.preparation = Preparation(tuple(scales))
+        return narrowed
+
+    def _example(self) -> list[Column]:
+        features = array_to_vector(self.preparation.z_vector())
+        return [features.alias("features"), F.col(self._label).cast("double").alias("label")]
+
     def _store(self, rows: DataFrame, identity: Sequence[str], kept: Sequence[str]) -> ScratchTable:
-        """Tree learners draw rows by position, so a row's place follows from its identity alone."""
-        place = F.xxhash64(*identity)
-        laid_out = rows.repartition(partitions_for(rows.sparkSession, self.size), place)
-        return ScratchTable(laid_out.sortWithinPartitions(place).select(*kept))
+        return ScratchTable(rows.select(*kept, F.xxhash64(*identity).alias("_place")))
 
 
 def check_balancing(method: str) -> None:

@@ -1,32 +1,38 @@
 """Training, validating and tuning classifiers on a population that already has its features.
 
-The defaults here are those of a quick run. Pass ``rounds=None`` for each preset's full number of
-boosting rounds, and ``folds=10`` for the usual cross-validation.
+``rounds`` overrides a preset's number of boosting rounds.
 """
 
+import json
+
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.jobs.modelling import (
     FINAL_MODEL,
+    write_comparison,
     write_cross_validation,
     write_leaderboard,
     write_model,
     write_tuning,
 )
-from txnrisk.models import explain
+from txnrisk.models import diagnostics, explain
 from txnrisk.models.classifiers import all_classifiers, classifier, fit_model
 from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.selection import FOLDS, MODEL, CrossValidation
+from txnrisk.models.spark_ml import SparkClassifier
 from txnrisk.models.training import Recipe, TrainingSet
+from txnrisk.operators.metrics import COMPARISON_METRICS
 from txnrisk.operators.splits import ordered_split, testing_part, training_part
+from txnrisk.plans.saved_models import LOADERS
 from txnrisk.session import together
+from txnrisk.sources.files import Location
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import MODEL_INPUTS
 
-QUICK_ROUNDS = 10
-QUICK_FOLDS = 3
+FOREST_TREES = 100
 
 UNBALANCED = Recipe("row_id", balancing="none")
 BALANCED = Recipe("row_id")
@@ -38,30 +44,24 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.coefficients(spark, _fit_logistic(spark, data_dir))
 
 
-def train_gbt_fast(
-    spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS
-) -> DataFrame:
+def train_gbt_fast(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Scores of the last fifth of the rows from deep trees with a high learning rate."""
     return _unseen_scores(spark, data_dir, "gbt_fast", rounds)
 
 
-def train_gbt_compact(
-    spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS
-) -> DataFrame:
+def train_gbt_compact(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Scores of the last fifth of the rows from small trees with a minimum leaf size."""
     return _unseen_scores(spark, data_dir, "gbt_compact", rounds)
 
 
 def train_gbt_subsampled(
-    spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, rounds: int | None = None
 ) -> DataFrame:
     """Scores of the last fifth of the rows from slowly learning trees on random row subsets."""
     return _unseen_scores(spark, data_dir, "gbt_subsampled", rounds)
 
 
-def feature_importance(
-    spark: SparkSession, data_dir: str, rounds: int | None = QUICK_ROUNDS
-) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The features ranked by how much a linear and a tree model rely on them."""
     logistic, (trees, _) = together(
         spark,
@@ -77,7 +77,7 @@ def cross_validate(
     output_dir: str | None = None,
     kind: str = "logistic",
     folds: int = FOLDS,
-    rounds: int | None = QUICK_ROUNDS,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Each labelled row's fold and out-of-fold score; saves the metrics and a model of all rows."""
     population, settings = MODEL_INPUTS.read(spark, data_dir), classifier(kind, rounds)
@@ -94,8 +94,8 @@ def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    folds: int = QUICK_FOLDS,
-    rounds: int | None = QUICK_ROUNDS,
+    folds: int = FOLDS,
+    rounds: int | None = None,
 ) -> DataFrame:
     """The four classifiers cross-validated on the same folds and ranked by accuracy."""
     population = MODEL_INPUTS.read(spark, data_dir)
@@ -111,8 +111,8 @@ def tune_model(
     data_dir: str,
     output_dir: str | None = None,
     kind: str = "logistic",
-    folds: int = QUICK_FOLDS,
-    rounds: int | None = QUICK_ROUNDS,
+    folds: int = FOLDS,
+    rounds: int | None = None,
 ) -> DataFrame:
     """The untuned classifier against ten random variants; saves a model of the most precise."""
     population, untuned = MODEL_INPUTS.read(spark, data_dir), classifier(kind, rounds)
@@ -142,6 +142,43 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def compare_own_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Test scores and metrics of the two saved models and of a Spark ML random forest."""
+    train, test = _first_and_last_rows(spark, data_dir)
+    with TrainingSet(train, UNBALANCED) as examples:
+        learner = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=8, seed=examples.seed)
+        forest = SparkClassifier(learner.fit(examples.examples_in_fixed_order), examples.preparation)
+    models = {kind: load(spark, data_dir) for kind, load in LOADERS.items()} | {"forest": forest}
+    with JobOutput(spark, "model_comparison", output_dir) as output:
+        scores, ranking = write_comparison(models, test, "row_id", LABEL, output)
+    metrics = ranking.groupBy(MODEL).pivot("metric", list(COMPARISON_METRICS)).max("metric_value")
+    one_row_per_model = metrics.toDF(MODEL, "auc", "aucpr", "fraud_precision", "fraud_recall")
+    return scores.join(F.broadcast(one_row_per_model), MODEL, "left")
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation quality of logistic models of one to ten tenths of the training rows."""
+    train, validation = _first_and_last_rows(spark, data_dir)
+    return diagnostics.learning_curve(train, validation, UNBALANCED, classifier("logistic"))
+
+
+def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the features by dropping the weakest in turn, and save the set that validates best."""
+    ranking = diagnostics.eliminate_features(*_first_and_last_rows(spark, data_dir), UNBALANCED)
+    names = [row.feature_name for row in ranking.where("is_selected").collect()]
+    with JobOutput(spark, "feature_selection", output_dir) as output:
+        Location(spark, output.path("selected_features.json")).write_text(json.dumps(names))
+    return ranking
+
+
+def _first_and_last_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The first four fifths of the population, and the last fifth."""
+    split = ordered_split(MODEL_INPUTS.read(spark, data_dir), "row_id")
+    return training_part(split), testing_part(split)
+
+
 def _fit_logistic(spark: SparkSession, data_dir: str) -> LinearModel:
     return fit_model(classifier("logistic"), MODEL_INPUTS.read(spark, data_dir), UNBALANCED)
 
@@ -150,9 +187,8 @@ def _fit_trees(
     spark: SparkSession, data_dir: str, kind: str, rounds: int | None
 ) -> tuple[TreeModel, DataFrame]:
     """A model of the first four fifths of the rows, and the fifth that it has not seen."""
-    split = ordered_split(MODEL_INPUTS.read(spark, data_dir), "row_id")
-    model = fit_model(classifier(kind, rounds), training_part(split), UNBALANCED)
-    return model, testing_part(split)
+    train, test = _first_and_last_rows(spark, data_dir)
+    return fit_model(classifier(kind, rounds), train, UNBALANCED), test
 
 
 def _unseen_scores(spark: SparkSession, data_dir: str, kind: str, rounds: int | None) -> DataFrame:
