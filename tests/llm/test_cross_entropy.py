@@ -45,7 +45,8 @@ def test_scores_equal_those_of_plain_counting(spark, order):
     for row, words, own in zip(by_id(scored), corpus, counts, strict=True):
         expected = [None] * 3
         if words:
-            near = entropy(words, target - own if row["is_target"] else target, 1, vocabulary, order)
+            others = target - own if row["is_target"] else target
+            near = entropy(words, others, 1, vocabulary, order)
             far = entropy(words, background - own, scale, vocabulary, order)
             expected = pytest.approx([near, far, near - far])
         assert [row["target_entropy"], row["background_entropy"], row["score"]] == expected
@@ -60,6 +61,7 @@ def test_without_a_target_there_are_no_scores(spark, texts):
 
 
 def test_documents_rated_bad_score_worse_than_good_ones(spark, sample_dir):
-    rated = quality_scores(spark, sample_dir).join(LABELS.read(spark, sample_dir), "doc_id").toPandas()
+    labels = LABELS.read(spark, sample_dir)
+    rated = quality_scores(spark, sample_dir).join(labels, "doc_id").toPandas()
     bad, good = (rated.score[rated.quality == quality].to_numpy() for quality in (0, 1))
     assert np.mean(bad[:, None] > good) > 0.8

@@ -43,7 +43,7 @@ def by_all_windows(text: str | None, items: list[tuple], min_words: int, coverag
 @given(sequences=st.lists(st.text("abc", max_size=12), max_size=5), text=st.text("abcd"))
 def test_the_automaton_finds_the_longest_match_at_every_token(sequences, text):
     def longest(end: int) -> int:
-        occurs = [any(text[end - n : end] in known for known in sequences) for n in range(1, end + 1)]
+        occurs = [any(text[start:end] in known for known in sequences) for start in range(end)]
         return sum(occurs)
 
     lengths = [length for _, length in SuffixAutomaton(sequences).walk(text)]
@@ -62,7 +62,8 @@ def test_leaks_equal_those_of_trying_every_window(spark, min_words, coverage, si
     texts = [*mixed_texts(), *(babble(300) for _ in range(20)), *(text for _, text in items)]
     rows = documents(spark, texts, "spans", "n_hit")
     limits = {"min_words": min_words, "min_coverage": coverage, "automaton_bytes": size}
-    for row, text in zip(by_id(find_leaks(rows, items_of(spark, items), **limits)), texts, strict=True):
+    found = by_id(find_leaks(rows, items_of(spark, items), **limits))
+    for row, text in zip(found, texts, strict=True):
         hit = [word for span in row["spans"] for word in range(span["start"], span["end"])]
         expected = by_all_windows(text, items, min_words, coverage)
         assert (row["n_words"], hit, row["item_ids"]) == expected and row["n_hit"] == len(hit)

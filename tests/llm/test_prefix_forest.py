@@ -38,7 +38,8 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 def test_recall_over_many_shards(spark, spread_of_norms):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((12_000, 24))
-    vectors *= (draw.lognormal(0, spread_of_norms, 12_000) / np.linalg.norm(vectors, axis=1))[:, None]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= draw.lognormal(0, spread_of_norms, (12_000, 1))
     rows = embeddings(spark, list(vectors))
     settings = ForestSettings(shard_values=30_000)
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, settings=settings)
@@ -49,14 +50,15 @@ def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
     draw = np.random.default_rng(5)
     vectors = np.repeat(draw.standard_normal((100, 32)), 40, 0) + draw.normal(0, 0.2, (4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest, scored, einsum = PrefixForest(np.arange(4_000), vectors, ForestSettings()), [], np.einsum
+    forest = PrefixForest(np.arange(4_000), vectors, ForestSettings())
+    scored, einsum = [], np.einsum
     monkeypatch.setattr(np, "einsum", lambda how, a, b: scored.append(len(a)) or einsum(how, a, b))
     ((best, _),) = forest.search(np.array([0]), vectors[:1], 20, 20)
     assert set(best) < set(range(1, 40)) and sum(scored) < 200
 
 
 def test_ties_and_unusable_vectors(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     vectors = [[1.0, 0.0], [-1e200, 0.0], [2.0, 1.0], [2.0, 1.0], [2.0, 1.0], [9.0, 9.0], *unusable]
     rows = embeddings(spark, vectors, [0, 1, 3, 2, 2, None, *range(10, 17)])
     found = nearest_neighbours(rows, rows).orderBy("query_id", "rank").collect()

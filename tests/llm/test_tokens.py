@@ -53,7 +53,8 @@ def unpacked(row: dict) -> list[int]:
 def test_words_encode_as_their_whole_texts_do(wordwise, library, texts):
     words, offsets = wordwise.split(pa.array(texts))
     ids, offsets = ids_by_position(wordwise.encode_cached(words), np.arange(len(words)), offsets)
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == whole_text_ids(library, texts)
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == whole_text_ids(library, texts)
 
 
 def test_a_cache_that_overflows_changes_no_ids(path, monkeypatch):
@@ -103,7 +104,8 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark, path, libra
 @pytest.mark.parametrize("table_words", [0, 50])
 def test_token_counts_are_exact_whatever_the_table_holds(spark, path, library, table_words):
     texts = mixed_texts()
-    counted = count_tokens(documents(spark, texts, "n_tokens", "a.b"), path, table_words=table_words)
+    rows = documents(spark, texts, "n_tokens", "a.b")
+    counted = count_tokens(rows, path, table_words=table_words)
     assert "Exchange" not in physical_plan(counted)
     assert counted.columns == ["doc_id", "text", "a.b", "n_bytes", "n_tokens"]
     found = by_id(counted)
@@ -135,7 +137,8 @@ def test_code_lengths_are_the_cheapest_within_the_limit(counts, max_bits):
 
 def test_codes_are_canonical():
     # With these lengths, the ids 0 to 4 have the codes 110, 0, none, 111 and 10.
-    stream, checkpoints = HuffmanCode(np.array([3, 1, 0, 3, 2], np.uint8)).encode([0, 1, 3, 4, 4], 2)
+    code = HuffmanCode(np.array([3, 1, 0, 3, 2], np.uint8))
+    stream, checkpoints = code.encode([0, 1, 3, 4, 4], 2)
     assert stream == bytes([0b110_0_111_1, 0b0_10_00000]) and checkpoints.tolist() == [0, 4, 9]
 
 
@@ -158,7 +161,8 @@ def test_token_files_hold_the_ids_in_key_order(spark, tmp_path):
     found = by_id(read_token_files(spark, folder))
     assert [unpacked(row) for row in found] == expected
     assert [row["start"] for row in found] == starts[:-1]
-    assert by_id(read_token_files(spark, folder, start=starts[20] - 1, stop=starts[25])) == found[20:25]
+    some = read_token_files(spark, folder, start=starts[20] - 1, stop=starts[25])
+    assert by_id(some) == found[20:25]
 
     files = sorted(Path(folder, "segments.parquet").glob("*/*.parquet"))
     segments = pa.concat_tables(pq.ParquetFile(file).read() for file in files)
@@ -168,6 +172,7 @@ def test_token_files_hold_the_ids_in_key_order(spark, tmp_path):
 
 @pytest.mark.parametrize("ids", [[], [None, 7, 7]])
 def test_token_files_of_no_rows_and_of_repeated_or_null_keys(spark, ids):
-    folder = write_token_files(documents(spark, [None] * len(ids), ids=ids), tokenizer_file(BYTE_BPE))
+    rows = documents(spark, [None] * len(ids), ids=ids)
+    folder = write_token_files(rows, tokenizer_file(BYTE_BPE))
     found = by_id(read_token_files(spark, folder), "start")
     assert [(row["doc_id"], unpacked(row)) for row in found] == [(key, [0]) for key in ids]

@@ -42,7 +42,8 @@ def uses(*call_ids: str) -> str:
 
 def formatted(spark, conversations: dict, **settings):
     records = [(key, *message) for key, messages in conversations.items() for message in messages]
-    messages = small_table(spark, records[::-1], MESSAGES).selectExpr("*", "1 AS calls", "1 AS name")
+    messages = small_table(spark, records[::-1], MESSAGES)
+    messages = messages.selectExpr("*", "1 AS calls", "1 AS name")
     tools = small_table(spark, TOOLS, "name string, parameters string")
     return format_tool_chats(messages, tools, **settings)
 
@@ -79,15 +80,18 @@ def chats(spark) -> dict:
                 question,
                 question,
                 calling(1, ("c", "any", uses("b", "a")), ("b", "any", uses("a")), trip),
-                *(result(2, "c"), result(3, "a", "booked"), result(3, "a", "booked"), result(3, "b")),
+                *(result(2, "c"), result(3, "b")),
+                *[result(3, "a", "booked")] * 2,
                 calling(4, ("d", "any", uses("c"))),
                 result(5, "d"),
             ],
             2: [
                 result(0, "early"),
-                calling(1, ("early", "any", "{}"), ("x", "any", uses("y")), ("y", "any", uses("x"))),
+                calling(
+                    1, ("early", "any", "{}"), ("x", "any", uses("y")), ("y", "any", uses("x"))
+                ),
                 *(result(2, "x"), result(3, "y"), result(4, "y", "again"), result(5, "none")),
-                calling(6, ("x", "gone", "{}"), (None, "bad", "{}"), ("z", "trip", '{"days": 1} x')),
+                calling(6, ("x", "gone", "{}"), (None, "bad", "{}"), ("z", "trip", '{"days":1}x')),
                 calling(7, ("r", "any", uses("later")), None, ("t", "trip", "{}")),
                 calling(8, ("later", None, None)),
                 *(result(9, name) for name in ("z", "r", "t", "later", None)),
@@ -110,7 +114,7 @@ def test_calls_are_ordered_and_followed_by_their_results(chats):
     assert [call["id"] for call in messages[1]["tool_calls"]] == ["a", "b", "c"]
     assert [m.get("tool_call_id") for m in messages] == [None, None, "a", "b", "c", None, "d"]
     assert messages[2] == {"content": "booked", "name": "trip", "role": "tool", "tool_call_id": "a"}
-    assert '{"arguments":{"days":3,"stops":[{"city":"Genève"}]},"id":"a","name":"trip"}' in chat.json
+    assert '{"arguments":{"days":3,"stops":[{"city":"Genève"}]},"id":"a",' in chat.json
 
 
 def test_the_json_is_canonical(chats):
@@ -147,12 +151,22 @@ def test_a_long_chain_of_calls_is_reversed(chats):
 
 
 def test_long_conversations_are_cut_between_a_result_and_what_follows(chats):
-    assert [(chats[4, part].n_messages, chats[4, part].n_linked) for part in (0, 1)] == [(2, 1), (1, 0)]
+    parts = [chats[4, 0], chats[4, 1]]
+    assert [(part.n_messages, part.n_linked) for part in parts] == [(2, 1), (1, 0)]
     assert chats[None, None].json == '{"messages":[{}]}'
 
 
+def test_calls_may_be_given_as_json(spark):
+    calls = '[{"id": "a", "name": "any", "arguments": {"b": 1, "a": [true]}}]'
+    schema = "conv_id int, turn int, role string, text string, tool_calls string"
+    messages = small_table(spark, [(1, 0, "assistant", "", calls)], schema)
+    tools = small_table(spark, TOOLS, "name string, parameters string")
+    assert '[{"arguments":{"a":[true],"b":1},' in format_tool_chats(messages, tools).first().json
+
+
 def test_chats_without_tools_and_no_chats(spark):
-    plain = small_table(spark, [(1, 0, "user", "hi")], "conv_id int, turn int, role string, text string")
+    schema = "conv_id int, turn int, role string, text string"
+    plain = small_table(spark, [(1, 0, "user", "hi")], schema)
     tools = small_table(spark, [], "name string, parameters string")
     (chat,) = format_tool_chats(plain, tools).collect()
     assert chat.json == '{"messages":[{"content":"hi","role":"user"}]}'

@@ -41,7 +41,8 @@ def encode_documents(
     """The ``key``, ``n_tokens`` and ``token_ids`` of every row, repeated ones too.
 
     ``token_ids`` holds little-endian unsigned 32-bit numbers; ``id_array`` makes an array of it. A
-    null or empty text has no ids. Other columns are ignored.
+    null or empty text has no ids, and one longer than a chunk is a chunk of its own. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     tokenizer = Shared(documents.sparkSession, WordTokenizer(tokenizer_path))
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
@@ -50,7 +51,9 @@ def encode_documents(
 
     def ask_for_ids(chunk: Chunk) -> dict[int, Message]:
         members = bucket_members(string_hashes(chunk.words), buckets)
-        return {bucket: _message(chunk.words.take(own), np.uint8) for bucket, own in members.items()}
+        return {
+            bucket: _message(chunk.words.take(own), np.uint8) for bucket, own in members.items()
+        }
 
     def encode_distinct_words(requests: list[Message]) -> list[Message]:
         words, offsets = _received(requests, np.uint8)
@@ -89,10 +92,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rebatched(batches, ids):
             data, offsets = raw_bytes(rows[ids])
+            offsets = offsets // TOKEN_ID.itemsize
             partners = pc.index_in(data.view(TOKEN_ID), pieces.value["id"])
             unknown = pc.indices_nonzero(partners.is_null()).to_numpy().astype(np.int64)
             joined = pa.LargeListArray.from_arrays(
-                offsets // TOKEN_ID.itemsize - np.searchsorted(unknown * TOKEN_ID.itemsize, offsets),
+                offsets - np.searchsorted(unknown, offsets),
                 pieces.value["piece"].take(partners.drop_null()),
             )
             spelled = pc.binary_join(joined, separator).to_pylist()

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Inside a task: join the linked sets. A set's label is its lowest position, before and after."""
+    """Inside a task, join the linked sets. A set's label is always its lowest position."""
     while len(apart := np.flatnonzero(labels[left] != labels[right])):
         left, right = labels[left[apart]], labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))

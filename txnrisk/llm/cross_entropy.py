@@ -66,6 +66,7 @@ def cross_entropy_difference(
 
     A null or blank text has 0 tokens and null measures. A null ``is_target`` is false, and without
     any target text all measures are null. Repeated rows count each time. Other columns are ignored.
+    A text longer than a chunk is a chunk of its own, and an empty table gives an empty result.
     """
     if order < 1 or prior <= 0:
         raise ValueError("The order must be at least 1 and the prior positive")

@@ -59,9 +59,10 @@ def find_leaks(
     * ``clean_text``: the text without those runs, or null if it has none. Should the words around
       a gap form a new leak, that is removed too.
 
-    Null texts have no words. An item with a null key hits words but is not listed, and repeated
-    items count once. Every row is kept. Items beyond ``automaton_bytes`` are divided among several
-    automata, at one more pass over the documents each.
+    Null and empty texts have no words, and texts of any length are searched to their end. An item
+    with a null key hits words but is not listed, repeated items count once, and without items
+    nothing is hit. The result has exactly the documents' rows, if any. Items beyond
+    ``automaton_bytes`` are divided among several automata, at one more pass each.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A leak needs at least one word and a coverage above 0 and up to 1")

@@ -28,14 +28,15 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg video".split()
 )
 # The start of an element ends open ones of these kinds; any block ends a paragraph.
-ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr td th"}
+ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="tr td th")
 
 # Words in a class, id or role that announce something other than the article.
 FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Classes that begin so describe the page or its topic, as "has-sidebar" and "tag-social" do.
 DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-", "entry-header", "post-header")
@@ -158,7 +159,7 @@ class _Page:
 
         for role, zone in (("article", ARTICLE), ("main", UNMARKED)):
             marked = [element for element in self.elements if element.role == role]
-            best = max(marked, key=lambda element: (is_titled(element), size(element)), default=None)
+            best = max(marked, key=lambda e: (is_titled(e), size(e)), default=None)
             if best and (is_titled(best) or size(best) >= MIN_ARTICLE_SHARE * before[-1]):
                 return best, zone
         large = (e for e in reversed(self.elements) if 2 * size(e) > before[-1] and e.tag != "h1")

@@ -74,7 +74,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text. Pages whose URL is null or has no host are judged by
     their markup alone. Repeated rows are all returned, and rows with one key count as one page.
-    Other columns are ignored.
+    Pages of any length are read whole, other columns are ignored, and no pages give no rows.
     """
     pages = pages.select(
         F.col(key).alias("key"),
@@ -233,7 +233,7 @@ def _for_host(rows: pa.Table, **columns: np.ndarray) -> pa.Table:
 
 
 def _pages_needed(shard: pa.Table, rules: TemplateRules) -> np.ndarray:
-    """By row: on how many pages text must be to be template, outside and inside a marked article."""
+    """By row, the pages that make text template: outside and inside a marked article."""
     pages = shard["host_pages"].to_numpy()
     outside = np.maximum(pages.clip(2, rules.min_pages), np.ceil(rules.page_share * pages))
     inside = np.maximum(rules.article_min_pages, np.ceil(rules.article_page_share * pages))

@@ -95,7 +95,9 @@ def _children(node: Column) -> Column:
         return _pending(F.format_string("%s[%d]", path, place), rules["items"], value)
 
     children = F.coalesce(
-        F.transform(F.map_entries(node["fields"]), field), F.transform(node["items"], item), F.array()
+        F.transform(F.map_entries(node["fields"]), field),
+        F.transform(node["items"], item),
+        F.array(),
     )
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
@@ -103,14 +105,16 @@ def _children(node: Column) -> Column:
 def _broken_rules(node: Column) -> Column:
     rules, value, kind = node["rules"], node["value"], node["kind"]
     number = F.when(kind == "number", value.try_cast("double"))
-    types = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].cast("string")))
+    one_type = F.array(rules["type"].cast("string"))
+    types = F.coalesce(rules["type"].try_cast("array<string>"), one_type)
     own_types = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
     allowed = F.transform(rules["enum"].try_cast(ARRAY), lambda option: F.to_json(option))
     failing = {
         "type": ~F.arrays_overlap(types, own_types),
         "enum": ~F.array_contains(allowed, F.to_json(value)),
     }
-    sizes = {"number": number, "string": F.length(value.cast("string")), "array": F.size(node["items"])}
+    length, item_count = F.length(value.cast("string")), F.size(node["items"])
+    sizes = {"number": number, "string": length, "array": item_count}
     for bounded, (lower, upper) in BOUNDS.items():
         failing[lower] = (kind == bounded) & (rules[lower].try_cast("double") > sizes[bounded])
         failing[upper] = (kind == bounded) & (rules[upper].try_cast("double") < sizes[bounded])

@@ -77,11 +77,11 @@ class LanguageModel:
     def predict(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``familiarity``, replacing columns of those names.
 
-        Only the whole text is looked at. ``score`` is the posterior probability of the predicted
+        Only the text counts, all of it. ``score`` is the posterior probability of the predicted
         language, and ties go to the first by name. ``familiarity`` is the share of the text's
         n-grams which that language showed in training; it is low for scripts that the model has
         never met. A null text or one without letters is ``und`` with both at 0, and so is every
-        text if the model knows no language. Every row is kept.
+        text if the model knows no language. The result has exactly the input's rows, if any.
         """
         model = Shared(documents.sparkSession, self)
         schema = "lang_pred string, score double, familiarity double"
@@ -161,7 +161,7 @@ def keep_recognised(
     min_score: float = MIN_SCORE,
     min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is surely in one of ``languages``: by default, any learned."""
+    """The rows whose text is surely in one of ``languages``, by default any that was learned."""
     rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)

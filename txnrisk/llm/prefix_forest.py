@@ -60,11 +60,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` best candidates found per query: ``query_id``, ``rank``, ``key`` and ``score``.
 
-    The score is the exact inner product, and ties go to the smaller key. Keys are whole numbers, and
-    a candidate with the query's own key is passed over. With ``k`` or fewer candidates, all are
-    returned. Rows take no part if the key is null or the vector is null, empty, zero or holds a null
-    or non-finite component. Vectors meet only those of their own length. Of rows with one key,
-    the one whose vector has the lowest hash counts. Other columns are ignored.
+    The score is the exact inner product, and ties go to the smaller key. Keys are whole numbers,
+    and a candidate with the query's own key is passed over. With ``k`` or fewer candidates, all are
+    returned. Rows take no part if the key is null or the vector is null, empty, zero or holds a
+    null or non-finite component. Vectors meet only those of their own length. Of rows with one key,
+    the one whose vector has the lowest hash counts. Other columns are ignored, and if either table
+    is empty, so is the result.
     """
     queries, candidates = (_usable(rows, key, vector) for rows in (queries, candidates))
     shards = max(settings.min_shards, _parts(candidates, settings.shard_values))
@@ -115,7 +116,7 @@ class PrefixForest:
         self._strings = np.take_along_axis(strings, self._members, axis=1)
 
     def search(self, keys: np.ndarray, vectors: np.ndarray, k: int, searched: int):
-        """Per query the keys and scores of the ``k`` best met while looking for the ``searched``."""
+        """Per query, keys and scores of the ``k`` best met in seeking the ``searched`` best."""
         for start in range(0, len(keys), QUERIES_AT_ONCE):
             some = slice(start, start + QUERIES_AT_ONCE)
             directions, norms = _directions(vectors[some])
@@ -132,8 +133,9 @@ class PrefixForest:
         bounds = np.empty((2, len(directions), len(open_bits), len(self._strings)), np.int64)
         for tree, asked in enumerate(self._hash_strings(directions)):
             strings, skipped = self._strings[tree], tree * len(self._keys)
-            bounds[0, ..., tree] = skipped + strings.searchsorted(asked[:, None] & ~open_bits)
-            bounds[1, ..., tree] = skipped + strings.searchsorted(asked[:, None] | open_bits, "right")
+            lowest, highest = asked[:, None] & ~open_bits, asked[:, None] | open_bits
+            bounds[0, ..., tree] = skipped + strings.searchsorted(lowest)
+            bounds[1, ..., tree] = skipped + strings.searchsorted(highest, "right")
         return bounds
 
     def _ascend(self, key, vector, norm, lows, highs, k: int, searched: int):

@@ -92,7 +92,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
-def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     counted = count_tokens(DOCUMENTS.read(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")

@@ -67,7 +67,8 @@ def near_duplicate_groups(
     """Each row's ``key``, ``fingerprint`` and ``component_id``: the smallest key linked to it.
 
     ``key`` is a unique whole number. Null and blank texts form one group, like any equal texts.
-    Other columns are ignored; see ``group_fingerprints`` for null and repeated keys.
+    Texts of any length count whole, other columns are ignored, and an empty table gives an empty
+    result. See ``group_fingerprints`` for null and repeated keys.
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     fingerprints = with_fingerprints(texts, "text", shingle_words)
@@ -79,7 +80,7 @@ def group_fingerprints(
 ) -> DataFrame:
     """The ``key``, ``fingerprint`` and ``component_id`` of rows that have a ``fingerprint``.
 
-    Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones are searched only once.
+    Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones are searched once.
     A row with a null key is left out. Repeated rows are all returned, in the same group.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:

@@ -29,7 +29,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing columns of those names.
 
-    A null or empty text has 0 of both. Every row is kept, repeated ones too.
+    A null or empty text has 0 of both, and no text is too long. The result has exactly the input's
+    rows, repeated ones too, and is empty for an empty table.
     """
     spark, tokenizer = documents.sparkSession, WordTokenizer(tokenizer_path)
     worker_tokenizer = Shared(spark, tokenizer)

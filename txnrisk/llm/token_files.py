@@ -49,7 +49,7 @@ def write_token_files(
 
     ``key`` is a whole number. A null or empty text is just the end id. Null keys come first, and
     rows with one key are all written, in the order of their texts' hashes. An empty table gives an
-    empty stream. Other columns are ignored.
+    empty stream. A text longer than a segment is a segment of its own. Other columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select(

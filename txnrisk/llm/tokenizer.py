@@ -135,7 +135,7 @@ class WordTokenizer:
         return binaries(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
     def _through_merges(self, pre_tokens: pa.Array) -> pa.Array:
-        """Finished pre-tokens need only the library's BPE model, which takes a third of the time."""
+        """Finished pre-tokens need only the library's BPE model, which is much quicker."""
         data, offsets = raw_bytes(pre_tokens)
         spelled, _ = codecs.charmap_decode(data.tobytes(), "strict", BYTE_SPELLING)
         merge, ids, ends = self._library.model.tokenize, [], [0]

@@ -2,12 +2,12 @@
 
 A log of messages has the columns ``conv_id``, ``turn``, ``role`` and ``text``, and optionally:
 
-* ``tool_calls``: an array of ``id``, ``name`` and ``arguments``, the last as JSON text. Within the
-  arguments, ``{"$ref": "<id>"}`` stands for the result of another call;
+* ``tool_calls``: an array of ``id``, ``name`` and ``arguments`` as JSON text, or that array as
+  JSON. Within the arguments, ``{"$ref": "<id>"}`` stands for the result of another call;
 * ``tool_call_id``: on a message with the role "tool", the call that it answers.
 
-Calls and results are hash-joined by conversation and identifier. Both sides are first reduced to one
-row per identifier, so that neither a long conversation nor a reused identifier makes a heavy key.
+Calls and results are hash-joined by conversation and identifier. Both sides are first reduced to
+one row per identifier, so neither a long conversation nor a reused identifier makes a heavy key.
 """
 
 from functools import reduce
@@ -45,10 +45,11 @@ def format_tool_chats(
     * ``unknown_tool``, ``unreadable_schema``, ``unreadable_arguments``, or a path and the schema
       keyword that it breaks.
 
-    No message is dropped for a problem, but fully equal rows count once. Ties in ``turn`` are ordered
-    by a hash of the message. Rows with a null ``conv_id`` form one conversation, in which nothing
-    links. So that no row grows without bound, every ``turns_per_part`` turn numbers start a new
-    ``part``, and null turns have a null part. Other columns are ignored.
+    No message is dropped for a problem, but fully equal rows count once. Ties in ``turn`` are
+    ordered by a hash of the message. Rows with a null ``conv_id`` form one conversation, and null
+    turns a null ``part``; nothing links there. So that no row grows without bound, every
+    ``turns_per_part`` turn numbers start a new part. Texts stay whole, and a null text or role is
+    left out of the JSON. Other columns are ignored, and no messages give no rows.
     """
     messages = _with_ordered_calls(messages)
     spoken, results = messages.where(~F.col("is_result")), messages.where(F.col("is_result"))
@@ -81,9 +82,11 @@ def format_tool_chats(
 
 
 def _with_ordered_calls(messages: DataFrame) -> DataFrame:
-    """Messages with their ``calls`` parsed and sorted, of which the first ``orderable`` could be."""
+    """Messages with parsed, sorted ``calls``. Those after the ``orderable`` depend on a cycle."""
     absent = {name: kind for name, kind in OPTIONAL_COLUMNS.items() if name not in messages.columns}
     typed = messages.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    if dict(typed.dtypes)["tool_calls"] == "string":
+        typed = typed.withColumn("tool_calls", F.from_json("tool_calls", f"array<{CALL}>"))
     typed = typed.select(
         "conv_id",
         F.col("turn").cast("long"),
@@ -195,11 +198,9 @@ def _serialised_results(results: DataFrame, links: DataFrame) -> DataFrame:
 
 def _call_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """A tool without parameters takes any; of several schemas for one name, the first in order."""
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
-    flat = calls.drop("call").withColumn("arguments", F.to_json("arguments"))
-    checked = lookup(flat, schemas, ["name"]).withColumns(
-        {"arguments": F.try_parse_json("arguments"), "rules": parse_whole(F.col("schema"))}
-    )
+    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    checked = lookup(calls.drop("call"), tools.groupBy("name").agg(schema), ["name"])
+    checked = checked.withColumn("rules", parse_whole(F.col("schema")))
     fault = (
         F.when(F.col("schema").isNull(), "unknown_tool")
         .when(F.col("rules").isNull(), "unreadable_schema")
@@ -217,12 +218,13 @@ def _call_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _link_problems(links: DataFrame) -> DataFrame:
+    precedes_use = "call.turn < use.turn OR call.message = use.message"
     conditions = {
         "duplicate_call": ("last_call", "call != last_call AND call_id IS NOT NULL"),
         "duplicate_result": ("last_result", "result != last_result AND call_id IS NOT NULL"),
         "missing_result": ("call", "NOT is_linked AND call_id IS NOT NULL"),
         "orphan_result": ("result", "NOT is_linked"),
-        "unknown_reference": ("use", "(call.turn < use.turn OR call.message = use.message) IS NOT TRUE"),
+        "unknown_reference": ("use", f"({precedes_use}) IS NOT TRUE"),
     }
     found = [
         F.when(

@@ -46,7 +46,7 @@ class Chunk:
 
     @classmethod
     def of(cls, stored: pa.Table | pa.RecordBatch, row: int = 0) -> "Chunk":
-        positions, lengths = (unpack(stored[name][row].as_py()) for name in ("positions", "lengths"))
+        positions, lengths = (unpack(stored[n][row].as_py()) for n in ("positions", "lengths"))
         documents, words = stored["documents"][row].values, stored["words"][row].values
         return cls(documents, words, positions, offsets_of(lengths))
 
