@@ -87,7 +87,9 @@ def test_ranking_metrics(spark, data_dir):
 
 def test_a_models_estimate_is_the_same_alone_and_among_hundreds(spark, at_any_size):
     scores = spark.range(60_000).selectExpr(
-        "nullif(id % 150, 1) AS model_name", "int(id % 7 < 3) AS is_fraud", "sin(id) + is_fraud AS score"
+        "nullif(id % 150, 1) AS model_name",
+        "int(id % 7 < 3) AS is_fraud",
+        "sin(id) + is_fraud AS score",
     )
 
     def estimates(rows):

@@ -50,7 +50,8 @@ def test_a_csv_file_with_its_own_names_and_no_key_becomes_a_served_model(spark,
 def test_features_without_look_ahead_count_only_earlier_payments(spark, odd_dir, tmp_path):
     sets = run(spark, "features", TRANSACTIONS.path(odd_dir), tmp_path, "--no-look-ahead")
     rows = sets.dropna(subset="credit_card_number").toPandas().sort_values("txn_id")
-    assert list(rows.num_transactions_by_cc) == list(rows.groupby("credit_card_number").cumcount() + 1)
+    earlier = rows.groupby("credit_card_number").cumcount()
+    assert list(rows.num_transactions_by_cc) == list(earlier + 1)
 
 
 def test_a_report_infers_the_roles_of_any_tables_columns(spark, tmp_path):

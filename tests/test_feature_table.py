@@ -46,7 +46,8 @@ def test_a_row_that_would_rewrite_history_is_refused(spark, odd_transactions, tm
 def test_a_batch_of_one_card_touches_one_bucket_and_updates_its_stored_totals(
     spark, odd_transactions, tmp_path, monkeypatch
 ):
-    table, read_buckets, opened = FeatureTable(spark, tmp_path, look_ahead=True), BucketLog.read_buckets, []
+    table = FeatureTable(spark, tmp_path, look_ahead=True)
+    read_buckets, opened = BucketLog.read_buckets, []
     table.add(odd_transactions)
 
     def recording(*arguments):
@@ -63,7 +64,8 @@ def test_a_batch_of_one_card_touches_one_bucket_and_updates_its_stored_totals(
     assert opened and len({Path(file).parent.name for file in [*opened, *written]}) == 1
 
     files = [file.removeprefix("file://") for file in table.read().inputFiles()]
-    stored = pq.read_table(files).to_pandas(integer_object_nulls=True).dropna(subset="credit_card_number")
+    stored = pq.read_table(files).to_pandas(integer_object_nulls=True)
+    stored = stored.dropna(subset="credit_card_number")
     totals = stored.groupby("credit_card_number").txn_id.transform("size")
     assert list(stored.num_transactions_by_cc) == list(totals)
     assert (stored.credit_card_number == card).sum() == 2 * again.count()

@@ -70,10 +70,12 @@ def test_each_month_is_scored_by_the_months_before_it(spark, sample_dir, tmp_pat
 
     for month in sorted(set(months))[1:]:
         earlier = rows[months < month]
-        legit, fraud = ((earlier.is_fraud == n).groupby(earlier.merchant).sum() + 0.5 for n in (0, 1))
+        legit, fraud = (earlier.is_fraud.eq(n).groupby(earlier.merchant).sum() for n in (0, 1))
+        legit, fraud = legit + 0.5, fraud + 0.5
         woe = np.log(legit / legit.sum() / (fraud / fraud.sum()))
         encoded = rows.assign(transformed_merchant=rows.merchant.map(woe))
-        train, own = encoded[(months < month) & rows.is_fraud.isin([0, 1])], encoded[months == month]
+        train = encoded[(months < month) & rows.is_fraud.isin([0, 1])]
+        own = encoded[months == month]
         expected = np.exp(-np.logaddexp(0, -margins(train, own)))
         assert list(found.score[own.txn_id]) == pytest.approx(expected, abs=1e-3)
         assert set(found.train_rows[own.txn_id]) == {len(train)}
@@ -83,7 +85,7 @@ def test_each_month_is_scored_by_the_months_before_it(spark, sample_dir, tmp_pat
 
 def test_a_random_forest_is_compared_with_the_saved_models(spark, sample_dir, tmp_path):
     scores = training.compare_own_classifier(spark, sample_dir, tmp_path).toPandas()
-    assert dict(scores.model_name.value_counts()) == {"linear": 1_000, "tree": 1_000, "forest": 1_000}
+    assert dict(scores.model_name.value_counts()) == dict(linear=1_000, tree=1_000, forest=1_000)
     for _, own in scores.groupby("model_name"):
         assert own.auc.max() == pytest.approx(pairwise_auc(own)) and own.auc.min() > 0.8
         assert own.fraud_recall.max() == pytest.approx(own.prediction[own.is_fraud == 1].mean())
@@ -93,7 +95,8 @@ def test_a_random_forest_is_compared_with_the_saved_models(spark, sample_dir, tm
 def test_a_pipeline_scores_with_its_own_preprocessing_and_leaves_the_rows_alone(spark):
     rows = spark.range(20).selectExpr("id", "double(id > 9) AS label")
     flip = SQLTransformer(statement="SELECT * EXCEPT (id), -id AS id FROM __THIS__")
-    stages = [flip, VectorAssembler(inputCols=["id"], outputCol="features"), DecisionTreeClassifier()]
+    assemble = VectorAssembler(inputCols=["id"], outputCol="features")
+    stages = [flip, assemble, DecisionTreeClassifier()]
     scored = SparkClassifier(Pipeline(stages=stages).fit(rows)).score(rows)
     assert sorted(scored.collect()) == [(n, n > 9, n > 9, n > 9) for n in range(20)]
 
@@ -107,7 +110,8 @@ def test_bands_summarise_the_attributions_beside_their_values(spark, odd_dir, od
             below = values[name].rank(method="min") - 1
             groups = own.attribution.groupby((10 * below // values[name].count()).fillna(-1))
             means = groups.mean()
-            found = bands.query("model_kind == @kind and feature_name == @name").sort_values("band_no")
+            found = bands[(bands.model_kind == kind) & (bands.feature_name == name)]
+            found = found.sort_values("band_no")
             assert dict(zip(found.band_no, found.row_count)) == dict(groups.size())
             assert list(found.mean_attribution) == pytest.approx(list(means))
             known = list(means[means.index >= 0]) or [math.nan]

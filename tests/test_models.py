@@ -103,7 +103,8 @@ def test_trees_depend_on_neither_the_stored_order_nor_the_cluster(odd_population
 
     def scores_on(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        model = fit_model(settings, odd_population.repartition(cores), Recipe("row_id", fill="zero"))
+        rows = odd_population.repartition(cores)
+        model = fit_model(settings, rows, Recipe("row_id", fill="zero"))
         return dict(model.score(odd_population).select("row_id", "score").collect())
 
     assert scores_on(1) == pytest.approx(scores_on(5), abs=1e-12)
@@ -133,7 +134,8 @@ def test_a_thousand_deep_trees_cost_one_path_each():
     z, names = draw.normal(size=(10_000, 4)), "abcdab"
     paths = list(itertools.product([False, True], repeat=6))
     tree = [tuple(map(Split, names, np.arange(6) / 9, sides)) for sides in paths]
-    trees = TreePaths((Leaf(n, v, tests) for n in range(1_000) for v, tests in enumerate(tree)), "abcd")
+    leaves = (Leaf(n, value, tests) for n in range(1_000) for value, tests in enumerate(tree))
+    trees = TreePaths(leaves, "abcd")
     started = time.process_time()
     found = trees.log_odds(z)
     assert time.process_time() - started < 3

@@ -127,7 +127,8 @@ def test_a_resumed_stream_keeps_its_encoding_after_the_input_grew(spark, odd_dir
     for size in (len(rows) // 2, len(rows)):
         pq.write_table(rows[:size], TRANSACTIONS.path(data))
         assert streams.stream_raw_decisions(spark, data, folder).count() == size
-        encodings.append(load_woe(spark, folder / "encoding/merchant_woe.json", "merchant").toArrow())
+        saved = load_woe(spark, folder / "encoding/merchant_woe.json", "merchant")
+        encodings.append(saved.toArrow())
     assert_same_rows(*encodings, tolerance=0)
 
 

@@ -57,7 +57,8 @@ class Boxes:
         point, node = np.arange(len(points)), np.full(len(points), self._root)
         square = np.zeros(len(points))
         while len(at := np.flatnonzero(node >= 0)):
-            (axis, lower, upper), (cut, low, high) = self._links[node[at]].T, self._walls[node[at]].T
+            axis, lower, upper = self._links[node[at]].T
+            cut, low, high = self._walls[node[at]].T
             value = points[point[at], axis]
             gap = value - np.clip(value, low, high)
             # The far half is strictly farther, also for a point on the cut or beyond all squares.

@@ -38,7 +38,7 @@ def backtest_retraining(
 ) -> DataFrame:
     """Score each UTC month with an encoding and a model fitted on all months before it.
 
-    Saves those, the scores and each month's metrics, and returns the scores. No feature looks ahead.
+    Saves those and each month's metrics, and saves and returns the scores. No feature looks ahead.
     A month whose predecessors lack a class has null scores, and rows without a time are left out.
     """
     timed = transactions.where(F.col(columns.time).isNotNull())

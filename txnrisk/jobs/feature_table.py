@@ -88,7 +88,8 @@ class FeatureTable:
                 rows = rows.unionByName(self._recounted(log.read_buckets("rows", new.buckets), own))
             log.replace(number, "rows", rows, self.columns.card, new.buckets)
 
-        scattered = [b for b, parts in log.part_counts("summaries").items() if parts > self._merge_every]
+        parts = log.part_counts("summaries")
+        scattered = [bucket for bucket in parts if parts[bucket] > self._merge_every]
         if scattered:
             merged = merge_summaries(log.read_buckets("summaries", scattered))
             log.replace(number, "summaries", merged, *CARD, scattered)
@@ -116,7 +117,9 @@ class FeatureTable:
         require_columns(batch, set(self.columns.required) - {self.columns.label})
         is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
         bucket = log.bucket_of(self.columns.card)
-        copies = batch.groupBy(key).agg(F.count("*").alias("_copies"), F.min(bucket).alias("_bucket"))
+        copies = batch.groupBy(key).agg(
+            F.count("*").alias("_copies"), F.min(bucket).alias("_bucket")
+        )
         old, new, most_copies, lowest, highest, buckets = copies.agg(
             F.count_if(~is_new),
             F.count_if(is_new),

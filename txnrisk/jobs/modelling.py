@@ -133,7 +133,9 @@ def compare_models(
             candidates,
             actions_at_once(output.spark, training_set.size),
         )
-    return write_comparison(dict(zip(candidates, reloaded)), test, recipe.key, recipe.label, output)[1]
+    models = dict(zip(candidates, reloaded))
+    _, ranking = write_comparison(models, test, recipe.key, recipe.label, output)
+    return ranking
 
 
 def write_comparison(
@@ -142,7 +144,8 @@ def write_comparison(
     """Save and return the test scores of any fitted models, and their ranking by four metrics."""
     scores = output.save("test_scores", score_with_each(models, test, [key, label]))
     quality = Evaluation(scores, [MODEL], label=label).ranking_metrics()
-    return scores, output.save("model_comparison", rank_models(quality, MODEL, tie_order=list(models)))
+    ranking = rank_models(quality, MODEL, tie_order=list(models))
+    return scores, output.save("model_comparison", ranking)
 
 
 def select_tune_finalize(

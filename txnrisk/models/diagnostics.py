@@ -25,7 +25,7 @@ def learning_curve(
     settings: Classifier,
     steps: int = CURVE_STEPS,
 ) -> DataFrame:
-    """AUC and mean logistic loss of models fitted on the first 1, 2, ... ``steps`` parts of each class.
+    """AUC and mean logistic loss of models fitted on ever more of each class's first rows.
 
     While the validation figures still improve in the last steps, more labelled rows would help.
     """
@@ -35,7 +35,9 @@ def learning_curve(
     ends = split_points(train, falling, [1 - step / steps for step in range(1, steps + 1)])
     if len(ends) < 2:
         raise ValueError("Training needs both frauds and legitimate rows")
-    last_keys = [F.when(label == 0, ~legit).otherwise(~fraud) for legit, fraud in zip(*ends.values())]
+    last_keys = [
+        F.when(label == 0, ~legit).otherwise(~fraud) for legit, fraud in zip(*ends.values())
+    ]
     first_step = sum(((key > last).cast("int") for last in last_keys), F.lit(1))
     train = train.where(is_labelled(recipe.label)).withColumn("_first_step", first_step)
 
@@ -45,7 +47,8 @@ def learning_curve(
     models = concurrently(spark, fit, range(1, steps + 1))
     rows = train.unionByName(validation.where(is_labelled(recipe.label)), allowMissingColumns=True)
     margins = F.posexplode(F.array(*[model.log_odds() for model in models])).alias("place", SCORE)
-    scored = rows.select(label, "_first_step", margins).where("coalesce(_first_step, 1) <= place + 1")
+    scored = rows.select(label, "_first_step", margins)
+    scored = scored.where("_first_step IS NULL OR _first_step <= place + 1")
     by = ["place", "is_validation"]
     against = F.col(SCORE) * (1 - 2 * label)
     loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
@@ -75,7 +78,7 @@ def eliminate_features(
     """Drop the feature with the smallest coefficient and refit, until none is left.
 
     A feature's rank is the size of the last model that had it, and comes with its coefficient there
-    and that model's validation AUC. The features of the smallest model with the best AUC are selected.
+    and that model's validation AUC. The smallest model with the best AUC gives the selection.
     """
     models, dropped, left = {}, {}, list(recipe.features)
     with TrainingSet(train, recipe) as examples:
@@ -91,7 +94,10 @@ def eliminate_features(
     best = max(sorted(aucs), key=aucs.get, default=len(models))
     return small_table(
         train.sparkSession,
-        [(name, n, weight, aucs.get(n), n <= best) for n, (name, weight) in sorted(dropped.items())],
+        [
+            (name, rank, weight, aucs.get(rank), rank <= best)
+            for rank, (name, weight) in sorted(dropped.items())
+        ],
         f"""{FEATURE} string, feature_rank int, coefficient double, validation_auc double,
             is_selected boolean""",
     )

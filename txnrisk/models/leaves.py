@@ -136,10 +136,10 @@ class ShapleyTables:
 def _shapley_values(patterns: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
     """For a leaf of value 1 that tests ``size`` features: their Shapley values for each pattern.
 
-    A mix of a row and a background row reaches the leaf if it takes the ``a`` features that only the
-    row meets from the row, and the ``b`` that only the background meets from the background. So one
-    of the ``a`` gains when it joins last of them and before all ``b``, and one of the ``b`` loses
-    when it joins first of them and after all ``a`` (Lundberg et al., 2020).
+    A mix of a row and a background row reaches the leaf if it takes the ``a`` features that only
+    the row meets from the row, and the ``b`` that only the background meets from the background. So
+    one of the ``a`` gains when it joins last of them and before all ``b``, and one of the ``b``
+    loses when it joins first of them and after all ``a`` (Lundberg et al., 2020).
     """
     unmet = 1 - (patterns[:, None] >> np.arange(size) & 1)
     factorials = np.cumprod([1.0, *range(1, 2 * size + 1)])

@@ -87,11 +87,13 @@ class Evaluation:
         """``auc``, ``aucpr`` and ``ks`` from two scans that shuffle next to nothing.
 
         Scores are pooled between the percentiles of their own group's frauds, and a score on such
-        an edge keeps a pool of its own. A pool of different scores thus holds about ``1 / steps`` of
-        a group's frauds, and ``auc`` and ``ks`` are off by no more than that.
+        an edge keeps a pool of its own. A pool of different scores thus holds about ``1 / steps``
+        of the group's frauds, and ``auc`` and ``ks`` are off by no more than that.
         """
         shares = constant([step / steps for step in range(steps + 1)], "array<double>")
-        rows = self._rows.withColumn("_group", F.xxhash64(*self.by, *map(F.isnull, self.by), F.lit(0)))
+        # As a hash, a group with a null in it can be joined like any other.
+        group = F.xxhash64(F.lit(0), *self.by, *map(F.isnull, self.by))
+        rows = self._rows.withColumn("_group", group)
         sketches = (
             rows.where(F.col(self.label) == 1)
             .groupBy("_group")

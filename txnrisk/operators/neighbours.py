@@ -2,8 +2,8 @@
 
 Space is divided into cells of similar population, and Spark shuffles the points by cell. A point
 first finds the nearest in its own cell. That gives a radius in which its true neighbours must lie,
-and it then visits the nearest cells within that radius, a fixed number at most. For an exact result,
-the points that had more cells in reach visit those as well, with the radius that is left by then.
+and it then visits the nearest cells within that radius, a fixed number at most. For an exact
+result, points that had more cells in reach visit those too, with the radius that is left by then.
 
 A sample, chosen by a hash of the ids, places the cell walls.
 """
@@ -62,7 +62,7 @@ def nearest_neighbours(
 
 
 class _CellSearch:
-    """``homed`` has each point's ``cell``, its ``radius`` there, and the nearest ``cells`` in reach."""
+    """``homed`` has each point's ``cell``, its ``radius`` there and the ``cells`` to visit."""
 
     def __init__(self, points: DataFrame, neighbours: int, cell_points: int):
         self._neighbours = neighbours
@@ -80,19 +80,21 @@ class _CellSearch:
         def search_at_home(cell: pa.Table) -> pa.Table:
             vectors, everywhere = to_matrix(cell["vector"]), np.full(len(cell), np.inf)
             # One more than asked for is searched, since a point finds itself too.
-            distances, _ = nearest(vectors, cell["id"].to_numpy(), vectors, neighbours + 1, everywhere)
-            in_reach = _cells_in_reach(cells.value, vectors, distances[:, -1], NEAREST_CELLS)
-            homed = cell.drop_columns("share").append_column("radius", pa.array(distances[:, -1]))
+            ids, wanted = cell["id"].to_numpy(), neighbours + 1
+            radii = nearest(vectors, ids, vectors, wanted, everywhere)[0][:, -1]
+            in_reach = _cells_in_reach(cells.value, vectors, radii, NEAREST_CELLS)
+            homed = cell.drop_columns("share").append_column("radius", pa.array(radii))
             return homed.append_column("cells", in_reach)
 
-        # Copies of a point cannot be parted by walls, so a cell crowded with them is dealt in shares.
+        # No wall parts copies of a point, so a cell crowded with them is dealt in shares.
         shares = _per_cell([math.ceil(len(members) / per_cell) for members in boxes.members])
         dealt = points.withColumn("cell", home_cell("vector")).withColumn("share", _share(shares))
         schema = "id bigint, vector array<double>, cell bigint, radius double, cells array<bigint>"
-        self.homed = materialize(dealt.groupBy("cell", "share").applyInArrow(search_at_home, schema))
+        searched = dealt.groupBy("cell", "share").applyInArrow(search_at_home, schema)
+        self.homed = materialize(searched)
 
     def visit(self, askers: DataFrame) -> DataFrame:
-        """The askers' nearest neighbours in their ``cells``. Much-visited cells are dealt in shares."""
+        """The askers' nearest neighbours in their ``cells``. Busy cells are dealt in shares."""
         wanted = self._neighbours + 1
 
         def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -114,7 +116,8 @@ class _CellSearch:
         # this rank filter before the shuffle too, so the copies never meet in one task.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         residents = self.homed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted)
-        hosts = residents.select("id", "vector", "cell", F.explode(F.sequence(F.lit(0), shares - 1)))
+        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+        hosts = residents.select("id", "vector", "cell", every_share)
         candidates = (
             visitors.withColumn("share", _share(shares))
             .groupBy("cell", "share")
@@ -124,7 +127,7 @@ class _CellSearch:
         return self.closest(candidates)
 
     def unfinished(self, found: DataFrame) -> DataFrame:
-        """The points that may have left cells out, with all cells within their best radius so far."""
+        """The points that may have left cells out, with all cells within their radius so far."""
         cells = self._boxes
 
         @F.arrow_udf("array<bigint>")
@@ -146,9 +149,11 @@ def _cells_in_reach(
     cells: Boxes, vectors: np.ndarray, radii: np.ndarray, limit: int | None = None
 ) -> pa.Array:
     lists = []
-    for some in (slice(start, start + BLOCK_QUERIES) for start in range(0, len(radii), BLOCK_QUERIES)):
+    for start in range(0, len(radii), BLOCK_QUERIES):
+        some = slice(start, start + BLOCK_QUERIES)
         point, cell = cells.reached(vectors[some], radii[some], limit)
-        lists.append(pa.ListArray.from_arrays(point.searchsorted(range(len(radii[some]) + 1)), cell))
+        offsets = point.searchsorted(np.arange(len(radii[some]) + 1))
+        lists.append(pa.ListArray.from_arrays(offsets, cell))
     return pa.concat_arrays(lists)
 
 

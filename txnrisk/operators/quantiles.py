@@ -63,15 +63,19 @@ def column_percentiles(
 
 
 def split_points(
-    rows: DataFrame, columns: Mapping[str, Column], shares: Sequence[float]
+    rows: DataFrame,
+    columns: Mapping[str, Column],
+    shares: Sequence[float],
+    row_count: int | None = None,
 ) -> dict[str, list]:
     """For each share below 1, the value that has ``floor(share * n)`` of the n values before it.
 
     The columns are all doubles or all whole numbers. Columns without values are absent.
+    ``row_count``, if known, saves a count.
     """
     fractions = [_fraction(share) for share in shares]
     points = {}
-    for name, found in _column_values_around(rows, columns, fractions).items():
+    for name, found in _column_values_around(rows, columns, fractions, row_count).items():
         count = found.value_count
         points[name] = [
             below if math.floor(share * count) == math.floor(share * (count - 1)) else above
@@ -110,7 +114,10 @@ def _values_around(
 
 
 def _column_values_around(
-    rows: DataFrame, columns: Mapping[str, Column], shares: Sequence[Fraction]
+    rows: DataFrame,
+    columns: Mapping[str, Column],
+    shares: Sequence[Fraction],
+    row_count: int | None = None,
 ) -> dict[str, Row]:
     """``_values_around`` for whole columns, shuffling only the values near the wanted ranks.
 
@@ -119,7 +126,7 @@ def _column_values_around(
     That keeps the values in order, so a result inside a range is exact. A result on an end means
     that the sample misled, and then the column is ranked in full.
     """
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
 
     def stacked(rows: DataFrame) -> DataFrame:
         values = F.posexplode(F.array(*columns.values())).alias("place", "value")

@@ -22,10 +22,13 @@ TEST_SHARE = 0.2
 HOLDOUT_SHARE = 0.3
 
 
-def split_name(rows: DataFrame, key: str, test_share: float = TEST_SHARE) -> Column:
+def split_name(
+    rows: DataFrame, key: str, test_share: float = TEST_SHARE, row_count: int | None = None
+) -> Column:
     """'test' for the ``ceil(test_share * n)`` highest keys of the n rows, else 'train'."""
     _check_share(test_share)
-    first_test = split_points(rows, {key: F.col(key)}, [1 - test_share]).get(key, [None])[0]
+    points = split_points(rows, {key: F.col(key)}, [1 - test_share], row_count)
+    first_test = points.get(key, [None])[0]
     return F.when(F.col(key) < first_test, "train").otherwise("test")
 
 

@@ -149,7 +149,8 @@ def compare_own_classifier(
     train, test = _first_and_last_rows(spark, data_dir)
     with TrainingSet(train, UNBALANCED) as examples:
         learner = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=8, seed=examples.seed)
-        forest = SparkClassifier(learner.fit(examples.examples_in_fixed_order), examples.preparation)
+        fitted = learner.fit(examples.examples_in_fixed_order)
+    forest = SparkClassifier(fitted, examples.preparation)
     models = {kind: load(spark, data_dir) for kind, load in LOADERS.items()} | {"forest": forest}
     with JobOutput(spark, "model_comparison", output_dir) as output:
         scores, ranking = write_comparison(models, test, "row_id", LABEL, output)
@@ -159,7 +160,7 @@ def compare_own_classifier(
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation quality of logistic models of one to ten tenths of the training rows."""
+    """Training and validation quality of logistic models of one to ten tenths of the rows."""
     train, validation = _first_and_last_rows(spark, data_dir)
     return diagnostics.learning_curve(train, validation, UNBALANCED, classifier("logistic"))
 

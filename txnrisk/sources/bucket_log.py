@@ -1,4 +1,4 @@
-"""Tables that are divided by a hash, so that a batch reads and writes only the buckets it concerns."""
+"""Tables divided by a hash, so that a batch reads and writes only the buckets it concerns."""
 
 import json
 from collections.abc import Iterable

@@ -32,8 +32,8 @@ def start_woe(
 ) -> StreamingQuery:
     """Keep the saved encoding current.
 
-    New totals move every weight, so each batch saves the whole encoding. Batches take turns between two
-    folders, and readers use that of the last finished batch.
+    New totals move every weight, so each batch saves the whole encoding. Batches take turns between
+    two folders, and readers use that of the last finished batch.
     """
     log = BatchLog(transactions.sparkSession, folder)
 
