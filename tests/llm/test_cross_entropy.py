@@ -30,7 +30,7 @@ def entropy(words: list[str], counts: Counter, scale: float, vocabulary: int, or
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_those_of_plain_counting(spark, order):
+def test_scores_equal_those_of_plain_counting(spark, many_levels, order):
     texts = [None, "", " \n", "One", "ÉTÉ été", *[prose(40, seed % 25) for seed in range(30)]]
     texts.append(prose(20_000, 7))
     rows = documents(spark, texts, "key", "is_target", "score")

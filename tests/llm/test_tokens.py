@@ -85,6 +85,12 @@ def test_encoding_and_decoding_match_the_library(spark, path, library):
     assert [row["decoded"] for row in found] == library.decode_batch(expected, False)
 
 
+def test_ids_come_back_through_any_number_of_levels(spark, many_levels):
+    texts, path = mixed_texts(), tokenizer_file(WORD_BPE)
+    found = by_id(encode_documents(documents(spark, texts), path, chunk_bytes=3_000))
+    assert [unpacked(row) for row in found] == whole_text_ids(Tokenizer.from_file(path), texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["same", "same"]])
 def test_encoding_keeps_every_row_even_without_words_or_keys(spark, texts):
     rows = documents(spark, texts, ids=[None] * len(texts))

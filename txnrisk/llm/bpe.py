@@ -5,7 +5,6 @@ encoded there once, and its ids are joined back to all its positions.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.functions.shared import Shared
-from txnrisk.llm.arrays import binaries, offsets_of, pack, raw_bytes, string_hashes, unpack_all
+from txnrisk.llm.arrays import binaries, raw_bytes
 from txnrisk.llm.texts import rebatched
 from txnrisk.llm.tokenizer import BYTE_SPELLING, TOKEN_ID, WordTokenizer, ids_by_position
-from txnrisk.llm.word_chunks import (
-    Chunk,
-    Message,
-    bucket_count,
-    bucket_members,
-    join_through_buckets,
-    reply_places,
-    store_chunks,
-)
+from txnrisk.llm.word_chunks import Chunk, Columns, join_through_buckets, store_chunks
 
 CHUNK_BYTES = 8 * 2**20
 
@@ -47,23 +38,13 @@ def encode_documents(
     tokenizer = Shared(documents.sparkSession, WordTokenizer(tokenizer_path))
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     chunks = store_chunks(texts, lambda some: tokenizer.value.split(some), chunk_bytes)
-    buckets = bucket_count(chunks, chunks.agg(F.sum(F.size("words"))).first()[0] or 0)
-
-    def ask_for_ids(chunk: Chunk) -> dict[int, Message]:
-        members = bucket_members(string_hashes(chunk.words), buckets)
-        return {
-            bucket: _message(chunk.words.take(own), np.uint8) for bucket, own in members.items()
-        }
-
-    def encode_distinct_words(requests: list[Message]) -> list[Message]:
-        words, offsets = _received(requests, np.uint8)
-        words = words.dictionary_encode()
-        ids = tokenizer.value.encode(words.dictionary).take(words.indices)
-        return [_message(ids[start:end], TOKEN_ID) for start, end in pairwise(offsets)]
-
-    def place_ids(chunk: Chunk, replies: list[Message]) -> pa.Table:
-        word_ids, _ = _received(replies, TOKEN_ID)
-        word_ids = word_ids.take(reply_places(string_hashes(chunk.words), buckets))
+    word_count = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
+
+    def encode_once(distinct: Columns) -> Columns:
+        return [tokenizer.value.encode(*distinct)]
+
+    def place_ids(chunk: Chunk, answers: Columns) -> pa.Table:
+        word_ids = answers[0] if answers else pa.array([], pa.binary())
         ids, offsets = ids_by_position(word_ids, chunk.positions, chunk.offsets)
         return pa.table(
             {
@@ -74,7 +55,9 @@ def encode_documents(
         )
 
     schema = StructType([texts.schema["key"]]).add("n_tokens", "long").add("token_ids", "binary")
-    encoded = join_through_buckets(chunks, ask_for_ids, encode_distinct_words, place_ids, schema)
+    encoded = join_through_buckets(
+        chunks, word_count, lambda chunk: [chunk.words], encode_once, place_ids, schema
+    )
     return encoded.withColumnRenamed("key", key)
 
 
@@ -133,17 +116,3 @@ def _piece_table(tokenizer: WordTokenizer) -> pa.RecordBatch:
         raise ValueError(f"Cannot decode piece by piece with a {tokenizer.decoder} decoder")
     ids = pa.array(vocabulary.values(), pa.uint32())
     return pa.record_batch({"id": ids, "piece": pa.array(pieces, pa.large_binary())})
-
-
-def _message(rows: pa.Array, unit: np.dtype) -> Message:
-    """Binary rows as their sizes and values, both counted in ``unit``."""
-    data, offsets = raw_bytes(rows)
-    return [pack(np.diff(offsets) // np.dtype(unit).itemsize), pack(data.view(unit))]
-
-
-def _received(messages: list[Message], unit: np.dtype) -> tuple[pa.Array, np.ndarray]:
-    """The binary rows of all messages, and the offsets of each message's rows."""
-    if not messages:
-        return pa.array([], pa.large_binary()), offsets_of([])
-    (sizes, offsets), (values, _) = map(unpack_all, zip(*messages))
-    return binaries(values.astype(unit), offsets_of(sizes)), offsets

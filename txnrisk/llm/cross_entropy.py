@@ -13,7 +13,6 @@ are summed in hash buckets and joined back to the chunks of text that hold them.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +23,14 @@ from pyspark.sql.types import StructType
 
 from txnrisk.llm.arrays import (
     chained_hash,
-    pack,
     raw_bytes,
     row_numbers,
     row_sums,
     run_offsets,
     string_hashes,
-    unpack_all,
 )
 from txnrisk.llm.texts import byte_runs
-from txnrisk.llm.word_chunks import (
-    Chunk,
-    Message,
-    bucket_count,
-    bucket_members,
-    join_through_buckets,
-    reply_places,
-    store_chunks,
-)
+from txnrisk.llm.word_chunks import Chunk, Columns, join_through_buckets, store_chunks
 
 ORDER = 2
 PRIOR = 100.0
@@ -83,25 +72,21 @@ def cross_entropy_difference(
     target_size, corpus_size = sizes.first()
     words = chunks.select(F.explode("words").alias("word"))
     vocabulary_size = words.select(F.xxhash64("word")).distinct().count()
-    buckets = bucket_count(chunks, corpus_size * order // 2)
 
-    def send_counts(chunk: Chunk) -> dict[int, Message]:
+    def own_counts(chunk: Chunk) -> Columns:
         grams = list(_gram_hashes(chunk, order))
         in_target = _in_target(chunk)
         keys, counts = np.unique(np.concatenate(grams), return_counts=True)
         seen, seen_counts = np.unique([hashes[in_target] for hashes in grams], return_counts=True)
         target_counts = np.zeros_like(counts)
         target_counts[np.searchsorted(keys, seen)] = seen_counts
-        return {
-            bucket: [pack(column[own]) for column in (keys, target_counts, counts)]
-            for bucket, own in bucket_members(keys, buckets).items()
-        }
+        return [pa.array(column.astype(np.uint64)) for column in (keys, target_counts, counts)]
 
-    def score(chunk: Chunk, replies: list[Message]) -> pa.Table:
+    def score(chunk: Chunk, totals: Columns) -> pa.Table:
         lengths = np.diff(chunk.offsets)
         losses = np.zeros((2, len(lengths)))
-        if replies and target_size:
-            counts = _counts_elsewhere(chunk, replies, order, buckets)
+        if totals and target_size:
+            counts = _counts_elsewhere(chunk, totals, order)
             own_size = np.repeat(lengths, lengths)
             sizes = (target_size - own_size * _in_target(chunk), corpus_size - own_size)
             for model, scale in enumerate((1.0, target_size / corpus_size)):
@@ -114,7 +99,11 @@ def cross_entropy_difference(
     schema = StructType([texts.schema["key"], texts.schema["is_target"]]).add("n_tokens", "long")
     schema.add("target_loss", "double").add("background_loss", "double")
     per_token = F.when(F.lit(target_size > 0), F.try_divide(F.lit(1.0), "n_tokens"))
-    return join_through_buckets(chunks, send_counts, _sum_counts, score, schema).select(
+    # About every second n-gram is new to its chunk.
+    losses = join_through_buckets(
+        chunks, corpus_size * order // 2, own_counts, lambda summed: summed[1:], score, schema
+    )
+    return losses.select(
         F.col("key").alias(key),
         "is_target",
         "n_tokens",
@@ -147,24 +136,15 @@ def _gram_hashes(chunk: Chunk, order: int) -> Iterator[np.ndarray]:
         yield grams
 
 
-def _sum_counts(requests: list[Message]) -> list[Message]:
-    """Answer every chunk's own counts of some n-grams with those of the whole corpus."""
-    (keys, offsets), *counts = map(unpack_all, zip(*requests))
-    _, gram = np.unique(keys, return_inverse=True)
-    totals = [np.bincount(gram, own).astype(np.int64)[gram] for own, _ in counts]
-    return [[pack(total[start:end]) for total in totals] for start, end in pairwise(offsets)]
-
-
-def _counts_elsewhere(chunk: Chunk, replies: list[Message], order: int, buckets: int) -> np.ndarray:
+def _counts_elsewhere(chunk: Chunk, totals: Columns, order: int) -> np.ndarray:
     """By model, order and position: how often the n-gram ending there occurs in other documents."""
     hashes = np.concatenate(list(_gram_hashes(chunk, order)))
     keys, gram = np.unique(hashes, return_inverse=True)
     documents = np.tile(row_numbers(chunk.offsets), order)
     own = _repeats(documents * len(keys) + gram).reshape(order, -1)
-    places = reply_places(keys, buckets)
     counts = np.empty((2, *own.shape))
-    for model, packs in enumerate(zip(*replies)):
-        counts[model] = unpack_all(packs)[0][places][gram].reshape(own.shape)
+    for model, total in enumerate(totals):
+        counts[model] = total.to_numpy()[gram].reshape(own.shape)
     counts[0] -= own * _in_target(chunk)
     counts[1] -= own
     return counts

@@ -3,29 +3,45 @@
 Shuffling one row per word would move many times the corpus, and send every "the" to one task.
 Instead the texts are stored in chunks, each as its distinct words and the number of the word at
 each position. Only a chunk's distinct keys travel: to hash buckets, where equal keys of all chunks
-meet, and back as replies. The chunks are bucketed on disk, so the positions are never shuffled.
+meet, and back as answers. The chunks are bucketed on disk, so the positions are never shuffled.
+
+A bucket hears from a bounded number of senders, so that even a word of every chunk makes no large
+group. With more chunks than that, blocks of chunks have buckets of their own, which merge their
+keys and ask a further level in turn.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from txnrisk.llm.arrays import offsets_of, one_list, pack, run_offsets, unpack
+from txnrisk.llm.arrays import (
+    binaries,
+    offsets_of,
+    one_list,
+    pack,
+    raw_bytes,
+    run_offsets,
+    string_hashes,
+    unpack,
+)
 from txnrisk.llm.texts import rebatched, text_slices
 from txnrisk.sources.workspace import ScratchTable
 
-# A request or reply: a few packed arrays.
-Message = list[bytes]
+# Equally long columns, each of bytes or of unsigned 64-bit numbers.
+Columns = list[pa.Array]
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 KEYS_PER_BUCKET = 500_000
+SENDERS_PER_BUCKET = 2_048
 
 # Parquet settings for rows of megabytes, which would otherwise be buffered a hundred at a time.
 LARGE_ROWS = {
@@ -34,6 +50,12 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# A chunk or a bucket goes by its block and its bucket number, which for a chunk is 0. A request
+# and its reply both carry the address of the one who asked, and the bucket that was asked.
+ADDRESS = ["block", "bucket"]
+MESSAGE = pa.list_(pa.list_(pa.binary()))
+LETTER = "block bigint, bucket bigint, message array<array<binary>>, to_bucket bigint"
+
 
 @dataclass(frozen=True)
 class Chunk:
@@ -45,9 +67,9 @@ class Chunk:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, stored: pa.Table | pa.RecordBatch, row: int = 0) -> "Chunk":
-        positions, lengths = (unpack(stored[n][row].as_py()) for n in ("positions", "lengths"))
-        documents, words = stored["documents"][row].values, stored["words"][row].values
+    def of(cls, stored: pa.Table | pa.RecordBatch) -> "Chunk":
+        positions, lengths = (unpack(stored[name][0].as_py()) for name in ("positions", "lengths"))
+        documents, words = stored["documents"][0].values, stored["words"][0].values
         return cls(documents, words, positions, offsets_of(lengths))
 
 
@@ -76,61 +98,141 @@ def store_chunks(documents: DataFrame, split: Splitter, chunk_bytes: int) -> Dat
             )
 
     chunks = documents.mapInArrow(to_chunks, schema)
-    numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
-    stored = ScratchTable(numbered, bucket_by="chunk", compression="zstd", **LARGE_ROWS)
+    numbered = chunks.withColumn("block", F.monotonically_increasing_id())
+    stored = ScratchTable(numbered, bucket_by="block", compression="zstd", **LARGE_ROWS)
     return stored.scoped().rows
 
 
 def join_through_buckets(
     chunks: DataFrame,
-    ask: Callable[[Chunk], dict[int, Message]],
-    answer: Callable[[list[Message]], list[Message]],
-    finish: Callable[[Chunk, list[Message]], pa.Table],
+    key_count: int,
+    ask: Callable[[Chunk], Columns],
+    answer: Callable[[Columns], Columns],
+    finish: Callable[[Chunk, Columns], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Send each chunk's requests to their buckets, and join the replies back to the chunk.
+    """Work out an answer once for each distinct key of the corpus, and join it back to the chunks.
 
-    ``ask`` gives a chunk's request for each bucket. ``answer`` gets all requests of one bucket and
-    gives a reply to each. ``finish`` gets a chunk with its replies, in the order of the buckets.
+    ``ask`` gives a chunk's distinct keys, followed by any columns of counts; all chunks together
+    have about ``key_count``. ``answer`` gets some of the corpus's distinct keys with their summed
+    counts. ``finish`` gets a chunk with the answers to its keys, or with no columns if it has none.
     """
-    routed = "chunk bigint, bucket bigint, message array<binary>"
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, number in enumerate(batch["chunk"].to_pylist()):
-                if asked := ask(Chunk.of(batch, row)):
-                    columns = [[number] * len(asked), list(asked), list(asked.values())]
-                    yield pa.record_batch(columns, names=["chunk", "bucket", "message"])
+    def ask_from_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield from _requests(stored, ask(Chunk.of(stored)), buckets).to_batches()
 
-    def replies(bucket: pa.Table) -> pa.Table:
-        answers = pa.array(answer(bucket["message"].to_pylist()))
-        return bucket.drop_columns("message").append_column("message", answers)
+    def finish_chunk(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk = Chunk.of(stored)
+        return finish(chunk, _answers(ask(chunk)[0], replies, buckets))
 
-    def results(stored: pa.Table, replied: pa.Table) -> pa.Table:
-        return finish(Chunk.of(stored), replied.sort_by("bucket")["message"].to_pylist())
+    senders = max(1, chunks.count())
+    blocks = math.ceil(senders / SENDERS_PER_BUCKET)
+    cores = chunks.sparkSession.sparkContext.defaultParallelism
+    buckets = math.ceil(max(key_count / KEYS_PER_BUCKET, min(cores, 4 * senders)) / blocks)
+    requests = chunks.withColumn("bucket", F.lit(0)).mapInArrow(ask_from_chunks, LETTER)
+    replies = _replies(requests, blocks, buckets, answer).groupBy("block")
+    return _regrouped(chunks, "block").cogroup(replies).applyInArrow(finish_chunk, schema)
 
-    answered = chunks.mapInArrow(requests, routed).groupBy("bucket").applyInArrow(replies, routed)
-    # Fresh column identities, since both sides of the join stem from the same table.
-    stored = chunks.toDF(*chunks.columns)
-    return stored.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(results, schema)
 
+def _replies(
+    requests: DataFrame, blocks: int, buckets: int, answer: Callable[[Columns], Columns]
+) -> DataFrame:
+    """The replies of one level, in which each of the ``blocks`` has all the ``buckets``."""
+    routed = requests.withColumn("to_block", F.pmod(F.xxhash64("block"), F.lit(blocks)))
+    upper_blocks = math.ceil(blocks / SENDERS_PER_BUCKET)
+    # As a multiple of the buckets here, each bucket above takes its keys from only one of them.
+    upper_buckets = buckets * math.ceil(blocks / upper_blocks)
+
+    def answer_here(received: pa.Table) -> pa.Table:
+        bucket = _Bucket(received)
+        return bucket.replies(answer(bucket.merged))
+
+    def ask_above(received: pa.Table) -> pa.Table:
+        address = received.select(["to_block", "to_bucket"]).rename_columns(ADDRESS)
+        return _requests(address, _Bucket(received).merged, upper_buckets)
+
+    def pass_down(received: pa.Table, replies: pa.Table) -> pa.Table:
+        bucket = _Bucket(received)
+        return bucket.replies(_answers(bucket.merged[0], replies, upper_buckets))
+
+    receivers = routed.groupBy("to_block", "to_bucket")
+    if blocks == 1:
+        return receivers.applyInArrow(answer_here, LETTER)
+    passed_up = receivers.applyInArrow(ask_above, LETTER)
+    from_above = _replies(passed_up, upper_blocks, upper_buckets, answer).groupBy(ADDRESS)
+    receivers = _regrouped(routed, "to_block", "to_bucket")
+    return receivers.cogroup(from_above).applyInArrow(pass_down, LETTER)
+
+
+class _Bucket:
+    """The requests to one bucket. ``merged`` has their distinct keys and total counts."""
+
+    def __init__(self, received: pa.Table):
+        self._received = received.sort_by([(name, "ascending") for name in ADDRESS])
+        (keys, *counts), self._offsets = _unpacked(self._received["message"])
+        keys = keys.dictionary_encode()
+        self._places = keys.indices
+        totals = (np.bincount(self._places, own).astype(np.uint64) for own in counts)
+        self.merged = [keys.dictionary, *map(pa.array, totals)]
+
+    def replies(self, answers: Columns) -> pa.Table:
+        messages = _packed([column.take(self._places) for column in answers], self._offsets)
+        replies = self._received.select(ADDRESS).append_column("message", messages)
+        return replies.append_column("to_bucket", self._received["to_bucket"])
+
+
+def _requests(sender: pa.Table | pa.RecordBatch, asked: Columns, buckets: int) -> pa.Table:
+    """One row for each bucket that any of the keys fall into."""
+    order, bucket = _by_bucket(asked[0], buckets)
+    offsets = run_offsets(bucket)
+    address = {name: np.full(len(offsets) - 1, sender[name][0].as_py()) for name in ADDRESS}
+    messages = _packed([column.take(order) for column in asked], offsets)
+    return pa.table(address | {"message": messages, "to_bucket": bucket[offsets[:-1]]})
+
+
+def _answers(keys: pa.Array, replies: pa.Table, buckets: int) -> Columns:
+    """The replies to one sender's requests, in the order of its keys."""
+    places = pc.inverse_permutation(_by_bucket(keys, buckets)[0])
+    return [column.take(places) for column in _unpacked(replies.sort_by("to_bucket")["message"])[0]]
+
+
+def _by_bucket(keys: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' positions in the order of their buckets, and those. Numbers are hashes already."""
+    hashes = keys.to_numpy() if pa.types.is_integer(keys.type) else string_hashes(keys)
+    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order].astype(np.int64)
 
-def bucket_count(chunks: DataFrame, keys: int) -> int:
-    """Enough buckets for that many requested keys, and for all cores."""
-    return max(chunks.sparkSession.sparkContext.defaultParallelism, -(-keys // KEYS_PER_BUCKET))
 
+def _packed(columns: Columns, offsets: np.ndarray) -> pa.Array:
+    """One message for each range of rows."""
 
-def bucket_members(hashes: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
-    """Which of the hashed keys fall into each bucket, in the order of the buckets."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    return {int(bucket[order[a]]): order[a:b] for a, b in pairwise(run_offsets(bucket[order]))}
+    def parts(column: pa.Array) -> list[bytes]:
+        if pa.types.is_integer(column.type):
+            return [pack(column.to_numpy())]
+        data, borders = raw_bytes(column)
+        # Bytes that may be 32-bit numbers, such as token ids, compress better as those.
+        unit = 1 if (borders % 4).any() else 4
+        return [pack(np.diff(borders)), bytes([unit]), pack(data.view(f"<u{unit}"))]
+
+    spans = pairwise(offsets)
+    return pa.array([[parts(own[start:end]) for own in columns] for start, end in spans], MESSAGE)
+
+
+def _unpacked(messages: pa.ChunkedArray) -> tuple[Columns, np.ndarray]:
+    """The rows of all messages, and the offsets of each message's rows."""
+
+    def column(numbers: bytes, unit: bytes = b"", data: bytes = b"") -> pa.Array:
+        if not unit:
+            return pa.array(unpack(numbers).astype(np.uint64))
+        values = unpack(data).astype(f"<u{unit[0]}").view(np.uint8)
+        return binaries(values, offsets_of(unpack(numbers)))
+
+    rows = [[column(*parts) for parts in message] for message in messages.to_pylist()]
+    return [*map(pa.concat_arrays, zip(*rows))], offsets_of([len(first) for first, *_ in rows])
 
 
-def reply_places(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each key's answer stands once the replies are put one after the other."""
-    places = np.zeros(len(hashes), np.int64)
-    if len(hashes):
-        asked = np.concatenate(list(bucket_members(hashes, buckets).values()))
-        places[asked] = np.arange(len(hashes))
-    return places
+def _regrouped(rows: DataFrame, *by: str) -> GroupedData:
+    """Grouped under fresh column identities, for a join with a table derived from the rows."""
+    return rows.toDF(*rows.columns).groupBy(*by)
