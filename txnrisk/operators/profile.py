@@ -29,6 +29,7 @@ MIN_TEXT_REPEATS = 3
 
 # Distinct counts are sketched in 2**14 registers, for a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -263,19 +264,27 @@ def class_means(rows: DataFrame, columns: Sequence[str], label: str = LABEL) ->
 
 
 def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
-    """HyperLogLog estimates of each column's distinct values, from one scan and no real shuffle."""
+    """HyperLogLog estimates of each column's distinct values, from one scan and no real shuffle.
 
-    def estimate(name: str) -> Column:
+    The tasks' sketches are merged in two levels, so that no reducer gets them all.
+    """
+    partial, estimates = [], []
+    for place, name in enumerate(rows.columns):
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketched = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        return F.struct(
-            F.lit(name).alias(COLUMN),
-            F.count(name).alias("present_count"),
-            F.least(sketched, F.count(name)).alias("distinct_estimate"),
+        partial.append(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias(f"sketch_{place}"))
+        partial.append(F.count(name).alias(f"present_{place}"))
+        present = F.zeroifnull(F.sum(f"present_{place}"))
+        sketched = F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}"))
+        estimates.append(
+            F.struct(
+                F.lit(name).alias(COLUMN),
+                present.alias("present_count"),
+                F.least(sketched, present).alias("distinct_estimate"),
+            )
         )
-
-    estimates = F.array(*[estimate(name) for name in rows.columns]).alias("estimates")
-    return null_non_finite(rows).agg(estimates).select(F.inline("estimates"))
+    tasks = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    merged = null_non_finite(rows).groupBy(tasks).agg(*partial)
+    return merged.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def approximate_percentiles(
