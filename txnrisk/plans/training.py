@@ -34,6 +34,11 @@ from txnrisk.sources.tables import MODEL_INPUTS
 
 FOREST_TREES = 100
 
+# Cross-validating the boosted presets in full takes tens of thousands of Spark jobs. The ready-made
+# jobs that do so default to a trial with these settings; ``rounds=None`` gives the presets' own.
+TRIAL_ROUNDS = 10
+TRIAL_FOLDS = 3
+
 UNBALANCED = Recipe("row_id", balancing="none")
 BALANCED = Recipe("row_id")
 BALANCED_ZERO_FILLED = Recipe("row_id", fill="zero")
@@ -95,7 +100,7 @@ def model_leaderboard(
     data_dir: str,
     output_dir: str | None = None,
     folds: int = FOLDS,
-    rounds: int | None = None,
+    rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """The four classifiers cross-validated on the same folds and ranked by accuracy."""
     population = MODEL_INPUTS.read(spark, data_dir)
