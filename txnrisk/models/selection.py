@@ -18,6 +18,7 @@ from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
 from txnrisk.operators.splits import FOLD, stratified_folds
 from txnrisk.session import actions_at_once, concurrently
+from txnrisk.sources.formats import require_columns
 
 MODEL = "model_name"
 TRIAL = "trial_no"
@@ -74,10 +75,15 @@ def score_with_each(
     models: Mapping[Name, Scorer], rows: DataFrame, keep: Sequence[str], column: str = MODEL
 ) -> DataFrame:
     """One row per model and input row, from a single scan."""
+    scores = []
     for place, model in enumerate(models.values()):
-        rows = model.score(rows, prefix=f"_{place}_")
-    scores = F.array(*[f"_{place}_{SCORE}" for place in range(len(models))])
-    scored = rows.select(*keep, scores.alias("_scores"))
+        if isinstance(model, FittedModel):
+            require_columns(rows, model.features)
+            scores.append(model.probability())
+        else:
+            rows = model.score(rows, prefix=f"_{place}_")
+            scores.append(F.col(f"_{place}_{SCORE}"))
+    scored = rows.select(*keep, F.array(*scores).alias("_scores"))
     scored = scored.select(*keep, F.posexplode_outer("_scores").alias("_place", SCORE))
     name = F.lit(list(models))[F.col("_place")]
     return scored.select(name.alias(column), *keep, SCORE, prediction(SCORE).alias(PREDICTION))
