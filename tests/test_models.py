@@ -118,14 +118,14 @@ def test_trees_depend_on_neither_the_stored_order_nor_the_cluster(odd_population
         "gbt_subsampled": (1_000, 6, 0.05, 10, 0.8),
     }.items(),
 )
-def test_each_job_hands_its_full_preset_to_spark_ml(spark, odd_dir, monkeypatch, kind, expected):
+def test_each_job_hands_its_own_preset_to_spark_ml(spark, odd_dir, monkeypatch, kind, expected):
     def stop_with_settings(learner, _):
         names = ("maxIter", "maxDepth", "stepSize", "minInstancesPerNode", "subsamplingRate")
         raise LookupError(*map(learner.getOrDefault, names))
 
     monkeypatch.setattr(GBTClassifier, "fit", stop_with_settings)
     with pytest.raises(LookupError) as stopped:
-        getattr(training, f"train_{kind}")(spark, odd_dir)
+        getattr(training, f"train_{kind}")(spark, odd_dir, rounds=None)
     assert stopped.value.args == expected
 
 

@@ -34,8 +34,10 @@ from txnrisk.sources.tables import MODEL_INPUTS
 
 FOREST_TREES = 100
 
-# Cross-validating the boosted presets in full takes tens of thousands of Spark jobs. The ready-made
-# jobs that do so default to a trial with these settings; ``rounds=None`` gives the presets' own.
+# Spark ML runs a job per level of every tree, so 1,000 trees take many minutes on any table. The
+# ready-made jobs stop that preset where the other two end, and cross-validate boosted trees only
+# as a trial. ``rounds=None`` gives every preset its own number.
+MOST_ROUNDS = 100
 TRIAL_ROUNDS = 10
 TRIAL_FOLDS = 3
 
@@ -60,7 +62,7 @@ def train_gbt_compact(spark: SparkSession, data_dir: str, rounds: int | None = N
 
 
 def train_gbt_subsampled(
-    spark: SparkSession, data_dir: str, rounds: int | None = None
+    spark: SparkSession, data_dir: str, rounds: int | None = MOST_ROUNDS
 ) -> DataFrame:
     """Scores of the last fifth of the rows from slowly learning trees on random row subsets."""
     return _unseen_scores(spark, data_dir, "gbt_subsampled", rounds)
