@@ -6,7 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm.bpe import decode_documents, encode_documents
+from txnrisk.llm.bpe import encode_documents
 from txnrisk.llm.decontamination import remove_leaks
 from txnrisk.llm.language_id import fit_language_model, keep_recognised
 from txnrisk.llm.queries import token_digests
@@ -47,9 +47,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    tokenizer = tokenizer_file(WORD_BPE)
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")
+    encoded = encode_documents(docs, tokenizer_file(WORD_BPE), decode=True)
+    return encoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")
 
 
 STAGES = [

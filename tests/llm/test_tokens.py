@@ -87,8 +87,11 @@ def test_encoding_and_decoding_match_the_library(spark, path, library):
 
 def test_ids_come_back_through_any_number_of_levels(spark, many_levels):
     texts, path = mixed_texts(), tokenizer_file(WORD_BPE)
-    found = by_id(encode_documents(documents(spark, texts), path, chunk_bytes=3_000))
-    assert [unpacked(row) for row in found] == whole_text_ids(Tokenizer.from_file(path), texts)
+    found = by_id(encode_documents(documents(spark, texts), path, chunk_bytes=3_000, decode=True))
+    library = Tokenizer.from_file(path)
+    expected = whole_text_ids(library, texts)
+    assert [unpacked(row) for row in found] == expected
+    assert [row["decoded"] for row in found] == library.decode_batch(expected, False)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["same", "same"]])

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk.functions.shared import Shared
 from txnrisk.llm.arrays import binaries, raw_bytes
-from txnrisk.llm.texts import rebatched
+from txnrisk.llm.texts import rebatched, text_slices
 from txnrisk.llm.tokenizer import BYTE_SPELLING, TOKEN_ID, WordTokenizer, ids_by_position
 from txnrisk.llm.word_chunks import Chunk, Columns, join_through_buckets, store_chunks
 
@@ -28,14 +28,20 @@ def encode_documents(
     key: str = "doc_id",
     text: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
+    decode: bool = False,
 ) -> DataFrame:
     """The ``key``, ``n_tokens`` and ``token_ids`` of every row, repeated ones too.
 
     ``token_ids`` holds little-endian unsigned 32-bit numbers; ``id_array`` makes an array of it. A
     null or empty text has no ids, and one longer than a chunk is a chunk of its own. Other columns
     are ignored, and an empty table gives an empty result.
+
+    With ``decode``, the ids go on as through ``decode_documents``, which saves each task a second
+    Python worker.
     """
-    tokenizer = Shared(documents.sparkSession, WordTokenizer(tokenizer_path))
+    spark, wordwise = documents.sparkSession, WordTokenizer(tokenizer_path)
+    tokenizer = Shared(spark, wordwise)
+    pieces = Shared(spark, PieceTable(wordwise)) if decode else None
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     chunks = store_chunks(texts, lambda some: tokenizer.value.split(some), chunk_bytes)
     word_count = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -46,15 +52,14 @@ def encode_documents(
     def place_ids(chunk: Chunk, answers: Columns) -> pa.Table:
         word_ids = answers[0] if answers else pa.array([], pa.binary())
         ids, offsets = ids_by_position(word_ids, chunk.positions, chunk.offsets)
-        return pa.table(
-            {
-                "key": chunk.documents.field("key"),
-                "n_tokens": np.diff(offsets),
-                "token_ids": binaries(ids, offsets).cast(pa.binary()),
-            }
-        )
+        ids = binaries(ids, offsets).cast(pa.binary())
+        decoded = [pieces.value.decode(ids)] if decode else []
+        columns = [chunk.documents.field("key"), np.diff(offsets), ids, *decoded]
+        return pa.table(columns, names=schema.names)
 
     schema = StructType([texts.schema["key"]]).add("n_tokens", "long").add("token_ids", "binary")
+    if decode:
+        schema.add("decoded", "string")
     encoded = join_through_buckets(
         chunks, word_count, lambda chunk: [chunk.words], encode_once, place_ids, schema
     )
@@ -68,23 +73,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_
     task, where the ids keep their order. Special tokens are spelled out and unknown ids skipped.
     Null or no ids give an empty text, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokenizer = WordTokenizer(tokenizer_path)
-    pieces = Shared(encoded.sparkSession, _piece_table(tokenizer))
-    separator = pa.scalar(b"" if tokenizer.decoder else b" ", pa.large_binary())
+    pieces = Shared(encoded.sparkSession, PieceTable(WordTokenizer(tokenizer_path)))
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rebatched(batches, ids):
-            data, offsets = raw_bytes(rows[ids])
-            offsets = offsets // TOKEN_ID.itemsize
-            partners = pc.index_in(data.view(TOKEN_ID), pieces.value["id"])
-            unknown = pc.indices_nonzero(partners.is_null()).to_numpy().astype(np.int64)
-            joined = pa.LargeListArray.from_arrays(
-                offsets - np.searchsorted(unknown, offsets),
-                pieces.value["piece"].take(partners.drop_null()),
-            )
-            spelled = pc.binary_join(joined, separator).to_pylist()
-            texts = [text.decode(errors="replace") for text in spelled]
-            yield rows.append_column("decoded", pa.array(texts, pa.string()))
+            yield rows.append_column("decoded", pieces.value.decode(rows[ids]))
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(join_pieces, StructType(list(rows.schema)).add("decoded", "string"))
@@ -101,7 +94,28 @@ def id_array(ids: Column | str) -> Column:
     return token_id_array(ids)
 
 
-def _piece_table(tokenizer: WordTokenizer) -> pa.RecordBatch:
+class PieceTable:
+    """The id-to-piece table, as the build side of a join inside a task."""
+
+    def __init__(self, tokenizer: WordTokenizer):
+        self._rows = _ids_with_pieces(tokenizer)
+        self._separator = pa.scalar(b"" if tokenizer.decoder else b" ", pa.large_binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._join(ids[part]) for part in text_slices(ids)])
+
+    def _join(self, ids: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(ids)
+        offsets = offsets // TOKEN_ID.itemsize
+        partners = pc.index_in(data.view(TOKEN_ID), self._rows["id"])
+        unknown = pc.indices_nonzero(partners.is_null()).to_numpy().astype(np.int64)
+        pieces = self._rows["piece"].take(partners.drop_null())
+        by_row = pa.LargeListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), pieces)
+        spelled = pc.binary_join(by_row, self._separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+
+
+def _ids_with_pieces(tokenizer: WordTokenizer) -> pa.RecordBatch:
     """Each id with the bytes that it decodes to."""
     vocabulary = tokenizer.vocabulary
     if tokenizer.decoder is None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.bpe import decode_documents, encode_documents
+from txnrisk.llm.bpe import encode_documents
 from txnrisk.llm.cross_entropy import cross_entropy_difference
 from txnrisk.llm.decontamination import find_leaks
 from txnrisk.llm.html_extraction import extract_main_text
@@ -80,8 +80,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     tokenizer = tokenizer_file(WORD_BPE, tokenizer_dir)
-    encoded = encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select("doc_id", "n_tokens", *token_digests())
+    encoded = encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer, decode=True)
+    return encoded.select("doc_id", "n_tokens", *token_digests())
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
