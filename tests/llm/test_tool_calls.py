@@ -156,6 +156,26 @@ def test_long_conversations_are_cut_between_a_result_and_what_follows(chats):
     assert chats[None, None].json == '{"messages":[{}]}'
 
 
+def test_messages_that_share_their_turns_are_cut_into_bounded_pieces(spark, at_any_size):
+    ids = [f"c{n}" for n in range(300)]
+    chatter = [(n % 3 or None, "user", f"line {n}", None, None) for n in range(300)]
+    conversations = {
+        1: [calling(0, (name, "gone", "{}")) for name in ids] + [result(1, name) for name in ids],
+        2: chatter[1:3] * 100,
+        None: chatter,
+    }
+    rows = formatted(spark, conversations, turns_per_part=25).orderBy("part", "piece").collect()
+    linked, repeated, unnamed = ([r for r in rows if r.conv_id == key] for key in conversations)
+    assert max(row.n_messages - row.n_linked for row in rows) <= 50
+    assert all(row.n_calls == row.n_linked == len(row.problems) for row in linked)
+    assert sum(row.n_linked for row in linked) == len(ids)
+    assert [(row.piece, row.n_messages) for row in repeated] == [(0, 2)]
+
+    turn_of = {text: turn or 0 for turn, _, text, *_ in chatter}
+    lines = [message["content"] for row in unnamed for message in json.loads(row.json)["messages"]]
+    assert sorted(lines) == sorted(turn_of) and lines == sorted(lines, key=turn_of.get)
+
+
 def test_calls_may_be_given_as_json(spark):
     calls = '[{"id": "a", "name": "any", "arguments": {"b": 1, "a": [true]}}]'
     schema = "conv_id int, turn int, role string, text string, tool_calls string"

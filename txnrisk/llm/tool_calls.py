@@ -12,12 +12,12 @@ one row per identifier, so neither a long conversation nor a reused identifier m
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import evaluated_once
 from txnrisk.llm.json_schema import OBJECT, parse_whole, violations
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import LookupTable, lookup
 
 REFERENCE = "$ref"
 TURNS_PER_PART = 4_096
@@ -25,6 +25,7 @@ TURNS_PER_PART = 4_096
 CALL = "struct<id: string, name: string, arguments: string>"
 OPTIONAL_COLUMNS = {"tool_calls": f"array<{CALL}>", "tool_call_id": "string"}
 IDENTIFIER = ["conv_id", "call_id"]
+POSITION = ["conv_id", "turn", "message"]
 
 
 def format_tool_chats(
@@ -48,14 +49,16 @@ def format_tool_chats(
     No message is dropped for a problem, but fully equal rows count once. Ties in ``turn`` are
     ordered by a hash of the message. Rows with a null ``conv_id`` form one conversation, and null
     turns a null ``part``; nothing links there. So that no row grows without bound, every
-    ``turns_per_part`` turn numbers start a new part. Texts stay whole, and a null text or role is
+    ``turns_per_part`` turn numbers start a new part. Where repeated turn numbers give a part more
+    messages than that, it is cut into pieces of about that many, which follow each other by
+    ``piece``. A result always stays with its call. Texts stay whole, and a null text or role is
     left out of the JSON. Other columns are ignored, and no messages give no rows.
     """
-    messages = _with_ordered_calls(messages)
-    spoken, results = messages.where(~F.col("is_result")), messages.where(F.col("is_result"))
-    calls = spoken.select(
-        "conv_id", "turn", "message", "orderable", F.posexplode("calls").alias("place", "call")
-    ).select("*", "call.*")
+    messages, part = _typed(messages), F.floor(F.col("turn") / turns_per_part)
+    is_result = F.col("role").eqNullSafe("tool")
+    spoken, results = _with_ordered_calls(messages.where(~is_result)), messages.where(is_result)
+    calls = spoken.select(*POSITION, "orderable", F.posexplode("calls").alias("place", "call"))
+    calls = calls.select("*", "call.*")
     links = _links(calls, results)
 
     entries = [
@@ -65,13 +68,15 @@ def format_tool_chats(
         _link_problems(links),
     ]
     entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
-    parts = entries.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
+    entries = _with_pieces(entries, messages, part, turns_per_part)
+    parts = entries.groupBy("conv_id", part.alias("part"), "piece").agg(
         F.sort_array(F.collect_set("entry")).alias("entries"),
         F.sort_array(F.collect_set("problem")).alias("problems"),
     )
     return parts.selectExpr(
         "conv_id",
         "part",
+        "piece",
         "size(entries) AS n_messages",
         "aggregate(entries.n_calls, 0, (total, n) -> total + n) AS n_calls",
         "size(filter(entries, entry -> entry.answers >= 0)) AS n_linked",
@@ -81,8 +86,8 @@ def format_tool_chats(
     )
 
 
-def _with_ordered_calls(messages: DataFrame) -> DataFrame:
-    """Messages with parsed, sorted ``calls``. Those after the ``orderable`` depend on a cycle."""
+def _typed(messages: DataFrame) -> DataFrame:
+    """All columns of a log in their types, and a hash of them that names the ``message``."""
     absent = {name: kind for name, kind in OPTIONAL_COLUMNS.items() if name not in messages.columns}
     typed = messages.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
     if dict(typed.dtypes)["tool_calls"] == "string":
@@ -93,12 +98,42 @@ def _with_ordered_calls(messages: DataFrame) -> DataFrame:
         *[F.col(name).cast("string") for name in ("role", "text", "tool_call_id")],
         F.coalesce(F.array_compact("tool_calls"), F.array()).alias("tool_calls"),
     )
-    return typed.select(
-        *typed.drop("tool_calls").columns,
-        F.xxhash64(F.to_json(F.struct("*"))).alias("message"),
-        F.col("role").eqNullSafe("tool").alias("is_result"),
-        F.inline_outer(F.array(_topological_order(F.transform("tool_calls", _parsed_call)))),
+    return typed.withColumn("message", F.xxhash64(F.to_json(F.struct("*"))))
+
+
+def _with_pieces(entries: DataFrame, messages: DataFrame, part: Column, size: int) -> DataFrame:
+    """Number the stretches of about ``size`` messages within each part, without sorting a part.
+
+    The messages of earlier turns are counted. Those of one turn are in the order of their evenly
+    spread hashes, so a hash tells how far into its turn a message lies.
+    """
+
+    def keyed(rows: DataFrame, **places: Column) -> DataFrame:
+        conversation = ["conv_id", F.isnull("conv_id")]
+        return rows.withColumns({name: F.xxhash64(*conversation, places[name]) for name in places})
+
+    placed = keyed(messages, part_key=part, turn_key=F.col("turn"))
+    placed = placed.select("part_key", "turn_key", "turn", "message")
+    crowded = placed.groupBy("part_key").count().where(F.col("count") > size)
+    # A part has at most ``size`` turns, which bounds the window.
+    so_far = F.sum("within").over(Window.partitionBy("part_key").orderBy("turn"))
+    turns = (
+        lookup(placed, crowded, ["part_key"])
+        .where(F.col("count").isNotNull())
+        .groupBy("part_key", "turn_key", "turn")
+        .agg(F.count_distinct("message").alias("within"))
+        .select("turn_key", "within", (so_far - F.col("within")).alias("before"))
     )
+    place = F.col("before") + F.col("within") * (F.col("message") / 2.0**64 + 0.5)
+    counted = LookupTable(turns, ["turn_key"])
+    entries = counted.attach_to(keyed(entries, turn_key=F.col("turn")), source=placed)
+    return entries.withColumn("piece", F.zeroifnull(F.floor(place / size)))
+
+
+def _with_ordered_calls(messages: DataFrame) -> DataFrame:
+    """Messages with parsed, sorted ``calls``. Those after the ``orderable`` depend on a cycle."""
+    ordered = _topological_order(F.transform("tool_calls", _parsed_call))
+    return messages.select(*messages.drop("tool_calls").columns, F.inline_outer(F.array(ordered)))
 
 
 def _parsed_call(call: Column) -> Column:
@@ -182,13 +217,13 @@ def _serialised(rows: DataFrame, answers: Column | None = None, **more: Column)
         (F.size("calls") if "tool_calls" in more else F.lit(0)).alias("n_calls"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
     )
-    return rows.select("conv_id", "turn", entry.alias("entry"))
+    return rows.select(*POSITION, entry.alias("entry"))
 
 
 def _serialised_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """Linked results move behind the message of their call; the others stay where they are."""
     linked = links.where("is_linked").select("conv_id", "result.message", "call", "name")
-    distinct = results.drop("calls").dropDuplicates(["conv_id", "message"])
+    distinct = results.drop("tool_calls").dropDuplicates(["conv_id", "message"])
     moved = distinct.join(linked.hint("shuffle_hash"), ["conv_id", "message"], "left").withColumns(
         {name: F.coalesce(F.col("call")[name], name) for name in ("turn", "message")}
     )
@@ -213,8 +248,8 @@ def _call_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("place") >= F.col("orderable"), "circular_reference"),
     )
     descriptions = F.concat(F.array_compact(own), F.coalesce(broken, F.array()))
-    found = checked.select("conv_id", "turn", "call_id", F.explode(descriptions).alias("problem"))
-    return found.select("conv_id", "turn", F.struct("turn", "call_id", "problem").alias("problem"))
+    found = checked.select(*POSITION, "call_id", F.explode(descriptions).alias("problem"))
+    return found.select(*POSITION, F.struct("turn", "call_id", "problem").alias("problem"))
 
 
 def _link_problems(links: DataFrame) -> DataFrame:
@@ -229,9 +264,9 @@ def _link_problems(links: DataFrame) -> DataFrame:
     found = [
         F.when(
             F.col(where).isNotNull() & F.expr(condition),
-            F.struct(F.col(where)["turn"].alias("turn"), "call_id", F.lit(name).alias("problem")),
+            F.struct(f"{where}.turn", f"{where}.message", F.lit(name).alias("problem")),
         )
         for name, (where, condition) in conditions.items()
     ]
-    listed = links.select("conv_id", F.explode(F.array_compact(F.array(*found))).alias("problem"))
-    return listed.withColumn("turn", F.col("problem.turn"))
+    listed = links.select(*IDENTIFIER, F.inline(F.array_compact(F.array(*found))))
+    return listed.select(*POSITION, F.struct("turn", "call_id", "problem").alias("problem"))
