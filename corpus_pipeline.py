@@ -6,14 +6,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm.bpe import encode_documents
+from txnrisk.llm.bpe import decode_documents, encode_documents
 from txnrisk.llm.decontamination import remove_leaks
 from txnrisk.llm.language_id import fit_language_model, keep_recognised
 from txnrisk.llm.queries import token_digests
 from txnrisk.llm.simhash import drop_near_duplicates
 from txnrisk.llm.tables import BENCHMARK, DOCUMENTS
 from txnrisk.llm.tokenizer import WORD_BPE, tokenizer_file
-from txnrisk.sources.workspace import ScratchTable, scratch_scope
+from txnrisk.sources.workspace import ScratchTable, materialize, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,10 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    encoded = encode_documents(docs, tokenizer_file(WORD_BPE), decode=True)
-    return encoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")
+    tokenizer = tokenizer_file(WORD_BPE)
+    # With the ids stored in between, a task needs one Python worker at a time instead of two.
+    decoded = decode_documents(materialize(encode_documents(docs, tokenizer)), tokenizer)
+    return decoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")
 
 
 STAGES = [

@@ -4,7 +4,7 @@ A corpus has far fewer distinct words than words. Each distinct word belongs to
 encoded there once, and its ids are joined back to all its positions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.shared import Shared
-from txnrisk.llm.arrays import binaries, raw_bytes
-from txnrisk.llm.texts import rebatched, text_slices
+from txnrisk.llm.arrays import binaries, offsets_of, raw_bytes
 from txnrisk.llm.tokenizer import BYTE_SPELLING, TOKEN_ID, WordTokenizer, ids_by_position
 from txnrisk.llm.word_chunks import Chunk, Columns, join_through_buckets, store_chunks
 
 CHUNK_BYTES = 8 * 2**20
 
+# A long text's ids are exploded in stretches, so that no array of them all is built.
+IDS_AT_ONCE = 4_096
+
 
 def encode_documents(
     documents: DataFrame,
@@ -28,20 +31,14 @@ def encode_documents(
     key: str = "doc_id",
     text: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
-    decode: bool = False,
 ) -> DataFrame:
     """The ``key``, ``n_tokens`` and ``token_ids`` of every row, repeated ones too.
 
     ``token_ids`` holds little-endian unsigned 32-bit numbers; ``id_array`` makes an array of it. A
     null or empty text has no ids, and one longer than a chunk is a chunk of its own. Other columns
     are ignored, and an empty table gives an empty result.
-
-    With ``decode``, the ids go on as through ``decode_documents``, which saves each task a second
-    Python worker.
     """
-    spark, wordwise = documents.sparkSession, WordTokenizer(tokenizer_path)
-    tokenizer = Shared(spark, wordwise)
-    pieces = Shared(spark, PieceTable(wordwise)) if decode else None
+    tokenizer = Shared(documents.sparkSession, WordTokenizer(tokenizer_path))
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     chunks = store_chunks(texts, lambda some: tokenizer.value.split(some), chunk_bytes)
     word_count = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -53,13 +50,9 @@ def encode_documents(
         word_ids = answers[0] if answers else pa.array([], pa.binary())
         ids, offsets = ids_by_position(word_ids, chunk.positions, chunk.offsets)
         ids = binaries(ids, offsets).cast(pa.binary())
-        decoded = [pieces.value.decode(ids)] if decode else []
-        columns = [chunk.documents.field("key"), np.diff(offsets), ids, *decoded]
-        return pa.table(columns, names=schema.names)
+        return pa.table([chunk.documents.field("key"), np.diff(offsets), ids], names=schema.names)
 
     schema = StructType([texts.schema["key"]]).add("n_tokens", "long").add("token_ids", "binary")
-    if decode:
-        schema.add("decoded", "string")
     encoded = join_through_buckets(
         chunks, word_count, lambda chunk: [chunk.words], encode_once, place_ids, schema
     )
@@ -69,18 +62,30 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> DataFrame:
     """Add the ``decoded`` text of each row's ids, replacing a column of that name.
 
-    The id-to-piece table is as large as the vocabulary, so it is broadcast and joined inside each
-    task, where the ids keep their order. Special tokens are spelled out and unknown ids skipped.
-    Null or no ids give an empty text, and bytes that are not UTF-8 become U+FFFD.
+    Every id becomes a row and is joined with the id-to-piece table. That table is only as large as
+    the vocabulary, so it is broadcast: the ids stay in their task and in order, and their pieces
+    are put together without a shuffle. Special tokens are spelled out and unknown ids skipped. Null
+    or no ids give an empty text, and bytes that are not UTF-8 become U+FFFD. The result has exactly
+    the input's rows, repeated ones too.
     """
-    pieces = Shared(encoded.sparkSession, PieceTable(WordTokenizer(tokenizer_path)))
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in rebatched(batches, ids):
-            yield rows.append_column("decoded", pieces.value.decode(rows[ids]))
-
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(join_pieces, StructType(list(rows.schema)).add("decoded", "string"))
+    tokenizer, rows = WordTokenizer(tokenizer_path), encoded.drop("decoded")
+    pieces = encoded.sparkSession.createDataFrame(_ids_with_pieces(tokenizer))
+    separator = b"" if tokenizer.decoder else b" "
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in filter(len, _whole_rows(batches)):
+            starts = np.flatnonzero(_is_filled(tokens["row"]))
+            offsets = offsets_of(_is_filled(tokens["piece"]))[np.append(starts, len(tokens))]
+            by_row = pa.ListArray.from_arrays(offsets, tokens["piece"].drop_null())
+            joined = pc.binary_join(by_row, separator).to_pylist()
+            texts = [text.decode(errors="replace") for text in joined]
+            own_columns = pa.RecordBatch.from_struct_array(tokens["row"].take(starts))
+            yield own_columns.append_column("decoded", pa.array(texts, pa.string()))
+
+    whole = rows.select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
+    single = _exploded(_exploded(whole, IDS_AT_ONCE), 1).withColumnRenamed("ids", "id")
+    spelled = single.join(F.broadcast(pieces), "id", "left").select("row", "piece")
+    return spelled.mapInArrow(spell_out, StructType(list(rows.schema)).add("decoded", "string"))
 
 
 def id_array(ids: Column | str) -> Column:
@@ -94,29 +99,36 @@ def id_array(ids: Column | str) -> Column:
     return token_id_array(ids)
 
 
-class PieceTable:
-    """The id-to-piece table, as the build side of a join inside a task."""
+def _exploded(rows: DataFrame, count: int) -> DataFrame:
+    """A row for every ``count`` of the ``ids``, and at least one. Only the first keeps ``row``."""
+    size = count * TOKEN_ID.itemsize
+
+    def stretches(ids: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(ids), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substring(ids, start, size))
+
+    zipped = F.arrays_zip(F.array("row"), evaluated_once(F.col("ids"), stretches))
+    return rows.select(F.inline_outer(zipped)).toDF("row", "ids")
+
 
-    def __init__(self, tokenizer: WordTokenizer):
-        self._rows = _ids_with_pieces(tokenizer)
-        self._separator = pa.scalar(b"" if tokenizer.decoder else b" ", pa.large_binary())
+def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens in batches that end where a text ends."""
+    held = []
+    for batch in batches:
+        if len(starts := np.flatnonzero(_is_filled(batch["row"]))):
+            yield pa.concat_batches([*held, batch[: starts[-1]]])
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([self._join(ids[part]) for part in text_slices(ids)])
 
-    def _join(self, ids: pa.Array) -> pa.Array:
-        data, offsets = raw_bytes(ids)
-        offsets = offsets // TOKEN_ID.itemsize
-        partners = pc.index_in(data.view(TOKEN_ID), self._rows["id"])
-        unknown = pc.indices_nonzero(partners.is_null()).to_numpy().astype(np.int64)
-        pieces = self._rows["piece"].take(partners.drop_null())
-        by_row = pa.LargeListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), pieces)
-        spelled = pc.binary_join(by_row, self._separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+def _is_filled(values: pa.Array) -> np.ndarray:
+    return values.is_valid().to_numpy(zero_copy_only=False)
 
 
-def _ids_with_pieces(tokenizer: WordTokenizer) -> pa.RecordBatch:
-    """Each id with the bytes that it decodes to."""
+def _ids_with_pieces(tokenizer: WordTokenizer) -> pa.Table:
+    """Each id, as it lies in a column of ids, with the bytes that it decodes to."""
     vocabulary = tokenizer.vocabulary
     if tokenizer.decoder is None:
         pieces = [piece.encode() for piece in vocabulary]
@@ -128,5 +140,5 @@ def _ids_with_pieces(tokenizer: WordTokenizer) -> pa.RecordBatch:
         ]
     else:
         raise ValueError(f"Cannot decode piece by piece with a {tokenizer.decoder} decoder")
-    ids = pa.array(vocabulary.values(), pa.uint32())
-    return pa.record_batch({"id": ids, "piece": pa.array(pieces, pa.large_binary())})
+    ids = [number.to_bytes(TOKEN_ID.itemsize, "little") for number in vocabulary.values()]
+    return pa.table({"id": ids, "piece": pieces})
