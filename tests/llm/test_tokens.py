@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import by_id, documents, mixed_texts, table
 from tests.support import physical_plan
-from txnrisk.llm.bpe import IDS_AT_ONCE, decode_documents, encode_documents, id_array
+from txnrisk.llm.bpe import decode_documents, encode_documents, id_array
 from txnrisk.llm.huffman import HuffmanCode, code_lengths
 from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
@@ -87,8 +87,11 @@ def test_encoding_and_decoding_match_the_library(spark, path, library):
 
 def test_ids_come_back_through_any_number_of_levels(spark, many_levels):
     texts, path = mixed_texts(), tokenizer_file(WORD_BPE)
-    found = by_id(encode_documents(documents(spark, texts), path, chunk_bytes=3_000))
-    assert [unpacked(row) for row in found] == whole_text_ids(Tokenizer.from_file(path), texts)
+    found = by_id(encode_documents(documents(spark, texts), path, chunk_bytes=3_000, decode=True))
+    library = Tokenizer.from_file(path)
+    expected = whole_text_ids(library, texts)
+    assert [unpacked(row) for row in found] == expected
+    assert [row["decoded"] for row in found] == library.decode_batch(expected, False)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["same", "same"]])
@@ -107,14 +110,13 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark, path, libra
     assert [row["ids"] for row in found] == [*sequences, []]
 
 
-def test_decoding_is_a_join_that_keeps_long_and_repeated_rows_whole(spark, path, library):
-    long = np.random.default_rng(0).integers(0, 49_000, 35_000).tolist()
-    sequences = [long, long[:IDS_AT_ONCE], [], long[:5], long[:5], long[: IDS_AT_ONCE + 1]]
+def test_decoding_keeps_long_and_repeated_rows_whole_without_a_shuffle(spark, path, library):
+    long = np.random.default_rng(0).integers(0, 49_000, 600_000).tolist()
+    sequences = [long[:5], long, [], long[:5], long[:5]]
     packed = [np.array(ids, "<u4").tobytes() for ids in sequences]
-    clashing = dict.fromkeys(["row", "ids", "id", "piece", "a.b"], ["kept"] * len(packed))
+    clashing = dict.fromkeys(["row", "ids", "id", "piece"], ["kept"] * len(packed))
     decoded = decode_documents(table(spark, 1, token_ids=packed, **clashing), path)
-    plan = physical_plan(decoded)
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "hashpartitioning" not in physical_plan(decoded)
     texts = library.decode_batch(sequences, False)
     expected = [(ids, *["kept"] * len(clashing), text) for ids, text in zip(packed, texts)]
     assert sorted(map(tuple, decoded.collect())) == sorted(expected)
