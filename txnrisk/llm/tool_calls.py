@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.expressions import evaluated_once
 from txnrisk.llm.json_schema import OBJECT, parse_whole, violations
 from txnrisk.operators.skew import LookupTable, lookup
+from txnrisk.sources.workspace import materialize
 
 REFERENCE = "$ref"
 TURNS_PER_PART = 4_096
@@ -56,13 +57,16 @@ def format_tool_chats(
     """
     messages, part = _typed(messages), F.floor(F.col("turn") / turns_per_part)
     is_result = F.col("role").eqNullSafe("tool")
-    spoken, results = _with_ordered_calls(messages.where(~is_result)), messages.where(is_result)
-    calls = spoken.select(*POSITION, "orderable", F.posexplode("calls").alias("place", "call"))
-    calls = calls.select("*", "call.*")
-    links = _links(calls, results)
+    spoken, results = messages.where(~is_result), messages.where(is_result)
+    calls = (
+        _with_ordered_calls(spoken.where(F.size("tool_calls") > 0))
+        .select(*POSITION, "orderable", F.posexplode("calls").alias("place", "call"))
+        .select("*", "call.*")
+    )
+    links = materialize(_links(calls, results))
 
     entries = [
-        _serialised(spoken, tool_calls=_call_list(F.col("calls"))),
+        _serialised(_with_ordered_calls(spoken), tool_calls=_call_list(F.col("calls"))),
         _serialised_results(results, links),
         _call_problems(calls, tools),
         _link_problems(links),
@@ -98,7 +102,10 @@ def _typed(messages: DataFrame) -> DataFrame:
         *[F.col(name).cast("string") for name in ("role", "text", "tool_call_id")],
         F.coalesce(F.array_compact("tool_calls"), F.array()).alias("tool_calls"),
     )
-    return typed.withColumn("message", F.xxhash64(F.to_json(F.struct("*"))))
+    # The hash passes over nulls, so it is told where they are.
+    flat = typed.drop("tool_calls").columns
+    digest = F.xxhash64(*map(F.isnull, flat), *flat, F.to_json("tool_calls"))
+    return typed.withColumn("message", digest)
 
 
 def _with_pieces(entries: DataFrame, messages: DataFrame, part: Column, size: int) -> DataFrame:
@@ -179,16 +186,19 @@ def _topological_order(calls: Column) -> Column:
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per identifier: its first and last ``call`` and ``result``, and its first ``use``."""
-    position = F.struct("turn", "message", "place")
-    mentions = calls.select("conv_id", "call_id", position.alias("call"), "name").unionByName(
-        calls.select("conv_id", F.explode("needs").alias("call_id"), position.alias("use")),
-        allowMissingColumns=True,
+    # A call mentions its own identifier first, and then those whose results it uses.
+    mentions = calls.select(
+        "conv_id",
+        "name",
+        F.struct("turn", "message", "place").alias("position"),
+        F.posexplode(F.array_prepend("needs", F.col("call_id"))).alias("mention", "call_id"),
     )
+    call = F.when(F.col("mention") == 0, F.col("position"))
     called = mentions.groupBy(IDENTIFIER).agg(
-        F.min("call").alias("call"),
-        F.max("call").alias("last_call"),
-        F.min_by("name", "call").alias("name"),
-        F.min("use").alias("use"),
+        F.min(call).alias("call"),
+        F.max(call).alias("last_call"),
+        F.min_by("name", call).alias("name"),
+        F.min(F.when(F.col("mention") > 0, F.col("position"))).alias("use"),
     )
     answered = results.groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
         F.min(F.struct("turn", "message")).alias("result"),
