@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import table
-from txnrisk.llm.prefix_forest import ForestSettings, PrefixForest, nearest_neighbours
+from txnrisk.llm.prefix_forest import ForestSettings, ShardIndex, nearest_neighbours
 from txnrisk.llm.queries import similar_vectors
 from txnrisk.llm.tables import EMBEDDINGS
 
@@ -46,14 +46,38 @@ def test_recall_over_many_shards(spark, spread_of_norms):
     assert recall_of(found, vectors) >= 0.9
 
 
-def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """The sizes of all sets of candidates that get exact scores."""
+    sizes, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: sizes.append(len(a)) or einsum(how, a, b))
+    return sizes
+
+
+def test_a_few_long_vectors_do_not_make_every_vector_a_candidate(scored):
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((20_000, 32)) * draw.lognormal(0, 0.5, (20_000, 1))
+    queries = np.arange(100)
+    index = ShardIndex(np.arange(20_000), vectors, ForestSettings())
+    found = [best for best, _ in index.search(queries, vectors[queries], 20, 20)]
+    scores = vectors[queries] @ vectors.T
+    scores[queries, queries] = -np.inf
+    assert np.mean(list(map(np.isin, np.argsort(-scores)[:, :20], found))) >= 0.9
+    assert sum(scored) < 0.1 * scores.size
+
+
+def test_a_shorter_vector_of_the_same_direction_is_not_passed_over():
+    index = ShardIndex(np.array([1, 2]), np.array([[0.9999, 5.0], [1.0, 0.0]]), ForestSettings())
+    ((best, _),) = index.search(np.array([0]), np.array([[1.0, 0.0]]), 1, 1)
+    assert list(best) == [2]
+
+
+def test_clustered_vectors_are_found_by_scoring_few(scored):
     draw = np.random.default_rng(5)
     vectors = np.repeat(draw.standard_normal((100, 32)), 40, 0) + draw.normal(0, 0.2, (4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = PrefixForest(np.arange(4_000), vectors, ForestSettings())
-    scored, einsum = [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda how, a, b: scored.append(len(a)) or einsum(how, a, b))
-    ((best, _),) = forest.search(np.array([0]), vectors[:1], 20, 20)
+    index = ShardIndex(np.arange(4_000), vectors, ForestSettings())
+    ((best, _),) = index.search(np.array([0]), vectors[:1], 20, 20)
     assert set(best) < set(range(1, 40)) and sum(scored) < 200
 
 

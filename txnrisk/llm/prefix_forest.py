@@ -8,11 +8,13 @@ A query stops ascending once a vector good enough to matter would have been met
 probability (as in Aumüller et al., 2019). So recall holds on any data with nothing to tune, and the
 work adapts: little where true neighbours stand out, and much where all vectors are about as near.
 
-The vectors are dealt into shards of bounded size, each with a forest of its own, and the queries
-visit all shards in blocks.
+The vectors are dealt into shards of bounded size, and the queries visit all shards in blocks. A
+hash string knows only a direction, so a shard has one forest per band of similar norms (Yan et al.,
+2018). The longest vectors come first, and what they score ends the ascent early among the shorter.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,12 @@ NEIGHBOURS = 20
 
 QUERIES_AT_ONCE = 128
 
+# Where the bands of norms end, as shares of the longest norm in the shard.
+BAND_BORDERS = 0.8 ** np.arange(1, 12)
+
+# The keys and scores of a query's best candidates so far, best first.
+Best = tuple[np.ndarray, np.ndarray]
+
 # The share of a query's true neighbours that may lie beyond the rank that a shard searches for.
 UNEVEN_SHARDS_LOSS = 0.005
 
@@ -77,8 +85,8 @@ def nearest_neighbours(
         if not (len(shard) and len(block)):
             return FOUND.empty_table()
         keys, vectors = _one_per_key(block)
-        forest = PrefixForest(*_one_per_key(shard), settings)
-        best, scores = zip(*forest.search(keys, vectors, k, searched))
+        index = ShardIndex(*_one_per_key(shard), settings)
+        best, scores = zip(*index.search(keys, vectors, k, searched))
         asked = np.repeat(keys, [len(found) for found in best])
         return pa.table([asked, np.concatenate(best), np.concatenate(scores)], schema=FOUND)
 
@@ -102,49 +110,76 @@ def nearest_neighbours(
     return ranked.withColumnRenamed("key", key)
 
 
-class PrefixForest:
-    """The trees of one shard."""
+class ShardIndex:
+    """The forests of one shard, from that of its longest vectors to that of its shortest."""
 
     def __init__(self, keys: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        self._keys, self._vectors, self._settings = keys, vectors, settings
         shape = (settings.trees, vectors.shape[1], HASH_BITS)
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
+        planes = np.random.default_rng(settings.seed).standard_normal(shape)
         directions, norms = _directions(vectors)
-        self._shortest, self._longest = norms.min(), norms.max()
-        strings = self._hash_strings(directions)
-        self._members = np.argsort(strings, axis=1).astype(np.int32)
-        self._strings = np.take_along_axis(strings, self._members, axis=1)
-
-    def search(self, keys: np.ndarray, vectors: np.ndarray, k: int, searched: int):
-        """Per query, keys and scores of the ``k`` best met in seeking the ``searched`` best."""
+        strings = _hash_strings(directions, planes)
+        bands = (norms[:, None] < norms.max() * BAND_BORDERS).sum(axis=1)
+        self._planes = planes
+        self._forests = [
+            PrefixForest(keys[own], vectors[own], norms[own], strings[:, own], settings.recall)
+            for own in (bands == band for band in np.unique(bands))
+        ]
+
+    def search(
+        self, keys: np.ndarray, vectors: np.ndarray, k: int, searched: int
+    ) -> Iterator[Best]:
+        """Per query, the ``k`` best met in seeking the ``searched`` best."""
         for start in range(0, len(keys), QUERIES_AT_ONCE):
             some = slice(start, start + QUERIES_AT_ONCE)
             directions, norms = _directions(vectors[some])
-            for query in zip(keys[some], vectors[some], norms, *self._descend(directions)):
-                yield self._ascend(*query, k, searched)
+            strings = _hash_strings(directions, self._planes)
+            found = [(np.zeros(0, np.int64), np.zeros(0))] * len(norms)
+            for forest in self._forests:
+                hopeful = [
+                    place
+                    for place, (_, scores) in enumerate(found)
+                    if len(scores) < k or forest.may_reach(scores[-1] / norms[place])
+                ]
+                for place, *bounds in zip(hopeful, *forest.descend(strings[:, hopeful])):
+                    query = keys[start + place], vectors[start + place], norms[place]
+                    found[place] = forest.ascend(*query, *bounds, found[place], k, searched)
+            yield from found
+
 
-    def _hash_strings(self, directions: np.ndarray) -> np.ndarray:
-        bits = (np.packbits(directions @ planes > 0, axis=1) for planes in self._planes)
-        return np.array([packed.view(">u8").ravel() for packed in bits], np.uint64)
+class PrefixForest:
+    """The trees of one band: for each, the sorted hash strings and whose they are."""
+
+    def __init__(self, keys, vectors, norms, strings: np.ndarray, recall: float):
+        self._keys, self._vectors, self._recall = keys, vectors, recall
+        self._shortest, self._longest = norms.min(), norms.max()
+        self._members = np.argsort(strings, axis=1).astype(np.int32, order="C")
+        self._strings = np.take_along_axis(strings, self._members, axis=1)
 
-    def _descend(self, directions: np.ndarray) -> np.ndarray:
+    def may_reach(self, projection: float) -> bool:
+        """Whether any vector here is long enough to project that far, allowing for rounding."""
+        return not projection > self._longest * (1 + 1e-9)
+
+    def descend(self, query_strings: np.ndarray) -> np.ndarray:
         """By query, depth and tree: where the strings that share that many bits begin and end."""
         open_bits = np.array([2**n - 1 for n in range(HASH_BITS, -1, -1)], np.uint64)
-        bounds = np.empty((2, len(directions), len(open_bits), len(self._strings)), np.int64)
-        for tree, asked in enumerate(self._hash_strings(directions)):
+        trees, queries = query_strings.shape
+        bounds = np.empty((2, queries, len(open_bits), trees), np.int64)
+        for tree, asked in enumerate(query_strings):
             strings, skipped = self._strings[tree], tree * len(self._keys)
             lowest, highest = asked[:, None] & ~open_bits, asked[:, None] | open_bits
             bounds[0, ..., tree] = skipped + strings.searchsorted(lowest)
             bounds[1, ..., tree] = skipped + strings.searchsorted(highest, "right")
         return bounds
 
-    def _ascend(self, key, vector, norm, lows, highs, k: int, searched: int):
+    def ascend(self, key, vector, norm, lows, highs, so_far: Best, k: int, searched: int) -> Best:
+        """Improve on the best ``so_far``, from the longest shared prefix to ever shorter ones."""
         met = self._keys == key
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        best, scores = so_far
         sizes = np.append((highs - lows).sum(axis=1), 0)
         low = high = lows[-1]
         for depth in np.flatnonzero(np.diff(sizes))[::-1]:
-            if len(best) == k and self._is_sure(scores[searched - 1] / norm, depth + 1):
+            may_stop = len(best) == k and depth < HASH_BITS
+            if may_stop and self._is_sure(scores[searched - 1] / norm, depth + 1):
                 break
             starts = np.concatenate([lows[depth], high])
             in_range = ranges(starts, np.concatenate([low, highs[depth]]) - starts)
@@ -160,7 +195,13 @@ class PrefixForest:
         """Whether a vector that projects that far onto the query is likely met by this depth."""
         cosine = projection / (self._longest if projection > 0 else self._shortest)
         same_bit = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi
-        return (1 - same_bit**depth) ** self._settings.trees <= 1 - self._settings.recall
+        return (1 - same_bit**depth) ** len(self._strings) <= 1 - self._recall
+
+
+def _hash_strings(directions: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """By tree and vector, on which side of each of the tree's planes the vector lies."""
+    bits = (np.packbits(directions @ own > 0, axis=1) for own in planes)
+    return np.array([packed.view(">u8").ravel() for packed in bits], np.uint64)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
