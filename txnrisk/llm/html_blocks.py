@@ -7,6 +7,7 @@ ignored.
 import html
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -124,17 +125,22 @@ class _Page:
         prose = [size * (not linked) for size, linked in zip(self.sizes, self.in_link)]
         anchors = [e.start for e in self.elements if e.tag == "h1" or e.role == "main"]
         content = [e for e in self.elements if e.role in ("article", "main")]
-        total, ruled_out, reached = sum(prose), [False] * len(prose), 0
+        content_starts = [e.start for e in content]
+        content_reach = list(accumulate((e.end for e in content), max, initial=0))
+        before = list(accumulate(prose, initial=0))
+        ruled_out, reached = [False] * len(prose), 0
         for element in self.elements:
             start, end = element.start, element.end
             if start < reached or element.role not in ("furniture", "suspect", "header"):
                 continue
-            if element.role == "header" and any(c.start <= start < c.end for c in content):
+            in_content = start < content_reach[bisect_right(content_starts, start)]
+            if element.role == "header" and in_content:
                 continue
             # A form or an ill-named element around the title and most of the text wraps the page.
-            if element.role != "furniture" and any(start <= run < end for run in anchors):
-                if 2 * sum(prose[start:end]) > total:
-                    continue
+            has_title = bisect_left(anchors, start) < bisect_left(anchors, end)
+            has_most_text = 2 * (before[end] - before[start]) > before[-1]
+            if element.role != "furniture" and has_title and has_most_text:
+                continue
             ruled_out[start:end], reached = [True] * (end - start), end
 
         main, zone = self._main_element([size * (not out) for size, out in zip(prose, ruled_out)])
@@ -153,9 +159,12 @@ class _Page:
             return before[element.end] - before[element.start]
 
         titles = [element for element in self.elements if element.tag == "h1" and size(element)]
+        title_starts = [title.start for title in titles]
+        earliest_ends = list(accumulate((title.end for title in reversed(titles)), min))[::-1]
 
         def is_titled(element: _Element) -> bool:
-            return any(element.start <= h1.start and h1.end <= element.end for h1 in titles)
+            first = bisect_left(title_starts, element.start)
+            return first < len(titles) and earliest_ends[first] <= element.end
 
         for role, zone in (("article", ARTICLE), ("main", UNMARKED)):
             marked = [element for element in self.elements if element.role == role]
