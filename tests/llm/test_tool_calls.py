@@ -48,6 +48,12 @@ def formatted(spark, conversations: dict, **settings):
     return format_tool_chats(messages, tools, **settings)
 
 
+def broken_rules(spark, schema: dict, texts) -> dict:
+    pairs = [(text, json.dumps(schema)) for text in texts]
+    broken = violations(parse_whole(F.col("text")), parse_whole(F.col("s")), "$ref")
+    return dict(small_table(spark, pairs, "text string, s string").select("text", broken).collect())
+
+
 def test_arguments_are_checked_at_every_depth(spark):
     cases = {
         '{"days": 2.0, "mode": null, "note": null, "stops": [{"city": "Rome", "more": 1}]}': [],
@@ -63,9 +69,46 @@ def test_arguments_are_checked_at_every_depth(spark):
         ],
         "[1]": ["$: type"],
     }
-    rows = small_table(spark, [(text, json.dumps(TRIP)) for text in cases], "text string, s string")
-    broken = violations(parse_whole(F.col("text")), parse_whole(F.col("s")), "$ref")
-    assert dict(rows.select("text", broken).collect()) == cases
+    assert broken_rules(spark, TRIP, cases) == cases
+
+
+def test_constants_steps_open_bounds_and_unique_items(spark):
+    properties = {
+        "unit": {"const": "km"},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.1},
+        "tags": {"uniqueItems": True},
+    }
+    cases = {
+        '{"unit": "km", "share": 0.3}': [],
+        '{"tags": [1, "1", [1]], "share": "all"}': [],
+        '{"unit": "mi", "share": 0}': ["$.share: exclusiveMinimum", "$.unit: const"],
+        '{"share": 1.05}': ["$.share: exclusiveMaximum", "$.share: multipleOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}]}': ["$.tags: uniqueItems"],
+        '{"a": 1, "b": 2, "c": 3}': ["$: maxProperties"],
+        "{}": ["$: minProperties"],
+    }
+    schema = {"properties": properties, "minProperties": 1, "maxProperties": 2}
+    assert broken_rules(spark, schema, cases) == cases
+
+
+@pytest.mark.parametrize("table", ["$defs", "definitions"])
+def test_recursive_definitions_and_optional_arguments(spark, table):
+    leg, loop = ({"$ref": f"#/{table}/{name}"} for name in ("Leg", "Loop"))
+    properties = {
+        "hours": {"oneOf": [{"type": "integer", "minimum": 1}, {"type": "string"}]},
+        "then": {"anyOf": [leg, {"type": "null"}]},
+        "either": {"anyOf": [{"minimum": 5}, {"maximum": 2}]},
+        "loop": loop,
+        "lost": {"$ref": "#/nowhere"},
+    }
+    schema = leg | {table: {"Leg": {"type": "object", "properties": properties}, "Loop": loop}}
+    cases = {
+        '{"hours": "few", "then": {"hours": 2, "then": null}}': [],
+        '{"either": 1, "loop": {"a": 1}, "lost": 1}': [],
+        '{"hours": 1.5, "then": []}': ["$.hours: type", "$.then: type"],
+        '{"then":' * 30 + '{"hours": 0}' + "}" * 30: ["$" + ".then" * 30 + ".hours: minimum"],
+    }
+    assert broken_rules(spark, schema, cases) == cases
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,13 @@
 """Checking JSON against a JSON Schema with Spark's variant functions, to any depth.
 
-The keywords understood are ``type``, ``enum``, ``properties``, ``required``,
-``additionalProperties``, ``items``, and the bounds on numbers, lengths and item counts. Others are
-ignored, as JSON Schema does with keywords that it does not know.
+The keywords understood are ``type``, ``enum``, ``const``, ``properties``, ``required``,
+``additionalProperties``, ``items``, ``uniqueItems``, ``multipleOf``, the bounds on numbers, lengths
+and counts, and ``$ref`` to an entry of ``$defs`` or ``definitions``, which may be recursive.
+
+The value's type picks among the branches of ``anyOf`` or ``oneOf``, which is how generated schemas
+state optional and mixed arguments. If no branch admits the type, the value breaks ``type``; if one
+does, it must fit that branch; if several do, it passes. All other keywords, such as ``pattern``,
+``allOf`` and ``not``, are not checked.
 """
 
 from pyspark.sql import Column
@@ -18,6 +23,7 @@ BOUNDS = {
     "number": ("minimum", "maximum"),
     "string": ("minLength", "maxLength"),
     "array": ("minItems", "maxItems"),
+    "object": ("minProperties", "maxProperties"),
 }
 
 
@@ -37,19 +43,20 @@ def violations(value: Column, schema: Column, placeholder: str) -> Column:
 
     def descend(state: Column, _: Column) -> Column:
         nodes = F.filter(
-            F.transform(state["pending"], _opened),
+            F.transform(state["pending"], lambda pending: _opened(pending, schema)),
             lambda node: ~F.map_keys(node["fields"]).eqNullSafe(F.array(F.lit(placeholder))),
         )
-        return evaluated_once(
+        below = evaluated_once(
             nodes,
             lambda nodes: _state(
                 F.flatten(F.transform(nodes, _children)),
                 F.concat(state["broken"], F.flatten(F.transform(nodes, _broken_rules))),
             ),
         )
+        return F.when(F.size(state["pending"]) > 0, below).otherwise(state)
 
     start = _state(F.array(_pending(F.lit("$"), schema, value)), F.array().cast("array<string>"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["broken"]))
 
 
@@ -61,7 +68,7 @@ def _pending(path: Column, schema: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), schema.alias("schema"), value.alias("value"))
 
 
-def _opened(pending: Column) -> Column:
+def _opened(pending: Column, root: Column) -> Column:
     value = pending["value"]
     kind = evaluated_once(
         F.left(F.to_json(value), F.lit(1)),
@@ -72,15 +79,66 @@ def _opened(pending: Column) -> Column:
         .when(first == "n", "null")
         .otherwise("number"),
     )
-    return F.struct(
-        pending["path"].alias("path"),
-        pending["schema"].try_cast(OBJECT).alias("rules"),
-        value.alias("value"),
-        kind.alias("kind"),
-        value.try_cast(OBJECT).alias("fields"),
-        value.try_cast(ARRAY).alias("items"),
+
+    def node(kind: Column) -> Column:
+        declared = _resolved(pending["schema"], root)
+        rules = evaluated_once(declared, lambda own: _with_branch(own, value, kind, root))
+        return F.struct(
+            pending["path"].alias("path"),
+            rules.alias("rules"),
+            value.alias("value"),
+            kind.alias("kind"),
+            F.when(kind == "object", value.try_cast(OBJECT)).alias("fields"),
+            F.when(kind == "array", value.try_cast(ARRAY)).alias("items"),
+        )
+
+    return evaluated_once(kind, node)
+
+
+def _resolved(schema: Column, root: Column) -> Column:
+    """A schema's rules by keyword, with those of the definition that it refers to."""
+    tables = (F.try_variant_get(root, f"$['{name}']", OBJECT) for name in ("$defs", "definitions"))
+    definitions = F.coalesce(*tables)
+
+    def with_definition(rules: Column) -> Column:
+        name = F.substring_index(rules["$ref"].cast("string"), "/", -1)
+        return _overlaid(rules, F.when(name.isNotNull(), definitions[name].try_cast(OBJECT)))
+
+    return evaluated_once(schema.try_cast(OBJECT), with_definition)
+
+
+def _with_branch(rules: Column, value: Column, kind: Column, root: Column) -> Column:
+    """The rules, with those of the only alternative that admits the value's type."""
+    alternatives = F.coalesce(rules["anyOf"], rules["oneOf"]).try_cast(ARRAY)
+    fitting = F.filter(
+        F.transform(alternatives, lambda branch: _resolved(branch, root)),
+        lambda branch: F.coalesce(_has_type(branch, value, kind), F.lit(True)),
     )
 
+    def chosen(branches: Column) -> Column:
+        no_type = F.create_map(F.lit("type"), F.parse_json(F.lit("[]")))
+        return F.when(F.size(branches) == 1, branches[0]).when(F.size(branches) == 0, no_type)
+
+    return _overlaid(rules, evaluated_once(fitting, chosen))
+
+
+def _overlaid(rules: Column, more: Column) -> Column:
+    """Both sets of rules, of which the second may be null. It wins where both have a keyword."""
+
+    def merged(more: Column) -> Column:
+        others = F.map_filter(rules, lambda keyword, _: more[keyword].isNull())
+        return F.when(more.isNull(), rules).otherwise(F.map_concat(others, more))
+
+    return evaluated_once(more, merged)
+
+
+def _has_type(rules: Column, value: Column, kind: Column) -> Column:
+    """Whether the value is of a type that the rules name, or null if they name none."""
+    one_type = F.array(rules["type"].cast("string"))
+    types = F.coalesce(rules["type"].try_cast("array<string>"), one_type)
+    is_whole = (kind == "number") & (value.try_cast("double") % 1 == 0)
+    return F.arrays_overlap(types, F.array(kind, F.when(is_whole, "integer").otherwise(kind)))
+
 
 def _children(node: Column) -> Column:
     """The node's fields and items for which its schema has a schema."""
@@ -105,16 +163,23 @@ def _children(node: Column) -> Column:
 def _broken_rules(node: Column) -> Column:
     rules, value, kind = node["rules"], node["value"], node["kind"]
     number = F.when(kind == "number", value.try_cast("double"))
-    one_type = F.array(rules["type"].cast("string"))
-    types = F.coalesce(rules["type"].try_cast("array<string>"), one_type)
-    own_types = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
     allowed = F.transform(rules["enum"].try_cast(ARRAY), lambda option: F.to_json(option))
+    length, item_count = F.length(value.cast("string")), F.size(node["items"])
+    distinct_items = F.size(F.array_distinct(F.transform(node["items"], lambda it: F.to_json(it))))
+    # Rounded, because 0.3 is no exact multiple of 0.1 in binary.
+    times = F.round(F.try_divide(number, rules["multipleOf"].try_cast("double")), 6)
     failing = {
-        "type": ~F.arrays_overlap(types, own_types),
+        "type": ~_has_type(rules, value, kind),
         "enum": ~F.array_contains(allowed, F.to_json(value)),
+        "const": F.to_json(rules["const"]) != F.to_json(value),
+        "exclusiveMinimum": rules["exclusiveMinimum"].try_cast("double") >= number,
+        "exclusiveMaximum": rules["exclusiveMaximum"].try_cast("double") <= number,
+        "multipleOf": times % 1 != 0,
+        "uniqueItems": rules["uniqueItems"].try_cast("boolean").eqNullSafe(True)
+        & (distinct_items < item_count),
     }
-    length, item_count = F.length(value.cast("string")), F.size(node["items"])
-    sizes = {"number": number, "string": length, "array": item_count}
+    field_count = F.size(node["fields"])
+    sizes = {"number": number, "string": length, "array": item_count, "object": field_count}
     for bounded, (lower, upper) in BOUNDS.items():
         failing[lower] = (kind == bounded) & (rules[lower].try_cast("double") > sizes[bounded])
         failing[upper] = (kind == bounded) & (rules[upper].try_cast("double") < sizes[bounded])
