@@ -32,6 +32,9 @@ NEIGHBOURS = 20
 
 QUERIES_AT_ONCE = 128
 
+# The longest prefixes have few strings each, and are taken in one step up to this many in all.
+FIRST_STEP_STRINGS = 256
+
 # Where the bands of norms end, as shares of the longest norm in the shard.
 BAND_BORDERS = 0.8 ** np.arange(1, 12)
 
@@ -176,10 +179,10 @@ class PrefixForest:
         met = self._keys == key
         best, scores = so_far
         sizes = np.append((highs - lows).sum(axis=1), 0)
+        sizes[1:][sizes[:-1] <= FIRST_STEP_STRINGS] = 0
         low = high = lows[-1]
-        for depth in np.flatnonzero(np.diff(sizes))[::-1]:
-            may_stop = len(best) == k and depth < HASH_BITS
-            if may_stop and self._is_sure(scores[searched - 1] / norm, depth + 1):
+        for step, depth in enumerate(np.flatnonzero(np.diff(sizes))[::-1]):
+            if step and len(best) == k and self._is_sure(scores[searched - 1] / norm, depth + 1):
                 break
             starts = np.concatenate([lows[depth], high])
             in_range = ranges(starts, np.concatenate([low, highs[depth]]) - starts)
