@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, run_sql
 from txnrisk.columns import HISTORY_FEATURES
 from txnrisk.jobs.feature_table import FeatureTable
+from txnrisk.operators.upsert import count_keys
 from txnrisk.plans.features_sql import HISTORY_FEATURE_TABLE
 from txnrisk.sources.bucket_log import BucketLog
+from txnrisk.sources.formats import small_table
 
 
 def stop(_):
@@ -36,6 +38,13 @@ def test_batches_add_up_despite_stops_and_second_deliveries(
     assert_same_rows(stored, run_sql(HISTORY_FEATURE_TABLE, odd_dir))
 
 
+def test_keys_are_counted_exactly_by_their_bit_masks(spark):
+    keys = [*range(-130, 130), 2**63 - 1, -(2**63), 2**40]
+    rows = small_table(spark, [(key,) for key in [*keys, *keys[::3], None]], "id bigint")
+    assert count_keys(rows, "id") == len(keys)
+    assert count_keys(rows.limit(0), "id") == 0
+
+
 def test_a_row_that_would_rewrite_history_is_refused(spark, odd_transactions, tmp_path):
     table = FeatureTable(spark, tmp_path)
     table.add(odd_transactions.where("txn_id != 20"))

@@ -10,7 +10,8 @@ from txnrisk.columns import CARD_COUNT, DEFAULT_COLUMNS, TransactionColumns
 from txnrisk.operators.card_history import CARD, CardHistory, card_totals, merge_summaries
 from txnrisk.operators.features import history_features
 from txnrisk.operators.skew import lookup
-from txnrisk.sources.batch_log import MERGE_EVERY
+from txnrisk.operators.upsert import count_keys
+from txnrisk.sources.batch_log import MERGE_EVERY, compacted
 from txnrisk.sources.bucket_log import NULL_BUCKET, BucketLog
 from txnrisk.sources.formats import require_columns
 from txnrisk.sources.workspace import scratch_scope
@@ -102,7 +103,8 @@ class FeatureTable:
 
     def _open(self) -> BucketLog:
         buckets = int(self.spark.conf.get(CARD_BUCKETS, str(DEFAULT_CARD_BUCKETS)))
-        return BucketLog(self.spark, self.folder, buckets)
+        merges = {} if self._look_ahead else {"rows": compacted}
+        return BucketLog(self.spark, self.folder, buckets, merges)
 
     def _recounted(self, stored: DataFrame, new_summaries: DataFrame) -> DataFrame:
         """Stored rows with their cards' counts raised by the payments of a new batch."""
@@ -117,24 +119,22 @@ class FeatureTable:
         require_columns(batch, set(self.columns.required) - {self.columns.label})
         is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
         bucket = log.bucket_of(self.columns.card)
-        copies = batch.groupBy(key).agg(
-            F.count("*").alias("_copies"), F.min(bucket).alias("_bucket")
-        )
-        old, new, most_copies, lowest, highest, buckets = copies.agg(
+        old, delivered, lowest, highest, buckets = batch.agg(
             F.count_if(~is_new),
             F.count_if(is_new),
-            F.max("_copies"),
             F.min(key),
             F.max(key),
-            F.collect_set(F.when(is_new, F.col("_bucket"))),
+            F.collect_set(F.when(is_new, bucket)),
         ).first()
         if old:
             stored = self.read().where(F.col(key) >= lowest)
-            late = copies.where(~is_new).join(stored, key, "left_anti").first()
+            again = batch.where(~is_new).select(key).distinct()
+            late = again.join(stored, key, "left_anti").first()
             if late:
                 raise ValueError(f"{key} {late[key]} arrived after higher ones were stored")
         rows = batch.where(is_new)
-        if new and most_copies > 1:
+        new = count_keys(rows, key) if delivered > 1 else delivered
+        if new < delivered:
             first = F.min_by(F.struct("*"), F.struct(bucket, F.xxhash64("*"))).alias("_first")
             rows = rows.groupBy(key).agg(first).select("_first.*")
         return _NewRows(rows, new, highest, set(buckets) - {NULL_BUCKET})

@@ -31,3 +31,14 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: str) -> Dat
     replaced = matched.select(key, F.lit("updated").alias(ACTION))
     applied = latest.join(replaced, key, "left").fillna({ACTION: "inserted"})
     return kept.unionByName(applied).select(*stored.columns, ACTION)
+
+
+def count_keys(rows: DataFrame, key: str) -> int:
+    """The exact number of distinct whole-number keys, nulls aside.
+
+    Every 64 neighbouring keys are shuffled as one bit mask, so serial numbers cost very little.
+    """
+    number = F.col(key).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    masks = rows.groupBy(F.shiftright(number, 6)).agg(F.bit_or(bit).alias("mask"))
+    return masks.agg(F.sum(F.bit_count("mask"))).first()[0] or 0

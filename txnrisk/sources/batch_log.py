@@ -1,24 +1,34 @@
 """Parquet tables that grow one batch at a time and never show half of a batch."""
 
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources.files import Location, join
 from txnrisk.sources.formats import replacing_writer
 
-FINISHED = "_FINISHED"
+FINISHED = "_finished"
 MERGE_EVERY = 16
+MERGE_LEVELS = 3
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The merge that keeps all rows, in files of a good size."""
+    return rows.hint("rebalance")
+
+
 class BatchLog:
     """One numbered folder per batch, which counts once its marker file exists.
 
-    A batch that was interrupted is invisible and can simply be written again. A table that has a
-    function in ``merges`` is merged with its past every ``merge_every`` batches, so reading it
-    never takes more folders than that.
+    A batch that was interrupted is invisible and can simply be written again. The markers take the
+    places 1, 2, 3 and so on, so a few probes find the last one however long a stream has run.
+
+    A table that has a function in ``merges`` is merged every ``merge_every`` batches, and so are
+    the merged tables in turn. Readers thus open few folders, and a row is rewritten at most
+    ``MERGE_LEVELS`` times. All writers of a folder must use the same ``merge_every``.
     """
 
     def __init__(
@@ -31,11 +41,12 @@ class BatchLog:
         self.spark = spark
         self.folder = str(folder)
         self._merges = merges or {}
-        self._merge_every = merge_every
+        self._spans = [merge_every**level for level in range(MERGE_LEVELS + 1)]
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch."""
-        return next((number for number, _ in self._finished_batches()), None)
+        place = self._last_place()
+        return self._marker(place)[0] if place else None
 
     def write(self, number: int, name: str, rows: DataFrame) -> DataFrame:
         """Write one table of a batch that is not finished yet, and return the written copy."""
@@ -45,34 +56,46 @@ class BatchLog:
 
     def finish(self, number: int) -> None:
         """Make the batch's tables visible. Its number must be higher than that of the last."""
-        for name, merge in self._merges.items():
-            parts = [join(self._batch_folder(number), name), *self._parts(name)]
-            if len(parts) > self._merge_every:
-                self.write(number, f"{name}-merged", merge(self.spark.read.parquet(*parts)))
-        Location(self.spark, join(self._batch_folder(number), FINISHED)).write_text("")
+        place = self._last_place() + 1
+        span = max(span for span in self._spans if place % span == 0)
+        if span > 1:
+            for name, merge in self._merges.items():
+                earlier = self._parts(name, place - 1, after=place - span)
+                rows = self.spark.read.parquet(join(self._batch_folder(number), name), *earlier)
+                self.write(number, f"{name}-merged", merge(rows))
+        Location(self.spark, join(self._marker_folder(place), f"{number}_{span}")).write_text("")
 
     def read(self, name: str) -> DataFrame:
         """The table's rows from all finished batches; recent ones are not yet merged."""
-        parts = self._parts(name)
+        parts = self._parts(name, self._last_place())
         if not parts:
             raise FileNotFoundError(f"No finished batch in {self.folder!r}")
         return self.spark.read.parquet(*parts)
 
-    def _parts(self, name: str) -> list[str]:
+    def _parts(self, name: str, place: int, after: int = 0) -> list[str]:
+        """The fewest folders that hold the table's batches ``after`` one place, up to another."""
         parts = []
-        for number, names in self._finished_batches():
-            if f"{name}-merged" in names:
-                return [*parts, join(self._batch_folder(number), f"{name}-merged")]
-            parts.append(join(self._batch_folder(number), name))
+        while place > after:
+            number, span = self._marker(place)
+            own = join(self._batch_folder(number), name)
+            is_merged = span > 1 and Location(self.spark, f"{own}-merged").exists()
+            parts.append(f"{own}-merged" if is_merged else own)
+            place -= span if is_merged else 1
         return parts
 
-    def _finished_batches(self) -> Iterator[tuple[int, list[str]]]:
-        """Each finished batch's number and contents, latest first."""
-        folders = [n for n in Location(self.spark, self.folder).names() if n.startswith("batch_")]
-        for number in sorted((int(n.removeprefix("batch_")) for n in folders), reverse=True):
-            names = Location(self.spark, self._batch_folder(number)).names()
-            if FINISHED in names:
-                yield number, names
+    def _last_place(self) -> int:
+        free = 1
+        while self._marker(free):
+            free *= 2
+        return bisect_left(range(1, free), True, free // 2, key=lambda at: not self._marker(at))
+
+    def _marker(self, place: int) -> tuple[int, ...]:
+        """The number of the batch at that place and how many batches it merged, or nothing."""
+        names = Location(self.spark, self._marker_folder(place)).names()
+        return tuple(map(int, names[0].split("_"))) if names else ()
+
+    def _marker_folder(self, place: int) -> str:
+        return join(self.folder, FINISHED, str(place))
 
     def _batch_folder(self, number: int) -> str:
         return join(self.folder, f"batch_{number}")

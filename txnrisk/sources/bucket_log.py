@@ -1,12 +1,12 @@
 """Tables divided by a hash, so that a batch reads and writes only the buckets it concerns."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources.batch_log import BatchLog
+from txnrisk.sources.batch_log import BatchLog, Merge
 from txnrisk.sources.files import Location, join
 from txnrisk.sources.formats import replacing_writer, small_table
 
@@ -22,8 +22,8 @@ class BucketLog(BatchLog):
     ``buckets`` is fixed by the first batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int, merges: Mapping[str, Merge]):
+        super().__init__(spark, folder, merges)
         self._index = {"buckets": buckets, "schemas": {}, "parts": {}}
         if (last := self.last_batch()) is not None:
             self._index = json.loads(self._index_file(last).read_text())

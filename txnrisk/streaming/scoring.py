@@ -11,7 +11,7 @@ from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.labels import DEFAULT_CUT, decision
 from txnrisk.functions.numbers import is_constant
 from txnrisk.models.fitted import FittedModel
-from txnrisk.sources.batch_log import BatchLog
+from txnrisk.sources.batch_log import BatchLog, compacted
 from txnrisk.streaming.runner import append_once, start
 
 _STRICT_JSON = {
@@ -75,7 +75,7 @@ def start_scoring(
         SCORE,
         decision(SCORE, cut).alias("decision"),
     )
-    log = BatchLog(requests.sparkSession, folder)
+    log = BatchLog(requests.sparkSession, folder, {"answers": compacted})
 
     def store(batch: DataFrame, number: int) -> None:
         append_once(log, number, "answers", batch)
