@@ -32,10 +32,12 @@ from txnrisk.llm.arrays import (
     string_hashes,
 )
 from txnrisk.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
-from txnrisk.llm.texts import ROW_BYTES, rebatched
+from txnrisk.llm.texts import rebatched
 from txnrisk.operators.skew import lookup
 
+# A shard holds about this much HTML or this many pages, whichever is reached first.
 SHARD_BYTES = 4 * 2**20
+SHARD_PAGES = 256
 
 BLOCKS = pa.list_(pa.struct({"text": pa.string(), "place": pa.int64(), "zone": pa.int8()}))
 
@@ -81,9 +83,9 @@ def extract_main_text(
         F.col(url).cast("string").alias("url"),
         F.col(html).cast("string").alias("html"),
     ).withColumns({"host": host_of("url"), "page": F.xxhash64("key")})
-    size = F.sum(F.zeroifnull(F.octet_length("html")) + ROW_BYTES)
+    needed = F.greatest(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / SHARD_PAGES)
     hosts = pages.groupBy("host").agg(
-        F.count_distinct("page").alias("host_pages"), F.ceil(size / shard_bytes).alias("shards")
+        F.count_distinct("page").alias("host_pages"), F.ceil(needed).alias("shards")
     )
     sized = lookup(_parsed(pages), hosts, ["host"])
     # All three passes read this one shuffle.
