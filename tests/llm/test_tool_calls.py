@@ -219,6 +219,39 @@ def test_messages_that_share_their_turns_are_cut_into_bounded_pieces(spark, at_a
     assert sorted(lines) == sorted(turn_of) and lines == sorted(lines, key=turn_of.get)
 
 
+def test_every_occurrence_of_an_identifier_is_linked_or_reported(spark, at_any_size):
+    turns = range(0, 80, 2)
+    calls = [calling(turn, ("a", "any", "{}")) for turn in turns]
+    results = [result(turn + 1, "a") for turn in turns]
+    users = [calling(turn, (f"u{turn}", "any", uses("a"))) for turn in turns]
+    users += [result(turn + 1, f"u{turn}") for turn in turns]
+    tied = [calling(0, ("a", "any", "{}"), ("b", "any", uses("a"))), *users[:2]]
+    tied += [result(3, name) for name in ("a", "b", "u0", "u2")]
+    conversations = {
+        1: calls + results,
+        2: users,
+        3: users + [calling(9, ("a", "any", "{}")), result(9, "a")],
+        4: [result(turn, None) for turn in turns],
+        5: tied,
+        None: calls + results,
+    }
+    rows = formatted(spark, conversations, turns_per_part=10).collect()
+    found = {
+        key: sorted(tuple(p) for row in rows if row.conv_id == key for p in row.problems)
+        for key in conversations
+    }
+    duplicates = [(n, "a", "duplicate_result" if n % 2 else "duplicate_call") for n in range(2, 80)]
+    assert found == {
+        1: duplicates,
+        2: [(turn, "a", "unknown_reference") for turn in turns],
+        3: [(turn, "a", "unknown_reference") for turn in turns if turn < 9],
+        4: [(turn, None, "orphan_result") for turn in turns],
+        5: [(0, "a", "unknown_reference")],
+        None: [(0, "a", "missing_result"), (1, "a", "orphan_result"), *duplicates],
+    }
+    assert [(row.n_messages, row.is_valid) for row in rows if row.conv_id == 1] == [(10, False)] * 8
+
+
 def test_calls_may_be_given_as_json(spark):
     calls = '[{"id": "a", "name": "any", "arguments": {"b": 1, "a": [true]}}]'
     schema = "conv_id int, turn int, role string, text string, tool_calls string"

@@ -8,6 +8,8 @@ A log of messages has the columns ``conv_id``, ``turn``, ``role`` and ``text``,
 
 Calls and results are hash-joined by conversation and identifier. Both sides are first reduced to
 one row per identifier, so neither a long conversation nor a reused identifier makes a heavy key.
+The rows of identifiers that are not plainly in order are then looked up by each of their calls,
+results and uses, so that every one of those gets its own problem.
 """
 
 from functools import reduce
@@ -42,7 +44,7 @@ def format_tool_chats(
 
     * ``missing_id``, ``duplicate_call``, ``missing_result``, ``duplicate_result``,
       ``orphan_result``: the first call with an identifier is linked with the first result, unless
-      that comes in an earlier turn;
+      that comes in an earlier turn, and every further call or result is a duplicate;
     * ``unknown_reference``, ``circular_reference``: a call uses a result that cannot precede it;
     * ``unknown_tool``, ``unreadable_schema``, ``unreadable_arguments``, or a path and the schema
       keyword that it breaks.
@@ -64,12 +66,13 @@ def format_tool_chats(
         .select("*", "call.*")
     )
     links = materialize(_links(calls, results))
+    doubtful = _doubtful_links(links)
 
     entries = [
         _serialised(_with_ordered_calls(spoken), tool_calls=_call_list(F.col("calls"))),
         _serialised_results(results, links),
-        _call_problems(calls, tools),
-        _link_problems(links),
+        _call_problems(_with_faults(calls, tools), doubtful),
+        _result_problems(results, doubtful),
     ]
     entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
     entries = _with_pieces(entries, messages, part, turns_per_part)
@@ -184,21 +187,23 @@ def _topological_order(calls: Column) -> Column:
     return evaluated_once(calls, sort)
 
 
+def _mentions(calls: DataFrame, *kept: str) -> DataFrame:
+    """A call mentions its own identifier first, and then those whose results it uses."""
+    named = F.posexplode(F.array_prepend("needs", F.col("call_id"))).alias("mention", "call_id")
+    return calls.select(*POSITION, "place", *kept, named)
+
+
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier: its first and last ``call`` and ``result``, and its first ``use``."""
-    # A call mentions its own identifier first, and then those whose results it uses.
-    mentions = calls.select(
-        "conv_id",
-        "name",
-        F.struct("turn", "message", "place").alias("position"),
-        F.posexplode(F.array_prepend("needs", F.col("call_id"))).alias("mention", "call_id"),
-    )
-    call = F.when(F.col("mention") == 0, F.col("position"))
+    """Per identifier: its first and last ``call``, ``result`` and ``use``."""
+    position = F.struct("turn", "message", "place")
+    call, use = F.when(F.col("mention") == 0, position), F.when(F.col("mention") > 0, position)
+    mentions = _mentions(calls, "name")
     called = mentions.groupBy(IDENTIFIER).agg(
         F.min(call).alias("call"),
         F.max(call).alias("last_call"),
         F.min_by("name", call).alias("name"),
-        F.min(F.when(F.col("mention") > 0, F.col("position"))).alias("use"),
+        F.min(use).alias("use"),
+        F.max(use).alias("last_use"),
     )
     answered = results.groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
         F.min(F.struct("turn", "message")).alias("result"),
@@ -241,7 +246,7 @@ def _serialised_results(results: DataFrame, links: DataFrame) -> DataFrame:
     return _serialised(moved, answers, name=F.col("name"), tool_call_id=F.col("tool_call_id"))
 
 
-def _call_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
+def _with_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """A tool without parameters takes any; of several schemas for one name, the first in order."""
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
     checked = lookup(calls.drop("call"), tools.groupBy("name").agg(schema), ["name"])
@@ -257,26 +262,52 @@ def _call_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("call_id").isNull(), "missing_id"),
         F.when(F.col("place") >= F.col("orderable"), "circular_reference"),
     )
-    descriptions = F.concat(F.array_compact(own), F.coalesce(broken, F.array()))
-    found = checked.select(*POSITION, "call_id", F.explode(descriptions).alias("problem"))
-    return found.select(*POSITION, F.struct("turn", "call_id", "problem").alias("problem"))
+    faults = F.concat(F.array_compact(own), F.coalesce(broken, F.array()))
+    return checked.withColumn("faults", faults)
+
+
+def _doubtful_links(links: DataFrame) -> LookupTable:
+    """The first call and result of each identifier, unless no occurrence can have a problem."""
+    in_order = """is_linked AND call = last_call AND result = last_result AND (
+        use IS NULL OR call.turn < use.turn
+        OR call.message = use.message AND call.message = last_use.message)"""
+    doubtful = _with_conversation(links.where(f"call_id IS NOT NULL AND ({in_order}) IS NOT TRUE"))
+    flat = doubtful.select(
+        "conversation",
+        "call_id",
+        "is_linked",
+        *[F.col("call")[name].alias(f"call_{name}") for name in ("turn", "message", "place")],
+        F.col("result.message").alias("result_message"),
+    )
+    return LookupTable(flat, ["conversation", "call_id"])
 
 
-def _link_problems(links: DataFrame) -> DataFrame:
-    precedes_use = "call.turn < use.turn OR call.message = use.message"
-    conditions = {
-        "duplicate_call": ("last_call", "call != last_call AND call_id IS NOT NULL"),
-        "duplicate_result": ("last_result", "result != last_result AND call_id IS NOT NULL"),
-        "missing_result": ("call", "NOT is_linked AND call_id IS NOT NULL"),
-        "orphan_result": ("result", "NOT is_linked"),
-        "unknown_reference": ("use", f"({precedes_use}) IS NOT TRUE"),
-    }
-    found = [
-        F.when(
-            F.col(where).isNotNull() & F.expr(condition),
-            F.struct(f"{where}.turn", f"{where}.message", F.lit(name).alias("problem")),
-        )
-        for name, (where, condition) in conditions.items()
-    ]
-    listed = links.select(*IDENTIFIER, F.inline(F.array_compact(F.array(*found))))
-    return listed.select(*POSITION, F.struct("turn", "call_id", "problem").alias("problem"))
+def _with_conversation(rows: DataFrame) -> DataFrame:
+    """Add a key for ``conv_id`` that matches for a null too."""
+    return rows.withColumn("conversation", F.expr("coalesce(concat('=', string(conv_id)), '')"))
+
+
+def _call_problems(calls: DataFrame, doubtful: LookupTable) -> DataFrame:
+    mentions = doubtful.attach_to(_with_conversation(_mentions(calls, "faults")))
+    of_link = """array(CASE
+        WHEN is_linked IS NULL THEN NULL
+        WHEN mention > 0 AND (call_turn < turn OR call_message = message) THEN NULL
+        WHEN mention > 0 THEN 'unknown_reference'
+        WHEN call_message != message OR call_place != place THEN 'duplicate_call'
+        WHEN NOT is_linked THEN 'missing_result' END)"""
+    return _problems(mentions, f"concat({of_link}, if(mention = 0, faults, array()))")
+
+
+def _result_problems(results: DataFrame, doubtful: LookupTable) -> DataFrame:
+    answers = _with_conversation(results.select(*POSITION, F.col("tool_call_id").alias("call_id")))
+    of_link = """array(CASE
+        WHEN result_message != message THEN 'duplicate_result'
+        WHEN call_id IS NULL OR NOT is_linked THEN 'orphan_result' END)"""
+    return _problems(doubtful.attach_to(answers), of_link)
+
+
+def _problems(rows: DataFrame, descriptions: str) -> DataFrame:
+    """One row for each of a row's ``descriptions`` that is not null."""
+    each = F.explode_outer(F.expr(descriptions)).alias("problem")
+    found = rows.select(*POSITION, "call_id", each).where(F.col("problem").isNotNull())
+    return found.select(*POSITION, F.struct("turn", "call_id", "problem").alias("problem"))
