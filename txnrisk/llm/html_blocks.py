@@ -25,6 +25,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg video".split()
 )
@@ -64,6 +65,7 @@ class Block(NamedTuple):
     text: str
     place: int
     zone: int
+    is_heading: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -92,7 +94,8 @@ def page_blocks(markup: str) -> list[Block]:
             if linked >= MAX_LINK_SHARE * sum(page.sizes[run] for run in runs):
                 zone = FURNITURE
         if text:
-            blocks.append(Block(text, page.places[start], zone))
+            holder = page.holders[start]
+            blocks.append(Block(text, holder.place, zone, holder.tag in HEADING_TAGS))
     return blocks
 
 
@@ -100,7 +103,7 @@ class _Page:
     """The runs of text between tags, the runs at which blocks begin, and the elements."""
 
     def __init__(self, markup: str):
-        self.texts, self.places, self.in_link, self.breaks = [], [], [], [0]
+        self.texts, self.holders, self.in_link, self.breaks = [], [], [], [0]
         self.elements: list[_Element] = []
         self._open = [_Element("", None, 0, 0)]
         self._open_blocks = self._open.copy()
@@ -108,7 +111,7 @@ class _Page:
         for text, tag, attributes in _tokens(markup):
             if text:
                 self.texts.append(text)
-                self.places.append(self._open_blocks[-1].place)
+                self.holders.append(self._open_blocks[-1])
                 self.in_link.append(self._depth["a"] > 0 and not self._depth["h1"])
             if (tag in BLOCK_TAGS or not tag) and self.breaks[-1] < len(self.texts):
                 self.breaks.append(len(self.texts))

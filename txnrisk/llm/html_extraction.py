@@ -6,9 +6,10 @@ side. A long passage that recurs on enough distinct pages is template. Blocks th
 cover are removed and the unique runs stay. What does not recur, such as reader comments, changing
 adverts or the menu of a host with one page, is removed where the markup announces it.
 
-A large host is dealt into shards of bounded size, with the same result. A passage that is on a
-given share of the host's pages is on that share of some shard's pages too. So the shards' suffix
-arrays propose passages, and those are then counted over all pages of the host.
+A large host is dealt into shards of bounded size, with the same result. The counts of all passages
+are first summed over the shards by shortened hashes. That misses no recurring passage, and shows
+which pages are copies. The passages found are then counted by their whole hashes, with the copies
+of one story counted once.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,7 @@ from txnrisk.llm.arrays import (
     string_hashes,
 )
 from txnrisk.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
+from txnrisk.llm.passage_counts import TALLIES, host_totals, read_totals, tallies
 from txnrisk.llm.texts import rebatched
 from txnrisk.operators.skew import lookup
 
@@ -39,17 +42,30 @@ from txnrisk.operators.skew import lookup
 SHARD_BYTES = 4 * 2**20
 SHARD_PAGES = 256
 
-BLOCKS = pa.list_(pa.struct({"text": pa.string(), "place": pa.int64(), "zone": pa.int8()}))
+# Passages are summed in one bucket per shard. Every shard writes to every bucket, so beyond this
+# many, buckets first grow until each takes the passages of this many full shards.
+SMALL_BUCKETS = 64
+BUCKET_SHARDS = 4
+
+# A shortened hash has this many bits more than it takes to number the bytes of its host.
+SPARE_BITS = 2
+
+BLOCKS = pa.list_(pa.struct({"place": pa.int64(), "zone": pa.int8(), "heading": pa.bool_()}))
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When repeated text is template.
 
-    It takes a passage of ``passage_tokens``, or a whole shorter block, on ``min_pages`` pages (on
-    both, if the host has two) and on the ``page_share`` of the host's pages. Authors repeat and
-    quote each other, so inside a marked article it takes the higher limits. A block goes, whole,
-    if such passages cover the ``block_share`` of its words.
+    It takes a passage of ``passage_tokens`` on ``min_pages`` pages (on both, if the host has two),
+    however large the host is. A page is a copy if its own text is under ``min_own_words`` or under
+    the ``min_own_share`` of its words, and the copies of one story count as one page.
+
+    Authors repeat themselves too: in a shorter block with no recurring neighbours, such as a table
+    cell, in the headings of a marked article, and in a stock sentence of less than two passages
+    that is marked up like that article's own text. These take the ``page_share`` of the host's
+    pages, at which copies also count in full. Inside a marked article the higher limits hold. A
+    block goes, whole, if template passages cover the ``block_share`` of its words.
     """
 
     passage_tokens: int = 8
@@ -58,6 +74,8 @@ class TemplateRules:
     article_min_pages: int = 5
     article_page_share: float = 0.8
     block_share: float = 0.7
+    min_own_words: int = 16
+    min_own_share: float = 0.1
 
 
 def extract_main_text(
@@ -83,44 +101,50 @@ def extract_main_text(
         F.col(url).cast("string").alias("url"),
         F.col(html).cast("string").alias("html"),
     ).withColumns({"host": host_of("url"), "page": F.xxhash64("key")})
-    needed = F.greatest(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / SHARD_PAGES)
+    size = F.greatest(F.sum(F.octet_length("html")), F.lit(1))
+    shard_count = F.ceil(F.greatest(size / shard_bytes, F.count("*") / SHARD_PAGES))
+    full_buckets = F.ceil(size / (BUCKET_SHARDS * shard_bytes))
     hosts = pages.groupBy("host").agg(
-        F.count_distinct("page").alias("host_pages"), F.ceil(needed).alias("shards")
+        F.count_distinct("page").alias("host_pages"),
+        shard_count.alias("shards"),
+        F.greatest(full_buckets, F.least(shard_count, F.lit(SMALL_BUCKETS))).alias("buckets"),
+        (F.ceil(F.log2(size)) + SPARE_BITS).alias("bits"),
     )
-    sized = lookup(_parsed(pages), hosts, ["host"])
+    needed = F.least(F.greatest("host_pages", F.lit(2)), F.lit(rules.min_pages))
+    sized = lookup(_parsed(pages), hosts.withColumn("needed", needed), ["host"])
     # All three passes read this one shuffle.
     dealt = sized.withColumn("shard", F.pmod("page", "shards")).repartition("host", "shard")
 
     def shards():
         return dealt.toDF(*dealt.columns).groupBy("host", "shard")
 
-    def to_all_shards(passages: DataFrame):
-        each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return passages.withColumn("shard", each).groupBy("host", "shard")
-
     def propose(shard: pa.Table) -> pa.Table:
-        return _for_host(shard, passage=TokenStream(shard, rules).frequent_passages())
+        host = shard.select(["host", "shards", "needed", "bits"])[:1].to_pylist()[0]
+        stream = TokenStream(shard, rules, host["bits"])
+        passages, pages = stream.passage_pages()
+        # Other shards may add to any count, so only a host's sole shard can leave passages out.
+        sent = ((pages >= host["needed"]) | (host["shards"] > 1)) & (host["host"] != "")
+        return tallies(shard, passages[sent], pages[sent], np.zeros_like(pages[sent]), host["bits"])
 
     def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
-        passages = np.sort(proposed["passage"].to_numpy())
-        pages = TokenStream(shard, rules).pages_with(passages)
-        return _for_host(proposed, passage=passages, pages=pages)
+        stream = TokenStream(shard, rules, shard["bits"][0].as_py())
+        passages, pages, _ = read_totals(proposed)
+        starts, found = stream.occurrences(passages)
+        stories = _copied_stories(shard, stream, starts, pages[found], rules)
+        return tallies(shard, *stream.story_pages(starts, stories))
 
     def strip(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        counted = counted.sort_by("passage")
         stream = TokenStream(shard, rules)
-        recurrence = stream.block_recurrence(*(counted[n].to_numpy() for n in ("passage", "pages")))
-        return _main_texts(shard, stream, recurrence, rules)
-
-    passage = ["host", "shards", "passage"]
-    passage_schema = "host string, shards bigint, passage bigint"
-    proposed = shards().applyInArrow(propose, passage_schema).distinct()
-    counts = shards().cogroup(to_all_shards(proposed))
-    counted = counts.applyInArrow(count, f"{passage_schema}, pages bigint")
-    totals = counted.groupBy(passage).agg(F.sum("pages").alias("pages"))
+        passages, *counts = read_totals(counted)
+        starts, found = stream.occurrences(passages)
+        by_block = (stream.block_recurrence(starts, n[found], rules.block_share) for n in counts)
+        return _main_texts(shard, stream, *by_block, rules)
+
+    proposed = host_totals(shards().applyInArrow(propose, TALLIES))
+    counted = host_totals(shards().cogroup(proposed).applyInArrow(count, TALLIES))
     schema = StructType([pages.schema["key"], pages.schema["url"]])
     schema.add("text", "string").add("n_template_words", "long")
-    extracted = shards().cogroup(to_all_shards(totals)).applyInArrow(strip, schema)
+    extracted = shards().cogroup(counted).applyInArrow(strip, schema)
     return extracted.toDF(key, url, "text", "n_template_words")
 
 
@@ -151,12 +175,15 @@ class TokenStream:
     """The concatenated tokens of a shard's pages.
 
     A block is its place, its words, and its place again as often as it takes to fill a passage.
+    Passages are listed and searched for by the leading ``bits`` of their hashes.
     """
 
-    def __init__(self, shard: pa.Table, rules: TemplateRules):
-        self._shard, self._rules = shard, rules
+    def __init__(self, shard: pa.Table, rules: TemplateRules, bits: int = 64):
+        self._rules, self._shift = rules, np.uint64(64 - bits)
         self.blocks, self.page_blocks = flattened(shard["blocks"].combine_chunks())
-        words, word_offsets = flattened(pc.split_pattern(self.blocks.field("text"), " "))
+        lines = filter(None, map(zstandard.decompress, shard["lines"].to_pylist()))
+        self.texts = pc.split_pattern(pa.array(list(lines), pa.string()), "\n").flatten()
+        words, word_offsets = flattened(pc.split_pattern(self.texts, " "))
         words, self.block_words = words.dictionary_encode(), np.diff(word_offsets)
         places, place_ids = np.unique(self.blocks.field("place").to_numpy(), return_inverse=True)
 
@@ -165,104 +192,171 @@ class TokenStream:
         self._word_positions = ranges(offsets[:-1] + 1, self.block_words)
         self._tokens = np.repeat(len(words.dictionary) + place_ids, sizes)
         self._tokens[self._word_positions] = words.indices.to_numpy()
-        self._token_hashes = np.append(string_hashes(words.dictionary), places.view(np.uint64))
+        hashes = np.append(string_hashes(words.dictionary), places.view(np.uint64))
+        self._hashes = _passage_hashes(hashes[self._tokens], rules.passage_tokens)
 
-        rows = row_numbers(offsets[self.page_blocks])
+        self._block_offsets = offsets
+        self._rows = rows = row_numbers(offsets[self.page_blocks])
         distinct, page_of_row = np.unique(shard["page"].to_numpy(), return_inverse=True)
         self._page_count, self._pages = len(distinct), page_of_row[rows]
         left_on_page = offsets[self.page_blocks[1:]][rows] - np.arange(len(rows))
         self._starts_passage = left_on_page >= rules.passage_tokens
 
-    def frequent_passages(self) -> np.ndarray:
-        """The hashes of the passages that are frequent enough here to be the host's template."""
-        host_pages = self._shard["host_pages"][0].as_py()
-        needed = _pages_needed(self._shard, self._rules).min() * self._page_count / host_pages
+    def passage_pages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every distinct passage, and on how many pages it is."""
         suffixes, runs = suffix_array(self._tokens, self._rules.passage_tokens)
-        long = np.flatnonzero(np.diff(runs) >= needed)
-        lengths = np.diff(runs)[long]
-        starts, passages = suffixes[ranges(runs[long], lengths)], row_numbers(offsets_of(lengths))
-        frequent = long[self._distinct_pages(starts, passages, len(long)) >= needed]
-        return self._hashes(suffixes[runs[frequent]])
-
-    def pages_with(self, passages: np.ndarray) -> np.ndarray:
-        """On how many pages each of the sorted passages is."""
-        return self._distinct_pages(*self._occurrences(passages), len(passages))
-
-    def block_recurrence(self, passages: np.ndarray, pages: np.ndarray) -> np.ndarray:
-        """Per block, the most pages such that passages on that many cover enough of its words."""
-        starts, found = self._occurrences(passages)
+        pairs = row_numbers(runs) * self._page_count + self._pages[suffixes]
+        pairs = np.sort(pairs[self._starts_passage[suffixes]])
+        pages = np.bincount(pairs[run_offsets(pairs)[:-1]] // self._page_count)
+        found = np.flatnonzero(pages)
+        return self._hashes[suffixes[runs[found]]] >> self._shift, pages[found]
+
+    def occurrences(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where any of the passages starts, and which one it is."""
+        found = pc.index_in(self._hashes >> self._shift, pa.array(passages))
+        found = found.fill_null(-1).to_numpy()
+        starts = np.flatnonzero((found >= 0) & self._starts_passage)
+        return starts, found[starts].astype(np.int64)
+
+    def story_pages(self, starts: np.ndarray, stories: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per passage at ``starts`` and story of its rows: the whole hash, pages and story."""
+        columns = self._hashes[starts], stories[self._rows[starts]], self._pages[starts]
+        order = np.lexsort(columns[::-1])
+        distinct = order[run_offsets(*(column[order] for column in columns))[:-1]]
+        passages, stories = (column[distinct] for column in columns[:2])
+        runs = run_offsets(passages, stories)
+        return passages[runs[:-1]], np.diff(runs), stories[runs[:-1]]
+
+    def block_recurrence(self, starts: np.ndarray, pages: np.ndarray, share: float) -> np.ndarray:
+        """Per block, the most pages such that passages on that many cover that share of it."""
         on_pages = np.zeros(len(self._tokens), np.int64)
         for step in range(self._rules.passage_tokens):
-            on_pages[starts + step] = np.maximum(on_pages[starts + step], pages[found])
+            on_pages[starts + step] = np.maximum(on_pages[starts + step], pages)
         offsets = offsets_of(self.block_words)
         scale = pages.max(initial=0) + 1
         rising = np.sort(row_numbers(offsets) * scale + on_pages[self._word_positions]) % scale
-        return rising[offsets[1:] - np.ceil(self._rules.block_share * self.block_words).astype(int)]
+        return rising[offsets[1:] - np.ceil(share * self.block_words).clip(1).astype(int)]
 
-    def _hashes(self, starts: np.ndarray | slice) -> np.ndarray:
-        length, count = self._rules.passage_tokens, len(self._tokens)
-        tokens = np.pad(self._token_hashes[self._tokens], (0, length))
-        hashes = tokens[:count][starts]
-        for step in range(1, length):
-            hashes = chained_hash(hashes, tokens[step : step + count][starts])
-        return hashes.view(np.int64)
+    def block_fingerprints(self, starts: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """Per block, the hash of the passage within it that is on the most pages, or 0."""
+        blocks = np.searchsorted(self._block_offsets, starts, "right") - 1
+        within = starts + self._rules.passage_tokens <= self._block_offsets[blocks + 1]
+        most = np.zeros(len(self.block_words), np.int64)
+        np.maximum.at(most, blocks[within], pages[within])
+        leading = within & (pages == most[blocks])
+        fingerprints = np.zeros(len(most), np.uint64)
+        np.maximum.at(fingerprints, blocks[leading], self._hashes[starts[leading]])
+        return fingerprints
 
-    def _occurrences(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where any of the passages starts, and which one it is."""
-        found = pc.index_in(self._hashes(slice(None)), pa.array(passages)).fill_null(-1).to_numpy()
-        starts = np.flatnonzero((found >= 0) & self._starts_passage)
-        return starts, found[starts].astype(np.int64)
 
-    def _distinct_pages(self, starts: np.ndarray, passages: np.ndarray, count: int) -> np.ndarray:
-        pairs = (passages * self._page_count + self._pages[starts])[self._starts_passage[starts]]
-        return np.bincount(np.unique(pairs) // max(1, self._page_count), minlength=count)
+def _passage_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the passage that starts at each of the hashed tokens."""
+    hashes, padded = tokens, np.pad(tokens, (0, length))
+    for step in range(1, length):
+        hashes = chained_hash(hashes, padded[step : step + len(tokens)])
+    return hashes
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
+    """In place of the HTML, its ``blocks`` and their texts as compressed ``lines``."""
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
         for rows in rebatched(batches, "html"):
-            blocks = [page_blocks(markup or "") for markup in rows["html"].to_pylist()]
-            yield rows.drop_columns("html").append_column("blocks", pa.array(blocks, BLOCKS))
+            parsed = [page_blocks(markup or "") for markup in rows["html"].to_pylist()]
+            lines = [compress("\n".join(block.text for block in page).encode()) for page in parsed]
+            blocks = pa.array([[block[1:] for block in page] for page in parsed], BLOCKS)
+            rows = rows.drop_columns("html").append_column("blocks", blocks)
+            yield rows.append_column("lines", pa.array(lines, pa.binary()))
 
-    blocks = "blocks array<struct<text: string, place: bigint, zone: tinyint>>"
-    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, {blocks}")
-
-
-def _for_host(rows: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """The columns beside the host that all ``rows`` share."""
-    first = np.zeros(len(columns["passage"]), np.int64)
-    return pa.table({name: rows[name].take(first) for name in ("host", "shards")} | columns)
+    blocks = "blocks array<struct<place: bigint, zone: tinyint, heading: boolean>>"
+    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, {blocks}, lines binary")
 
 
 def _pages_needed(shard: pa.Table, rules: TemplateRules) -> np.ndarray:
-    """By row, the pages that make text template: outside and inside a marked article."""
-    pages = shard["host_pages"].to_numpy()
-    outside = np.maximum(pages.clip(2, rules.min_pages), np.ceil(rules.page_share * pages))
-    inside = np.maximum(rules.article_min_pages, np.ceil(rules.article_page_share * pages))
+    """By row, the pages that make a passage template: outside and inside a marked article."""
+    outside, inside = shard["needed"].to_numpy(), np.full(len(shard), rules.article_min_pages)
     return np.where(pc.equal(shard["host"], "").to_numpy(), np.inf, [outside, inside])
 
 
+def _is_copy(own_words: np.ndarray, words: np.ndarray, rules: TemplateRules) -> np.ndarray:
+    return own_words < np.maximum(rules.min_own_words, rules.min_own_share * words)
+
+
+def _copied_stories(
+    shard: pa.Table,
+    stream: TokenStream,
+    starts: np.ndarray,
+    pages: np.ndarray,
+    rules: TemplateRules,
+) -> np.ndarray:
+    """By row, a hash that the copies of one story share, or 0 for a page with its own text.
+
+    It is the fingerprint of the longest recurring block, preferably not one of the whole host's.
+    """
+    offsets, words = stream.page_blocks, stream.block_words
+    rows, possible = row_numbers(offsets), stream.blocks.field("zone").to_numpy() != FURNITURE
+    # An edited block recurs in part, so a page's own blocks are those that mostly do not.
+    recurrence = stream.block_recurrence(starts, pages, 1 - rules.block_share)
+    recurs = recurrence > 0
+    host_pages = shard["host_pages"].to_numpy()[rows]
+    host_wide = recurs & (recurrence >= rules.article_page_share * host_pages)
+    sizes = (row_sums(words * (possible & ~left_out), offsets) for left_out in (recurs, host_wide))
+    copied = possible & recurs & _is_copy(*sizes, rules)[rows]
+    fingerprints = stream.block_fingerprints(starts, pages)
+
+    order = np.lexsort((fingerprints, -words, host_wide, rows))
+    order = order[copied[order]]
+    longest = order[run_offsets(rows[order])[:-1]]
+    stories = np.zeros(len(shard), np.uint64)
+    stories[rows[longest]] = fingerprints[longest]
+    return stories
+
+
 def _main_texts(
-    shard: pa.Table, stream: TokenStream, recurrence: np.ndarray, rules: TemplateRules
+    shard: pa.Table,
+    stream: TokenStream,
+    recurrence: np.ndarray,
+    stories: np.ndarray,
+    rules: TemplateRules,
 ) -> pa.Table:
     offsets, words = stream.page_blocks, stream.block_words
     rows, zones = row_numbers(offsets), stream.blocks.field("zone").to_numpy()
+    possible = zones != FURNITURE
     outside, inside = _pages_needed(shard, rules)[:, rows]
-    template = recurrence >= np.where(zones == ARTICLE, inside, outside)
+    needed = np.where(zones == ARTICLE, inside, outside)
+    share = np.where(zones == ARTICLE, rules.article_page_share, rules.page_share)
+    widespread = recurrence >= np.maximum(needed, share * shard["host_pages"].to_numpy()[rows])
+
+    repeated = stories >= needed
+    places = rows << 32 | stream.blocks.field("place").to_numpy()
+    in_prose = np.isin(places, places[(zones == ARTICLE) & ~repeated])
+    is_heading = stream.blocks.field("heading").to_numpy(zero_copy_only=False)
+    repeated &= ~((zones == ARTICLE) & (is_heading | in_prose & (words < 2 * rules.passage_tokens)))
+    # Neighbouring blocks make one passage, whose first token is its place.
+    runs = run_offsets(rows, zones, repeated)
+    repeated &= row_sums(words, runs)[row_numbers(runs)] + 1 >= rules.passage_tokens
 
     def page_words(chosen: np.ndarray) -> np.ndarray:
         return row_sums(words * chosen, offsets)
 
+    def with_fewest(counts: np.ndarray, among: np.ndarray) -> np.ndarray:
+        fewest = np.full(len(shard), np.iinfo(np.int64).max)
+        np.minimum.at(fewest, rows[among], counts[among])
+        return among & (counts == fewest[rows])
+
+    # Edited copies can pass for a few stories, but for far fewer than they have pages.
+    left = possible & ~widespread
+    is_copy = _is_copy(page_words(left & ~repeated), page_words(left), rules)[rows]
+    template = widespread | repeated & ~(possible & is_copy & (2 * stories <= recurrence))
+
     # Copies of one article look like a template, but leave too little of their pages.
-    possible = zones != FURNITURE
     unique_words = page_words(possible & ~template)[rows]
-    rarest = np.full(len(shard), np.iinfo(np.int64).max)
-    np.minimum.at(rarest, rows[possible], recurrence[possible])
     template &= ~((zones == ARTICLE) & (2 * unique_words < page_words(possible)[rows]))
-    template &= ~(possible & (unique_words == 0) & (recurrence == rarest[rows]))
+    template &= ~((unique_words == 0) & with_fewest(recurrence, with_fewest(stories, possible)))
 
     kept = possible & ~template
-    lines = stream.blocks.field("text").filter(kept)
+    lines = stream.texts.filter(kept)
     texts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(kept)[offsets], lines), "\n")
     return pa.table(
         [shard["key"], shard["url"], texts, page_words(template)],
