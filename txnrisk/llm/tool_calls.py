@@ -271,35 +271,37 @@ def _doubtful_links(links: DataFrame) -> LookupTable:
     in_order = """is_linked AND call = last_call AND result = last_result AND (
         use IS NULL OR call.turn < use.turn
         OR call.message = use.message AND call.message = last_use.message)"""
-    doubtful = _with_conversation(links.where(f"call_id IS NOT NULL AND ({in_order}) IS NOT TRUE"))
-    flat = doubtful.select(
-        "conversation",
+    doubtful = links.where(f"call_id IS NOT NULL AND ({in_order}) IS NOT TRUE").select(
+        _conversation(of_results=F.col("result").isNotNull()),
         "call_id",
         "is_linked",
         *[F.col("call")[name].alias(f"call_{name}") for name in ("turn", "message", "place")],
         F.col("result.message").alias("result_message"),
     )
-    return LookupTable(flat, ["conversation", "call_id"])
+    return LookupTable(doubtful, ["conversation", "call_id"])
 
 
-def _with_conversation(rows: DataFrame) -> DataFrame:
-    """Add a key for ``conv_id`` that matches for a null too."""
-    return rows.withColumn("conversation", F.expr("coalesce(concat('=', string(conv_id)), '')"))
+def _conversation(of_results: Column | bool) -> Column:
+    """A key for ``conv_id``. Nothing links in a null one, so its calls and results get one each."""
+    named = F.concat(F.lit("="), F.col("conv_id").cast("string"))
+    return F.coalesce(named, F.lit(of_results).cast("string")).alias("conversation")
 
 
 def _call_problems(calls: DataFrame, doubtful: LookupTable) -> DataFrame:
-    mentions = doubtful.attach_to(_with_conversation(_mentions(calls, "faults")))
+    mentions = _mentions(calls, "faults").select("*", _conversation(of_results=False))
     of_link = """array(CASE
         WHEN is_linked IS NULL THEN NULL
         WHEN mention > 0 AND (call_turn < turn OR call_message = message) THEN NULL
         WHEN mention > 0 THEN 'unknown_reference'
         WHEN call_message != message OR call_place != place THEN 'duplicate_call'
         WHEN NOT is_linked THEN 'missing_result' END)"""
-    return _problems(mentions, f"concat({of_link}, if(mention = 0, faults, array()))")
+    descriptions = f"concat({of_link}, if(mention = 0, faults, array()))"
+    return _problems(doubtful.attach_to(mentions), descriptions)
 
 
 def _result_problems(results: DataFrame, doubtful: LookupTable) -> DataFrame:
-    answers = _with_conversation(results.select(*POSITION, F.col("tool_call_id").alias("call_id")))
+    call_id = F.col("tool_call_id").alias("call_id")
+    answers = results.select(*POSITION, call_id, _conversation(of_results=True))
     of_link = """array(CASE
         WHEN result_message != message THEN 'duplicate_result'
         WHEN call_id IS NULL OR NOT is_linked THEN 'orphan_result' END)"""
