@@ -1,7 +1,10 @@
-"""Exact token counts without a shuffle, by a two-tier lookup inside each task.
+"""Exact token counts without shuffling any text, by a two-tier lookup inside each task.
 
 The first tier is a broadcast hash table with the lengths of frequent pre-tokens. What it misses is
 encoded through a cache that each worker keeps. The tiers decide the speed and never the counts.
+
+The frequent pre-tokens are found in all documents. Each task keeps a bounded Misra-Gries summary of
+its whole partition, and only those summaries are shuffled.
 """
 
 from collections.abc import Iterator
@@ -19,9 +22,9 @@ from txnrisk.llm.word_table import WordTable, fits_key
 
 TABLE_WORDS = 130_000
 
-# The table is fitted on this much text from each of this many places in the corpus.
-SAMPLE_BYTES = 8 * 2**20
-SAMPLE_PLACES = 8
+# A task keeps this many counters for each word of the table, and adds this much text at a time.
+COUNTERS_PER_WORD = 2
+STEP_BYTES = 8 * 2**20
 
 
 def count_tokens(
@@ -57,23 +60,32 @@ def count_tokens(
 def _frequent_words(
     documents: DataFrame, text: str, tokenizer: Shared[WordTokenizer], limit: int
 ) -> pa.Array:
-    """At most ``limit`` short words that repeat in the sample, the most frequent ones."""
-
-    def leaders(counts: pa.Table) -> pa.Table:
-        return counts.sort_by([("n", "descending"), ("word", "ascending")])[:limit]
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(rebatched(batches, "text", SAMPLE_BYTES), None)
-        if first is not None:
-            words, n = tokenizer.value.split(first["text"])[0].value_counts().flatten()
-            useful = (n.to_numpy() > 1) & fits_key(words)
-            counts = pa.table({"word": words.cast(pa.binary()), "n": n})
-            yield from leaders(counts.filter(useful)).to_batches()
-
-    texts = documents.select(F.col(text).cast("string").alias("text")).coalesce(SAMPLE_PLACES)
-    sampled = texts.mapInArrow(sample, "word binary, n bigint").toArrow()
-    merged = sampled.group_by("word").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-    return leaders(merged)["word"].combine_chunks()
+    """At most ``limit`` short words that repeat in the documents, the most frequent ones."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.schema({"word": pa.binary(), "n": pa.int64()}).empty_table()
+        for rows in rebatched(batches, "text", STEP_BYTES):
+            words, n = tokenizer.value.split(rows["text"])[0].value_counts().flatten()
+            counts = pa.table({"word": words.cast(pa.binary()), "n": n}).filter(fits_key(words))
+            summary = _heavy_hitters(pa.concat_tables([summary, counts]), COUNTERS_PER_WORD * limit)
+        yield from summary.to_batches()
+
+    texts = documents.select(F.col(text).cast("string").alias("text"))
+    summaries = texts.mapInArrow(summarise, "word binary, n bigint")
+    repeated = summaries.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    return repeated.orderBy(F.desc("n"), "word").limit(limit).toArrow()["word"].combine_chunks()
+
+
+def _heavy_hitters(counts: pa.Table, counters: int) -> pa.Table:
+    """The sums by word, all lowered by as much as it takes to leave at most ``counters`` words.
+
+    However often this is repeated, a word loses less than one in ``counters`` of all words counted.
+    """
+    sums = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    n = sums["n_sum"].to_numpy()
+    if len(n) > counters:
+        n = n - np.partition(n, -counters - 1)[-counters - 1]
+    return pa.table({"word": sums["word"], "n": n}).filter(n > 0)
 
 
 def _id_counts(ids: pa.Array) -> np.ndarray:
