@@ -140,7 +140,8 @@ def test_frequent_words_are_found_however_late_in_a_partition(spark):
     rare = " ".join(map("".join, product("abcdefgh", repeat=3)))
     texts = [" early" * 100_000 + " " + rare] * 16 + [" late" * 100_000 + " " + rare] * 20
     tokenizer = Shared(spark, WordTokenizer(tokenizer_file(BYTE_BPE)))
-    frequent = _frequent_words(table(spark, 1, text=texts), "text", tokenizer, 2)
+    one_partition = table(spark, 1, text=texts).localCheckpoint()
+    frequent = _frequent_words(one_partition, "text", tokenizer, 2)
     assert frequent.to_pylist() == [b" late", b" early"]
 
 
