@@ -1,37 +1,38 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from txnrisk.columns import HISTORY_FEATURES
+from txnrisk.jobs import feature_table
 from txnrisk.jobs.feature_table import FeatureTable
 from txnrisk.operators.upsert import count_keys
 from txnrisk.plans.features_sql import HISTORY_FEATURE_TABLE
-from txnrisk.sources.bucket_log import BucketLog
 from txnrisk.sources.formats import small_table
 
 
-def stop(_):
+def stop(*_, **__):
     raise InterruptedError
 
 
 def test_batches_add_up_despite_stops_and_second_deliveries(
-    spark, odd_dir, odd_transactions, as_if_huge, tmp_path
+    spark, odd_dir, odd_transactions, as_if_huge, tmp_path, monkeypatch
 ):
     def table():
-        return FeatureTable(spark, tmp_path, look_ahead=True, merge_every=1)
+        return FeatureTable(spark, tmp_path, look_ahead=True)
 
     first = odd_transactions.where("txn_id < 300")
     second = odd_transactions.where("txn_id BETWEEN 300 AND 700")
     table().add(first)
-    with pytest.raises(InterruptedError):
-        table().add(odd_transactions.where("txn_id BETWEEN 300 AND 900"), finish=stop)
-    assert table().read().count() == first.count()
+    before = table().read().toArrow()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feature_table, "history_features", stop)
+        table().add(odd_transactions.where("txn_id BETWEEN 300 AND 900"))
+    assert_same_rows(table().read(), before)
 
     table().add(second.union(second))
     table().add(first)
+    monkeypatch.setattr(feature_table, "MAX_NAMED_CARDS", 0)
     table().add(odd_transactions.where("txn_id > 500"))
 
     stored = table().read().select("txn_id", *HISTORY_FEATURES)
@@ -52,32 +53,24 @@ def test_a_row_that_would_rewrite_history_is_refused(spark, odd_transactions, tm
         table.add(odd_transactions)
 
 
-def test_a_batch_of_one_card_touches_one_bucket_and_updates_its_stored_totals(
-    spark, odd_transactions, tmp_path, monkeypatch
+def test_a_small_batch_writes_in_proportion_and_updates_its_cards_totals(
+    spark, odd_transactions, tmp_path
 ):
     table = FeatureTable(spark, tmp_path, look_ahead=True)
-    read_buckets, opened = BucketLog.read_buckets, []
     table.add(odd_transactions)
-
-    def recording(*arguments):
-        rows = read_buckets(*arguments)
-        opened.extend(rows.inputFiles())
-        return rows
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
     card = odd_transactions.dropna().first().credit_card_number
-    again = odd_transactions.where(F.col("credit_card_number") == card)
-    with monkeypatch.context() as patch:
-        patch.setattr(BucketLog, "read_buckets", recording)
-        table.add(again.withColumn("txn_id", F.col("txn_id") + 10**6))
-    written = tmp_path.glob("batch_100????/*/*/*.parquet")
-    assert opened and len({Path(file).parent.name for file in [*opened, *written]}) == 1
-
-    files = [file.removeprefix("file://") for file in table.read().inputFiles()]
-    stored = pq.read_table(files).to_pandas(integer_object_nulls=True)
-    stored = stored.dropna(subset="credit_card_number")
+    own = odd_transactions.where(F.col("credit_card_number") == card)
+    table.add(own.orderBy("txn_id").limit(2).withColumn("txn_id", F.col("txn_id") + 10**6))
+    added = set(tmp_path.rglob("*.parquet")) - set(before)
+    assert all(file.stat().st_mtime_ns == time for file, time in before.items())
+    assert sum(pq.read_metadata(file).num_rows for file in added) <= 2 + 2 + 1
+
+    stored = table.read().dropna(subset="credit_card_number").toPandas()
     totals = stored.groupby("credit_card_number").txn_id.transform("size")
     assert list(stored.num_transactions_by_cc) == list(totals)
-    assert (stored.credit_card_number == card).sum() == 2 * again.count()
+    assert (stored.credit_card_number == card).sum() == own.count() + 2
 
 
 @pytest.mark.parametrize("look_ahead", [False, True])

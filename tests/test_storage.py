@@ -2,12 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, column
 from txnrisk.operators.file_order import number_rows
 from txnrisk.operators.woe import fit_woe, load_woe, save_woe
-from txnrisk.sources.batch_log import BatchLog, compacted
-from txnrisk.sources.files import Location
+from txnrisk.sources.batches import finished_batches, read_batches, write_batch
 from txnrisk.sources.formats import load_table, save_table, small_table
 from txnrisk.sources.outputs import JobOutput, finished_outputs, read_output
 from txnrisk.sources.tables import TRANSACTIONS
@@ -74,35 +74,16 @@ def test_a_stopped_job_is_unreadable_until_it_has_run_again(spark, tmp_path):
     assert read_output(spark, tmp_path, "kept").count() == 3
 
 
-def test_a_batch_log_hides_unfinished_batches_and_merges_old_ones(spark, tmp_path):
-    log = BatchLog(spark, tmp_path, {"n": lambda rows: rows.selectExpr("sum(id) AS id")}, 2)
-    for number in (-1, 2, 3, 5, 8, 10, 11):
-        log.write(number, "n", spark.range(number, number + 1))
-        log.finish(number)
-    log.write(12, "n", spark.range(99))
-    assert log.last_batch() == 11
-    assert column(log.read("n"), "id", "id") == [-1 + 2 + 3 + 5, 11, 8 + 10]
-
-
-def test_compaction_keeps_every_row_and_leaves_other_tables_alone(spark, tmp_path):
-    log = BatchLog(spark, tmp_path, {"packed": compacted}, 2)
-    for number in range(4):
-        for name in ("packed", "loose"):
-            log.write(number, name, spark.range(number, numPartitions=1))
-        log.finish(number)
-    packed, loose = map(BatchLog(spark, tmp_path).read, ("packed", "loose"))
-    assert column(packed, "id", "id") == column(loose, "id", "id") == [0, 0, 0, 1, 1, 2]
-    assert (len(packed.inputFiles()), len(loose.inputFiles())) == (1, 4)
-
-
-def test_the_last_of_many_batches_is_found_by_a_few_probes(spark, tmp_path, monkeypatch):
-    log, names, listed = BatchLog(spark, tmp_path), Location.names, []
-    for number in range(70):
-        assert log.last_batch() == (10 * (number - 1) if number else None)
-        log.finish(10 * number)
-    monkeypatch.setattr(Location, "names", lambda at: listed.append(names(at)) or listed[-1])
-    assert log.last_batch() == 690
-    assert len(listed) <= 16 and max(map(len, listed)) == 1
+def test_an_interrupted_batch_is_invisible_until_it_is_written_again(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No finished batch"):
+        read_batches(spark, tmp_path)
+    for number in (-1, 2, 10):
+        write_batch(spark.range(number, number + 1), tmp_path, number)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_batch(spark.range(9).where("id < 8 OR raise_error('stopped')"), tmp_path, 11)
+    assert finished_batches(spark, tmp_path) == [-1, 2, 10]
+    write_batch(spark.range(11, 12), tmp_path, 11)
+    assert column(read_batches(spark, tmp_path), "id", "id") == [-1, 2, 10, 11]
 
 
 def test_rows_are_numbered_in_file_order_across_blocks(spark, tmp_path):

@@ -1,20 +1,24 @@
+import json
 import math
 import shutil
+from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
+from txnrisk.columns import HISTORY_FEATURES
 from txnrisk.models.store import load_linear_model
 from txnrisk.operators.woe import load_woe
 from txnrisk.plans import streams, streams_sql
-from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.tables import MODEL_SCORES, SCORE_REQUESTS, TRANSACTIONS
-from txnrisk.streaming import monitors, scoring
+from txnrisk.streaming import card_features, card_state, monitors, scoring
 from txnrisk.streaming.runner import STATE_STORE, read_stream
 
 # Payloads made up for the test, with the values of a and b that they must give; None is invalid.
@@ -73,6 +77,24 @@ def run_with_a_restart(start):
     start().awaitTermination()
 
 
+def as_if_stopped_before(*log_entries):
+    """Take back the last entries of Spark's logs, which a stop would have kept it from writing."""
+    for entry in log_entries:
+        for file in entry.parent.glob(f"*{entry.name}*"):
+            file.unlink()
+
+
+def deliver(spark, rows, folder):
+    """Put one more file into a feature stream's inbox, and let the stream catch up."""
+    inbox = folder / card_features.INBOX
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    arriving = card_features.read_inbox(spark, folder, TRANSACTIONS.schema)
+    query = card_features.start_card_features(arriving, folder)
+    query.awaitTermination()
+    return query.lastProgress
+
+
 def test_only_one_json_object_with_numbers_is_a_valid_payload(spark):
     payloads = small_table(spark, [(text,) for text in PAYLOADS], "payload string")
     parsed = payloads.select("payload", scoring.parse_payload(F.col("payload"), ["a", "b"]))
@@ -80,24 +102,44 @@ def test_only_one_json_object_with_numbers_is_a_valid_payload(spark):
 
 
 @pytest.mark.parametrize("after_saving", [False, True])
-def test_each_request_is_answered_once(spark, odd_dir, tmp_path, monkeypatch, after_saving):
+def test_each_request_is_answered_once(spark, odd_dir, tmp_path, after_saving):
     requests = in_three_batches(spark, SCORE_REQUESTS, odd_dir, tmp_path / "in")
     model, folder = load_linear_model(spark, odd_dir), tmp_path / "out"
-    stopping_once(monkeypatch, BatchLog, "finish", after_saving)
-    run_with_a_restart(lambda: scoring.start_scoring(requests, folder, model))
     expected = run_sql(streams_sql.REQUEST_ANSWERS, odd_dir)
+    scoring.start_scoring(requests, folder, model).awaitTermination()
+    as_if_stopped_before(folder / "_checkpoint/commits/2")
+    if not after_saving:
+        as_if_stopped_before(folder / "answers/_spark_metadata/2")
+        assert scoring.read_answers(spark, folder).count() < len(expected)
+
+    shutil.copy(tmp_path / "in/0.parquet", tmp_path / "in/redelivered.parquet")
+    resumed = scoring.start_scoring(requests, folder, model)
+    resumed.awaitTermination()
+    assert [progress.batchId for progress in resumed.recentProgress] == [2, 3]
+    assert resumed.lastProgress.sink.description.startswith("FileSink")
     assert_same_rows(scoring.read_answers(spark, folder), expected)
 
 
-@pytest.mark.parametrize("after_saving", [False, True])
-def test_daily_totals_count_each_batch_once(spark, odd_dir, tmp_path, monkeypatch, after_saving):
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle():
+    batch = pa.record_batch({"request_id": [7] * 5_000 + [8], "score": [None] * 5_000 + [0.5]})
+    (thinned,) = scoring._thin_out_copies(iter([batch]))
+    assert thinned.to_pydict() == {"request_id": [7, 8], "score": [None, 0.5]}
+
+
+def test_daily_totals_count_each_batch_once_and_leave_other_days_alone(spark, odd_dir, tmp_path):
     scores = in_three_batches(spark, MODEL_SCORES, odd_dir, tmp_path / "in")
     folder = tmp_path / "out"
-    stopping_once(monkeypatch, BatchLog, "finish", after_saving)
-    run_with_a_restart(lambda: monitors.start_daily_decisions(scores, folder))
+    monitors.start_daily_decisions(scores, folder).awaitTermination()
+    as_if_stopped_before(folder / "_checkpoint/commits/2")
+    monitors.start_daily_decisions(scores, folder).awaitTermination()
     expected = run_sql(streams_sql.DAILY_DECISIONS, odd_dir)
     assert_same_rows(monitors.read_daily_decisions(spark, folder), expected)
 
+    before = set(folder.rglob("*.parquet"))
+    pq.write_table(pq.read_table(tmp_path / "in/0.parquet")[:1], tmp_path / "in/late.parquet")
+    monitors.start_daily_decisions(scores, folder).awaitTermination()
+    assert len(before ^ set(folder.rglob("*.parquet"))) == 2
+
 
 def test_the_encoding_counts_each_batch_once(spark, odd_dir, tmp_path, monkeypatch):
     rows, folder = in_three_batches(spark, TRANSACTIONS, odd_dir, tmp_path / "in"), tmp_path / "out"
@@ -106,21 +148,59 @@ def test_the_encoding_counts_each_batch_once(spark, odd_dir, tmp_path, monkeypat
     assert_same_rows(monitors.read_woe(spark, folder), run_sql(streams_sql.CURRENT_WOE, odd_dir))
 
 
-def test_decisions_resume_with_the_card_histories_intact(spark, odd_dir, tmp_path, monkeypatch):
-    finish, results = BatchLog.finish, count(1)
-
-    def stop_in_the_second_batch(log, number):
-        if log.folder == str(tmp_path) and next(results) == 2:
+@pytest.mark.parametrize("after_saving", [False, True])
+def test_decisions_resume_with_the_card_histories_intact(
+    spark, odd_dir, tmp_path, monkeypatch, after_saving
+):
+    write_batch = card_features.write_batch
+
+    def stop_in_the_second_batch(rows, table, number):
+        stops = table.endswith(card_features.RESULTS) and number == 1
+        if after_saving or not stops:
+            write_batch(rows, table, number)
+        if stops:
             raise InterruptedError
-        finish(log, number)
 
-    monkeypatch.setattr(BatchLog, "finish", stop_in_the_second_batch)
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
+        patch.setattr(card_features, "write_batch", stop_in_the_second_batch)
         streams.stream_raw_decisions(spark, odd_dir, tmp_path)
     decisions = streams.stream_raw_decisions(spark, odd_dir, tmp_path)
     assert_same_rows(decisions, run_sql(streams_sql.DECISIONS_ON_ARRIVAL, odd_dir))
 
 
+def test_a_batch_touches_only_its_own_state_and_a_busy_card_is_sliced(
+    spark, odd_dir, as_if_huge, tmp_path
+):
+    rows = pq.read_table(TRANSACTIONS.path(odd_dir)).sort_by("txn_id")
+    deliver(spark, rows[:150], tmp_path)
+    deliver(spark, rows[150:-3][::-1], tmp_path)
+    (state,) = deliver(spark, rows[-3:], tmp_path).stateOperators
+    assert state.numRowsUpdated <= 2 * 3 < state.numRowsTotal
+    assert len(pq.read_table(tmp_path / "results/batch_no=2")) == 3
+
+    with pytest.raises(StreamingQueryException, match="arrived after"):
+        deliver(spark, rows[:20], tmp_path)
+    features = card_features.read_results(spark, tmp_path).select("txn_id", *HISTORY_FEATURES)
+    assert_same_rows(features, run_sql(streams_sql.FEATURES_ON_ARRIVAL, odd_dir))
+
+
+@pytest.mark.parametrize("spread", [0, 50])
+def test_a_busy_card_reaches_its_state_as_a_few_summaries_in_any_order(spread):
+    draw = np.random.default_rng(4)
+    keys, amounts = draw.permutation(30_000), 0.1 + spread * draw.random(30_000)
+    unknown = np.arange(30_000) < 10_500
+    payments = {"key": keys, "payment": keys.astype(str), "group": ["fleet"] * len(keys)}
+    table = pa.table(payments | {"amount": pa.array(amounts, mask=unknown)})
+    sent = pa.Table.from_batches(card_state._summarise(iter(table.to_batches(10_000))))
+    assert len(sent) == 3
+
+    parts = [card_state.Summary(*json.loads(text)) for text in sent["summary"].to_pylist()]
+    total, known = reduce(card_state.Summary.merged, parts), amounts[~unknown]
+    assert total[:5] == (30_000, 0, 29_999, "29999", len(known))
+    moments = pytest.approx((known.mean(), len(known) * known.var())) if spread else (0.1, 0.0)
+    assert (total.mean, total.squares) == moments
+
+
 def test_a_resumed_stream_keeps_its_encoding_after_the_input_grew(spark, odd_dir, tmp_path):
     data, folder = shutil.copytree(odd_dir, tmp_path / "data"), tmp_path / "out"
     rows, encodings = pq.read_table(TRANSACTIONS.path(data)).sort_by("txn_id"), []

@@ -1,46 +1,45 @@
 """A stored table of history features that grows as batches of transactions arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import CARD_COUNT, DEFAULT_COLUMNS, TransactionColumns
-from txnrisk.operators.card_history import CARD, CardHistory, card_totals, merge_summaries
+from txnrisk.operators.card_history import CARD, CardHistory, card_totals
 from txnrisk.operators.features import history_features
 from txnrisk.operators.skew import lookup
 from txnrisk.operators.upsert import count_keys
-from txnrisk.sources.batch_log import MERGE_EVERY, compacted
-from txnrisk.sources.bucket_log import NULL_BUCKET, BucketLog
+from txnrisk.sources.batches import finished_batches, read_batches, write_batch
+from txnrisk.sources.files import join
 from txnrisk.sources.formats import require_columns
-from txnrisk.sources.workspace import scratch_scope
-
-# The session setting for the number of card buckets of a new table, and its default.
-CARD_BUCKETS = "spark.txnrisk.cardBuckets"
-DEFAULT_CARD_BUCKETS = 16
+from txnrisk.sources.workspace import materialize, scratch_scope
 
 # The number of a first batch without rows, which gives the table its columns.
 BELOW_ALL_KEYS = -(2**63)
 
+# Up to this many rows, a batch's cards are named in a filter by which the scan skips pages.
+MAX_NAMED_CARDS = 1_000
+
 
 class _NewRows(NamedTuple):
     rows: DataFrame
     size: int
     highest_key: int
-    buckets: set[int]
 
 
 class FeatureTable:
     """Features of all transactions so far, computed one batch at a time.
 
-    A batch is stored together with summaries per card and merchant, from which the next batch
-    continues. The summaries lie in buckets of cards, and a batch touches only those of its own
-    cards. Batches are numbered by their highest key, which is how a second delivery is recognised.
+    The folder holds three Parquet tables, and a batch adds one partition to each: its feature
+    ``rows``, its ``summaries`` per card and merchant, from which later batches continue, and the
+    new ``card_totals`` of its cards. Nothing stored is ever rewritten, so a batch writes in
+    proportion to its own size. The rows are written last, and only then does the batch count.
+    Batches are numbered by their highest key, which is how a second delivery is recognised.
 
-    With ``look_ahead`` a card's count is its total so far. The rows then lie in card buckets too,
-    and a batch rewrites those of its cards. Without it the count stops at the row itself, and a
-    stored row never changes.
+    With ``look_ahead``, every row is read with its card's latest total as its count. Without it the
+    count stops at the row itself.
     """
 
     def __init__(
@@ -49,92 +48,70 @@ class FeatureTable:
         folder: str,
         columns: TransactionColumns = DEFAULT_COLUMNS,
         look_ahead: bool = False,
-        merge_every: int = MERGE_EVERY,
     ):
-        self.spark, self.folder, self.columns = spark, folder, columns
-        self._look_ahead, self._merge_every = look_ahead, merge_every
+        self.spark, self.columns, self._look_ahead = spark, columns, look_ahead
+        self._rows, self._summaries, self._totals = (
+            join(folder, name) for name in ("rows", "summaries", "card_totals")
+        )
 
     @scratch_scope()
-    def add(
-        self,
-        batch: DataFrame,
-        keep: Sequence[str] = (),
-        finish: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def add(self, batch: DataFrame, keep: Sequence[str] = ()) -> None:
         """Store the features of the batch's new rows, whose keys must exceed all stored ones.
 
-        A feature row has the key, the card and any other columns to ``keep``. ``finish`` turns
-        those rows into something else to store, such as decisions. It must leave the key, and with
-        ``look_ahead`` the card and its count.
+        A feature row has the key, the card and any other columns to ``keep``.
         """
-        log = self._open()
-        is_first = log.last_batch() is None
-        new = self._new_rows(batch, log)
-        if not new.size and not is_first:
+        stored = finished_batches(self.spark, self._rows)
+        new = self._new_rows(batch, stored)
+        if stored and not new.size:
             return
         number = new.highest_key if new.size else BELOW_ALL_KEYS
 
         history = CardHistory.of(new.rows, self.columns, row_count=new.size)
-        earlier = None if is_first else log.read_buckets("summaries", new.buckets)
-        own = log.append(number, "summaries", history.summaries(), *CARD)
-        history = history if is_first else history.continuing(earlier, own)
+        by_card = history.summaries().sortWithinPartitions(*CARD)
+        summaries = write_batch(by_card, self._summaries, number)
+        if stored:
+            earlier = materialize(self._earlier(summaries, stored, new.size))
+            history = history.continuing(summaries, at_merchants=earlier, anywhere=earlier)
+            summaries = summaries.unionByName(earlier)
+        write_batch(card_totals(summaries, self.columns.card, CARD_COUNT), self._totals, number)
         kept = list(dict.fromkeys([self.columns.key, self.columns.card, *keep]))
-        rows = history_features(history, keep=kept, look_ahead=self._look_ahead)
-        rows = finish(rows) if finish else rows
-
-        if not self._look_ahead:
-            log.write(number, "rows", rows)
-        else:
-            if not is_first:
-                rows = rows.unionByName(self._recounted(log.read_buckets("rows", new.buckets), own))
-            log.replace(number, "rows", rows, self.columns.card, new.buckets)
-
-        parts = log.part_counts("summaries")
-        scattered = [bucket for bucket in parts if parts[bucket] > self._merge_every]
-        if scattered:
-            merged = merge_summaries(log.read_buckets("summaries", scattered))
-            log.replace(number, "summaries", merged, *CARD, scattered)
-        log.finish(number)
+        write_batch(history_features(history, keep=kept, look_ahead=False), self._rows, number)
 
     def read(self) -> DataFrame:
-        """The stored rows of all finished batches, with nothing joined to them."""
-        log = self._open()
-        return log.read_buckets("rows") if self._look_ahead else log.read("rows")
-
-    def _open(self) -> BucketLog:
-        buckets = int(self.spark.conf.get(CARD_BUCKETS, str(DEFAULT_CARD_BUCKETS)))
-        merges = {} if self._look_ahead else {"rows": compacted}
-        return BucketLog(self.spark, self.folder, buckets, merges)
-
-    def _recounted(self, stored: DataFrame, new_summaries: DataFrame) -> DataFrame:
-        """Stored rows with their cards' counts raised by the payments of a new batch."""
-        card = self.columns.card
-        raised = lookup(stored, card_totals(new_summaries, card, "_added"), [card])
-        total = F.col(CARD_COUNT) + F.zeroifnull("_added")
-        return raised.withColumn(CARD_COUNT, total).drop("_added")
-
-    def _new_rows(self, batch: DataFrame, log: BucketLog) -> _NewRows:
-        """The rows that are not stored yet, each once, and the buckets of their cards."""
-        key, stored_up_to = self.columns.key, log.last_batch()
+        """One row per transaction of all finished batches."""
+        stored = finished_batches(self.spark, self._rows)
+        rows = read_batches(self.spark, self._rows, stored)
+        if not self._look_ahead:
+            return rows
+        card, updates = self.columns.card, read_batches(self.spark, self._totals, stored)
+        totals = updates.groupBy(card).agg(F.max(CARD_COUNT).alias(CARD_COUNT))
+        return lookup(rows.drop(CARD_COUNT), totals, [card]).select(*rows.columns)
+
+    def _earlier(self, own: DataFrame, stored: Sequence[int], batch_size: int) -> DataFrame:
+        """The stored summaries of the cards that a batch has summaries of."""
+        summaries = read_batches(self.spark, self._summaries, stored)
+        cards = own.select(*CARD).distinct()
+        if batch_size > MAX_NAMED_CARDS:
+            return summaries.join(cards, CARD, "left_semi")
+        return summaries.where(F.col(*CARD).isin([card for (card,) in cards.collect()]))
+
+    def _new_rows(self, batch: DataFrame, stored: Sequence[int]) -> _NewRows:
+        """The rows that are not stored yet, each once."""
+        key = self.columns.key
         require_columns(batch, set(self.columns.required) - {self.columns.label})
-        is_new = F.lit(True) if stored_up_to is None else F.col(key) > stored_up_to
-        bucket = log.bucket_of(self.columns.card)
-        old, delivered, lowest, highest, buckets = batch.agg(
-            F.count_if(~is_new),
-            F.count_if(is_new),
-            F.min(key),
-            F.max(key),
-            F.collect_set(F.when(is_new, bucket)),
+        is_new = F.col(key) > stored[-1] if stored else F.lit(True)
+        old, delivered, lowest, highest = batch.agg(
+            F.count_if(~is_new), F.count_if(is_new), F.min(key), F.max(key)
         ).first()
         if old:
-            stored = self.read().where(F.col(key) >= lowest)
+            reached = [number for number in stored if number >= lowest]
             again = batch.where(~is_new).select(key).distinct()
-            late = again.join(stored, key, "left_anti").first()
-            if late:
-                raise ValueError(f"{key} {late[key]} arrived after higher ones were stored")
+            late = again.join(read_batches(self.spark, self._rows, reached), key, "left_anti")
+            if row := late.first():
+                raise ValueError(f"{key} {row[key]} arrived after higher ones were stored")
         rows = batch.where(is_new)
         new = count_keys(rows, key) if delivered > 1 else delivered
         if new < delivered:
-            first = F.min_by(F.struct("*"), F.struct(bucket, F.xxhash64("*"))).alias("_first")
+            first = F.min_by(F.struct("*"), F.xxhash64("*")).alias("_first")
             rows = rows.groupBy(key).agg(first).select("_first.*")
-        return _NewRows(rows, new, highest, set(buckets) - {NULL_BUCKET})
+        return _NewRows(rows, new, highest)

@@ -35,7 +35,11 @@ MAX_LEAF_PATTERNS = 10_000_000
 
 
 class Scorer(Protocol):
-    """Anything fitted that can be compared with the models here, such as a ``SparkClassifier``."""
+    """Anything fitted that gives fraud probabilities, such as a ``SparkClassifier``."""
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads, in its own order."""
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """The rows with their fraud probability in the column ``<prefix>score``."""

@@ -41,7 +41,7 @@ class CardHistory:
     _rows: DataFrame
     _order: list[str]
     _slices: Slices
-    _stored_summaries: DataFrame | None = None
+    _summaries: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def of(
@@ -56,7 +56,7 @@ class CardHistory:
         With ``by_time`` they follow the payment time, ties going by key; all rows then need a time.
         """
         order = ["_time", "_key"] if by_time else ["_key"]
-        rows = _as_summaries(transactions, columns)
+        rows = as_summaries(transactions, columns)
         slices = plan_slices(rows, CARD, order, row_count)
         sliced = rows.withColumn(SLICE, slices.number)
         return cls(columns, transactions.columns, sliced, order, slices)
@@ -65,10 +65,17 @@ class CardHistory:
         """These transactions per card, merchant and slice, to store for later batches."""
         return self._summarise(self._rows.where("_card IS NOT NULL"))
 
-    def continuing(self, earlier: DataFrame, own: DataFrame) -> "CardHistory":
-        """The histories as the sequel to ``earlier`` batches, given their ``own`` summaries too."""
-        relevant = earlier.drop(SLICE).join(own.select(*CARD).distinct(), CARD, "left_semi")
-        return replace(self, _stored_summaries=own.unionByName(relevant, allowMissingColumns=True))
+    def continuing(
+        self, own: DataFrame, at_merchants: DataFrame, anywhere: DataFrame
+    ) -> "CardHistory":
+        """The histories as the sequel to earlier batches, given their ``own`` summaries too.
+
+        ``at_merchants`` summarises the earlier payments per card and merchant, and ``anywhere``
+        all of each card's, in one row or in several. Both need only cover what this batch touches.
+        """
+        earlier = [summaries.drop(SLICE) for summaries in (at_merchants, anywhere)]
+        both = tuple(own.unionByName(rows, allowMissingColumns=True) for rows in earlier)
+        return replace(self, _summaries=both)
 
     def context(self, keep: Sequence[str]) -> DataFrame:
         """One row per transaction with these columns, from a single shuffle of the transactions.
@@ -88,11 +95,11 @@ class CardHistory:
         rows = self._rows.withColumns(
             {"_row": F.struct(*keep), "_role": F.lit(TRANSACTION), "_later_payments": F.lit(0)}
         ).drop(*self.input_columns)
-        summaries = self._stored_summaries
+        summaries = self._summaries
         if summaries is None and self._slices.cuts:
-            summaries = materialize(self._summarise(self._rows.where(self._slices.is_cut)))
+            summaries = [materialize(self._summarise(self._rows.where(self._slices.is_cut)))] * 2
         if summaries is not None:
-            rows = rows.unionByName(self._carried_in(summaries), allowMissingColumns=True)
+            rows = rows.unionByName(self._carried_in(*summaries), allowMissingColumns=True)
 
         order = f"ORDER BY _role, {', '.join(self._order)}"
         of_card = f"PARTITION BY _card, {SLICE} {order}"
@@ -123,14 +130,14 @@ class CardHistory:
             *[F.expr(f"max_by({name}, {position}) AS {name}") for name in LAST_PAYMENT],
         ]
 
-    def _carried_in(self, summaries: DataFrame) -> DataFrame:
+    def _carried_in(self, of_visits: DataFrame, of_cards: DataFrame) -> DataFrame:
         """For each summarised slice, the summaries of all that came before it.
 
         These windows see one row per slice, however many payments a card has. Summaries of earlier
         batches have no slice number.
         """
         order = f"ORDER BY {', '.join(self._order)}"
-        at_merchant = _accumulate(summaries, f"PARTITION BY _card, _merchant {order}").selectExpr(
+        at_merchant = _accumulate(of_visits, f"PARTITION BY _card, _merchant {order}").selectExpr(
             *CARD_AND_MERCHANT,
             SLICE,
             f"{MERCHANT_SUMMARY} AS _role",
@@ -140,7 +147,7 @@ class CardHistory:
         of_card = f"PARTITION BY _card {order}"
         so_far = f"sum(_payments) OVER ({of_card})"
         anywhere = (
-            summaries.groupBy(*CARD, SLICE)
+            of_cards.groupBy(*CARD, SLICE)
             .agg(*self._payment_totals())
             .selectExpr(
                 *CARD,
@@ -155,29 +162,13 @@ class CardHistory:
         return carried.where(f"{SLICE} IS NOT NULL AND (_payments > 0 OR _later_payments > 0)")
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Merge the summaries of consecutive batches into one per card and merchant."""
-    window = "PARTITION BY _card, _merchant ORDER BY _key"
-    return (
-        _accumulate(summaries, window)
-        .selectExpr("*", f"lead(_key) OVER ({window}) IS NULL AS _is_last")
-        .where("_is_last")
-        .selectExpr(
-            *CARD_AND_MERCHANT,
-            SLICE,
-            "_visit_number AS _payments",
-            *LAST_PAYMENT,
-            *[f"{name}_so_far AS {name}" for name in AMOUNT_MOMENTS],
-        )
-    )
-
-
 def card_totals(summaries: DataFrame, card: str, total: str) -> DataFrame:
     """Each card's number of payments, under the given column names."""
     return summaries.groupBy(F.col("_card").alias(card)).agg(F.sum("_payments").alias(total))
 
 
-def _as_summaries(transactions: DataFrame, columns: TransactionColumns) -> DataFrame:
+def as_summaries(transactions: DataFrame, columns: TransactionColumns) -> DataFrame:
+    """The transactions with the columns that make each a summary of itself."""
     amount = finite(columns.amount)
     return transactions.withColumns(
         {

@@ -25,8 +25,8 @@ BATCH_FILES = 1_000
 def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One answer per scoring request from the saved linear model."""
     folder = output_dir or new_folder(spark, "answers")
-    requests, model = _stream(spark, data_dir, SCORE_REQUESTS), load_linear_model(spark, data_dir)
-    scoring.start_scoring(requests, folder, model).awaitTermination()
+    requests = table_stream(spark, data_dir, SCORE_REQUESTS)
+    scoring.start_scoring(requests, folder, load_linear_model(spark, data_dir)).awaitTermination()
     return scoring.read_answers(spark, folder)
 
 
@@ -56,7 +56,7 @@ def stream_raw_decisions(
 def stream_woe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every merchant's class counts and weight of evidence over all transactions so far."""
     folder = output_dir or new_folder(spark, "live_encoding")
-    monitors.start_woe(_stream(spark, data_dir, TRANSACTIONS), folder).awaitTermination()
+    monitors.start_woe(table_stream(spark, data_dir, TRANSACTIONS), folder).awaitTermination()
     return monitors.read_woe(spark, folder)
 
 
@@ -65,7 +65,7 @@ def stream_daily_decisions(
 ) -> DataFrame:
     """Each model's acceptance, chargebacks and money per UTC day."""
     folder = output_dir or new_folder(spark, "daily_decisions")
-    scores = _stream(spark, data_dir, MODEL_SCORES)
+    scores = table_stream(spark, data_dir, MODEL_SCORES)
     monitors.start_daily_decisions(scores, folder).awaitTermination()
     return monitors.read_daily_decisions(spark, folder)
 
@@ -77,5 +77,5 @@ def _encoding_fitted_once(spark: SparkSession, data_dir: str, folder: str) -> Da
     return load_woe(spark, join(folder, ENCODING), DEFAULT_COLUMNS.merchant)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_stream(spark, table.path(data_dir), table.schema, maxFilesPerTrigger=BATCH_FILES)

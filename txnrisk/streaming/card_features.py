@@ -1,8 +1,9 @@
 """History features and decisions on a stream of raw transactions.
 
-Each micro-batch must hold higher keys than all before it. It goes through the same operators as a
-table does, continuing from the stored card summaries. Unlike per-key state, that lets a very busy
-card be spread over many tasks, and leaves one definition of the features for training and serving.
+Each micro-batch must hold higher keys than all before it. The stream's keyed state supplies what
+the batch's cards did earlier, and the batch then goes through the same operators as a table does.
+That spreads a very busy card over many tasks, and leaves one definition of the features for
+training and serving.
 """
 
 from collections.abc import Callable
@@ -14,15 +15,20 @@ from pyspark.sql.types import StructType
 
 from txnrisk.columns import DEFAULT_COLUMNS, SCORE, TransactionColumns
 from txnrisk.functions.labels import DEFAULT_CUT, decision
-from txnrisk.jobs.feature_table import FeatureTable
-from txnrisk.models.fitted import FittedModel
+from txnrisk.models.fitted import Scorer
+from txnrisk.operators.card_history import CardHistory
+from txnrisk.operators.features import history_features
 from txnrisk.operators.splits import ordered_batches
 from txnrisk.operators.woe import woe_encoder
-from txnrisk.sources.batch_log import BatchLog
+from txnrisk.sources.batches import finished_batches, has_batch, read_batches, write_batch
 from txnrisk.sources.files import join
+from txnrisk.sources.formats import require_columns
+from txnrisk.sources.workspace import materialize, scratch_scope
+from txnrisk.streaming.card_state import earlier_summaries
 from txnrisk.streaming.runner import read_stream, start
 
 INBOX = "inbox"
+RESULTS = "results"
 BACKFILL_BATCHES = 3
 
 
@@ -33,32 +39,36 @@ def start_card_features(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each arriving transaction's key, card and features to the table in ``folder``."""
-    table = FeatureTable(transactions.sparkSession, folder, columns)
-    return start(transactions, "append", lambda batch, _: table.add(batch), folder, interval)
+
+    def features(history: CardHistory, _: DataFrame) -> DataFrame:
+        return history_features(history, keep=[columns.key, columns.card], look_ahead=False)
+
+    return _start_with_histories(transactions, features, folder, columns, interval)
 
 
 def start_decisions(
     transactions: DataFrame,
     folder: str,
-    encoding: DataFrame,
-    model: FittedModel,
+    encoding: DataFrame | None,
+    model: Scorer,
     cut: float = DEFAULT_CUT,
     columns: TransactionColumns = DEFAULT_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving transaction's key, score and decision to the table in ``folder``."""
-    encoder = woe_encoder(encoding, columns.merchant)
-    table = FeatureTable(transactions.sparkSession, folder, columns)
-    raw_features = [name for name in model.features if name in transactions.columns]
+    """Append each arriving transaction's key, score and decision to the table in ``folder``.
 
-    def store(batch: DataFrame, _: int) -> None:
-        def to_decisions(featured: DataFrame) -> DataFrame:
-            scored = model.score(encoder.attach_to(featured, source=batch))
-            return scored.select(columns.key, SCORE, decision(SCORE, cut).alias("decision"))
+    A model that encodes merchants itself needs no ``encoding``.
+    """
+    encoder = None if encoding is None else woe_encoder(encoding, columns.merchant)
+    raw_features = [name for name in model.features if name in transactions.columns]
+    keep = list(dict.fromkeys([columns.key, columns.merchant, *raw_features]))
 
-        table.add(batch, [columns.merchant, *raw_features], to_decisions)
+    def decisions(history: CardHistory, batch: DataFrame) -> DataFrame:
+        featured = history_features(history, keep=keep, look_ahead=False)
+        scored = model.score(encoder.attach_to(featured, source=batch) if encoder else featured)
+        return scored.select(columns.key, SCORE, decision(SCORE, cut).alias("decision"))
 
-    return start(transactions, "append", store, folder, interval)
+    return _start_with_histories(transactions, decisions, folder, columns, interval)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -68,7 +78,7 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """All that either of the two streams has stored in ``folder`` so far."""
-    return FeatureTable(spark, folder).read()
+    return read_batches(spark, join(folder, RESULTS))
 
 
 def backfill(
@@ -81,16 +91,50 @@ def backfill(
     """Run a stored table through one of the streams in key order, and return the results.
 
     This gives the cards their histories before the stream goes live on the same ``inbox`` folder.
-    A second call delivers only the rows beyond those already delivered.
+    A stream takes whole files and a table's files need not be in key order, so each range of keys
+    is delivered as files of its own. A second call delivers only the rows beyond those.
     """
-    spark, schema = transactions.sparkSession, transactions.schema
-    inbox = BatchLog(spark, join(folder, INBOX))
-    delivered = inbox.last_batch() or 0
-    highest = inbox.read("rows").agg(F.max(key)).first()[0] if delivered else None
+    spark, schema, inbox = transactions.sparkSession, transactions.schema, join(folder, INBOX)
+    delivered = finished_batches(spark, inbox)
+    highest = read_batches(spark, inbox).agg(F.max(key)).first()[0] if delivered else None
     if highest is not None:
         transactions = transactions.where(F.col(key) > highest)
-    for number, batch in enumerate(ordered_batches(transactions, key, batches), delivered + 1):
-        inbox.write(number, "rows", batch)
-        inbox.finish(number)
+    for number, batch in enumerate(ordered_batches(transactions, key, batches), len(delivered)):
+        write_batch(batch, inbox, number)
         start_query(read_inbox(spark, folder, schema), folder).awaitTermination()
     return read_results(spark, folder)
+
+
+def _start_with_histories(
+    transactions: DataFrame,
+    results_of: Callable[[CardHistory, DataFrame], DataFrame],
+    folder: str,
+    columns: TransactionColumns,
+    interval: str | None,
+) -> StreamingQuery:
+    """Store what ``results_of`` makes of each batch's histories and rows.
+
+    After a stop, Spark repeats the batch from the state before it, and it replaces its own results.
+    """
+    spark, results = transactions.sparkSession, join(folder, RESULTS)
+    require_columns(transactions, set(columns.required) - {columns.label})
+
+    def store(rows_and_summaries: DataFrame, number: int) -> None:
+        if has_batch(spark, results, number + 1):
+            raise RuntimeError(f"The checkpoint in {str(folder)!r} is older than the results")
+        with scratch_scope():
+            # Stored, because every further read would take the batch through the state again.
+            both = materialize(rows_and_summaries)
+            batch = both.where("_earlier IS NULL").drop("_earlier")
+            earlier = both.where("_earlier IS NOT NULL").select("_earlier.*")
+            history = CardHistory.of(batch, columns)
+            history = history.continuing(
+                materialize(history.summaries()),
+                at_merchants=earlier.where("_merchant IS NOT NULL"),
+                anywhere=earlier.where("_merchant IS NULL"),
+            )
+            write_batch(results_of(history, batch), results, number)
+
+    summaries = earlier_summaries(transactions, columns).select(F.struct("*").alias("_earlier"))
+    stream = transactions.unionByName(summaries, allowMissingColumns=True)
+    return start(spark, stream.writeStream.foreachBatch(store), folder, interval)

@@ -7,21 +7,25 @@ one row per merchant, or per model and day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txnrisk.columns import DEFAULT_COLUMNS, TransactionColumns
 from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.functions.times import utc_day
 from txnrisk.operators.cuts import FRAUD_LIMIT
 from txnrisk.operators.decisions import decision_totals
-from txnrisk.operators.upsert import latest_per_key
 from txnrisk.operators.woe import class_counts, load_woe, save_woe, with_woe
-from txnrisk.sources.batch_log import BatchLog
-from txnrisk.sources.files import join
+from txnrisk.sources.files import Location, join
 from txnrisk.sources.workspace import ScratchTable
-from txnrisk.streaming.runner import append_once, start, store_once
+from txnrisk.streaming.runner import start
 
 ENCODINGS = ("merchant_woe_a.json", "merchant_woe_b.json")
-MODEL_AND_DAY = ["model_name", "score_day"]
+CURRENT_ENCODING = "current_encoding.txt"
+DAYS = "days"
+DAY_SCHEMA = """
+    model_name string, score_day date, row_count bigint, accepted_count bigint,
+    rejected_count bigint, chargeback_rate double, amount_lossed double, amount_saved double,
+    over_limit boolean"""
 
 
 def start_woe(
@@ -33,30 +37,30 @@ def start_woe(
     """Keep the saved encoding current.
 
     New totals move every weight, so each batch saves the whole encoding. Batches take turns between
-    two folders, and readers use that of the last finished batch.
+    two folders, and a small file names the one that was finished last.
     """
-    log = BatchLog(transactions.sparkSession, folder)
+    spark = transactions.sparkSession
 
     def store(counts: DataFrame, number: int) -> None:
-        def write() -> None:
-            # The counts are read twice, and computing them again would update the state again.
-            with ScratchTable(counts) as stored:
-                save_woe(with_woe(stored), join(folder, ENCODINGS[number % 2]))
-
-        store_once(log, number, counts, write)
+        name = ENCODINGS[number % 2]
+        # The counts are read twice, and computing them again would update the state again.
+        with ScratchTable(counts) as stored:
+            save_woe(with_woe(stored), join(folder, name))
+        Location(spark, join(folder, CURRENT_ENCODING)).write_text(name)
 
     counts = class_counts(transactions, [columns.merchant], columns.label)
-    return start(counts, "complete", store, folder, interval)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(store)
+    return start(spark, writer, folder, interval)
 
 
 def read_woe(
     spark: SparkSession, folder: str, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """The latest complete encoding. It stays in place until two more batches have come."""
-    last = BatchLog(spark, folder).last_batch()
-    if last is None:
+    current = Location(spark, join(folder, CURRENT_ENCODING))
+    if not current.exists() or (name := current.read_text()) not in ENCODINGS:
         raise FileNotFoundError(f"No finished batch in {str(folder)!r}")
-    return load_woe(spark, join(folder, ENCODINGS[last % 2]), columns.merchant)
+    return load_woe(spark, join(folder, name), columns.merchant)
 
 
 def start_daily_decisions(
@@ -66,24 +70,27 @@ def start_daily_decisions(
     fraud_limit: float = FRAUD_LIMIT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the totals of each model and UTC day that a batch changes."""
-    days = scores.withColumn("score_day", utc_day("scored_at"))
-    log = _daily_log(scores.sparkSession, folder)
+    """Upsert the totals of each model and UTC day that a batch changes.
 
-    def store(changed: DataFrame, number: int) -> None:
-        append_once(log, number, "days", changed.withColumn("batch_no", F.lit(number).cast("long")))
+    The table has a partition per day and model, and a batch overwrites only those that it changed.
+    The totals come from the stream's state, so a repeated batch writes the same rows again.
+    """
 
-    totals = decision_totals(days, MODEL_AND_DAY, cut, fraud_limit)
-    return start(totals, "update", store, folder, interval)
+    def upsert(changed: DataFrame, _: int) -> None:
+        # Not every model name makes a valid folder name.
+        writer = changed.withColumn("model_hash", F.xxhash64("model_name")).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("score_day", "model_hash").parquet(join(folder, DAYS))
 
+    writer = _daily_totals(scores, cut, fraud_limit).writeStream.outputMode("update")
+    return start(scores.sparkSession, writer.foreachBatch(upsert), folder, interval)
 
-def read_daily_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_days(_daily_log(spark, folder).read("days")).drop("batch_no")
 
-
-def _daily_log(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, folder, {"days": _latest_days})
+def read_daily_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    days = spark.read.schema(f"{DAY_SCHEMA}, model_hash bigint").parquet(join(folder, DAYS))
+    return days.select(*StructType.fromDDL(DAY_SCHEMA).names)
 
 
-def _latest_days(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, MODEL_AND_DAY, "batch_no")
+def _daily_totals(scores: DataFrame, cut: float, fraud_limit: float) -> DataFrame:
+    days = scores.withColumn("score_day", utc_day("scored_at"))
+    return decision_totals(days, ["model_name", "score_day"], cut, fraud_limit)

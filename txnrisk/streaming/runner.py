@@ -1,16 +1,19 @@
 """Reading folders as streams and starting streaming queries."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from txnrisk.sources.batch_log import BatchLog
 from txnrisk.sources.files import Location, join
 
+CHECKPOINT = "_checkpoint"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State here never expires, so it is kept on disk, and a batch saves only the keys that it changed.
+STATE_DEFAULTS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
@@ -24,48 +27,21 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, **options) -
 
 
 def start(
-    stream: DataFrame,
-    output_mode: str,
-    store_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None = None,
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start or resume a query whose checkpoint lies in ``folder``.
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends when it has
-    caught up. After a failure Spark repeats the last batch, which ``store_batch`` must tolerate.
-    State here never expires, so it is kept on disk unless the session names another store.
+    caught up. The session's own state settings, where it has any, go before the defaults here.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", join(folder, "_checkpoint"))
-        .trigger(**trigger)
-    )
-    settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE, None):
-        return writer.start()
+    writer = writer.option("checkpointLocation", join(folder, CHECKPOINT)).trigger(**trigger)
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
     # A query copies the settings as it starts, so the caller's session can be left as it was.
-    settings.set(STATE_STORE, ROCKS_DB)
     try:
+        for name in unset:
+            spark.conf.set(name, STATE_DEFAULTS[name])
         return writer.start()
     finally:
-        settings.unset(STATE_STORE)
-
-
-def store_once(log: BatchLog, number: int, rows: DataFrame, write: Callable[[], object]) -> None:
-    """Write a micro-batch and mark it as finished, unless an earlier attempt already did."""
-    last = log.last_batch()
-    if last is None or number > last:
-        write()
-        log.finish(number)
-    elif number == last:
-        # Spark's own state advances only if the repeated batch is computed.
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        raise RuntimeError(f"The checkpoint in {log.folder!r} is older than the results beside it")
-
-
-def append_once(log: BatchLog, number: int, name: str, rows: DataFrame) -> None:
-    store_once(log, number, rows, lambda: log.write(number, name, rows))
+        for name in unset:
+            spark.conf.unset(name)

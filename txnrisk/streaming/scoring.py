@@ -1,7 +1,8 @@
 """The scoring service as a stream: JSON requests in, one answer per request out."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.columns import SCORE
 from txnrisk.functions.expressions import evaluated_once
 from txnrisk.functions.labels import DEFAULT_CUT, decision
-from txnrisk.functions.numbers import is_constant
-from txnrisk.models.fitted import FittedModel
-from txnrisk.sources.batch_log import BatchLog, compacted
-from txnrisk.streaming.runner import append_once, start
+from txnrisk.models.fitted import Scorer
+from txnrisk.sources.files import join
+from txnrisk.streaming.runner import start
+
+ANSWERS = "answers"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -42,46 +44,50 @@ def parse_payload(payload: Column, features: Sequence[str]) -> Column:
     return evaluated_once(parsed, sole_object)
 
 
-def score_requests(requests: DataFrame, model: FittedModel) -> DataFrame:
-    """Each request's ``score``, which is null for an invalid payload."""
+def score_requests(requests: DataFrame, model: Scorer) -> DataFrame:
+    """Each request's ``score``, which is null for an invalid payload. Works on a stream too.
+
+    A request that is delivered more than once gives one row. A stream remembers every
+    ``request_id`` for that, so a redelivery is recognised however late it comes.
+    """
     features = F.explode(F.array(parse_payload(F.col("payload"), model.features)))
-    parsed = requests.select("request_id", features.alias("_features")).select("*", "_features.*")
-    score = F.when(F.col("_features").isNotNull(), model.probability())
-    return parsed.select("request_id", score.alias(SCORE))
+    parsed = requests.select("request_id", features.alias("_features")).select(
+        "request_id", F.col("_features").isNotNull().alias("_is_valid"), "_features.*"
+    )
+    score = F.when(F.col("_is_valid"), F.col(SCORE)).alias(SCORE)
+    scored = model.score(parsed).select("request_id", score)
+    return scored.mapInArrow(_thin_out_copies, scored.schema).dropDuplicates(["request_id"])
 
 
 def start_scoring(
     requests: DataFrame,
     folder: str,
-    model: FittedModel,
+    model: Scorer,
     cut: float = DEFAULT_CUT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer every ``request_id`` exactly once, however late or often it is delivered.
+    """Answer every ``request_id`` exactly once, with any fitted model whose features are numbers.
 
-    The state remembers the times of the first and last batch that held each request, and never
-    expires. Unlike ``dropDuplicates``, this aggregate merges a storm of redeliveries before they
-    are shuffled.
+    The answers go through Spark's Parquet file sink, whose log lists a batch's files only once they
+    are complete. So a stop at any moment loses no answer and repeats none.
     """
-    seen = (
-        score_requests(requests, model)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("request_id")
-        .agg(F.max(SCORE).alias(SCORE), is_constant("batch_time").alias("is_new"))
-    )
-    answers = seen.where("is_new").select(
+    answers = score_requests(requests, model).select(
         "request_id",
         F.when(F.col(SCORE).isNull(), "invalid").otherwise("scored").alias("status"),
         SCORE,
         decision(SCORE, cut).alias("decision"),
     )
-    log = BatchLog(requests.sparkSession, folder, {"answers": compacted})
+    writer = answers.writeStream.format("parquet").option("path", join(folder, ANSWERS))
+    return start(requests.sparkSession, writer, folder, interval)
 
-    def store(batch: DataFrame, number: int) -> None:
-        append_once(log, number, "answers", batch)
 
-    return start(answers, "update", store, folder, interval)
+def read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of all committed batches."""
+    return spark.read.parquet(join(folder, ANSWERS))
 
 
-def read_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return BatchLog(spark, folder).read("answers")
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream shuffles duplicates before it drops them, so a storm of them is thinned out here."""
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
