@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from txnrisk.functions.boxes import Boxes
-from txnrisk.operators.neighbours import NEAREST_CELLS, nearest_neighbours
+from txnrisk.operators import neighbours
+from txnrisk.operators.neighbours import nearest_neighbours, search_neighbours
 from txnrisk.sources.formats import small_table
 
 draw = np.random.default_rng(5)
@@ -44,25 +46,40 @@ def test_boxes_are_evenly_filled_and_a_small_ball_reaches_few():
     assert len(points) <= visits < 1.1 * len(points)
 
 
-@pytest.mark.parametrize("size", [2**18, 2**22])
-def test_a_fixed_number_of_cells_holds_nearly_all_neighbours_of_equally_scaled_points(size):
-    points = np.random.default_rng(2).standard_normal((size, 14), dtype=np.float32)
-    cells, askers, squares = Boxes(points[::128], 32), points[:40], (points**2).sum(axis=1)
-    asker, visited = cells.reached(askers, np.full(len(askers), np.inf), NEAREST_CELLS)
-    assert len(visited) == NEAREST_CELLS * len(askers)
+@pytest.mark.parametrize("min_recall", [0.4, 0.9, None], ids=["rough", "close", "exact"])
+def test_the_search_widens_as_far_as_its_recall_needs_and_visits_no_cell_twice(
+    spark, monkeypatch, min_recall
+):
+    points = np.random.default_rng(3).normal(size=(3_000, 14))
+    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    visit, visits = neighbours._Cells.visit, []
+
+    def recording(cells, askers, visitors):
+        visits.append(neighbours._by_region(askers).select("id", "cells").toPandas())
+        return visit(cells, askers, visitors)
 
-    def found(own):
-        nearest = np.setdiff1d(np.argpartition(squares - 2 * (points @ askers[own]), 6)[:6], own)
-        return np.isin(cells.home(points[nearest]), visited[asker == own])
+    monkeypatch.setattr(neighbours._Cells, "visit", recording)
+    monkeypatch.setattr(neighbours, "AUDITED_POINTS", 400)
+    settings = {"exact": False, "min_recall": min_recall} if min_recall else {}
+    search = search_neighbours(table, cell_points=8, **settings)
 
-    assert np.mean([found(own) for own in range(len(askers))]) > 0.9
+    found, squares = search.pairs.toPandas(), (points**2).sum(axis=1)
+    apart = np.sqrt(np.abs(squares[:, None] + squares - 2 * points @ points.T))
+    recall = (found.distance <= np.sort(apart)[found.id, 5] + 1e-9).mean()
+    assert len(found) == 5 * len(points)
+    assert np.allclose(found.distance, apart[found.id, found.neighbour_id])
+    assert recall >= (min_recall or 1) and search.recall == pytest.approx(recall, abs=0.04)
+    if min_recall == 0.4:
+        assert recall < 0.9
+    if not min_recall:
+        shuffled = pd.concat(visits)
+        cells = shuffled.explode("cells")
+        assert not cells.duplicated().any() and len(cells) > 3 * len(shuffled)
 
 
-def test_a_bounded_search_gives_every_point_neighbours_at_their_true_distances(spark):
-    points = np.random.default_rng(3).normal(size=(2_000, 14))
+def test_a_busy_region_is_searched_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 100)
+    points = CLOUDS["half are copies"]
     table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
-    found = nearest_neighbours(table, cell_points=16, exact=False).toPandas()
-    apart = np.linalg.norm(points[:, None] - points, axis=2)
-    assert len(found) == 5 * len(points)
-    assert list(found.distance) == pytest.approx(apart[found.id, found.neighbour_id])
-    assert (found.distance <= np.sort(apart)[found.id, 5] + 1e-9).mean() > 0.9
+    found = nearest_neighbours(table, cell_points=50).collect()
+    assert sorted(found) == sorted(by_trying_all_pairs(range(len(points)), points))

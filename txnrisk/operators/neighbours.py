@@ -1,14 +1,21 @@
 """Nearest neighbours of every row, without comparing all pairs.
 
-Space is divided into cells of similar population, and Spark shuffles the points by cell. A point
-first finds the nearest in its own cell. That gives a radius in which its true neighbours must lie,
-and it then visits the nearest cells within that radius, a fixed number at most. For an exact
-result, points that had more cells in reach visit those too, with the radius that is left by then.
+Space is divided into cells of similar population. A point first finds the nearest in its own cell,
+which gives a radius in which its true neighbours must lie. Then the search widens in rounds: the
+point visits the nearest cells within its radius that it has not seen yet, and the radius shrinks.
+Adjacent cells form a region that one task searches, so a point is shuffled once per region and not
+once per cell.
 
-A sample, chosen by a hash of the ids, places the cell walls.
+When no point has a cell left in reach, the result is exact. An approximate search ends earlier, as
+soon as its recall, measured against the exact neighbours of a random sample, is high enough.
+Another sample places the cell walls. Both are chosen by a hash of the ids.
 """
 
 import math
+from collections import Counter
+from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,128 +32,233 @@ from txnrisk.sources.workspace import materialize
 NEIGHBOURS = 5
 
 CELL_POINTS = 4_096
-MIN_CELLS = 4
 MAX_CELLS = 32_768
 SAMPLES_PER_CELL = 32
+CELLS_PER_REGION = 8
+VISITORS_PER_TASK = 32_768
 
-NEAREST_CELLS = 64
-VISITORS_PER_TASK = 16_384
+# The cells that a point may have seen after the first widening, and their growth per round.
+FIRST_CELLS = 16
+WIDENING = 4
 
+# The share of true neighbours must exceed MIN_RECALL by so many standard errors of its measurement.
+MIN_RECALL = 0.95
+AUDITED_POINTS = 2_000
+STANDARD_ERRORS = 3
 
-def nearest_neighbours(
+_GROUP = ("region", "share")
+_BEST = "array<struct<distance: double, neighbour_id: bigint>>"
+
+
+class NeighbourSearch(NamedTuple):
+    """The ``pairs`` found, and the measured share of true ones, which is 1 for an exact result."""
+
+    pairs: DataFrame
+    recall: float
+
+
+def nearest_neighbours(points: DataFrame, neighbours: int = NEIGHBOURS, **settings) -> DataFrame:
+    """For each point, its nearest other points by Euclidean distance, or all if there are fewer.
+
+    ``points`` has a unique whole-number ``id`` and a ``vector`` of finite doubles. The result has
+    ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``; ties go to the lower id.
+    Takes the settings of ``search_neighbours``.
+    """
+    return search_neighbours(points, neighbours, **settings).pairs
+
+
+def search_neighbours(
     points: DataFrame,
     neighbours: int = NEIGHBOURS,
     point_count: int | None = None,
     cell_points: int = CELL_POINTS,
     exact: bool = True,
-) -> DataFrame:
-    """For each point, its nearest other points by Euclidean distance, or all if there are fewer.
-
-    ``points`` has a unique whole-number ``id`` and a ``vector`` of finite doubles. The result has
-    ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``; ties go to the lower id.
+    min_recall: float = MIN_RECALL,
+) -> NeighbourSearch:
+    """Widen the search until it is exact or, unless ``exact``, has reached ``min_recall``.
 
-    Unless ``exact``, no point visits more than ``NEAREST_CELLS`` cells. The work per point is then
-    bounded at every size. With 14 equally scaled features and 8 million points, 3 in 100 neighbours
-    are then not the very nearest; with fewer points or unequal scales, hardly any.
+    A neighbour counts as true if it is no farther away than the last of the exact ones.
     """
     points = points.selectExpr("bigint(id) AS id", "vector")
     point_count = points.count() if point_count is None else point_count
-    cell_points = max(1, min(cell_points, point_count // MIN_CELLS), point_count // MAX_CELLS)
-    search = _CellSearch(points, neighbours, cell_points)
-    found = search.visit(search.homed)
-    if exact and search.cell_count > NEAREST_CELLS:
-        found = materialize(found)
-        both = found.union(search.visit(search.unfinished(found)))
-        found = search.closest(both.drop("neighbour_rank").distinct())
-    return found
+    cells = _Cells(points, neighbours, point_count, max(cell_points, point_count // MAX_CELLS))
+    askers, finished, true_radii = cells.search_at_home(), [], None
+
+    seen = 1
+    while seen < cells.count:
+        seen = max(FIRST_CELLS, seen * WIDENING)
+        askers = materialize(cells.with_next_cells(askers, seen))
+        if not (visitors := cells.count_visitors(askers)):
+            break
+        # Where this round completes the search anyway, measuring would save little.
+        if not exact and (true_radii is not None or seen < cells.count):
+            audited = random_fraction("id", 0, "audit") < AUDITED_POINTS / point_count
+            if true_radii is None:
+                true_radii = cells.true_radii(askers.where(audited))
+            pairs = _pairs([*finished, askers])
+            recall, margin = _recall(pairs.where(audited), true_radii, neighbours)
+            if recall - margin >= min_recall and cells.all_have_neighbours(askers):
+                return NeighbourSearch(pairs, recall)
+        finished.append(askers.where(F.size("cells") == 0))
+        askers = cells.visit(askers.where(F.size("cells") > 0), visitors)
+    return NeighbourSearch(_pairs([*finished, askers]), 1.0)
 
 
-class _CellSearch:
-    """``homed`` has each point's ``cell``, its ``radius`` there and the ``cells`` to visit."""
+class _Cells:
+    """The points by cell.
 
-    def __init__(self, points: DataFrame, neighbours: int, cell_points: int):
+    An *asker* is a point's ``id`` and ``vector`` with its ``best`` neighbours so far, the cells
+    that it has ``visited``, and before a visit the ``cells`` to go to.
+    """
+
+    def __init__(self, points: DataFrame, neighbours: int, point_count: int, cell_points: int):
         self._neighbours = neighbours
         per_cell = min(SAMPLES_PER_CELL, cell_points)
-        sample = points.where(random_fraction("id", 0, "walls") < per_cell / cell_points).toArrow()
-        vectors = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else np.zeros((0, 1))
+        vectors = np.zeros((0, 1))
+        if point_count > cell_points:
+            is_sampled = random_fraction("id", 0, "walls") < per_cell / cell_points
+            if sample := points.where(is_sampled).toArrow():
+                vectors = to_matrix(sample.sort_by("id")["vector"])
         boxes = Boxes(vectors, per_cell)
-        self.cell_count = len(boxes.members)
-        self._boxes = cells = Shared(points.sparkSession, boxes)
+        self.count = len(boxes.members)
+        self._sizes = [len(members) * cell_points / per_cell for members in boxes.members]
+        self._boxes = shared = Shared(points.sparkSession, boxes)
 
         @F.arrow_udf("bigint")
         def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(cells.value.home(to_matrix(vectors)))
-
-        def search_at_home(cell: pa.Table) -> pa.Table:
-            vectors, everywhere = to_matrix(cell["vector"]), np.full(len(cell), np.inf)
-            # One more than asked for is searched, since a point finds itself too.
-            ids, wanted = cell["id"].to_numpy(), neighbours + 1
-            radii = nearest(vectors, ids, vectors, wanted, everywhere)[0][:, -1]
-            in_reach = _cells_in_reach(cells.value, vectors, radii, NEAREST_CELLS)
-            homed = cell.drop_columns("share").append_column("radius", pa.array(radii))
-            return homed.append_column("cells", in_reach)
-
-        # No wall parts copies of a point, so a cell crowded with them is dealt in shares.
-        shares = _per_cell([math.ceil(len(members) / per_cell) for members in boxes.members])
-        dealt = points.withColumn("cell", home_cell("vector")).withColumn("share", _share(shares))
-        schema = "id bigint, vector array<double>, cell bigint, radius double, cells array<bigint>"
-        searched = dealt.groupBy("cell", "share").applyInArrow(search_at_home, schema)
-        self.homed = materialize(searched)
-
-    def visit(self, askers: DataFrame) -> DataFrame:
-        """The askers' nearest neighbours in their ``cells``. Busy cells are dealt in shares."""
-        wanted = self._neighbours + 1
-
-        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            ids, radii = visitors["id"].to_numpy(), visitors["radius"].to_numpy()
-            distances, found = np.zeros((len(ids), 0)), np.zeros((len(ids), 0), np.int64)
-            if len(visitors) and len(residents):
-                own, asking = to_matrix(residents["vector"]), to_matrix(visitors["vector"])
-                distances, found = nearest(own, residents["id"].to_numpy(), asking, wanted, radii)
-            real = (found != NO_POINT) & (found != ids[:, None]) & (distances <= radii[:, None])
-            pairs = [ids[real.nonzero()[0]], found[real], distances[real]]
-            return pa.table(pairs, names=["id", "neighbour_id", "distance"])
-
-        visitors = askers.select("id", "vector", "radius", F.explode("cells").alias("cell"))
-        visits = dict(visitors.groupBy("cell").count().collect())
-        shares = _per_cell(
-            [math.ceil(visits.get(cell, 0) / VISITORS_PER_TASK) for cell in range(self.cell_count)]
-        )
+            return pa.array(shared.value.home(to_matrix(vectors)))
+
+        home = home_cell("vector") if self.count > 1 else F.lit(0).cast("long")
+        self._homed = points.withColumn("cells", F.array(home))
         # Of many copies of a point, only the lowest ids can be anyone's neighbours. Spark applies
         # this rank filter before the shuffle too, so the copies never meet in one task.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        residents = self.homed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted)
-        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-        hosts = residents.select("id", "vector", "cell", every_share)
-        candidates = (
-            visitors.withColumn("share", _share(shares))
-            .groupBy("cell", "share")
-            .cogroup(hosts.toDF("id", "vector", "cell", "share").groupBy("cell", "share"))
-            .applyInArrow(search, "id bigint, neighbour_id bigint, distance double")
-        )
-        return self.closest(candidates)
+        residents = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours + 1)
+        residents = residents.select("id", "vector", home.alias("cell"))
+        self._residents = materialize(residents) if self.count > 1 else residents
+
+    def search_at_home(self) -> DataFrame:
+        """All points as askers that have visited their own cell."""
+        visitors = Counter()
+        for cell, size in enumerate(self._sizes):
+            visitors[cell // CELLS_PER_REGION] += size
+        nothing = {"best": F.array().cast(_BEST), "visited": F.array().cast("array<bigint>")}
+        return self.visit(self._homed.withColumns(nothing), visitors)
 
-    def unfinished(self, found: DataFrame) -> DataFrame:
-        """The points that may have left cells out, with all cells within their radius so far."""
-        cells = self._boxes
+    def with_next_cells(self, askers: DataFrame, limit: int | None) -> DataFrame:
+        """Send each asker to those of its ``limit`` nearest cells that are new and in reach."""
+        boxes = self._boxes
 
         @F.arrow_udf("array<bigint>")
         def in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            return _cells_in_reach(cells.value, to_matrix(vectors), radii.to_numpy())
+            return _cells_in_reach(boxes.value, to_matrix(vectors), radii.to_numpy(), limit)
 
-        last = found.where(F.col("neighbour_rank") == self._neighbours)
-        askers = self.homed.where(F.size("cells") == NEAREST_CELLS).join(last, "id", "left")
-        askers = askers.select("id", "vector", F.least("radius", "distance").alias("radius"))
-        return materialize(askers.withColumn("cells", in_reach("vector", "radius")))
+        new = F.array_except(in_reach("vector", self._radius()), "visited")
+        return askers.withColumn("cells", new)
 
-    def closest(self, candidates: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        ranked = candidates.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
-        return ranked.where(F.col("neighbour_rank") <= self._neighbours)
+    def count_visitors(self, askers: DataFrame) -> dict[int, int]:
+        return dict(_by_region(askers).groupBy("region").count().collect())
+
+    def visit(self, askers: DataFrame, visitors: Mapping[int, float]) -> DataFrame:
+        """The askers after searching their ``cells``. A region's many ``visitors`` go in shares."""
+        regions = range(math.ceil(self.count / CELLS_PER_REGION))
+        counts = [math.ceil(visitors.get(at, 0) / VISITORS_PER_TASK) or 1 for at in regions]
+        shares = constant(counts, "array<bigint>")[F.col("region").cast("int")]
+        guests = _by_region(askers.select("id", "vector", self._radius().alias("radius"), "cells"))
+        guests = guests.withColumn("share", F.pmod(F.xxhash64("id"), shares))
+        hosts = (
+            self._residents.withColumn("region", _region(F.col("cell")))
+            .where(F.col("region").isin(list(visitors)))
+            .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        )
+        # A visit is far more work than its bytes suggest, so Spark must not merge the tasks.
+        cores = askers.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, len(visitors)) + int(sum(visitors.values()) / VISITORS_PER_TASK)
+        guests, hosts = (
+            rows.toDF(*rows.columns).repartition(tasks, *_GROUP).groupBy(*_GROUP)
+            for rows in (guests, hosts)
+        )
+        wanted = self._neighbours
+        candidates = guests.cogroup(hosts).applyInArrow(
+            lambda asking, resident: _search_region(asking, resident, wanted),
+            "id bigint, distance double, neighbour_id bigint",
+        )
+        found = F.collect_list(F.struct("distance", "neighbour_id")).alias("found")
+        known = F.concat("best", F.coalesce("found", F.array().cast(_BEST)))
+        return askers.join(candidates.groupBy("id").agg(found), "id", "left").select(
+            "id",
+            "vector",
+            F.slice(F.sort_array(known), 1, wanted).alias("best"),
+            F.concat("visited", "cells").alias("visited"),
+        )
+
+    def true_radii(self, sample: DataFrame) -> dict[int, float]:
+        """For a bounded sample of askers, the exact distance of the last neighbour."""
+        sample = materialize(self.with_next_cells(sample, None))
+        if visitors := self.count_visitors(sample):
+            sample = self.visit(sample, visitors)
+        return dict(sample.select("id", self._radius()).collect())
+
+    def all_have_neighbours(self, askers: DataFrame) -> bool:
+        return askers.where(F.size("best") < self._neighbours).isEmpty()
+
+    def _radius(self) -> Column:
+        return F.coalesce(F.get("best", self._neighbours - 1)["distance"], F.lit(math.inf))
+
+
+def _pairs(askers: list[DataFrame]) -> DataFrame:
+    best = reduce(DataFrame.union, (part.select("id", "best") for part in askers))
+    return best.selectExpr("id", "posexplode(best) AS (place, pair)").selectExpr(
+        "id", "place + 1 AS neighbour_rank", "pair.neighbour_id", "pair.distance"
+    )
+
+
+def _recall(
+    audited: DataFrame, true_radii: Mapping[int, float], neighbours: int
+) -> tuple[float, float]:
+    """The share of true neighbours among the sample's pairs, and the margin of that measurement."""
+    pairs = audited.select("id", "distance").collect()
+    hits = Counter(point for point, distance in pairs if distance <= true_radii[point])
+    shares = np.array([hits[point] / neighbours for point in sorted(true_radii)])
+    return float(shares.mean()), STANDARD_ERRORS * float(shares.std()) / math.sqrt(len(shares))
+
+
+def _region(cell: Column) -> Column:
+    """Cells are numbered along the divisions of space, so those with near numbers are near."""
+    return F.floor(cell / CELLS_PER_REGION)
+
+
+def _by_region(askers: DataFrame) -> DataFrame:
+    """One row per asker and ``region``, with the ``cells`` to visit there."""
+    regions = F.explode_outer(F.array_distinct(F.transform("cells", _region)))
+    here = F.filter("cells", lambda cell: _region(cell) == F.col("region"))
+    visits = askers.withColumn("region", regions).where("region IS NOT NULL")
+    return visits.withColumn("cells", here)
+
+
+def _search_region(guests: pa.Table, hosts: pa.Table, neighbours: int) -> pa.Table:
+    """Each guest's nearest hosts in its cells. One more is searched, as a point finds itself."""
+    ids, radii, wanted = guests["id"].to_numpy(), guests["radius"].to_numpy(), neighbours + 1
+    distances, found = np.full((len(ids), wanted), np.inf), np.full((len(ids), wanted), NO_POINT)
+    if len(guests) and len(hosts):
+        asking, vectors = to_matrix(guests["vector"]), to_matrix(hosts["vector"])
+        host_ids, homes = hosts["id"].to_numpy(), hosts["cell"].to_numpy()
+        visits = guests["cells"].combine_chunks()
+        guest, cells = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+        for cell in np.intersect1d(cells, homes):
+            who, here = guest[cells == cell], homes == cell
+            reach = np.minimum(radii[who], distances[who, -1])
+            apart, near = nearest(vectors[here], host_ids[here], asking[who], wanted, reach)
+            apart, near = np.hstack([distances[who], apart]), np.hstack([found[who], near])
+            best = np.lexsort((near, apart))[:, :wanted]
+            distances[who], found[who] = (np.take_along_axis(x, best, 1) for x in (apart, near))
+    real = (found != NO_POINT) & (found != ids[:, None]) & (distances <= radii[:, None])
+    pairs = [ids[real.nonzero()[0]], distances[real], found[real]]
+    return pa.table(pairs, names=["id", "distance", "neighbour_id"])
 
 
 def _cells_in_reach(
-    cells: Boxes, vectors: np.ndarray, radii: np.ndarray, limit: int | None = None
+    cells: Boxes, vectors: np.ndarray, radii: np.ndarray, limit: int | None
 ) -> pa.Array:
     lists = []
     for start in range(0, len(radii), BLOCK_QUERIES):
@@ -155,11 +267,3 @@ def _cells_in_reach(
         offsets = point.searchsorted(np.arange(len(radii[some]) + 1))
         lists.append(pa.ListArray.from_arrays(offsets, cell))
     return pa.concat_arrays(lists)
-
-
-def _per_cell(shares: list[int]) -> Column:
-    return constant([max(1, count) for count in shares], "array<bigint>")[F.col("cell").cast("int")]
-
-
-def _share(shares: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), shares)

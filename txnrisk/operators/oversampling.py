@@ -1,4 +1,4 @@
-"""SMOTE (Chawla et al., 2002): new minority rows on the lines between near minority rows."""
+"""New minority rows: copies, or by SMOTE (Chawla et al., 2002) points between near ones."""
 
 from collections.abc import Sequence
 
@@ -28,12 +28,13 @@ def synthetic_rows(
     seed: int = DEFAULT_SEED,
     sizes: tuple[int, int] | None = None,
     prefix: str = "",
+    exact: bool = False,
 ) -> DataFrame:
     """As many new rows of the smaller class as it lacks. Features must have no missing values.
 
     Each row lies ``step`` of the way from a random minority row, ``base_id``, to one of its
-    nearest neighbours, ``neighbour_id``; these three names can be given a ``prefix``. The search
-    spends a bounded effort on each row, so in a large table a few neighbours are not the very
+    nearest neighbours, ``neighbour_id``; these three names can be given a ``prefix``. Unless
+    ``exact``, the search for them ends once it has measured that at least 95 in 100 are the very
     nearest. Pass the ``class_sizes`` if they are already known.
     """
     spark = rows.sparkSession
@@ -52,7 +53,7 @@ def synthetic_rows(
         return points.selectExpr(f"id {number}", f"key {name}_key", f"vector {name}").hint(strategy)
 
     lines = (
-        nearest_neighbours(points, neighbours, size, exact=False)
+        nearest_neighbours(points, neighbours, point_count=size, exact=exact)
         .join(end("base", "id"), "id")
         .join(end("neighbour", "neighbour_id"), "neighbour_id")
         .withColumn("line_no", F.col("id") * neighbours + F.col("neighbour_rank") - 1)
@@ -73,6 +74,33 @@ def synthetic_rows(
     )
 
 
+def copied_rows(
+    rows: DataFrame,
+    features: Sequence[str],
+    key: str,
+    label: str = LABEL,
+    seed: int = DEFAULT_SEED,
+    sizes: tuple[int, int] | None = None,
+) -> DataFrame:
+    """As many random copies of the smaller class's rows as it lacks, each with a ``_copy_no``."""
+    spark = rows.sparkSession
+    sizes = sizes or class_sizes(rows, label)
+    minority, size, lacking = int(sizes[1] <= sizes[0]), min(sizes), max(sizes) - min(sizes)
+    if not size:
+        raise ValueError("Oversampling needs rows of each class")
+
+    points = _numbered_points(rows.where(F.col(label) == minority), features, key, label, size)
+    strategy = "broadcast" if fits_broadcast(spark, size * 8 * (len(features) + 6)) else "merge"
+    draws = spark.range(0, lacking, 1, partitions_for(spark, lacking)).select(
+        random_index("id", size, seed, "copy").alias("id"), F.col("id").alias("copy_no")
+    )
+    return draws.join(points.hint(strategy), "id").selectExpr(
+        "string(copy_no) AS _copy_no",
+        *[f"vector[{place}] AS `{name}`" for place, name in enumerate(features)],
+        f"{minority} AS `{label}`",
+    )
+
+
 def balanced_rows(rows: DataFrame, synthetic: DataFrame, label: str = LABEL) -> DataFrame:
     """The labelled rows followed by the synthetic ones; each kind lacks the other's own columns."""
     return rows.where(is_labelled(label)).unionByName(synthetic, allowMissingColumns=True)

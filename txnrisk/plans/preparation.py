@@ -47,10 +47,15 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(points).withColumnRenamed("id", "row_id")
 
 
-def smote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a set with equally large classes, and return the synthetic rows that it gained."""
+def smote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact: bool = False
+) -> DataFrame:
+    """Save a set with equally large classes, and return the synthetic rows that it gained.
+
+    With ``exact`` every neighbour is among the very nearest, and not only a measured 95 in 100.
+    """
     filled = _filled_labelled_rows(spark, data_dir)
-    synthetic = synthetic_rows(filled, MODEL_FEATURES, "row_id")
+    synthetic = synthetic_rows(filled, MODEL_FEATURES, "row_id", exact=exact)
     with JobOutput(spark, "oversampling", output_dir) as output:
         balanced = output.save("balanced_set", balanced_rows(filled, synthetic))
     return balanced.where(F.col("base_id").isNotNull()).select(*synthetic.columns)
