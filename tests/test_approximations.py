@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import run_sql
+from tests.support import physical_plan, run_sql
 from txnrisk.operators.distributions import density_curves
 from txnrisk.operators.metrics import Evaluation
+from txnrisk.operators.sketches import sketch_quantiles
 from txnrisk.plans import distributions, evaluation, profiles
 from txnrisk.plans.distributions_sql import CLASS_DENSITY
 from txnrisk.sources.tables import MODEL_INPUTS, MODEL_SCORES, TRANSACTIONS
@@ -109,3 +111,16 @@ def test_ranking_metrics_of_scores_that_bunch_up_or_tie(spark):
     )
     quality = Evaluation(scores, ["model_name"])
     assert_metrics_close(quality.approximate_ranking_metrics(), quality.ranking_metrics())
+
+
+def test_sketches_of_many_tasks_are_merged_in_two_levels_within_their_error(spark):
+    size, shares = 3_000_000, [0.001, 0.25, 0.5, 0.95]
+    rows = spark.range(size, numPartitions=16)
+    values = [F.col("id").cast("double"), F.lit(None).cast("double")]
+    sketched = sketch_quantiles(rows, values, shares, merge_groups=4)
+    plan = physical_plan(sketched)
+    assert plan.index("Exchange SinglePartition") < plan.index("Exchange hashpartitioning(_tasks")
+
+    known, unknown = sorted(sketched.collect())
+    assert known[1:4] == (size, 0, size - 1) and unknown[1:] == (0, None, None, None)
+    assert np.array(known.quantiles) / size == pytest.approx(shares, abs=0.001)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL
 from txnrisk.functions.expressions import double_sql
 from txnrisk.functions.labels import is_labelled
-from txnrisk.functions.numbers import finite_sql
-from txnrisk.functions.stacking import stack_columns, stack_numbers
-from txnrisk.operators.quantiles import SKETCH_ACCURACY, column_percentiles
+from txnrisk.functions.numbers import finite, finite_sql
+from txnrisk.functions.stacking import stack_columns
+from txnrisk.operators.quantiles import column_percentiles
+from txnrisk.operators.sketches import sketch_quantiles
 from txnrisk.operators.splits import SPLIT, training_part
 from txnrisk.operators.woe import class_counts, with_information_value
 from txnrisk.sources.formats import small_table
@@ -36,14 +37,11 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], bins: int = DEFAULT
 def approximate_edges(rows: DataFrame, features: Sequence[str], bins: int = DEFAULT_BINS) -> Edges:
     """Edges from one scan: exact at both ends and sketched in between. Equal ones stay."""
     inner = [step / bins for step in range(1, bins)]
-    sketched = (
-        stack_numbers(rows, features, "feature_name")
-        .dropna()
-        .groupBy("feature_name")
-        .agg(F.min("value"), F.percentile_approx("value", inner, SKETCH_ACCURACY), F.max("value"))
-    )
-    found = {name: [low, *middle, high] for name, low, middle, high in sketched.collect()}
-    return {name: found.get(name, []) for name in features}
+    sketched = sketch_quantiles(rows, [finite(name) for name in features], inner)
+    return {
+        name: [found.low, *found.quantiles, found.high] if found.value_count else []
+        for name, found in zip(features, sorted(sketched.collect()))
+    }
 
 
 def bin_number(feature: str, edges: Sequence[float]) -> Column:

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, SCORE
-from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import DEFAULT_CUT, count_frauds, count_legits, is_labelled
 from txnrisk.functions.numbers import finite, ratio_or_zero
 from txnrisk.operators.cuts import FINE_BINS, cut_ranges, every_cut
-from txnrisk.operators.quantiles import SKETCH_ACCURACY
+from txnrisk.operators.sketches import sketch_quantiles
 from txnrisk.operators.skew import Slices, lookup, plan_slices, running_totals
 from txnrisk.sources.workspace import materialize
 
@@ -47,7 +46,7 @@ class Evaluation:
         self.label = label
         self.cut = cut
         self._scored = scored
-        usable = scored.where(is_labelled(label) & finite(score).isNotNull())
+        self.usable_rows = usable = scored.where(is_labelled(label) & finite(score).isNotNull())
         self._rows = usable.select(*by, F.col(label).cast("int"), finite(score).alias(SCORE))
 
     @cached_property
@@ -90,15 +89,13 @@ class Evaluation:
         an edge keeps a pool of its own. A pool of different scores thus holds about ``1 / steps``
         of the group's frauds, and ``auc`` and ``ks`` are off by no more than that.
         """
-        shares = constant([step / steps for step in range(steps + 1)], "array<double>")
+        shares = [step / steps for step in range(steps + 1)]
         # As a hash, a group with a null in it can be joined like any other.
         group = F.xxhash64(F.lit(0), *self.by, *map(F.isnull, self.by))
         rows = self._rows.withColumn("_group", group)
-        sketches = (
-            rows.where(F.col(self.label) == 1)
-            .groupBy("_group")
-            .agg(F.percentile_approx(SCORE, shares, SKETCH_ACCURACY).alias("_edges"))
-        )
+        frauds = rows.where(F.col(self.label) == 1)
+        sketched = sketch_quantiles(frauds, [F.col(SCORE)], shares, ["_group"])
+        sketches = sketched.selectExpr("_group", "quantiles AS _edges")
         rows = lookup(rows, sketches, ["_group"]).withColumn("_below", F.lit(0))
         # A binary search, written out step by step so that it stays in generated code.
         for stride in (2**power for power in reversed(range((steps + 1).bit_length()))):
@@ -147,10 +144,20 @@ class Evaluation:
 
     def decision_metrics(self) -> DataFrame:
         """Sizes, accuracy, precision, recall, F1, Cohen's kappa and Matthews correlation."""
-        return self._confusion().select(*self.by, *_aliased(_decision_metrics()))
+        return self.confusion_counts().select(*self.by, *_aliased(_decision_metrics()))
+
+    def confusion_counts(self) -> DataFrame:
+        """True and false positives and negatives, as ``tp``, ``fp``, ``fn`` and ``tn``."""
+        flagged, fraud = F.col(SCORE) > self.cut, F.col(self.label) == 1
+        return self._rows.groupBy(*self.by).agg(
+            F.count_if(flagged & fraud).alias("tp"),
+            F.count_if(flagged & ~fraud).alias("fp"),
+            F.count_if(~flagged & fraud).alias("fn"),
+            F.count_if(~flagged & ~fraud).alias("tn"),
+        )
 
     def confusion_matrix(self) -> DataFrame:
-        return self._confusion().selectExpr(
+        return self.confusion_counts().selectExpr(
             *self.by,
             f"""stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp)
                 AS (`{self.label}`, prediction, row_count)""",
@@ -158,7 +165,7 @@ class Evaluation:
 
     def class_report(self) -> DataFrame:
         """Precision, recall, F1 and support with each class in turn as the one to find."""
-        classes = self._confusion().selectExpr(
+        classes = self.confusion_counts().selectExpr(
             *self.by,
             f"stack(2, 0, tn, fn, fp, 1, tp, fp, fn) AS (`{self.label}`, hits, mistaken, missed)",
         )
@@ -215,15 +222,6 @@ class Evaluation:
         summed = running_totals(rungs, self.by, ["_depth"], ["frauds", "legits"], slices)
         return summed.withColumn("threshold", 0.0 - F.col("_depth")).drop("_depth")
 
-    def _confusion(self) -> DataFrame:
-        flagged, fraud = F.col(SCORE) > self.cut, F.col(self.label) == 1
-        return self._rows.groupBy(*self.by).agg(
-            F.count_if(flagged & fraud).alias("tp"),
-            F.count_if(flagged & ~fraud).alias("fp"),
-            F.count_if(~flagged & fraud).alias("fn"),
-            F.count_if(~flagged & ~fraud).alias("tn"),
-        )
-
 
 def rank_models(
     metrics: DataFrame,
@@ -235,11 +233,22 @@ def rank_models(
 
     Ties follow ``tie_order``, or else the models' names.
     """
+    values = metrics.unpivot(model, list(names), "metric", "metric_value")
+    return rank_within_metrics(values, model, tie_order)
+
+
+def rank_within_metrics(
+    values: DataFrame,
+    model: str,
+    tie_order: Sequence[str] | None = None,
+    lower_is_better: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``metric_rank`` to one ``metric_value`` per ``metric`` and model."""
     tie = F.array_position(F.lit(list(tie_order)), F.col(model)) if tie_order else F.col(model)
-    best_first = Window.partitionBy("metric").orderBy(F.desc_nulls_last("metric_value"), tie)
-    return metrics.unpivot(model, list(names), "metric", "metric_value").select(
-        "metric", model, "metric_value", F.row_number().over(best_first).alias("metric_rank")
-    )
+    sign = F.when(F.col("metric").isin(list(lower_is_better)), -1).otherwise(1)
+    merit = F.desc_nulls_last(sign * F.col("metric_value"))
+    rank = F.row_number().over(Window.partitionBy("metric").orderBy(merit, tie))
+    return values.select("metric", model, "metric_value", rank.alias("metric_rank"))
 
 
 def _ranking_aggregates() -> dict[str, Column]:

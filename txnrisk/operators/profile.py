@@ -11,7 +11,8 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructT
 from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import exact_mean, finite, is_constant, null_non_finite
 from txnrisk.functions.stacking import stack_columns, stack_numbers
-from txnrisk.operators.quantiles import SKETCH_ACCURACY, column_percentiles
+from txnrisk.operators.quantiles import column_percentiles
+from txnrisk.operators.sketches import sketch_quantiles
 from txnrisk.sources.formats import small_table
 
 COLUMN = "column_name"
@@ -292,19 +293,11 @@ def approximate_percentiles(
 ) -> DataFrame:
     """Sketched percentiles of each column, from one scan and no real shuffle."""
     shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.lit(name).alias(COLUMN),
-            F.count(finite(name)).alias("value_count"),
-            F.percentile_approx(finite(name), shares, SKETCH_ACCURACY).alias("estimates"),
-        )
-        for name in columns
-    ]
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        sketch_quantiles(rows, [finite(name) for name in columns], shares)
+        .select(F.lit(list(columns))[F.col("place")].alias(COLUMN), "value_count", "quantiles")
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percentile_no"))
-        .selectExpr(COLUMN, "percentile_no", "value_count", "estimates[place] AS estimate")
+        .selectExpr(COLUMN, "percentile_no", "value_count", "quantiles[place] AS estimate")
     )
 
 

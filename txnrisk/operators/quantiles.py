@@ -16,9 +16,12 @@ from txnrisk.functions.numbers import finite
 from txnrisk.operators.skew import Slices, min_slice_rows, running_totals
 from txnrisk.sources.workspace import materialize
 
-# Approximate percentiles are off by at most one rank in this many.
+# A sample's percentiles are off by at most one rank in this many.
 SKETCH_ACCURACY = 5_000
 
+# A share that is not given as a Fraction stands for a ratio with at most this denominator.
+FINEST_SHARE = 100_000
+
 # Large columns are first narrowed down by a sample of bounded size, which is summarised in
 # SAMPLE_STEPS equal steps. Each range reaches so many standard errors to either side of its rank.
 MAX_SAMPLE_ROWS = 4_000_000
@@ -88,7 +91,7 @@ def _fraction(share: float) -> Fraction:
     """The share as the ratio it stands for, so that ranks come from whole-number arithmetic."""
     if not 0 <= share <= 1:
         raise ValueError(f"A share must lie between 0 and 1, not {share}")
-    return Fraction(share).limit_denominator(100_000)
+    return share if isinstance(share, Fraction) else Fraction(share).limit_denominator(FINEST_SHARE)
 
 
 def _values_around(
@@ -96,9 +99,14 @@ def _values_around(
 ) -> DataFrame:
     """Per group and share, the values at rank ``floor(share * (n - 1))`` and at the next rank."""
 
+    def times(share: Fraction) -> str:
+        # A large numerator becomes a decimal, so that its product with a count cannot overflow.
+        kind = "BD" if share.numerator > FINEST_SHARE else ""
+        return f"* {share.numerator}{kind} div {share.denominator}"
+
     def values_at(offset: int) -> Column:
         last = "(count_total - 1)"
-        ranks = [f"{last} * {s.numerator} div {s.denominator} + {offset}" for s in shares]
+        ranks = [f"{last} {times(share)} + {offset}" for share in shares]
         values = [f"min(if(count_so_far > least({rank}, {last}), value, NULL))" for rank in ranks]
         return F.expr(f"array({', '.join(values)})")
 
