@@ -13,7 +13,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from tests.support import newton_weights, pairwise_auc, standardized
 from txnrisk.columns import MODEL_FEATURES
 from txnrisk.models.spark_ml import SparkClassifier
-from txnrisk.plans import features, saved_models, study, training
+from txnrisk.plans import features, own_models, saved_models, study, training
 from txnrisk.sources.outputs import finished_outputs, read_output
 
 
@@ -84,7 +84,7 @@ def test_each_month_is_scored_by_the_months_before_it(spark, sample_dir, tmp_pat
 
 
 def test_a_random_forest_is_compared_with_the_saved_models(spark, sample_dir, tmp_path):
-    scores = training.compare_own_classifier(spark, sample_dir, tmp_path).toPandas()
+    scores = own_models.compare_own_classifier(spark, sample_dir, tmp_path).toPandas()
     assert dict(scores.model_name.value_counts()) == dict(linear=1_000, tree=1_000, forest=1_000)
     for _, own in scores.groupby("model_name"):
         assert own.auc.max() == pytest.approx(pairwise_auc(own)) and own.auc.min() > 0.8

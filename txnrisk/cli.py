@@ -13,11 +13,12 @@ from txnrisk.functions.labels import DEFAULT_CUT
 from txnrisk.jobs.feature_sets import write_feature_sets
 from txnrisk.jobs.ingest import ingest_feed, merge_feed, read_delivery
 from txnrisk.jobs.reports import write_report
-from txnrisk.jobs.scoring import write_cut_report, write_explanation
+from txnrisk.jobs.scoring import write_cut_report, write_explanation, write_sampled_explanation
 from txnrisk.jobs.study import StudySettings, load_transactions, run_study
 from txnrisk.models.classifiers import CLASSIFIERS
+from txnrisk.models.fitted import FittedModel
 from txnrisk.models.store import load_model
-from txnrisk.models.training import BALANCING_METHODS
+from txnrisk.operators.balancing import BALANCING_METHODS
 from txnrisk.operators.cuts import FINE_BINS, FRAUD_LIMIT, chosen_cuts
 from txnrisk.operators.decisions import decide
 from txnrisk.operators.profile import ColumnRoles
@@ -71,10 +72,12 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Explain a saved model on a population, and show which feature values raise the risk."""
+    """Explain a saved model on a population: exactly if it is built in, else by sampling."""
     model, population = load_model(spark, args.model), load_table(spark, args.input_path)
     with JobOutput(spark, "model_explanation", args.output_dir) as output:
-        return write_explanation(model, population, args.key, output).bands
+        if isinstance(model, FittedModel):
+            return write_explanation(model, population, args.key, output).bands
+        return write_sampled_explanation({"model": model}, population, args.key, output).summary
 
 
 def cuts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,12 +99,9 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decide on a stored table of raw transactions, then on those that arrive in its inbox."""
     stored = load_table(spark, args.input_path, TRANSACTIONS.schema)
-    start = partial(
-        start_decisions,
-        encoding=load_woe(spark, args.encoding, DEFAULT_COLUMNS.merchant),
-        model=load_model(spark, args.model),
-        cut=args.cut,
-    )
+    encoding = load_woe(spark, args.encoding, DEFAULT_COLUMNS.merchant) if args.encoding else None
+    model = load_model(spark, args.model)
+    start = partial(start_decisions, encoding=encoding, model=model, cut=args.cut)
     decisions = backfill(stored, args.output_dir, start)
     if args.interval:
         arriving = read_inbox(spark, args.output_dir, stored.schema)
@@ -132,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = _with_feature_options(add(study))
     options.add_argument("--balancing", choices=BALANCING_METHODS)
+    options.add_argument("--exact-neighbours", action="store_true", help="when balancing by smote")
     options.add_argument("--classifiers", nargs="+", choices=CLASSIFIERS)
     options.add_argument("--folds", type=int, help="of the cross-validation")
     options.add_argument("--trials", type=int, help="random settings to try when tuning")
@@ -161,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     _with_model_options(add(score))
     _with_model_options(add(serve), streaming=True)
     options = _with_model_options(add(live), streaming=True)
-    options.add_argument("--encoding", required=True, help="folder of a saved merchant encoding")
+    options.add_argument("--encoding", help="saved merchant encoding, unless the model has one")
 
     options = add(run, paths=())
     options.add_argument("job", type=_ready_made_job)

@@ -1,33 +1,49 @@
 """Training jobs: each fits models, and saves them with the tables that vouch for them."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from txnrisk.columns import SCORE
+from txnrisk.functions.labels import is_labelled
 from txnrisk.models import selection
 from txnrisk.models.classifiers import Classifier, fit_model
 from txnrisk.models.explain import feature_importances
-from txnrisk.models.fitted import FittedModel, Scorer
+from txnrisk.models.fitted import Scorer
 from txnrisk.models.selection import FOLDS, MODEL, TRIAL, TRIALS, CrossValidation, score_with_each
 from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
+from txnrisk.operators.balancing import BALANCING_METHODS
 from txnrisk.operators.metrics import Evaluation, rank_models
-from txnrisk.operators.splits import SUBSET, fitting_part, holdout_part, stratified_holdout
+from txnrisk.operators.own_metrics import Metric, rank_by_metrics
+from txnrisk.operators.splits import FOLD, SUBSET, fitting_part, holdout_part, stratified_holdout
 from txnrisk.session import actions_at_once, concurrently, together
+from txnrisk.sources.formats import small_table
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.workspace import scratch_scope
 
 FINAL_MODEL = "final_model"
+TUNED_MODEL = "tuned_model"
 
 
 @dataclass(frozen=True)
 class ChosenModel:
     name: str
-    model: FittedModel
+    model: Scorer
 
 
-def write_model(model: FittedModel, name: str, output: JobOutput) -> FittedModel:
+class Tuning(NamedTuple):
+    """The ``chosen`` settings, and the saved tables of the trials and their out-of-fold scores."""
+
+    chosen: Classifier
+    trials: DataFrame
+    scores: DataFrame
+
+
+def write_model(model: Scorer, name: str, output: JobOutput) -> Scorer:
     """Save a model under ``name`` and return the copy loaded from there."""
     save_model(output.spark, model, output.path(name))
     return load_model(output.spark, output.path(name))
@@ -58,14 +74,66 @@ def write_leaderboard(
 
 
 def write_tuning(
-    validation: CrossValidation, untuned: Classifier, output: JobOutput, trials: int = TRIALS
-) -> tuple[Classifier, DataFrame]:
-    """Search random settings for precision. Returns the chosen ones and the saved trial table."""
+    validation: CrossValidation,
+    untuned: Classifier,
+    output: JobOutput,
+    trials: int = TRIALS,
+    objective: selection.Objective = "precision",
+) -> Tuning:
+    """Search random settings for the best cross-validated objective."""
     tried = selection.random_trials(untuned, trials, validation.recipe.seed)
     scores = output.save("tuning_scores", validation.scores(tried, TRIAL))
-    results = selection.trial_results(scores, tried, validation.recipe.label)
+    results = selection.trial_results(scores, tried, validation.recipe.label, objective)
     results = output.save("tuning_trials", results)
-    return tried[results.where("is_chosen").first()[TRIAL]], results
+    return Tuning(tried[results.where("is_chosen").first()[TRIAL]], results, scores)
+
+
+def tune_and_refit(
+    rows: DataFrame,
+    recipe: Recipe,
+    untuned: Classifier,
+    output: JobOutput,
+    folds: int = FOLDS,
+    trials: int = TRIALS,
+    objective: selection.Objective = "precision",
+) -> Tuning:
+    """Tune any classifier, and save the chosen settings' model of all rows as ``tuned_model``.
+
+    An objective that is a ``Metric`` may use the features, besides the label and the score.
+    """
+    selection.check_objective(objective)
+    keep = recipe.features if isinstance(objective, Metric) else ()
+    validation, whole_set = together(
+        output.spark,
+        lambda: CrossValidation(rows, recipe, folds, keep),
+        lambda: TrainingSet(rows, recipe),
+    )
+    with validation, whole_set:
+        tuning = write_tuning(validation, untuned, output, trials, objective)
+        save_model(output.spark, tuning.chosen.fit(whole_set), output.path(TUNED_MODEL))
+    return tuning
+
+
+def write_trial_folds(tuning: Tuning, label: str, output: JobOutput) -> DataFrame:
+    """Save the metrics of each trial and fold; return its counts beside its trial's outcome."""
+    by = [TRIAL, FOLD]
+    metrics = output.save("fold_metrics", selection.fold_metrics(tuning.scores, [TRIAL], label))
+    counts = Evaluation(tuning.scores, by, label=label).confusion_counts()
+    return (
+        counts.join(metrics, by)
+        .join(tuning.trials, TRIAL)
+        .selectExpr(
+            *by,
+            "settings",
+            "tp + fp + fn + tn AS fold_rows",
+            "tp + fn AS fold_frauds",
+            "tp AS true_positives",
+            "fp AS false_positives",
+            "auc",
+            "precision AS fraud_precision",
+            *tuning.trials.drop(TRIAL, "settings").columns,
+        )
+    )
 
 
 @scratch_scope()
@@ -139,15 +207,70 @@ def compare_models(
 
 
 def write_comparison(
-    models: Mapping[str, Scorer], test: DataFrame, key: str, label: str, output: JobOutput
+    models: Mapping[str, Scorer],
+    test: DataFrame,
+    key: str,
+    label: str,
+    output: JobOutput,
+    metrics: Mapping[str, Metric] | None = None,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Save and return the test scores of any fitted models, and their ranking by four metrics."""
-    scores = output.save("test_scores", score_with_each(models, test, [key, label]))
-    quality = Evaluation(scores, [MODEL], label=label).ranking_metrics()
-    ranking = rank_models(quality, MODEL, tie_order=list(models))
+    """Save and return the test scores of any fitted models, and their ranking by four metrics.
+
+    The ranking also covers any ``metrics`` of your own, which may use the columns to ``keep``.
+    """
+    scores = output.save("test_scores", score_with_each(models, test, [key, label, *keep]))
+    quality = Evaluation(scores, [MODEL], label=label)
+    ranking = rank_models(quality.ranking_metrics(), MODEL, tie_order=list(models))
+    if metrics:
+        ranking = ranking.union(rank_by_metrics(quality, metrics, list(models)))
     return scores, output.save("model_comparison", ranking)
 
 
+def compare_balancing(
+    train: DataFrame,
+    validation: DataFrame,
+    recipe: Recipe,
+    classifier: Classifier,
+    output: JobOutput,
+    methods: Sequence[str] = BALANCING_METHODS,
+) -> DataFrame:
+    """Train once per balancing ``method``, and judge all on the same rows, which stay unbalanced.
+
+    Saves the validation scores, and returns each method's class sizes and metrics.
+    """
+    spark, label = output.spark, recipe.label
+    recipes = [replace(recipe, balancing=method) for method in methods]
+
+    def fit(recipe: Recipe) -> tuple[Scorer, tuple]:
+        with TrainingSet(train, recipe) as balanced:
+            legits, frauds = balanced.class_sizes()
+            return classifier.fit(balanced), (recipe.balancing, frauds, legits)
+
+    models, sizes = zip(*concurrently(spark, fit, recipes))
+    labelled = validation.where(is_labelled(label))
+    scores = score_with_each(dict(zip(methods, models)), labelled, [recipe.key, label], "method")
+    scores = output.save("validation_scores", scores)
+    means = scores.groupBy("method").agg(F.avg(SCORE).alias("mean_score"))
+    table = (
+        small_table(spark, sizes, "method string, fit_frauds bigint, fit_legitimate bigint")
+        .join(means, "method", "left")
+        .join(Evaluation(scores, ["method"], label=label).ranking_metrics(), "method", "left")
+        .selectExpr(
+            "method",
+            "fit_frauds",
+            "fit_legitimate",
+            "zeroifnull(row_count) AS validation_rows",
+            "mean_score",
+            "auc",
+            "aucpr",
+            "zeroifnull(precision) AS fraud_precision",
+            "zeroifnull(recall) AS fraud_recall",
+        )
+    )
+    return output.save("balancing_comparison", table)
+
+
 def select_tune_finalize(
     train: DataFrame,
     recipe: Recipe,
@@ -166,7 +289,7 @@ def select_tune_finalize(
         with CrossValidation(fitting_part(divided), recipe, folds) as validation:
             ranking = write_leaderboard(validation, candidates, output)
             leader = ranking.where("model_rank = 1").first()[MODEL]
-            return leader, write_tuning(validation, candidates[leader], output, trials)[0]
+            return leader, write_tuning(validation, candidates[leader], output, trials).chosen
 
     (name, tuned), fit_set, whole_set = together(
         output.spark,

@@ -5,26 +5,43 @@ import random
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Protocol
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
-from txnrisk.models.fitted import LinearModel, TreeModel
+from txnrisk.models.fitted import LinearModel, Scorer, TreeModel
 from txnrisk.models.leaves import Leaf, Split
 from txnrisk.models.training import Recipe, TrainingSet
 
 
+class Classifier(Protocol):
+    """Hashable settings from which a model is fitted: those here, or any ``SparkLearner``."""
+
+    def fit(self, train: TrainingSet) -> Scorer:
+        """A model that holds the training set's preparation too."""
+
+    def random_variant(self, draw: random.Random) -> "Classifier":
+        """Settings from the search space."""
+
+    def settings_json(self) -> str:
+        return json.dumps(asdict(self))
+
+
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Classifier):
     """Minimises the summed logistic loss plus ``penalty / 2`` times the sum of squared weights."""
 
     penalty: float = 1.0
 
+    def estimator(self, row_count: int) -> LogisticRegression:
+        """Spark ML averages the loss over the rows, so the penalty is divided by their number."""
+        return LogisticRegression(
+            regParam=self.penalty / row_count, standardization=False, tol=1e-7, maxIter=1_000
+        )
+
     def fit(self, train: TrainingSet) -> LinearModel:
-        # Spark ML averages the loss over the rows, so the penalty is divided by their number too.
-        fitted = LogisticRegression(
-            regParam=self.penalty / train.size, standardization=False, tol=1e-7, maxIter=1_000
-        ).fit(train.examples)
+        fitted = self.estimator(train.size).fit(train.examples)
         weights = tuple(map(float, fitted.coefficients))
         return LinearModel(train.preparation, weights, fitted.intercept)
 
@@ -33,7 +50,7 @@ class Logistic:
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Classifier):
     """Gradient boosting; a tree sees a share of the rows, and a split a share of the features."""
 
     rounds: int
@@ -71,8 +88,6 @@ class BoostedTrees:
         )
 
 
-Classifier = Logistic | BoostedTrees
-
 CLASSIFIERS: dict[str, Classifier] = {
     "logistic": Logistic(),
     "gbt_fast": BoostedTrees(rounds=100, max_depth=6, learning_rate=0.3),
@@ -93,16 +108,12 @@ def all_classifiers(rounds: int | None = None) -> dict[str, Classifier]:
     return {kind: classifier(kind, rounds) for kind in CLASSIFIERS}
 
 
-def fit_model(settings: Classifier, rows: DataFrame, recipe: Recipe) -> LinearModel | TreeModel:
+def fit_model(settings: Classifier, rows: DataFrame, recipe: Recipe) -> Scorer:
     """Prepare the labelled rows and fit one classifier on them."""
     with TrainingSet(rows, recipe) as train:
         return settings.fit(train)
 
 
-def settings_json(settings: Classifier) -> str:
-    return json.dumps(asdict(settings))
-
-
 def leaves_of(model: GBTClassificationModel, features: Sequence[str]) -> tuple[Leaf, ...]:
     """The leaves of a Spark ML ensemble, which PySpark exposes only as an indented outline."""
     tree_no, weight, path, leaves = 0, 0.0, [], []

@@ -6,19 +6,24 @@ from contextlib import ExitStack
 from functools import reduce
 from itertools import product
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, PREDICTION, SCORE
 from txnrisk.functions.expressions import constant
 from txnrisk.functions.labels import prediction
-from txnrisk.models.classifiers import Classifier, settings_json
+from txnrisk.functions.numbers import null_non_finite
+from txnrisk.models.classifiers import Classifier
 from txnrisk.models.fitted import FittedModel, Scorer
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.metrics import Evaluation
+from txnrisk.operators.own_metrics import Metric, measure
 from txnrisk.operators.splits import FOLD, stratified_folds
 from txnrisk.session import actions_at_once, concurrently
-from txnrisk.sources.formats import require_columns
+from txnrisk.sources.formats import require_columns, small_table
+from txnrisk.sources.workspace import ScratchTable
 
 MODEL = "model_name"
 TRIAL = "trial_no"
@@ -30,19 +35,26 @@ FOLD_METRICS = ("accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc")
 # A candidate goes by its kind or by its trial number.
 Name = str | int
 
+# What tuning optimises: one of the FOLD_METRICS by name, a metric of your own, or any evaluator.
+Objective = str | Metric | Evaluator
+
 
 class CrossValidation(ExitStack):
     """Stratified folds, each with a training set prepared from the other folds alone.
 
     The training sets are built once, shared by all candidates, and freed on leaving a ``with``
-    block. Synthetic rows exist only in them, so validation always happens on real rows.
+    block. Synthetic rows exist only in them, so validation always happens on real rows. The scores
+    carry the columns to ``keep``, such as the amount that a metric needs.
     """
 
-    def __init__(self, rows: DataFrame, recipe: Recipe, folds: int = FOLDS):
+    def __init__(
+        self, rows: DataFrame, recipe: Recipe, folds: int = FOLDS, keep: Sequence[str] = ()
+    ):
         super().__init__()
         self.recipe = recipe
+        self._kept = [recipe.key, recipe.label, FOLD, *keep]
         self._folds = range(folds)
-        self._models: dict[tuple[Classifier, int], FittedModel] = {}
+        self._models: dict[tuple[Classifier, int], Scorer] = {}
         self._rows = stratified_folds(rows, recipe.key, folds, recipe.label, recipe.seed)
         self._training_sets = concurrently(rows.sparkSession, self._prepare, self._folds)
 
@@ -52,16 +64,17 @@ class CrossValidation(ExitStack):
         spark = self._rows.sparkSession
         at_once = actions_at_once(spark, self._training_sets[0].size)
         self._models.update(zip(fits, concurrently(spark, self._fit, fits, at_once)))
-        scored_folds = (
-            score_with_each(
-                {name: self._models[settings, fold] for name, settings in candidates.items()},
-                self._rows.where(F.col(FOLD) == fold),
-                [self.recipe.key, self.recipe.label, FOLD],
-                column,
-            )
-            for fold in self._folds
-        )
-        return reduce(DataFrame.union, scored_folds)
+
+        def score(fold: int) -> DataFrame:
+            models = {name: self._models[settings, fold] for name, settings in candidates.items()}
+            rows = self._rows.where(F.col(FOLD) == fold)
+            scores = score_with_each(models, rows, self._kept, column)
+            if all(isinstance(model, FittedModel) for model in models.values()):
+                return scores
+            # Spark ML models travel with every task, so no plan may hold those of all folds.
+            return self.enter_context(ScratchTable(scores))
+
+        return reduce(DataFrame.union, concurrently(spark, score, self._folds, at_once))
 
     def _prepare(self, fold: int) -> TrainingSet:
         return self.enter_context(TrainingSet(self._rows.where(F.col(FOLD) != fold), self.recipe))
@@ -131,21 +144,63 @@ def trial_results(
     scores: DataFrame,
     trials: Mapping[int, Classifier],
     label: str = LABEL,
-    metric: str = "precision",
+    objective: Objective = "precision",
 ) -> DataFrame:
-    """Each trial's settings and mean metric. The earliest of the best trials ``is_chosen``."""
-    texts = {number: settings_json(trial) for number, trial in trials.items()}
+    """Each trial's settings and the objective's mean over the folds.
+
+    The mean is called ``mean_<name>``, or ``mean_objective`` if the objective has no name. The
+    earliest of the best trials ``is_chosen``.
+    """
+    texts = {number: trial.settings_json() for number, trial in trials.items()}
     settings = constant(texts, "map<string, string>")[F.col(TRIAL).cast("string")]
-    mean = f"mean_{metric}"
-    one_row_per_trial = (
-        fold_metrics(scores, [TRIAL], label)
-        .groupBy(TRIAL)
-        .agg(settings.alias("settings"), _fold_mean(metric).alias(mean))
+    mean = f"mean_{objective}" if isinstance(objective, str) else "mean_objective"
+    values, higher_is_better = _objective_per_fold(scores, objective, label)
+    one_row_per_trial = values.groupBy(TRIAL).agg(
+        settings.alias("settings"), _fold_mean("metric_value").alias(mean)
     )
-    rank = F.row_number().over(Window.orderBy(F.desc(mean), TRIAL))
+    best_first = F.desc_nulls_last(mean) if higher_is_better else F.asc_nulls_last(mean)
+    rank = F.row_number().over(Window.orderBy(best_first, TRIAL))
     return one_row_per_trial.withColumn("is_chosen", rank == 1)
 
 
+def check_objective(objective: Objective) -> None:
+    if isinstance(objective, str) and objective not in FOLD_METRICS:
+        raise ValueError(f"Unknown metric {objective!r}: use one of {', '.join(FOLD_METRICS)}")
+
+
+def _objective_per_fold(
+    scores: DataFrame, objective: Objective, label: str
+) -> tuple[DataFrame, bool]:
+    """One ``metric_value`` per trial and fold, and whether higher ones are better."""
+    check_objective(objective)
+    if isinstance(objective, str):
+        metrics = fold_metrics(scores, [TRIAL], label)
+        return metrics.withColumn("metric_value", F.col(objective)), True
+    if isinstance(objective, Metric):
+        per_fold = Evaluation(scores, [TRIAL, FOLD], label=label)
+        return measure(per_fold, {"objective": objective}), objective.higher_is_better
+
+    chances = array_to_vector(F.array(1 - F.col(SCORE), SCORE))
+    predictions = scores.withColumns(
+        {
+            "label": F.col(label).cast("double"),
+            PREDICTION: prediction(SCORE).cast("double"),
+            "probability": chances,
+            "rawPrediction": chances,
+        }
+    )
+
+    def evaluate(part: tuple[int, int]) -> tuple[int, float]:
+        trial, fold = part
+        rows = predictions.where((F.col(TRIAL) == trial) & (F.col(FOLD) == fold))
+        return trial, objective.copy().evaluate(rows)
+
+    spark = scores.sparkSession
+    values = concurrently(spark, evaluate, scores.select(TRIAL, FOLD).distinct().collect())
+    table = small_table(spark, values, f"{TRIAL} int, metric_value double")
+    return null_non_finite(table), objective.isLargerBetter()
+
+
 def _fold_mean(metric: str) -> Column:
     """The mean of one value per fold, added in sorted order so that equal results tie exactly."""
     values = F.sort_array(F.collect_list(metric))

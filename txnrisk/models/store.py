@@ -1,23 +1,29 @@
-"""Saving and loading models as small Parquet tables that any engine can read.
+"""Saving and loading fitted models with their preprocessing.
 
 A model's folder holds:
 
 * ``model_features.parquet``: per feature its place, preprocessing, and linear weight or importance.
-* ``model_leaves.parquet``: for a tree model, one row per leaf.
+* ``model_leaves.parquet``: for boosted trees, one row per leaf.
+* ``spark_ml``: for any other classifier, a ``PipelineModel`` in Spark ML's own format.
+* ``member_<n>``: for a blend, the folders of its models.
 * ``model.json``: the kind and the ordered feature names. It is written last, so a folder whose
   save was interrupted does not load.
 """
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
 
-from txnrisk.models.fitted import FittedModel, LinearModel, TreeModel
+from txnrisk.models.blend import Blend
+from txnrisk.models.fitted import LinearModel, Scorer, TreeModel
 from txnrisk.models.leaves import Leaf, Split
 from txnrisk.models.preparation import FeatureScale, Preparation
+from txnrisk.models.spark_ml import SparkClassifier
 from txnrisk.sources.files import Location, join
 from txnrisk.sources.formats import save_table, small_table
 
+SPARK_ML = "spark_ml"
 DESCRIPTION = "model.json"
 FEATURE_TABLE = "model_features.parquet"
 FEATURE_SCHEMA = """
@@ -32,38 +38,37 @@ LEAF_SCHEMA = """
 MAX_MODEL_ROWS = 1_000_000
 
 
-def save_model(spark: SparkSession, model: FittedModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: Scorer, folder: str) -> None:
     """Save preprocessing, classifier and feature names, in place of an earlier save."""
-    is_linear = isinstance(model, LinearModel)
-    description = Location(spark, join(folder, DESCRIPTION))
+    savers = {
+        LinearModel: _save_linear_model,
+        TreeModel: _save_tree_model,
+        SparkClassifier: _save_spark_classifier,
+        Blend: _save_blend,
+    }
+    if type(model) not in savers:
+        raise TypeError(f"Cannot save a {type(model).__name__}: wrap it in a SparkClassifier")
+    features, description = model.features, Location(spark, join(folder, DESCRIPTION))
     description.write_text("{}")
+    described = savers[type(model)](spark, model, folder)
+    description.write_text(json.dumps(described | {"features": features}, indent=2))
 
-    blanks = [None] * len(model.features)
-    weights, intercept = (model.weights, model.intercept) if is_linear else (blanks, None)
-    learned = zip(model.preparation.scales, weights, model.importances or blanks)
-    features = [
-        (scale.name, number, scale.fill_value, scale.centre, scale.spread, weight, intercept, share)
-        for number, (scale, weight, share) in enumerate(learned, 1)
-    ]
-    _save_rows(spark, features, join(folder, FEATURE_TABLE), FEATURE_SCHEMA)
-    if not is_linear:
-        leaves = [
-            (number, leaf.tree_no, leaf.value, [test._asdict() for test in leaf.tests])
-            for number, leaf in enumerate(model.leaves, 1)
-        ]
-        _save_rows(spark, leaves, join(folder, LEAF_TABLE), LEAF_SCHEMA)
-
-    kind = "linear" if is_linear else "trees"
-    description.write_text(json.dumps({"kind": kind, "features": model.features}, indent=2))
 
-
-def load_model(spark: SparkSession, folder: str) -> FittedModel:
+def load_model(spark: SparkSession, folder: str) -> Scorer:
     """Load whatever kind of model ``save_model`` put into the folder."""
     description = Location(spark, join(folder, DESCRIPTION))
-    kind = json.loads(description.read_text() or "{}").get("kind") if description.exists() else None
-    if kind is None:
-        raise FileNotFoundError(f"No completely saved model in {str(folder)!r}")
-    return load_linear_model(spark, folder) if kind == "linear" else load_tree_model(spark, folder)
+    described = json.loads(description.read_text() or "{}") if description.exists() else {}
+    match described.get("kind"):
+        case "linear":
+            return load_linear_model(spark, folder)
+        case "trees":
+            return load_tree_model(spark, folder)
+        case "spark_ml":
+            return _load_spark_classifier(spark, folder, described)
+        case "blend":
+            members = (load_model(spark, join(folder, name)) for name in described["members"])
+            return Blend(tuple(members))
+    raise FileNotFoundError(f"No completely saved model in {str(folder)!r}")
 
 
 def load_linear_model(spark: SparkSession, folder: str) -> LinearModel:
@@ -86,6 +91,64 @@ def load_tree_model(spark: SparkSession, folder: str) -> TreeModel:
     return TreeModel(_preparation(features), leaves, None if None in importances else importances)
 
 
+def _save_linear_model(spark: SparkSession, model: LinearModel, folder: str) -> dict:
+    learned = [(weight, model.intercept, abs(weight)) for weight in model.weights]
+    _save_features(spark, model.preparation, learned, folder)
+    return {"kind": "linear"}
+
+
+def _save_tree_model(spark: SparkSession, model: TreeModel, folder: str) -> dict:
+    importances = model.importances or [None] * len(model.features)
+    _save_features(spark, model.preparation, [(None, None, x) for x in importances], folder)
+    leaves = [
+        (number, leaf.tree_no, leaf.value, [test._asdict() for test in leaf.tests])
+        for number, leaf in enumerate(model.leaves, 1)
+    ]
+    _save_rows(spark, leaves, join(folder, LEAF_TABLE), LEAF_SCHEMA)
+    return {"kind": "trees"}
+
+
+def _save_spark_classifier(spark: SparkSession, model: SparkClassifier, folder: str) -> dict:
+    path = join(folder, SPARK_ML)
+    if set(Location(spark, path).names()) - {"metadata", "stages"}:
+        raise FileExistsError(f"{path!r} is not a saved pipeline, so it is left untouched")
+    if model.preparation:
+        _save_features(spark, model.preparation, [(None,) * 3] * len(model.features), folder)
+    is_pipeline = isinstance(model.model, PipelineModel)
+    pipeline = model.model if is_pipeline else PipelineModel([model.model])
+    pipeline.write().overwrite().save(path)
+    has = {"has_preparation": bool(model.preparation), "is_pipeline": is_pipeline}
+    return {"kind": "spark_ml", "probability": model.probability, **has}
+
+
+def _load_spark_classifier(spark: SparkSession, folder: str, described: dict) -> SparkClassifier:
+    pipeline = PipelineModel.load(join(folder, SPARK_ML))
+    return SparkClassifier(
+        pipeline if described["is_pipeline"] else pipeline.stages[0],
+        _preparation(_feature_rows(spark, folder)) if described["has_preparation"] else None,
+        described["probability"],
+        tuple(described["features"]),
+    )
+
+
+def _save_blend(spark: SparkSession, model: Blend, folder: str) -> dict:
+    names = [f"member_{number}" for number in range(1, len(model.members) + 1)]
+    for name, member in zip(names, model.members):
+        save_model(spark, member, join(folder, name))
+    return {"kind": "blend", "members": names}
+
+
+def _save_features(
+    spark: SparkSession, preparation: Preparation, learned: list[tuple], folder: str
+) -> None:
+    """``learned`` has each feature's weight, the intercept and the feature's importance."""
+    features = [
+        (scale.name, number, scale.fill_value, scale.centre, scale.spread, *own)
+        for number, (scale, own) in enumerate(zip(preparation.scales, learned), 1)
+    ]
+    _save_rows(spark, features, join(folder, FEATURE_TABLE), FEATURE_SCHEMA)
+
+
 def _feature_rows(spark: SparkSession, folder: str) -> list[Row]:
     rows = _model_rows(spark, join(folder, FEATURE_TABLE), FEATURE_SCHEMA)
     return sorted(rows, key=lambda row: row.feature_no)

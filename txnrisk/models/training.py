@@ -1,4 +1,4 @@
-"""From labelled rows to a training set: fill, oversample, standardise."""
+"""From labelled rows to a training set: fill, balance, standardise."""
 
 import copy
 import math
@@ -15,13 +15,12 @@ from txnrisk.columns import LABEL, MODEL_FEATURES
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import is_labelled
 from txnrisk.models.preparation import Preparation
-from txnrisk.operators.oversampling import balanced_rows, class_sizes, synthetic_rows
+from txnrisk.operators.balancing import PLACE, balance, check_balancing
+from txnrisk.operators.oversampling import class_sizes
 from txnrisk.session import MAX_PARTITION_ROWS, MIN_PARTITION_ROWS
 from txnrisk.sources.formats import require_columns
 from txnrisk.sources.workspace import ScratchTable, scratch_scope
 
-BALANCING_METHODS = ("smote", "none")
-
 # Tree learners get up to this many partitions before the partitions grow.
 SMALL_PARTITIONS = 64
 
@@ -31,6 +30,7 @@ class Recipe:
     """Which columns a model learns from, and how the rows are prepared for it.
 
     ``key`` is a unique whole number from which the random draws derive; it is never a feature.
+    ``balancing`` and ``exact_neighbours`` are the settings of ``operators.balancing.balance``.
     """
 
     key: str
@@ -39,6 +39,7 @@ class Recipe:
     fill: str = "mean"
     balancing: str = "smote"
     seed: int = DEFAULT_SEED
+    exact_neighbours: bool = False
 
     def __post_init__(self):
         check_balancing(self.balancing)
@@ -55,23 +56,19 @@ class TrainingSet(AbstractContextManager):
         key, label, features = recipe.key, recipe.label, recipe.features
         needed = [key, label, *features]
         labelled = require_columns(rows, needed).where(is_labelled(label)).select(*needed)
-        sizes = class_sizes(labelled, label)
-        if min(sizes) == 0:
-            raise ValueError("Training needs both frauds and legitimate rows")
+        sizes = training_sizes(labelled, label)
         self.seed, self._label = recipe.seed, label
 
-        if recipe.balancing == "smote":
+        filling = None
+        if recipe.balancing != "none":
             filling = Preparation.filling(labelled, features, recipe.fill)
-            filled = filling.fill(labelled)
-            extra = synthetic_rows(
-                filled, features, key, label, seed=recipe.seed, sizes=sizes, prefix="_"
-            )
-            self.size = 2 * max(sizes)
-            self._stored = self._store(balanced_rows(filled, extra, label), [key, "_step"], needed)
+            labelled = filling.fill(labelled)
+        draws = {"seed": recipe.seed, "exact_neighbours": recipe.exact_neighbours}
+        balanced = balance(labelled, recipe.balancing, features, key, label, sizes=sizes, **draws)
+        self.size, self._stored = balanced.size, ScratchTable(balanced.rows)
+        if filling:
             self.preparation = filling.rescaled_to(self._stored.rows)
         else:
-            self.size = sum(sizes)
-            self._stored = self._store(labelled, [key], needed)
             self.preparation = Preparation.fit(self._stored.rows, features, recipe.fill)
 
     def __exit__(self, *error) -> None:
@@ -84,15 +81,12 @@ class TrainingSet(AbstractContextManager):
 
     @property
     def examples_in_fixed_order(self) -> DataFrame:
-        """For tree learners, which draw rows by position.
+        """For learners that draw rows by position, as trees do."""
+        return in_fixed_order(self._stored.rows, self.size).select(*self._example())
 
-        A row's partition and place follow from the data alone, and not from the stored order or the
-        size of the cluster.
-        """
-        small = min(self.size // MIN_PARTITION_ROWS, SMALL_PARTITIONS)
-        partitions = max(small, math.ceil(self.size / MAX_PARTITION_ROWS))
-        laid_out = self._stored.rows.repartition(partitions, "_place")
-        return laid_out.sortWithinPartitions("_place").select(*self._example())
+    def class_sizes(self) -> tuple[int, int]:
+        """The numbers of legitimate and of fraudulent rows after balancing."""
+        return class_sizes(self._stored.rows, self._label)
 
     def with_features(self, features: Sequence[str]) -> "TrainingSet":
         """The same stored rows with only some of their features."""
@@ -105,13 +99,20 @@ class TrainingSet(AbstractContextManager):
         features = array_to_vector(self.preparation.z_vector())
         return [features.alias("features"), F.col(self._label).cast("double").alias("label")]
 
-    def _store(self, rows: DataFrame, identity: Sequence[str], kept: Sequence[str]) -> ScratchTable:
-        return ScratchTable(rows.select(*kept, F.xxhash64(*identity).alias("_place")))
+
+def training_sizes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
+    """The numbers of rows labelled 0 and 1. Refuses rows that lack a class."""
+    sizes = class_sizes(rows, label)
+    if min(sizes) == 0:
+        raise ValueError("Training needs both frauds and legitimate rows")
+    return sizes
 
 
-def check_balancing(method: str) -> None:
-    if method not in BALANCING_METHODS:
-        raise ValueError(f"Unknown balancing method {method!r}: use one of {BALANCING_METHODS}")
+def in_fixed_order(balanced: DataFrame, size: int) -> DataFrame:
+    """Lay out balanced rows by the data alone, whatever the stored order or the cluster."""
+    small = min(size // MIN_PARTITION_ROWS, SMALL_PARTITIONS)
+    partitions = max(small, math.ceil(size / MAX_PARTITION_ROWS))
+    return balanced.repartition(partitions, PLACE).sortWithinPartitions(PLACE)
 
 
 def feature_columns(rows: DataFrame, dropped: Sequence[str]) -> tuple[str, ...]:

@@ -1,17 +1,52 @@
 """Quality of the live models in the score log, over rows with a score and a settled label."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.columns import LABEL, SCORE
+from txnrisk.functions.labels import DEFAULT_CUT
+from txnrisk.functions.numbers import finite
 from txnrisk.functions.times import utc_week
 from txnrisk.operators.metrics import Evaluation, rank_models
+from txnrisk.operators.own_metrics import Metric, rank_by_metrics
+from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import MODEL_SCORES
 
+FALSE_ALARM_COST = 5.0
+
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by exact ROC AUC, average precision, precision and recall."""
     return rank_models(_per_model(spark, data_dir).ranking_metrics(), "model_name")
 
 
+def compare_own_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metrics: Mapping[str, Metric] | None = None,
+) -> DataFrame:
+    """The models ranked by ``metrics`` of your own, by default those of ``money_metrics``."""
+    ranking = rank_by_metrics(_per_model(spark, data_dir), metrics or money_metrics())
+    with JobOutput(spark, "metric_comparison", output_dir) as output:
+        return output.save("model_comparison", ranking)
+
+
+def money_metrics(false_alarm_cost: float = FALSE_ALARM_COST) -> dict[str, Metric]:
+    """What wrong decisions cost, how much stolen money is stopped, and the Brier score."""
+    is_fraud, is_rejected = F.col(LABEL) == 1, F.col(SCORE) > DEFAULT_CUT
+    stolen = F.when(is_fraud, F.greatest(finite("amount"), F.lit(0.0))).otherwise(0.0)
+    cost = F.when(~is_rejected, stolen).when(~is_fraud, false_alarm_cost).otherwise(0.0)
+    stopped = F.when(is_rejected, stolen).otherwise(0.0)
+    return {
+        "cost_per_payment": Metric(F.avg(cost), higher_is_better=False),
+        "amount_recall": Metric(F.try_divide(F.sum(stopped), F.sum(stolen))),
+        "brier": Metric(F.avg((F.col(SCORE) - F.col(LABEL)) ** 2), higher_is_better=False),
+    }
+
+
 def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ROC AUC, average precision and KS, for logs too large to rank exactly."""
     return _per_model(spark, data_dir).approximate_ranking_metrics()

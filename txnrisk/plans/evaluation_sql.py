@@ -106,3 +106,19 @@ SELECT model_name, len([e FOR e IN range(1, 10) IF e / 10 < score])::INT AS bin_
        count(*) AS row_count, avg(score) AS mean_score, avg(is_fraud) AS fraud_rate
 FROM ({LABELLED_SCORES}) WHERE score BETWEEN 0 AND 1 GROUP BY ALL
 """
+
+RANKED_MONEY_METRICS = """
+WITH judged AS (
+    SELECT model_name, is_fraud, score, score > 0.5 AS rejected,
+        if(isfinite(amount) AND amount > 0, amount, 0) * is_fraud AS stolen
+    FROM model_scores WHERE isfinite(score) AND is_fraud IN (0, 1)),
+measured AS (
+    SELECT unnest(['cost_per_payment', 'amount_recall', 'brier']) AS metric, model_name,
+        unnest([avg(if(rejected, 5 * (1 - is_fraud), stolen)),
+                sum(if(rejected, stolen, 0)) / nullif(sum(stolen), 0),
+                avg((score - is_fraud) ** 2)]) AS metric_value
+    FROM judged GROUP BY model_name)
+SELECT *, row_number() OVER (PARTITION BY metric ORDER BY
+    if(metric = 'amount_recall', -1, 1) * metric_value NULLS LAST, model_name)::INT AS metric_rank
+FROM measured
+"""

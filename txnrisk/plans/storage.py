@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import null_non_finite
+from txnrisk.jobs import feed_scoring
 from txnrisk.jobs.ingest import ingest_feed, merge_feed
-from txnrisk.session import concurrently
+from txnrisk.jobs.modelling import write_model
+from txnrisk.models.store import load_model
+from txnrisk.session import concurrently, together
 from txnrisk.sources.formats import FORMATS, load_table, save_table
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import FEED_LINES, TRANSACTIONS
@@ -25,6 +28,28 @@ def merge_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
         return merge_feed(stored, lines, output)
 
 
+def score_csv_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Scores and decisions for the delivery's new payments, beside their prepared features.
+
+    One saved pipeline holds the merchant encoding, the preprocessing and the classifier. It is
+    fitted on the stored training rows, unless ``model_dir`` names that of an earlier run.
+    """
+    stored, lines = TRANSACTIONS.read(spark, data_dir), FEED_LINES.read(spark, data_dir)
+    with JobOutput(spark, "feed_scoring", output_dir) as output:
+
+        def saved_model():
+            if model_dir:
+                return load_model(spark, model_dir)
+            return write_model(feed_scoring.fit_raw_model(stored), "model", output)
+
+        model, new = together(
+            spark, saved_model, lambda: feed_scoring.new_transactions(stored, lines, output)
+        )
+        return feed_scoring.write_decisions(new, model, output)
+
+
 def export_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

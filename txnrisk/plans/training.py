@@ -4,36 +4,31 @@
 """
 
 import json
+from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, PREDICTION, SCORE
+from txnrisk.jobs import modelling
 from txnrisk.jobs.modelling import (
     FINAL_MODEL,
-    write_comparison,
     write_cross_validation,
     write_leaderboard,
     write_model,
-    write_tuning,
 )
 from txnrisk.models import diagnostics, explain
 from txnrisk.models.classifiers import all_classifiers, classifier, fit_model
 from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.selection import FOLDS, MODEL, CrossValidation
-from txnrisk.models.spark_ml import SparkClassifier
-from txnrisk.models.training import Recipe, TrainingSet
-from txnrisk.operators.metrics import COMPARISON_METRICS
+from txnrisk.models.training import Recipe
+from txnrisk.operators.balancing import BALANCING_METHODS
 from txnrisk.operators.splits import ordered_split, testing_part, training_part
-from txnrisk.plans.saved_models import LOADERS
 from txnrisk.session import together
 from txnrisk.sources.files import Location
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import MODEL_INPUTS
 
-FOREST_TREES = 100
-
 # Spark ML runs a job per level of every tree, so 1,000 trees take many minutes on any table. The
 # ready-made jobs stop that preset where the other two end, and cross-validate boosted trees only
 # as a trial. ``rounds=None`` gives every preset its own number.
@@ -123,15 +118,9 @@ def tune_model(
 ) -> DataFrame:
     """The untuned classifier against ten random variants; saves a model of the most precise."""
     population, untuned = MODEL_INPUTS.read(spark, data_dir), classifier(kind, rounds)
-    validation, whole_set = together(
-        spark,
-        lambda: CrossValidation(population, BALANCED_ZERO_FILLED, folds),
-        lambda: TrainingSet(population, BALANCED_ZERO_FILLED),
-    )
-    with validation, whole_set, JobOutput(spark, "tuning", output_dir) as output:
-        tuned, trials = write_tuning(validation, untuned, output)
-        write_model(tuned.fit(whole_set), "tuned_model", output)
-    return trials
+    recipe = BALANCED_ZERO_FILLED
+    with JobOutput(spark, "tuning", output_dir) as output:
+        return modelling.tune_and_refit(population, recipe, untuned, output, folds).trials
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,39 +138,35 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def compare_own_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def compare_balancing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    methods: Sequence[str] = BALANCING_METHODS,
+    kind: str = "logistic",
 ) -> DataFrame:
-    """Test scores and metrics of the two saved models and of a Spark ML random forest."""
-    train, test = _first_and_last_rows(spark, data_dir)
-    with TrainingSet(train, UNBALANCED) as examples:
-        learner = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=8, seed=examples.seed)
-        fitted = learner.fit(examples.examples_in_fixed_order)
-    forest = SparkClassifier(fitted, examples.preparation)
-    models = {kind: load(spark, data_dir) for kind, load in LOADERS.items()} | {"forest": forest}
-    with JobOutput(spark, "model_comparison", output_dir) as output:
-        scores, ranking = write_comparison(models, test, "row_id", LABEL, output)
-    metrics = ranking.groupBy(MODEL).pivot("metric", list(COMPARISON_METRICS)).max("metric_value")
-    one_row_per_model = metrics.toDF(MODEL, "auc", "aucpr", "fraud_precision", "fraud_recall")
-    return scores.join(F.broadcast(one_row_per_model), MODEL, "left")
+    """How a classifier fares on untouched rows after each way of balancing its training rows."""
+    (train, validation), settings = first_and_last_rows(spark, data_dir), classifier(kind)
+    with JobOutput(spark, "balancing_comparison", output_dir) as output:
+        return modelling.compare_balancing(train, validation, BALANCED, settings, output, methods)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation quality of logistic models of one to ten tenths of the rows."""
-    train, validation = _first_and_last_rows(spark, data_dir)
+    train, validation = first_and_last_rows(spark, data_dir)
     return diagnostics.learning_curve(train, validation, UNBALANCED, classifier("logistic"))
 
 
 def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features by dropping the weakest in turn, and save the set that validates best."""
-    ranking = diagnostics.eliminate_features(*_first_and_last_rows(spark, data_dir), UNBALANCED)
+    ranking = diagnostics.eliminate_features(*first_and_last_rows(spark, data_dir), UNBALANCED)
     names = [row.feature_name for row in ranking.where("is_selected").collect()]
     with JobOutput(spark, "feature_selection", output_dir) as output:
         Location(spark, output.path("selected_features.json")).write_text(json.dumps(names))
     return ranking
 
 
-def _first_and_last_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def first_and_last_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The first four fifths of the population, and the last fifth."""
     split = ordered_split(MODEL_INPUTS.read(spark, data_dir), "row_id")
     return training_part(split), testing_part(split)
@@ -195,7 +180,7 @@ def _fit_trees(
     spark: SparkSession, data_dir: str, kind: str, rounds: int | None
 ) -> tuple[TreeModel, DataFrame]:
     """A model of the first four fifths of the rows, and the fifth that it has not seen."""
-    train, test = _first_and_last_rows(spark, data_dir)
+    train, test = first_and_last_rows(spark, data_dir)
     return fit_model(classifier(kind, rounds), train, UNBALANCED), test
 
 

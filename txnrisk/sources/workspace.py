@@ -88,3 +88,13 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as tables:
         tables.callback(_scope.reset, _scope.set(tables))
         yield
+
+
+@contextmanager
+def outside_scope() -> Iterator[None]:
+    """Keep a block's tables until the application ends, as a fitted model needs its own."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
