@@ -8,8 +8,11 @@ from txnrisk.llm.cross_entropy import cross_entropy_difference
 from txnrisk.llm.decontamination import find_leaks
 from txnrisk.llm.html_extraction import extract_main_text
 from txnrisk.llm.language_id import fit_language_model
+from txnrisk.llm.license_scan import scan_licenses
+from txnrisk.llm.license_texts import BASE_PHRASES
 from txnrisk.llm.prefix_forest import nearest_neighbours
 from txnrisk.llm.simhash import near_duplicate_groups
+from txnrisk.llm.source_divergence import source_divergence
 from txnrisk.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
@@ -101,6 +104,34 @@ def token_lengths(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels and best similarity, and where it has the base phrases."""
+
+    def labels(findings: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{findings}.label")), ",")
+
+    base = F.filter("licenses", lambda finding: finding["name"].isin(list(BASE_PHRASES)))
+    return (
+        scan_licenses(DOCUMENTS.read(spark, data_dir))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").alias("first_word"),
+            F.array_max("base.start").alias("last_word"),
+            labels("base").alias("base_labels"),
+            labels("licenses").alias("labels"),
+            F.zeroifnull(F.array_max("licenses.similarity")).alias("score"),
+        )
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and its 50 most typical terms."""
+    return source_divergence(DOCUMENTS.read(spark, data_dir))
+
+
 def token_digests() -> list[Column]:
     return [
         F.sha2("token_ids", 256).alias("ids_sha256"),

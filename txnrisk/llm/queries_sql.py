@@ -29,3 +29,37 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (id)
 WHERE NOT is_item
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (
+    SELECT id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT id) >= 30),
+languages AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q
+    FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL),
+weights AS (
+    SELECT lang, source, term, n, q, 1 + 1000000000 * (coalesce(n, 0) + 5)
+        // sum(coalesce(n, 0) + 5) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN languages USING (lang) LEFT JOIN counts USING (lang, source, term)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM weights a JOIN weights b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources AS others(lang, item) USING (lang)
+    LEFT JOIN distances USING (lang, source, item)
+    WHERE item != source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM weights WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
