@@ -46,7 +46,8 @@ def test_the_automaton_finds_the_longest_match_at_every_token(sequences, text):
         occurs = [any(text[start:end] in known for known in sequences) for start in range(end)]
         return sum(occurs)
 
-    lengths = [length for _, length in SuffixAutomaton(sequences).walk(text)]
+    automaton = SuffixAutomaton([sequence.encode() for sequence in sequences])
+    lengths = [length for _, length in automaton.walk(text.encode())]
     assert lengths == [longest(end) for end in range(1, len(text) + 1)]
 
 
@@ -84,6 +85,16 @@ def test_leaks_are_cut_out_and_nothing_else_changes(spark):
     ]
 
 
+def test_leaks_that_form_around_a_gap_go_with_one_automaton_or_many(spark):
+    items = items_of(spark, [(1, "aa bb cc dd"), (2, "xx yy"), (3, "pp qq"), (4, "mm nn")])
+    texts = ["keep xx aa bb cc dd yy end", "a, pp mm aa bb xx yy cc dd nn qq; xx yy b", "yy xx"]
+    one, many = (
+        by_id(find_leaks(documents(spark, texts), items, automaton_bytes=size))
+        for size in (10**6, 13)
+    )
+    assert [row["clean_text"] for row in one] == ["keep  end", "a, ;  b", None] and many == one
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items_of(spark, [(1, QUESTION)])).collect() == []
     (row,) = find_leaks(documents(spark, [QUESTION]), items_of(spark, [])).collect()

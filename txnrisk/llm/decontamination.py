@@ -6,7 +6,7 @@ it reaches a length limit or covers enough of its item.
 """
 
 import math
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -20,13 +20,13 @@ from txnrisk.functions.shared import Shared
 from txnrisk.llm.arrays import ranges, raw_bytes, run_offsets
 from txnrisk.llm.suffix_automaton import SuffixAutomaton
 from txnrisk.llm.texts import ascii_lower, byte_runs, with_text_measures
-from txnrisk.sources.workspace import ScratchTable
+from txnrisk.sources.workspace import ScratchTable, materialize
 
 MIN_WORDS = 10
 MIN_COVERAGE = 1.0
 
 # Item text per automaton, which then takes a few hundred megabytes in each worker.
-AUTOMATON_BYTES = 4 * 2**20
+AUTOMATON_BYTES = 24 * 2**20
 
 # Words are runs of ASCII letters, ASCII digits and any characters beyond ASCII.
 IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
@@ -62,7 +62,8 @@ def find_leaks(
     Null and empty texts have no words, and texts of any length are searched to their end. An item
     with a null key hits words but is not listed, repeated items count once, and without items
     nothing is hit. The result has exactly the documents' rows, if any. Items beyond
-    ``automaton_bytes`` are divided among several automata, at one more pass each.
+    ``automaton_bytes`` are divided among several automata, at one more pass each and with the same
+    result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A leak needs at least one word and a coverage above 0 and up to 1")
@@ -72,18 +73,12 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "key", "text")) + 1)).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
 
-    found, stored = documents, None
-    earlier = [F.lit(0), F.array().cast("array<string>"), F.array().cast(SPANS)]
+    matchers = []
     for part in range(parts):
-        if part:
-            outdated, stored = stored, ScratchTable(found).scoped()
-            found, earlier = stored.rows, ["longest_match", "item_ids", "spans"]
-            if outdated:
-                outdated.drop()
         own = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(parts)) == part).toArrow()
-        matcher = Shared(documents.sparkSession, LeakMatcher(own, min_words, min_coverage))
-        found = with_text_measures(found, _measure_with(matcher), FINDINGS, text, *earlier)
-    return found
+        matchers.append(Shared(documents.sparkSession, LeakMatcher(own, min_words, min_coverage)))
+    found = _scan(documents, text, matchers)
+    return found if parts == 1 else _rescanned_until_clean(materialize(found), matchers)
 
 
 def remove_leaks(
@@ -110,25 +105,34 @@ class LeakMatcher:
     def __init__(self, items: pa.Table, min_words: int, min_coverage: float):
         words, offsets, _ = _normalised_words(items["text"].combine_chunks())
         words = words.dictionary_encode()
-        sequences = [words.indices[start:end].to_pylist() for start, end in pairwise(offsets)]
-        self._vocabulary = words.dictionary
+        tokens = array("i", words.indices.to_numpy().tobytes())
+        sequences = [tokens[start:end] for start, end in pairwise(offsets)]
+        self.keys, self._vocabulary = items["key"].combine_chunks(), words.dictionary
         self._automaton = automaton = SuffixAutomaton(sequences)
 
-        # By state and length: the keys of the items for which that passage is a leak.
-        self._marks: dict[int, dict[int, set]] = defaultdict(dict)
-        for key, sequence in zip(items["key"].to_pylist(), sequences):
+        # A mark says that the passage of one length in one state is a leak of some items.
+        marks = array("i")
+        for item, sequence in enumerate(sequences):
             window, state = min(min_words, math.ceil(min_coverage * len(sequence))), 0
             for seen, token in enumerate(sequence, 1):
-                state = automaton.suffix_state(automaton.moves[state][token], window)
+                state = automaton.suffix_state(automaton.move(state, token), window)
                 if seen >= window:
-                    self._marks[state].setdefault(window, set()).add(key)
-        self._shortest = min(map(min, self._marks.values()), default=min_words)
+                    marks.extend((state, window, item))
+        marks = np.asarray(marks).reshape(-1, 3).T
+        states, windows, marked_items = marks[:, np.lexsort(marks[::-1])]
+        runs = run_offsets(states, windows)
+        first_marks = states[runs[:-1]].searchsorted(np.arange(len(automaton.link) + 1))
+        self._shortest = windows.min(initial=min_words)
 
         # The first marked state on each state's chain of suffixes, or 0.
-        self._marked = [0] * len(automaton.link)
-        for state in sorted(range(1, len(self._marked)), key=automaton.longest.__getitem__):
-            inherited = self._marked[automaton.link[state]]
-            self._marked[state] = state if state in self._marks else inherited
+        marked = np.where(np.diff(first_marks), np.arange(len(automaton.link)), automaton.link)
+        marked[0] = 0
+        while not np.array_equal(further := marked[marked], marked):
+            marked = further
+        self._marked, self._first_marks, self._windows, self._first_items, self._items = (
+            array("i", numbers.astype(np.int32).tobytes())
+            for numbers in (marked, first_marks, windows[runs[:-1]], runs, marked_items)
+        )
 
     def tokens(self, words: pa.Array) -> np.ndarray:
         """The words' numbers in the automaton, and -1 for words that no item has."""
@@ -144,19 +148,37 @@ class LeakMatcher:
             steps = self._automaton.walk(tokens[start:stop].tolist())
             for end, (state, length) in enumerate(steps, start + 1):
                 while state := self._marked[state]:
-                    for window, keys in self._marks[state].items():
-                        if window <= length:
-                            yield end - window, end, length, keys
+                    for mark in range(*self._first_marks[state : state + 2]):
+                        if self._windows[mark] <= length:
+                            items = self._items[slice(*self._first_items[mark : mark + 2])]
+                            yield end - self._windows[mark], end, length, items
                     state = self._automaton.link[state]
 
-    def words_to_keep(self, tokens: np.ndarray, hit: np.ndarray) -> np.ndarray:
-        """Which of one text's words are neither hit nor part of a leak once the gaps are closed."""
-        keep = ~hit
-        while leaks := list(self.leaks(tokens[keep], [0, keep.sum()])):
-            places = np.flatnonzero(keep)
-            for start, end, *_ in leaks:
-                keep[places[start:end]] = False
-        return keep
+
+def _scan(documents: DataFrame, text: str, matchers: Sequence[Shared[LeakMatcher]]) -> DataFrame:
+    """One pass per automaton, so that a worker holds only one of them at a time."""
+    found, stored, earlier = documents, None, []
+    for part, matcher in enumerate(matchers):
+        if part:
+            outdated, stored = stored, ScratchTable(found).scoped()
+            found, earlier = stored.rows, ["longest_match", "item_ids", "spans"]
+            if outdated:
+                outdated.drop()
+        measure = _measure_with(matcher, has_all_items=len(matchers) == 1)
+        found = with_text_measures(found, measure, FINDINGS, text, *earlier)
+    return found
+
+
+def _rescanned_until_clean(found: DataFrame, matchers: Sequence[Shared[LeakMatcher]]) -> DataFrame:
+    """Take the texts that changed through all automata again, until none changes any more."""
+    done = found.where("clean_text IS NULL")
+    changed = found.where("clean_text IS NOT NULL").select(F.struct("*").alias("row"), "clean_text")
+    while not changed.isEmpty():
+        again = materialize(_scan(changed.toDF("row", "text"), "text", matchers))
+        settled = F.col("row").withField("clean_text", F.col("text")).alias("row")
+        done = done.union(again.where("clean_text IS NULL").select(settled).select("row.*"))
+        changed = again.where("clean_text IS NOT NULL").select("row", "clean_text")
+    return done
 
 
 def _normalised_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -164,47 +186,63 @@ def _normalised_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray
     return byte_runs(ascii_lower(data), offsets, IS_WORD_BYTE)
 
 
-def _measure_with(shared: Shared[LeakMatcher]):
-    def measure(texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array) -> dict:
-        """The findings of a slice of texts, on top of those of earlier automata."""
-        matcher = shared.value
-        words, offsets, starts = _normalised_words(texts)
-        tokens = matcher.tokens(words)
-        longest, item_ids = longest.to_numpy().astype(np.int64), item_ids.to_pylist()
+def _measure_with(shared: Shared[LeakMatcher], has_all_items: bool):
+    """An automaton that has all items can rescan the changed texts right in the task."""
 
-        hit = np.zeros(len(tokens), bool)
-        first, last = (ends.to_numpy() for ends in spans.flatten().flatten())
-        rows = spans.value_parent_indices().to_numpy()
-        hit[ranges(offsets[rows] + first, last - first)] = True
-        leaked = {row: set() for row in rows}
-        for start, end, length, keys in matcher.leaks(tokens, offsets):
-            row = offsets.searchsorted(start, "right") - 1
-            hit[start:end] = True
-            longest[row] = max(longest[row], length)
-            leaked.setdefault(row, set()).update(keys)
-
-        data, byte_offsets = raw_bytes(texts)
-        ends = starts + np.diff(raw_bytes(words)[1])
-        n_hit, spans, cleaned = np.zeros_like(longest), [[]] * len(texts), [None] * len(texts)
-        for row, keys in leaked.items():
-            own = slice(*offsets[row : row + 2])
-            n_hit[row], spans[row] = hit[own].sum(), _true_runs(hit[own])
-            item_ids[row] = sorted(keys.union(item_ids[row]) - {None})
-            gaps = _true_runs(~matcher.words_to_keep(tokens[own], hit[own]))
-            cuts = [cut for a, b in gaps for cut in (starts[own][a], ends[own][b - 1])]
-            borders = [byte_offsets[row], *cuts, byte_offsets[row + 1]]
-            cleaned[row] = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
-        return {
-            "n_words": np.diff(offsets),
-            "n_hit": n_hit,
-            "longest_match": longest,
-            "item_ids": pa.array(item_ids, pa.list_(pa.string())),
-            "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-            "clean_text": pa.array(cleaned, pa.string()),
-        }
+    def measure(texts: pa.Array, *earlier: pa.Array) -> dict:
+        found = _findings(shared.value, texts, *earlier)
+        cleaned = found["clean_text"]
+        changed = [row for row, text in enumerate(cleaned) if text is not None]
+        while has_all_items and changed:
+            rescanned, changed = changed, []
+            again = _findings(shared.value, pa.array([cleaned[row] for row in rescanned]))
+            for row, text in zip(rescanned, again["clean_text"]):
+                if text is not None:
+                    cleaned[row] = text
+                    changed.append(row)
+        return found | {"clean_text": pa.array(cleaned, pa.string())}
 
     return measure
 
 
+def _findings(matcher: LeakMatcher, texts: pa.Array, *earlier: pa.Array) -> dict:
+    """What a slice of texts shares with one automaton, on top of what ``earlier`` ones found."""
+    words, offsets, starts = _normalised_words(texts)
+    tokens = matcher.tokens(words)
+    longest, item_ids = np.zeros(len(texts), np.int64), [[]] * len(texts)
+    hit, leaked = np.zeros(len(tokens), bool), {}
+    if earlier:
+        longest, item_ids = earlier[0].to_numpy().astype(np.int64), earlier[1].to_pylist()
+        first, last = (ends.to_numpy() for ends in earlier[2].flatten().flatten())
+        rows = earlier[2].value_parent_indices().to_numpy()
+        hit[ranges(offsets[rows] + first, last - first)] = True
+        leaked = {row: set() for row in rows}
+    for start, end, length, items in matcher.leaks(tokens, offsets):
+        row = offsets.searchsorted(start, "right") - 1
+        hit[start:end] = True
+        longest[row] = max(longest[row], length)
+        leaked.setdefault(row, set()).update(items)
+
+    data, byte_offsets = raw_bytes(texts)
+    ends = starts + np.diff(raw_bytes(words)[1])
+    n_hit, spans, cleaned = np.zeros_like(longest), [[]] * len(texts), [None] * len(texts)
+    for row, items in leaked.items():
+        own = slice(*offsets[row : row + 2])
+        n_hit[row], spans[row] = hit[own].sum(), _true_runs(hit[own])
+        keys = {matcher.keys[item].as_py() for item in items}
+        item_ids[row] = sorted(keys.union(item_ids[row]) - {None})
+        cuts = [cut for a, b in spans[row] for cut in (starts[own][a], ends[own][b - 1])]
+        borders = [byte_offsets[row], *cuts, byte_offsets[row + 1]]
+        cleaned[row] = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
+    return {
+        "n_words": np.diff(offsets),
+        "n_hit": n_hit,
+        "longest_match": longest,
+        "item_ids": pa.array(item_ids, pa.list_(pa.string())),
+        "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
+        "clean_text": cleaned,
+    }
+
+
 def _true_runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return [(start, end) for start, end in pairwise(run_offsets(flags).tolist()) if flags[start]]

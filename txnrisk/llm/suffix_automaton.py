@@ -1,34 +1,44 @@
 """A generalised suffix automaton: the smallest automaton of all substrings of several sequences."""
 
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+
+# There are at most three moves per token, so the hash table never fills up.
+SLOTS_PER_TOKEN = 5
 
 
 class SuffixAutomaton:
     """A state stands for substrings that end at the same places, each a suffix of the next longer.
 
     ``longest`` is the length of the longest of them, and ``link`` leads to the state of the next
-    shorter suffix. State 0 is the empty string. There are at most two states per token.
+    shorter suffix. State 0 is the empty string. There are at most two states per token, and tokens
+    are numbers from 0. Everything lies in flat arrays, at about 70 bytes per token.
     """
 
-    def __init__(self, sequences: Iterable[Iterable[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.longest = [0]
+    def __init__(self, sequences: Sequence[Sequence[int]]):
+        self.link, self.longest = array("i", [-1]), array("i", [0])
+        # Moves are numbered from 1 and found by open addressing. Those of a state form a chain.
+        self._keys, self._targets = array("q", [-1]), array("i", [0])
+        self._last_move, self._move_before = array("i", [0]), array("i", [0])
+        self._table = array("i", [0]) * (SLOTS_PER_TOKEN * sum(map(len, sequences)) | 1)
         for sequence in sequences:
             state = 0
             for token in sequence:
                 state = self._extend(state, token)
 
+    def move(self, state: int, token: int) -> int:
+        """The state that the token leads to, or 0 if there is none."""
+        return self._targets[self._table[self._slot(state, token)]]
+
     def walk(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and the length of the longest match that ends there."""
-        moves, link, longest = self.moves, self.link, self.longest
+        targets, table, slot = self._targets, self._table, self._slot
         state = length = 0
         for token in tokens:
-            while state and token not in moves[state]:
-                state = link[state]
-                length = longest[state]
-            state = moves[state].get(token, 0)
-            length = length + 1 if state else 0
+            while not (target := targets[table[slot(state, token)]]) and state:
+                state = self.link[state]
+                length = self.longest[state]
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def suffix_state(self, state: int, length: int) -> int:
@@ -37,12 +47,20 @@ class SuffixAutomaton:
             state = self.link[state]
         return state
 
+    def _slot(self, state: int, token: int) -> int:
+        """Where the table has this move, or else the free place for it. Probes run downwards."""
+        key, table = state << 32 | token, self._table
+        slot = hash((state, token)) % len(table)
+        while table[slot] and self._keys[table[slot]] != key:
+            slot -= 1
+        return slot
+
     def _extend(self, last: int, token: int) -> int:
-        if token in self.moves[last]:
+        if self.move(last, token):
             return self._exact_move(last, token)
-        added = self._add_state(self.longest[last] + 1, 0, {})
-        while last >= 0 and token not in self.moves[last]:
-            self.moves[last][token] = added
+        added = self._add_state(self.longest[last] + 1, 0)
+        while last >= 0 and not self.move(last, token):
+            self._add_move(last, token, added)
             last = self.link[last]
         if last >= 0:
             self.link[added] = self._exact_move(last, token)
@@ -50,18 +68,29 @@ class SuffixAutomaton:
 
     def _exact_move(self, state: int, token: int) -> int:
         """The target of a move, split off from any longer strings that share its state."""
-        target = self.moves[state][token]
+        target = self.move(state, token)
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(self.longest[state] + 1, self.link[target], {**self.moves[target]})
+        clone = self._add_state(self.longest[state] + 1, self.link[target])
+        move = self._last_move[target]
+        while move:
+            self._add_move(clone, self._keys[move] % 2**32, self._targets[move])
+            move = self._move_before[move]
         self.link[target] = clone
-        while state >= 0 and self.moves[state].get(token) == target:
-            self.moves[state][token] = clone
+        while state >= 0 and self.move(state, token) == target:
+            self._targets[self._table[self._slot(state, token)]] = clone
             state = self.link[state]
         return clone
 
-    def _add_state(self, longest: int, link: int, moves: dict[int, int]) -> int:
+    def _add_state(self, longest: int, link: int) -> int:
         self.longest.append(longest)
         self.link.append(link)
-        self.moves.append(moves)
-        return len(self.moves) - 1
+        self._last_move.append(0)
+        return len(self.link) - 1
+
+    def _add_move(self, state: int, token: int, target: int) -> None:
+        self._table[self._slot(state, token)] = len(self._keys)
+        self._move_before.append(self._last_move[state])
+        self._last_move[state] = len(self._keys)
+        self._keys.append(state << 32 | token)
+        self._targets.append(target)
