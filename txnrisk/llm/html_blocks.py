@@ -17,6 +17,9 @@ from typing import NamedTuple
 # Zones: the markup rules the block out, says nothing about it, or puts it in the article.
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
+# Kinds of block: a paragraph, a heading or quotation, or anything else.
+PARAGRAPH, CITED, OTHER = range(3)
+
 # Element names, by how they affect the text.
 RAW_TAGS = "script style title textarea noscript noframes iframe template".split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -29,19 +32,27 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg video".split()
 )
+CONTENT_ROLES = {"article": "article", "main": "main"}
 # The start of an element ends open ones of these kinds; any block ends a paragraph.
 ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="tr td th")
 
 # Words in a class, id or role that announce something other than the article.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+COMMENT_NAMES = frozenset("comment comments replies reply".split())
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement".split())
+FURNITURE_NAMES = COMMENT_NAMES.union(
+    ADVERT_NAMES,
+    """advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split(),
+)
+# Words that only say where or what shape a thing is. A label announces furniture if it has no other
+# words than these beside the above: "comment-list" does, "comments-open" and "related-work" do not.
+LAYOUT_NAMES = frozenset(
+    """area article articles bar block body bottom box buttons container entry form icons inline
+    inner item left links list main page panel post posts primary reader right section site slot
+    text thread top unit user wrap wrapper""".split()
 )
-# Classes that begin so describe the page or its topic, as "has-sidebar" and "tag-social" do.
-DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-", "entry-header", "post-header")
 
 # A block outside a marked article is a menu if this share of it is link text.
 MAX_LINK_SHARE = 0.7
@@ -60,22 +71,27 @@ RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for
 
 
 class Block(NamedTuple):
-    """``place`` is a hash of the names of the elements around the text."""
+    """``place`` is a hash of the names of the elements around the text, and of its own class."""
 
     text: str
     place: int
     zone: int
-    is_heading: bool
+    kind: int
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An element that holds the page's text runs from ``start`` up to ``end``."""
+    """An element that holds the page's text runs from ``start`` up to ``end``.
 
-    tag: str
-    role: str | None
-    place: int
-    start: int
+    Its ``role`` may be "article" or "main", and ``doubt`` is as ``_doubt`` gives it.
+    """
+
+    tag: str = ""
+    role: str | None = None
+    doubt: str | None = None
+    path: int = 0
+    place: int = 0
+    start: int = 0
     end: int = 0
 
 
@@ -94,8 +110,7 @@ def page_blocks(markup: str) -> list[Block]:
             if linked >= MAX_LINK_SHARE * sum(page.sizes[run] for run in runs):
                 zone = FURNITURE
         if text:
-            holder = page.holders[start]
-            blocks.append(Block(text, holder.place, zone, holder.tag in HEADING_TAGS))
+            blocks.append(Block(text, page.holders[start].place, zone, page.kinds[start]))
     return blocks
 
 
@@ -103,15 +118,16 @@ class _Page:
     """The runs of text between tags, the runs at which blocks begin, and the elements."""
 
     def __init__(self, markup: str):
-        self.texts, self.holders, self.in_link, self.breaks = [], [], [], [0]
+        self.texts, self.holders, self.kinds, self.in_link, self.breaks = [], [], [], [], [0]
         self.elements: list[_Element] = []
-        self._open = [_Element("", None, 0, 0)]
+        self._open = [_Element()]
         self._open_blocks = self._open.copy()
         self._depth = Counter()
         for text, tag, attributes in _tokens(markup):
             if text:
                 self.texts.append(text)
                 self.holders.append(self._open_blocks[-1])
+                self.kinds.append(self._kind())
                 self.in_link.append(self._depth["a"] > 0 and not self._depth["h1"])
             if (tag in BLOCK_TAGS or not tag) and self.breaks[-1] < len(self.texts):
                 self.breaks.append(len(self.texts))
@@ -126,33 +142,61 @@ class _Page:
     def zones(self) -> list[int]:
         """The zone of every run."""
         prose = [size * (not linked) for size, linked in zip(self.sizes, self.in_link)]
+        ruled_out = self._ruled_out(prose)
+        if article := self._wrapped_article(prose, ruled_out):
+            ruled_out = self._ruled_out(prose, article)
+        main, zone = self._main_element([size * (not out) for size, out in zip(prose, ruled_out)])
+        zones = [FURNITURE] * len(prose)
+        # The title may stand before the element that holds the text.
+        titles = [e for e in self.elements if e.tag == "h1" and e.start < main.end]
+        for element, own_zone in (*((title, UNMARKED) for title in titles[-1:]), (main, zone)):
+            zones[element.start : element.end] = [own_zone] * (element.end - element.start)
+        return [FURNITURE if out else own_zone for own_zone, out in zip(zones, ruled_out)]
+
+    def _ruled_out(self, prose: list[int], article: _Element | None = None) -> list[bool]:
+        """The runs inside doubted elements, unless those wrap the page or the given article."""
         anchors = [e.start for e in self.elements if e.tag == "h1" or e.role == "main"]
-        content = [e for e in self.elements if e.role in ("article", "main")]
+        content = [e for e in self.elements if e.role]
         content_starts = [e.start for e in content]
         content_reach = list(accumulate((e.end for e in content), max, initial=0))
         before = list(accumulate(prose, initial=0))
         ruled_out, reached = [False] * len(prose), 0
         for element in self.elements:
             start, end = element.start, element.end
-            if start < reached or element.role not in ("furniture", "suspect", "header"):
+            if start < reached or not element.doubt:
                 continue
             in_content = start < content_reach[bisect_right(content_starts, start)]
-            if element.role == "header" and in_content:
+            if element.doubt == "slight" and in_content:
                 continue
-            # A form or an ill-named element around the title and most of the text wraps the page.
             has_title = bisect_left(anchors, start) < bisect_left(anchors, end)
-            has_most_text = 2 * (before[end] - before[start]) > before[-1]
-            if element.role != "furniture" and has_title and has_most_text:
+            wraps_page = has_title and 2 * (before[end] - before[start]) > before[-1]
+            wraps_article = article and start <= article.start and article.end <= end
+            if element.doubt != "furniture" and (wraps_page or wraps_article):
                 continue
             ruled_out[start:end], reached = [True] * (end - start), end
-
-        main, zone = self._main_element([size * (not out) for size, out in zip(prose, ruled_out)])
-        zones = [FURNITURE] * len(prose)
-        # The title may stand before the element that holds the text.
-        titles = [e for e in self.elements if e.tag == "h1" and e.start < main.end]
-        for element, own_zone in (*((title, UNMARKED) for title in titles[-1:]), (main, zone)):
-            zones[element.start : element.end] = [own_zone] * (element.end - element.start)
-        return [FURNITURE if out else own_zone for own_zone, out in zip(zones, ruled_out)]
+        return ruled_out
+
+    def _wrapped_article(self, prose: list[int], ruled_out: list[bool]) -> _Element | None:
+        """The page's article, if the name of its own element or of a wrapper has ruled it out.
+
+        It is the longest such article, provided that it outweighs all other prose or that no other
+        article or title is left. One among comments counts only if nothing else is left.
+        """
+        marked = [element for element in self.elements if element.role or element.tag == "h1"]
+        lost = [e for e in marked if e.role and e.start < e.end and ruled_out[e.start]]
+        if not lost:
+            return None
+        before = list(accumulate(prose, initial=0))
+        left = list(accumulate((0 if out else n for n, out in zip(prose, ruled_out)), initial=0))
+        barred = [e for e in self.elements if e.doubt in ("furniture", left[-1] and "comments")]
+        starts = [element.start for element in barred]
+        reach = list(accumulate((element.end for element in barred), max, initial=0))
+        lost = [e for e in lost if e.end > reach[bisect_right(starts, e.start)]]
+        best = max(reversed(lost), key=lambda e: before[e.end] - before[e.start], default=None)
+        has_rival = any(left[e.end] > left[e.start] for e in marked if e.role != "main")
+        if best and (not has_rival or before[best.end] - before[best.start] > left[-1]):
+            return best
+        return None
 
     def _main_element(self, prose: list[int]) -> tuple[_Element, int]:
         """The marked article, or else the smallest element with a title and most of the prose."""
@@ -175,7 +219,13 @@ class _Page:
             if best and (is_titled(best) or size(best) >= MIN_ARTICLE_SHARE * before[-1]):
                 return best, zone
         large = (e for e in reversed(self.elements) if 2 * size(e) > before[-1] and e.tag != "h1")
-        return next(filter(is_titled, large), _Element("", None, 0, 0, len(prose))), UNMARKED
+        return next(filter(is_titled, large), _Element(end=len(prose))), UNMARKED
+
+    def _kind(self) -> int:
+        tag = self._open_blocks[-1].tag
+        if tag in HEADING_TAGS or self._depth["blockquote"] or self._depth["pre"]:
+            return CITED
+        return PARAGRAPH if tag == "p" else OTHER
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS and tag != "br":
@@ -183,8 +233,13 @@ class _Page:
                 self._end(ended)
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and SELF_CLOSED.search(attributes):
             return
-        place = zlib.crc32(tag.encode(), self._open_blocks[-1].place)
-        element = _Element(tag, _role(tag, attributes), place, len(self.texts))
+        path = zlib.crc32(tag.encode(), self._open_blocks[-1].path)
+        found = ATTRIBUTE.findall(attributes.lower()) if attributes else ()
+        values = {name: "".join(value) for name, *value in found}
+        # Digits in a class tend to number the page, and would hide that two pages look alike.
+        place = zlib.crc32(values.get("class", "").encode().translate(None, b"0123456789"), path)
+        role = tag if tag in CONTENT_ROLES else CONTENT_ROLES.get(values.get("role"))
+        element = _Element(tag, role, _doubt(tag, values), path, place, len(self.texts))
         self.elements.append(element)
         self._open.append(element)
         self._depth[tag] += 1
@@ -219,26 +274,30 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str | None]]:
     yield markup[position:], "", None
 
 
-def _role(tag: str, attributes: str) -> str | None:
-    """What an element says it is. A "suspect" is furniture unless it turns out to wrap the page."""
-    found = ATTRIBUTE.findall(attributes.lower()) if attributes else ()
-    values = {name: "".join(value) for name, *value in found}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if tag in FURNITURE_TAGS or hidden or "style" in values and INVISIBLE.search(values["style"]):
+def _doubt(tag: str, attributes: dict[str, str]) -> str | None:
+    """How surely an element's tag and attributes rule its text out.
+
+    "furniture" always goes. "comments" and "named" elements go unless they turn out to wrap the
+    article. A "slight" doubt holds only outside the article: within it, a header has the title, an
+    id such as "cookies" names a section, and a span of class "comment" is a piece of code.
+    """
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if tag in FURNITURE_TAGS or hidden or INVISIBLE.search(attributes.get("style", "")):
         return "furniture"
-    if tag == "main" or values.get("role") == "main":
-        return "main"
-    labels = [label for name in ("class", "id", "role") for label in values.get(name, "").split()]
-    names = {
-        word
-        for label in labels
-        if not label.startswith(DESCRIPTIVE)
-        for word in re.split("[-_]", label.rstrip("0123456789"))
-    }
-    if tag == "form" or names & FURNITURE_NAMES and tag not in ("html", "body"):
-        return "suspect"
-    if tag == "article" or values.get("role") == "article":
-        return "article"
-    if "header" in names or tag == "header" and not any(c.startswith(DESCRIPTIVE) for c in labels):
-        return "header"
-    return None
+    doubt = {"form": "named", "header": "slight"}.get(tag)
+    if not attributes or tag in ("html", "body", "main"):
+        return doubt
+    for attribute in ("class", "id", "role"):
+        for label in attributes.get(attribute, "").split():
+            words = set(re.findall("[a-z]+", label))
+            names = words - LAYOUT_NAMES
+            if names == {"header"} and tag != "form":
+                doubt = None if words & {"article", "entry", "post"} else "slight"
+            elif names and names <= FURNITURE_NAMES:
+                is_text = tag in HEADING_TAGS or tag in ("span", "code")
+                if names & COMMENT_NAMES and not is_text:
+                    return "comments"
+                if names & ADVERT_NAMES or not (is_text or attribute == "id"):
+                    return "named"
+                doubt = doubt or "slight"
+    return doubt

@@ -33,7 +33,7 @@ from txnrisk.llm.arrays import (
     run_offsets,
     string_hashes,
 )
-from txnrisk.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
+from txnrisk.llm.html_blocks import ARTICLE, CITED, FURNITURE, PARAGRAPH, page_blocks
 from txnrisk.llm.passage_counts import TALLIES, host_totals, read_totals, tallies
 from txnrisk.llm.texts import rebatched
 from txnrisk.operators.skew import lookup
@@ -50,29 +50,27 @@ BUCKET_SHARDS = 4
 # A shortened hash has this many bits more than it takes to number the bytes of its host.
 SPARE_BITS = 2
 
-BLOCKS = pa.list_(pa.struct({"place": pa.int64(), "zone": pa.int8(), "heading": pa.bool_()}))
+BLOCKS = pa.list_(pa.struct({"place": pa.int64(), "zone": pa.int8(), "kind": pa.int8()}))
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When repeated text is template.
 
-    It takes a passage of ``passage_tokens`` on ``min_pages`` pages (on both, if the host has two),
-    however large the host is. A page is a copy if its own text is under ``min_own_words`` or under
-    the ``min_own_share`` of its words, and the copies of one story count as one page.
+    It takes a passage of ``passage_tokens`` on ``min_pages`` pages, or on ``article_min_pages``
+    inside a marked article. The size of the host plays no part. A block goes, whole, if such
+    passages cover the ``block_share`` of its words. A page is a copy if its own text is under
+    ``min_own_words`` or under the ``min_own_share`` of its story, and the copies of one story count
+    as one page.
 
-    Authors repeat themselves too: in a shorter block with no recurring neighbours, such as a table
-    cell, in the headings of a marked article, and in a stock sentence of less than two passages
-    that is marked up like that article's own text. These take the ``page_share`` of the host's
-    pages, at which copies also count in full. Inside a marked article the higher limits hold. A
-    block goes, whole, if template passages cover the ``block_share`` of its words.
+    Authors quote and repeat too. So a heading, a quotation, or a block that is marked up like the
+    page's unique text stays however often it recurs, if it lies in a marked article or is too
+    short to fill a passage.
     """
 
     passage_tokens: int = 8
     min_pages: int = 3
-    page_share: float = 0.25
     article_min_pages: int = 5
-    article_page_share: float = 0.8
     block_share: float = 0.7
     min_own_words: int = 16
     min_own_share: float = 0.1
@@ -105,13 +103,12 @@ def extract_main_text(
     shard_count = F.ceil(F.greatest(size / shard_bytes, F.count("*") / SHARD_PAGES))
     full_buckets = F.ceil(size / (BUCKET_SHARDS * shard_bytes))
     hosts = pages.groupBy("host").agg(
-        F.count_distinct("page").alias("host_pages"),
+        F.lit(rules.min_pages).cast("long").alias("needed"),
         shard_count.alias("shards"),
         F.greatest(full_buckets, F.least(shard_count, F.lit(SMALL_BUCKETS))).alias("buckets"),
         (F.ceil(F.log2(size)) + SPARE_BITS).alias("bits"),
     )
-    needed = F.least(F.greatest("host_pages", F.lit(2)), F.lit(rules.min_pages))
-    sized = lookup(_parsed(pages), hosts.withColumn("needed", needed), ["host"])
+    sized = lookup(_parsed(pages), hosts, ["host"])
     # All three passes read this one shuffle.
     dealt = sized.withColumn("shard", F.pmod("page", "shards")).repartition("host", "shard")
 
@@ -269,18 +266,31 @@ def _parsed(pages: DataFrame) -> DataFrame:
             rows = rows.drop_columns("html").append_column("blocks", blocks)
             yield rows.append_column("lines", pa.array(lines, pa.binary()))
 
-    blocks = "blocks array<struct<place: bigint, zone: tinyint, heading: boolean>>"
+    blocks = "blocks array<struct<place: bigint, zone: tinyint, kind: tinyint>>"
     return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, {blocks}, lines binary")
 
 
-def _pages_needed(shard: pa.Table, rules: TemplateRules) -> np.ndarray:
-    """By row, the pages that make a passage template: outside and inside a marked article."""
-    outside, inside = shard["needed"].to_numpy(), np.full(len(shard), rules.article_min_pages)
-    return np.where(pc.equal(shard["host"], "").to_numpy(), np.inf, [outside, inside])
+def _like(stream: TokenStream, models: np.ndarray) -> np.ndarray:
+    """Which blocks have the same place in the markup as one of their page's ``models``."""
+    places = row_numbers(stream.page_blocks) << 32 | stream.blocks.field("place").to_numpy()
+    return np.isin(places, places[models])
 
 
-def _is_copy(own_words: np.ndarray, words: np.ndarray, rules: TemplateRules) -> np.ndarray:
-    return own_words < np.maximum(rules.min_own_words, rules.min_own_share * words)
+def _copied(stream: TokenStream, recurs: np.ndarray, rules: TemplateRules) -> np.ndarray:
+    """The blocks that tell the story of a page that is a copy.
+
+    Those are the recurring paragraphs and whatever is marked up like the page's own text, or all
+    recurring blocks if it has none.
+    """
+    offsets, words = stream.page_blocks, stream.block_words
+    rows, kinds = row_numbers(offsets), stream.blocks.field("kind").to_numpy()
+    possible = stream.blocks.field("zone").to_numpy() != FURNITURE
+    body = possible & ~recurs & (kinds != CITED)
+    is_prose = (kinds == PARAGRAPH) | _like(stream, body) | (row_sums(body, offsets) == 0)[rows]
+    story = possible & recurs & is_prose
+    own, shared = (row_sums(words * chosen, offsets) for chosen in (possible & ~recurs, story))
+    enough = np.maximum(rules.min_own_words, rules.min_own_share * (own + shared))
+    return story & (own < np.minimum(enough, shared))[rows]
 
 
 def _copied_stories(
@@ -292,21 +302,13 @@ def _copied_stories(
 ) -> np.ndarray:
     """By row, a hash that the copies of one story share, or 0 for a page with its own text.
 
-    It is the fingerprint of the longest recurring block, preferably not one of the whole host's.
+    It is the fingerprint of the story's longest block.
     """
-    offsets, words = stream.page_blocks, stream.block_words
-    rows, possible = row_numbers(offsets), stream.blocks.field("zone").to_numpy() != FURNITURE
     # An edited block recurs in part, so a page's own blocks are those that mostly do not.
-    recurrence = stream.block_recurrence(starts, pages, 1 - rules.block_share)
-    recurs = recurrence > 0
-    host_pages = shard["host_pages"].to_numpy()[rows]
-    host_wide = recurs & (recurrence >= rules.article_page_share * host_pages)
-    sizes = (row_sums(words * (possible & ~left_out), offsets) for left_out in (recurs, host_wide))
-    copied = possible & recurs & _is_copy(*sizes, rules)[rows]
-    fingerprints = stream.block_fingerprints(starts, pages)
-
-    order = np.lexsort((fingerprints, -words, host_wide, rows))
-    order = order[copied[order]]
+    recurs = stream.block_recurrence(starts, pages, 1 - rules.block_share) > 0
+    rows, fingerprints = row_numbers(stream.page_blocks), stream.block_fingerprints(starts, pages)
+    order = np.lexsort((fingerprints, -stream.block_words, rows))
+    order = order[_copied(stream, recurs, rules)[order]]
     longest = order[run_offsets(rows[order])[:-1]]
     stories = np.zeros(len(shard), np.uint64)
     stories[rows[longest]] = fingerprints[longest]
@@ -320,40 +322,35 @@ def _main_texts(
     stories: np.ndarray,
     rules: TemplateRules,
 ) -> pa.Table:
+    """Remove the template, given on how many pages and in how many stories each block recurs."""
     offsets, words = stream.page_blocks, stream.block_words
     rows, zones = row_numbers(offsets), stream.blocks.field("zone").to_numpy()
-    possible = zones != FURNITURE
-    outside, inside = _pages_needed(shard, rules)[:, rows]
-    needed = np.where(zones == ARTICLE, inside, outside)
-    share = np.where(zones == ARTICLE, rules.article_page_share, rules.page_share)
-    widespread = recurrence >= np.maximum(needed, share * shard["host_pages"].to_numpy()[rows])
-
-    repeated = stories >= needed
-    places = rows << 32 | stream.blocks.field("place").to_numpy()
-    in_prose = np.isin(places, places[(zones == ARTICLE) & ~repeated])
-    is_heading = stream.blocks.field("heading").to_numpy(zero_copy_only=False)
-    repeated &= ~((zones == ARTICLE) & (is_heading | in_prose & (words < 2 * rules.passage_tokens)))
-    # Neighbouring blocks make one passage, whose first token is its place.
-    runs = run_offsets(rows, zones, repeated)
-    repeated &= row_sums(words, runs)[row_numbers(runs)] + 1 >= rules.passage_tokens
+    possible, in_article = zones != FURNITURE, zones == ARTICLE
 
     def page_words(chosen: np.ndarray) -> np.ndarray:
         return row_sums(words * chosen, offsets)
 
-    def with_fewest(counts: np.ndarray, among: np.ndarray) -> np.ndarray:
-        fewest = np.full(len(shard), np.iinfo(np.int64).max)
-        np.minimum.at(fewest, rows[among], counts[among])
-        return among & (counts == fewest[rows])
+    def fewest_stories(among: np.ndarray) -> np.ndarray:
+        fewest = np.full(len(shard), np.inf)
+        np.minimum.at(fewest, rows[among], stories[among])
+        return fewest[rows]
+
+    repeated = stories >= np.where(in_article, rules.article_min_pages, rules.min_pages)
+    # Neighbouring blocks make one passage, whose first token is its place.
+    runs = run_offsets(rows, zones, repeated)
+    is_short = row_sums(words, runs)[row_numbers(runs)] + 1 < rules.passage_tokens
+    is_cited = stream.blocks.field("kind").to_numpy() == CITED
+    authored = (is_cited | _like(stream, possible & ~repeated)) & (in_article | is_short)
 
     # Edited copies can pass for a few stories, but for far fewer than they have pages.
-    left = possible & ~widespread
-    is_copy = _is_copy(page_words(left & ~repeated), page_words(left), rules)[rows]
-    template = widespread | repeated & ~(possible & is_copy & (2 * stories <= recurrence))
+    retold = _copied(stream, recurrence > 0, rules) & (2 * stories <= recurrence)
+    retold &= stories <= 2 * fewest_stories(retold)
+    template = repeated & ~authored & ~retold
 
-    # Copies of one article look like a template, but leave too little of their pages.
+    # A page is never emptied: a marked article that mostly recurs stays, or else its rarest blocks.
     unique_words = page_words(possible & ~template)[rows]
-    template &= ~((zones == ARTICLE) & (2 * unique_words < page_words(possible)[rows]))
-    template &= ~((unique_words == 0) & with_fewest(recurrence, with_fewest(stories, possible)))
+    template &= ~(in_article & (2 * unique_words < page_words(possible)[rows]))
+    template &= ~((unique_words == 0) & possible & (stories == fewest_stories(possible)))
 
     kept = possible & ~template
     lines = stream.texts.filter(kept)
