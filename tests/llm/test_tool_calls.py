@@ -1,6 +1,7 @@
 """All chat turns and tools here are made up for the tests."""
 
 import json
+import random
 import re
 
 import pytest
@@ -104,13 +105,38 @@ def test_recursive_definitions_and_optional_arguments(spark, table):
     schema = leg | {table: {"Leg": {"type": "object", "properties": properties}, "Loop": loop}}
     cases = {
         '{"hours": "few", "then": {"hours": 2, "then": null}}': [],
-        '{"either": 1, "loop": {"a": 1}, "lost": 1}': [],
+        '{"either": 1, "lost": 1}': ["$.lost: unsupported_schema"],
+        '{"either": 3, "loop": {"a": 1}}': ["$.either: anyOf", "$.loop: unsupported_schema"],
         '{"hours": 1.5, "then": []}': ["$.hours: type", "$.then: type"],
         '{"then":' * 30 + '{"hours": 0}' + "}" * 30: ["$" + ".then" * 30 + ".hours: minimum"],
     }
     assert broken_rules(spark, schema, cases) == cases
 
 
+def test_patterns_and_combinations_are_checked_and_other_rules_reported(spark):
+    shapes = [{"required": ["a"]}, {"properties": {"b": {"not": {"enum": [1]}}}, "required": ["b"]}]
+    properties = {
+        "code": {"pattern": "^[A-Z]{3}$"},
+        "all": {"allOf": [{"minimum": 2}, {"$ref": "#/properties/all/allOf/0", "minimum": 0}]},
+        "any": {"anyOf": shapes},
+        "one": {"oneOf": shapes},
+        "not": {"not": {"type": "string"}},
+        "never": False,
+        "always": True,
+        "broken": {"pattern": "("},
+        "beyond": {"anyOf": [{"contains": {"const": 1}}, {}]},
+    }
+    cases = {
+        '{"code": "EUR", "all": 2, "any": {"a": 0, "b": 2}, "one": {"b": 2}, "not": 1}': [],
+        '{"code": "EURO", "all": 1, "always": 1}': ["$.all: minimum", "$.code: pattern"],
+        '{"any": {"b": 1}, "one": {"a": 0, "b": 2}}': ["$.any: anyOf", "$.one: oneOf"],
+        '{"not": "x", "never": null, "one": {"a": 0, "b": 1}}': ["$.never: false", "$.not: not"],
+        '{"broken": "x"}': ["$.broken: unsupported_schema"],
+        '{"beyond": []}': ["$.beyond: unsupported_schema"],
+    }
+    assert broken_rules(spark, {"properties": properties}, cases) == cases
+
+
 @pytest.fixture(scope="module")
 def chats(spark) -> dict:
     trip = ("a", "trip", '{ "stops": [ {"city": "Gen\\u00e8ve"} ],\n "days": 3.0 }')
@@ -140,10 +166,9 @@ def chats(spark) -> dict:
                 *(result(9, name) for name in ("z", "r", "t", "later", None)),
             ],
             3: [calling(0, *chain), (1, None, "x" * 10**6, None, None)],
-            4: [calling(99, ("a", "any", "{}")), result(100, "a"), (101, "user", "", [], None)],
+            4: [calling(4_095, trip), result(4_096, "a"), (2**60, "user", "", [], None)],
             None: [(None, None, None, None, None)],
         },
-        turns_per_part=100,
     )
     plan = physical_plan(rows)
     assert "ShuffledHashJoin" in plan and not re.search("Python|Pandas|Arrow", plan)
@@ -177,7 +202,7 @@ def test_every_problem_is_reported_and_no_message_lost(chats):
         (5, "none", "orphan_result"),
         (6, None, "missing_id"),
         (6, None, "unreadable_schema"),
-        (6, "x", "duplicate_call"),
+        (6, "x", "missing_result"),
         (6, "x", "unknown_tool"),
         (6, "z", "unreadable_arguments"),
         (7, "later", "unknown_reference"),
@@ -193,13 +218,13 @@ def test_a_long_chain_of_calls_is_reversed(chats):
     assert second == {"content": "x" * 10**6}
 
 
-def test_long_conversations_are_cut_between_a_result_and_what_follows(chats):
-    parts = [chats[4, 0], chats[4, 1]]
-    assert [(part.n_messages, part.n_linked) for part in parts] == [(2, 1), (1, 0)]
-    assert chats[None, None].json == '{"messages":[{}]}'
+def test_a_short_chat_is_one_row_whatever_its_turn_numbers(chats):
+    assert set(chats) == {(1, 0), (2, 0), (3, 0), (4, 0), (None, 0)}
+    assert (chats[4, 0].n_messages, chats[4, 0].n_linked) == (3, 1)
+    assert chats[None, 0].json == '{"messages":[{}]}'
 
 
-def test_messages_that_share_their_turns_are_cut_into_bounded_pieces(spark, at_any_size):
+def test_messages_that_share_their_turns_are_cut_into_bounded_parts(spark, at_any_size):
     ids = [f"c{n}" for n in range(300)]
     chatter = [(n % 3 or None, "user", f"line {n}", None, None) for n in range(300)]
     conversations = {
@@ -207,12 +232,12 @@ def test_messages_that_share_their_turns_are_cut_into_bounded_pieces(spark, at_a
         2: chatter[1:3] * 100,
         None: chatter,
     }
-    rows = formatted(spark, conversations, turns_per_part=25).orderBy("part", "piece").collect()
+    rows = formatted(spark, conversations, messages_per_part=25).orderBy("part").collect()
     linked, repeated, unnamed = ([r for r in rows if r.conv_id == key] for key in conversations)
     assert max(row.n_messages - row.n_linked for row in rows) <= 50
     assert all(row.n_calls == row.n_linked == len(row.problems) for row in linked)
     assert sum(row.n_linked for row in linked) == len(ids)
-    assert [(row.piece, row.n_messages) for row in repeated] == [(0, 2)]
+    assert [(row.part, row.n_messages) for row in repeated] == [(0, 2)]
 
     turn_of = {text: turn or 0 for turn, _, text, *_ in chatter}
     lines = [message["content"] for row in unnamed for message in json.loads(row.json)["messages"]]
@@ -235,29 +260,79 @@ def test_every_occurrence_of_an_identifier_is_linked_or_reported(spark, at_any_s
         5: tied,
         None: calls + results,
     }
-    rows = formatted(spark, conversations, turns_per_part=10).collect()
+    rows = formatted(spark, conversations, messages_per_part=10).collect()
     found = {
         key: sorted(tuple(p) for row in rows if row.conv_id == key for p in row.problems)
         for key in conversations
     }
-    duplicates = [(n, "a", "duplicate_result" if n % 2 else "duplicate_call") for n in range(2, 80)]
     assert found == {
-        1: duplicates,
+        1: [],
         2: [(turn, "a", "unknown_reference") for turn in turns],
         3: [(turn, "a", "unknown_reference") for turn in turns if turn < 9],
         4: [(turn, None, "orphan_result") for turn in turns],
         5: [(0, "a", "unknown_reference")],
-        None: [(0, "a", "missing_result"), (1, "a", "orphan_result"), *duplicates],
+        None: [],
     }
-    assert [(row.n_messages, row.is_valid) for row in rows if row.conv_id == 1] == [(10, False)] * 8
-
-
-def test_calls_may_be_given_as_json(spark):
-    calls = '[{"id": "a", "name": "any", "arguments": {"b": 1, "a": [true]}}]'
+    assert [(row.n_messages, row.n_linked) for row in rows if row.conv_id == 1] == [(10, 5)] * 8
+
+
+def linked_one_by_one(messages: list[tuple]) -> tuple[list, set]:
+    """The texts in their final order and the problems, for calls that use no sibling's result."""
+    latest, slots, problems = {}, [], set()
+    for turn, role, text, calls, answered in messages:
+        if role == "tool" and latest.get(answered, [0])[-1] is None:
+            latest[answered][-1] = text
+            continue
+        slots.append([turn, None, text])
+        if role == "tool":
+            kind = "duplicate_result" if answered in latest else "orphan_result"
+            problems.add((turn, answered, kind))
+        needs = {use["$ref"] for call in calls or [] for use in json.loads(call[2])["inputs"]}
+        problems |= {(turn, name, "unknown_reference") for name in needs - set(latest)}
+        for name, *_ in calls or []:
+            if name is None or latest.get(name, [None])[0] == turn:
+                problems.add((turn, name, "duplicate_call" if name else "missing_id"))
+            else:
+                latest[name] = [turn, name, None]
+                slots.append(latest[name])
+    problems |= {(turn, name, "missing_result") for turn, name, text in slots if text is None}
+    return [text for *_, text in slots if text], problems
+
+
+def test_random_logs_are_linked_as_by_reading_them_in_order(spark, as_if_huge):
+    draw, names = random.Random(5), ["a", "b", "c", "d"]
+
+    def message(turn: int) -> tuple:
+        if draw.random() < 0.6:
+            return result(turn, draw.choice([*names, None]), f"text {turn}")
+        own = draw.choices([*names, None], k=draw.randint(0, 3))
+        others = sorted(set(names) - set(own))
+        calls = [(name, "any", uses(*draw.sample(others, draw.randint(0, 1)))) for name in own]
+        return turn, "assistant", f"text {turn}", calls, None
+
+    logs = {key: [message(turn * 999) for turn in range(-3, 2 * key)] for key in range(40)}
+    rows = formatted(spark, logs, messages_per_part=30).orderBy("part").collect()
+    for key, messages in logs.items():
+        own = [row for row in rows if row.conv_id == key]
+        texts = [found["content"] for row in own for found in json.loads(row.json)["messages"]]
+        assert (texts, {p for row in own for p in row.problems}) == linked_one_by_one(messages)
+
+
+def test_calls_may_be_given_as_json_and_unreadable_ones_are_kept_and_reported(spark):
+    function = {"name": "any", "arguments": {"b": 1, "a": [True]}}
+    nested = {"id": "a", "function": function | {"arguments": json.dumps(function["arguments"])}}
+    readable = [json.dumps([{"id": "a", **function}, None]), json.dumps([nested])]
+    unreadable, empty = [readable[1][:-9], "[5]", '{"id": "a"}', "[] x"], [None, "", "null", "[ ]"]
+    records = [(n, 0, "assistant", "", x) for n, x in enumerate(readable + unreadable + empty)]
     schema = "conv_id int, turn int, role string, text string, tool_calls string"
-    messages = small_table(spark, [(1, 0, "assistant", "", calls)], schema)
     tools = small_table(spark, TOOLS, "name string, parameters string")
-    assert '[{"arguments":{"a":[true],"b":1},' in format_tool_chats(messages, tools).first().json
+    rows = sorted(format_tool_chats(small_table(spark, records, schema), tools).collect())
+    for row in rows[:2]:
+        assert '[{"arguments":{"a":[true],"b":1},"id":"a","name":"any"}]' in row.json
+    for row, text in zip(rows[2:], unreadable):
+        assert row.problems == [(0, None, "unreadable_calls")]
+        assert json.loads(row.json)["messages"][0]["unreadable_calls"] == text
+    assert [row.is_valid for row in rows[6:]] == [True] * len(empty)
 
 
 def test_chats_without_tools_and_no_chats(spark):

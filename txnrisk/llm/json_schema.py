@@ -1,13 +1,13 @@
 """Checking JSON against a JSON Schema with Spark's variant functions, to any depth.
 
-The keywords understood are ``type``, ``enum``, ``const``, ``properties``, ``required``,
+The keywords checked are ``type``, ``enum``, ``const``, ``pattern``, ``properties``, ``required``,
 ``additionalProperties``, ``items``, ``uniqueItems``, ``multipleOf``, the bounds on numbers, lengths
-and counts, and ``$ref`` to an entry of ``$defs`` or ``definitions``, which may be recursive.
+and counts, ``allOf``, ``anyOf``, ``oneOf``, ``not``, the schema ``false``, and ``$ref`` to any part
+of the same schema, which may be recursive.
 
-The value's type picks among the branches of ``anyOf`` or ``oneOf``, which is how generated schemas
-state optional and mixed arguments. If no branch admits the type, the value breaks ``type``; if one
-does, it must fit that branch; if several do, it passes. All other keywords, such as ``pattern``,
-``allOf`` and ``not``, are not checked.
+Nothing passes unchecked. A value breaks ``unsupported_schema`` if its schema has one of the
+``UNSUPPORTED`` keywords, a ``$ref`` that leads nowhere or in a circle, or a pattern that Java
+cannot read. Keywords that only describe, such as ``title`` and ``format``, ask for nothing.
 """
 
 from pyspark.sql import Column
@@ -26,6 +26,16 @@ BOUNDS = {
     "object": ("minProperties", "maxProperties"),
 }
 
+UNSUPPORTED = """$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+    dependentSchemas if patternProperties prefixItems propertyNames unevaluatedItems
+    unevaluatedProperties""".split()
+
+# How many references and combinations may follow each other on one value.
+MAX_HOPS = 8
+
+# Findings count for the whole value, unless they only decide one branch of a choice.
+WHOLE = 0
+
 
 def parse_whole(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value without repeated keys."""
@@ -39,36 +49,58 @@ def violations(value: Column, schema: Column, placeholder: str) -> Column:
 
     ``schema`` is a variant too. An object whose only key is ``placeholder`` stands for a value that
     is not known yet, and fits any schema. The two trees are descended together, level by level.
+    Each branch of a choice is a *scope* of its own, and the choices are decided at the end.
     """
 
     def descend(state: Column, _: Column) -> Column:
+        def advanced(nodes: Column) -> Column:
+            pending, broken, choices = (
+                F.flatten(F.transform(nodes, found)) for found in (_next, _broken_rules, _choices)
+            )
+            # Later choices come first, so that inner ones are decided before those around them.
+            choices = F.concat(choices, state["choices"])
+            return _state(pending, F.concat(state["broken"], broken), choices)
+
         nodes = F.filter(
             F.transform(state["pending"], lambda pending: _opened(pending, schema)),
             lambda node: ~F.map_keys(node["fields"]).eqNullSafe(F.array(F.lit(placeholder))),
         )
-        below = evaluated_once(
-            nodes,
-            lambda nodes: _state(
-                F.flatten(F.transform(nodes, _children)),
-                F.concat(state["broken"], F.flatten(F.transform(nodes, _broken_rules))),
-            ),
-        )
+        below = evaluated_once(nodes, advanced)
         return F.when(F.size(state["pending"]) > 0, below).otherwise(state)
 
-    start = _state(F.array(_pending(F.lit("$"), schema, value)), F.array().cast("array<string>"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["broken"]))
+    def finish(state: Column) -> Column:
+        broken = F.aggregate(state["choices"], state["broken"], _decided)
+        whole = F.filter(broken, lambda found: found["scope"] == WHOLE)
+        return F.sort_array(F.array_distinct(whole["text"]))
+
+    start = _state(
+        F.array(_pending(F.lit("$"), schema, value, F.lit(WHOLE).cast("long"))),
+        F.array().cast("array<struct<scope: bigint, text: string>>"),
+        F.array().cast(
+            "array<struct<scope: bigint, path: string, keyword: string, branches: array<bigint>>>"
+        ),
+    )
+    depth = F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 1
+    return F.aggregate(F.sequence(F.lit(1), depth * (MAX_HOPS + 1)), start, descend, finish)
+
+
+def _state(pending: Column, broken: Column, choices: Column) -> Column:
+    return F.struct(pending.alias("pending"), broken.alias("broken"), choices.alias("choices"))
 
 
-def _state(pending: Column, broken: Column) -> Column:
-    return F.struct(pending.alias("pending"), broken.alias("broken"))
+def _pending(
+    path: Column, schema: Column, value: Column, scope: Column, hops: Column | int = 0
+) -> Column:
+    named = {"path": path, "schema": schema, "value": value, "scope": scope, "hops": F.lit(hops)}
+    return F.struct(*[column.alias(name) for name, column in named.items()])
 
 
-def _pending(path: Column, schema: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), schema.alias("schema"), value.alias("value"))
+def _finding(scope: Column, text: Column) -> Column:
+    return F.struct(scope.alias("scope"), text.alias("text"))
 
 
 def _opened(pending: Column, root: Column) -> Column:
+    """A value with its schema's ``rules`` by keyword, and the further schemas that they name."""
     value = pending["value"]
     kind = evaluated_once(
         F.left(F.to_json(value), F.lit(1)),
@@ -80,56 +112,73 @@ def _opened(pending: Column, root: Column) -> Column:
         .otherwise("number"),
     )
 
-    def node(kind: Column) -> Column:
-        declared = _resolved(pending["schema"], root)
-        rules = evaluated_once(declared, lambda own: _with_branch(own, value, kind, root))
+    def node(own: Column) -> Column:
+        kind, rules = own["kind"], own["rules"]
+
+        def admits_type(branch: Column) -> Column:
+            own = branch.try_cast(OBJECT)
+            typed = F.when(own["type"].isNull(), _target(own, root).try_cast(OBJECT)).otherwise(own)
+            return ~evaluated_once(typed, lambda it: _has_type(it, value, kind)).eqNullSafe(False)
+
+        def choice(keyword: Column) -> Column:
+            listed = F.when(keyword == "not", F.array(rules["not"]))
+            listed = listed.otherwise(rules[keyword].try_cast(ARRAY))
+            return F.struct(keyword.alias("keyword"), F.filter(listed, admits_type).alias("open"))
+
+        keywords = F.filter(F.lit(["anyOf", "oneOf", "not"]), lambda name: rules[name].isNotNull())
         return F.struct(
-            pending["path"].alias("path"),
+            *[pending[name].alias(name) for name in ("path", "schema", "value", "scope", "hops")],
             rules.alias("rules"),
-            value.alias("value"),
             kind.alias("kind"),
             F.when(kind == "object", value.try_cast(OBJECT)).alias("fields"),
             F.when(kind == "array", value.try_cast(ARRAY)).alias("items"),
+            _target(rules, root).alias("target"),
+            F.transform(keywords, choice).alias("choices"),
         )
 
-    return evaluated_once(kind, node)
+    rules = pending["schema"].try_cast(OBJECT)
+    return evaluated_once(F.struct(kind.alias("kind"), rules.alias("rules")), node)
 
 
-def _resolved(schema: Column, root: Column) -> Column:
-    """A schema's rules by keyword, with those of the definition that it refers to."""
-    tables = (F.try_variant_get(root, f"$['{name}']", OBJECT) for name in ("$defs", "definitions"))
-    definitions = F.coalesce(*tables)
+def _target(rules: Column, root: Column) -> Column:
+    """The part of the root schema that a ``$ref`` points to, if any."""
 
-    def with_definition(rules: Column) -> Column:
-        name = F.substring_index(rules["$ref"].cast("string"), "/", -1)
-        return _overlaid(rules, F.when(name.isNotNull(), definitions[name].try_cast(OBJECT)))
+    def follow(part: Column, step: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(step, "~1", "/"), "~0", "~")
+        item = F.get(part.try_cast(ARRAY), step.try_cast("int"))
+        return F.coalesce(part.try_cast(OBJECT)[name], item)
 
-    return evaluated_once(schema.try_cast(OBJECT), with_definition)
+    steps = F.split(rules["$ref"].cast("string"), "/")
+    return F.when(steps[0] == "#", F.aggregate(F.slice(steps, 2, F.size(steps)), root, follow))
 
 
-def _with_branch(rules: Column, value: Column, kind: Column, root: Column) -> Column:
-    """The rules, with those of the only alternative that admits the value's type."""
-    alternatives = F.coalesce(rules["anyOf"], rules["oneOf"]).try_cast(ARRAY)
-    fitting = F.filter(
-        F.transform(alternatives, lambda branch: _resolved(branch, root)),
-        lambda branch: F.coalesce(_has_type(branch, value, kind), F.lit(True)),
-    )
+def _is_forced(choice: Column) -> Column:
+    """Whether the value's type leaves one alternative, whose findings are then the value's own."""
+    return (choice["keyword"] != "not") & F.size(choice["open"]).eqNullSafe(1)
+
 
-    def chosen(branches: Column) -> Column:
-        no_type = F.create_map(F.lit("type"), F.parse_json(F.lit("[]")))
-        return F.when(F.size(branches) == 1, branches[0]).when(F.size(branches) == 0, no_type)
+def _scope_of(node: Column, choice: Column, branch: Column, place: Column) -> Column:
+    origin = (node["scope"], node["path"], node["hops"], choice["keyword"])
+    own = F.xxhash64(*origin, F.to_json(branch), place)
+    return F.when(_is_forced(choice), node["scope"]).otherwise(own)
 
-    return _overlaid(rules, evaluated_once(fitting, chosen))
 
+def _choices(node: Column) -> Column:
+    def described(choice: Column) -> Column:
+        scopes = F.transform(choice["open"], lambda branch, at: _scope_of(node, choice, branch, at))
+        own = [node[name].alias(name) for name in ("scope", "path")]
+        return F.struct(*own, choice["keyword"].alias("keyword"), scopes.alias("branches"))
 
-def _overlaid(rules: Column, more: Column) -> Column:
-    """Both sets of rules, of which the second may be null. It wins where both have a keyword."""
+    return F.transform(F.filter(node["choices"], lambda choice: ~_is_forced(choice)), described)
 
-    def merged(more: Column) -> Column:
-        others = F.map_filter(rules, lambda keyword, _: more[keyword].isNull())
-        return F.when(more.isNull(), rules).otherwise(F.map_concat(others, more))
 
-    return evaluated_once(more, merged)
+def _decided(broken: Column, choice: Column) -> Column:
+    """The findings, with one more if the wrong number of the choice's branches have none."""
+    keyword, fits = choice["keyword"], F.size(F.array_except(choice["branches"], broken["scope"]))
+    holds = F.when(keyword == "not", fits == 0).when(keyword == "oneOf", fits == 1)
+    broke = F.when(F.size(choice["branches"]) == 0, "type").otherwise(keyword)
+    failure = _finding(choice["scope"], F.concat_ws(": ", choice["path"], broke))
+    return F.when(holds.otherwise(fits > 0), broken).otherwise(F.array_append(broken, failure))
 
 
 def _has_type(rules: Column, value: Column, kind: Column) -> Column:
@@ -140,35 +189,64 @@ def _has_type(rules: Column, value: Column, kind: Column) -> Column:
     return F.arrays_overlap(types, F.array(kind, F.when(is_whole, "integer").otherwise(kind)))
 
 
-def _children(node: Column) -> Column:
-    """The node's fields and items for which its schema has a schema."""
-    rules, path = node["rules"], node["path"]
+def _next(node: Column) -> Column:
+    """What is left to check: the value against further schemas, and its fields and items."""
+    rules, path, scope = node["rules"], node["path"], node["scope"]
+
+    def again(schema: Column, scope: Column) -> Column:
+        return _pending(path, schema, node["value"], scope, node["hops"] + 1)
+
+    def branches(choice: Column) -> Column:
+        return F.transform(
+            choice["open"], lambda branch, at: again(branch, _scope_of(node, choice, branch, at))
+        )
 
     def field(entry: Column) -> Column:
-        named = rules["properties"].try_cast(OBJECT)[entry["key"]]
-        schema = F.coalesce(named, rules["additionalProperties"])
-        return _pending(F.concat_ws(".", path, entry["key"]), schema, entry["value"])
+        others = F.when(~_is_closed(rules), rules["additionalProperties"])
+        schema = F.coalesce(rules["properties"].try_cast(OBJECT)[entry["key"]], others)
+        return _pending(F.concat_ws(".", path, entry["key"]), schema, entry["value"], scope)
 
     def item(value: Column, place: Column) -> Column:
-        return _pending(F.format_string("%s[%d]", path, place), rules["items"], value)
+        return _pending(F.format_string("%s[%d]", path, place), rules["items"], value, scope)
 
-    children = F.coalesce(
+    found = F.array(
+        F.array(again(node["target"], scope)),
+        F.transform(rules["allOf"].try_cast(ARRAY), lambda schema: again(schema, scope)),
+        F.flatten(F.transform(node["choices"], branches)),
         F.transform(F.map_entries(node["fields"]), field),
         F.transform(node["items"], item),
-        F.array(),
     )
-    return F.filter(children, lambda child: child["schema"].isNotNull())
+    listed = F.flatten(F.filter(found, lambda some: some.isNotNull()))
+    return F.filter(listed, lambda it: it["schema"].isNotNull() & (it["hops"] <= MAX_HOPS))
+
+
+def _is_closed(rules: Column) -> Column:
+    return F.to_json(rules["additionalProperties"]) == "false"
 
 
 def _broken_rules(node: Column) -> Column:
     rules, value, kind = node["rules"], node["value"], node["kind"]
     number = F.when(kind == "number", value.try_cast("double"))
     allowed = F.transform(rules["enum"].try_cast(ARRAY), lambda option: F.to_json(option))
-    length, item_count = F.length(value.cast("string")), F.size(node["items"])
+    text = value.cast("string")
+    length, item_count = F.length(text), F.size(node["items"])
     distinct_items = F.size(F.array_distinct(F.transform(node["items"], lambda it: F.to_json(it))))
     # Rounded, because 0.3 is no exact multiple of 0.1 in binary.
     times = F.round(F.try_divide(number, rules["multipleOf"].try_cast("double")), 6)
+    pattern = F.when(kind == "string", rules["pattern"].cast("string"))
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    matches = F.when(pattern.isNotNull() & compiled.isNotNull(), F.rlike(text, pattern))
+    verdict = F.when(rules.isNull(), F.to_json(node["schema"]))
+    is_unsupported = (
+        ~verdict.isin("true", "false")
+        | (node["hops"] == MAX_HOPS)
+        | F.arrays_overlap(F.map_keys(rules), F.lit(UNSUPPORTED))
+        | rules["$ref"].isNotNull() & node["target"].isNull()
+        | pattern.isNotNull() & compiled.isNull()
+    )
     failing = {
+        "false": verdict == "false",
+        "pattern": ~matches,
         "type": ~_has_type(rules, value, kind),
         "enum": ~F.array_contains(allowed, F.to_json(value)),
         "const": F.to_json(rules["const"]) != F.to_json(value),
@@ -186,10 +264,9 @@ def _broken_rules(node: Column) -> Column:
 
     keys = F.map_keys(node["fields"])
     declared = F.coalesce(F.map_keys(rules["properties"].try_cast(OBJECT)), F.array())
-    closed = F.to_json(rules["additionalProperties"]) == "false"
     by_field = {
         "required": F.array_except(rules["required"].try_cast("array<string>"), keys),
-        "additionalProperties": F.when(closed, F.array_except(keys, declared)),
+        "additionalProperties": F.when(_is_closed(rules), F.array_except(keys, declared)),
     }
 
     def of_fields(keyword: str) -> Column:
@@ -198,4 +275,7 @@ def _broken_rules(node: Column) -> Column:
 
     own = F.array(*[F.when(fails, f": {keyword}") for keyword, fails in failing.items()])
     found = F.concat(F.array_compact(own), *map(of_fields, by_field))
-    return F.transform(found, lambda rest: F.concat(node["path"], rest))
+    broken = F.transform(found, lambda rest: _finding(node["scope"], F.concat(node["path"], rest)))
+    unchecked = F.concat(node["path"], F.lit(": unsupported_schema"))
+    times = is_unsupported.eqNullSafe(True).cast("int")
+    return F.concat(broken, F.array_repeat(_finding(F.lit(WHOLE).cast("long"), unchecked), times))

@@ -3,36 +3,39 @@
 A log of messages has the columns ``conv_id``, ``turn``, ``role`` and ``text``, and optionally:
 
 * ``tool_calls``: an array of ``id``, ``name`` and ``arguments`` as JSON text, or that array as
-  JSON. Within the arguments, ``{"$ref": "<id>"}`` stands for the result of another call;
+  JSON. The last two may also lie in a ``function`` field. Within the arguments,
+  ``{"$ref": "<id>"}`` stands for the result of another call;
 * ``tool_call_id``: on a message with the role "tool", the call that it answers.
 
-Calls and results are hash-joined by conversation and identifier. Both sides are first reduced to
-one row per identifier, so neither a long conversation nor a reused identifier makes a heavy key.
-The rows of identifiers that are not plainly in order are then looked up by each of their calls,
-results and uses, so that every one of those gets its own problem.
+Logs reuse identifiers, so a running count first gives every call, result and use the number of the
+latest call with its identifier. Calls and results are then hash-joined by conversation, identifier
+and that number. Each side has one row per key, and the count is sliced, so neither a long
+conversation nor a reused identifier makes a heavy task.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.expressions import evaluated_once
-from txnrisk.llm.json_schema import OBJECT, parse_whole, violations
-from txnrisk.operators.skew import LookupTable, lookup
+from txnrisk.llm.json_schema import ARRAY, OBJECT, parse_whole, violations
+from txnrisk.operators.skew import LookupTable, lookup, plan_slices, running_totals
 from txnrisk.sources.workspace import materialize
 
 REFERENCE = "$ref"
-TURNS_PER_PART = 4_096
+MESSAGES_PER_PART = 4_096
 
-CALL = "struct<id: string, name: string, arguments: string>"
+CALL = "struct<id:string,name:string,arguments:string>"
 OPTIONAL_COLUMNS = {"tool_calls": f"array<{CALL}>", "tool_call_id": "string"}
-IDENTIFIER = ["conv_id", "call_id"]
 POSITION = ["conv_id", "turn", "message"]
 
+# The kinds of occurrence of an identifier, in their order within a turn.
+USE, CALLED, RESULT = range(3)
+
 
 def format_tool_chats(
-    messages: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART
+    messages: DataFrame, tools: DataFrame, messages_per_part: int = MESSAGES_PER_PART
 ) -> DataFrame:
     """One row per conversation, with its messages as canonical ``json`` and its ``problems``.
 
@@ -40,50 +43,46 @@ def format_tool_chats(
     are put in topological order, each after those whose results it uses, and the linked results
     follow the message in that order. The JSON has sorted keys, no spaces and no null fields.
 
-    Each of the ``problems`` has a ``turn``, a ``call_id`` and one of these descriptions:
+    A result answers the nearest call with its identifier in its own turn or before. Each of the
+    ``problems`` has a ``turn``, a ``call_id`` and one of these descriptions:
 
-    * ``missing_id``, ``duplicate_call``, ``missing_result``, ``duplicate_result``,
-      ``orphan_result``: the first call with an identifier is linked with the first result, unless
-      that comes in an earlier turn, and every further call or result is a duplicate;
+    * ``missing_id``, ``missing_result``, and ``duplicate_call`` for an identifier that one message
+      gives to several calls, of which the first counts;
+    * ``orphan_result`` without such a call, and ``duplicate_result`` if it is already answered;
     * ``unknown_reference``, ``circular_reference``: a call uses a result that cannot precede it;
     * ``unknown_tool``, ``unreadable_schema``, ``unreadable_arguments``, or a path and the schema
-      keyword that it breaks.
-
-    No message is dropped for a problem, but fully equal rows count once. Ties in ``turn`` are
-    ordered by a hash of the message. Rows with a null ``conv_id`` form one conversation, and null
-    turns a null ``part``; nothing links there. So that no row grows without bound, every
-    ``turns_per_part`` turn numbers start a new part. Where repeated turn numbers give a part more
-    messages than that, it is cut into pieces of about that many, which follow each other by
-    ``piece``. A result always stays with its call. Texts stay whole, and a null text or role is
-    left out of the JSON. Other columns are ignored, and no messages give no rows.
+      keyword that it breaks, which is ``unsupported_schema`` for a rule that cannot be checked;
+    * ``unreadable_calls``: ``tool_calls`` is no list of calls, or stands on a result. The JSON then
+      has its text as ``unreadable_calls``.
+
+    No message is dropped for a problem, but fully equal rows count once. A null ``turn`` comes
+    first, and ties are ordered by a hash of the message. Rows with a null ``conv_id`` form one
+    conversation. So that no row grows without bound, a conversation of over ``messages_per_part``
+    messages is cut into rows of about that many, which follow each other by ``part``. A result
+    always stays with its call. Texts stay whole, and a null text or role is left out of the JSON.
+    Other columns are ignored, and no messages give no rows.
     """
-    messages, part = _typed(messages), F.floor(F.col("turn") / turns_per_part)
+    messages = _typed(messages)
     is_result = F.col("role").eqNullSafe("tool")
     spoken, results = messages.where(~is_result), messages.where(is_result)
-    calls = (
-        _with_ordered_calls(spoken.where(F.size("tool_calls") > 0))
-        .select(*POSITION, "orderable", F.posexplode("calls").alias("place", "call"))
-        .select("*", "call.*")
-    )
-    links = materialize(_links(calls, results))
-    doubtful = _doubtful_links(links)
+    calls = _with_faults(_each_call(spoken.where(F.size("tool_calls") > 0)), tools)
+    occurrences = _numbered_occurrences(calls, results)
+    links = _links(occurrences)
 
     entries = [
         _serialised(_with_ordered_calls(spoken), tool_calls=_call_list(F.col("calls"))),
         _serialised_results(results, links),
-        _call_problems(_with_faults(calls, tools), doubtful),
-        _result_problems(results, doubtful),
+        *_link_problems(occurrences, links),
     ]
     entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
-    entries = _with_pieces(entries, messages, part, turns_per_part)
-    parts = entries.groupBy("conv_id", part.alias("part"), "piece").agg(
+    entries = _with_parts(entries, messages, messages_per_part)
+    parts = entries.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set("entry")).alias("entries"),
         F.sort_array(F.collect_set("problem")).alias("problems"),
     )
     return parts.selectExpr(
         "conv_id",
         "part",
-        "piece",
         "size(entries) AS n_messages",
         "aggregate(entries.n_calls, 0, (total, n) -> total + n) AS n_calls",
         "size(filter(entries, entry -> entry.answers >= 0)) AS n_linked",
@@ -97,13 +96,17 @@ def _typed(messages: DataFrame) -> DataFrame:
     """All columns of a log in their types, and a hash of them that names the ``message``."""
     absent = {name: kind for name, kind in OPTIONAL_COLUMNS.items() if name not in messages.columns}
     typed = messages.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-    if dict(typed.dtypes)["tool_calls"] == "string":
-        typed = typed.withColumn("tool_calls", F.from_json("tool_calls", f"array<{CALL}>"))
+    kind, calls = dict(typed.dtypes)["tool_calls"], F.col("tool_calls")
+    written = calls if kind == "string" else F.to_json(calls)
+    calls = calls if kind == OPTIONAL_COLUMNS["tool_calls"] else _read_calls(written)
+    calls = F.when(~F.col("role").cast("string").eqNullSafe("tool"), calls)
+    is_unreadable = calls.isNull() & ~written.rlike(r"^\s*(null|\[\s*\])?\s*$")
     typed = typed.select(
         "conv_id",
         F.col("turn").cast("long"),
         *[F.col(name).cast("string") for name in ("role", "text", "tool_call_id")],
-        F.coalesce(F.array_compact("tool_calls"), F.array()).alias("tool_calls"),
+        F.when(is_unreadable, written).alias("unreadable_calls"),
+        F.coalesce(F.array_compact(calls), F.array()).alias("tool_calls"),
     )
     # The hash passes over nulls, so it is told where they are.
     flat = typed.drop("tool_calls").columns
@@ -111,33 +114,50 @@ def _typed(messages: DataFrame) -> DataFrame:
     return typed.withColumn("message", digest)
 
 
-def _with_pieces(entries: DataFrame, messages: DataFrame, part: Column, size: int) -> DataFrame:
-    """Number the stretches of about ``size`` messages within each part, without sorting a part.
+def _read_calls(written: Column) -> Column:
+    """The calls of a JSON text, or null unless it is a list of objects and nulls."""
+
+    def read(call: Column) -> Column:
+        def field(name: str) -> Column:
+            paths = (f"$.{name}", f"$.function.{name}")
+            return F.coalesce(*[F.try_variant_get(call, path, "string") for path in paths])
+
+        fields = F.struct(*[field(name).alias(name) for name in ("id", "name", "arguments")])
+        return F.when(~F.is_variant_null(call), fields)
+
+    def read_all(calls: Column) -> Column:
+        fit = F.forall(calls, lambda it: F.is_variant_null(it) | it.try_cast(OBJECT).isNotNull())
+        return F.when(fit, F.transform(calls, read))
+
+    return evaluated_once(parse_whole(written).try_cast(ARRAY), read_all)
+
+
+def _conversation() -> Column:
+    """A key for ``conv_id`` by which a null one joins too."""
+    return F.to_json(F.struct("conv_id")).alias("conversation")
+
+
+def _with_parts(entries: DataFrame, messages: DataFrame, size: int) -> DataFrame:
+    """Number the stretches of about ``size`` messages of the long conversations, without a sort.
 
     The messages of earlier turns are counted. Those of one turn are in the order of their evenly
     spread hashes, so a hash tells how far into its turn a message lies.
     """
-
-    def keyed(rows: DataFrame, **places: Column) -> DataFrame:
-        conversation = ["conv_id", F.isnull("conv_id")]
-        return rows.withColumns({name: F.xxhash64(*conversation, places[name]) for name in places})
-
-    placed = keyed(messages, part_key=part, turn_key=F.col("turn"))
-    placed = placed.select("part_key", "turn_key", "turn", "message")
-    crowded = placed.groupBy("part_key").count().where(F.col("count") > size)
-    # A part has at most ``size`` turns, which bounds the window.
-    so_far = F.sum("within").over(Window.partitionBy("part_key").orderBy("turn"))
-    turns = (
-        lookup(placed, crowded, ["part_key"])
-        .where(F.col("count").isNotNull())
-        .groupBy("part_key", "turn_key", "turn")
-        .agg(F.count_distinct("message").alias("within"))
-        .select("turn_key", "within", (so_far - F.col("within")).alias("before"))
-    )
-    place = F.col("before") + F.col("within") * (F.col("message") / 2.0**64 + 0.5)
-    counted = LookupTable(turns, ["turn_key"])
-    entries = counted.attach_to(keyed(entries, turn_key=F.col("turn")), source=placed)
-    return entries.withColumn("piece", F.zeroifnull(F.floor(place / size)))
+    placed = messages.select(_conversation(), "turn", "message")
+    lengths = placed.groupBy("conversation").count()
+    long = LookupTable(lengths.where(F.col("count") > size), ["conversation"])
+    if long.table.isEmpty():
+        return entries.withColumn("part", F.lit(0).cast("long"))
+
+    turn_key = F.to_json(F.struct("conversation", "turn")).alias("turn_key")
+    crowded = long.attach_to(placed).where("count IS NOT NULL").groupBy("conversation", "turn")
+    turns = materialize(crowded.agg(F.count_distinct("message").alias("within")))
+    turns = running_totals(turns, ["conversation"], ["turn"], ["within"])
+    counted = LookupTable(turns.select(turn_key, "within", "within_so_far"), ["turn_key"])
+    keyed = entries.select("*", _conversation()).select("*", turn_key)
+    later = F.col("within") * (0.5 - F.col("message") / 2.0**64)
+    part = F.zeroifnull(F.floor((F.col("within_so_far") - later) / size))
+    return counted.attach_to(keyed, source=placed.select(turn_key)).withColumn("part", part)
 
 
 def _with_ordered_calls(messages: DataFrame) -> DataFrame:
@@ -187,30 +207,51 @@ def _topological_order(calls: Column) -> Column:
     return evaluated_once(calls, sort)
 
 
-def _mentions(calls: DataFrame, *kept: str) -> DataFrame:
-    """A call mentions its own identifier first, and then those whose results it uses."""
-    named = F.posexplode(F.array_prepend("needs", F.col("call_id"))).alias("mention", "call_id")
-    return calls.select(*POSITION, "place", *kept, named)
+def _each_call(messages: DataFrame) -> DataFrame:
+    """One row per call, with its ``place`` in its message and the identifiers of its siblings."""
+    each = F.posexplode("calls").alias("place", "call")
+    siblings = F.col("calls.call_id").alias("siblings")
+    calls = _with_ordered_calls(messages).select(*POSITION, "orderable", siblings, each)
+    return calls.select("*", "call.*").drop("call")
 
 
-def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier: its first and last ``call``, ``result`` and ``use``."""
-    position = F.struct("turn", "message", "place")
-    call, use = F.when(F.col("mention") == 0, position), F.when(F.col("mention") > 0, position)
-    mentions = _mentions(calls, "name")
-    called = mentions.groupBy(IDENTIFIER).agg(
-        F.min(call).alias("call"),
-        F.max(call).alias("last_call"),
-        F.min_by("name", call).alias("name"),
-        F.min(use).alias("use"),
-        F.max(use).alias("last_use"),
-    )
-    answered = results.groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "message")).alias("result"),
-        F.max(F.struct("turn", "message")).alias("last_result"),
+def _numbered_occurrences(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Each call, result and use of another message's result, with its ``kind`` and ``call_no``.
+
+    A call that cannot be answered, for want of an identifier of its own, opens no new number.
+    """
+    used = "array_except(needs, siblings)"
+    mentions = calls.selectExpr(
+        *POSITION,
+        "place",
+        "name",
+        "faults",
+        "(array_position(siblings, call_id) = place + 1) IS TRUE AS is_answerable",
+        f"posexplode(array_prepend({used}, call_id)) AS (mention, call_id)",
+    ).selectExpr(
+        *POSITION,
+        "call_id",
+        f"if(mention = 0, {CALLED}, {USE}) AS kind",
+        "int(mention = 0 AND is_answerable) AS opens",
+        "place",
+        "name",
+        "if(mention = 0, faults, array()) AS faults",
     )
-    joined = called.join(answered.hint("shuffle_hash"), IDENTIFIER, "full")
-    return joined.withColumn("is_linked", F.expr("(result.turn >= call.turn) IS TRUE"))
+    answers = results.selectExpr(*POSITION, "tool_call_id AS call_id", f"{RESULT} kind", "0 opens")
+    found = mentions.unionByName(answers, allowMissingColumns=True).distinct()
+    found = materialize(found).select("*", _conversation())
+    identifier, order = ["conversation", "call_id"], ["turn", "kind", "message", "place"]
+    slices = plan_slices(found, identifier, order[:-1])
+    numbered = running_totals(found, identifier, order, ["opens"], slices).drop("opens_total")
+    return materialize(numbered.withColumnRenamed("opens_so_far", "call_no"))
+
+
+def _links(occurrences: DataFrame) -> DataFrame:
+    """Each call that can be answered, with the message of its first ``result``."""
+    key = ["conversation", "call_id", "call_no"]
+    first = F.min(F.struct("turn", "message"))["message"].alias("result")
+    answered = occurrences.where(f"kind = {RESULT}").groupBy(key).agg(first)
+    return occurrences.where("opens = 1").join(answered.hint("shuffle_hash"), key, "left")
 
 
 def _call_list(calls: Column) -> Column:
@@ -223,7 +264,8 @@ def _call_list(calls: Column) -> Column:
 
 def _serialised(rows: DataFrame, answers: Column | None = None, **more: Column) -> DataFrame:
     """Each message as JSON, behind the values that put it in its place."""
-    fields = {"content": F.col("text"), "role": F.col("role"), **more}
+    unread = F.col("unreadable_calls")
+    fields = {"content": F.col("text"), "role": F.col("role"), "unreadable_calls": unread, **more}
     message = F.struct(*[fields[name].alias(name) for name in sorted(fields)])
     entry = F.struct(
         "turn",
@@ -232,14 +274,19 @@ def _serialised(rows: DataFrame, answers: Column | None = None, **more: Column)
         (F.size("calls") if "tool_calls" in more else F.lit(0)).alias("n_calls"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
     )
-    return rows.select(*POSITION, entry.alias("entry"))
+    problem = F.expr("struct(turn, string(NULL) AS call_id, 'unreadable_calls' AS problem)")
+    problem = F.when(unread.isNotNull(), problem)
+    return rows.select(*POSITION, entry.alias("entry"), problem.alias("problem"))
 
 
 def _serialised_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """Linked results move behind the message of their call; the others stay where they are."""
-    linked = links.where("is_linked").select("conv_id", "result.message", "call", "name")
-    distinct = results.drop("tool_calls").dropDuplicates(["conv_id", "message"])
-    moved = distinct.join(linked.hint("shuffle_hash"), ["conv_id", "message"], "left").withColumns(
+    key = ["conversation", "message"]
+    linked = links.where("result IS NOT NULL").selectExpr(
+        "conversation", "result AS message", "struct(turn, message, place) AS call", "name"
+    )
+    distinct = results.drop("tool_calls").select("*", _conversation()).dropDuplicates(key)
+    moved = distinct.join(linked.hint("shuffle_hash"), key, "left").withColumns(
         {name: F.coalesce(F.col("call")[name], name) for name in ("turn", "message")}
     )
     answers = F.coalesce("call.place", F.lit(-1))
@@ -249,7 +296,7 @@ def _serialised_results(results: DataFrame, links: DataFrame) -> DataFrame:
 def _with_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """A tool without parameters takes any; of several schemas for one name, the first in order."""
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
-    checked = lookup(calls.drop("call"), tools.groupBy("name").agg(schema), ["name"])
+    checked = lookup(calls, tools.groupBy("name").agg(schema), ["name"])
     checked = checked.withColumn("rules", parse_whole(F.col("schema")))
     fault = (
         F.when(F.col("schema").isNull(), "unknown_tool")
@@ -260,52 +307,22 @@ def _with_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     own = F.array(
         fault,
         F.when(F.col("call_id").isNull(), "missing_id"),
+        F.when(F.expr("array_position(siblings, call_id) <= place"), "duplicate_call"),
         F.when(F.col("place") >= F.col("orderable"), "circular_reference"),
     )
     faults = F.concat(F.array_compact(own), F.coalesce(broken, F.array()))
     return checked.withColumn("faults", faults)
 
 
-def _doubtful_links(links: DataFrame) -> LookupTable:
-    """The first call and result of each identifier, unless no occurrence can have a problem."""
-    in_order = """is_linked AND call = last_call AND result = last_result AND (
-        use IS NULL OR call.turn < use.turn
-        OR call.message = use.message AND call.message = last_use.message)"""
-    doubtful = links.where(f"call_id IS NOT NULL AND ({in_order}) IS NOT TRUE").select(
-        _conversation(of_results=F.col("result").isNotNull()),
-        "call_id",
-        "is_linked",
-        *[F.col("call")[name].alias(f"call_{name}") for name in ("turn", "message", "place")],
-        F.col("result.message").alias("result_message"),
-    )
-    return LookupTable(doubtful, ["conversation", "call_id"])
-
-
-def _conversation(of_results: Column | bool) -> Column:
-    """A key for ``conv_id``. Nothing links in a null one, so its calls and results get one each."""
-    named = F.concat(F.lit("="), F.col("conv_id").cast("string"))
-    return F.coalesce(named, F.lit(of_results).cast("string")).alias("conversation")
-
-
-def _call_problems(calls: DataFrame, doubtful: LookupTable) -> DataFrame:
-    mentions = _mentions(calls, "faults").select("*", _conversation(of_results=False))
-    of_link = """array(CASE
-        WHEN is_linked IS NULL THEN NULL
-        WHEN mention > 0 AND (call_turn < turn OR call_message = message) THEN NULL
-        WHEN mention > 0 THEN 'unknown_reference'
-        WHEN call_message != message OR call_place != place THEN 'duplicate_call'
-        WHEN NOT is_linked THEN 'missing_result' END)"""
-    descriptions = f"concat({of_link}, if(mention = 0, faults, array()))"
-    return _problems(doubtful.attach_to(mentions), descriptions)
-
-
-def _result_problems(results: DataFrame, doubtful: LookupTable) -> DataFrame:
-    call_id = F.col("tool_call_id").alias("call_id")
-    answers = results.select(*POSITION, call_id, _conversation(of_results=True))
-    of_link = """array(CASE
-        WHEN result_message != message THEN 'duplicate_result'
-        WHEN call_id IS NULL OR NOT is_linked THEN 'orphan_result' END)"""
-    return _problems(doubtful.attach_to(answers), of_link)
+def _link_problems(occurrences: DataFrame, links: DataFrame) -> list[DataFrame]:
+    linked = links.where("result IS NOT NULL").selectExpr("conversation", "result AS message")
+    spare = occurrences.where(f"kind = {RESULT}").join(linked, linked.columns, "left_anti")
+    unknown = f"if(kind = {USE} AND call_no = 0, 'unknown_reference', NULL)"
+    return [
+        _problems(occurrences, f"array_append(faults, {unknown})"),
+        _problems(links.where("result IS NULL"), "array('missing_result')"),
+        _problems(spare, "array(if(call_no = 0, 'orphan_result', 'duplicate_result'))"),
+    ]
 
 
 def _problems(rows: DataFrame, descriptions: str) -> DataFrame:
