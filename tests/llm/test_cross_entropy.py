@@ -39,13 +39,16 @@ def test_scores_equal_those_of_plain_counting(spark, many_levels, order):
 
     corpus = [(text or "").lower().split() for text in texts]
     counts = [grams_of(words, order) for words in corpus]
-    target, background = sum(counts[::3], Counter()), sum(counts, Counter())
-    scale = sum(map(len, corpus[::3])) / sum(map(len, corpus))
+    wanted, distinct = (set(map(tuple, part)) for part in (corpus[::3], corpus))
+    target, background = (
+        sum((grams_of(words, order) for words in part), Counter()) for part in (wanted, distinct)
+    )
+    scale = sum(map(len, wanted)) / sum(map(len, distinct))
     vocabulary = len(set().union(*corpus))
     for row, words, own in zip(by_id(scored), corpus, counts, strict=True):
         expected = [None] * 3
         if words:
-            others = target - own if row["is_target"] else target
+            others = target - own if tuple(words) in wanted else target
             near = entropy(words, others, 1, vocabulary, order)
             far = entropy(words, background - own, scale, vocabulary, order)
             expected = pytest.approx([near, far, near - far])

@@ -31,6 +31,8 @@ from txnrisk.llm.arrays import (
 )
 from txnrisk.llm.texts import byte_runs
 from txnrisk.llm.word_chunks import Chunk, Columns, join_through_buckets, store_chunks
+from txnrisk.operators.skew import lookup
+from txnrisk.sources.workspace import materialize
 
 ORDER = 2
 PRIOR = 100.0
@@ -51,19 +53,24 @@ def cross_entropy_difference(
     Tokens are lower-cased words between white space. ``target_entropy`` and ``background_entropy``
     are mean losses in bits per token, and ``score`` is the first minus the second: the lower, the
     more like the target. A row's own counts are left out of both models when it is scored, so
-    target rows have no advantage over equally good others.
+    target rows have no advantage over equally good others. For the same reason equal texts count
+    once, as target text if any of their rows is, and all their rows get the same measures.
 
     A null or blank text has 0 tokens and null measures. A null ``is_target`` is false, and without
-    any target text all measures are null. Repeated rows count each time. Other columns are ignored.
-    A text longer than a chunk is a chunk of its own, and an empty table gives an empty result.
+    any target text all measures are null. Repeated rows are all returned, and other columns are
+    ignored. A text longer than a chunk is a chunk of its own, and an empty table gives no rows.
     """
     if order < 1 or prior <= 0:
         raise ValueError("The order must be at least 1 and the prior positive")
-    texts = documents.select(
+    rows = documents.select(
         F.col(key).alias("key"),
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
         F.col(text).cast("string").alias("text"),
     )
+    halves = (F.hex(F.xxhash64(F.lit(half), "text")) for half in range(2))
+    rows = rows.withColumn("digest", F.concat_ws("-", *halves))
+    named = materialize(rows.drop("text"))
+    texts = _distinct_texts(rows, named)
     chunks = store_chunks(texts, _lower_case_words, chunk_bytes)
     sizes = chunks.select(F.inline("documents")).agg(
         F.zeroifnull(F.sum(F.when(F.col("is_target"), F.col("n_words")))),
@@ -96,14 +103,14 @@ def cross_entropy_difference(
                 losses[model] = row_sums(-np.log2(chances), chunk.offsets)
         return pa.table([*chunk.documents.flatten(), *losses], names=schema.names)
 
-    schema = StructType([texts.schema["key"], texts.schema["is_target"]]).add("n_tokens", "long")
+    schema = StructType.fromDDL("digest string, is_target boolean, n_tokens bigint")
     schema.add("target_loss", "double").add("background_loss", "double")
     per_token = F.when(F.lit(target_size > 0), F.try_divide(F.lit(1.0), "n_tokens"))
     # About every second n-gram is new to its chunk.
     losses = join_through_buckets(
         chunks, corpus_size * order // 2, own_counts, lambda summed: summed[1:], score, schema
     )
-    return losses.select(
+    return lookup(named, losses.drop("is_target"), ["digest"]).select(
         F.col("key").alias(key),
         "is_target",
         "n_tokens",
@@ -113,6 +120,15 @@ def cross_entropy_difference(
     )
 
 
+def _distinct_texts(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """Each text once under its ``digest``. The digests say which few texts need merging."""
+    copied = named.groupBy("digest").count().where("count > 1")
+    marked = lookup(rows.select("digest", "is_target", "text"), copied, ["digest"])
+    merged = marked.where("count > 1").groupBy("digest", "text")
+    merged = merged.agg(F.max("is_target").alias("is_target"))
+    return marked.where("count IS NULL").drop("count").unionByName(merged)
+
+
 def _lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return byte_runs(*raw_bytes(pc.utf8_lower(texts)))[:2]
 
