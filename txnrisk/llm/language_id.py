@@ -161,7 +161,12 @@ def keep_recognised(
     min_score: float = MIN_SCORE,
     min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows whose text is surely in one of ``languages``, by default any that was learned."""
+    """The rows whose text is surely in one of ``languages``, by default any that was learned.
+
+    Null texts and those without letters go, and a tie between languages is not sure. Texts are read
+    whole however long, repeated rows share their fate, all columns stay as they are whatever their
+    names, and an empty table stays empty.
+    """
     rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
