@@ -29,12 +29,10 @@ from txnrisk.sources.files import Location
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import MODEL_INPUTS
 
-# Spark ML runs a job per level of every tree, so 1,000 trees take many minutes on any table. The
-# ready-made jobs stop that preset where the other two end, and cross-validate boosted trees only
-# as a trial. ``rounds=None`` gives every preset its own number.
-MOST_ROUNDS = 100
+# Spark ML runs a job per level of every tree, at any size of table. Cross-validating the presets
+# takes 12,000 trees, and tuning one up to 100,000 more. So the ready-made jobs that do either
+# default to this many rounds; ``rounds=None`` gives every preset its own number there too.
 TRIAL_ROUNDS = 10
-TRIAL_FOLDS = 3
 
 UNBALANCED = Recipe("row_id", balancing="none")
 BALANCED = Recipe("row_id")
@@ -57,7 +55,7 @@ def train_gbt_compact(spark: SparkSession, data_dir: str, rounds: int | None = N
 
 
 def train_gbt_subsampled(
-    spark: SparkSession, data_dir: str, rounds: int | None = MOST_ROUNDS
+    spark: SparkSession, data_dir: str, rounds: int | None = None
 ) -> DataFrame:
     """Scores of the last fifth of the rows from slowly learning trees on random row subsets."""
     return _unseen_scores(spark, data_dir, "gbt_subsampled", rounds)
