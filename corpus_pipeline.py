@@ -20,7 +20,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are surely in one of the languages that the corpus is labelled with.
 
     Null texts, texts without letters and texts in an unfamiliar script go, and so does everything
-    if no document has a ``lang``. A document's own ``lang`` may be null.
+    if no document has a ``lang``. A document's own ``lang`` may be null. Texts are read whole
+    however long, a tie between languages is not sure, repeated rows share their fate, further
+    columns stay whatever their names, and an empty table stays empty.
     """
     return keep_recognised(docs, fit_language_model(docs))
 
@@ -29,7 +31,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
     Null and blank texts are copies of each other. Of rows with one id, one stays, and rows without
-    an id all stay.
+    an id all stay. Texts are read whole however long, further columns stay whatever their names,
+    and an empty table stays empty.
     """
     return drop_near_duplicates(docs)
 
@@ -38,6 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Cut benchmark passages out of the texts, and drop documents that hold nothing else.
 
     ``n_chars`` follows a changed text. Other rows, null texts included, stay exactly as they are.
+    Texts are searched to their end however long, repeated rows are cleaned alike, further columns
+    stay whatever their names, and an empty table stays empty.
     """
     return remove_leaks(docs, BENCHMARK.read(spark, sf_dir), length="n_chars")
 
@@ -45,7 +50,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids, and no text is too long. Repeated rows and rows without an id
+    are all returned, further columns are ignored, and an empty table gives an empty result.
     """
     encoded = encode_documents(docs, tokenizer_file(WORD_BPE), decode=True)
     return encoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 Value = TypeVar("Value")
 
+# Every Python worker holds its own copy, so anything larger is refused.
+MAX_SHARED_BYTES = 2**30
+
 
 class Shared(Generic[Value]):
     """A broadcast object of this package, which executors need not have installed.
@@ -16,7 +19,11 @@ class Shared(Generic[Value]):
     """
 
     def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+        pickled = cloudpickle.dumps(value)
+        if len(pickled) > MAX_SHARED_BYTES:
+            kind = type(value).__name__
+            raise ValueError(f"A {kind} of {len(pickled)} bytes is too large for every worker")
+        self._broadcast = spark.sparkContext.broadcast({"pickled": pickled})
 
     @property
     def value(self) -> Value:
