@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import table
-from txnrisk.llm.prefix_forest import ForestSettings, ShardIndex, nearest_neighbours
+from txnrisk.llm import prefix_forest
+from txnrisk.llm.prefix_forest import ForestSettings, nearest_neighbours
 from txnrisk.llm.queries import similar_vectors
+from txnrisk.llm.range_index import PrefixForest, RangeIndex
 from txnrisk.llm.tables import EMBEDDINGS
 
 
@@ -35,22 +37,33 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 
 
 @pytest.mark.parametrize("spread_of_norms", [0.0, 1.0])
-def test_recall_over_many_shards(spark, spread_of_norms):
+def test_recall_over_many_ranges(spark, spread_of_norms):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((12_000, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors *= draw.lognormal(0, spread_of_norms, (12_000, 1))
     rows = embeddings(spark, list(vectors))
-    settings = ForestSettings(shard_values=30_000)
+    settings = ForestSettings(range_rows=1_000)
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, settings=settings)
     assert recall_of(found, vectors) >= 0.9
 
 
+def search_and_count_visits(spark, monkeypatch, vectors, range_rows) -> float:
+    """Check the recall, and give how many ranges a query visits."""
+    visits, routed = prefix_forest._visits, []
+    rows, settings = embeddings(spark, list(vectors)), ForestSettings(range_rows=range_rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(prefix_forest, "_visits", lambda *a: routed.append(visits(*a)) or routed[-1])
+        found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, settings=settings)
+    assert recall_of(found, vectors) >= 0.9
+    return sum(table.count() for table in routed) / (len(vectors) / 20)
+
+
 @pytest.fixture
 def scored(monkeypatch) -> list[int]:
-    """The sizes of all sets of candidates that get exact scores."""
-    sizes, einsum = [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda how, a, b: sizes.append(len(a)) or einsum(how, a, b))
+    """The sizes of all sets of candidates that the ascent meets."""
+    sizes, score = [], PrefixForest._score
+    monkeypatch.setattr(PrefixForest, "_score", lambda *a: sizes.append(a[2].sum()) or score(*a))
     return sizes
 
 
@@ -58,8 +71,8 @@ def test_a_few_long_vectors_do_not_make_every_vector_a_candidate(scored):
     draw = np.random.default_rng(6)
     vectors = draw.standard_normal((20_000, 32)) * draw.lognormal(0, 0.5, (20_000, 1))
     queries = np.arange(100)
-    index = ShardIndex(np.arange(20_000), vectors, ForestSettings())
-    found = [best for best, _ in index.search(queries, vectors[queries], 20, 20)]
+    index = RangeIndex(np.arange(20_000), vectors)
+    found = [best for best, _ in index.search(queries, vectors[queries], 20)]
     scores = vectors[queries] @ vectors.T
     scores[queries, queries] = -np.inf
     assert np.mean(list(map(np.isin, np.argsort(-scores)[:, :20], found))) >= 0.9
@@ -67,8 +80,8 @@ def test_a_few_long_vectors_do_not_make_every_vector_a_candidate(scored):
 
 
 def test_a_shorter_vector_of_the_same_direction_is_not_passed_over():
-    index = ShardIndex(np.array([1, 2]), np.array([[0.9999, 5.0], [1.0, 0.0]]), ForestSettings())
-    ((best, _),) = index.search(np.array([0]), np.array([[1.0, 0.0]]), 1, 1)
+    index = RangeIndex(np.array([1, 2]), np.array([[0.9999, 5.0], [1.0, 0.0]]))
+    ((best, _),) = index.search(np.array([0]), np.array([[1.0, 0.0]]), 1)
     assert list(best) == [2]
 
 
@@ -76,11 +89,30 @@ def test_clustered_vectors_are_found_by_scoring_few(scored):
     draw = np.random.default_rng(5)
     vectors = np.repeat(draw.standard_normal((100, 32)), 40, 0) + draw.normal(0, 0.2, (4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = ShardIndex(np.arange(4_000), vectors, ForestSettings())
-    ((best, _),) = index.search(np.array([0]), vectors[:1], 20, 20)
+    index = RangeIndex(np.arange(4_000), vectors)
+    ((best, _),) = index.search(np.array([0]), vectors[:1], 20)
     assert set(best) < set(range(1, 40)) and sum(scored) < 200
 
 
+def test_on_clustered_vectors_a_query_visits_as_few_ranges_at_16_times_the_size(spark, monkeypatch):
+    draw, visited = np.random.default_rng(5), []
+    for size in (2_000, 32_000):
+        centres = np.repeat(draw.standard_normal((size // 40, 32)), 40, 0)
+        vectors = centres + draw.normal(0, 0.2, centres.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        visited.append(search_and_count_visits(spark, monkeypatch, vectors, range_rows=500))
+    assert visited[1] < 1.1 * visited[0] < 20
+
+
+def test_copies_of_one_vector_find_their_lowest_keys(spark):
+    vectors = np.random.default_rng(7).standard_normal((3_000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::2] = vectors[0]
+    rows, settings = embeddings(spark, list(vectors)), ForestSettings(range_rows=200)
+    found = nearest_neighbours(rows.where("vec_id IN (2, 2000)"), rows, 3, settings=settings)
+    assert [row.vec_id for row in sorted(found.collect())] == [0, 4, 6, 0, 2, 4]
+
+
 def test_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     vectors = [[1.0, 0.0], [-1e200, 0.0], [2.0, 1.0], [2.0, 1.0], [2.0, 1.0], [9.0, 9.0], *unusable]

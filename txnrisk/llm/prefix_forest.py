@@ -1,21 +1,25 @@
 """Largest inner products by a forest of hash prefixes (LSH Forest; Bawa et al., 2005).
 
-Each tree gives a vector a 64-bit string, one bit per random hyperplane, and is kept as the sorted
-array of those strings. A query descends to its longest shared prefix in every tree. Then all trees
-ascend together, a bit at a time, and the vectors that come into range are scored exactly.
-
-A query stops ascending once a vector good enough to matter would have been met with the wanted
-probability (as in Aumüller et al., 2019). So recall holds on any data with nothing to tune, and the
-work adapts: little where true neighbours stand out, and much where all vectors are about as near.
-
-The vectors are dealt into shards of bounded size, and the queries visit all shards in blocks. A
-hash string knows only a direction, so a shard has one forest per band of similar norms (Yan et al.,
-2018). The longest vectors come first, and what they score ends the ascent early among the shorter.
+Each tree gives a vector a 63-bit string, one bit per random hyperplane, and is the sorted array of
+those strings. Spark holds that array in *ranges* of bounded size, so the vectors under one prefix
+lie together, and a query is sent only to the ranges that its prefix reaches.
+
+A query first descends to its longest well-filled prefix in every tree, which takes one range each.
+What it finds there says how near a vector must be to matter. Then all trees ascend together, to the
+depth at which such a vector would be met with the wanted probability (as in Aumüller et al., 2019).
+So recall holds on any data with nothing to tune, and the work adapts: a few ranges where true
+neighbours stand out, and many where all vectors are about as near. Where a prefix covers much of a
+range, the ascent goes on in that range's own, finer forest.
+
+A hash string knows only a direction, so there is one forest per band of similar norms (Yan et al.,
+2018). The ascent passes over the bands whose vectors are too short to matter.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +27,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnrisk.functions.draws import DEFAULT_SEED, random_index
-from txnrisk.functions.vectors import to_matrix
-from txnrisk.llm.arrays import ranges, run_offsets
+from txnrisk.functions.draws import DEFAULT_SEED, random_fraction
+from txnrisk.functions.expressions import constant
+from txnrisk.functions.shared import Shared
+from txnrisk.functions.vectors import to_lists, to_matrix
+from txnrisk.llm.arrays import offsets_of, ranges, run_offsets
+from txnrisk.llm.range_index import RECALL, RangeIndex, directions_of, sure_depths, top_per_query
+from txnrisk.sources.workspace import materialize
 
-HASH_BITS = 64
+HASH_BITS = 63
 NEIGHBOURS = 20
 
-QUERIES_AT_ONCE = 128
-
-# The longest prefixes have few strings each, and are taken in one step up to this many in all.
-FIRST_STEP_STRINGS = 256
+# The descent ends at the longest prefix with this many vectors for each neighbour that is wanted.
+DESCENT_CANDIDATES = 2
 
-# Where the bands of norms end, as shares of the longest norm in the shard.
-BAND_BORDERS = 0.8 ** np.arange(1, 12)
+# A sample of this many strings per range places the borders. With the most ranges per tree, that
+# bounds both the sample and the broadcast borders. Fuller ranges are dealt in shares.
+SAMPLES_PER_RANGE = 16
+MAX_RANGES = 65_536
 
-# The keys and scores of a query's best candidates so far, best first.
-Best = tuple[np.ndarray, np.ndarray]
+# Where the bands of norms end, as shares of the longest norm.
+BAND_RATIO = 0.8
+BANDS = 12
 
-# The share of a query's true neighbours that may lie beyond the rank that a shard searches for.
-UNEVEN_SHARDS_LOSS = 0.005
+# A prefix with up to this many vectors is scored whole, for many queries at once.
+NARROW_PREFIX = 256
+QUERIES_AT_ONCE = 64
 
 FOUND = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "score": pa.float64()})
+_HASHED = "key bigint, vector array<double>, norm double, strings array<bigint>"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``recall`` is the least chance of finding a true neighbour.
+    """The least chances that a query reaches a true neighbour's range, and that it finds it there.
 
-    A shard, and likewise a block of queries, holds about ``shard_values`` vector components.
+    Each tree holds a copy of the vectors, in ranges of about ``range_rows``, which as many queries
+    visit at a time. With more trees the ascent ends at longer prefixes, in fewer ranges.
     """
 
-    trees: int = 64
-    recall: float = 0.93
-    shard_values: int = 2**22
-    min_shards: int = 4
+    trees: int = 8
+    routing_recall: float = 0.98
+    range_recall: float = RECALL
+    range_rows: int = 16_384
     seed: int = DEFAULT_SEED
 
 
+class Forest(NamedTuple):
+    """The trees of one width and band of norms.
+
+    A tree is the strings at which its ranges after the first begin, and the first *cell* of each
+    range. A cell is a range or one of its shares, and is what a task searches.
+    """
+
+    width: int
+    shortest: float
+    longest: float
+    trees: list[tuple[np.ndarray, np.ndarray]]
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -78,133 +103,32 @@ def nearest_neighbours(
     the one whose vector has the lowest hash counts. Other columns are ignored, and if either table
     is empty, so is the result.
     """
-    queries, candidates = (_usable(rows, key, vector) for rows in (queries, candidates))
-    shards = max(settings.min_shards, _parts(candidates, settings.shard_values))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(cores / shards), _parts(queries, settings.shard_values))
-    searched = _ranks_per_shard(k, shards)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return FOUND.empty_table()
-        keys, vectors = _one_per_key(block)
-        index = ShardIndex(*_one_per_key(shard), settings)
-        best, scores = zip(*index.search(keys, vectors, k, searched))
-        asked = np.repeat(keys, [len(found) for found in best])
-        return pa.table([asked, np.concatenate(best), np.concatenate(scores)], schema=FOUND)
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        """Each row in one cell along its own axis, and in all cells along the other."""
-        return rows.select(
-            "key",
-            "vector",
-            F.xxhash64("vector").alias("digest"),
-            F.size("vector").alias("width"),
-            random_index("key", own_count, settings.seed, own).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-        ).groupBy("width", "shard", "block")
-
-    cells = dealt(candidates, "shard", shards, "block", blocks).cogroup(
-        dealt(queries, "block", blocks, "shard", shards)
-    )
-    found = cells.applyInArrow(search, from_arrow_schema(FOUND))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
-    ranked = found.select("query_id", rank.alias("rank"), "key", "score").where(F.col("rank") <= k)
-    return ranked.withColumnRenamed("key", key)
-
-
-class ShardIndex:
-    """The forests of one shard, from that of its longest vectors to that of its shortest."""
-
-    def __init__(self, keys: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        shape = (settings.trees, vectors.shape[1], HASH_BITS)
-        planes = np.random.default_rng(settings.seed).standard_normal(shape)
-        directions, norms = _directions(vectors)
-        strings = _hash_strings(directions, planes)
-        bands = (norms[:, None] < norms.max() * BAND_BORDERS).sum(axis=1)
-        self._planes = planes
-        self._forests = [
-            PrefixForest(keys[own], vectors[own], norms[own], strings[:, own], settings.recall)
-            for own in (bands == band for band in np.unique(bands))
-        ]
-
-    def search(
-        self, keys: np.ndarray, vectors: np.ndarray, k: int, searched: int
-    ) -> Iterator[Best]:
-        """Per query, the ``k`` best met in seeking the ``searched`` best."""
-        for start in range(0, len(keys), QUERIES_AT_ONCE):
-            some = slice(start, start + QUERIES_AT_ONCE)
-            directions, norms = _directions(vectors[some])
-            strings = _hash_strings(directions, self._planes)
-            found = [(np.zeros(0, np.int64), np.zeros(0))] * len(norms)
-            for forest in self._forests:
-                hopeful = [
-                    place
-                    for place, (_, scores) in enumerate(found)
-                    if len(scores) < k or forest.may_reach(scores[-1] / norms[place])
-                ]
-                for place, *bounds in zip(hopeful, *forest.descend(strings[:, hopeful])):
-                    query = keys[start + place], vectors[start + place], norms[place]
-                    found[place] = forest.ascend(*query, *bounds, found[place], k, searched)
-            yield from found
-
-
-class PrefixForest:
-    """The trees of one band: for each, the sorted hash strings and whose they are."""
-
-    def __init__(self, keys, vectors, norms, strings: np.ndarray, recall: float):
-        self._keys, self._vectors, self._recall = keys, vectors, recall
-        self._shortest, self._longest = norms.min(), norms.max()
-        self._members = np.argsort(strings, axis=1).astype(np.int32, order="C")
-        self._strings = np.take_along_axis(strings, self._members, axis=1)
-
-    def may_reach(self, projection: float) -> bool:
-        """Whether any vector here is long enough to project that far, allowing for rounding."""
-        return not projection > self._longest * (1 + 1e-9)
-
-    def descend(self, query_strings: np.ndarray) -> np.ndarray:
-        """By query, depth and tree: where the strings that share that many bits begin and end."""
-        open_bits = np.array([2**n - 1 for n in range(HASH_BITS, -1, -1)], np.uint64)
-        trees, queries = query_strings.shape
-        bounds = np.empty((2, queries, len(open_bits), trees), np.int64)
-        for tree, asked in enumerate(query_strings):
-            strings, skipped = self._strings[tree], tree * len(self._keys)
-            lowest, highest = asked[:, None] & ~open_bits, asked[:, None] | open_bits
-            bounds[0, ..., tree] = skipped + strings.searchsorted(lowest)
-            bounds[1, ..., tree] = skipped + strings.searchsorted(highest, "right")
-        return bounds
-
-    def ascend(self, key, vector, norm, lows, highs, so_far: Best, k: int, searched: int) -> Best:
-        """Improve on the best ``so_far``, from the longest shared prefix to ever shorter ones."""
-        met = self._keys == key
-        best, scores = so_far
-        sizes = np.append((highs - lows).sum(axis=1), 0)
-        sizes[1:][sizes[:-1] <= FIRST_STEP_STRINGS] = 0
-        low = high = lows[-1]
-        for step, depth in enumerate(np.flatnonzero(np.diff(sizes))[::-1]):
-            if step and len(best) == k and self._is_sure(scores[searched - 1] / norm, depth + 1):
-                break
-            starts = np.concatenate([lows[depth], high])
-            in_range = ranges(starts, np.concatenate([low, highs[depth]]) - starts)
-            low, high, before = lows[depth], highs[depth], met.copy()
-            met[self._members.take(in_range)] = True
-            new = np.flatnonzero(met != before)
-            # Unlike a matrix product, this gives equal vectors exactly equal scores.
-            new_scores = np.einsum("ij,j->i", self._vectors.take(new, axis=0), vector)
-            best, scores = _top(np.append(best, self._keys[new]), np.append(scores, new_scores), k)
-        return best, scores
-
-    def _is_sure(self, projection: float, depth: int) -> bool:
-        """Whether a vector that projects that far onto the query is likely met by this depth."""
-        cosine = projection / (self._longest if projection > 0 else self._shortest)
-        same_bit = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi
-        return (1 - same_bit**depth) ** len(self._strings) <= 1 - self._recall
-
-
-def _hash_strings(directions: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """By tree and vector, on which side of each of the tree's planes the vector lies."""
-    bits = (np.packbits(directions @ own > 0, axis=1) for own in planes)
-    return np.array([packed.view(">u8").ravel() for packed in bits], np.uint64)
+    # Of many copies of a vector, only the lowest keys can be found. Spark applies this rank filter
+    # before the shuffle too, so the copies never meet in one task.
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
+    candidates = _usable(candidates, key, vector).withColumn("copy_no", copy_no)
+    candidates = candidates.where(F.col("copy_no") <= k + 1).drop("copy_no")
+    candidates = materialize(_hashed(candidates, settings))
+    queries = _hashed(_usable(queries, key, vector), settings)
+
+    forests, cell_count = _plant(candidates, settings)
+    shared = Shared(candidates.sparkSession, forests)
+    residents = _residents(candidates, shared)
+
+    def search(asking: DataFrame) -> DataFrame:
+        visits = _visits(asking, shared, settings.routing_recall, cell_count)
+        return _search_cells(residents, visits, k, settings)
+
+    if cell_count <= 1:
+        # There is no choice of ranges for a descent to narrow.
+        found = search(queries.withColumn("bar", F.lit(-math.inf)))
+    else:
+        queries = materialize(queries)
+        first = materialize(_best(search(queries), k))
+        bars = first.where(F.col("rank") == k).selectExpr("query_id AS key", "score AS bar")
+        ascending = queries.join(bars, "key", "left").fillna({"bar": -math.inf})
+        found = first.drop("rank").union(search(ascending))
+    return _best(found, k).withColumnRenamed("key", key)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -213,42 +137,200 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     complete = F.size(F.array_compact("vector")) == F.size("vector")
-    return typed.where(F.col("key").isNotNull() & complete & (largest > 0) & (largest < math.inf))
-
+    usable = typed.where(F.col("key").isNotNull() & complete & (largest > 0) & (largest < math.inf))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("vector")))
+    return usable.withColumn("place", place).where("place = 1").drop("place")
+
+
+def _hashed(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Add each vector's ``norm`` and, per tree, on which side of each plane it lies."""
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch["vector"].value_lengths().to_numpy()
+            for width in np.unique(widths):
+                own = batch.filter(widths == width)
+                directions, norms = directions_of(to_matrix(own["vector"]))
+                draw = np.random.default_rng(settings.seed)
+                planes = draw.standard_normal((width, settings.trees * 64))
+                strings = np.packbits(directions @ planes > 0, axis=1).view(">u8") >> 64 - HASH_BITS
+                own = own.append_column("norm", pa.array(np.nan_to_num(norms)))
+                yield own.append_column("strings", to_lists(strings.astype(np.int64)))
+
+    return rows.mapInArrow(hash_batches, _HASHED)
+
+
+def _plant(candidates: DataFrame, settings: ForestSettings) -> tuple[list[Forest], int]:
+    """The forests, whose ranges a bounded sample places, and the number of their cells."""
+    rows = candidates.select("key", "norm", "strings", F.size("vector").alias("width"))
+    count, longest = rows.agg(F.count("*"), F.max("norm")).first()
+    if not count:
+        return [], 0
+    band = F.floor((F.log("norm") - math.log(longest)) / math.log(BAND_RATIO) + 1e-9)
+    bands = rows.groupBy("width", F.least(band, F.lit(BANDS - 1))).agg(F.min("norm"), F.max("norm"))
+    per_range = min(SAMPLES_PER_RANGE, settings.range_rows)
+    share = per_range / max(settings.range_rows, count / MAX_RANGES)
+    is_sampled = random_fraction("key", settings.seed, "ranges") < share
+    sample = rows.where(is_sampled & F.lit(count > settings.range_rows)).toArrow()
+    widths, norms = sample["width"].to_numpy(), sample["norm"].to_numpy()
+    strings = sample["strings"].combine_chunks().flatten().to_numpy().reshape(-1, settings.trees)
+
+    forests, cells = [], 0
+    for width, _, shortest, longest in sorted(bands.collect()):
+        forests.append(Forest(width, shortest, longest, []))
+        for own in np.sort(strings[_members(forests[-1], widths, norms)].T):
+            starts = np.unique(own[per_range::per_range])
+            sizes = np.bincount(starts.searchsorted(own, "right"), minlength=len(starts) + 1)
+            shares = np.maximum(1, sizes / share // settings.range_rows).astype(np.int64)
+            forests[-1].trees.append((starts, cells + offsets_of(shares)))
+            cells += int(shares.sum())
+            if not len(starts):
+                # All trees of a single range would hold the same vectors.
+                break
+    return forests, cells
 
-def _one_per_key(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, vectors = rows["key"].to_numpy(), to_matrix(rows["vector"])
-    order = np.lexsort((rows["digest"].to_numpy(), keys))
-    first = order[run_offsets(keys[order])[:-1]]
-    return keys[first], vectors[first]
 
+def _members(forest: Forest, widths: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    return (widths == forest.width) & (forest.shortest <= norms) & (norms <= forest.longest)
 
-def _parts(rows: DataFrame, values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 0) / values)
 
+def _residents(candidates: DataFrame, forests: Shared[list[Forest]]) -> DataFrame:
+    """Each candidate once per tree, with its ``string`` and ``cell`` there."""
 
-def _ranks_per_shard(k: int, shards: int) -> int:
-    """How many of a query's ``k`` neighbours one random shard may well hold."""
-    share = 1 / shards
-    chances = [math.comb(k, n) * share**n * (1 - share) ** (k - n) for n in range(k + 1)]
+    @F.arrow_udf("array<bigint>")
+    def cells_of(width: pa.Array, norm: pa.Array, strings: pa.Array, draw: pa.Array) -> pa.Array:
+        strings, draws = to_matrix(strings), draw.to_numpy()
+        cells = np.full_like(strings, -1)
+        for forest in forests.value:
+            own = _members(forest, width.to_numpy(), norm.to_numpy())
+            for tree, (starts, first_cells) in enumerate(forest.trees):
+                at = starts.searchsorted(strings[own, tree], "right")
+                cells[own, tree] = first_cells[at] + draws[own] % np.diff(first_cells)[at]
+        return to_lists(cells)
 
-    def lost(rank: int) -> float:
-        return shards * sum(extra * chance for extra, chance in enumerate(chances[rank:])) / k
+    cells = cells_of(F.size("vector"), "norm", "strings", F.xxhash64("key"))
+    placed = candidates.withColumn("cells", cells)
+    each = "inline_outer(arrays_zip(strings, cells)) AS (string, cell)"
+    return placed.selectExpr("key", "vector", each).where("cell >= 0")
 
-    return next(rank for rank in range(1, k + 1) if lost(rank) <= UNEVEN_SHARDS_LOSS)
 
+def _visits(
+    queries: DataFrame, forests: Shared[list[Forest]], recall: float, cell_count: int
+) -> DataFrame:
+    """Each query once per ``cell`` that its prefix of ``depth`` bits reaches.
 
-def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors and norms, also of vectors whose squares would overflow or vanish."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
-    scaled = vectors / largest
-    lengths = np.linalg.norm(scaled, axis=1, keepdims=True)
-    return scaled / lengths, (lengths * largest).ravel()
+    Queries that have a ``bar``, their last neighbour's score so far, ascend. The others descend,
+    to the one range per tree that would hold their own string.
+    """
+    ascends = "bar" in queries.columns
+
+    def route(asking: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordBatch]:
+        depths = np.full(len(asking), HASH_BITS)
+        if ascends:
+            projections = asking["bar"].to_numpy() / asking["norm"].to_numpy()
+            norms = forest.shortest, forest.longest
+            depths = sure_depths(projections, *norms, len(forest.trees), recall)
+        depths[asking["vector"].value_lengths().to_numpy() != forest.width] = -1
+        for tree, (starts, first_cells) in enumerate(forest.trees):
+            # At the root all trees hold the same vectors, so one of them is enough.
+            who = np.flatnonzero(depths >= min(tree, 1))
+            strings = to_matrix(asking["strings"])[who, tree]
+            low, high = (starts.searchsorted(end, "right") for end in _span(strings, depths[who]))
+            counts = first_cells[high + 1] - first_cells[low]
+            visits = asking.drop_columns("strings").take(np.repeat(who, counts))
+            visits = visits.append_column("string", pa.array(np.repeat(strings, counts)))
+            visits = visits.append_column("depth", pa.array(np.repeat(depths[who], counts)))
+            yield visits.append_column("cell", pa.array(ranges(first_cells[low], counts)))
+
+    def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, 2**18 // (cell_count + 1)) if ascends else 2**13
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                for forest in forests.value:
+                    yield from filter(len, route(batch[start : start + step], forest))
+
+    kept = queries.drop("strings").schema.toDDL()
+    return queries.mapInArrow(route_batches, f"{kept}, string bigint, depth bigint, cell bigint")
+
+
+def _span(strings: np.ndarray, depths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest string under each prefix."""
+    open_bits = np.int64(2**HASH_BITS - 1) >> depths
+    return strings & ~open_bits, strings | open_bits
+
+
+def _search_cells(
+    residents: DataFrame, visits: DataFrame, k: int, settings: ForestSettings
+) -> DataFrame:
+    """Only the cells with visitors are shuffled, once for each ``block`` of them."""
+    loads = dict(visits.groupBy("cell").agg(F.ceil(F.count("*") / settings.range_rows)).collect())
+    by_cell = [loads.get(cell, 0) for cell in range(max(loads, default=0) + 1)]
+    blocks = F.get(constant(by_cell, "array<bigint>"), F.col("cell").cast("int"))
+    held = residents.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
+    asking = visits.withColumn("block", F.pmod(F.xxhash64("key"), blocks) + 1)
+    # A search is far more work than its bytes suggest, so Spark must not merge the tasks.
+    tasks, group = sum(loads.values()) or 1, ["cell", "block"]
+    held, asking = (rows.repartition(tasks, *group).groupBy(group) for rows in (held, asking))
+    return held.cogroup(asking).applyInArrow(
+        lambda own, asked: _search_cell(own, asked, k, settings), from_arrow_schema(FOUND)
+    )
 
 
-def _top(keys: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(keys) > k:
-        contending = ~(scores < np.partition(scores, -k)[-k])
-        keys, scores = keys[contending], scores[contending]
-    order = np.lexsort((keys, -scores))[:k]
-    return keys[order], scores[order]
+def _search_cell(
+    residents: pa.Table, visits: pa.Table, k: int, settings: ForestSettings
+) -> pa.Table:
+    """Each visitor's best under its prefix."""
+    if not (len(residents) and len(visits)):
+        return FOUND.empty_table()
+    residents = residents.sort_by([("string", "ascending"), ("key", "ascending")])
+    held, asked = residents["string"].to_numpy(), visits["string"].to_numpy()
+
+    def under(depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lowest, highest = _span(asked, depths)
+        return held.searchsorted(lowest), held.searchsorted(highest, "right")
+
+    if "bar" in visits.column_names:
+        (low, high), bars = under(visits["depth"].to_numpy()), visits["bar"].to_numpy()
+    else:
+        depths, bars = np.zeros_like(asked), np.full(len(asked), -np.inf)
+        for power in reversed(range(HASH_BITS.bit_length())):
+            low, high = under(depths + 2**power)
+            depths += 2**power * (high - low > DESCENT_CANDIDATES * k)
+        # The descent only sets the bar, so the strings beside the query's own are enough for it.
+        (low, high), place = under(depths), held.searchsorted(asked)
+        reach = max(NARROW_PREFIX // 2, DESCENT_CANDIDATES * k)
+        low, high = np.maximum(low, place - reach), np.minimum(high, place + reach)
+
+    keys, vectors = residents["key"].to_numpy(), to_matrix(residents["vector"])
+    query_ids, asking = visits["key"].to_numpy(), to_matrix(visits["vector"])
+    is_wide, found = high - low > NARROW_PREFIX, [FOUND.empty_table()]
+    if is_wide.any():
+        index = RangeIndex(keys, vectors, settings.range_recall, settings.seed + 1)
+        best, scores = zip(*index.search(query_ids[is_wide], asking[is_wide], k, bars[is_wide]))
+        asked_by = np.repeat(query_ids[is_wide], list(map(len, best)))
+        found.append(pa.table([asked_by, *map(np.concatenate, (best, scores))], schema=FOUND))
+
+    order = np.lexsort((high, low))
+    order = order[~is_wide[order]]
+    for start, end in pairwise(run_offsets(low[order], high[order])):
+        own = slice(low[order[start]], high[order[start]])
+        for who in np.split(order[start:end], range(QUERIES_AT_ONCE, end - start, QUERIES_AT_ONCE)):
+            found.append(_top(query_ids[who], asking[who], keys[own], vectors[own], k))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _top(query_ids, asking, keys, vectors, k: int) -> pa.Table:
+    """Each query's ``k`` best among the vectors under one prefix."""
+    query, found = np.nonzero(query_ids[:, None] != keys)
+    # Unlike a matrix product, this gives equal vectors exactly equal scores.
+    scores = np.einsum("ij,kj->ik", asking, vectors)[query, found]
+    query, best, scores = top_per_query(query, keys[found], scores, k)
+    return pa.table([query_ids[query], best, scores], schema=FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """A candidate that several trees found counts once."""
+    by_query = found.repartition("query_id")
+    distinct = by_query.groupBy("query_id", "key").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
+    return distinct.select("query_id", rank.alias("rank"), "key", "score").where(F.col("rank") <= k)
