@@ -14,10 +14,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import by_id, documents, mixed_texts, table
 from tests.support import physical_plan
-from txnrisk.functions.shared import Shared
 from txnrisk.llm.bpe import decode_documents, encode_documents, id_array
 from txnrisk.llm.huffman import HuffmanCode, code_lengths
-from txnrisk.llm.token_counts import _frequent_words, count_tokens
+from txnrisk.llm.token_counts import _frequent_lengths, count_tokens
 from txnrisk.llm.token_files import read_token_files, write_token_files
 from txnrisk.llm.tokenizer import BYTE_BPE, WORD_BPE, WordTokenizer, ids_by_position, tokenizer_file
 from txnrisk.llm.word_table import WordTable
@@ -136,13 +135,12 @@ def test_token_counts_are_exact_whatever_the_table_holds(spark, path, library, t
     assert [row["n_bytes"] for row in found] == [len((text or "").encode()) for text in texts]
 
 
-def test_frequent_words_are_found_however_late_in_a_partition(spark):
-    rare = " ".join(map("".join, product("abcdefgh", repeat=3)))
-    texts = [" early" * 100_000 + " " + rare] * 16 + [" late" * 100_000 + " " + rare] * 20
-    tokenizer = Shared(spark, WordTokenizer(tokenizer_file(BYTE_BPE)))
-    one_partition = table(spark, 1, text=texts).localCheckpoint()
-    frequent = _frequent_words(one_partition, "text", tokenizer, 2)
-    assert frequent.to_pylist() == [b" late", b" early"]
+def test_the_table_holds_known_and_vocabulary_words_and_needs_no_pass_over_the_corpus(spark):
+    path, words = tokenizer_file(BYTE_BPE), [" tanerokusa", " the", " people"]
+    lengths = _frequent_lengths(WordTokenizer(path), words[:1], 2_000)
+    expected = [len(Tokenizer.from_file(path).encode(word).ids) for word in words]
+    assert lengths.look_up(pa.array([*words, " vimide"])).tolist() == [*expected, -1]
+    count_tokens(spark.range(1).selectExpr("string(raise_error('read')) AS text"), path)
 
 
 def test_token_counts_of_an_empty_table(spark):

@@ -3,44 +3,42 @@
 The first tier is a broadcast hash table with the lengths of frequent pre-tokens. What it misses is
 encoded through a cache that each worker keeps. The tiers decide the speed and never the counts.
 
-The frequent pre-tokens are found in all documents. Each task keeps a bounded Misra-Gries summary of
-its whole partition, and only those summaries are shuffled.
+A BPE vocabulary is itself a list of frequent pre-tokens and their parts, most frequent first. The
+table is built from that, so the corpus is read once and nothing is shuffled at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.functions.shared import Shared
 from txnrisk.llm.arrays import raw_bytes, row_sums
-from txnrisk.llm.texts import rebatched, with_text_measures
+from txnrisk.llm.texts import with_text_measures
 from txnrisk.llm.tokenizer import TOKEN_ID, WordTokenizer
 from txnrisk.llm.word_table import WordTable, fits_key
 
-TABLE_WORDS = 130_000
-
-# A task keeps this many counters for each word of the table, and adds this much text at a time.
-COUNTERS_PER_WORD = 2
-STEP_BYTES = 8 * 2**20
+TABLE_WORDS = 65_000
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str, text: str = "text", table_words: int = TABLE_WORDS
+    documents: DataFrame,
+    tokenizer_path: str,
+    text: str = "text",
+    table_words: int = TABLE_WORDS,
+    frequent_words: Iterable[str] = (),
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing columns of those names.
 
-    A null or empty text has 0 of both, and no text is too long. The result has exactly the input's
-    rows, repeated ones too, and is empty for an empty table.
+    The table holds at most ``table_words``, beginning with any ``frequent_words`` that the corpus
+    is known to have. A null or empty text has 0 bytes and tokens, and no text is too long. The
+    result has exactly the input's rows, repeated ones too, and is empty for an empty table.
     """
     spark, tokenizer = documents.sparkSession, WordTokenizer(tokenizer_path)
     worker_tokenizer = Shared(spark, tokenizer)
-    frequent = _frequent_words(documents, text, worker_tokenizer, table_words)
-    frequent_lengths = WordTable(len(frequent))
-    frequent_lengths.add(frequent, _id_counts(tokenizer.encode(frequent)))
-    table = Shared(spark, frequent_lengths)
+    table = Shared(spark, _frequent_lengths(tokenizer, frequent_words, table_words))
 
     def count(texts: pa.Array) -> dict:
         words, offsets = worker_tokenizer.value.split(texts)
@@ -57,35 +55,13 @@ def count_tokens(
     return with_text_measures(documents, count, "n_bytes bigint, n_tokens bigint", text)
 
 
-def _frequent_words(
-    documents: DataFrame, text: str, tokenizer: Shared[WordTokenizer], limit: int
-) -> pa.Array:
-    """At most ``limit`` short words that repeat in the documents, the most frequent ones."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pa.schema({"word": pa.binary(), "n": pa.int64()}).empty_table()
-        for rows in rebatched(batches, "text", STEP_BYTES):
-            words, n = tokenizer.value.split(rows["text"])[0].value_counts().flatten()
-            counts = pa.table({"word": words.cast(pa.binary()), "n": n}).filter(fits_key(words))
-            summary = _heavy_hitters(pa.concat_tables([summary, counts]), COUNTERS_PER_WORD * limit)
-        yield from summary.to_batches()
-
-    texts = documents.select(F.col(text).cast("string").alias("text"))
-    summaries = texts.mapInArrow(summarise, "word binary, n bigint")
-    repeated = summaries.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
-    return repeated.orderBy(F.desc("n"), "word").limit(limit).toArrow()["word"].combine_chunks()
-
-
-def _heavy_hitters(counts: pa.Table, counters: int) -> pa.Table:
-    """The sums by word, all lowered by as much as it takes to leave at most ``counters`` words.
-
-    However often this is repeated, a word loses less than one in ``counters`` of all words counted.
-    """
-    sums = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
-    n = sums["n_sum"].to_numpy()
-    if len(n) > counters:
-        n = n - np.partition(n, -counters - 1)[-counters - 1]
-    return pa.table({"word": sums["word"], "n": n}).filter(n > 0)
+def _frequent_lengths(tokenizer: WordTokenizer, known: Iterable[str], limit: int) -> WordTable:
+    texts = pa.array([*islice(known, limit), *tokenizer.token_texts()], pa.string())
+    words = tokenizer.split(texts)[0].unique()
+    words = words.filter(fits_key(words))[:limit]
+    lengths = WordTable(len(words))
+    lengths.add(words, _id_counts(tokenizer.encode(words)))
+    return lengths
 
 
 def _id_counts(ids: pa.Array) -> np.ndarray:

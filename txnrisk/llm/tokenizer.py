@@ -79,6 +79,11 @@ class WordTokenizer:
     def vocabulary(self) -> dict[str, int]:
         return self._library.get_vocab()
 
+    def token_texts(self) -> list[str]:
+        """What each token stands for, in the order of the ids."""
+        ids = range(self._library.get_vocab_size())
+        return [self._library.decode([token_id], skip_special_tokens=False) for token_id in ids]
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts as UTF-8 bytes, and the offsets of each text's words."""
         data, offsets = raw_bytes(texts)
