@@ -100,7 +100,7 @@ def test_on_clustered_vectors_a_query_visits_as_few_ranges_at_16_times_the_size(
         centres = np.repeat(draw.standard_normal((size // 40, 32)), 40, 0)
         vectors = centres + draw.normal(0, 0.2, centres.shape)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        visited.append(search_and_count_visits(spark, monkeypatch, vectors, range_rows=500))
+        visited.append(search_and_count_visits(spark, monkeypatch, vectors, range_rows=160))
     assert visited[1] < 1.1 * visited[0] < 20
 
 

@@ -54,6 +54,10 @@ BANDS = 12
 NARROW_PREFIX = 256
 QUERIES_AT_ONCE = 64
 
+# A tree is the strings at which its ranges after the first begin, and the first *cell* of each
+# range. A cell is a range or one of its shares, and is what a task searches.
+Tree = tuple[np.ndarray, np.ndarray]
+
 FOUND = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "score": pa.float64()})
 _HASHED = "key bigint, vector array<double>, norm double, strings array<bigint>"
 
@@ -74,16 +78,12 @@ class ForestSettings:
 
 
 class Forest(NamedTuple):
-    """The trees of one width and band of norms.
-
-    A tree is the strings at which its ranges after the first begin, and the first *cell* of each
-    range. A cell is a range or one of its shares, and is what a task searches.
-    """
+    """The trees of one width and band of norms."""
 
     width: int
     shortest: float
     longest: float
-    trees: list[tuple[np.ndarray, np.ndarray]]
+    trees: list[Tree]
 
 
 def nearest_neighbours(
@@ -105,7 +105,7 @@ def nearest_neighbours(
     """
     # Of many copies of a vector, only the lowest keys can be found. Spark applies this rank filter
     # before the shuffle too, so the copies never meet in one task.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("key"))
     candidates = _usable(candidates, key, vector).withColumn("copy_no", copy_no)
     candidates = candidates.where(F.col("copy_no") <= k + 1).drop("copy_no")
     candidates = materialize(_hashed(candidates, settings))
@@ -119,8 +119,8 @@ def nearest_neighbours(
         visits = _visits(asking, shared, settings.routing_recall, cell_count)
         return _search_cells(residents, visits, k, settings)
 
-    if cell_count <= 1:
-        # There is no choice of ranges for a descent to narrow.
+    if cell_count <= settings.trees:
+        # A descent alone would visit as many ranges as there are.
         found = search(queries.withColumn("bar", F.lit(-math.inf)))
     else:
         queries = materialize(queries)
@@ -184,8 +184,8 @@ def _plant(candidates: DataFrame, settings: ForestSettings) -> tuple[list[Forest
             shares = np.maximum(1, sizes / share // settings.range_rows).astype(np.int64)
             forests[-1].trees.append((starts, cells + offsets_of(shares)))
             cells += int(shares.sum())
-            if not len(starts):
-                # All trees of a single range would hold the same vectors.
+            if len(forests[-1].trees) == 1 and shares.sum() <= settings.trees:
+                # One range in each tree would be no less than this whole tree.
                 break
     return forests, cells
 
@@ -231,16 +231,20 @@ def _visits(
             norms = forest.shortest, forest.longest
             depths = sure_depths(projections, *norms, len(forest.trees), recall)
         depths[asking["vector"].value_lengths().to_numpy() != forest.width] = -1
-        for tree, (starts, first_cells) in enumerate(forest.trees):
-            # At the root all trees hold the same vectors, so one of them is enough.
-            who = np.flatnonzero(depths >= min(tree, 1))
-            strings = to_matrix(asking["strings"])[who, tree]
-            low, high = (starts.searchsorted(end, "right") for end in _span(strings, depths[who]))
-            counts = first_cells[high + 1] - first_cells[low]
+        all_strings = to_matrix(asking["strings"])
+        if ascends:
+            # One whole tree may be less to visit than short prefixes in all of them.
+            per_tree = zip(forest.trees, all_strings.T)
+            reached = sum(_reach(tree, own, depths.clip(0))[1] for tree, own in per_tree)
+            depths[(reached > np.ptp(forest.trees[0][1])) & (depths > 0)] = 0
+        for number, tree in enumerate(forest.trees):
+            who = np.flatnonzero(depths >= min(number, 1))
+            strings = all_strings[who, number]
+            first_cells, counts = _reach(tree, strings, depths[who])
             visits = asking.drop_columns("strings").take(np.repeat(who, counts))
             visits = visits.append_column("string", pa.array(np.repeat(strings, counts)))
             visits = visits.append_column("depth", pa.array(np.repeat(depths[who], counts)))
-            yield visits.append_column("cell", pa.array(ranges(first_cells[low], counts)))
+            yield visits.append_column("cell", pa.array(ranges(first_cells, counts)))
 
     def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, 2**18 // (cell_count + 1)) if ascends else 2**13
@@ -253,6 +257,13 @@ def _visits(
     return queries.mapInArrow(route_batches, f"{kept}, string bigint, depth bigint, cell bigint")
 
 
+def _reach(tree: Tree, strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first cell that each prefix reaches, and how many in a row."""
+    starts, first_cells = tree
+    low, high = (starts.searchsorted(end, "right") for end in _span(strings, depths))
+    return first_cells[low], first_cells[high + 1] - first_cells[low]
+
+
 def _span(strings: np.ndarray, depths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and the highest string under each prefix."""
     open_bits = np.int64(2**HASH_BITS - 1) >> depths
