@@ -24,7 +24,7 @@ from txnrisk.models.selection import random_trials, trial_results
 from txnrisk.models.spark_ml import SparkLearner
 from txnrisk.models.store import load_linear_model, load_model, save_model
 from txnrisk.operators.own_metrics import Metric
-from txnrisk.plans import own_models, streams_sql
+from txnrisk.plans import own_models, streams_sql, study
 from txnrisk.plans.evaluation import money_metrics
 from txnrisk.plans.training import UNBALANCED
 from txnrisk.sources.formats import small_table
@@ -119,6 +119,7 @@ def test_any_kind_of_model_replaces_an_earlier_save_and_scores_the_same(
         reloaded = load_model(spark, tmp_path)
         assert reloaded.features == model.features
         assert_same_rows(reloaded.score(rows), model.score(rows), tolerance=0)
+    assert sum(reloaded.importances) == pytest.approx(1)
 
     (tmp_path / "spark_ml" / "notes.txt").write_text("precious")
     with pytest.raises(FileExistsError):
@@ -137,3 +138,13 @@ def test_a_reloaded_forest_answers_requests_as_the_original_would(spark, sample_
     scored = both.dropna(subset="score")
     assert ((scored.decision == "reject") == (scored.score > 0.5)).all()
     assert pairwise_auc(scored.assign(is_fraud=scored.decision_linear == "reject")) > 0.75
+
+
+def test_a_classifier_of_ones_own_goes_through_the_whole_study(spark, odd_dir, tmp_path):
+    tree = DecisionTreeClassifier(maxDepth=2)
+    own = {"stump": SparkLearner(tree, [{tree.maxDepth: 1}])}
+    settings = {"classifiers": (), "own_classifiers": own, "balancing": "undersample", "folds": 2}
+    assert study.run_fraud_study(spark, odd_dir, tmp_path, **settings).count() == 100
+    assert read_output(spark, tmp_path, "leaderboard").first().model_name == "stump"
+    assert read_output(spark, tmp_path, "tuning_trials").count() == 2
+    assert read_output(spark, tmp_path, "attribution_summary").count() == len(MODEL_FEATURES)

@@ -4,7 +4,7 @@
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from txnrisk.jobs.modelling import (
     write_model,
 )
 from txnrisk.models import diagnostics, explain
-from txnrisk.models.classifiers import all_classifiers, classifier, fit_model
+from txnrisk.models.classifiers import Classifier, all_classifiers, classifier, fit_model
 from txnrisk.models.fitted import LinearModel, TreeModel
 from txnrisk.models.selection import FOLDS, MODEL, CrossValidation
 from txnrisk.models.training import Recipe
@@ -96,14 +96,16 @@ def model_leaderboard(
     output_dir: str | None = None,
     folds: int = FOLDS,
     rounds: int | None = TRIAL_ROUNDS,
+    own_classifiers: Mapping[str, Classifier] | None = None,
 ) -> DataFrame:
-    """The four classifiers cross-validated on the same folds and ranked by accuracy."""
+    """The four classifiers, and any of your own, ranked by accuracy on the same folds."""
     population = MODEL_INPUTS.read(spark, data_dir)
+    candidates = {**all_classifiers(rounds), **(own_classifiers or {})}
     with (
         JobOutput(spark, "leaderboard", output_dir) as output,
         CrossValidation(population, BALANCED_ZERO_FILLED, folds) as validation,
     ):
-        return write_leaderboard(validation, all_classifiers(rounds), output)
+        return write_leaderboard(validation, candidates, output)
 
 
 def tune_model(
