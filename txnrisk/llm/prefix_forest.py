@@ -53,6 +53,7 @@ BANDS = 12
 # A prefix with up to this many vectors is scored whole, for many queries at once.
 NARROW_PREFIX = 256
 QUERIES_AT_ONCE = 64
+ROWS_PER_TASK = 16_384
 
 # A tree is the strings at which its ranges after the first begin, and the first *cell* of each
 # range. A cell is a range or one of its shares, and is what a task searches.
@@ -280,7 +281,8 @@ def _search_cells(
     held = residents.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
     asking = visits.withColumn("block", F.pmod(F.xxhash64("key"), blocks) + 1)
     # A search is far more work than its bytes suggest, so Spark must not merge the tasks.
-    tasks, group = sum(loads.values()) or 1, ["cell", "block"]
+    cores, group = residents.sparkSession.sparkContext.defaultParallelism, ["cell", "block"]
+    tasks = max(2 * cores, sum(loads.values()) * settings.range_rows // ROWS_PER_TASK)
     held, asking = (rows.repartition(tasks, *group).groupBy(group) for rows in (held, asking))
     return held.cogroup(asking).applyInArrow(
         lambda own, asked: _search_cell(own, asked, k, settings), from_arrow_schema(FOUND)
