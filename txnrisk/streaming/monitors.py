@@ -82,15 +82,12 @@ def start_daily_decisions(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("score_day", "model_hash").parquet(join(folder, DAYS))
 
-    writer = _daily_totals(scores, cut, fraud_limit).writeStream.outputMode("update")
-    return start(scores.sparkSession, writer.foreachBatch(upsert), folder, interval)
+    days = scores.withColumn("score_day", utc_day("scored_at"))
+    totals = decision_totals(days, ["model_name", "score_day"], cut, fraud_limit)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return start(scores.sparkSession, writer, folder, interval)
 
 
 def read_daily_decisions(spark: SparkSession, folder: str) -> DataFrame:
     days = spark.read.schema(f"{DAY_SCHEMA}, model_hash bigint").parquet(join(folder, DAYS))
     return days.select(*StructType.fromDDL(DAY_SCHEMA).names)
-
-
-def _daily_totals(scores: DataFrame, cut: float, fraud_limit: float) -> DataFrame:
-    days = scores.withColumn("score_day", utc_day("scored_at"))
-    return decision_totals(days, ["model_name", "score_day"], cut, fraud_limit)
