@@ -1,4 +1,5 @@
 import json
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def test_the_leaderboard_follows_from_the_saved_scores(spark, sample_dir, tmp_pa
         assert list(found) == pytest.approx(expected)
 
 
+def test_the_leaderboard_defaults_to_the_presets_own_rounds(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training, "CrossValidation", lambda rows, recipe, folds: nullcontext(folds))
+    monkeypatch.setattr(training, "write_leaderboard", lambda *arguments: arguments[:2])
+    assert training.model_leaderboard(spark, odd_dir) == (10, CLASSIFIERS)
+
+
 def test_tuning_chooses_the_most_precise_of_eleven_different_trials(spark, odd_dir, tmp_path):
     trials = training.tune_model(spark, odd_dir, tmp_path, folds=3).toPandas()
     trials = trials.set_index("trial_no").sort_index()
