@@ -178,12 +178,32 @@ def test_a_batch_touches_only_its_own_state_and_a_busy_card_is_sliced(
     assert state.numRowsUpdated <= 2 * 3 < state.numRowsTotal
     assert len(pq.read_table(tmp_path / "results/batch_no=2")) == 3
 
-    with pytest.raises(StreamingQueryException, match="arrived after"):
-        deliver(spark, rows[:20], tmp_path)
+    deliver(spark, rows[:20], tmp_path)
+    assert card_features.read_set_aside(spark, tmp_path).isEmpty()
     features = card_features.read_results(spark, tmp_path).select("txn_id", *HISTORY_FEATURES)
     assert_same_rows(features, run_sql(streams_sql.FEATURES_ON_ARRIVAL, odd_dir))
 
 
+def test_redelivered_rows_add_nothing_and_late_ones_are_set_aside(spark, odd_dir, tmp_path):
+    rows = pq.read_table(TRANSACTIONS.path(odd_dir)).sort_by("txn_id")
+    paid = rows.drop_null()[:2]
+    unusable = paid.set_column(0, "txn_id", pa.array([-5, None], pa.int64()))
+    state_keys = card_features.size_state(spark, tmp_path, expected_rows=len(rows))
+
+    deliver(spark, pa.concat_tables([rows[:150], rows[100:150]]), tmp_path)
+    (state,) = deliver(spark, rows[:150], tmp_path).stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (0, state_keys)
+    deliver(spark, pa.concat_tables([rows[120:300], unusable, rows[250:300]]), tmp_path)
+    as_if_stopped_before(tmp_path / "_checkpoint/commits/2")
+    assert card_features.size_state(spark, tmp_path, expected_rows=10**9) == state_keys
+    deliver(spark, rows[299:], tmp_path)
+
+    features = card_features.read_results(spark, tmp_path).select("txn_id", *HISTORY_FEATURES)
+    assert_same_rows(features, run_sql(streams_sql.FEATURES_ON_ARRIVAL, odd_dir))
+    expected = unusable.append_column("set_aside_as", pa.array(["late", "no_key"]))
+    assert_same_rows(card_features.read_set_aside(spark, tmp_path), expected)
+
+
 @pytest.mark.parametrize("spread", [0, 50])
 def test_a_busy_card_reaches_its_state_as_a_few_summaries_in_any_order(spread):
     draw = np.random.default_rng(4)

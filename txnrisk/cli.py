@@ -27,7 +27,7 @@ from txnrisk.session import get_session
 from txnrisk.sources.formats import load_table, save_table
 from txnrisk.sources.outputs import JobOutput
 from txnrisk.sources.tables import SCORE_REQUESTS, TRANSACTIONS
-from txnrisk.streaming.card_features import backfill, read_inbox, start_decisions
+from txnrisk.streaming.card_features import backfill, read_inbox, size_state, start_decisions
 from txnrisk.streaming.runner import read_stream
 from txnrisk.streaming.scoring import read_answers, start_scoring
 
@@ -102,6 +102,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     encoding = load_woe(spark, args.encoding, DEFAULT_COLUMNS.merchant) if args.encoding else None
     model = load_model(spark, args.model)
     start = partial(start_decisions, encoding=encoding, model=model, cut=args.cut)
+    size_state(spark, args.output_dir, args.expected_rows)
     decisions = backfill(stored, args.output_dir, start)
     if args.interval:
         arriving = read_inbox(spark, args.output_dir, stored.schema)
@@ -163,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     _with_model_options(add(serve), streaming=True)
     options = _with_model_options(add(live), streaming=True)
     options.add_argument("--encoding", help="saved merchant encoding, unless the model has one")
+    options.add_argument("--expected-rows", type=int, help="all it will ever see; speeds it up")
 
     options = add(run, paths=())
     options.add_argument("job", type=_ready_made_job)

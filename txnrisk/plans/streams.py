@@ -3,9 +3,11 @@
 Calling one again with the same ``output_dir`` resumes from its checkpoint.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import DEFAULT_COLUMNS, HISTORY_FEATURES
 from txnrisk.jobs.feature_sets import ENCODING
@@ -35,8 +37,7 @@ def stream_card_features(
 ) -> DataFrame:
     """The history features of each transaction as they stood when it arrived."""
     folder = output_dir or new_folder(spark, "live_features")
-    transactions = TRANSACTIONS.read(spark, data_dir)
-    featured = card_features.backfill(transactions, folder, card_features.start_card_features)
+    featured = _replay(spark, data_dir, folder, card_features.start_card_features)
     return featured.select("txn_id", *HISTORY_FEATURES)
 
 
@@ -50,7 +51,7 @@ def stream_raw_decisions(
         encoding=_encoding_fitted_once(spark, data_dir, join(folder, "encoding")),
         model=load_linear_model(spark, data_dir),
     )
-    return card_features.backfill(TRANSACTIONS.read(spark, data_dir), folder, start)
+    return _replay(spark, data_dir, folder, start)
 
 
 def stream_woe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,6 +71,18 @@ def stream_daily_decisions(
     return monitors.read_daily_decisions(spark, folder)
 
 
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    start: Callable[[DataFrame, str], StreamingQuery],
+) -> DataFrame:
+    """Run all stored transactions through a card stream whose state is sized for them."""
+    transactions = TRANSACTIONS.read(spark, data_dir)
+    card_features.size_state(spark, folder, transactions.count())
+    return card_features.backfill(transactions, folder, start)
+
+
 def _encoding_fitted_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The saved encoding, so that a resumed stream decides as it began. The first start fits it."""
     if not is_finished(spark, folder):

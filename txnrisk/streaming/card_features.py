@@ -1,9 +1,9 @@
 """History features and decisions on a stream of raw transactions.
 
-Each micro-batch must hold higher keys than all before it. The stream's keyed state supplies what
-the batch's cards did earlier, and the batch then goes through the same operators as a table does.
-That spreads a very busy card over many tasks, and leaves one definition of the features for
-training and serving.
+Keys rise from one micro-batch to the next; ``deliveries`` says what becomes of rows whose keys do
+not. The stream's keyed state supplies what the batch's cards did earlier, and the batch then goes
+through the same operators as a table does. That spreads a very busy card over many tasks, and
+leaves one definition of the features for training and serving.
 """
 
 from collections.abc import Callable
@@ -21,16 +21,22 @@ from txnrisk.operators.features import history_features
 from txnrisk.operators.splits import ordered_batches
 from txnrisk.operators.woe import woe_encoder
 from txnrisk.sources.batches import finished_batches, has_batch, read_batches, write_batch
-from txnrisk.sources.files import join
+from txnrisk.sources.files import Location, join
 from txnrisk.sources.formats import require_columns
 from txnrisk.sources.workspace import materialize, scratch_scope
 from txnrisk.streaming.card_state import earlier_summaries
+from txnrisk.streaming.deliveries import EarlierResults, with_reason
 from txnrisk.streaming.runner import read_stream, start
 
 INBOX = "inbox"
 RESULTS = "results"
+SET_ASIDE = "set_aside"
+STATE_KEYS = "_state_keys.txt"
 BACKFILL_BATCHES = 3
 
+# A state key then holds at most twice as many summaries, of about 200 bytes each.
+PAYMENTS_PER_STATE_KEY = 256
+
 
 def start_card_features(
     transactions: DataFrame,
@@ -81,6 +87,26 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, join(folder, RESULTS))
 
 
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that got no result and entered no history, ``set_aside_as`` 'late' or 'no_key'."""
+    return read_batches(spark, join(folder, SET_ASIDE))
+
+
+def size_state(spark: SparkSession, folder: str, expected_rows: int | None = None) -> int:
+    """The number of state keys of the stream in ``folder``, which the first call fixes for good.
+
+    Call it before the first start with the number of transactions that the stream will ever see.
+    Summaries then share state keys, which makes large batches several times faster. Too low a
+    number costs time and memory in proportion, and changes no result. A stream that starts without
+    one gives every summary its own key, and so can grow without limit.
+    """
+    saved = Location(spark, join(folder, STATE_KEYS))
+    if not (saved.exists() and saved.read_text()):
+        keys = 2**62 if expected_rows is None else 1 + expected_rows // PAYMENTS_PER_STATE_KEY
+        saved.write_text(str(keys))
+    return int(saved.read_text())
+
+
 def backfill(
     transactions: DataFrame,
     folder: str,
@@ -122,12 +148,19 @@ def _start_with_histories(
     def store(rows_and_summaries: DataFrame, number: int) -> None:
         if has_batch(spark, results, number + 1):
             raise RuntimeError(f"The checkpoint in {str(folder)!r} is older than the results")
+        stored = EarlierResults(spark, results, number, columns.key)
         with scratch_scope():
             # Stored, because every further read would take the batch through the state again.
-            both = materialize(rows_and_summaries)
-            batch = both.where("_earlier IS NULL").drop("_earlier")
+            with stored.known_to_tasks():
+                both = materialize(rows_and_summaries)
+            batch, size, unusable = stored.sort_out(both.where("_earlier IS NULL").drop("_earlier"))
+            # The first batch gives that table its columns.
+            if unusable is not None or number == 0:
+                unusable = batch.limit(0) if unusable is None else unusable
+                write_batch(with_reason(unusable, columns.key), join(folder, SET_ASIDE), number)
+
             earlier = both.where("_earlier IS NOT NULL").select("_earlier.*")
-            history = CardHistory.of(batch, columns)
+            history = CardHistory.of(batch, columns, row_count=size)
             history = history.continuing(
                 materialize(history.summaries()),
                 at_merchants=earlier.where("_merchant IS NOT NULL"),
@@ -135,6 +168,7 @@ def _start_with_histories(
             )
             write_batch(results_of(history, batch), results, number)
 
-    summaries = earlier_summaries(transactions, columns).select(F.struct("*").alias("_earlier"))
+    summaries = earlier_summaries(transactions, columns, size_state(spark, folder))
+    summaries = summaries.select(F.struct("*").alias("_earlier"))
     stream = transactions.unionByName(summaries, allowMissingColumns=True)
     return start(spark, stream.writeStream.foreachBatch(store), folder, interval)

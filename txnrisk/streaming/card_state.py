@@ -3,11 +3,13 @@
 The state has one small summary per card, and one per card and merchant. It never holds a payment
 row, and no payment row is sent to it either: each task first condenses its rows to summaries. So a
 card with a third of all payments weighs on its state's task no more than a few rows per input task.
+
+Spark takes milliseconds to hand a state key to Python, and merging a summary takes microseconds. So
+summaries are hashed to state keys, and several may share one. A busy card's merchants hash apart.
 """
 
 import json
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,11 +26,15 @@ from txnrisk.operators.card_history import (
     OWN_AMOUNT,
     as_summaries,
 )
+from txnrisk.streaming.deliveries import first_deliveries, row_hash
 
 SUMMARY_SCHEMA = """
     payments bigint, first_key bigint, last_key bigint, last_payment string,
     amounts bigint, mean double, squares double"""
 
+# A card's rows go to the tasks in ranges of 2 ** this many keys, which brings copies together.
+KEY_RANGE_BITS = 14
+
 
 class Summary(NamedTuple):
     """Any set of a card's payments. ``last_payment`` is JSON that only Spark reads and writes."""
@@ -62,29 +68,38 @@ class Summary(NamedTuple):
         return amounts, self.mean + shift, self.squares + other.squares + gap * shift * self.amounts
 
 
-def earlier_summaries(transactions: DataFrame, columns: TransactionColumns) -> DataFrame:
+def earlier_summaries(
+    transactions: DataFrame, columns: TransactionColumns, state_keys: int
+) -> DataFrame:
     """A stream that gives, with each batch of ``transactions``, what its cards did before it.
 
     There is one summary for each known card of the batch, with a null ``_merchant``, and one for
-    each of its merchants that the card has paid before. A batch must hold higher keys than all
-    earlier ones; a card's payment that does not is refused with an error.
+    each of its merchants that the card has paid before. Only rows that are new, as ``deliveries``
+    defines it, count. The result is the same for any number of ``state_keys``, but a stream must
+    resume with the number that it began with.
     """
-    rows = as_summaries(transactions, columns).where("_card IS NOT NULL")
+    rows = (
+        as_summaries(transactions.withColumn("_row_hash", row_hash(transactions)), columns)
+        .where("_card IS NOT NULL AND _key IS NOT NULL")
+        .repartition("_card", F.shiftright(F.col("_key").cast("long"), KEY_RANGE_BITS))
+    )
     of_card, of_visit = (F.to_json(F.struct(*names)) for names in (CARD, CARD_AND_MERCHANT))
-    groups = F.array_compact(F.array(of_card, F.when(F.col("_merchant").isNotNull(), of_visit)))
     payments = rows.select(
         F.col("_key").cast("long").alias("key"),
+        F.col("_row_hash").alias("row_hash"),
         F.to_json(F.struct(*LAST_PAYMENT)).alias("payment"),
         F.col(OWN_AMOUNT).alias("amount"),
-        groups.alias("group"),
-    ).withColumn("group", F.explode_outer("group"))
+        of_card.alias("card"),
+        F.when(F.col("_merchant").isNotNull(), of_visit).alias("visit"),
+    )
     before = (
-        payments.mapInArrow(_summarise, "group string, summary string")
-        .groupBy("group")
+        payments.mapInArrow(_condense, "group string, summary string")
+        .withColumn("state_key", F.pmod(F.xxhash64("group"), state_keys))
+        .groupBy("state_key")
         .applyInPandasWithState(
             _advance,
             "group string, summary string",
-            SUMMARY_SCHEMA,
+            "summaries string",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -102,6 +117,15 @@ def earlier_summaries(transactions: DataFrame, columns: TransactionColumns) -> D
     )
 
 
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summarise a task's new payments twice: by card, and by card and merchant."""
+    return _summarise(
+        batch.append_column("group", batch[group]).filter(batch[group].is_valid())
+        for batch in first_deliveries(batches)
+        for group in ("card", "visit")
+    )
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One summary, as JSON, for each group in each Arrow batch of payments."""
     measures = [("key", "count"), ("key", "min"), ("key", "max"), ("payment", "last")]
@@ -119,16 +143,22 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _advance(
-    key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    _: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge a batch's summaries of one group into its state, and give the state as it was."""
-    parts = (Summary(*json.loads(text)) for frame in frames for text in frame["summary"])
-    arrived = reduce(Summary.merged, parts)
-    if not state.exists:
-        state.update(arrived)
-        return
-    before = Summary(*state.get)
-    if arrived.first_key <= before.last_key:
-        raise ValueError(f"Key {arrived.first_key} arrived after {before.last_key} of its card")
-    state.update(before.merged(arrived))
-    yield pd.DataFrame([[key[0], json.dumps(before._asdict())]], columns=["group", "summary"])
+    """Merge a batch's summaries into those of one state key, and give the latter as they were."""
+    arrived: dict[str, Summary] = {}
+    for frame in frames:
+        for group, text in zip(frame["group"], frame["summary"]):
+            part = Summary(*json.loads(text))
+            arrived[group] = arrived[group].merged(part) if group in arrived else part
+
+    held = json.loads(state.get[0]) if state.exists else {}
+    known = {group: Summary(*held[group]) for group in arrived if group in held}
+    for group, before in known.items():
+        if arrived[group].first_key <= before.last_key:
+            raise RuntimeError(f"The state has key {before.last_key}, but the results do not")
+        arrived[group] = before.merged(arrived[group])
+    state.update((json.dumps(held | arrived),))
+    if known:
+        summaries = [json.dumps(before._asdict()) for before in known.values()]
+        yield pd.DataFrame({"group": list(known), "summary": summaries})
