@@ -88,6 +88,19 @@ def test_edited_notices_are_found_across_diagonals_at_their_edit_distance(spark,
         assert found["similarity"] == pytest.approx(1 - word_edits(span, original) / len(original))
 
 
+def test_a_repeated_phrase_of_a_notice_neither_hides_nor_joins_its_copies(spark):
+    texts, expected = [], []
+    for label, notice in NOTICES.items():
+        words = words_of(notice)
+        for phrase in (words[:4], words[-4:], words[:3] + words[-3:]):
+            echo = phrase * 500
+            texts.append(" ".join(echo + words + echo + words + echo))
+            starts = (len(echo), 2 * len(echo) + len(words))
+            expected.append([(start, start + len(words), label, 1) for start in starts])
+    for spans, found in zip(expected, notices_in(spark, texts), strict=True):
+        assert [(x["start"], x["end"], x["label"], x["similarity"]) for x in found] == spans
+
+
 def test_votes_alone_are_not_enough(spark):
     words = words_of(NOTICES["mit"])
     pieces = [" ".join(words[start : start + 6]) for start in range(0, len(words), 6)]

@@ -6,6 +6,11 @@ all its votes on one diagonal, and each inserted or dropped word moves the rest
 neighbouring diagonals are merged into bands. A band with enough votes marks a span of the document,
 which is verified by its edit distance to the template, counted in words.
 
+A phrase that is repeated over and over votes for one diagonal after another, and would chain them
+into a band of any length. So a diagonal joins a band only if the votes around it come from enough
+different parts of the template, as those of every acceptable copy do. And as a copy uses each place
+of its template once, a band keeps one hit per place: that on the diagonal with the most votes.
+
 A hit takes the next few words along, so spans are verified without reading or shuffling the texts
 again. Only hits and one short row per document are shuffled.
 """
@@ -29,6 +34,9 @@ MIN_SIMILARITY = 0.8
 MAX_SHIFT = 8
 CONTEXT_WORDS = 24
 
+# A template is cut into at most this many parts, one for each bit of a mask.
+TEMPLATE_PARTS = 64
+
 _DOCUMENT = ["key", "text_hash", "n_words"]
 _TEMPLATE = ["template_no", "is_exact"]
 _ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -67,8 +75,10 @@ def scan_licenses(
         F.xxhash64(text).alias("text_hash"),
         F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0).alias("words"),
     )
-    places = _grams(known).selectExpr("gram", *_TEMPLATE, "position AS place").dropna()
-    bands = _merge_diagonals(_vote(words, places.hint(strategy)), max_shift)
+    # From here on, every step finds a document's rows together and needs no shuffle of its own.
+    diagonals = _vote(words, _places(known).hint(strategy)).repartition(*_DOCUMENT)
+    most_edits = max((_max_edits(template, min_similarity) for template in templates), default=0)
+    bands = _merge_diagonals(_without_stray_votes(diagonals, most_edits), max_shift)
     findings = _without_overlaps(_verify(bands, known.drop("is_exact").hint(strategy)))
     finding = F.when(F.col("is_found"), F.struct("start", "end", "label", "name", "similarity"))
     return (
@@ -83,19 +93,27 @@ def _template_table(
 ) -> DataFrame:
     """``letters`` spells a template with one character per word, for Spark's ``levenshtein``."""
     records = []
-    for number, (name, label, text, is_exact) in enumerate(templates):
-        words = re.findall(WORD, text.translate(_ASCII_LOWER))
+    for number, template in enumerate(templates):
+        (name, label, _, is_exact), words = template, _words_of(template)
         if len(words) < GRAM_WORDS:
             raise ValueError(f"The template {name!r} has fewer than {GRAM_WORDS} words")
         alphabet = {word: chr(0x10000 + place) for place, word in enumerate(words)}
         letters = "".join(map(alphabet.get, words))
-        max_edits = 0 if is_exact else int((1 - min_similarity) * len(words) + 1e-9)
+        max_edits = _max_edits(template, min_similarity)
         records.append((number, is_exact, name, label, words, letters, max_edits))
     schema = """template_no int, is_exact boolean, name string, label string, words array<string>,
         letters string, max_edits int"""
     return small_table(spark, records, schema)
 
 
+def _words_of(template: Template) -> list[str]:
+    return re.findall(WORD, template.text.translate(_ASCII_LOWER))
+
+
+def _max_edits(template: Template, min_similarity: float) -> int:
+    return 0 if template.is_exact else int((1 - min_similarity) * len(_words_of(template)) + 1e-9)
+
+
 def _grams(texts: DataFrame) -> DataFrame:
     """One row per ``position`` of the ``words`` with its ``gram``, after one at -1 without any."""
     run = ", ".join(f"get(words, position + {step})" for step in range(GRAM_WORDS))
@@ -104,6 +122,23 @@ def _grams(texts: DataFrame) -> DataFrame:
     return positions.withColumn("gram", F.expr(f"if(position < 0, NULL, xxhash64({run}))"))
 
 
+def _places(templates: DataFrame) -> DataFrame:
+    """Each gram's ``place`` and the bit of its ``part``, and the ``min_parts`` that a copy hits."""
+    grams = f"(size(words) - {GRAM_WORDS - 1})"
+    part_size = f"ceil({grams} / {TEMPLATE_PARTS})"
+    return (
+        _grams(templates)
+        .where("gram IS NOT NULL")
+        .selectExpr(
+            "gram",
+            *_TEMPLATE,
+            "position AS place",
+            f"shiftleft(1L, int(position div {part_size})) AS part",
+            f"ceil(({grams} - {GRAM_WORDS} * max_edits) / {part_size}) AS min_parts",
+        )
+    )
+
+
 def _vote(words: DataFrame, places: DataFrame) -> DataFrame:
     """The ``hits`` per document, template and ``diagonal``, and a row per document without any."""
     grams = _grams(words).selectExpr(
@@ -116,23 +151,34 @@ def _vote(words: DataFrame, places: DataFrame) -> DataFrame:
     )
     hits = grams.join(places, "gram", "left").where("position < 0 OR template_no IS NOT NULL")
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    return hits.groupBy(*_DOCUMENT, *_TEMPLATE, diagonal).agg(
-        F.collect_set(F.struct("position", "context")).alias("hits")
+    return hits.groupBy(*_DOCUMENT, *_TEMPLATE, "min_parts", diagonal).agg(
+        F.collect_set(F.struct("position", "context")).alias("hits"),
+        F.bit_or("part").alias("parts"),
     )
 
 
+def _without_stray_votes(diagonals: DataFrame, most_edits: int) -> DataFrame:
+    """No copy is lost, since its diagonals lie no further apart than it has edits."""
+    along = Window.partitionBy(*_DOCUMENT, "template_no").orderBy("diagonal")
+    nearby = F.bit_count(F.bit_or("parts").over(along.rangeBetween(-most_edits, most_edits)))
+    marked = diagonals.withColumn("nearby_parts", nearby)
+    return marked.where("template_no IS NULL OR nearby_parts >= min_parts")
+
+
 def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
     """The ``hits`` of each band in document order. An exact template's diagonals stay apart."""
     along = Window.partitionBy(*_DOCUMENT, "template_no").orderBy("diagonal")
     is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= max_shift
     opens_band = F.when(is_near & ~F.col("is_exact"), 0).otherwise(1)
-    # From here on, every step finds a document's rows together and needs no shuffle of its own.
+    band = [*_DOCUMENT, *_TEMPLATE, "band"]
     return (
-        diagonals.repartition(*_DOCUMENT)
-        .withColumn("opens_band", opens_band)
+        diagonals.withColumn("opens_band", opens_band)
         .withColumn("band", F.sum("opens_band").over(along))
-        .groupBy(*_DOCUMENT, *_TEMPLATE, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        .selectExpr(*band, "diagonal", "size(hits) AS votes", "explode_outer(hits) AS hit")
+        .groupBy(*band, F.expr("hit.position - diagonal"))
+        .agg(F.expr("max_by(hit, (votes, -diagonal)) AS hit"))
+        .groupBy(*band)
+        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
     )
 
 
