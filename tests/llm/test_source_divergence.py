@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import mixed_texts, prose
@@ -10,7 +11,8 @@ from tests.support import assert_same_rows, run_sql
 from txnrisk.llm.quadtree import LEAF_SIDE, Quadtree
 from txnrisk.llm.queries import source_audit
 from txnrisk.llm.queries_sql import SOURCE_DIVERGENCES
-from txnrisk.llm.source_divergence import _weight, source_divergence
+from txnrisk.llm.source_divergence import _count_terms, _weight, source_divergence
+from txnrisk.llm.texts import SLICE_BYTES
 from txnrisk.sources.formats import small_table
 
 SCHEMA = "lang string, source string, text string"
@@ -65,6 +67,20 @@ def test_the_audit_equals_that_of_dense_vectors(spark, request, is_huge):
     assert sorted(found.collect()) == sorted(by_dense_vectors(rows, 3, 7))
 
 
+def test_terms_are_counted_across_slices_with_and_without_words():
+    gap = " " * SLICE_BYTES
+    texts = [f"b a{gap}B", gap, "c a", f"a{gap}", "", "c"]
+    rows = pa.record_batch({"lang": ["en"] * 5 + ["de"], "source": list("xxyxyx"), "text": texts})
+    counted = pa.Table.from_batches(_count_terms(iter([rows]))).to_pylist()
+    assert sorted(tuple(row.values()) for row in counted) == [
+        ("de", "c", 1, 1, ["x"], [1]),
+        ("en", "a", 3, 3, ["x", "y"], [2, 1]),
+        ("en", "b", 1, 2, ["x"], [2]),
+        ("en", "c", 1, 1, ["y"], [1]),
+    ]
+    assert not list(_count_terms(iter([rows[1:2]])))
+
+
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_same_rows(source_audit(spark, sample_dir), run_sql(SOURCE_DIVERGENCES, sample_dir))
 

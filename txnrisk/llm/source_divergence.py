@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.arrays import offsets_of, raw_bytes, run_offsets
+from txnrisk.llm.arrays import offsets_of, raw_bytes, row_sums, run_offsets
 from txnrisk.llm.quadtree import LEAF_SIDE, Quadtree
-from txnrisk.llm.texts import ascii_lower, byte_runs, rebatched
+from txnrisk.llm.texts import ascii_lower, byte_runs, rebatched, text_slices
 from txnrisk.operators.skew import LookupTable, lookup, plan_slices, running_totals
 from txnrisk.sources.workspace import ScratchTable, materialize
 
@@ -35,6 +35,7 @@ WEIGHT_SCALE = 10**9
 # The sources and terms of a tile, and the text that a task counts at a time.
 TILE_SHAPE = (64, 1_024)
 STEP_BYTES = 14 * 2**20
+TERMS_PER_BATCH = 20_000
 
 # Terms are runs of ASCII letters and any characters beyond ASCII.
 IS_TERM_BYTE = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
@@ -97,37 +98,60 @@ def source_divergence(
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per step of text, language and term: its documents, its count, and its counts by source."""
-    for rows in rebatched(batches, "text", STEP_BYTES):
-        data, offsets = raw_bytes(rows["text"])
+    steps = map(_count_step, rebatched(batches, "text", STEP_BYTES))
+    for counts in filter(None, steps):
+        yield from pa.table(counts).to_batches(TERMS_PER_BATCH)
+
+
+def _count_step(rows: pa.RecordBatch) -> pa.RecordBatch | None:
+    langs, sources = map(pc.dictionary_encode, (rows["lang"], rows["source"]))
+    lang_no, source_no = langs.indices.to_numpy(), sources.indices.to_numpy()
+    by_group = np.lexsort((source_no, lang_no))
+    words, uses, counts = _term_uses(rows["text"], by_group.argsort())
+    if not len(uses):
+        return None
+
+    # The uses are in runs by term, language and source.
+    term = (uses // len(rows)).astype(np.int32)
+    lang, source = (numbers[by_group][uses % len(rows)] for numbers in (lang_no, source_no))
+    cells = run_offsets(term, lang, source)
+    entries = run_offsets(term[cells[:-1]], lang[cells[:-1]])
+    first, counts = cells[entries[:-1]], row_sums(counts, cells)
+    names = sources.dictionary.take(source[cells[:-1]])
+    return pa.record_batch(
+        {
+            "lang": langs.dictionary.take(lang[first]),
+            "term": words.take(term[first]).cast(rows["text"].type),
+            "documents": np.diff(cells[entries]),
+            "n": row_sums(counts, entries),
+            "sources": pa.ListArray.from_arrays(entries, names),
+            "counts": pa.ListArray.from_arrays(entries, counts),
+        }
+    )
+
+
+def _term_uses(texts: pa.Array, places: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, every occurring ``term * len(texts) + place`` in order, and its count.
+
+    Splitting takes many times a text's size, so it goes by slices, which keep only term numbers.
+    """
+    parts = []
+    for part in text_slices(texts):
+        data, offsets = raw_bytes(texts[part])
         words, word_offsets, _ = byte_runs(ascii_lower(data), offsets, IS_TERM_BYTE)
-        if not len(words):
-            continue
-        words, langs, sources = map(pc.dictionary_encode, (words, rows["lang"], rows["source"]))
-        lang_no, source_no = langs.indices.to_numpy(), sources.indices.to_numpy()
-
-        # One sort brings the occurrences into runs by term, language, source and document.
-        by_group = np.lexsort((source_no, lang_no))
-        keys = words.indices.to_numpy().astype(np.int64) * len(rows)
-        keys += np.repeat(by_group.argsort(), np.diff(word_offsets))
-        keys.sort()
-        uses = run_offsets(keys)
-        term, place = np.divmod(keys[uses[:-1]], len(rows))
-        lang, source = lang_no[by_group][place], source_no[by_group][place]
-        cells = run_offsets(term, lang, source)
-        entries = run_offsets(term[cells[:-1]], lang[cells[:-1]])
-        first = cells[entries[:-1]]
-        yield pa.record_batch(
-            {
-                "lang": langs.dictionary.take(lang[first]),
-                "term": words.dictionary.take(term[first]).cast(rows["text"].type),
-                "documents": np.diff(cells[entries]),
-                "n": np.diff(uses[cells[entries]]),
-                "sources": pa.ListArray.from_arrays(
-                    entries, sources.dictionary.take(source[cells[:-1]])
-                ),
-                "counts": pa.ListArray.from_arrays(entries, np.diff(uses[cells])),
-            }
-        )
+        parts.append((words.dictionary_encode(), places[part], np.diff(word_offsets)))
+    terms = pa.concat_arrays([words.dictionary for words, _, _ in parts]).dictionary_encode()
+    starts = offsets_of([len(words.dictionary) for words, _, _ in parts])
+    term_keys = terms.indices.to_numpy().astype(np.int64) * len(texts)
+    keys = np.concatenate(
+        [
+            term_keys[start:][words.indices.to_numpy()] + np.repeat(own_places, lengths)
+            for start, (words, own_places, lengths) in zip(starts, parts)
+        ]
+    )
+    keys.sort()
+    runs = run_offsets(keys)
+    return terms.dictionary, keys[runs[:-1]], np.diff(runs)
 
 
 def _weight(count: str, size: str, smoothing: int) -> Column:
