@@ -96,9 +96,9 @@ def size_state(spark: SparkSession, folder: str, expected_rows: int | None = Non
     """The number of state keys of the stream in ``folder``, which the first call fixes for good.
 
     Call it before the first start with the number of transactions that the stream will ever see.
-    Summaries then share state keys, which makes large batches several times faster. Too low a
-    number costs time and memory in proportion, and changes no result. A stream that starts without
-    one gives every summary its own key, and so can grow without limit.
+    Summaries then share state keys, which makes large batches faster. Too low a number costs time
+    and memory in proportion, and changes no result. A stream that starts without one gives every
+    summary its own key, and so can grow without limit.
     """
     saved = Location(spark, join(folder, STATE_KEYS))
     if not (saved.exists() and saved.read_text()):
