@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
+from txnrisk.cli import build_parser
 from txnrisk.columns import HISTORY_FEATURES
-from txnrisk.models.store import load_linear_model
+from txnrisk.models.store import load_linear_model, save_model
 from txnrisk.operators.woe import load_woe
 from txnrisk.plans import streams, streams_sql
+from txnrisk.plans.features import woe_fit
 from txnrisk.sources.formats import small_table
 from txnrisk.sources.tables import MODEL_SCORES, SCORE_REQUESTS, TRANSACTIONS
 from txnrisk.streaming import card_features, card_state, monitors, scoring
@@ -232,6 +234,16 @@ def test_a_resumed_stream_keeps_its_encoding_after_the_input_grew(spark, odd_dir
     assert_same_rows(*encodings, tolerance=0)
 
 
+def test_the_live_command_decides_alike_with_far_too_few_state_keys(spark, odd_dir, tmp_path):
+    save_model(spark, load_linear_model(spark, odd_dir), tmp_path / "model")
+    woe_fit(spark, odd_dir, tmp_path / "encoding")
+    words = ["live", TRANSACTIONS.path(odd_dir), tmp_path / "out", "--expected-rows", 1]
+    words += ["--model", tmp_path / "model", "--encoding", tmp_path / "encoding/merchant_woe.json"]
+    args = build_parser().parse_args(list(map(str, words)))
+    assert_same_rows(args.command(spark, args), run_sql(streams_sql.DECISIONS_ON_ARRIVAL, odd_dir))
+    assert card_features.size_state(spark, tmp_path / "out") == 1
+
+
 def test_stream_state_is_on_disk_in_any_session(spark, odd_dir, tmp_path):
     streams.stream_score(spark, odd_dir, tmp_path)
     assert "RocksDB" in (tmp_path / "_checkpoint/offsets/0").read_text()
