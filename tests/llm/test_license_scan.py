@@ -46,6 +46,17 @@ def word_edits(left, right):
     return row[-1]
 
 
+def fewest_edits_of_any_span(words, template):
+    row = range(len(template) + 1)
+    fewest = row[-1]
+    for word in words:
+        above, row = row, [0]
+        for place, other in enumerate(template):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+        fewest = min(fewest, row[-1])
+    return fewest
+
+
 def notices_in(spark, texts):
     found = by_id(scan_licenses(documents(spark, texts)))
     return [[x for x in row["licenses"] if x["name"].endswith("notice")] for row in found]
@@ -88,6 +99,31 @@ def test_edited_notices_are_found_across_diagonals_at_their_edit_distance(spark,
         assert found["similarity"] == pytest.approx(1 - word_edits(span, original) / len(original))
 
 
+def test_edits_anywhere_cost_what_they_do_in_the_best_of_all_spans(spark):
+    draw, original, texts = random.Random(5), [f"w{place}" for place in range(20)], []
+    for _ in range(400):
+        words = list(original)
+        for place in sorted(draw.sample(range(20), draw.randint(1, 6)), reverse=True):
+            words[place : place + 1] = draw.choice([[], ["x"], ["x", words[place]]])
+        texts.append(" ".join(["y"] * draw.choice([0, 1, 30]) + words + ["y"] * draw.randint(0, 2)))
+
+    own = [Template("own", "x", " ".join(original))]
+    for text, row in zip(texts, by_id(scan_licenses(documents(spark, texts), own)), strict=True):
+        edits = fewest_edits_of_any_span(text.split(), original)
+        assert len(row["licenses"]) == (edits <= 4), text
+        for found in row["licenses"]:
+            assert found["similarity"] == pytest.approx(1 - edits / 20)
+            assert word_edits(text.split()[found["start"] : found["end"]], original) == edits
+
+
+def test_neighbouring_notices_may_share_a_word_that_has_no_vote(spark):
+    first, second = "a b c d e f g h i shared", "shared k l m n o p q r s"
+    own = [Template("first", "x", first), Template("second", "y", second)]
+    rows = documents(spark, ["a b c d e f g h edit shared edit l m n o p q r s"])
+    found = scan_licenses(rows, own).first().licenses
+    assert [(x.start, x.end, x.similarity) for x in found] == [(0, 10, 0.9), (9, 19, 0.9)]
+
+
 def test_a_repeated_phrase_of_a_notice_neither_hides_nor_joins_its_copies(spark):
     texts, expected = [], []
     for label, notice in NOTICES.items():

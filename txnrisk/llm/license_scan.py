@@ -11,17 +11,21 @@ into a band of any length. So a diagonal joins a band only if the votes around i
 different parts of the template, as those of every acceptable copy do. And as a copy uses each place
 of its template once, a band keeps one hit per place: that on the diagonal with the most votes.
 
-A hit takes the next few words along, so spans are verified without reading or shuffling the texts
-again. Only hits and one short row per document are shuffled.
+An edit near either end of a copy leaves the words beyond it without a vote, so a span reaches past
+its outermost hits as far as that brings it closer to the template.
+
+A hit takes the few words around it along, so spans are verified without reading or shuffling the
+texts again. Only hits and one short row per document are shuffled.
 """
 
 import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.expressions import evaluated_once
 from txnrisk.llm.license_texts import TEMPLATES, Template
 from txnrisk.operators.skew import fits_broadcast
 from txnrisk.sources.formats import small_table
@@ -55,9 +59,9 @@ def scan_licenses(
     Each finding has its ``start`` and ``end`` in words from 0, the template's ``label`` and
     ``name``, and a ``similarity``: 1 minus the edited words over the template's words. Case of A to
     Z, punctuation and spacing are ignored. Every place of an exact template is found. Other
-    templates need ``min_similarity``, and no more than ``max_shift`` words inserted or dropped in
-    one place; of those that overlap, the one with the most words beyond its edits stays, ties going
-    to the earlier template.
+    templates need ``min_similarity``, three unedited words in a row, and no more than ``max_shift``
+    words inserted or dropped in one place; of those whose votes overlap, the one with the most
+    words beyond its edits stays, ties going to the earlier template.
 
     A null or empty text has no words and no findings, and no text is too long. Rows that are equal
     in key and text, a null key included, give one row. Other columns are ignored, and an empty
@@ -141,18 +145,20 @@ def _places(templates: DataFrame) -> DataFrame:
 
 def _vote(words: DataFrame, places: DataFrame) -> DataFrame:
     """The ``hits`` per document, template and ``diagonal``, and a row per document without any."""
+    earlier = f"least(greatest(position, 0), {CONTEXT_WORDS - GRAM_WORDS})"
     grams = _grams(words).selectExpr(
         "key",
         "text_hash",
         "size(words) AS n_words",
         "position",
         "gram",
+        f"slice(words, greatest(position, 0) + 1 - {earlier}, {earlier}) AS earlier",
         f"slice(words, greatest(position, 0) + 1, {CONTEXT_WORDS} * int(position >= 0)) AS context",
     )
     hits = grams.join(places, "gram", "left").where("position < 0 OR template_no IS NOT NULL")
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
     return hits.groupBy(*_DOCUMENT, *_TEMPLATE, "min_parts", diagonal).agg(
-        F.collect_set(F.struct("position", "context")).alias("hits"),
+        F.collect_set(F.struct("position", "place", "earlier", "context")).alias("hits"),
         F.bit_or("part").alias("parts"),
     )
 
@@ -175,7 +181,7 @@ def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
         diagonals.withColumn("opens_band", opens_band)
         .withColumn("band", F.sum("opens_band").over(along))
         .selectExpr(*band, "diagonal", "size(hits) AS votes", "explode_outer(hits) AS hit")
-        .groupBy(*band, F.expr("hit.position - diagonal"))
+        .groupBy(*band, "hit.place")
         .agg(F.expr("max_by(hit, (votes, -diagonal)) AS hit"))
         .groupBy(*band)
         .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
@@ -188,20 +194,29 @@ def _verify(bands: DataFrame, templates: DataFrame) -> DataFrame:
     An edit spoils at most three grams, so a band with fewer votes than that leaves is not compared.
     """
     gap = f"coalesce(get(hits, at + 1).position - hit.position, {GRAM_WORDS})"
-    span = f"""flatten(transform(hits, (hit, at) ->
+    voted = f"""flatten(transform(hits, (hit, at) ->
         concat(slice(hit.context, 1, {gap}), array_repeat('', {gap} - {CONTEXT_WORDS}))))"""
-    spelled = f"""array_join(transform({span},
-        word -> substr('?' || letters, int(array_position(words, word)) + 1, 1)), '')"""
-    may_match = f"""size(hits) > size(words) - {GRAM_WORDS} * (max_edits + 1)
-        AND abs(end - start - size(words)) <= max_edits"""
+    head = _continuation("reverse(first_hit.earlier)", "reverse(left(letters, first_hit.place))")
+    tail = _continuation(
+        f"slice(last_hit.context, {GRAM_WORDS + 1}, {CONTEXT_WORDS})",
+        f"substr(letters, last_hit.place + {GRAM_WORDS + 1})",
+    )
+    may_match = F.expr(f"""size(hits) > size(words) - {GRAM_WORDS} * (max_edits + 1)
+        AND abs(end - start - size(words)) <= max_edits""")
+    edits = F.levenshtein(F.concat("head", _spelled(voted), "tail"), "letters")
     return (
         bands.join(templates, "template_no", "left")
-        .withColumn("start", F.expr("bigint(hits[0].position)"))
-        .withColumn("end", F.expr(f"bigint(element_at(hits, -1).position) + {GRAM_WORDS}"))
-        .withColumn("edits", F.expr(f"if({may_match}, levenshtein({spelled}, letters), NULL)"))
+        .selectExpr("*", "hits[0] AS first_hit", "element_at(hits, -1) AS last_hit")
+        .withColumn("votes_start", F.expr("bigint(first_hit.position)"))
+        .withColumn("votes_end", F.expr(f"bigint(last_hit.position) + {GRAM_WORDS}"))
+        .withColumns({"head": F.reverse(head), "tail": tail})
+        .selectExpr("*", "votes_start - length(head) AS start", "votes_end + length(tail) AS end")
+        .withColumn("edits", F.when(may_match, edits))
         .selectExpr(
             *_DOCUMENT,
             *_TEMPLATE,
+            "votes_start",
+            "votes_end",
             "start",
             "end",
             "label",
@@ -213,16 +228,38 @@ def _verify(bands: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _spelled(run: str) -> Column:
+    """A ``run`` of words in the template's ``letters``, with '?' for those that it lacks."""
+    letter = "substr('?' || letters, int(array_position(words, word)) + 1, 1)"
+    return F.expr(f"array_join(transform({run}, word -> {letter}), '')")
+
+
+def _continuation(run: str, rest: str) -> Column:
+    """The shortest start of a ``run``, spelled, that is nearest to the ``rest`` of the template.
+
+    A start of over twice that length would be further from it than an empty one.
+    """
+
+    def nearest_start(spelled: Column) -> Column:
+        def rated(size: Column) -> Column:
+            start = F.left(spelled, size)
+            return F.struct(F.levenshtein(start, F.expr(rest)).alias("edits"), start.alias("start"))
+
+        return F.array_min(F.transform(F.sequence(F.lit(0), F.length(spelled)), rated))["start"]
+
+    return evaluated_once(_spelled(f"slice({run}, 1, 2 * length({rest}))"), nearest_start)
+
+
 def _without_overlaps(spans: DataFrame) -> DataFrame:
     """Related licenses differ in a few words, so only the best of overlapping notices is found."""
     is_notice = (F.col("is_found") & ~F.col("is_exact")).eqNullSafe(True)
-    along = Window.partitionBy(*_DOCUMENT).orderBy("start", "end", "template_no")
+    along = Window.partitionBy(*_DOCUMENT).orderBy("votes_start", "votes_end", "template_no")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.max(F.when(is_notice, F.col("end"))).over(earlier)
+    reached = F.max(F.when(is_notice, F.col("votes_end"))).over(earlier)
     rivals = Window.partitionBy(*_DOCUMENT, is_notice, "passage")
     rank = F.row_number().over(rivals.orderBy(F.desc("merit"), "template_no", "start"))
     return (
-        spans.withColumn("opens_passage", F.when(F.col("start") < reached, 0).otherwise(1))
+        spans.withColumn("opens_passage", F.when(F.col("votes_start") < reached, 0).otherwise(1))
         .withColumn("passage", F.sum("opens_passage").over(along))
         .withColumn("is_found", F.when(is_notice, rank == 1).otherwise(F.col("is_found")))
     )
