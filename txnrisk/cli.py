@@ -92,7 +92,8 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer the scoring requests that arrive in a folder."""
     requests = read_stream(spark, args.input_path, SCORE_REQUESTS.schema)
     model = load_model(spark, args.model)
-    start_scoring(requests, args.output_dir, model, args.cut, args.interval).awaitTermination()
+    query = start_scoring(requests, args.output_dir, model, args.cut, args.interval, args.remember)
+    query.awaitTermination()
     return read_answers(spark, args.output_dir)
 
 
@@ -161,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--fraud-limit", type=float, default=FRAUD_LIMIT)
 
     _with_model_options(add(score))
-    _with_model_options(add(serve), streaming=True)
+    options = _with_model_options(add(serve), streaming=True)
+    options.add_argument("--remember", help="recognise redeliveries for '7 days', say, not forever")
     options = _with_model_options(add(live), streaming=True)
     options.add_argument("--encoding", help="saved merchant encoding, unless the model has one")
     options.add_argument("--expected-rows", type=int, help="all it will ever see; speeds it up")

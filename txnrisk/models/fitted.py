@@ -41,6 +41,10 @@ class Scorer(Protocol):
     def features(self) -> list[str]:
         """The columns that the model reads, in its own order."""
 
+    @property
+    def text_features(self) -> tuple[str, ...]:
+        """Those of its features that are text. All others are numbers."""
+
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """The rows with their fraud probability in the column ``<prefix>score``."""
 
@@ -53,6 +57,10 @@ class FittedModel(ABC):
     def features(self) -> list[str]:
         return self.preparation.features
 
+    @property
+    def text_features(self) -> tuple[str, ...]:
+        return ()
+
     @abstractmethod
     def log_odds(self) -> Column:
         """The log-odds of fraud, from the unprepared feature columns."""

@@ -79,9 +79,11 @@ def fraud_pipeline(
     """Encode the merchant, then fill, balance, standardise and classify the labelled rows.
 
     The encoding learns from all rows, so a merchant without labels is known, with neutral counts.
+    A recipe that does not use the encoding needs no merchant.
     """
     label, features = recipe.label, list(recipe.features)
-    stages = [WoeEncoder(inputCol=merchant, labelCol=label), LabelledRows(labelCol=label)]
+    stages = [WoeEncoder(inputCol=merchant, labelCol=label)] if MERCHANT_WOE in features else []
+    stages.append(LabelledRows(labelCol=label))
     # The standardiser fills with the mean by itself, unless rows are added before it.
     if recipe.fill != "mean" or recipe.balancing != "none":
         stages.append(Filler(inputCols=features, strategy=recipe.fill))
@@ -101,5 +103,10 @@ def fit_fraud_pipeline(
 ) -> SparkClassifier:
     """A fitted ``fraud_pipeline``, which reads the merchant in place of its encoding."""
     inputs = tuple(merchant if name == MERCHANT_WOE else name for name in recipe.features)
-    fitted = fraud_pipeline(classifier, recipe, merchant).fit(train)
-    return SparkClassifier(fitted, probability=classifier.getProbabilityCol(), inputs=inputs)
+    texts = tuple(name for name, kind in train.dtypes if name == merchant and kind == "string")
+    return SparkClassifier(
+        fraud_pipeline(classifier, recipe, merchant).fit(train),
+        probability=classifier.getProbabilityCol(),
+        inputs=inputs,
+        text_features=texts if merchant in inputs else (),
+    )

@@ -118,7 +118,8 @@ def _save_spark_classifier(spark: SparkSession, model: SparkClassifier, folder:
     pipeline = model.model if is_pipeline else PipelineModel([model.model])
     pipeline.write().overwrite().save(path)
     has = {"has_preparation": bool(model.preparation), "is_pipeline": is_pipeline}
-    return {"kind": "spark_ml", "probability": model.probability, **has}
+    columns = {"probability": model.probability, "text_features": model.text_features}
+    return {"kind": "spark_ml", **columns, **has}
 
 
 def _load_spark_classifier(spark: SparkSession, folder: str, described: dict) -> SparkClassifier:
@@ -128,6 +129,7 @@ def _load_spark_classifier(spark: SparkSession, folder: str, described: dict) ->
         _preparation(_feature_rows(spark, folder)) if described["has_preparation"] else None,
         described["probability"],
         tuple(described["features"]),
+        tuple(described.get("text_features", ())),
     )
 
 

@@ -182,11 +182,14 @@ class LookupTable:
 
         A small table is broadcast. A larger one is shuffled, with the rows of each frequent key
         spread over many copies of its entry. Those keys are looked for in ``source``, if given: a
-        table with the same keys that is cheaper to read.
+        table with the same keys that is cheaper to read. A stream's keys cannot be known ahead, so
+        without a ``source`` its rows are not spread, and the size of a micro-batch bounds a task.
         """
         columns = [*rows.columns, *(name for name in self.table.columns if name not in self.on)]
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.on, "left").select(*columns)
+        if rows.isStreaming and source is None:
+            return rows.join(self.table.hint("merge"), self.on, "left").select(*columns)
 
         slices = plan_slices(rows if source is None else source, self.on, [])
         # Keys hash by type, so the table's keys take the types that they have in the rows.

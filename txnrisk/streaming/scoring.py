@@ -23,14 +23,14 @@ _STRICT_JSON = {
 }
 
 
-def parse_payload(payload: Column, features: Sequence[str]) -> Column:
+def parse_payload(payload: Column, features: Sequence[str], texts: Sequence[str] = ()) -> Column:
     """A struct of the features, or null unless the payload is one JSON object that gives each of
-    them as a number, as null or not at all.
+    them as a number, as null or not at all. Those among ``texts`` take any value, as its text.
 
     Spark's parser stops after the first JSON value and would overlook what follows it. So the
     payload is parsed as the first element of an array, and the second must be a checksum of it.
     """
-    fields = ", ".join(f"`{name}`: double" for name in features)
+    fields = ", ".join(f"`{name}`: {'string' if name in texts else 'double'}" for name in features)
     checksum = F.hash(payload)
     closing = F.to_json(F.struct(checksum.alias(features[0])))
     wrapped = F.concat(F.lit('{"objects":['), payload, F.lit(","), closing, F.lit("]}"))
@@ -38,25 +38,34 @@ def parse_payload(payload: Column, features: Sequence[str]) -> Column:
 
     def sole_object(parsed: Column) -> Column:
         objects = parsed["objects"]
-        is_alone = (F.size(objects) == 2) & (F.get(objects, 1)[features[0]] == checksum)
+        closed_by = F.get(objects, 1)[features[0]].try_cast("double")
+        is_alone = (F.size(objects) == 2) & (closed_by == checksum)
         return F.when(parsed["unparsed"].isNull() & is_alone, F.get(objects, 0))
 
     return evaluated_once(parsed, sole_object)
 
 
-def score_requests(requests: DataFrame, model: Scorer) -> DataFrame:
+def score_requests(requests: DataFrame, model: Scorer, remember: str | None = None) -> DataFrame:
     """Each request's ``score``, which is null for an invalid payload. Works on a stream too.
 
     A request that is delivered more than once gives one row. A stream remembers every
-    ``request_id`` for that, so a redelivery is recognised however late it comes.
+    ``request_id`` for that, so a redelivery is recognised however late it comes. Told to
+    ``remember`` them for '7 days', say, it forgets each after about twice that time, so its state
+    stops growing, and a still later redelivery is answered again. The time runs from a request's
+    first arrival, not from when it was sent, so no request is too late for an answer.
     """
-    features = F.explode(F.array(parse_payload(F.col("payload"), model.features)))
+    payload = parse_payload(F.col("payload"), model.features, model.text_features)
+    features = F.explode(F.array(payload))
     parsed = requests.select("request_id", features.alias("_features")).select(
         "request_id", F.col("_features").isNotNull().alias("_is_valid"), "_features.*"
     )
     score = F.when(F.col("_is_valid"), F.col(SCORE)).alias(SCORE)
     scored = model.score(parsed).select("request_id", score)
-    return scored.mapInArrow(_thin_out_copies, scored.schema).dropDuplicates(["request_id"])
+    scored = scored.mapInArrow(_thin_out_copies, scored.schema)
+    if not (remember and requests.isStreaming):
+        return scored.dropDuplicates(["request_id"])
+    timed = scored.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return timed.dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived")
 
 
 def start_scoring(
@@ -65,13 +74,15 @@ def start_scoring(
     model: Scorer,
     cut: float = DEFAULT_CUT,
     interval: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
-    """Answer every ``request_id`` exactly once, with any fitted model whose features are numbers.
+    """Answer every ``request_id`` exactly once, with any fitted model or pipeline.
 
     The answers go through Spark's Parquet file sink, whose log lists a batch's files only once they
-    are complete. So a stop at any moment loses no answer and repeats none.
+    are complete. So a stop at any moment loses no answer and repeats none. ``remember`` bounds the
+    state as in ``score_requests``; whether a stream has such a bound is fixed by its first start.
     """
-    answers = score_requests(requests, model).select(
+    answers = score_requests(requests, model, remember).select(
         "request_id",
         F.when(F.col(SCORE).isNull(), "invalid").otherwise("scored").alias("status"),
         SCORE,
