@@ -3,7 +3,7 @@
 import argparse
 import importlib
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,14 @@ from txnrisk.jobs.scoring import write_cut_report, write_explanation, write_samp
 from txnrisk.jobs.study import StudySettings, load_transactions, run_study
 from txnrisk.models.classifiers import CLASSIFIERS
 from txnrisk.models.fitted import FittedModel
+from txnrisk.models.selection import FOLD_METRICS
 from txnrisk.models.store import load_model
 from txnrisk.operators.balancing import BALANCING_METHODS
 from txnrisk.operators.cuts import FINE_BINS, FRAUD_LIMIT, chosen_cuts
 from txnrisk.operators.decisions import decide
 from txnrisk.operators.profile import ColumnRoles
 from txnrisk.operators.woe import load_woe
+from txnrisk.plans.evaluation import FALSE_ALARM_COST, money_metrics
 from txnrisk.session import get_session
 from txnrisk.sources.formats import load_table, save_table
 from txnrisk.sources.outputs import JobOutput
@@ -34,7 +36,10 @@ from txnrisk.streaming.scoring import read_answers, start_scoring
 
 def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole study on a file of raw transactions, and show the chosen cuts."""
-    chosen = chosen_cuts(run_study(spark, _study_settings(args)))
+    settings = _study_settings(args)
+    money = money_metrics(args.false_alarm_cost, settings.columns.label, settings.columns.amount)
+    rank_by, tune_for = (money.get(name, name) for name in (args.ranking, args.tuning))
+    chosen = chosen_cuts(run_study(spark, replace(settings, rank_by=rank_by, tune_for=tune_for)))
     return chosen.select("policy", "cut", "acceptance_rate", "chargeback_rate", "amount_saved")
 
 
@@ -136,6 +141,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--balancing", choices=BALANCING_METHODS)
     options.add_argument("--exact-neighbours", action="store_true", help="when balancing by smote")
     options.add_argument("--classifiers", nargs="+", choices=CLASSIFIERS)
+    metrics = [*FOLD_METRICS, "cost_per_payment", "amount_recall", "brier"]
+    options.add_argument("--rank-by", dest="ranking", choices=metrics, default="accuracy")
+    options.add_argument("--tune-for", dest="tuning", choices=metrics, default="precision")
+    options.add_argument("--false-alarm-cost", type=float, default=FALSE_ALARM_COST)
+    options.add_argument("--encode-in-folds", action="store_true", help="refit merchant weights")
     options.add_argument("--folds", type=int, help="of the cross-validation")
     options.add_argument("--trials", type=int, help="random settings to try when tuning")
     options.add_argument("--rounds", type=int, help="trees per boosted model")

@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from txnrisk.models.store import load_model, save_model
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.operators.balancing import BALANCING_METHODS
 from txnrisk.operators.metrics import Evaluation, rank_models
-from txnrisk.operators.own_metrics import Metric, rank_by_metrics
+from txnrisk.operators.own_metrics import Metric, measure, rank_by_metrics
 from txnrisk.operators.splits import FOLD, SUBSET, fitting_part, holdout_part, stratified_holdout
 from txnrisk.session import actions_at_once, concurrently, together
 from txnrisk.sources.formats import small_table
@@ -27,6 +29,7 @@ from txnrisk.sources.workspace import scratch_scope
 
 FINAL_MODEL = "final_model"
 TUNED_MODEL = "tuned_model"
+ESTIMATE = "estimate"
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,14 @@ def write_cross_validation(
 
 
 def write_leaderboard(
-    validation: CrossValidation, candidates: Mapping[str, Classifier], output: JobOutput
+    validation: CrossValidation,
+    candidates: Mapping[str, Classifier],
+    output: JobOutput,
+    objective: selection.Objective = "accuracy",
 ) -> DataFrame:
     """Save the candidates' out-of-fold scores, and save and return their ranking."""
     scores = output.save("leaderboard_scores", validation.scores(candidates))
-    ranking = selection.leaderboard(scores, list(candidates), validation.recipe.label)
+    ranking = selection.leaderboard(scores, list(candidates), validation.recipe.label, objective)
     return output.save("leaderboard", ranking)
 
 
@@ -97,12 +103,8 @@ def tune_and_refit(
     trials: int = TRIALS,
     objective: selection.Objective = "precision",
 ) -> Tuning:
-    """Tune any classifier, and save the chosen settings' model of all rows as ``tuned_model``.
-
-    An objective that is a ``Metric`` may use the features, besides the label and the score.
-    """
-    selection.check_objective(objective)
-    keep = recipe.features if isinstance(objective, Metric) else ()
+    """Tune any classifier, and save the chosen settings' model of all rows as ``tuned_model``."""
+    keep = selection.columns_for(rows, recipe, objective)
     validation, whole_set = together(
         output.spark,
         lambda: CrossValidation(rows, recipe, folds, keep),
@@ -271,6 +273,42 @@ def compare_balancing(
     return output.save("balancing_comparison", table)
 
 
+def compare_estimates(
+    train: DataFrame,
+    test: DataFrame,
+    recipe: Recipe,
+    classifier: Classifier,
+    encoder: Estimator,
+    output: JobOutput,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Each metric's mean and deviation by three ways to ``estimate`` a classifier's quality.
+
+    'encoded_once' cross-validates the features as given, 'encoded_per_fold' uses the same folds but
+    refits the ``encoder`` in each, and 'test_set' scores the test rows as one fold. The gap between
+    the first two comes from labels that the given features give away. Saves all scores too.
+    """
+
+    def validate(name: str, refitted: Estimator | None) -> DataFrame:
+        with CrossValidation(train, recipe, folds, encoder=refitted) as validation:
+            return output.save(f"{name}_scores", validation.scores({name: classifier}, ESTIMATE))
+
+    def score_test_set() -> DataFrame:
+        models = {"test_set": fit_model(classifier, train, recipe)}
+        one_fold, kept = test.withColumn(FOLD, F.lit(0)), [recipe.key, recipe.label, FOLD]
+        return output.save("test_set_scores", score_with_each(models, one_fold, kept, ESTIMATE))
+
+    scores = together(
+        output.spark,
+        lambda: validate("encoded_once", None),
+        lambda: validate("encoded_per_fold", encoder),
+        score_test_set,
+    )
+    metrics = selection.fold_metrics(reduce(DataFrame.union, scores), [ESTIMATE], recipe.label)
+    summary = selection.fold_summary(output.save("fold_metrics", metrics), [ESTIMATE])
+    return output.save("fold_summary", summary)
+
+
 def select_tune_finalize(
     train: DataFrame,
     recipe: Recipe,
@@ -278,30 +316,43 @@ def select_tune_finalize(
     output: JobOutput,
     folds: int = FOLDS,
     trials: int = TRIALS,
+    rank_by: selection.Objective = "accuracy",
+    tune_for: selection.Objective = "precision",
+    encoder: Estimator | None = None,
 ) -> ChosenModel:
-    """Pick the most accurate candidate, tune it for precision, refit it on all rows and save it.
+    """Pick the best candidate, tune it, refit it on all rows and save it.
 
-    Picking and tuning use cross-validation on 70% of the rows; the other 30% test the outcome.
+    Picking and tuning use cross-validation on 70% of the rows; the other 30% test the outcome, also
+    by any objective that is a ``Metric``. An ``encoder`` is refitted for each fold and for that
+    test, without the rows that are judged. The final model learns from the features as given.
     """
+    keep = selection.columns_for(train, recipe, rank_by, tune_for)
+    objectives = {"rank_by": rank_by, "tune_for": tune_for}
+    own_metrics = {role: each for role, each in objectives.items() if isinstance(each, Metric)}
     divided = stratified_holdout(train, recipe.key, recipe.label, seed=recipe.seed)
 
     def choose() -> tuple[str, Classifier]:
-        with CrossValidation(fitting_part(divided), recipe, folds) as validation:
-            ranking = write_leaderboard(validation, candidates, output)
+        with CrossValidation(fitting_part(divided), recipe, folds, keep, encoder) as validation:
+            ranking = write_leaderboard(validation, candidates, output, rank_by)
             leader = ranking.where("model_rank = 1").first()[MODEL]
-            return leader, write_tuning(validation, candidates[leader], output, trials).chosen
+            tuning = write_tuning(validation, candidates[leader], output, trials, tune_for)
+            return leader, tuning.chosen
 
+    tested = encoder.fit(fitting_part(divided)).transform(divided) if encoder else divided
     (name, tuned), fit_set, whole_set = together(
         output.spark,
         choose,
-        lambda: TrainingSet(fitting_part(divided), recipe),
+        lambda: TrainingSet(fitting_part(tested), recipe),
         lambda: TrainingSet(train, recipe),
     )
 
     def report() -> None:
-        models, kept = {name: tuned.fit(fit_set)}, [recipe.key, recipe.label]
-        scores = output.save("holdout_scores", score_with_each(models, holdout_part(divided), kept))
+        models, kept = {name: tuned.fit(fit_set)}, [recipe.key, recipe.label, *keep]
+        scores = output.save("holdout_scores", score_with_each(models, holdout_part(tested), kept))
         write_quality_report(scores, recipe.label, "holdout", output)
+        if own_metrics:
+            quality = Evaluation(scores, [MODEL], label=recipe.label)
+            output.save("holdout_objectives", measure(quality, own_metrics))
 
     with fit_set, whole_set:
         _, final = together(

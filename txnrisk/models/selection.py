@@ -4,8 +4,9 @@ import random
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +33,19 @@ FOLDS = 10
 TRIALS = 10
 FOLD_METRICS = ("accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc")
 
+# The metrics that every leaderboard shows, and their columns in it.
+LEADERBOARD_COLUMNS = {
+    "accuracy": "accuracy",
+    "auc": "auc",
+    "recall": "fraud_recall",
+    "precision": "fraud_precision",
+    "f1": "f1",
+}
+
 # A candidate goes by its kind or by its trial number.
 Name = str | int
 
-# What tuning optimises: one of the FOLD_METRICS by name, a metric of your own, or any evaluator.
+# What a choice optimises: one of the FOLD_METRICS by name, a metric of your own or any evaluator.
 Objective = str | Metric | Evaluator
 
 
@@ -45,18 +55,28 @@ class CrossValidation(ExitStack):
     The training sets are built once, shared by all candidates, and freed on leaving a ``with``
     block. Synthetic rows exist only in them, so validation always happens on real rows. The scores
     carry the columns to ``keep``, such as the amount that a metric needs.
+
+    A feature that was learned from the labels of all rows, as the merchant encoding is, gives away
+    some of a fold's own labels. An ``encoder``, such as a ``WoeEncoder`` or a pipeline of several,
+    makes such features anew for each fold, from the other folds alone.
     """
 
     def __init__(
-        self, rows: DataFrame, recipe: Recipe, folds: int = FOLDS, keep: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        recipe: Recipe,
+        folds: int = FOLDS,
+        keep: Sequence[str] = (),
+        encoder: Estimator | None = None,
     ):
         super().__init__()
-        self.recipe = recipe
-        self._kept = [recipe.key, recipe.label, FOLD, *keep]
+        self.recipe, self._encoder = recipe, encoder
+        self._kept = list(dict.fromkeys([recipe.key, recipe.label, FOLD, *keep]))
         self._folds = range(folds)
         self._models: dict[tuple[Classifier, int], Scorer] = {}
         self._rows = stratified_folds(rows, recipe.key, folds, recipe.label, recipe.seed)
-        self._training_sets = concurrently(rows.sparkSession, self._prepare, self._folds)
+        prepared = concurrently(rows.sparkSession, self._prepare, self._folds)
+        self._training_sets, self._validation_rows = zip(*prepared)
 
     def scores(self, candidates: Mapping[Name, Classifier], column: str = MODEL) -> DataFrame:
         """Per candidate, named in ``column``, each row's score from a model that did not see it."""
@@ -67,8 +87,7 @@ class CrossValidation(ExitStack):
 
         def score(fold: int) -> DataFrame:
             models = {name: self._models[settings, fold] for name, settings in candidates.items()}
-            rows = self._rows.where(F.col(FOLD) == fold)
-            scores = score_with_each(models, rows, self._kept, column)
+            scores = score_with_each(models, self._validation_rows[fold], self._kept, column)
             if all(isinstance(model, FittedModel) for model in models.values()):
                 return scores
             # Spark ML models travel with every task, so no plan may hold those of all folds.
@@ -76,8 +95,11 @@ class CrossValidation(ExitStack):
 
         return reduce(DataFrame.union, concurrently(spark, score, self._folds, at_once))
 
-    def _prepare(self, fold: int) -> TrainingSet:
-        return self.enter_context(TrainingSet(self._rows.where(F.col(FOLD) != fold), self.recipe))
+    def _prepare(self, fold: int) -> tuple[TrainingSet, DataFrame]:
+        others, own = self._rows.where(F.col(FOLD) != fold), self._rows.where(F.col(FOLD) == fold)
+        if self._encoder:
+            others, own = map(self._encoder.copy().fit(others).transform, (others, own))
+        return self.enter_context(TrainingSet(others, self.recipe)), own
 
     def _fit(self, fit: tuple[Classifier, int]) -> FittedModel:
         settings, fold = fit
@@ -117,19 +139,28 @@ def fold_summary(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def leaderboard(scores: DataFrame, tie_order: Sequence[str], label: str = LABEL) -> DataFrame:
-    """The candidates' mean metrics over the folds, ranked by accuracy."""
+def leaderboard(
+    scores: DataFrame,
+    tie_order: Sequence[str],
+    label: str = LABEL,
+    objective: Objective = "accuracy",
+) -> DataFrame:
+    """The candidates' mean metrics over the folds, ranked by the objective.
+
+    An objective that is not among those metrics gets a column as in ``trial_results``.
+    """
     metrics = fold_metrics(scores, [MODEL], label)
     one_row_per_candidate = metrics.groupBy(MODEL).agg(
         F.count("*").cast("int").alias("fold_count"),
-        _fold_mean("accuracy").alias("accuracy"),
-        _fold_mean("auc").alias("auc"),
-        _fold_mean("recall").alias("fraud_recall"),
-        _fold_mean("precision").alias("fraud_precision"),
-        _fold_mean("f1").alias("f1"),
+        *[_fold_mean(metric).alias(name) for metric, name in LEADERBOARD_COLUMNS.items()],
     )
+    if objective in LEADERBOARD_COLUMNS:
+        best_first = F.desc_nulls_last(LEADERBOARD_COLUMNS[objective])
+    else:
+        means, best_first = _objective_means(scores, MODEL, objective, label)
+        one_row_per_candidate = one_row_per_candidate.join(means, MODEL)
     tie = F.array_position(F.lit(list(tie_order)), F.col(MODEL))
-    rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), tie))
+    rank = F.row_number().over(Window.orderBy(best_first, tie))
     return one_row_per_candidate.withColumn("model_rank", rank)
 
 
@@ -153,12 +184,8 @@ def trial_results(
     """
     texts = {number: trial.settings_json() for number, trial in trials.items()}
     settings = constant(texts, "map<string, string>")[F.col(TRIAL).cast("string")]
-    mean = f"mean_{objective}" if isinstance(objective, str) else "mean_objective"
-    values, higher_is_better = _objective_per_fold(scores, objective, label)
-    one_row_per_trial = values.groupBy(TRIAL).agg(
-        settings.alias("settings"), _fold_mean("metric_value").alias(mean)
-    )
-    best_first = F.desc_nulls_last(mean) if higher_is_better else F.asc_nulls_last(mean)
+    means, best_first = _objective_means(scores, TRIAL, objective, label)
+    one_row_per_trial = means.select(TRIAL, settings.alias("settings"), *means.drop(TRIAL).columns)
     rank = F.row_number().over(Window.orderBy(best_first, TRIAL))
     return one_row_per_trial.withColumn("is_chosen", rank == 1)
 
@@ -168,16 +195,43 @@ def check_objective(objective: Objective) -> None:
         raise ValueError(f"Unknown metric {objective!r}: use one of {', '.join(FOLD_METRICS)}")
 
 
+def columns_for(rows: DataFrame, recipe: Recipe, *objectives: Objective) -> list[str]:
+    """The columns besides key and label that scores must keep for the objectives.
+
+    An objective that could not be measured on them is refused here, before anything is trained.
+    """
+    for objective in objectives:
+        check_objective(objective)
+    of_rows = [each for each in objectives if isinstance(each, Metric) and not each.on_ladder]
+    used = [recipe.features if metric.uses is None else metric.uses for metric in of_rows]
+    names = list(dict.fromkeys(chain([recipe.key, recipe.label], *used)))
+    added = {FOLD: F.lit(0), SCORE: F.lit(0.0), PREDICTION: F.lit(0)}
+    like_scores = require_columns(rows, names).select(*names).withColumns(added)
+    for metric in of_rows:
+        measure(Evaluation(like_scores, label=recipe.label), {"objective": metric})
+    return names[2:]
+
+
+def _objective_means(
+    scores: DataFrame, candidate: str, objective: Objective, label: str
+) -> tuple[DataFrame, Column]:
+    """The objective's mean over the folds per ``candidate``, and the order from best to worst."""
+    mean = f"mean_{objective}" if isinstance(objective, str) else "mean_objective"
+    values, higher_is_better = _objective_per_fold(scores, candidate, objective, label)
+    means = values.groupBy(candidate).agg(_fold_mean("metric_value").alias(mean))
+    return means, F.desc_nulls_last(mean) if higher_is_better else F.asc_nulls_last(mean)
+
+
 def _objective_per_fold(
-    scores: DataFrame, objective: Objective, label: str
+    scores: DataFrame, candidate: str, objective: Objective, label: str
 ) -> tuple[DataFrame, bool]:
-    """One ``metric_value`` per trial and fold, and whether higher ones are better."""
+    """One ``metric_value`` per candidate and fold, and whether higher ones are better."""
     check_objective(objective)
     if isinstance(objective, str):
-        metrics = fold_metrics(scores, [TRIAL], label)
+        metrics = fold_metrics(scores, [candidate], label)
         return metrics.withColumn("metric_value", F.col(objective)), True
     if isinstance(objective, Metric):
-        per_fold = Evaluation(scores, [TRIAL, FOLD], label=label)
+        per_fold = Evaluation(scores, [candidate, FOLD], label=label)
         return measure(per_fold, {"objective": objective}), objective.higher_is_better
 
     chances = array_to_vector(F.array(1 - F.col(SCORE), SCORE))
@@ -190,14 +244,14 @@ def _objective_per_fold(
         }
     )
 
-    def evaluate(part: tuple[int, int]) -> tuple[int, float]:
-        trial, fold = part
-        rows = predictions.where((F.col(TRIAL) == trial) & (F.col(FOLD) == fold))
-        return trial, objective.copy().evaluate(rows)
+    def evaluate(part: tuple[Name, int]) -> tuple[Name, float]:
+        name, fold = part
+        rows = predictions.where((F.col(candidate) == name) & (F.col(FOLD) == fold))
+        return name, objective.copy().evaluate(rows)
 
-    spark = scores.sparkSession
-    values = concurrently(spark, evaluate, scores.select(TRIAL, FOLD).distinct().collect())
-    table = small_table(spark, values, f"{TRIAL} int, metric_value double")
+    spark, kind = scores.sparkSession, dict(scores.dtypes)[candidate]
+    values = concurrently(spark, evaluate, scores.select(candidate, FOLD).distinct().collect())
+    table = small_table(spark, values, f"{candidate} {kind}, metric_value double")
     return null_non_finite(table), objective.isLargerBetter()
 
 

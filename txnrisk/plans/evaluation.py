@@ -34,16 +34,18 @@ def compare_own_metrics(
         return output.save("model_comparison", ranking)
 
 
-def money_metrics(false_alarm_cost: float = FALSE_ALARM_COST) -> dict[str, Metric]:
+def money_metrics(
+    false_alarm_cost: float = FALSE_ALARM_COST, label: str = LABEL, amount: str = "amount"
+) -> dict[str, Metric]:
     """What wrong decisions cost, how much stolen money is stopped, and the Brier score."""
-    is_fraud, is_rejected = F.col(LABEL) == 1, F.col(SCORE) > DEFAULT_CUT
-    stolen = F.when(is_fraud, F.greatest(finite("amount"), F.lit(0.0))).otherwise(0.0)
+    is_fraud, is_rejected = F.col(label) == 1, F.col(SCORE) > DEFAULT_CUT
+    stolen = F.when(is_fraud, F.greatest(finite(amount), F.lit(0.0))).otherwise(0.0)
     cost = F.when(~is_rejected, stolen).when(~is_fraud, false_alarm_cost).otherwise(0.0)
     stopped = F.when(is_rejected, stolen).otherwise(0.0)
     return {
-        "cost_per_payment": Metric(F.avg(cost), higher_is_better=False),
-        "amount_recall": Metric(F.try_divide(F.sum(stopped), F.sum(stolen))),
-        "brier": Metric(F.avg((F.col(SCORE) - F.col(LABEL)) ** 2), higher_is_better=False),
+        "cost_per_payment": Metric(F.avg(cost), higher_is_better=False, uses=[amount]),
+        "amount_recall": Metric(F.try_divide(F.sum(stopped), F.sum(stolen)), uses=[amount]),
+        "brier": Metric(F.avg((F.col(SCORE) - F.col(label)) ** 2), higher_is_better=False, uses=[]),
     }
 
 
