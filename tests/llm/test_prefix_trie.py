@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from txnrisk.llm import tree_contraction
-from txnrisk.llm.prefix_trie import prefix_trie
+from txnrisk.llm.prefix_trie import _numbered_in_slices, prefix_trie
 from txnrisk.llm.tree_contraction import subtree_totals
 from txnrisk.sources.formats import small_table
 
@@ -65,6 +65,16 @@ def test_the_trie_equals_one_built_turn_by_turn(spark, at_any_size):
     assert sorted(prefix_trie(turns, listed).collect()) == sorted(expected)
 
 
+def test_a_long_conversation_of_tied_turns_and_copies_is_cut_into_slices(spark, as_if_huge):
+    texts = ["the same"] * 150 + [f"{'x' * 500} {number}" for number in range(150)]
+    rows = [(1, turn, "u", text) for turn in (0, None) for text in texts] + [(1, -1, "u", "z")]
+    numbered, slices = _numbered_in_slices(small_table(spark, rows, TURNS))
+    found = numbered.withColumn("slice", slices.number).toPandas().sort_values("depth")
+    assert list(found.depth) == list(range(1, 602)) and set(found.n_turns) == {601}
+    assert list(zip(found.role, found.text)) == turns_by_conversation(rows)[1]
+    assert found.groupby("slice").size().max() <= 32
+
+
 def test_no_conversations_have_no_trie(spark):
     assert prefix_trie(small_table(spark, [], TURNS)).collect() == []
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.times import as_number
 from txnrisk.llm.tree_contraction import subtree_totals
-from txnrisk.operators.skew import Slices, lookup, plan_slices, running_totals
-from txnrisk.sources.workspace import materialize
+from txnrisk.operators.skew import LookupTable, Slices, lookup, plan_slices, running_totals
+from txnrisk.sources.workspace import ScratchTable, materialize
 
 NODE_TYPE = "decimal(38, 0)"
 
@@ -25,6 +26,9 @@ NODE_TYPE = "decimal(38, 0)"
 IDS_PER_RANGE = 4_096
 DIGESTS_PER_BATCH = 10_000
 
+# A turn's number without nulls, which can be joined on and cut along.
+_TURN = ["_has_turn", "_turn"]
+
 
 def prefix_trie(
     turns: DataFrame,
@@ -93,21 +97,44 @@ def prefix_trie(
     )
 
 
-def number_turns(turns: DataFrame, slices: Slices | None = None) -> DataFrame:
+def number_turns(turns: DataFrame) -> DataFrame:
     """Add each turn's ``depth`` from 1 and its conversation's ``n_turns``.
 
-    The table has ``conv_id``, ``turn``, ``role`` and ``text``, of which the last two become empty
-    if null. A null ``turn`` comes first, and equal ones go by role and then text. Only the texts
-    of those are shuffled for it, unless the caller uses the texts afterwards.
+    The table has ``conv_id``, ``turn`` as a number or timestamp, and ``role`` and ``text``, which
+    become empty if null. A null ``turn`` comes first, and equal ones go by role and then text. Only
+    the texts of those are shuffled for it, unless the caller uses the texts afterwards. A long
+    conversation is spread over many tasks, even if its turns share one number or are all copies.
+    """
+    numbered, _ = _numbered_in_slices(turns)
+    return numbered.select(*turns.columns, "depth", "n_turns")
+
+
+def _numbered_in_slices(turns: DataFrame) -> tuple[DataFrame, Slices]:
+    number = as_number(F.col("turn"), turns.schema["turn"].dataType)
+    parts = dict(zip(_TURN, (number.isNotNull().cast("int"), F.zeroifnull(number))))
+    rows = _with_tie_breaks(turns.fillna("", ["role", "text"]).withColumns(parts))
+    order = [*_TURN, "_tie"]
+    slices = plan_slices(rows, ["conv_id"], order, turns.count())
+    counted = running_totals(rows.withColumn("_n", F.lit(1)), ["conv_id"], order, ["_n"], slices)
+    return counted.withColumnsRenamed({"_n_so_far": "depth", "_n_total": "n_turns"}), slices
+
+
+def _with_tie_breaks(turns: DataFrame) -> DataFrame:
+    """Add ``_tie``, which is unique and rises with role and text among the turns of one number.
+
+    Those turns are sorted in ranges and numbered. A serial number, stored first so that a retry
+    sees the same one, lets a range end between two copies of a row.
     """
-    place = ["conv_id", "turn"]
-    turns = turns.fillna("", ["role", "text"])
-    ties = turns.groupBy(*place).agg((F.count("*") > 1).alias("_is_tied")).where("_is_tied")
-    tie_break = F.when(F.col("_is_tied") | F.col("turn").isNull(), F.struct("role", "text"))
-    rows = lookup(turns, ties, place).withColumns({"_tie": tie_break, "_turns": F.lit(1)})
-    slices = slices or plan_slices(turns, ["conv_id"], ["turn"])
-    numbered = running_totals(rows, ["conv_id"], ["turn", "_tie"], ["_turns"], slices)
-    return numbered.selectExpr(*turns.columns, "_turns_so_far AS depth", "_turns_total AS n_turns")
+    place, serial = ["conv_id", *_TURN], F.monotonically_increasing_id()
+    shared = turns.groupBy(*place).agg((F.count("*") > 1).alias("_is_tied")).where("_is_tied")
+    ties = LookupTable(shared, place)
+    turns = turns.withColumn("_tie", F.lit(0).cast("long"))
+    if ties.table.isEmpty():
+        return turns
+    marked = ties.attach_to(turns)
+    with ScratchTable(marked.where("_is_tied").withColumn("_tie", serial)) as tied:
+        in_order = materialize(tied.orderBy("role", "text", "_tie").withColumn("_tie", serial))
+    return marked.where("_is_tied IS NULL").union(in_order).drop("_is_tied")
 
 
 def _steps(turns: DataFrame) -> DataFrame:
@@ -115,8 +142,8 @@ def _steps(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     spoken = F.concat(F.length(role).cast("string"), F.lit(":"), role, text)
     digest = F.substring(F.unhex(F.sha2(spoken, 256)), 1, 16)
-    slices = plan_slices(turns, ["conv_id"], ["turn"])
-    numbered = number_turns(turns.withColumns({"digest": digest, "chars": F.length(text)}), slices)
+    digested = turns.withColumns({"digest": digest, "chars": F.length(text)})
+    numbered, slices = _numbered_in_slices(digested)
     hashed = numbered.drop("role", "text").withColumn("step", _wide_hash("depth", "digest"))
     return running_totals(hashed, ["conv_id"], ["depth"], ["step"], slices).selectExpr(
         "conv_id",
