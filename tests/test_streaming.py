@@ -248,3 +248,34 @@ def test_stream_state_is_on_disk_in_any_session(spark, odd_dir, tmp_path):
     streams.stream_score(spark, odd_dir, tmp_path)
     assert "RocksDB" in (tmp_path / "_checkpoint/offsets/0").read_text()
     assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_a_large_stream_fills_its_state_keys_instead_of_adding_more(spark, tmp_path):
+    assert 4_000 < card_features.size_state(spark, tmp_path, expected_rows=20_000_000) < 5_000
+
+
+def test_a_task_sends_one_summary_for_a_card_in_many_arrow_batches(monkeypatch):
+    monkeypatch.setattr(card_state, "first_deliveries", iter)
+    keys, payment = np.arange(300), '{"_time":"a\\\\b"}'
+    same = {"payment": payment, "amount": 2.5, "card": "card", "visit": "visit"}
+    table = pa.table({"key": keys} | {name: [value] * len(keys) for name, value in same.items()})
+    sent = pa.Table.from_batches(card_state._condense(table.to_batches(10)))
+    assert sent["group"].to_pylist() == ["card", "visit"]
+    assert json.loads(sent["summary"][0].as_py()) == [300, 0, 299, payment, 300, 2.5, 0]
+
+
+def test_the_state_of_an_older_checkpoint_is_still_read():
+    summary = [2, 1, 7, '{"_key":7}', 0, None, 0.0]
+    ((group, text),) = card_state._unpack(json.dumps({'{"_card":1}': summary})).items()
+    assert (group, json.loads(text)) == ('{"_card":1}', summary)
+
+
+def test_amounts_whose_squares_overflow_pass_through_the_state(spark, odd_dir, tmp_path):
+    rows = pq.read_table(TRANSACTIONS.path(odd_dir)).drop_null().take([0, 0, 0])
+    rows = rows.set_column(0, "txn_id", pa.array([1, 2, 3]))
+    rows = rows.set_column(rows.column_names.index("amount"), "amount", [[1e200, -1e200, 5.0]])
+    deliver(spark, rows[:2], tmp_path)
+    deliver(spark, rows[2:], tmp_path)
+    last = card_features.read_results(spark, tmp_path).where("txn_id = 3").first()
+    assert last.times_using_same_merchant == 3
+    assert last.running_mean_amount_by_merchant == pytest.approx(5 / 3)

@@ -36,6 +36,9 @@ BACKFILL_BATCHES = 3
 
 # A state key then holds at most twice as many summaries, of about 200 bytes each.
 PAYMENTS_PER_STATE_KEY = 256
+# Each key costs a large batch milliseconds. Beyond this many, keys fill up before more are added.
+FEW_STATE_KEYS = 512
+MOST_PAYMENTS_PER_STATE_KEY = 4_096
 
 
 def start_card_features(
@@ -102,7 +105,7 @@ def size_state(spark: SparkSession, folder: str, expected_rows: int | None = Non
     """
     saved = Location(spark, join(folder, STATE_KEYS))
     if not (saved.exists() and saved.read_text()):
-        keys = 2**62 if expected_rows is None else 1 + expected_rows // PAYMENTS_PER_STATE_KEY
+        keys = 2**62 if expected_rows is None else _state_keys_for(expected_rows)
         saved.write_text(str(keys))
     return int(saved.read_text())
 
@@ -131,6 +134,11 @@ def backfill(
     return read_results(spark, folder)
 
 
+def _state_keys_for(payments: int) -> int:
+    few = min(payments // PAYMENTS_PER_STATE_KEY, FEW_STATE_KEYS)
+    return 1 + max(few, payments // MOST_PAYMENTS_PER_STATE_KEY)
+
+
 def _start_with_histories(
     transactions: DataFrame,
     results_of: Callable[[CardHistory, DataFrame], DataFrame],

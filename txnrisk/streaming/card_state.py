@@ -10,16 +10,19 @@ summaries are hashed to state keys, and several may share one. A busy card's mer
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnrisk.columns import TransactionColumns
 from txnrisk.operators.card_history import (
+    AMOUNT_MOMENTS,
     CARD,
     CARD_AND_MERCHANT,
     LAST_PAYMENT,
@@ -28,13 +31,21 @@ from txnrisk.operators.card_history import (
 )
 from txnrisk.streaming.deliveries import first_deliveries, row_hash
 
-SUMMARY_SCHEMA = """
-    payments bigint, first_key bigint, last_key bigint, last_payment string,
-    amounts bigint, mean double, squares double"""
+# The places and types of the fields that Spark reads from a ``Summary``, which is a JSON array.
+SUMMARY_FIELDS = {
+    "_payments": (0, "bigint"),
+    "last_payment": (3, "string"),
+    "_amounts": (4, "bigint"),
+    "_mean": (5, "double"),
+    "_squares": (6, "double"),
+}
 
 # A card's rows go to the tasks in ranges of 2 ** this many keys, which brings copies together.
 KEY_RANGE_BITS = 14
 
+# A task condenses this many payments at a time, so a card's seldom end up in several summaries.
+CONDENSED_ROWS = 200_000
+
 
 class Summary(NamedTuple):
     """Any set of a card's payments. ``last_payment`` is JSON that only Spark reads and writes."""
@@ -104,16 +115,18 @@ def earlier_summaries(
             GroupStateTimeout.NoTimeout,
         )
     )
-    last_payment = F.from_json("summary.last_payment", rows.select(*LAST_PAYMENT).schema)
+    # Spark may put an infinite number in quotes when it reads it as text.
+    fields = {
+        name: F.btrim(F.col("summary")[place], F.lit('"')).cast(kind)
+        for name, (place, kind) in SUMMARY_FIELDS.items()
+    }
+    last_payment = F.from_json("last_payment", rows.select(*LAST_PAYMENT).schema)
     return (
         before.withColumn("group", F.from_json("group", rows.select(*CARD_AND_MERCHANT).schema))
-        .withColumn("summary", F.from_json("summary", SUMMARY_SCHEMA))
+        .withColumn("summary", F.from_json("summary", "array<string>"))
+        .withColumns(fields)
         .withColumn("last_payment", last_payment)
-        .selectExpr(
-            "group.*",
-            "last_payment.*",
-            *[f"summary.{name} AS _{name}" for name in ("payments", "amounts", "mean", "squares")],
-        )
+        .select("group.*", "last_payment.*", "_payments", *AMOUNT_MOMENTS)
     )
 
 
@@ -121,44 +134,90 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summarise a task's new payments twice: by card, and by card and merchant."""
     return _summarise(
         batch.append_column("group", batch[group]).filter(batch[group].is_valid())
-        for batch in first_deliveries(batches)
+        for batch in _gathered(first_deliveries(batches))
         for group in ("card", "visit")
     )
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches put together into tables of about ``CONDENSED_ROWS`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= CONDENSED_ROWS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _summarise(batches: Iterator[pa.Table | pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One summary, as JSON, for each group in each Arrow batch of payments."""
     measures = [("key", "count"), ("key", "min"), ("key", "max"), ("payment", "last")]
     measures += [("amount", name) for name in ("count", "mean", "variance", "min", "max")]
     for batch in filter(len, batches):
         in_order = pa.table(batch).sort_by("key")
         found = in_order.group_by("group", use_threads=False).aggregate(measures)
-        summaries = []
-        for *known, amounts, mean, variance, low, high in zip(
-            *(found[f"{column}_{measure}"].to_pylist() for column, measure in measures)
-        ):
-            moments = (low, 0.0) if low == high else (mean, amounts * variance)
-            summaries.append(json.dumps([*known, amounts, *moments]))
+        *counted, payment, amounts, mean, variance, low, high = (
+            found[f"{column}_{measure}"] for column, measure in measures
+        )
+        alike = pc.equal(low, high).fill_null(True)
+        squares = pc.if_else(alike, 0.0, pc.multiply(amounts, variance))
+        fields = map(_as_json, [*counted, payment, amounts, pc.if_else(alike, low, mean), squares])
+        listed = pc.binary_join_element_wise(*fields, ",")
+        summaries = pc.binary_join_element_wise("[", listed, "]", "")
         yield from pa.table({"group": found["group"], "summary": summaries}).to_batches()
 
 
+def _as_json(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The JSON of each number, or of each text that has no control characters."""
+    texts = values.cast(pa.string())
+    if pa.types.is_floating(values.type):
+        texts = pc.replace_substring(pc.replace_substring(texts, "inf", "Infinity"), "nan", "NaN")
+    elif not pa.types.is_integer(values.type):
+        escaped = pc.replace_substring(pc.replace_substring(texts, "\\", "\\\\"), '"', '\\"')
+        texts = pc.binary_join_element_wise('"', escaped, '"', "")
+    return texts.fill_null("null")
+
+
 def _advance(
     _: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge a batch's summaries into those of one state key, and give the latter as they were."""
-    arrived: dict[str, Summary] = {}
+    """Merge a batch's summaries into those of one state key, and give the latter as they were.
+
+    A summary stays text unless it has to be merged.
+    """
+    arrived: dict[str, list[str]] = {}
     for frame in frames:
-        for group, text in zip(frame["group"], frame["summary"]):
-            part = Summary(*json.loads(text))
-            arrived[group] = arrived[group].merged(part) if group in arrived else part
-
-    held = json.loads(state.get[0]) if state.exists else {}
-    known = {group: Summary(*held[group]) for group in arrived if group in held}
-    for group, before in known.items():
-        if arrived[group].first_key <= before.last_key:
-            raise RuntimeError(f"The state has key {before.last_key}, but the results do not")
-        arrived[group] = before.merged(arrived[group])
-    state.update((json.dumps(held | arrived),))
+        for group, text in zip(frame["group"].tolist(), frame["summary"].tolist()):
+            arrived.setdefault(group, []).append(text)
+
+    held = _unpack(state.get[0]) if state.exists else {}
+    known = [(group, held[group]) for group in arrived if group in held]
+    for group, parts in arrived.items():
+        held[group] = _continued(held.get(group), parts)
+    state.update(("\n".join([*held, *held.values()]),))
     if known:
-        summaries = [json.dumps(before._asdict()) for before in known.values()]
-        yield pd.DataFrame({"group": list(known), "summary": summaries})
+        yield pd.DataFrame(known, columns=["group", "summary"], dtype=object)
+
+
+def _continued(earlier: str | None, parts: list[str]) -> str:
+    """The summary of any ``earlier`` payments and of the ``parts`` that have arrived since."""
+    if earlier is None and len(parts) == 1:
+        return parts[0]
+    total = reduce(Summary.merged, (Summary(*json.loads(part)) for part in parts))
+    if earlier is not None:
+        before = Summary(*json.loads(earlier))
+        if total.first_key <= before.last_key:
+            raise RuntimeError(f"The state has key {before.last_key}, but the results do not")
+        total = before.merged(total)
+    return json.dumps(total)
+
+
+def _unpack(state: str) -> dict[str, str]:
+    """A state has a line per group, then one per summary. Older checkpoints hold a JSON object."""
+    lines = state.split("\n")
+    if len(lines) == 1:
+        return {group: json.dumps(summary) for group, summary in json.loads(state).items()}
+    return dict(zip(lines, lines[len(lines) // 2 :]))

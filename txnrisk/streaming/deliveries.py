@@ -94,7 +94,7 @@ def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if highest is not None:
             batch = batch.filter(pc.greater(batch["key"], int(highest)))
         is_first = []
-        for key, hashed in zip(batch["key"].to_pylist(), batch["row_hash"].to_pylist()):
+        for key, hashed in zip(*(batch[name].to_numpy().tolist() for name in ("key", "row_hash"))):
             identity = (key << 64) + hashed
             is_first.append(identity not in seen)
             seen.add(identity)
