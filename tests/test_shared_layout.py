@@ -1,8 +1,12 @@
+from dataclasses import dataclass
+
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from txnrisk.models import training
-from txnrisk.models.classifiers import BoostedTrees
+from txnrisk.models import selection, training
+from txnrisk.models.classifiers import BoostedTrees, Classifier
+from txnrisk.models.fitted import LinearModel
+from txnrisk.models.selection import CrossValidation
 from txnrisk.models.spark_ml import SparkLearner
 from txnrisk.models.training import Recipe, TrainingSet
 
@@ -48,3 +52,22 @@ def test_fewer_features_get_a_layout_of_their_own(rows):
         both = [each.examples_in_fixed_order for each in (train, train.with_features(["y"]))]
         assert [len(examples.first().features) for examples in both] == [2, 1]
     assert not any(map(is_cached, both))
+
+
+def test_each_fold_is_laid_out_once_and_freed_after_its_last_fit(rows, layouts, monkeypatch):
+    seen, cached = set(), []
+
+    @dataclass(frozen=True)
+    class Watching(Classifier):
+        weight: float
+
+        def fit(self, train):
+            seen.add(train.examples_in_fixed_order)
+            cached.append(sum(map(is_cached, seen)))
+            return LinearModel(train.preparation, (self.weight, 0.0), 0.0)
+
+    monkeypatch.setattr(selection, "actions_at_once", lambda spark, size: 1)
+    with CrossValidation(rows, RECIPE, folds=3) as validation:
+        validation.scores({"low": Watching(1.0), "high": Watching(2.0)})
+        assert len(layouts) == 3 and cached == [1] * 6
+        assert not any(map(is_cached, seen))
