@@ -168,12 +168,7 @@ def _start_with_histories(
                 write_batch(with_reason(unusable, columns.key), join(folder, SET_ASIDE), number)
 
             earlier = both.where("_earlier IS NOT NULL").select("_earlier.*")
-            history = CardHistory.of(batch, columns, row_count=size)
-            history = history.continuing(
-                materialize(history.summaries()),
-                at_merchants=earlier.where("_merchant IS NOT NULL"),
-                anywhere=earlier.where("_merchant IS NULL"),
-            )
+            history = CardHistory.of(batch, columns, row_count=size).following(earlier)
             write_batch(results_of(history, batch), results, number)
 
     summaries = earlier_summaries(transactions, columns, size_state(spark, folder))
