@@ -1,12 +1,15 @@
 import os
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 
-from txnrisk.models import binned_rows, boosting, classifiers, training
+from txnrisk.models import binned_rows, boosting, classifiers, selection, training
 from txnrisk.models.classifiers import BoostedTrees, fit_model
+from txnrisk.models.selection import CrossValidation
 from txnrisk.models.training import Recipe, TrainingSet
 from txnrisk.sources.workspace import shared_folder
 
@@ -89,3 +92,19 @@ def test_saving_the_margins_changes_no_tree_and_leaves_nothing_behind(spark, on_
         monkeypatch.setattr(boosting, "TREES_PER_SAVE", 2)
         assert settings.fit(train) == expected
     assert held() <= before
+
+
+def test_folds_are_boosted_side_by_side_in_one_task_each(spark, on_bins, monkeypatch):
+    all_started, tasks, boost = Barrier(3, timeout=120), [], classifiers.boost
+
+    def waiting(train, **settings):
+        all_started.wait()
+        tasks.append(train.binned(TREES.max_bins).blocks.getNumPartitions())
+        return boost(train, **settings)
+
+    monkeypatch.setattr(classifiers, "boost", waiting)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(selection, "actions_at_once", lambda spark, size: 2)
+    with CrossValidation(payments(spark, 4_500), RECIPE, folds=3) as validation:
+        assert validation.scores({"trees": replace(TREES, rounds=1)}).count() == 4_500
+    assert tasks == [1, 1, 1]
