@@ -108,3 +108,18 @@ def test_folds_are_boosted_side_by_side_in_one_task_each(spark, on_bins, monkeyp
     with CrossValidation(payments(spark, 4_500), RECIPE, folds=3) as validation:
         assert validation.scores({"trees": replace(TREES, rounds=1)}).count() == 4_500
     assert tasks == [1, 1, 1]
+
+
+def test_tuning_reuses_the_bins_on_which_its_classifier_was_picked(spark, on_bins, monkeypatch):
+    made, bin_rows = [], training.bin_rows
+
+    def recording(*arguments):
+        made.append(binned := bin_rows(*arguments))
+        return binned
+
+    monkeypatch.setattr(training, "bin_rows", recording)
+    with CrossValidation(payments(spark, 600), RECIPE, folds=2) as validation:
+        for depth in (1, 2):
+            validation.scores({"trees": replace(TREES, rounds=1, max_depth=depth)})
+        assert [binned.blocks.is_cached for binned in made] == [True, True]
+    assert not any(binned.blocks.is_cached for binned in made)
