@@ -1,4 +1,5 @@
 import gc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,6 +7,8 @@ import pytest
 from tests.test_boosting import RECIPE, TREES, payments
 from txnrisk.functions.workers import MAX_SWEPT_OBJECTS
 from txnrisk.models import boosting, classifiers, training
+from txnrisk.models.classifiers import Logistic
+from txnrisk.models.selection import CrossValidation
 from txnrisk.models.training import TrainingSet
 
 
@@ -53,3 +56,37 @@ def test_features_summed_alone_or_in_pairs_give_the_plain_sums(sizes, max_bins):
         np.add.at(expected, (nodes, 1, at, column[rows]), units)
     found = boosting._sum_by_bin(bins, rows, sizes, units.astype(float), max_bins)
     assert np.array_equal(found, expected)
+
+
+def test_models_boosted_together_equal_those_boosted_alone(spark):
+    variants = [
+        replace(TREES, rounds=1, max_depth=4),
+        replace(TREES, max_depth=2, row_share=0.6, learning_rate=0.1),
+        replace(TREES, rounds=2, feature_share=0.5, min_leaf_rows=50),
+    ]
+    with TrainingSet(payments(spark, 900), RECIPE) as train:
+        assert classifiers.fit_group(variants, train) == [each.fit(train) for each in variants]
+
+
+def test_the_trials_of_a_fold_share_one_scan_per_tree_level(spark, monkeypatch):
+    scans, sums = [], boosting._Margins.sums
+
+    def counting(margins, paths):
+        scans.append(paths)
+        return sums(margins, paths)
+
+    monkeypatch.setattr(boosting._Margins, "sums", counting)
+    trials = {rows: replace(TREES, rounds=2, max_depth=2, min_leaf_rows=rows) for rows in (1, 5, 9)}
+    with CrossValidation(payments(spark, 600), RECIPE, folds=2) as validation:
+        assert validation.scores(trials).count() == 3 * 600
+    assert len(scans) == 2 * 2 * 2
+
+
+def test_only_a_few_models_of_the_same_bins_share_scans(spark, monkeypatch):
+    trees = [replace(TREES, max_depth=depth) for depth in range(7, 0, -1)]
+    coarse = replace(TREES, max_bins=8)
+    with TrainingSet(payments(spark, 100), RECIPE) as train:
+        groups = classifiers.sharing_scans([*trees, coarse, Logistic()], train)
+        assert groups == [[Logistic()], trees[:5], trees[5:], [coarse]]
+        monkeypatch.setattr(classifiers, "MIN_BINNED_ROWS", 101)
+        assert classifiers.sharing_scans(trees, train) == [[each] for each in trees]
